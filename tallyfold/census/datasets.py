@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from tallyfold.census.families import FAMILIES, Family
 from tallyfold.census.geography import NATION_CODE, PSEUDO_AREAS
+from tallyfold.errors import InvalidInput
 from tallyfold.operators.panel import CONFIRMED, PRELIMINARY
 from tallyfold.sources.catalog import SourceTable
 
@@ -44,10 +45,10 @@ class Series:
     def sources(self, catalog: list[SourceTable], family: str) -> list[SourceTable]:
         """The tables that one family of this series is made from, confirmed ones first."""
         own = [table for table in catalog if table.family == family]
-        return [
-            *(table for table in own if table.tier == self.tier and table.data_status == CONFIRMED),
-            *(table for table in own if self.preliminary and table.data_status == PRELIMINARY),
-        ]
+        confirmed = [t for t in own if t.tier == self.tier and t.data_status == CONFIRMED]
+        if not confirmed:
+            raise InvalidInput(f"the catalog has no source table for {self.tier} {family}")
+        return confirmed + [t for t in own if self.preliminary and t.data_status == PRELIMINARY]
 
 
 def _municipal(title: str, family: str, mode: str = "fold", **options) -> Series:

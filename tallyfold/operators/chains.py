@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.runtime.workspace import Measured, measure
+from tallyfold.runtime.workspace import Measured, checkpoint, measure, stage
 
 HOPS = 8
 
@@ -48,13 +48,15 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     walks = measure(_first_steps(graph, scope), _UNSETTLED)
     reach = HOPS
     while walks.matching and reach <= graph.count:
-        walks = measure(_jump(walks, scope), _UNSETTLED)
+        # A checkpoint is cheaper, but inherits the size estimate of its joins. That number grows
+        # exponentially with the passes and soon stalls planning; a written table starts afresh.
+        walks = measure(_jump(walks, scope), _UNSETTLED, checkpoint if reach == HOPS else stage)
         reach *= HOPS
     if not walks.matching:
         return walks.for_join(_outcomes(walks.rows, scope))
     ended = _outcomes(walks.rows.where("NOT moving"), scope)
     circling = _settle_cycles(graph.rows, walks.rows.where("moving"), scope)
-    return measure(ended.unionByName(circling)).for_join()
+    return measure(ended.unionByName(circling), store=stage).for_join()
 
 
 def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:

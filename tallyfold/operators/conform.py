@@ -38,8 +38,9 @@ def conform(
     dropped before anything is shuffled. Identical cells count once and batches are added up.
     ``amount`` and ``members`` come out side by side; a key with only members has no row.
     """
+    listed = cells.join(source_tables.select("table_id", "has_area_axis"), "table_id")
     figures = (
-        _wanted_cells(cells, _recipes(source_tables, code_maps, axes), axes)
+        _wanted_cells(listed, _recipes(code_maps, axes), axes)
         .distinct()
         .select(
             "table_id",
@@ -68,7 +69,7 @@ def conform(
     )
 
 
-def _recipes(source_tables: DataFrame, code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _recipes(code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
     """One row per table, with a map from source code to meaning for each axis.
 
     A table mapped on an axis that the cells lack gets no recipe: none of its cells could match.
@@ -82,7 +83,6 @@ def _recipes(source_tables: DataFrame, code_maps: DataFrame, axes: Sequence[str]
         code_maps.groupBy("table_id")
         .agg(F.bool_and(F.col("axis_id").isin(*axes)).alias("readable"), *maps)
         .where("readable")
-        .join(source_tables.select("table_id", "has_area_axis"), "table_id")
     )
 
 
@@ -100,7 +100,6 @@ def _wanted_cells(cells: DataFrame, recipes: DataFrame, axes: Sequence[str]) ->
         .where(" AND ".join(["(area_code IS NOT NULL OR NOT has_area_axis)", *accepted]))
         .selectExpr(
             *cells.columns,
-            "has_area_axis",
             *[f"coalesce({stated(code)}, '0') AS {code}" for code in CONFORMED.categories],
             f"greatest({stated('is_members')}, false) AS is_members",
         )

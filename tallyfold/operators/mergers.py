@@ -36,12 +36,15 @@ def merger_chains(events: DataFrame, base_years: Sequence[int]) -> DataFrame:
     from a code to itself ends the chain, and an undated one never applies. The columns are
     ``base_year`` and those of :func:`~tallyfold.operators.chains.follow_chains`.
     """
-    years = F.lit(sorted(set(base_years))).cast("array<smallint>")
+    latest = ", ".join(
+        f"{year}S, max(IF(year <= {year}, struct(year, successor_code), NULL)).successor_code"
+        for year in sorted(set(base_years))
+    )
     links = (
-        events.withColumn("base_year", F.explode(years))
-        .where("year <= base_year")
-        .groupBy("base_year", "old_code")
-        .agg(F.expr("max(struct(year, successor_code)).successor_code AS latest"))
+        events.groupBy("old_code")
+        .agg(F.expr(f"map({latest}) AS by_year"))
+        .selectExpr("old_code", "explode(by_year) AS (base_year, latest)")
+        .where("latest IS NOT NULL")
         .selectExpr("base_year", "old_code AS code", "nullif(latest, old_code) AS successor")
     )
     return follow_chains(links, ["base_year"])

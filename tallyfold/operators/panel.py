@@ -12,7 +12,7 @@ from tallyfold.errors import InvalidInput, require_choice
 from tallyfold.facts import FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_nation
 from tallyfold.gates import Gate
-from tallyfold.runtime.workspace import checkpoint, measure
+from tallyfold.runtime.workspace import measure
 
 CONFIRMED = "confirmed"
 PRELIMINARY = "preliminary"
@@ -90,20 +90,20 @@ def complete_grid(facts: DataFrame, spec: FactSpec) -> DataFrame:
     ``observed`` is false on the added rows. They have no measures, name or level, because nothing
     is carried over from other years.
     """
-    figures = checkpoint(facts.groupBy(spec.grain).agg(*least_area_attributes(), *spec.sums()))
-    code_lists = figures.groupBy(*spec.scope).agg(
+    figures = measure(facts.groupBy(spec.grain).agg(*least_area_attributes(), *spec.sums()))
+    code_lists = figures.rows.groupBy(*spec.scope).agg(
         F.collect_set("year").alias("years"),
         F.collect_set(F.struct(*spec.categories)).alias("categories"),
     )
     grid = (
-        figures.select(spec.area_key)
+        figures.rows.select(spec.area_key)
         .distinct()
-        .join(code_lists, list(spec.scope) or None)
+        .join(code_lists, list(spec.scope) or None, "left")
         .select(*spec.area_key, "categories", F.explode("years").alias("year"))
         .select(*spec.area_key, "year", F.inline("categories"))
     )
     return (
-        grid.join(figures.withColumn("observed", F.lit(True)), spec.grain, "left")
+        grid.join(figures.for_join().withColumn("observed", F.lit(True)), spec.grain, "left")
         .select(*spec.columns, "observed")
         .fillna({"observed": False})
     )

@@ -38,7 +38,7 @@ def number_rows(
         .select(*piece, (through - F.col("size")).alias("shift"))
     )
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(shifts, piece).select(
+    return ranges.join(shifts, piece, "left").select(
         *rows.columns, (F.col("shift") + counted.over(so_far)).alias(name)
     )
 
@@ -56,4 +56,4 @@ def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, name: st
         .count()
         .select(*groups, value, (through - F.col("count") + 1).alias(name))
     )
-    return rows.join(ranks, [*groups, value]).select(*rows.columns, name)
+    return rows.join(ranks, [*groups, value], "left").select(*rows.columns, name)

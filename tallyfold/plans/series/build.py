@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -132,6 +132,11 @@ def build_gate(
     built = build_series(
         spark, data_dir, datasets, out_dir, mode=mode, base_year=base_year, refresh=refresh
     )
+    return list_datasets(built)
+
+
+def list_datasets(built: Mapping[str, Gate]) -> Gate:
+    """The size, span and checksum of each series in the result of :func:`build_series`."""
     figures = [
         gate.rows.selectExpr(
             f"'{name}' AS dataset", "area_code", "year", f"{FactSpec.of(gate.rows).measures[0]} n"

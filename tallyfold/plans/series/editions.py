@@ -105,8 +105,9 @@ def _stored_editions(store: VersionedFolder) -> dict[str, StoredEdition]:
 
 
 def _load_cells(tables: Tables, store: VersionedFolder, sources: Sequence[SourceTable]) -> None:
+    nodes = tables.read("area_nodes") if _any_municipal(sources) else None
     load = store.begin(appends=True)
-    _write_rows(tables, load.path, sources, tables.read("cube_cells"), lambda: tables.read("area_nodes"))
+    _write_rows(tables, load.path, sources, tables.read("cube_cells"), nodes)
     _write_credits(tables.spark, load.path, sources, [])
     store.commit(load)
 
@@ -118,22 +119,18 @@ def _load_pages(
     downloads: DownloadStore,
     refresh: bool,
 ) -> None:
-    wanted = from_tables(sources)
-    downloads.ingest(tables.read("cube_pages").where(wanted), refresh=refresh)
-    headers = downloads.headers().where(wanted)
+    downloads.ingest(tables.read("cube_pages").where(from_tables(sources)), refresh=refresh)
+    headers = downloads.headers().where(from_tables(sources))
     axes = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)
-    cells = cubes.tidy_cells(downloads.pages(), headers, axes).select(
-        "table_id",
-        "batch_id",
-        *[f"{axis}_code" for axis in axes],
-        *("area_name", "area_level", "unit", "value"),
-    )
+    cells = cubes.tidy_cells(downloads.pages(), headers, axes, named=[cubes.AREA_AXIS])
+    cells = cells.drop("page_id", "cell_no")
+    nodes = cubes.area_tree(headers) if _any_municipal(sources) else None
     described = cubes.describe_sources(headers).select("table_id", "title", "provider", "citation")
     load = store.begin(appends=True)
     _, descriptions = run_together(
         tables.spark,
         [
-            partial(_write_rows, tables, load.path, sources, cells, lambda: cubes.area_tree(headers)),
+            partial(_write_rows, tables, load.path, sources, cells, nodes),
             partial(collect_metadata, described.distinct(), "different table descriptions"),
         ],
     )
@@ -141,21 +138,30 @@ def _load_pages(
     store.commit(load)
 
 
+def _any_municipal(sources: Sequence[SourceTable]) -> bool:
+    """Only municipal tables have leaves."""
+    return any(table.tier == "municipal" for table in sources)
+
+
 def _shelf(table: SourceTable) -> str:
     """The subfolder for a table's rows. Tables that make one series share it."""
     return f"{table.family}-{table.tier}"
 
 
 def _write_rows(
-    tables: Tables, folder: str, sources: Sequence[SourceTable], cells: DataFrame, nodes
+    tables: Tables,
+    folder: str,
+    sources: Sequence[SourceTable],
+    cells: DataFrame,
+    nodes: DataFrame | None,
 ) -> None:
-    wanted = from_tables(sources)
-    catalog = tables.read("source_tables")
+    wanted, catalog = from_tables(sources), tables.read("source_tables")
     rows = conform(cells.where(wanted), catalog, tables.read("code_maps"))
-    if any(table.tier == "municipal" for table in sources):
-        rows = mark_leaves(rows, find_leaves(nodes().where(wanted), catalog))
-    shelf = F.lit(_shelf(sources[0]))
-    for name in sorted(set(map(_shelf, sources)) - {_shelf(sources[0])}):
+    if nodes is not None:
+        rows = mark_leaves(rows, find_leaves(nodes.where(wanted), catalog))
+    first, *others = sorted(set(map(_shelf, sources)))
+    shelf = F.lit(first)
+    for name in others:
         own = [table for table in sources if _shelf(table) == name]
         shelf = F.when(from_tables(own), name).otherwise(shelf)
     rows.withColumn("shelf", shelf).write.parquet(f"{folder}/rows", partitionBy="shelf")

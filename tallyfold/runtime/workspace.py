@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -59,7 +59,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows and what was counted while they were written."""
+    """Stored rows and what was counted while they were written."""
 
     rows: DataFrame
     count: int
@@ -73,11 +73,13 @@ class Measured:
         adaptive execution splits the partitions of hot keys.
         """
         side = self.rows if part is None else part
-        return F.broadcast(side) if self.fits_broadcast else side
+        return side.hint("broadcast" if self.fits_broadcast else "merge")
 
 
-def measure(rows: DataFrame, matching: str = "true") -> Measured:
-    """Checkpoint ``rows``, taking their size and the number ``matching`` in the same job.
+def measure(
+    rows: DataFrame, matching: str = "true", store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> Measured:
+    """Store ``rows``, taking their size and the number ``matching`` in the same job.
 
     Spark cannot estimate the size of a derived table, and would shuffle the large side of a join
     before finding out that the other one is small.
@@ -85,7 +87,7 @@ def measure(rows: DataFrame, matching: str = "true") -> Measured:
     texts = [f"octet_length(nvl(`{name}`, ''))" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
     observation = Observation()
-    stored = checkpoint(
+    stored = store(
         rows.observe(
             observation,
             F.expr("count(1) AS count"),
@@ -99,8 +101,10 @@ def measure(rows: DataFrame, matching: str = "true") -> Measured:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """The session's own limit for broadcasting something whose size is known."""
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * _BYTE_UNITS[unit]
 
 

@@ -6,14 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A build runs hundreds of small plans, many of them alike.
+START_UP = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 TUNING = {
     # One city absorbs many areas and the nation spans every batch, so join keys are skewed.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Coded cells pack into about three bytes of Parquet each: a few megabytes are a full task.
+    # Coded cells pack into about three bytes of Parquet each and compress as well in a shuffle.
+    # A few megabytes are a full task, and only a measured size justifies a larger broadcast.
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -22,8 +30,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Under ``spark-submit``, leave ``master`` unset."""
-    builder = SparkSession.builder.appName("tallyfold")
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("tallyfold").config(map=START_UP)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.errors import InvalidInput
 from tallyfold.runtime.workspace import collect_metadata
 from tallyfold.sources.pages import DOWNLOAD_KEY
 
@@ -25,46 +26,61 @@ METADATA_FIELDS = ("dataset_id", "stat_name", "title", "provider", "survey_date"
 def axis_ids(headers: DataFrame) -> list[str]:
     """The axes that any of the downloads has a dictionary for."""
     ids = headers.select(F.explode("axes.axis_id").alias("axis_id")).distinct()
-    return sorted(row.axis_id for row in collect_metadata(ids, "different axes", limit=100))
-
-
-def tidy_cells(pages: DataFrame, headers: DataFrame, axes: Sequence[str] | None = None) -> DataFrame:
+    found = sorted(row.axis_id for row in collect_metadata(ids, "different axes", limit=100))
+    if not all(axis.isascii() and axis.isidentifier() for axis in found):
+        raise InvalidInput(f"not every axis id can name a column: {found}")
+    return found
+
+
+def tidy_cells(
+    pages: DataFrame,
+    headers: DataFrame,
+    axes: Sequence[str] | None = None,
+    named: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per cell of the decoded ``pages``, with code, name and level for each axis.
 
-    ``axes`` fixes the columns; by default they are those of the downloads' own dictionaries.
     An unlisted code keeps its row without name and level, and an axis that a download has no
     dictionary for is null throughout.
 
     Category dictionaries are short, so they travel with each page and are searched in place. The
     area dictionary grows with the download and is joined: at most one shuffle of the cells.
+
+    Args:
+        axes: The axes to give columns; by default those of the downloads' own dictionaries.
+        named: Those of them that get a name and level besides the code; by default all.
     """
     axes = axis_ids(headers) if axes is None else axes
-    dictionaries = headers.select(
+    named = axes if named is None else named
+    short = [axis for axis in named if axis != AREA_AXIS]
+    dictionaries = headers.selectExpr(
         *DOWNLOAD_KEY,
-        F.array_contains("axes.axis_id", AREA_AXIS).alias("has_areas"),
-        *[_dictionary(axis).alias(f"{axis}_dictionary") for axis in axes if axis != AREA_AXIS],
+        *[f"array_contains(axes.axis_id, '{axis}') AS has_{axis}" for axis in axes],
+        *[f"{_dictionary(axis)} AS {axis}_dictionary" for axis in short],
     )
-    resolved, columns = [], []
-    for axis in axes:
-        code = f"cell['@{axis}']"
-        if axis == AREA_AXIS:
-            resolved.append(f"IF(has_areas, {code}, NULL) AS area_code")
-        else:
-            resolved.append(f"IF({axis}_dictionary IS NULL, NULL, {code}) AS {axis}_code")
-            resolved.append(f"{axis}_dictionary[{code}] AS {axis}_entry")
-        columns += [f"{axis}_code", *[f"{axis}_entry.{x} AS {axis}_{x}" for x in ("name", "level")]]
     cells = (
-        pages.select("page_id", *DOWNLOAD_KEY, "cells")
-        .join(dictionaries, list(DOWNLOAD_KEY))
-        .selectExpr("*", "posexplode(cells) AS (place, cell)")
-        .selectExpr("*", *resolved, "cell['@unit'] AS unit", "cell['$'] AS value")
+        pages.join(dictionaries, list(DOWNLOAD_KEY), "left")
+        .selectExpr("page_id", *dictionaries.columns, "posexplode(cells) AS (place, cell)")
+        .selectExpr(
+            "page_id",
+            "place + 1 AS cell_no",
+            *DOWNLOAD_KEY,
+            *[f"IF(has_{axis}, cell['@{axis}'], NULL) AS {axis}_code" for axis in axes],
+            *[f"{axis}_dictionary[cell['@{axis}']] AS {axis}_entry" for axis in short],
+            "cell['@unit'] AS unit",
+            "cell['$'] AS value",
+        )
     )
-    if AREA_AXIS in axes:
+    if AREA_AXIS in named:
         areas = _area_entries(headers).selectExpr(
             *DOWNLOAD_KEY, "code AS area_code", "struct(name, level) AS area_entry"
         )
         cells = cells.join(areas, [*DOWNLOAD_KEY, "area_code"], "left")
-    return cells.selectExpr("page_id", "place + 1 cell_no", *DOWNLOAD_KEY, *columns, "unit", "value")
+    columns = []
+    for axis in axes:
+        details = ("name", "level") if axis in named else ()
+        columns += [f"{axis}_code", *[f"{axis}_entry.{part} AS {axis}_{part}" for part in details]]
+    return cells.selectExpr("page_id", "cell_no", *DOWNLOAD_KEY, *columns, "unit", "value")
 
 
 def area_tree(headers: DataFrame) -> DataFrame:
@@ -112,13 +128,13 @@ def metadata_pairs(described: DataFrame) -> DataFrame:
     return described.unpivot(list(DOWNLOAD_KEY), list(METADATA_FIELDS), "key", "value")
 
 
-def _dictionary(axis: str) -> Column:
-    """A map from code to entry, where the last of repeated codes wins; null without the axis."""
+def _dictionary(axis: str) -> str:
+    """SQL for a map from code to entry, the last of repeated codes; null without the axis."""
     last_of_each_code = """filter(axis.entries, (entry, place) ->
         array_position(reverse(axis.entries.code), entry.code) = size(axis.entries) - place)"""
     as_map = f"map_from_entries(transform({last_of_each_code}, entry -> (entry.code, entry)))"
     own = f"filter(axes, axis -> axis.axis_id = '{axis}')"
-    return F.expr(f"get(transform({own}, axis -> {as_map}), 0)")
+    return f"get(transform({own}, axis -> {as_map}), 0)"
 
 
 def _area_entries(headers: DataFrame) -> DataFrame:

@@ -22,12 +22,15 @@ def follow_notices(
 
 
 def stream_notice_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Catch up with the notices that have arrived, and count the events per year and kind."""
-    store = EventStore(spark, out_dir or new_folder(spark, "events"))
+    """Catch up with the notices that have arrived, and count the events per year and kind.
+
+    With an ``interval`` it keeps following them until the query is stopped.
+    """
+    store = EventStore(spark, f"{out_dir or new_folder(spark, 'stream')}/notice_events")
     notices = Tables(spark, data_dir).stream("boundary_notices", BYTES_PER_BATCH)
-    follow_notices(notices, store).awaitTermination()
+    follow_notices(notices, store, interval).awaitTermination()
     return (
         store.events()
         .groupBy("year", "kind")

@@ -63,8 +63,14 @@ class PageStore:
         return valid.groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("newest"))
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Catch up with the pages that have landed, and list the current ones."""
-    store = PageStore(spark, out_dir or new_folder(spark, "pages"))
-    store.follow(Tables(spark, data_dir).stream("cube_pages", BYTES_PER_BATCH)).awaitTermination()
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
+) -> DataFrame:
+    """Catch up with the pages that have landed, and list the current ones.
+
+    With an ``interval`` it keeps following them until the query is stopped.
+    """
+    store = PageStore(spark, f"{out_dir or new_folder(spark, 'stream')}/current_pages")
+    pages = Tables(spark, data_dir).stream("cube_pages", BYTES_PER_BATCH)
+    store.follow(pages, interval).awaitTermination()
     return store.current().selectExpr(*PAGE_KEY, "page_id", "n_cells AS cells", "next_key")
