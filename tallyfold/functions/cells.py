@@ -15,7 +15,10 @@ def parse_count(value: str = "value") -> Column:
     Everything but ASCII digits and the minus sign is dropped, decimal points included, so rates
     must be filtered out beforehand.
     """
-    return F.regexp_replace(value, "[^0-9-]", "").try_cast("bigint")
+    # Nearly all values are plain digits, and need no regular expression.
+    plain = F.ltrim(value, F.lit("0123456789")) == ""
+    stripped = F.when(plain, F.col(value)).otherwise(F.regexp_replace(value, "[^0-9-]", ""))
+    return stripped.try_cast("bigint")
 
 
 def period_year(code: str = "time_code") -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.areas import is_municipal, is_nation
 from tallyfold.operators.fold import with_base_code
 from tallyfold.operators.mergers import EVENT_COLUMNS
-from tallyfold.runtime.workspace import checkpoint
+from tallyfold.runtime.workspace import checkpoint, measure
 
 
 def conservation(
@@ -66,9 +66,9 @@ def orphans(totals: DataFrame, closure: DataFrame, base_year: int) -> DataFrame:
 
 
 def known_areas(facts: DataFrame, base_year: int) -> DataFrame:
-    """Every municipality that a census up to ``base_year`` lists, and the year ``last_seen``."""
+    """A lookup of the municipalities counted up to ``base_year``, with the year ``last_seen``."""
     listed = facts.where(is_municipal() & (F.col("year") <= base_year))
-    return listed.groupBy("area_code").agg(F.max("year").alias("last_seen"))
+    return measure(listed.groupBy("area_code").agg(F.max("year").alias("last_seen"))).for_join()
 
 
 def dangling_events(events: DataFrame, known: DataFrame) -> DataFrame:

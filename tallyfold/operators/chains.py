@@ -46,8 +46,9 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     graph = measure(links)
     walks = measure(_first_steps(graph, scope), _UNSETTLED)
-    reach = HOPS
-    while walks.matching and reach <= graph.count:
+    # All but the last few codes on a long walk are unsettled themselves, which bounds its length.
+    reach, longest = HOPS, walks.matching + HOPS
+    while walks.matching and reach <= longest:
         # A checkpoint is cheaper, but inherits the size estimate of its joins. That number grows
         # exponentially with the passes and soon stalls planning; a written table starts afresh.
         walks = measure(_jump(walks, scope), _UNSETTLED, checkpoint if reach == HOPS else stage)
@@ -59,30 +60,48 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return measure(ended.unionByName(circling), store=stage).for_join()
 
 
+def _hop_along(
+    start: DataFrame, ahead: DataFrame, scope: Sequence[str], *columns: str
+) -> DataFrame:
+    """Select ``columns`` from each walk ``h0`` and the walks ``h1``, ``h2``... that continue it.
+
+    A walk that has ended matches nothing. It joins on its own code, so that the many that end
+    early or at the same city do not pile up in one partition.
+    """
+    joins = [
+        f"LEFT JOIN {{ahead}} h{n} ON h{n - 1}.moving"
+        f" AND h{n}.code = IF(h{n - 1}.moving, h{n - 1}.tip, h0.code)"
+        + "".join(f" AND h{n}.{column} = h0.{column}" for column in scope)
+        for n in range(1, HOPS)
+    ]
+    selected = ", ".join([*[f"h0.{column}" for column in (*scope, "code")], *columns])
+    statement = f"SELECT {selected} FROM {{start}} h0 {' '.join(joins)}"
+    return start.sparkSession.sql(statement, start=start, ahead=ahead)
+
+
+def _of_each_hop(column: str) -> list[str]:
+    return [f"h{n}.{column}" for n in range(HOPS)]
+
+
 def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:
     """Start the walks.
 
     ``tip`` is where a walk stands and ``least`` the least code it has passed. It is ``moving``
     until it runs out of links, and ``cycle`` describes the cycle that it was seen to close.
     """
-    ahead = graph.for_join().selectExpr(*scope, "code AS tip", "successor")
-    walks = graph.rows.selectExpr(
-        *scope, "code", "nvl(successor, code) AS tip", "array(code, successor) AS trail"
-    )
-    for _ in range(HOPS - 1):
-        walks = walks.join(ahead, [*scope, "tip"], "left").selectExpr(
-            *scope, "code", "nvl(successor, tip) AS tip", "concat(trail, array(successor)) AS trail"
-        )
+    steps = graph.rows.selectExpr("*", "successor AS tip", "successor IS NOT NULL AS moving")
+    trail = f"array_compact(array(h0.code, {', '.join(_of_each_hop('tip'))})) AS trail"
     return (
-        walks.selectExpr("*", "array_distinct(array_compact(trail)) AS visited")
+        _hop_along(steps, graph.for_join(steps), scope, trail)
+        .selectExpr("*", "array_distinct(trail) AS visited")
         .selectExpr("*", f"{_STEPS_TO_CYCLE} AS lead_in")
         .selectExpr(
             *scope,
             "code",
-            "tip",
-            "size(array_compact(trail)) - 1L AS steps",
-            "array_min(visited) AS least",
-            f"trail[{HOPS}] IS NOT NULL AS moving",
+            "element_at(trail, -1) AS tip",
+            "size(trail) - 1L AS steps",
+            "array_min(trail) AS least",
+            f"size(trail) > {HOPS} AS moving",
             f"{_SHORT_CYCLE} AS cycle",
         )
     )
@@ -90,21 +109,17 @@ def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:
 
 def _jump(walks: Measured, scope: Sequence[str]) -> DataFrame:
     """Carry the moving walks ``HOPS`` times as far."""
-    ahead = walks.for_join().selectExpr(
-        *scope, "code AS tip", "struct(tip, steps, least, moving) AS ahead"
+    moved = _hop_along(
+        walks.rows.where("moving"),
+        walks.for_join(),
+        scope,
+        f"coalesce({', '.join(reversed(_of_each_hop('tip')))}) AS tip",
+        " + ".join(f"nvl({steps}, 0)" for steps in _of_each_hop("steps")) + " AS steps",
+        f"least({', '.join(_of_each_hop('least'))}) AS least",
+        f"h{HOPS - 1}.moving IS TRUE AS moving",
+        "h0.cycle",
     )
-    moving = walks.rows.where("moving")
-    for _ in range(HOPS - 1):
-        moving = moving.join(ahead, [*scope, "tip"], "left").selectExpr(
-            *scope,
-            "code",
-            "nvl(ahead.tip, tip) AS tip",
-            "steps + nvl(ahead.steps, 0) AS steps",
-            "least(least, ahead.least) AS least",
-            "nvl(ahead.moving, false) AS moving",
-            "cycle",
-        )
-    return walks.rows.where("NOT moving").unionByName(moving)
+    return walks.rows.where("NOT moving").unionByName(moved)
 
 
 def _outcomes(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -119,7 +134,7 @@ def _outcomes(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _settle_cycles(links: DataFrame, circling: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Finish walks that are still moving after more steps than there are links.
+    """Finish walks that are still moving after more steps than any walk has codes.
 
     Together they stand on every code of every cycle, and a walk that started on a cycle has been
     all the way around it. With the links of those codes cut, what remains are plain chains that

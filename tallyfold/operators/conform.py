@@ -39,9 +39,13 @@ def conform(
     ``amount`` and ``members`` come out side by side; a key with only members has no row.
     """
     listed = cells.join(source_tables.select("table_id", "has_area_axis"), "table_id")
+    placed = listed.where("area_code IS NOT NULL OR NOT has_area_axis")
+    # As one struct, a cell is hashed and compared in one go rather than column by column.
     figures = (
-        _wanted_cells(listed, _recipes(code_maps, axes), axes)
+        _wanted_cells(placed, code_maps, axes)
+        .select(F.struct("*").alias("cell"))
         .distinct()
+        .select("cell.*")
         .select(
             "table_id",
             F.expr(f"IF(has_area_axis, area_code, '{NATION_CODE}') AS area_code"),
@@ -69,38 +73,44 @@ def conform(
     )
 
 
-def _recipes(code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One row per table, with a map from source code to meaning for each axis.
+def _mapped_axes(code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """One row per table, whose ``<axis>_axis`` holds the axis id if the table maps that axis.
 
-    A table mapped on an axis that the cells lack gets no recipe: none of its cells could match.
+    A table mapped on an axis that the cells lack gets no row: none of its cells could match.
     """
-    entry = f"struct(source_code, struct({', '.join(CONFORMED.categories)}, is_members))"
-    maps = [
-        F.expr(f"map_from_entries(collect_set(IF(axis_id = '{axis}', {entry}, NULL))) {axis}_map")
-        for axis in axes
-    ]
     return (
         code_maps.groupBy("table_id")
-        .agg(F.bool_and(F.col("axis_id").isin(*axes)).alias("readable"), *maps)
-        .where("readable")
+        .agg(F.collect_set("axis_id").alias("mapped"))
+        .where(F.size(F.array_except("mapped", F.lit(list(axes)))) == 0)
+        .selectExpr(
+            "table_id",
+            *[f"IF(array_contains(mapped, '{axis}'), '{axis}', NULL) {axis}_axis" for axis in axes],
+        )
     )
 
 
-def _wanted_cells(cells: DataFrame, recipes: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The cells that their table's recipe accepts on every axis, with what their codes mean."""
+def _wanted_cells(cells: DataFrame, code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The cells whose code is listed on every axis that their table maps, with their meaning.
+
+    All axes probe the same unfiltered code map, so Spark builds its hash table once.
+    """
+    meaning = (*CONFORMED.categories, "is_members")
+    rows = cells.where(is_counted_period()).join(_mapped_axes(code_maps, axes), "table_id")
+    for axis in axes:
+        entries = code_maps.selectExpr(
+            "table_id",
+            f"axis_id AS {axis}_axis",
+            f"source_code AS {axis}_code",
+            *[f"{field} AS {axis}_{field}" for field in meaning],
+        )
+        rows = rows.join(entries, ["table_id", f"{axis}_axis", f"{axis}_code"], "left")
 
     def stated(field: str) -> str:
-        return ", ".join(f"{axis}_meaning.{field}" for axis in axes)
+        return ", ".join(f"{axis}_{field}" for axis in axes)
 
-    accepted = [f"(size({axis}_map) = 0 OR {axis}_meaning IS NOT NULL)" for axis in axes]
-    return (
-        cells.where(is_counted_period())
-        .join(recipes, "table_id")
-        .selectExpr("*", *[f"{axis}_map[{axis}_code] AS {axis}_meaning" for axis in axes])
-        .where(" AND ".join(["(area_code IS NOT NULL OR NOT has_area_axis)", *accepted]))
-        .selectExpr(
-            *cells.columns,
-            *[f"coalesce({stated(code)}, '0') AS {code}" for code in CONFORMED.categories],
-            f"greatest({stated('is_members')}, false) AS is_members",
-        )
+    listed = [f"({axis}_axis IS NULL OR {axis}_is_members IS NOT NULL)" for axis in axes]
+    return rows.where(" AND ".join(listed)).selectExpr(
+        *cells.columns,
+        *[f"coalesce({stated(code)}, '0') AS {code}" for code in CONFORMED.categories],
+        f"greatest({stated('is_members')}, false) AS is_members",
     )

@@ -156,10 +156,11 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
         *[f"({key} IS NOT NULL OR NOT by_{key})" for key in keys],
     ]
     figure = " ".join(f"WHEN '{measure}' THEN nvl({measure}, 0)" for measure in measures)
+    routing = F.broadcast(settings_table(facts.sparkSession, routes, ", ".join(schema)))
     return (
         facts.where(F.col("family").isin(sorted({side.family for side in slices})))
         .withColumn("tier", area_tier())
-        .join(settings_table(facts.sparkSession, routes, ", ".join(schema)), ["family", "tier"])
+        .join(routing, ["family", "tier"])
         .where(" AND ".join(belongs) or "true")
         .selectExpr(
             "rule",
@@ -189,4 +190,4 @@ def _terms(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     schema = """
         rule string, mode string, first_year smallint, out_of_scope array<smallint>,
         known_years array<smallint>, pins map<string, bigint>"""
-    return settings_table(facts.sparkSession, terms, schema)
+    return F.broadcast(settings_table(facts.sparkSession, terms, schema))

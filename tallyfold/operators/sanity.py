@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import require_columns
@@ -107,15 +107,13 @@ def broken_subtotals(facts: DataFrame, labels: DataFrame, grain: Sequence[str])
     Each row counts towards its parent class, and towards itself if it has children. One
     aggregation over the parents alone then holds both sides of every comparison.
     """
-    parents = labels.selectExpr("scheme", "parent_code AS code", "code AS child").groupBy(
-        "scheme", "code"
-    )
-    tree = labels.join(parents.count(), ["scheme", "code"], "left")
+    parents = F.collect_set("parent_code").over(Window.partitionBy("scheme"))
+    tree = labels.withColumn("is_parent", F.array_contains(parents, F.col("code")))
     shares = """inline(array(
         named_struct('class_code', own_code, 'is_total', true),
         named_struct('class_code', parent_code, 'is_total', false)))"""
     return (
-        look_up_class(facts, tree, own_code="IF(count > 0, code, NULL)", parent_code="parent_code")
+        look_up_class(facts, tree, own_code="IF(is_parent, code, NULL)", parent_code="parent_code")
         .drop("class_code")
         .selectExpr("*", shares)
         .where("class_code IS NOT NULL")

@@ -36,7 +36,7 @@ FIT_WEIGHT, CODE_WEIGHT, NOTICE_WEIGHT = 0.6, 0.25, 0.15
 def suggest_successors(
     orphans: DataFrame, folded: DataFrame, closure: DataFrame, notices: DataFrame
 ) -> DataFrame:
-    """Draft overrides, ranked per orphan, each with the evidence for a person to judge.
+    """Draft overrides, ranked per orphan, each with the evidence for a person to weigh.
 
     An orphan without any evidence is listed once, without a successor. One whose recorded chain
     leads to a later orphan is not listed, because mending that one mends both.

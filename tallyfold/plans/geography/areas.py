@@ -15,7 +15,7 @@ from tallyfold.sources.tables import Tables
 def leaf_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas that cover the country exactly once in each municipal edition."""
     tables = Tables(spark, data_dir)
-    return find_leaves(tables.read("area_nodes"), tables.read("source_tables"))
+    return find_leaves(tables.read("area_nodes"), tables.lookup("source_tables"))
 
 
 def effective_events(spark: SparkSession, data_dir: str) -> DataFrame:

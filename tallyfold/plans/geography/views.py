@@ -42,7 +42,7 @@ def fold_households_past_base(
     """Households and their members on an earlier release's boundaries, before later mergers."""
     spec, households = HOUSEHOLD_FACTS, _municipal(spark, data_dir, "household_facts")
     folded = fold(households, base_codes(spark, data_dir, base_year), spec, base_year)
-    labels = Tables(spark, data_dir).read("code_labels")
+    labels = Tables(spark, data_dir).lookup("code_labels")
     return look_up_class(folded, labels, class_level="level").select(
         *spec.area_key, *AREA_ATTRIBUTES, "class_code", "class_level", "year", *spec.measures
     )
@@ -59,13 +59,13 @@ def attach_crosswalk(spark: SparkSession, data_dir: str, base_year: int = BASE_Y
 
 def prefecture_rollup_gate(spark: SparkSession, data_dir: str) -> Gate:
     """Counts of people by prefecture, blocked by any area that lies in none."""
-    labels = Tables(spark, data_dir).read("code_labels")
+    labels = Tables(spark, data_dir).lookup("code_labels")
     return roll_up(_municipal(spark, data_dir, "person_facts"), labels, PERSON_FACTS, "prefecture")
 
 
 def region_rollup_gate(spark: SparkSession, data_dir: str) -> Gate:
     """Households by region, blocked by any area that lies in none."""
-    labels = Tables(spark, data_dir).read("code_labels")
+    labels = Tables(spark, data_dir).lookup("code_labels")
     households = _municipal(spark, data_dir, "household_facts")
     return roll_up(households, labels, HOUSEHOLD_FACTS, "region")
 

@@ -38,7 +38,7 @@ def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries and occupations of every area and year, ordered by their workers."""
     workers = both_sexes(spark, data_dir, *WORKER_FAMILIES)
     ranked = indicators.rank_classes(workers, _FAMILY_AREA_YEAR)
-    labels = Tables(spark, data_dir).read("code_labels")
+    labels = Tables(spark, data_dir).lookup("code_labels")
     return look_up_class(ranked, labels, label="label").selectExpr(
         *_FAMILY_AREA_YEAR, "class_code", "label", "amount AS workers", "class_rank"
     )

@@ -16,14 +16,18 @@ from tallyfold.sources.tables import Tables
 POPULATION_AXES = ("tab", "cat01", "cat02", "cat03", cubes.AREA_AXIS, cubes.TIME_AXIS)
 
 
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.validate_pages(Tables(spark, data_dir).read("cube_pages"))
+
+
 def landed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table info and dictionaries of every download that has a valid page."""
-    return pages.download_headers(Tables(spark, data_dir).read("cube_pages"))
+    return pages.download_headers(_validated(spark, data_dir))
 
 
 def cube_envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every landed page whether it is usable, and why not."""
-    return pages.validate_pages(Tables(spark, data_dir).read("cube_pages")).selectExpr(
+    return _validated(spark, data_dir).selectExpr(
         "page_id", *pages.DOWNLOAD_KEY, "reason IS NULL AS ok", "reason", "api_status"
     )
 
@@ -62,9 +66,9 @@ def cube_to_tidy(
 
     ``axes`` fixes the columns; with ``None`` they follow the dictionaries that were landed.
     """
-    valid = pages.validate_pages(Tables(spark, data_dir).read("cube_pages")).where("reason IS NULL")
-    current = stage(pages.decode_pages(pages.newest_pages(valid)))
-    return cubes.tidy_cells(current, pages.first_pages(current), axes)
+    valid = _validated(spark, data_dir).where("reason IS NULL")
+    current = stage(pages.decode_cells(pages.newest_pages(valid)))
+    return cubes.tidy_cells(current, stage(pages.download_headers(current)), axes)
 
 
 def hierarchy_gate(spark: SparkSession, data_dir: str) -> Gate:

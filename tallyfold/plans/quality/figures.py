@@ -75,7 +75,7 @@ def status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and subtotals, in any family and tier, that differ from their subdivisions."""
     tables = Tables(spark, data_dir)
-    return sanity.broken_subtotals(tables.facts(), tables.read("code_labels"), ALL_FACTS.grain)
+    return sanity.broken_subtotals(tables.facts(), tables.lookup("code_labels"), ALL_FACTS.grain)
 
 
 def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

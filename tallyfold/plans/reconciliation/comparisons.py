@@ -16,7 +16,6 @@ from tallyfold.operators.fold import with_base_code
 from tallyfold.operators.labels import with_age_band
 from tallyfold.operators.reconcile import Rule, failures, reconcile, summarise
 from tallyfold.plans.geography.areas import base_codes
-from tallyfold.runtime.workspace import checkpoint
 from tallyfold.sources.tables import Tables
 
 
@@ -36,7 +35,7 @@ def compare(
             {"town_code": F.col("base_code"), "pref_code": prefecture_prefix("base_code")}
         )
     if "age_band" in keys:
-        facts = with_age_band(facts, tables.read("code_labels"))
+        facts = with_age_band(facts, tables.lookup("code_labels"))
     if "age3_code" in keys:
         regrouped = recode("class_code", classes.AGE_CLASS_OF_BAND)
         in_bands = F.col("family") == "age5year"
@@ -99,7 +98,7 @@ def crossfact_gate(
 ) -> Gate:
     """Run all rules, or those on the family named by ``dataset``, and fail on any failing key."""
     chosen = rules.ALL_RULES if dataset is None else rules.rules_checking(dataset)
-    comparisons = checkpoint(compare(spark, data_dir, chosen, base_year))
+    comparisons = compare(spark, data_dir, chosen, base_year)
     return Gate(summarise(comparisons), {"failing_keys": failures(comparisons)})
 
 
@@ -121,7 +120,7 @@ def rebin_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal and long-series age bands on one scale that ends at 85 and over."""
     tables = Tables(spark, data_dir)
     return (
-        with_age_band(tables.facts("age5year"), tables.read("code_labels"))
+        with_age_band(tables.facts("age5year"), tables.lookup("code_labels"))
         .where("age_band IS NOT NULL")
         .groupBy("area_code", "sex_code", "nationality_code", "age_band", "year")
         .agg(F.sum("amount").alias("persons"))

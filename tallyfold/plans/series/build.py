@@ -184,7 +184,7 @@ def _release(
     if all(VersionedFolder(spark, root).ends_with(tag) for root in roots.values()):
         parts = [Gate(open_dataset(spark, root).rows()) for root in roots.values()]
     else:
-        rows, labels = editions.rows(target.sources), tables.read("code_labels")
+        rows, labels = editions.rows(target.sources), tables.lookup("code_labels")
         draft = assemble(rows, target.sources, series, target.mode, labels, boundaries)
         codes = [f"{axis}_code" for axis in series.family(target.family).axes.values()]
         attributes = {"mode": target.mode}

@@ -34,7 +34,8 @@ _CREDITS = "credits.json"
 def conform_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded edition in the common codes, with counts parsed and batches added up."""
     tables = Tables(spark, data_dir)
-    return conform(tables.read("cube_cells"), tables.read("source_tables"), tables.read("code_maps"))
+    cells = tables.read("cube_cells")
+    return conform(cells, tables.lookup("source_tables"), tables.lookup("code_maps"))
 
 
 @dataclass(frozen=True)
@@ -155,8 +156,8 @@ def _write_rows(
     cells: DataFrame,
     nodes: DataFrame | None,
 ) -> None:
-    wanted, catalog = from_tables(sources), tables.read("source_tables")
-    rows = conform(cells.where(wanted), catalog, tables.read("code_maps"))
+    wanted, catalog = from_tables(sources), tables.lookup("source_tables")
+    rows = conform(cells.where(wanted), catalog, tables.lookup("code_maps"))
     if nodes is not None:
         rows = mark_leaves(rows, find_leaves(nodes.where(wanted), catalog))
     first, *others = sorted(set(map(_shelf, sources)))

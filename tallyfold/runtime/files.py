@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders deep ``path`` lies below the root of its file system."""
     file_system, location = _locate(spark, path)

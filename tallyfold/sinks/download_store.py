@@ -13,7 +13,7 @@ from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
     DOWNLOAD_KEY,
     HEADER_SCHEMA,
-    first_pages,
+    download_headers,
     newest_pages,
     validate_pages,
     write_pages,
@@ -47,8 +47,7 @@ class DownloadStore:
         path = f"{load.path}/pages"
         write_pages(newest_pages(validate_pages(landed)).withColumn("load", number), path)
         kept = landed.sparkSession.read.schema(_PAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
-        headers = first_pages(kept).select(*DOWNLOAD_KEY, "table_info", "axes")
-        downloads = _tally(landed, kept).join(headers, list(DOWNLOAD_KEY), "left")
+        downloads = _tally(landed, kept).join(download_headers(kept), list(DOWNLOAD_KEY), "left")
         downloads.withColumn("load", number).write.parquet(f"{load.path}/downloads")
         self._loads.commit(load)
 
@@ -70,17 +69,19 @@ class DownloadStore:
         return self._pages().where("reason IS NOT NULL")
 
     def _downloads(self) -> DataFrame:
-        downloads = self._loads.read("downloads", _DOWNLOAD_SCHEMA)
-        if len(self._loads.live()) < 2:
-            return downloads
-        latest = F.max("load").over(Window.partitionBy(*DOWNLOAD_KEY))
-        return downloads.withColumn("latest", latest).where("load = latest")
+        return self._without_replaced(self._loads.read("downloads", _DOWNLOAD_SCHEMA))
 
     def _pages(self) -> DataFrame:
-        pages = self._loads.read("pages", _PAGE_SCHEMA)
+        return self._without_replaced(self._loads.read("pages", _PAGE_SCHEMA))
+
+    def _without_replaced(self, rows: DataFrame) -> DataFrame:
+        """Leave out the copies of downloads that a later load has too."""
         if len(self._loads.live()) > 1:
-            pages = pages.join(self._downloads(), [*DOWNLOAD_KEY, "load"], "left_semi")
-        return pages.drop("load")
+            copies = self._loads.read("downloads", _DOWNLOAD_SCHEMA).select(*DOWNLOAD_KEY, "load")
+            latest = F.max("load").over(Window.partitionBy(*DOWNLOAD_KEY))
+            replaced = measure(copies.withColumn("latest", latest).where("load < latest"))
+            rows = rows.join(replaced.for_join(), copies.columns, "left_anti")
+        return rows.drop("load")
 
     def _unsettled(self, landed: DataFrame) -> DataFrame:
         wanted = (

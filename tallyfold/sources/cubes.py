@@ -1,6 +1,6 @@
 """What a decoded download holds: cells, the area hierarchy, axis layouts and source metadata.
 
-``headers`` has one row per download, with the ``table_info`` and ``axes`` of its first page.
+``headers`` is the result of :func:`~tallyfold.sources.pages.download_headers`.
 """
 
 from __future__ import annotations
@@ -98,12 +98,12 @@ def axis_signatures(headers: DataFrame) -> DataFrame:
 
     Areas and periods change with every edition, so their codes are no part of the layout.
     """
-    codes = F.array_sort(F.array_distinct(F.array_compact("entries.code")))
+    is_category = ~F.col("axis_id").isin(AREA_AXIS, TIME_AXIS)
     return headers.select(*DOWNLOAD_KEY, F.inline("axes")).select(
         *DOWNLOAD_KEY,
         "axis_id",
         "axis_name",
-        F.when(~F.col("axis_id").isin(AREA_AXIS, TIME_AXIS), codes).alias("codes"),
+        F.when(is_category, F.col("entries.code")).alias("codes"),
     )
 
 
@@ -129,22 +129,14 @@ def metadata_pairs(described: DataFrame) -> DataFrame:
 
 
 def _dictionary(axis: str) -> str:
-    """SQL for a map from code to entry, the last of repeated codes; null without the axis."""
-    last_of_each_code = """filter(axis.entries, (entry, place) ->
-        array_position(reverse(axis.entries.code), entry.code) = size(axis.entries) - place)"""
-    as_map = f"map_from_entries(transform({last_of_each_code}, entry -> (entry.code, entry)))"
-    own = f"filter(axes, axis -> axis.axis_id = '{axis}')"
-    return f"get(transform({own}, axis -> {as_map}), 0)"
+    """SQL for the map from code to entry of one axis; null if the download lacks the axis."""
+    entries = f"get(filter(axes, axis -> axis.axis_id = '{axis}'), 0).entries"
+    return f"map_from_arrays({entries}.code, {entries})"
 
 
 def _area_entries(headers: DataFrame) -> DataFrame:
-    """The area dictionaries as rows, where the last of repeated codes wins."""
     return (
         headers.select(*DOWNLOAD_KEY, F.inline("axes"))
         .where(F.col("axis_id") == AREA_AXIS)
-        .selectExpr(*DOWNLOAD_KEY, "posexplode(entries) AS (place, entry)")
-        .where("entry.code IS NOT NULL")
-        .groupBy(*DOWNLOAD_KEY, "entry.code")
-        .agg(F.max_by("entry", "place").alias("entry"))
-        .select(*DOWNLOAD_KEY, "entry.*")
+        .select(*DOWNLOAD_KEY, F.inline("entries"))
     )

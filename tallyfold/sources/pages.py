@@ -6,7 +6,7 @@ each possibly fetched several times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DOWNLOAD_KEY = ("table_id", "batch_id")
@@ -20,10 +20,11 @@ HEADER_SCHEMA = """
         axis_name string,
         entries array<struct<code string, name string, level string, parent_code string>>>>"""
 
-DECODED_PAGE_SCHEMA = f"""
+DECODED_PAGE_SCHEMA = """
     table_id string, batch_id bigint, start_position bigint, landed_at timestamp, page_id bigint,
     reason string, api_status bigint, next_key bigint, rejected_body string,
-    {HEADER_SCHEMA}, cells array<map<string, string>>, n_cells bigint"""
+    table_info map<string, string>, axes_json string, cells array<map<string, string>>,
+    n_cells bigint"""
 
 # <table>/<batch>/<start position>.json, with any suffix after a dash for repeated fetches.
 _PAGE_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)(?:-[^/]*)?\.json$"
@@ -80,7 +81,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
-    """Judge each page's envelope and take it apart, in one pass over the text.
+    """Check each page's envelope and take it apart, in one pass over the text.
 
     ``reason`` is null for a valid page, and otherwise ``not_json``, ``api_error`` (with
     ``api_status``) or ``bad_skeleton``. A valid page comes with its parts, a rejected one with
@@ -92,10 +93,9 @@ def validate_pages(pages: DataFrame) -> DataFrame:
         return f"{parsed}.closed AND size({documents}) = 1 AND get({documents}, 0) IS NOT NULL"
 
     envelope = F.from_json(F.expr(_FRAMED_BODY), _ENVELOPE, _STRICT_JSON)
-    # Going through a generator pins the parse: later filters would each repeat a plain column.
     # Only a body that does not fit is parsed again, to tell bad syntax from a mistyped node.
     return (
-        pages.withColumn("envelope", F.explode_outer(F.array(envelope)))
+        pages.withColumn("envelope", _once(envelope))
         .selectExpr(
             "*",
             f"envelope.misfit IS NULL AND {one_object('envelope')} AS fits",
@@ -135,56 +135,73 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_pages(validated: DataFrame) -> DataFrame:
-    """Turn the dictionaries and cells of validated pages into ``axes`` and ``cells``."""
-
-    def as_list(text: str, element: str = "map<string, string>") -> str:
-        listed = f"IF(startswith({text}, '{{'), concat('[', {text}, ']'), {text})"
-        return f"from_json({listed}, 'array<{element}>')"
-
-    entries = f"""transform(nvl({as_list("axis['CLASS']")}, array()), entry -> named_struct(
-        'code', entry['@code'], 'name', nvl(entry['@name'], ''),
-        'level', nvl(entry['@level'], ''), 'parent_code', entry['@parentCode']))"""
-    axes = f"""transform(nvl({as_list("axes_json")}, array()), axis -> named_struct(
-        'axis_id', axis['@id'], 'axis_name', nvl(axis['@name'], ''), 'entries', {entries}))"""
-    last_of_each_id = """filter(axes, (axis, place) -> axis.axis_id IS NOT NULL AND
-        array_position(reverse(axes.axis_id), axis.axis_id) = size(axes) - place)"""
-    return (
-        validated.selectExpr("*", f"{axes} AS axes", f"{as_list('cells_json')} AS cells")
-        .withColumns(
-            {"axes": F.expr(last_of_each_id), "n_cells": F.expr("nvl(array_size(cells), 0L)")}
-        )
-        .drop("axes_json", "cells_json")
-    )
-
-
-def newest_pages(validated: DataFrame) -> DataFrame:
+def newest_pages(validated: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Drop each valid page that a later valid fetch supersedes. All rejected pages stay.
 
     Each task drops its own superseded copies before the shuffle, so a page that was fetched over
-    and over costs no more than any other.
+    and over costs no more than any other. The keys of pages ``stored`` earlier compete too, and
+    only a newer page gets past them.
     """
-    pages = validated.withColumn("quarantined", F.col("reason").isNotNull())
+    pages = validated.selectExpr("*", "true AS is_new")
+    if stored is not None:
+        rivals = stored.selectExpr(*PAGE_KEY, *RECENCY, "false AS is_new")
+        pages = pages.unionByName(rivals, allowMissingColumns=True)
+    pages = pages.withColumn("quarantined", F.col("reason").isNotNull())
     on_its_own = F.when(F.col("quarantined"), F.col("page_id"))
     fetches = Window.partitionBy("quarantined", *PAGE_KEY, on_its_own)
-    return _first(pages, fetches.orderBy(*map(F.desc, RECENCY)))
+    winners = _first(pages, fetches.orderBy(*map(F.desc, RECENCY), "is_new"))
+    return winners.where("is_new").drop("is_new")
+
+
+def decode_cells(validated: DataFrame) -> DataFrame:
+    """Turn the cell text of validated pages into ``cells``, each a map from attribute to text."""
+    return (
+        validated.withColumn("cells", F.expr(_as_list("cells_json")))
+        .withColumn("n_cells", F.expr("nvl(array_size(cells), 0L)"))
+        .drop("cells_json")
+    )
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
     """Decode and store the result of :func:`newest_pages`, rejected ones in their own subfolder."""
-    decode_pages(pages).write.parquet(path, partitionBy="quarantined")
+    decode_cells(pages).write.parquet(path, partitionBy="quarantined")
 
 
-def first_pages(pages: DataFrame) -> DataFrame:
-    """Each download's newest valid page at its lowest position: the one with full dictionaries."""
+def download_headers(validated: DataFrame) -> DataFrame:
+    """``table_info`` and ``axes`` of each download that has a valid page.
+
+    They come from its newest valid page at the lowest position, since later pages may shorten the
+    dictionaries. Entries are sorted by code. Of a repeated axis or code, the last one counts.
+    """
     order = Window.partitionBy(*DOWNLOAD_KEY).orderBy("start_position", *map(F.desc, RECENCY))
-    return _first(pages.where("reason IS NULL"), order)
+    entries = f"""sort_array(transform(nvl({_as_list("axis['CLASS']")}, array()), (entry, place) ->
+        named_struct('code', entry['@code'], 'place', place, 'entry', named_struct(
+            'code', entry['@code'], 'name', nvl(entry['@name'], ''),
+            'level', nvl(entry['@level'], ''), 'parent_code', entry['@parentCode']))))"""
+    listed = f"""transform(nvl({_as_list("axes_json")}, array()), axis -> named_struct(
+        'id', axis['@id'], 'name', nvl(axis['@name'], ''), 'sorted', {entries}))"""
+    last_axes = """filter(listed, (axis, place) ->
+        array_position(reverse(listed.id), axis.id) = size(listed) - place)"""
+    last_entries = """filter(axis.sorted, (item, place) -> item.code IS NOT NULL
+        AND item.code IS DISTINCT FROM get(axis.sorted, place + 1).code).entry"""
+    axes = f"""transform({last_axes}, axis -> named_struct(
+        'axis_id', axis.id, 'axis_name', axis.name, 'entries', {last_entries}))"""
+    return (
+        _first(validated.where("reason IS NULL"), order)
+        .select(*DOWNLOAD_KEY, "table_info", _once(F.expr(listed)).alias("listed"))
+        .select(*DOWNLOAD_KEY, "table_info", _once(F.expr(axes)).alias("axes"))
+    )
+
+
+def _once(costly: Column) -> Column:
+    """Evaluate behind a generator. As a plain column, each later filter would repeat the work."""
+    return F.explode_outer(F.array(costly))
 
 
-def download_headers(pages: DataFrame) -> DataFrame:
-    """``table_info`` and ``axes`` of each download that has a valid page. No cell is decoded."""
-    headers = decode_pages(first_pages(validate_pages(pages)))
-    return headers.select(*DOWNLOAD_KEY, "table_info", "axes")
+def _as_list(text: str) -> str:
+    """SQL that reads JSON text as a list of flat objects, taking a lone object for a list of one."""
+    listed = f"IF(startswith({text}, '{{'), concat('[', {text}, ']'), {text})"
+    return f"from_json({listed}, 'array<map<string, string>>')"
 
 
 def _first(rows: DataFrame, order: WindowSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.facts import FactSpec
-from tallyfold.runtime.files import escape_glob
+from tallyfold.runtime import files
 
 EVENT_SCHEMA = "old_code string, successor_code string, year smallint, kind string"
 
@@ -54,6 +54,9 @@ PERSON_FACTS = FactSpec(("sex_code", "nationality_code", "class_code"), ("person
 HOUSEHOLD_FACTS = FactSpec(("class_code",), ("households", "household_members"))
 ALL_FACTS = FactSpec(PERSON_FACTS.categories, ("amount", "members"))
 
+# As stored, which is a small fraction of the size in memory.
+MAX_LOOKUP_BYTES = 1 << 20
+
 # The families kept in household_facts. All others are in person_facts.
 HOUSEHOLD_FAMILIES = ("households", "family_type")
 
@@ -101,10 +104,19 @@ class Tables:
         """A table as a batch."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def lookup(self, name: str) -> DataFrame:
+        """A code list or the catalog, as the small side of a join.
+
+        These do not grow with the data. Should one be large all the same, it is not broadcast.
+        """
+        rows = self.read(name)
+        small = files.size(self.spark, self.path(name)) <= MAX_LOOKUP_BYTES
+        return F.broadcast(rows) if small else rows
+
     def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         # A stream accepts a single file only through a pattern, and a folder either way.
-        pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
+        pattern = f"{files.escape_glob(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.runtime.workspace import new_folder
+from tallyfold.runtime.workspace import measure, new_folder
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
@@ -36,20 +36,18 @@ class PageStore:
 
     def upsert(self, landed: DataFrame, tag: str = "run") -> None:
         """Take in landed pages: newer valid ones become current, invalid ones are quarantined."""
-        kept = (
-            newest_pages(validate_pages(landed))
-            .join(self._newest(), list(PAGE_KEY), "left")
-            .where(f"quarantined OR newest IS NULL OR struct({', '.join(RECENCY)}) > newest")
-            .drop("newest")
-        )
+        kept = newest_pages(validate_pages(landed), self._stored("reason IS NULL"))
         version = self.upserts.begin(appends=True, tag=tag)
         write_pages(kept, f"{version.path}/pages")
         self.upserts.commit(version)
 
     def current(self) -> DataFrame:
         """The newest valid page at each position of each download, decoded."""
-        newest = self._newest().select(*PAGE_KEY, "newest.*")
-        return self._stored("reason IS NULL").join(newest, newest.columns, "left_semi")
+        valid = self._stored("reason IS NULL")
+        fetches = valid.select(*PAGE_KEY, *RECENCY)
+        place = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(*map(F.desc, RECENCY)))
+        superseded = measure(fetches.withColumn("place", place).where("place > 1"))
+        return valid.join(superseded.for_join(), fetches.columns, "left_anti")
 
     def quarantine(self) -> DataFrame:
         """The rejected pages, with the reason and their body as it landed."""
@@ -58,10 +56,6 @@ class PageStore:
     def _stored(self, condition: str) -> DataFrame:
         return self.upserts.read("pages", DECODED_PAGE_SCHEMA).where(condition)
 
-    def _newest(self) -> DataFrame:
-        valid = self._stored("reason IS NULL")
-        return valid.groupBy(*PAGE_KEY).agg(F.max(F.struct(*RECENCY)).alias("newest"))
-
 
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None

@@ -9,11 +9,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyfold.operators.drift import layout_drift
-from tallyfold.plans.ingest.downloads import cube_ingest, cube_to_tidy, hierarchy_gate
+from tallyfold.plans.ingest.downloads import cube_ingest, cube_to_tidy, hierarchy_gate, source_meta
 from tallyfold.plans.ingest.layouts import drift_gate, schema_snapshot_update
 from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.versions import VersionedFolder
-from tallyfold.sources.cubes import describe_sources
 from tallyfold.sources.pages import download_headers, read_page_files, validate_pages
 from tests.support import axis, bag, page, response, rows_of, write_census
 
@@ -187,8 +186,7 @@ def test_a_download_without_areas_has_no_hierarchy_and_is_an_error(spark, landed
 
 
 def test_metadata_is_kept_to_the_letter(spark, landed):
-    headers = download_headers(spark.read.parquet(f"{landed}/cube_pages.parquet"))
-    described = describe_sources(headers).where("batch_id = 1").first()
+    described = source_meta(spark, landed).where("batch_id = 1").first()
     assert (described.provider, described.survey_date) == ("", "")
     assert described.citation == '出典：「Count "quoted" \\ 𠮷 」を加工して作成'
 
@@ -211,7 +209,7 @@ def test_every_kind_of_drift_is_found(frame):
         ("T", 1, "time", "axis", None),
         ("T", 3, "tab", "axis", ["a"]),
     )
-    drift = layout_drift(download_headers(frame("cube_pages", *pages)), snapshots)
+    drift = layout_drift(download_headers(validate_pages(frame("cube_pages", *pages))), snapshots)
     assert rows_of(drift.drop("table_id")) == bag(
         (1, "cat01", "axis_renamed", ""),
         (1, "cat01", "code_added", "x"),
