@@ -36,6 +36,10 @@ class Series:
     class_scheme: str | None = None
     preliminary: bool = False
 
+    def mode_for(self, requested: str | None) -> str:
+        """The mode to build in. Long tables already span the years, and have only one."""
+        return requested if requested and self.tier == "municipal" else self.mode
+
     def family(self, name: str) -> Family:
         """A family as this series has it."""
         family = FAMILIES[name]

@@ -36,6 +36,11 @@ class Family:
     may_lack_nation: bool = False
     lands_as_pages: bool = False
 
+    @property
+    def totals(self) -> dict[str, str]:
+        """The code of the total on each of its axes."""
+        return {code: self.total if code == "class_code" else classes.ALL for code in self.axes}
+
     @property
     def spec(self) -> FactSpec:
         """The column roles of the family's facts."""

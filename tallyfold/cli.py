@@ -21,7 +21,7 @@ from tallyfold.plans.quality import figures, geography
 from tallyfold.plans.reconciliation import comparisons
 from tallyfold.plans.registry import all_jobs
 from tallyfold.plans.release import dashboard, exports, rebase
-from tallyfold.plans.series import assembly, build
+from tallyfold.plans.series import assembly, build, fact_tables
 from tallyfold.runtime.workspace import new_folder
 from tallyfold.session import build_session
 from tallyfold.streaming.notices import stream_notice_events
@@ -46,7 +46,8 @@ COMMANDS = {
     "follow-notices": stream_notice_events,
     "approve-layouts": layouts.schema_snapshot_update,
     "build": build.build_gate,
-    "export-editions": exports.attribution_gate,
+    "build-facts": fact_tables.edition_facts,
+    "export-editions": exports.editions_gate,
     "release": dashboard.dashboard_release,
     "rebase": rebase.new_edition_rebase,
     "hierarchy": downloads.hierarchy_gate,
@@ -56,19 +57,22 @@ COMMANDS = {
     "check-areas": geography.area_gate,
     "check-crossfact": comparisons.crossfact_gate,
     "check-sanity": figures.sanity_gate,
+    "check-attribution": exports.attribution_gate,
     "check-release": dashboard.release_gate,
     "run": run_job,
 }
 
 OPTIONS = {
     "job": ("job", {"help": "for example aging_rate"}),
+    "family": ("family", {"help": "for example age3class"}),
     "csv_path": ("csv_path", {"help": "the notice list: a CSV file or a folder of them"}),
     "folder": ("folder", {"help": "a folder of Parquet datasets"}),
     "data_dir": ("--data-dir", {"required": True, "help": "the folder of the census tables"}),
     "out_dir": ("--out-dir", {"help": "where stored sources and published datasets are kept"}),
+    "facts_dir": ("--facts-dir", {"required": True, "help": "a new folder for the fact tables"}),
     "json_dir": ("--json-dir", {"help": "read response files from here instead of the table"}),
     "datasets": ("--datasets", {"nargs": "+", "help": "the series to build; default all"}),
-    "dataset": ("--dataset", {"help": "the family whose rules to run; default all"}),
+    "dataset": ("--dataset", {"help": "the family to check, for example age3class"}),
     "families": ("--families", {"nargs": "+", "help": "the families whose tables to export"}),
     "mode": ("--mode", {"choices": assembly.MODES, "help": "how to combine municipal editions"}),
     "base_year": ("--base-year", {"type": int, "help": "the year whose boundaries to use"}),

@@ -28,14 +28,14 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return Gate(rows, {"overlapping keys": repeated_keys(rows, key)}).require()
 
 
-def may_overlap(editions: DataFrame, spec: FactSpec) -> bool:
+def may_overlap(editions: DataFrame, categories: Sequence[str]) -> bool:
     """Whether two source tables count the same categories in the same year.
 
     If none do, no area can have two rows for one key. Finding that out shuffles only the code
     lists, where :func:`require_unique` shuffles a key per row.
     """
-    covered = editions.select(*spec.cell_key, "table_id").distinct()
-    return not repeated_keys(covered, spec.cell_key).isEmpty()
+    covered = editions.select(*categories, "year", "table_id").distinct()
+    return not repeated_keys(covered, [*categories, "year"]).isEmpty()
 
 
 def stack(parts: Sequence[DataFrame], key: Sequence[str] | None = None) -> DataFrame:

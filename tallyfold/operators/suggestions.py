@@ -91,7 +91,7 @@ def unexplained_gains(folded: DataFrame) -> DataFrame:
 
 
 def _open_ends(orphans: DataFrame) -> DataFrame:
-    """The orphans that need an override, with the people ``lost`` and the ``year`` they are missed."""
+    """The orphans that need an override, with the people ``lost`` by the census of ``year``."""
     later = orphans.selectExpr("area_code AS end_code", "last_year AS end_year")
     leads_on = F.expr("base_code = end_code AND last_year < end_year")
     return orphans.join(later, leads_on, "left_anti").selectExpr(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.census.geography import BASE_YEAR, PREVIOUS_BASE_YEAR
 from tallyfold.operators import mergers
 from tallyfold.operators.leaves import find_leaves
+from tallyfold.runtime import files
+from tallyfold.sources.csv_files import read_events
 from tallyfold.sources.tables import Tables
 
 
@@ -18,10 +20,19 @@ def leaf_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaves(tables.read("area_nodes"), tables.lookup("source_tables"))
 
 
+def read_event_table(tables: Tables, name: str) -> DataFrame:
+    """``merger_events`` or ``event_overrides``; from ``<name>.csv`` if they are kept by hand."""
+    by_hand = f"{tables.folder}/{name}.csv"
+    if files.exists(tables.spark, by_hand):
+        return read_events(tables.spark, by_hand)
+    return tables.read(name)
+
+
 def effective_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed merger events with the corrections by hand applied."""
     tables = Tables(spark, data_dir)
-    return mergers.apply_overrides(tables.read("merger_events"), tables.read("event_overrides"))
+    parsed = read_event_table(tables, "merger_events")
+    return mergers.apply_overrides(parsed, read_event_table(tables, "event_overrides"))
 
 
 def base_codes(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:

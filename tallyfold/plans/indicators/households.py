@@ -50,8 +50,10 @@ def base_year_index(
         base_codes(spark, data_dir, base_year),
     )
     series = indicators.totals(moved, ["area_code", "family", "year"])
-    rebased = indicators.rebase(series, ["area_code", "family"], {"index": "amount"}, from_year)
-    return rebased.selectExpr("area_code", "family AS series", "year", "amount", "index index_value")
+    indices = {"index_value": "amount"}
+    return indicators.rebase(series, ["area_code", "family"], indices, from_year).selectExpr(
+        "area_code", "family AS series", "year", "amount", *indices
+    )
 
 
 def family_group_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH entries AS (
         coalesce(title, ''), coalesce(provider, ''), coalesce(citation, '')
     FROM source_tables ANTI JOIN source_meta USING (table_id)
 ), placed AS (
-    SELECT *, row_number() OVER (ORDER BY series_order, table_id, title, provider, citation) AS place
+    SELECT *,
+        row_number() OVER (ORDER BY series_order, table_id, title, provider, citation) AS place
     FROM entries
 )
 SELECT family, tier, count(*) AS n_sources,

@@ -12,7 +12,9 @@ from tallyfold.plans.indicators.inputs import towns
 from tallyfold.runtime.workspace import checkpoint
 
 
-def population_estimate(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+def population_estimate(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Each town's population one census after ``base_year``, as estimated and as counted.
 
     The estimate is learned without that count, so a large gap marks a figure worth a second look.

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.census import classes, pins
-from tallyfold.census.families import is_grand_total
+from tallyfold.census import pins
+from tallyfold.census.families import FAMILIES, is_grand_total
 from tallyfold.census.geography import BASE_YEAR
+from tallyfold.errors import require_choice
+from tallyfold.facts import least_area_attributes
 from tallyfold.functions.areas import is_municipal
+from tallyfold.functions.codes import matches
 from tallyfold.gates import Gate
 from tallyfold.operators import area_audit, mergers
 from tallyfold.operators.fold import move_to_base
 from tallyfold.operators.indicators import AREA_YEAR, totals
+from tallyfold.operators.panel import stack
 from tallyfold.operators.ranking import number_rows
 from tallyfold.operators.suggestions import suggest_successors
 from tallyfold.plans.geography.areas import base_codes, effective_events
@@ -26,13 +29,17 @@ from tallyfold.sources.tables import ALL_FACTS, Tables
 # The families that cover every municipality and also have national rows.
 CONSERVED_FAMILIES = ("population", "age3class", "daynight")
 
-_BOTH_SEXES = f"sex_code = '{classes.ALL}'"
-
 
 def _counted_until(spark: SparkSession, data_dir: str, year: int, *families: str) -> DataFrame:
+    for family in families:
+        require_choice(family, FAMILIES, "dataset")
     return Tables(spark, data_dir).facts(*families).where(F.col("year") <= year)
 
 
+def _everybody(family: str) -> Column:
+    return matches(FAMILIES[family].totals)
+
+
 def national_conservation(
     spark: SparkSession,
     data_dir: str,
@@ -40,18 +47,22 @@ def national_conservation(
     base_year: int = BASE_YEAR,
 ) -> DataFrame:
     """Check each year that the leaf areas add up to the nation, but for a pinned difference."""
-    facts = _counted_until(spark, data_dir, base_year, *families)
-    return area_audit.conservation(facts.where(is_grand_total(*families)), pins.NATIONAL_DIFFERENCES)
+    facts = _counted_until(spark, data_dir, base_year, *families).where(is_grand_total(*families))
+    return area_audit.conservation(facts, pins.NATIONAL_DIFFERENCES)
 
 
-def area_orphans(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+def area_orphans(
+    spark: SparkSession, data_dir: str, dataset: str = "population", base_year: int = BASE_YEAR
+) -> DataFrame:
     """The work list for corrections: vanished towns that reach no present one, largest first."""
-    population = Tables(spark, data_dir).facts("population").where(_BOTH_SEXES)
-    lost = area_audit.orphans(population, base_codes(spark, data_dir, base_year), base_year)
+    counts = _counted_until(spark, data_dir, base_year, dataset).where(_everybody(dataset))
+    lost = area_audit.orphans(counts, base_codes(spark, data_dir, base_year), base_year)
     return number_rows(lost, [], [F.desc_nulls_last("last_population"), "area_code"], "priority")
 
 
-def dangling_successors(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+def dangling_successors(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
     """The merger events whose successor exists nowhere: a typing or parsing mistake."""
     known = area_audit.known_areas(Tables(spark, data_dir).facts("population"), base_year)
     return area_audit.dangling_events(effective_events(spark, data_dir), known)
@@ -61,39 +72,40 @@ def stale_successors(spark: SparkSession, data_dir: str, base_year: int = BASE_Y
     """The merger events that lead to an area which had vanished before they took effect."""
     known = area_audit.known_areas(Tables(spark, data_dir).facts("population"), base_year)
     events = effective_events(spark, data_dir)
-    return area_audit.stale_events(events, known, mergers.merger_closure(events, mergers.END_OF_TIME))
+    full_closure = mergers.merger_closure(events, mergers.END_OF_TIME)
+    return area_audit.stale_events(events, known, full_closure)
 
 
-def area_gate(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> Gate:
+def area_gate(
+    spark: SparkSession, data_dir: str, dataset: str = "population", base_year: int = BASE_YEAR
+) -> Gate:
     """Fail if people are lost between areas and nation, or an area does not reach the base year.
 
     Having nothing to compare fails too. Doubtful successors and accepted differences are only
     reported. All checks share one read of the facts and one walk along the mergers.
     """
     events = effective_events(spark, data_dir)
-    figures = _counted_until(spark, data_dir, base_year, "population").groupBy(ALL_FACTS.grain)
-    population, chains = run_together(
+    by_figure = _counted_until(spark, data_dir, base_year, dataset).groupBy(ALL_FACTS.grain)
+    figures, chains = run_together(
         spark,
         [
-            lambda: checkpoint(figures.agg(F.min("area_name").alias("area_name"), *ALL_FACTS.sums())),
+            lambda: checkpoint(by_figure.agg(*least_area_attributes(), *ALL_FACTS.sums())),
             lambda: mergers.merger_chains(events, [base_year, mergers.END_OF_TIME]),
         ],
     )
-    grand_totals = population.where(is_grand_total("population"))
+    grand_totals = figures.where(is_grand_total(dataset))
     conservation = area_audit.conservation(grand_totals, pins.NATIONAL_DIFFERENCES)
-    known = area_audit.known_areas(population, base_year)
+    known = area_audit.known_areas(figures, base_year)
+    closure = mergers.closure_of(chains, base_year)
+    full_closure = mergers.closure_of(chains, mergers.END_OF_TIME)
     blocking = {
         "conservation": conservation.where("NOT ok"),
         "conservation_empty": conservation.selectExpr("count(*) AS n_years").where("n_years = 0"),
-        "orphans": area_audit.orphans(
-            population.where(_BOTH_SEXES), mergers.closure_of(chains, base_year), base_year
-        ),
+        "orphans": area_audit.orphans(figures.where(_everybody(dataset)), closure, base_year),
     }
     warnings = {
         "dangling": area_audit.dangling_events(events, known),
-        "stale": area_audit.stale_events(
-            events, known, mergers.closure_of(chains, mergers.END_OF_TIME)
-        ),
+        "stale": area_audit.stale_events(events, known, full_closure),
     }
     counts = [
         findings.selectExpr(
@@ -105,12 +117,12 @@ def area_gate(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) ->
         for name, findings in {**blocking, **warnings}.items()
     ]
     advisory = {**warnings, "accepted_differences": conservation.where("allowed")}
-    return Gate(reduce(DataFrame.unionByName, counts), blocking, advisory)
+    return Gate(stack(counts), blocking, advisory)
 
 
 def area_check(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
     """The number of findings of each check in :func:`area_gate`, and whether it blocks."""
-    return area_gate(spark, data_dir, base_year).rows
+    return area_gate(spark, data_dir, base_year=base_year).rows
 
 
 def orphan_successor_suggestions(
@@ -119,7 +131,8 @@ def orphan_successor_suggestions(
     """Draft overrides for the orphans, from unexplained population jumps and the notices."""
     tables = Tables(spark, data_dir)
     closure = base_codes(spark, data_dir, base_year)
-    population = _counted_until(spark, data_dir, base_year, "population").where(_BOTH_SEXES)
-    folded = totals(move_to_base(population.where(is_municipal()), closure), AREA_YEAR)
+    population = _counted_until(spark, data_dir, base_year, "population")
+    population = population.where(_everybody("population") & is_municipal())
+    folded = totals(move_to_base(population, closure), AREA_YEAR)
     lost = area_audit.orphans(population, closure, base_year)
     return suggest_successors(lost, folded, closure, tables.read("boundary_notices"))

@@ -4,7 +4,8 @@ WITH sides AS (
         year, coalesce(sum(amount) FILTER (tier = 'prefecture'), 0)::BIGINT AS hub,
         coalesce(sum(amount) FILTER (tier = 'municipal'), 0)::BIGINT AS other
     FROM placed_facts JOIN code_labels ON code = class_code
-        AND scheme = CASE tier WHEN 'prefecture' THEN 'age5year_long' WHEN 'municipal' THEN family END
+        AND scheme = CASE tier WHEN 'prefecture' THEN 'age5year_long'
+                               WHEN 'municipal' THEN family END
     WHERE family = 'age5year' AND nationality_code = '0' AND from_age IS NOT NULL
     GROUP BY ALL
 ), pins (year, pin) AS (

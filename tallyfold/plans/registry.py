@@ -28,5 +28,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(signature: inspect.Signature) -> bool:
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

@@ -11,6 +11,7 @@ from tallyfold.functions.areas import is_municipal
 from tallyfold.operators.fold import fold
 from tallyfold.operators.mergers import apply_overrides, merger_closure
 from tallyfold.operators.panel import CONFIRMED, PRELIMINARY
+from tallyfold.plans.geography.areas import read_event_table
 from tallyfold.runtime.concurrency import run_together
 from tallyfold.runtime.workspace import new_folder, write_table
 from tallyfold.sinks.event_store import EventStore
@@ -38,15 +39,16 @@ def new_edition_rebase(
     events as they were before.
     """
     tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "rebase")
+    earlier = read_event_table(tables, "merger_events")
 
     def publish_new_view() -> DataFrame:
         store = EventStore(spark, f"{out_dir}/merger_events")
-        store.take_in(tables.read("boundary_notices"), tables.read("merger_events"))
+        store.take_in(tables.read("boundary_notices"), earlier)
         return _publish_view(tables, store.events(), out_dir, new_year, new_year)
 
     def keep_earlier_view() -> None:
         if view_folder(spark, out_dir, base_year).latest() is None:
-            _publish_view(tables, tables.read("merger_events"), out_dir, base_year, new_year)
+            _publish_view(tables, earlier, out_dir, base_year, new_year)
 
     return run_together(spark, [publish_new_view, keep_earlier_view])[0]
 
@@ -54,7 +56,8 @@ def new_edition_rebase(
 def _publish_view(
     tables: Tables, parsed: DataFrame, out_dir: str, base_year: int, preliminary_year: int
 ) -> DataFrame:
-    closure = merger_closure(apply_overrides(parsed, tables.read("event_overrides")), base_year)
+    events = apply_overrides(parsed, read_event_table(tables, "event_overrides"))
+    closure = merger_closure(events, base_year)
     population = tables.facts("population").where(is_municipal())
     status = F.when(F.col("year") == preliminary_year, PRELIMINARY).otherwise(CONFIRMED)
     view = fold(population, closure, FactSpec(("sex_code",), ("amount",)), base_year).select(

@@ -59,13 +59,21 @@ def assemble(
     spec = family.spec
     editions = editions.where(~F.col("area_code").isin(list(series.without_areas)))
     # A long series is small enough to check in any case, derived rows included.
-    key = spec.grain if series.tier == "long" or _may_overlap(editions, spec) else None
+    in_doubt = series.tier == "long" or panel.may_overlap(editions, spec.categories)
+    key = spec.grain if in_doubt else None
 
     def facts(rows: DataFrame) -> DataFrame:
         return rows.withColumn("family", F.lit(name)).select(*spec.columns, "is_current")
 
     is_final = from_tables([table for table in sources if table.data_status == panel.CONFIRMED])
-    confirmed = panel.stack([facts(_complete(editions.where(is_final), sources, family, mode))], key)
+    final = editions.where(is_final)
+    if mode in STACKING_MODES:
+        final = with_nation(final, sources, family)
+    else:
+        final = final.where("is_leaf")
+    confirmed = facts(with_unknown(final, sources, family))
+    if key:
+        panel.require_unique(confirmed, key)
     view = _in_mode(confirmed, spec, mode, labels, boundaries)
     rows = view.rows
     if series.preliminary:
@@ -92,21 +100,18 @@ def present(
     return facts.selectExpr(*columns, "year", *measures, "is_current", *extras)
 
 
-def _may_overlap(editions: DataFrame, spec: FactSpec) -> bool:
-    return panel.may_overlap(editions, replace(spec, scope=()))
+def with_nation(editions: DataFrame, sources: Sequence[SourceTable], family: Family) -> DataFrame:
+    """Add the nation to the municipal editions that print none."""
+    if family.may_lack_nation and all(table.tier == "municipal" for table in sources):
+        return restore_nation(editions, CONFORMED)
+    return editions
 
 
-def _complete(
-    editions: DataFrame, sources: Sequence[SourceTable], family: Family, mode: str
-) -> DataFrame:
-    """Keep the areas that the mode starts from, and add the rows that their tables leave out."""
-    if mode not in STACKING_MODES:
-        editions = editions.where("is_leaf")
-    elif family.may_lack_nation and sources[0].tier == "municipal":
-        editions = restore_nation(editions, CONFORMED)
+def with_unknown(editions: DataFrame, sources: Sequence[SourceTable], family: Family) -> DataFrame:
+    """Add the unknown class to the tables that the catalog says print none."""
     lacking = [table for table in sources if table.derive_unknown]
     if family.unknown and lacking:
-        editions = add_remainder(editions, CONFORMED, family.unknown, from_tables(lacking))
+        return add_remainder(editions, CONFORMED, family.unknown, from_tables(lacking))
     return editions
 
 
@@ -120,5 +125,6 @@ def _in_mode(
     elif mode == "intersection":
         facts = panel.balance(facts, spec)
     elif mode == "grid":
-        facts = panel.complete_grid(facts, spec).select(*spec.columns, is_current().alias("is_current"))
+        facts = panel.complete_grid(facts, spec).drop("observed")
+        facts = facts.withColumn("is_current", is_current())
     return Gate(facts)

@@ -9,13 +9,13 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.census.datasets import SERIES
+from tallyfold.census.datasets import SERIES, Series
 from tallyfold.census.geography import BASE_YEAR
 from tallyfold.errors import require_choice
 from tallyfold.facts import FactSpec
@@ -33,28 +33,6 @@ from tallyfold.sources.catalog import Attribution, SourceTable, read_catalog
 from tallyfold.sources.tables import Tables
 
 
-@dataclass(frozen=True)
-class _Target:
-    """One family of one series, in the mode and on the boundaries that it is to be built in."""
-
-    name: str
-    family: str
-    mode: str
-    base_year: int
-    sources: list[SourceTable]
-
-    def dataset(self, scope: str) -> str:
-        """The published name. It spells out any unusual choice, so variants replace nothing."""
-        series = SERIES[self.name]
-        qualifiers = {
-            self.family: len(series.families) > 1,
-            scope: len(series.scopes) > 1,
-            self.mode: self.mode != series.mode,
-            str(self.base_year): self.mode in MERGER_MODES and self.base_year != BASE_YEAR,
-        }
-        return "-".join([self.name, *(word for word, needed in qualifiers.items() if needed)])
-
-
 def build_series(
     spark: SparkSession,
     data_dir: str,
@@ -84,62 +62,44 @@ def build_series(
     if mode is not None:
         require_choice(mode, MODES, "mode")
     tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "build")
-    modes = {
-        name: mode if mode and SERIES[name].tier == "municipal" else SERIES[name].mode
-        for name in datasets
-    }
-
-    def load_sources() -> tuple[list[_Target], Editions]:
-        catalog = read_catalog(tables.read("source_tables"))
-        wanted = [
-            _Target(name, family, own_mode, base_year, SERIES[name].sources(catalog, family))
-            for name, own_mode in modes.items()
-            for family in SERIES[name].families
-        ]
-        sources = [table for target in wanted for table in target.sources]
-        return wanted, load_editions(tables, out_dir, sources, refresh=refresh)
+    modes = {name: SERIES[name].mode_for(mode) for name in datasets}
+    catalog = read_catalog(tables.read("source_tables"))
+    targets = [
+        _Target(name, family, modes[name], SERIES[name].sources(catalog, family))
+        for name in modes
+        for family in SERIES[name].families
+    ]
+    sources = [table for target in targets for table in target.sources]
 
     def load_boundaries() -> Boundaries | None:
         if set(modes.values()).isdisjoint(MERGER_MODES):
             return None
         return Boundaries(base_year, base_codes(spark, data_dir, base_year))
 
-    (targets, editions), boundaries = run_together(spark, [load_sources, load_boundaries])
-    builds = VersionedFolder(spark, f"{out_dir}/builds")
-    build = builds.begin()
-    release = partial(_release, tables, out_dir, build.number, editions, boundaries)
-    released = run_together(spark, [partial(release, target) for target in targets])
-    record = {"modes": modes, "base_year": base_year}
-    files.write_text(spark, f"{build.path}/build.json", json.dumps(record, indent=2))
-    builds.commit(build)
+    editions, boundaries = run_together(
+        spark, [partial(load_editions, tables, out_dir, sources, refresh=refresh), load_boundaries]
+    )
+    records = VersionedFolder(spark, f"{out_dir}/builds")
+    record = records.begin()
+    build = _Build(tables, out_dir, record.number, editions, boundaries)
+    released = run_together(spark, [partial(build.release, target) for target in targets])
+    summary = json.dumps({"modes": modes, "base_year": base_year}, indent=2)
+    files.write_text(spark, f"{record.path}/build.json", summary)
+    records.commit(record)
     return {
         name: _as_one([gate for target, gate in zip(targets, released) if target.name == name])
         for name in modes
     }
 
 
-def build_gate(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    datasets: Sequence[str] = tuple(SERIES),
-    mode: str | None = None,
-    base_year: int = BASE_YEAR,
-    refresh: bool = False,
-) -> Gate:
-    """Build and publish series, list what was written, and fail if any was held back."""
-    built = build_series(
-        spark, data_dir, datasets, out_dir, mode=mode, base_year=base_year, refresh=refresh
-    )
-    return list_datasets(built)
-
-
 def list_datasets(built: Mapping[str, Gate]) -> Gate:
     """The size, span and checksum of each series in the result of :func:`build_series`."""
     figures = [
         gate.rows.selectExpr(
-            f"'{name}' AS dataset", "area_code", "year", f"{FactSpec.of(gate.rows).measures[0]} n"
+            f"'{name}' AS dataset",
+            "area_code",
+            "year",
+            f"{FactSpec.of(gate.rows).measures[0]} AS figure",
         )
         for name, gate in built.items()
     ]
@@ -151,7 +111,7 @@ def list_datasets(built: Mapping[str, Gate]) -> Gate:
             F.count_distinct("area_code").alias("n_areas"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            F.expr("sum(nvl(n, 0)) AS measure_sum"),
+            F.expr("sum(nvl(figure, 0)) AS measure_sum"),
         )
     )
     held_back = {
@@ -162,48 +122,102 @@ def list_datasets(built: Mapping[str, Gate]) -> Gate:
     return Gate(listing, held_back)
 
 
+def build_gate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    datasets: Sequence[str] = tuple(SERIES),
+    mode: str | None = None,
+    base_year: int = BASE_YEAR,
+    refresh: bool = False,
+) -> Gate:
+    """Build and publish series, list what was written, and fail if any was held back."""
+    built = build_series(
+        spark, data_dir, datasets, out_dir, mode=mode, base_year=base_year, refresh=refresh
+    )
+    return list_datasets(built)
+
+
 def build_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish every series, and list the size and span of each as read back."""
     return build_gate(spark, data_dir, out_dir).report()
 
 
-def _release(
-    tables: Tables,
-    out_dir: str,
-    build_number: int,
-    editions: Editions,
-    boundaries: Boundaries | None,
-    target: _Target,
-) -> Gate:
-    """Publish each scope of a target, unless this build already has, from the same sources."""
-    spark, series = tables.spark, SERIES[target.name]
-    attribution = Attribution.combine(editions.credits(target.sources), series.title)
-    loads = sorted({editions.stored[table.table_id].folder for table in target.sources})
-    tag = f"build{build_number}-{hashlib.sha256(json.dumps(loads).encode()).hexdigest()[:8]}"
-    roots = {scope: f"{out_dir}/datasets/{target.dataset(scope)}" for scope in series.scopes}
-    if all(VersionedFolder(spark, root).ends_with(tag) for root in roots.values()):
-        parts = [Gate(open_dataset(spark, root).rows()) for root in roots.values()]
-    else:
-        rows, labels = editions.rows(target.sources), tables.lookup("code_labels")
-        draft = assemble(rows, target.sources, series, target.mode, labels, boundaries)
-        codes = [f"{axis}_code" for axis in series.family(target.family).axes.values()]
-        attributes = {"mode": target.mode}
-        if target.mode in MERGER_MODES:
-            attributes["base_year"] = target.base_year
+@dataclass(frozen=True)
+class _Target:
+    """One family of one series, and how it is to be built."""
+
+    name: str
+    family: str
+    mode: str
+    sources: list[SourceTable]
+
+    @property
+    def series(self) -> Series:
+        return SERIES[self.name]
 
-        def publish_scope(scope: str) -> Gate:
-            part = Gate(select_scope(draft.rows, scope), draft.blocking)
-            order = ["area_code", "year", *codes]
-            return publish(part, roots[scope], attribution, order, attributes=attributes, tag=tag)
 
-        parts = run_together(spark, [partial(publish_scope, scope) for scope in roots])
-    whole = _as_one(parts)
-    if len(series.families) == 1:
+@dataclass(frozen=True)
+class _Build:
+    """What all datasets of one build share. A resumed build has the ``number`` it had before."""
+
+    tables: Tables
+    out_dir: str
+    number: int
+    editions: Editions
+    boundaries: Boundaries | None
+
+    def release(self, target: _Target) -> Gate:
+        """Publish each scope of a target, unless this build already has."""
+        spark, tag = self.tables.spark, self._tag(target)
+        roots = [self._root(target, scope) for scope in target.series.scopes]
+        if all(VersionedFolder(spark, root).ends_with(tag) for root in roots):
+            whole = Gate(stack([open_dataset(spark, root).rows() for root in roots]))
+        else:
+            rows, labels = self.editions.rows(target.sources), self.tables.lookup("code_labels")
+            draft = assemble(
+                rows, target.sources, target.series, target.mode, labels, self.boundaries
+            )
+            parts = [partial(self._publish, target, draft, scope) for scope in target.series.scopes]
+            whole = _as_one(run_together(spark, parts))
+        if len(target.series.families) > 1:
+            return replace(whole, rows=whole.rows.selectExpr(f"'{target.family}' AS family", "*"))
         return whole
-    return Gate(whole.rows.selectExpr(f"'{target.family}' AS family", "*"), whole.blocking)
+
+    def _publish(self, target: _Target, draft: Gate, scope: str) -> Gate:
+        attributes = {"mode": target.mode}
+        if target.mode in MERGER_MODES:
+            attributes["base_year"] = self.boundaries.year
+        return publish(
+            replace(draft, rows=select_scope(draft.rows, scope)),
+            self._root(target, scope),
+            Attribution.combine(self.editions.credits(target.sources), target.series.title),
+            attributes=attributes,
+            tag=self._tag(target),
+        )
+
+    def _root(self, target: _Target, scope: str) -> str:
+        """The dataset's folder. It spells out any unusual choice, so variants replace nothing."""
+        words = [target.name]
+        if len(target.series.families) > 1:
+            words.append(target.family)
+        if len(target.series.scopes) > 1:
+            words.append(scope)
+        if target.mode != target.series.mode:
+            words.append(target.mode)
+        if target.mode in MERGER_MODES and self.boundaries.year != BASE_YEAR:
+            words.append(str(self.boundaries.year))
+        return f"{self.out_dir}/datasets/{'-'.join(words)}"
+
+    def _tag(self, target: _Target) -> str:
+        """Marks a version as made by this build from these very loads of its sources."""
+        loads = "\n".join(sorted(self.editions.folders(target.sources)))
+        return f"build{self.number}-{hashlib.sha256(loads.encode()).hexdigest()[:8]}"
 
 
 def _as_one(parts: Sequence[Gate]) -> Gate:
     """The rows of all parts, with the findings of those that were held back."""
-    held_back = {name: rows for part in parts if part.errors for name, rows in part.blocking.items()}
-    return Gate(stack([part.rows for part in parts]), held_back)
+    held_back = [part for part in parts if part.errors]
+    findings = {name: rows for part in held_back for name, rows in part.blocking.items()}
+    return Gate(stack([part.rows for part in parts]), findings)

@@ -44,5 +44,5 @@ SELECT e.*, s.label AS sex, n.label AS nationality, c.label AS class_label, c.le
 FROM with_unknown e
 LEFT JOIN code_labels s ON s.scheme = 'sex' AND s.code = sex_code
 LEFT JOIN code_labels n ON n.scheme = 'nationality' AND n.code = nationality_code
-LEFT JOIN code_labels c ON c.code = class_code
-    AND c.scheme = CASE WHEN (family, tier) = ('age5year', 'long') THEN 'age5year_long' ELSE family END
+LEFT JOIN code_labels c ON c.code = class_code AND c.scheme =
+    CASE WHEN (family, tier) = ('age5year', 'long') THEN 'age5year_long' ELSE family END

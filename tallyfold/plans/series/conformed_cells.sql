@@ -12,7 +12,8 @@ WITH cells AS (
 ), coded AS (
     SELECT *,
         unnest(['tab', 'cat01', 'cat02', 'cat03', 'cat04', 'cat05']) AS axis_id,
-        unnest([tab_code, cat01_code, cat02_code, cat03_code, cat04_code, cat05_code]) AS source_code
+        unnest([tab_code, cat01_code, cat02_code, cat03_code, cat04_code, cat05_code])
+            AS source_code
     FROM cells
 ), entries AS (
     SELECT *, count(DISTINCT axis_id) OVER (PARTITION BY table_id) AS n_axes FROM code_maps

@@ -4,23 +4,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.census.families import FAMILIES
-from tallyfold.operators.conform import CATEGORY_AXES, conform
-from tallyfold.operators.leaves import find_leaves, mark_leaves
+from tallyfold.operators.conform import conform
+from tallyfold.operators.leaves import mark_leaves
 from tallyfold.operators.panel import stack
-from tallyfold.plans.ingest.downloads import download_folder
+from tallyfold.plans.series.deliveries import Delivery, group_by_form, receive
 from tallyfold.runtime import files
 from tallyfold.runtime.concurrency import run_together
-from tallyfold.runtime.workspace import collect_metadata
-from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.versions import VersionedFolder
-from tallyfold.sources import cubes
 from tallyfold.sources.catalog import Attribution, SourceTable, from_tables
 from tallyfold.sources.tables import Tables
 
@@ -43,7 +39,7 @@ class StoredEdition:
     """Where a source table's conformed rows lie, and whom to credit for them."""
 
     folder: str
-    credits: tuple[Attribution, ...]
+    credits: list[Attribution]
 
 
 @dataclass(frozen=True)
@@ -53,20 +49,21 @@ class Editions:
     spark: SparkSession
     stored: dict[str, StoredEdition]
 
-    def rows(self, sources: Sequence[SourceTable]) -> DataFrame:
-        """The conformed rows of these tables, with ``is_leaf``."""
-        by_folder: dict[str, list[SourceTable]] = {}
+    def folders(self, sources: Sequence[SourceTable]) -> dict[str, list[SourceTable]]:
+        """These tables by the folder of the load that has their current rows."""
+        found: dict[str, list[SourceTable]] = {}
         for table in sources:
-            by_folder.setdefault(self.stored[table.table_id].folder, []).append(table)
-        return stack(
-            [
-                self.spark.read.schema(_SCHEMA)
-                .parquet(f"{folder}/rows")
-                .where(F.col("shelf").isin(sorted(set(map(_shelf, own)))) & from_tables(own))
-                .drop("shelf")
-                for folder, own in by_folder.items()
-            ]
-        )
+            found.setdefault(self.stored[table.table_id].folder, []).append(table)
+        return found
+
+    def rows(self, sources: Sequence[SourceTable]) -> DataFrame:
+        """The conformed rows of these tables. Those of municipal tables have ``is_leaf``."""
+        parts = []
+        for folder, own in self.folders(sources).items():
+            load = self.spark.read.schema(_SCHEMA).parquet(f"{folder}/rows")
+            shelves = sorted(set(map(_shelf, own)))
+            parts.append(load.where(F.col("shelf").isin(shelves) & from_tables(own)).drop("shelf"))
+        return stack(parts)
 
     def credits(self, sources: Sequence[SourceTable]) -> list[Attribution]:
         """The attributions of these tables, in their order."""
@@ -80,100 +77,50 @@ def load_editions(
 
     However many tables are asked for, the cells are scanned once and the pages parsed once.
     """
-    store = VersionedFolder(tables.spark, f"{out_dir}/sources/editions")
-    present = {} if refresh else _stored_editions(store)
-    missing = [table for table in dict.fromkeys(sources) if table.table_id not in present]
-    as_pages = [table for table in missing if FAMILIES[table.family].lands_as_pages]
-    as_cells = [table for table in missing if table not in as_pages]
-    loads = []
-    if as_pages:
-        downloads = DownloadStore(tables.spark, download_folder(out_dir))
-        loads.append(partial(_load_pages, tables, store, as_pages, downloads, refresh))
-    if as_cells:
-        loads.append(partial(_load_cells, tables, store, as_cells))
-    run_together(tables.spark, loads)
-    return Editions(tables.spark, _stored_editions(store))
-
-
-def _stored_editions(store: VersionedFolder) -> dict[str, StoredEdition]:
+    loads = VersionedFolder(tables.spark, f"{out_dir}/sources/editions")
+    present = {} if refresh else _stored_editions(loads)
+    missing = [table for table in sources if table.table_id not in present]
+
+    def load(group: Sequence[SourceTable]) -> None:
+        _store(receive(tables, group, out_dir, refresh=refresh), loads)
+
+    run_together(tables.spark, [partial(load, group) for group in group_by_form(missing)])
+    return Editions(tables.spark, _stored_editions(loads))
+
+
+def _store(delivery: Delivery, loads: VersionedFolder) -> None:
+    rows = delivery.conformed()
+    if any(table.tier == "municipal" for table in delivery.sources):
+        rows = mark_leaves(rows, delivery.leaves())
+    writer = rows.withColumn("shelf", _shelf_of_row(delivery.sources)).write.partitionBy("shelf")
+    load = loads.begin(appends=True)
+    write_rows = partial(writer.parquet, f"{load.path}/rows")
+    credits, _ = run_together(loads.spark, [delivery.credits, write_rows])
+    text = json.dumps(credits, default=asdict, ensure_ascii=False)
+    files.write_text(loads.spark, f"{load.path}/{_CREDITS}", text)
+    loads.commit(load)
+
+
+def _stored_editions(loads: VersionedFolder) -> dict[str, StoredEdition]:
     """Each table as of the latest load that has it."""
     stored = {}
-    for load in store.live():
-        credits = json.loads(files.read_text(store.spark, f"{load.path}/{_CREDITS}"))
+    for load in loads.live():
+        credits = json.loads(files.read_text(loads.spark, f"{load.path}/{_CREDITS}"))
         for table_id, entries in credits.items():
-            stored[table_id] = StoredEdition(load.path, tuple(Attribution(*e) for e in entries))
+            stored[table_id] = StoredEdition(load.path, [Attribution(**entry) for entry in entries])
     return stored
 
 
-def _load_cells(tables: Tables, store: VersionedFolder, sources: Sequence[SourceTable]) -> None:
-    nodes = tables.read("area_nodes") if _any_municipal(sources) else None
-    load = store.begin(appends=True)
-    _write_rows(tables, load.path, sources, tables.read("cube_cells"), nodes)
-    _write_credits(tables.spark, load.path, sources, [])
-    store.commit(load)
-
-
-def _load_pages(
-    tables: Tables,
-    store: VersionedFolder,
-    sources: Sequence[SourceTable],
-    downloads: DownloadStore,
-    refresh: bool,
-) -> None:
-    downloads.ingest(tables.read("cube_pages").where(from_tables(sources)), refresh=refresh)
-    headers = downloads.headers().where(from_tables(sources))
-    axes = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)
-    cells = cubes.tidy_cells(downloads.pages(), headers, axes, named=[cubes.AREA_AXIS])
-    cells = cells.drop("page_id", "cell_no")
-    nodes = cubes.area_tree(headers) if _any_municipal(sources) else None
-    described = cubes.describe_sources(headers).select("table_id", "title", "provider", "citation")
-    load = store.begin(appends=True)
-    _, descriptions = run_together(
-        tables.spark,
-        [
-            partial(_write_rows, tables, load.path, sources, cells, nodes),
-            partial(collect_metadata, described.distinct(), "different table descriptions"),
-        ],
-    )
-    _write_credits(tables.spark, load.path, sources, [Attribution(*row) for row in descriptions])
-    store.commit(load)
-
-
-def _any_municipal(sources: Sequence[SourceTable]) -> bool:
-    """Only municipal tables have leaves."""
-    return any(table.tier == "municipal" for table in sources)
-
-
 def _shelf(table: SourceTable) -> str:
     """The subfolder for a table's rows. Tables that make one series share it."""
     return f"{table.family}-{table.tier}"
 
 
-def _write_rows(
-    tables: Tables,
-    folder: str,
-    sources: Sequence[SourceTable],
-    cells: DataFrame,
-    nodes: DataFrame | None,
-) -> None:
-    wanted, catalog = from_tables(sources), tables.lookup("source_tables")
-    rows = conform(cells.where(wanted), catalog, tables.lookup("code_maps"))
-    if nodes is not None:
-        rows = mark_leaves(rows, find_leaves(nodes.where(wanted), catalog))
+def _shelf_of_row(sources: Sequence[SourceTable]) -> Column:
+    """With a single shelf this is a constant, which spares the write its sort."""
     first, *others = sorted(set(map(_shelf, sources)))
     shelf = F.lit(first)
     for name in others:
         own = [table for table in sources if _shelf(table) == name]
         shelf = F.when(from_tables(own), name).otherwise(shelf)
-    rows.withColumn("shelf", shelf).write.parquet(f"{folder}/rows", partitionBy="shelf")
-
-
-def _write_credits(
-    spark: SparkSession, folder: str, sources: Sequence[SourceTable], landed: Sequence[Attribution]
-) -> None:
-    """Credit each table as its own pages describe it, or else as the catalog does."""
-    credits = {}
-    for table in sources:
-        own = sorted(entry for entry in landed if entry.dataset_id == table.table_id)
-        credits[table.table_id] = [astuple(entry) for entry in own or [table.attribution]]
-    files.write_text(spark, f"{folder}/{_CREDITS}", json.dumps(credits, ensure_ascii=False))
+    return shelf

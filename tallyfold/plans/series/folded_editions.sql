@@ -1,20 +1,7 @@
 -- The leaf areas of the confirmed municipal editions, added up on the boundaries of 2020.
--- uses: completed_editions, leaf_areas, area_hierarchy, successor_closure
-WITH landed_candidates AS (
-    SELECT table_id, code, parent_code
-    FROM area_hierarchy JOIN source_tables USING (table_id)
-    WHERE name NOT LIKE '%旧%' AND (parent_code = '13100' OR list_contains(
-        coalesce(muni_levels, CASE WHEN survey_year BETWEEN 1980 AND 2005 THEN [3] ELSE [4, 6] END),
-        level))
-), leaves AS (
-    SELECT table_id, area_code FROM leaf_areas
-    UNION (
-        SELECT table_id, code FROM landed_candidates
-        EXCEPT
-        SELECT table_id, parent_code FROM landed_candidates
-    )
-), leaf_rows AS (
-    SELECT * FROM completed_editions SEMI JOIN leaves USING (table_id, area_code)
+-- uses: completed_editions, edition_leaves, successor_closure
+WITH leaf_rows AS (
+    SELECT * FROM completed_editions SEMI JOIN edition_leaves USING (table_id, area_code)
     WHERE tier = 'municipal' AND data_status = 'confirmed'
 ), sums AS (
     SELECT family, coalesce(base_code, area_code) AS area_code, sex_code, sex, nationality_code,

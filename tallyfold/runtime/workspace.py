@@ -25,12 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyfold-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -62,7 +63,6 @@ class Measured:
     """Stored rows and what was counted while they were written."""
 
     rows: DataFrame
-    count: int
     matching: int
     fits_broadcast: bool
 
@@ -90,14 +90,13 @@ def measure(
     stored = store(
         rows.observe(
             observation,
-            F.expr("count(1) AS count"),
             F.expr(f"count(CASE WHEN {matching} THEN 1 END) AS matching"),
             F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
         )
     )
     seen = observation.get
     fits = seen["bytes"] <= _broadcast_limit(rows.sparkSession)
-    return Measured(stored, seen["count"], seen["matching"], fits)
+    return Measured(stored, seen["matching"], fits)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# A build runs hundreds of small plans, many of them alike.
 START_UP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build runs hundreds of small plans, many of them alike.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -19,7 +19,9 @@ class EventStore:
     def __init__(self, spark: SparkSession, root: str):
         self.intakes = VersionedFolder(spark, root)
 
-    def take_in(self, notices: DataFrame, earlier: DataFrame | None = None, tag: str = "run") -> None:
+    def take_in(
+        self, notices: DataFrame, earlier: DataFrame | None = None, tag: str = "run"
+    ) -> None:
         """Add the events in ``notices``, and any parsed ``earlier``, that are not stored yet."""
         events = parse_notices(notices)
         if earlier is not None:

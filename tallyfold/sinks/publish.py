@@ -59,19 +59,19 @@ def write_dataset(
     rows: DataFrame,
     folder: str,
     attribution: Attribution,
-    order: Sequence[str],
     *,
     with_csv: bool = True,
     attributes: Mapping[str, object] | None = None,
 ) -> Dataset:
-    """Write ``rows`` to a new folder, each file sorted by ``order``, without judging them.
+    """Write ``rows`` to a new folder, each file sorted by area and year, without auditing them.
 
     The CSV is made from the Parquet, so the rows are computed once and both formats agree.
     ``attributes`` are extra entries for the sidecar.
     """
     dataset = Dataset(rows.sparkSession, folder, rows.schema)
     footer = {_FOOTER_KEY: asdict(attribution)}
-    ordered = rows.sortWithinPartitions(*order)
+    codes = [name for name in rows.columns if name.endswith("_code")]
+    ordered = rows.sortWithinPartitions(*dict.fromkeys(["area_code", "year", *codes]))
     ordered.withMetadata(rows.columns[0], footer).write.parquet(f"{folder}/parquet")
     if with_csv:
         dataset.rows().write.csv(f"{folder}/csv", **CSV_DIALECT)
@@ -85,7 +85,6 @@ def publish(
     draft: Gate,
     root: str,
     attribution: Attribution,
-    order: Sequence[str],
     *,
     attributes: Mapping[str, object] | None = None,
     tag: str = "run",
@@ -100,7 +99,7 @@ def publish(
     """
     versions = VersionedFolder(draft.rows.sparkSession, root)
     version = versions.begin(tag=tag)
-    dataset = write_dataset(draft.rows, version.path, attribution, order, attributes=attributes)
+    dataset = write_dataset(draft.rows, version.path, attribution, attributes=attributes)
     uncited = [name for name in FORMATS if not is_cited(dataset.citation(name))]
     if uncited:
         raise CheckFailed(f"{root} is not published: no citation in its {' and '.join(uncited)}")

@@ -199,7 +199,7 @@ def _once(costly: Column) -> Column:
 
 
 def _as_list(text: str) -> str:
-    """SQL that reads JSON text as a list of flat objects, taking a lone object for a list of one."""
+    """SQL that reads JSON text as a list of objects, taking a lone one for a list of one."""
     listed = f"IF(startswith({text}, '{{'), concat('[', {text}, ']'), {text})"
     return f"from_json({listed}, 'array<map<string, string>>')"
 

@@ -85,7 +85,8 @@ _OWN_FACT_COLUMNS = {
 }
 
 
-def _table_of(family: str) -> str:
+def fact_table_of(family: str) -> str:
+    """The fact table that holds a family."""
     return "household_facts" if family in HOUSEHOLD_FAMILIES else "person_facts"
 
 
@@ -128,7 +129,7 @@ class Tables:
         """
         parts = []
         for name, own_columns in _OWN_FACT_COLUMNS.items():
-            wanted = [family for family in families if _table_of(family) == name]
+            wanted = [family for family in families if fact_table_of(family) == name]
             if families and not wanted:
                 continue
             rows = self.read(name).selectExpr(*_SHARED_FACT_COLUMNS, *own_columns)

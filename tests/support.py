@@ -52,6 +52,12 @@ def bag(*rows: Sequence) -> Counter:
     return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in rows)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` would print it."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the census tables as views."""
     connection = duckdb.connect()

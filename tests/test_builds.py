@@ -9,8 +9,11 @@ import pytest
 from tallyfold.census.datasets import SERIES
 from tallyfold.errors import CheckFailed, InvalidInput
 from tallyfold.gates import Gate
+from tallyfold.plans.quality.geography import area_gate
+from tallyfold.plans.reconciliation.comparisons import crossfact_failures
 from tallyfold.plans.series import published
 from tallyfold.plans.series.build import build_series
+from tallyfold.plans.series.fact_tables import edition_facts
 from tallyfold.sinks.publish import open_dataset
 from tallyfold.sinks.versions import VersionedFolder
 from tests.support import axis, bag, page, response, rows_of, write_census
@@ -21,7 +24,8 @@ LABELS = [("prefecture", NORTH, "north", 2, "R1"), ("region", "R1", "isle", 0)]
 
 
 def source(table_id, family, year, status="confirmed", tier="municipal", citation="cite me"):
-    return table_id, family, tier, year, status, year, None, True, False, "title", "office", citation
+    texts = ("title", "office", citation)
+    return table_id, family, tier, year, status, year, None, True, False, *texts
 
 
 def population_edition(table_id: str, year: int, counts: dict, status="confirmed") -> dict:
@@ -100,6 +104,18 @@ def test_an_earlier_base_year_leaves_later_mergers_out(spark, folders):
     )
 
 
+def test_the_gates_run_on_facts_made_from_the_sources(spark, tmp_path):
+    data_dir = census_of(
+        tmp_path / "data",
+        population_edition("x", 2020, {A: 150}),
+        decoded_edition("y", "daynight", {A: 100, B: 49, NATION: 149}),
+    )
+    facts_dir = str(tmp_path / "facts")
+    edition_facts(spark, data_dir, facts_dir=facts_dir)
+    assert rows_of(crossfact_failures(spark, facts_dir, "daynight"), "diff") == bag((1,))
+    assert not area_gate(spark, facts_dir, "daynight").errors
+
+
 REFUSALS = {
     "editions overlap": (
         "daynight_municipal_series",
@@ -113,7 +129,7 @@ REFUSALS = {
     ),
     "preliminary count is already confirmed": (
         POPULATION,
-        [population_edition("x", 2020, {A: 1}), population_edition("y", 2020, {A: 2}, "preliminary")],
+        [population_edition(kind, 2020, {A: 1}, kind) for kind in ("confirmed", "preliminary")],
         "overlapping keys",
     ),
     "no table is cited": (
@@ -149,10 +165,14 @@ def test_unknown_requests_are_refused(spark, folders):
         build_series(spark, folders[0], ["labor_long_series"])
 
 
-def test_a_stopped_build_resumes_and_only_a_refresh_reads_sources_again(spark, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_and_only_a_refresh_rereads_sources(spark, tmp_path, monkeypatch):
     names = daynight, industry = ["daynight_municipal_series", "industry_municipal_series"]
-    editions = [decoded_edition("x", "daynight", {A: 5, B: 1}), decoded_edition("y", "industry", {A: 7})]
-    data_dir, out_dir = census_of(tmp_path / "data", *editions), str(tmp_path / "out")
+    data_dir = census_of(
+        tmp_path / "data",
+        decoded_edition("x", "daynight", {A: 5, B: 1}),
+        decoded_edition("y", "industry", {A: 7}),
+    )
+    out_dir = str(tmp_path / "out")
 
     def run(**options) -> list[tuple[int, int]]:
         """Per series, its one figure and how often it has been released."""

@@ -17,8 +17,8 @@ def run(spark, tmp_path):
     """Runs a command on a made-up census of the given tables and returns its exit status."""
 
     def command(*arguments, **tables):
-        folders = ["--data-dir", write_census(tmp_path, **tables), "--report-dir", f"{tmp_path}/report"]
-        return main([*arguments, *folders], spark)
+        data_dir, report_dir = write_census(tmp_path, **tables), f"{tmp_path}/report"
+        return main([*arguments, "--data-dir", data_dir, "--report-dir", report_dir], spark)
 
     return command
 
@@ -43,7 +43,8 @@ def test_warnings_and_accepted_differences_pass_the_area_gate(run, report):
 def test_the_area_gate_fails_with_nothing_to_compare(run, report):
     assert run("check-areas") == 1
     assert report("rows", "check_name", "findings") == bag(
-        ("conservation", 0), ("conservation_empty", 1), ("orphans", 0), ("dangling", 0), ("stale", 0)
+        ("conservation_empty", 1),
+        *[(check, 0) for check in ("conservation", "orphans", "dangling", "stale")],
     )
 
 
@@ -69,9 +70,9 @@ def test_an_unknown_prefecture_fails_the_rollup(run):
     assert run("rollup-prefectures", person_facts=[fact("99201", 2020, 1)]) == 1
 
 
-def test_an_edition_without_a_citation_fails_the_export(run, report):
+def test_an_edition_without_a_citation_fails_the_audit(run, report):
     uncited = ("T", "daynight", "municipal", 2020, "confirmed", 1, None, True, False)
-    assert run("export-editions", source_tables=[uncited]) == 1
+    assert run("check-attribution", source_tables=[uncited]) == 1
     assert report("rows") == bag(*[("T", name, 0, 0, 0, "", False) for name in ("parquet", "csv")])
 
 

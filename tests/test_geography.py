@@ -129,7 +129,9 @@ def test_a_balanced_panel_goes_by_each_family_s_own_years(facts):
     two_years = facts(("A", 2015, None), ("A", 2020, 1), ("A", 2020, 2), ("B", 2015, 3))
     one_year = facts(("B", 2020, 4), family="family_type")
     kept = panel.balance(two_years.unionByName(one_year), SPEC)
-    assert rows_of(kept, "area_code", "households") == bag(("A", None), ("A", 1), ("A", 2), ("B", 4))
+    assert rows_of(kept, "area_code", "households") == bag(
+        ("A", None), ("A", 1), ("A", 2), ("B", 4)
+    )
 
 
 def test_a_grid_shows_gaps_without_filling_them(facts):

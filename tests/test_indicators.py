@@ -49,7 +49,8 @@ def test_a_change_is_labelled_by_its_rounded_value(frame):
 
 def test_no_other_year_stands_in_for_the_index_year(frame):
     series = frame(
-        BY_YEAR, ("A", 1985, 200, None), ("A", 1990, 201, 7), ("A", 1995, None, 8), ("B", 1990, 4, 4)
+        BY_YEAR,
+        *[("A", 1985, 200, None), ("A", 1990, 201, 7), ("A", 1995, None, 8), ("B", 1990, 4, 4)],
     )
     indices = {"index": "amount", "members_index": "members"}
     of_a = [("A", 1985, 100.0, None), ("A", 1990, 100.5, None), ("A", 1995, None, None)]
@@ -106,4 +107,5 @@ def test_numbering_across_ranges_equals_one_window(frame, as_if_large):
 def test_ranking_through_a_histogram_equals_one_window(frame, as_if_large):
     rows = lopsided(frame).dropna()
     plain = F.rank().over(Window.partitionBy("team").orderBy(F.desc("score")))
-    assert rows_of(rank_descending(rows, ["team"], "score", "n")) == rows_of(rows.select("*", plain))
+    ranked = rank_descending(rows, ["team"], "score", "n")
+    assert rows_of(ranked) == rows_of(rows.select("*", plain))

@@ -67,10 +67,9 @@ def test_forgotten_mergers_are_suggested_again(spark, large_census, tmp_path):
         WHERE base_year = 2020
         QUALIFY row_number() OVER (ORDER BY code) % 15 = 0"""
     )
-    kept = dict.fromkeys(["person_facts", "boundary_notices"], "")
-    kept |= dict.fromkeys(["merger_events", "event_overrides"], "ANTI JOIN forgotten USING (old_code)")
-    for table, condition in kept.items():
-        db.execute(f"COPY (FROM {table} {condition}) TO '{tmp_path}/{table}.parquet'")
+    for table in ("person_facts", "boundary_notices", "merger_events", "event_overrides"):
+        forget = "ANTI JOIN forgotten USING (old_code)" if "event" in table else ""
+        db.execute(f"COPY (FROM {table} {forget}) TO '{tmp_path}/{table}.parquet'")
     truth = dict(db.execute("FROM forgotten").fetchall())
 
     drafts = orphan_successor_suggestions(spark, str(tmp_path)).collect()

@@ -9,9 +9,10 @@ import pytest
 
 from tallyfold.errors import InvalidInput
 from tallyfold.operators.notices import parse_notices, undated_notices
+from tallyfold.plans.geography.areas import effective_events
 from tallyfold.plans.ingest.notices import ingest_notice_file
 from tallyfold.sources.csv_files import read_events
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, write_census
 
 NOTICES = "effective_date string, reason string"
 A, B, C = "01301", "0130b", "01203"
@@ -98,8 +99,11 @@ def test_a_list_without_reasons_is_refused(spark, tmp_path):
 
 
 def test_corrections_by_hand_may_have_comments_and_no_kind(spark, tmp_path):
-    path = tmp_path / "overrides.csv"
-    path.write_text("# why\nold_code,successor_code,year\n# 01302,01203,2001\n01301,01203,2005\n0130b,,\n")
+    path = tmp_path / "event_overrides.csv"
+    lines = ["# why", "old_code,successor_code,year", f"# {B},{C},2001", f"{A},{C},2005", f"{B},,"]
+    path.write_text("\n".join(lines))
+    write_census(tmp_path, merger_events=[(A, "wrong", 2005), (B, "wrong", 2005)])
+    assert rows_of(effective_events(spark, str(tmp_path))) == bag((A, C, 2005, None, "override"))
     events = read_events(spark, str(path))
     assert rows_of(events) == bag((A, C, 2005, None), (B, None, None, None))
     missing = read_events(spark, str(tmp_path / "none.csv"))

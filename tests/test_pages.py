@@ -106,7 +106,10 @@ def test_the_newest_valid_fetch_is_stored_and_gaps_are_reported(spark, frame, tm
         )
     )
     assert rows_of(store.report().drop("table_id")) == bag(
-        (1, 5, 1, 2, 3, True), (2, 1, 0, 1, 1, False), (3, 1, 0, 1, 1, False), (4, 2, 2, 0, 0, False)
+        (1, 5, 1, 2, 3, True),
+        (2, 1, 0, 1, 1, False),
+        (3, 1, 0, 1, 1, False),
+        (4, 2, 2, 0, 0, False),
     )
     assert stored_values(store) == bag((1, "a"), (1, "b"), (1, "lone"), (2, "c"), (3, "d"))
     assert rows_of(store.quarantine(), "page_id", "reason", "rejected_body") == bag(
@@ -128,7 +131,9 @@ def test_a_rerun_keeps_complete_downloads_and_a_refresh_replaces_them(spark, fra
     assert stored_values(store) == bag((1, "a"), (2, "b"), (2, "late"))
     store.ingest(frame("cube_pages", first[0], since[0]), refresh=True)
     assert stored_values(store) == bag((1, "revised"), (2, "b"), (2, "late"))
-    assert rows_of(store.report(), "batch_id", "cells", "complete") == bag((1, 1, True), (2, 2, True))
+    assert rows_of(store.report(), "batch_id", "cells", "complete") == bag(
+        (1, 1, True), (2, 2, True)
+    )
 
 
 def test_responses_can_be_ingested_from_files(spark, tmp_path):

@@ -20,20 +20,20 @@ from tallyfold.sources.catalog import Attribution
 from tallyfold.sources.release_folder import ReleasePolicy, find_leaks
 from tests.support import arrow_table, bag, rows_of, write_census
 
-ROWS = "area_code string, area_name string, population bigint"
+ROWS = "area_code string, area_name string, population bigint, year smallint"
 CITED = Attribution("007", "Made-up table", "Made-up office", '出典："A", \\ B')
 
 
 def test_both_formats_hold_the_rows_and_the_citation(spark, frame, tmp_path):
-    rows = [("01201", ' "𠮷", \\\nnext line ', 5), ("0120b", None, None)]
-    publish(Gate(frame(ROWS, *rows).coalesce(1)), str(tmp_path), CITED, ["area_code"])
+    rows = [("01201", ' "𠮷", \\\nnext line ', 5, 2020), ("0120b", None, None, 2020)]
+    publish(Gate(frame(ROWS, *rows).coalesce(1)), str(tmp_path), CITED)
     dataset = open_dataset(spark, str(tmp_path))
     assert rows_of(dataset.rows("parquet")) == rows_of(dataset.rows("csv")) == bag(*rows)
     assert dataset.citation("parquet") == dataset.citation("csv") == CITED.citation
 
     (parquet,), (text,) = tmp_path.glob("*/parquet/*.parquet"), tmp_path.glob("*/csv/*.csv")
-    footer = json.loads(pq.read_metadata(parquet).metadata[b"org.apache.spark.sql.parquet.row.metadata"])
-    assert footer["fields"][0]["metadata"]["attribution"]["citation"] == CITED.citation
+    footer = pq.read_metadata(parquet).metadata[b"org.apache.spark.sql.parquet.row.metadata"]
+    assert json.loads(footer)["fields"][0]["metadata"]["attribution"]["citation"] == CITED.citation
     with open(text, encoding="utf-8", newline="") as file:
         assert next(csv.DictReader(file))["area_name"] == rows[0][1]
 
@@ -41,7 +41,7 @@ def test_both_formats_hold_the_rows_and_the_citation(spark, frame, tmp_path):
 def test_readers_see_only_the_latest_sound_version(spark, frame, tmp_path):
     def attempt(population, attribution=CITED, **blocking):
         draft = Gate(frame(ROWS, ("01201", "town", population)), blocking)
-        return publish(draft, str(tmp_path), attribution, ["area_code"])
+        return publish(draft, str(tmp_path), attribution)
 
     with pytest.raises(InvalidInput, match="nothing is published"):
         open_dataset(spark, str(tmp_path))
