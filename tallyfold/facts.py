@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 AREA_ATTRIBUTES = ("area_name", "area_level")
 
+# What tells apart the many rows of an area that spans all batches.
+WITHIN_AREA = ("batch_id", "year")
+
 _WITHOUT_ROLE = {
     "area_code",
     *AREA_ATTRIBUTES,

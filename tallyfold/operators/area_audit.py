@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.areas import is_municipal, is_nation
 from tallyfold.operators.fold import with_base_code
 from tallyfold.operators.mergers import EVENT_COLUMNS
-from tallyfold.runtime.workspace import checkpoint, measure
+from tallyfold.runtime.lookups import Lookup, measure
 
 
 def conservation(
@@ -54,42 +54,46 @@ def last_counts(totals: DataFrame, base_year: int) -> DataFrame:
     )
 
 
-def orphans(totals: DataFrame, closure: DataFrame, base_year: int) -> DataFrame:
+def orphans(totals: DataFrame, closure: Lookup, base_year: int) -> DataFrame:
     """The municipalities whose merger chain ends at a code that the base year does not have.
 
     Their history is cut off from today's town until an override completes the chain.
     """
-    areas = checkpoint(last_counts(totals, base_year))
-    present = areas.where(F.col("last_year") == base_year).selectExpr("area_code AS base_code")
-    lost = with_base_code(areas, closure).join(present, "base_code", "left_anti")
-    return lost.select(*areas.columns, "base_code")
+    areas = measure(last_counts(totals, base_year))
+    present = areas.rows.where(F.col("last_year") == base_year).selectExpr("area_code AS base_code")
+    placed = with_base_code(areas.rows, closure)
+    lost = areas.narrowed(present).join_to(placed, ["base_code"], "left_anti", ["area_code"])
+    return lost.select(*areas.rows.columns, "base_code")
 
 
-def known_areas(facts: DataFrame, base_year: int) -> DataFrame:
+def known_areas(facts: DataFrame, base_year: int) -> Lookup:
     """A lookup of the municipalities counted up to ``base_year``, with the year ``last_seen``."""
     listed = facts.where(is_municipal() & (F.col("year") <= base_year))
-    return measure(listed.groupBy("area_code").agg(F.max("year").alias("last_seen"))).for_join()
+    return measure(listed.groupBy("area_code").agg(F.max("year").alias("last_seen")))
 
 
-def dangling_events(events: DataFrame, known: DataFrame) -> DataFrame:
+def dangling_events(events: DataFrame, known: Lookup) -> DataFrame:
     """The events whose successor is no known area and leads nowhere either: likely a typo."""
+    successors = known.narrowed(known.rows.selectExpr("area_code AS successor_code"))
     return (
-        events.join(known.selectExpr("area_code AS successor_code"), "successor_code", "left_anti")
+        successors.join_to(events, ["successor_code"], "left_anti", ["old_code"])
         .join(events.selectExpr("old_code AS successor_code"), "successor_code", "left_anti")
         .select(*EVENT_COLUMNS)
     )
 
 
-def stale_events(events: DataFrame, known: DataFrame, full_closure: DataFrame) -> DataFrame:
+def stale_events(events: DataFrame, known: Lookup, full_closure: Lookup) -> DataFrame:
     """The events that end at an area which no census lists from the event's year on.
 
     ``full_closure`` follows all dated events, whatever their year.
     """
-    ends = full_closure.selectExpr("code AS successor_code", "base_code")
+    ends = full_closure.narrowed(full_closure.rows.withColumnRenamed("code", "successor_code"))
+    ended = ends.join_to(events, ["successor_code"], "left", ["old_code"]).withColumn(
+        "terminal_code", F.coalesce("base_code", "successor_code")
+    )
+    terminals = known.narrowed(known.rows.withColumnRenamed("area_code", "terminal_code"))
     return (
-        events.join(ends, "successor_code", "left")
-        .withColumn("terminal_code", F.coalesce("base_code", "successor_code"))
-        .join(known.withColumnRenamed("area_code", "terminal_code"), "terminal_code")
+        terminals.join_to(ended, ["terminal_code"], "inner", ["old_code"])
         .where("last_seen < year")
         .select(*EVENT_COLUMNS, "terminal_code", "last_seen")
     )

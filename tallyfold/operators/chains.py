@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.runtime.workspace import Measured, checkpoint, measure, stage
+from tallyfold.runtime.lookups import Lookup, measure
+from tallyfold.runtime.workspace import checkpoint, stage
 
 HOPS = 8
 
@@ -31,7 +32,7 @@ _SHORT_CYCLE = f"""
     END"""
 
 
-def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> Lookup:
     """Walk from every code until there is no successor, or the successor was visited before.
 
     Args:
@@ -39,10 +40,10 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         scope: Columns that separate independent graphs, which are all walked at once.
 
     Returns:
-        One row per link, ready to be looked up in a join. ``base_code`` is the last code of the
-        walk. If the walk runs into a cycle, ``cycle_code`` is the least code on it,
-        ``cycle_length`` the number of its codes and ``steps`` the distance to it. Otherwise those
-        two are null and ``steps`` is the distance to ``base_code``.
+        One row per link. ``base_code`` is the last code of the walk. If the walk runs into a
+        cycle, ``cycle_code`` is the least code on it, ``cycle_length`` the number of its codes and
+        ``steps`` the distance to it. Otherwise those two are null and ``steps`` is the distance to
+        ``base_code``.
     """
     graph = measure(links)
     walks = measure(_first_steps(graph, scope), _UNSETTLED)
@@ -54,10 +55,10 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         walks = measure(_jump(walks, scope), _UNSETTLED, checkpoint if reach == HOPS else stage)
         reach *= HOPS
     if not walks.matching:
-        return walks.for_join(_outcomes(walks.rows, scope))
+        return walks.narrowed(_outcomes(walks.rows, scope))
     ended = _outcomes(walks.rows.where("NOT moving"), scope)
     circling = _settle_cycles(graph.rows, walks.rows.where("moving"), scope)
-    return measure(ended.unionByName(circling), store=stage).for_join()
+    return measure(ended.unionByName(circling), store=stage)
 
 
 def _hop_along(
@@ -83,7 +84,7 @@ def _of_each_hop(column: str) -> list[str]:
     return [f"h{n}.{column}" for n in range(HOPS)]
 
 
-def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:
+def _first_steps(graph: Lookup, scope: Sequence[str]) -> DataFrame:
     """Start the walks.
 
     ``tip`` is where a walk stands and ``least`` the least code it has passed. It is ``moving``
@@ -92,7 +93,7 @@ def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:
     steps = graph.rows.selectExpr("*", "successor AS tip", "successor IS NOT NULL AS moving")
     trail = f"array_compact(array(h0.code, {', '.join(_of_each_hop('tip'))})) AS trail"
     return (
-        _hop_along(steps, graph.for_join(steps), scope, trail)
+        _hop_along(steps, graph.narrowed(steps).hinted(), scope, trail)
         .selectExpr("*", "array_distinct(trail) AS visited")
         .selectExpr("*", f"{_STEPS_TO_CYCLE} AS lead_in")
         .selectExpr(
@@ -107,11 +108,11 @@ def _first_steps(graph: Measured, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _jump(walks: Measured, scope: Sequence[str]) -> DataFrame:
+def _jump(walks: Lookup, scope: Sequence[str]) -> DataFrame:
     """Carry the moving walks ``HOPS`` times as far."""
     moved = _hop_along(
         walks.rows.where("moving"),
-        walks.for_join(),
+        walks.hinted(),
         scope,
         f"coalesce({', '.join(reversed(_of_each_hop('tip')))}) AS tip",
         " + ".join(f"nvl({steps}, 0)" for steps in _of_each_hop("steps")) + " AS steps",
@@ -150,7 +151,7 @@ def _settle_cycles(links: DataFrame, circling: DataFrame, scope: Sequence[str])
     cut = nodes.selectExpr(*key, "IF(on_cycle, NULL, successor) AS successor")
     return (
         follow_chains(cut, scope)
-        .selectExpr(*key, "base_code AS entrance", "steps")
+        .rows.selectExpr(*key, "base_code AS entrance", "steps")
         .join(members.join(lengths, [*scope, "cycle_code"]), [*scope, "entrance"])
         .drop("entrance")
     )

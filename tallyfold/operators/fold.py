@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.facts import FactSpec, least_area_attributes
+from tallyfold.facts import WITHIN_AREA, FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_current, is_municipal
-from tallyfold.runtime.workspace import measure
+from tallyfold.runtime.lookups import Lookup, measure
 
 
-def with_base_code(facts: DataFrame, closure: DataFrame) -> DataFrame:
+def with_base_code(facts: DataFrame, closure: Lookup) -> DataFrame:
     """Add ``base_code``. Areas without a merger, prefectures and the nation keep their own."""
-    moves = closure.where(is_municipal("code")).selectExpr("code AS area_code", "base_code")
-    return facts.join(moves, "area_code", "left").withColumn(
-        "base_code", F.coalesce("base_code", "area_code")
-    )
+    moves = closure.rows.where(is_municipal("code")).selectExpr("code AS area_code", "base_code")
+    placed = closure.narrowed(moves).join_to(facts, ["area_code"], "left", WITHIN_AREA)
+    return placed.withColumn("base_code", F.coalesce("base_code", "area_code"))
 
 
-def move_to_base(facts: DataFrame, closure: DataFrame) -> DataFrame:
+def move_to_base(facts: DataFrame, closure: Lookup) -> DataFrame:
     """Replace each row's ``area_code`` by its base code, without adding anything up."""
     moved = with_base_code(facts, closure).drop("area_code")
     return moved.withColumnRenamed("base_code", "area_code")
@@ -29,7 +28,7 @@ def areas_in_year(facts: DataFrame, spec: FactSpec, year: int) -> DataFrame:
     return facts.where(F.col("year") == year).groupBy(spec.area_key).agg(*least_area_attributes())
 
 
-def fold(facts: DataFrame, closure: DataFrame, spec: FactSpec, base_year: int) -> DataFrame:
+def fold(facts: DataFrame, closure: Lookup, spec: FactSpec, base_year: int) -> DataFrame:
     """Add up leaf areas by base code, which gives each town one series across its mergers.
 
     Every sum over areas is preserved. Names and levels are those of the base year; a target that
@@ -44,13 +43,15 @@ def fold(facts: DataFrame, closure: DataFrame, spec: FactSpec, base_year: int) -
     )
 
 
-def crosswalk(facts: DataFrame, closure: DataFrame, spec: FactSpec, base_year: int) -> DataFrame:
+def crosswalk(facts: DataFrame, closure: Lookup, spec: FactSpec, base_year: int) -> DataFrame:
     """Keep every row on its own boundaries and add its ``base_code`` and ``base_name``."""
     names = areas_in_year(facts, spec, base_year).selectExpr(
         *spec.scope, "area_code AS base_code", "area_name AS base_name"
     )
-    return (
-        with_base_code(facts, closure)
-        .join(measure(names).for_join(), [*spec.scope, "base_code"], "left")
-        .select(*facts.columns, "base_code", "base_name")
+    named = measure(names).join_to(
+        with_base_code(facts, closure),
+        [*spec.scope, "base_code"],
+        "left",
+        spread_by=["area_code", *WITHIN_AREA],
     )
+    return named.select(*facts.columns, "base_code", "base_name")

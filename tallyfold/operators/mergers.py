@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.chains import follow_chains
+from tallyfold.runtime.lookups import Lookup
 
 EVENT_COLUMNS = ("old_code", "successor_code", "year", "kind")
 
@@ -29,7 +30,7 @@ def apply_overrides(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def merger_chains(events: DataFrame, base_years: Sequence[int]) -> DataFrame:
+def merger_chains(events: DataFrame, base_years: Sequence[int]) -> Lookup:
     """Follow the events that have taken effect by each base year, all years in the same passes.
 
     A code keeps one successor: that of its latest event, the greatest code among equals. An event
@@ -50,12 +51,13 @@ def merger_chains(events: DataFrame, base_years: Sequence[int]) -> DataFrame:
     return follow_chains(links, ["base_year"])
 
 
-def closure_of(chains: DataFrame, base_year: int) -> DataFrame:
+def closure_of(chains: Lookup, base_year: int) -> Lookup:
     """``code`` and ``base_code`` for one of the base years in :func:`merger_chains`."""
-    return chains.where(F.col("base_year") == base_year).select("code", "base_code")
+    own = chains.rows.where(F.col("base_year") == base_year)
+    return chains.narrowed(own.select("code", "base_code"))
 
 
-def merger_closure(events: DataFrame, base_year: int) -> DataFrame:
+def merger_closure(events: DataFrame, base_year: int) -> Lookup:
     """The ``base_code`` of every ``code`` that has an event up to ``base_year``."""
     return closure_of(merger_chains(events, [base_year]), base_year)
 
@@ -64,7 +66,7 @@ def cycles(events: DataFrame) -> DataFrame:
     """The codes whose chain runs into a cycle, with that cycle and the distance to it."""
     return (
         merger_chains(events, [END_OF_TIME])
-        .where("cycle_code IS NOT NULL")
+        .rows.where("cycle_code IS NOT NULL")
         .selectExpr(
             "code",
             "cycle_code",

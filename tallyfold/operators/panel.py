@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_choice
-from tallyfold.facts import FactSpec, least_area_attributes
+from tallyfold.facts import WITHIN_AREA, FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_nation
 from tallyfold.gates import Gate
-from tallyfold.runtime.workspace import measure
+from tallyfold.runtime.lookups import measure
 
 CONFIRMED = "confirmed"
 PRELIMINARY = "preliminary"
@@ -81,7 +81,8 @@ def balance(facts: DataFrame, spec: FactSpec) -> DataFrame:
         .join(all_years, [*spec.scope, "n_years"], "left_semi")
         .select(spec.area_key)
     )
-    return facts.join(areas.for_join(constant), spec.area_key, "left_semi").select(facts.columns)
+    kept = areas.narrowed(constant).join_to(facts, spec.area_key, "left_semi", WITHIN_AREA)
+    return kept.select(facts.columns)
 
 
 def complete_grid(facts: DataFrame, spec: FactSpec) -> DataFrame:
@@ -90,7 +91,8 @@ def complete_grid(facts: DataFrame, spec: FactSpec) -> DataFrame:
     ``observed`` is false on the added rows. They have no measures, name or level, because nothing
     is carried over from other years.
     """
-    figures = measure(facts.groupBy(spec.grain).agg(*least_area_attributes(), *spec.sums()))
+    summed = facts.groupBy(spec.grain).agg(*least_area_attributes(), *spec.sums())
+    figures = measure(summed.withColumn("observed", F.lit(True)))
     code_lists = figures.rows.groupBy(*spec.scope).agg(
         F.collect_set("year").alias("years"),
         F.collect_set(F.struct(*spec.categories)).alias("categories"),
@@ -103,7 +105,7 @@ def complete_grid(facts: DataFrame, spec: FactSpec) -> DataFrame:
         .select(*spec.area_key, "year", F.inline("categories"))
     )
     return (
-        grid.join(figures.for_join().withColumn("observed", F.lit(True)), spec.grain, "left")
+        figures.join_to(grid, spec.grain, "left")
         .select(*spec.columns, "observed")
         .fillna({"observed": False})
     )

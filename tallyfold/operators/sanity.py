@@ -15,7 +15,7 @@ from tallyfold.functions.cells import parse_count
 from tallyfold.functions.codes import matches
 from tallyfold.operators.labels import look_up_class
 from tallyfold.operators.panel import CONFIRMED, PRELIMINARY, repeated_keys
-from tallyfold.runtime.workspace import measure
+from tallyfold.runtime.lookups import measure
 
 # 2^14 buckets keep a distinct count within about 1 percent, and a quantile is off by at most one
 # thousandth of the rows.
@@ -132,13 +132,15 @@ def repeated_cells(cells: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Counting distinct values multiplies the rows, and few keys repeat. A first pass over 8-byte
     hashes therefore picks the suspects; only their cells are grouped by the full key, which also
-    sorts out any hashes that collide.
+    sorts out any hashes that collide. If there are too many suspects to broadcast, all cells are
+    grouped: that shuffles them no more often than a join would, and collapses copies first.
     """
     hashed = cells.withColumn("key_hash", F.xxhash64(*key))
     suspects = measure(repeated_keys(hashed, ["key_hash"]).select("key_hash"))
+    if suspects.fits_broadcast:
+        cells = suspects.join_to(hashed, ["key_hash"], "left_semi")
     return (
-        hashed.join(suspects.for_join(), "key_hash", "left_semi")
-        .groupBy(*key)
+        cells.groupBy(*key)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("time_code").alias("n_time_codes"),

@@ -21,6 +21,7 @@ from tallyfold.functions.areas import prefecture_prefix
 from tallyfold.operators.fold import move_to_base
 from tallyfold.operators.notices import notice_lines
 from tallyfold.operators.ranking import number_rows
+from tallyfold.runtime.lookups import Lookup
 from tallyfold.runtime.workspace import checkpoint
 
 DRAFT_KIND = "suggested"
@@ -34,7 +35,7 @@ FIT_WEIGHT, CODE_WEIGHT, NOTICE_WEIGHT = 0.6, 0.25, 0.15
 
 
 def suggest_successors(
-    orphans: DataFrame, folded: DataFrame, closure: DataFrame, notices: DataFrame
+    orphans: DataFrame, folded: DataFrame, closure: Lookup, notices: DataFrame
 ) -> DataFrame:
     """Draft overrides, ranked per orphan, each with the evidence for a person to weigh.
 
@@ -124,7 +125,7 @@ def _nearest_jumps(gaps: DataFrame, gains: DataFrame) -> DataFrame:
     )
 
 
-def _named_together(gaps: DataFrame, notices: DataFrame, closure: DataFrame) -> DataFrame:
+def _named_together(gaps: DataFrame, notices: DataFrame, closure: Lookup) -> DataFrame:
     """For each gap, the area named last on any notice line of its time that also names it."""
     mentions = (
         notice_lines(notices)

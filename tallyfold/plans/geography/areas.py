@@ -10,6 +10,7 @@ from tallyfold.census.geography import BASE_YEAR, PREVIOUS_BASE_YEAR
 from tallyfold.operators import mergers
 from tallyfold.operators.leaves import find_leaves
 from tallyfold.runtime import files
+from tallyfold.runtime.lookups import Lookup
 from tallyfold.sources.csv_files import read_events
 from tallyfold.sources.tables import Tables
 
@@ -35,7 +36,7 @@ def effective_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return mergers.apply_overrides(parsed, read_event_table(tables, "event_overrides"))
 
 
-def base_codes(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+def base_codes(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> Lookup:
     """The lookup from ``code`` to ``base_code`` that moves facts onto one year's boundaries."""
     return mergers.merger_closure(effective_events(spark, data_dir), base_year)
 
@@ -45,7 +46,7 @@ def successor_closure(
 ) -> DataFrame:
     """The code that each vanished area belongs to in each base year."""
     chains = mergers.merger_chains(effective_events(spark, data_dir), base_years)
-    return chains.select("base_year", "code", "base_code")
+    return chains.rows.select("base_year", "code", "base_code")
 
 
 def merger_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

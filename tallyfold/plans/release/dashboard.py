@@ -12,13 +12,14 @@ from tallyfold.functions.areas import area_tier, is_municipal, prefecture_prefix
 from tallyfold.gates import Gate
 from tallyfold.operators.fold import with_base_code
 from tallyfold.plans.geography.areas import base_codes
+from tallyfold.runtime.lookups import Lookup
 from tallyfold.runtime.workspace import new_folder, write_table
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.release_folder import ReleasePolicy, find_leaks
 from tallyfold.sources.tables import ALL_FACTS, Tables
 
 
-def public_extract(facts: DataFrame, closure: DataFrame, policy: ReleasePolicy) -> DataFrame:
+def public_extract(facts: DataFrame, closure: Lookup, policy: ReleasePolicy) -> DataFrame:
     """The nation and the prefectures in full, and the allowed towns with all they absorbed."""
     public = ~is_municipal() | F.col("base_code").isin(list(policy.allowed))
     return (

@@ -19,6 +19,7 @@ from tallyfold.operators.fold import crosswalk, fold
 from tallyfold.operators.labels import look_up
 from tallyfold.operators.rollup import ROLLUP_LEVELS, roll_up
 from tallyfold.operators.totals import add_remainder, restore_nation
+from tallyfold.runtime.lookups import Lookup
 from tallyfold.sources.catalog import SourceTable, from_tables
 
 # These keep areas of every level; the other modes start from the leaf areas.
@@ -32,7 +33,7 @@ class Boundaries:
     """A base year, and the closure that leads to it."""
 
     year: int
-    closure: DataFrame
+    closure: Lookup
 
 
 def assemble(

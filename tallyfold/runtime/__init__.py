@@ -1 +1 @@
-"""What the jobs need from the cluster: shared storage, checkpoints and concurrent actions."""
+"""Working with the cluster: shared storage, size-checked joins and concurrent actions."""

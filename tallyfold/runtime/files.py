@@ -24,6 +24,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system's scheme and without a trailing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many folders deep ``path`` lies below the root of its file system."""
     file_system, location = _locate(spark, path)

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyfold.errors import InvalidInput
+from tallyfold.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_BYTES_PER_FIELD = 16
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for checkpoints.
@@ -31,9 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyfold-")
-    if in_use is None:
+    folder = files.qualified(spark, folder)
+    # A session built on a running context can name another folder than that context started with.
+    if not f"{in_use}/".startswith(f"{folder}/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,55 +55,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@dataclass(frozen=True)
-class Measured:
-    """Stored rows and what was counted while they were written."""
-
-    rows: DataFrame
-    matching: int
-    fits_broadcast: bool
-
-    def for_join(self, part: DataFrame | None = None) -> DataFrame:
-        """The rows, or a ``part`` no larger than them, as the side that a join looks up.
-
-        They are broadcast if their measured size allows it. Otherwise the join shuffles, and
-        adaptive execution splits the partitions of hot keys.
-        """
-        side = self.rows if part is None else part
-        return side.hint("broadcast" if self.fits_broadcast else "merge")
-
-
-def measure(
-    rows: DataFrame, matching: str = "true", store: Callable[[DataFrame], DataFrame] = checkpoint
-) -> Measured:
-    """Store ``rows``, taking their size and the number ``matching`` in the same job.
-
-    Spark cannot estimate the size of a derived table, and would shuffle the large side of a join
-    before finding out that the other one is small.
-    """
-    texts = [f"octet_length(nvl(`{name}`, ''))" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
-    observation = Observation()
-    stored = store(
-        rows.observe(
-            observation,
-            F.expr(f"count(CASE WHEN {matching} THEN 1 END) AS matching"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
-        )
-    )
-    seen = observation.get
-    fits = seen["bytes"] <= _broadcast_limit(rows.sparkSession)
-    return Measured(stored, seen["matching"], fits)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's own limit for broadcasting something whose size is known."""
-    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * _BYTE_UNITS[unit]
-
-
 def collect_metadata(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
     """Fetch a table of settings or descriptions, refusing one that is too large to be that."""
     found = rows.take(limit + 1)

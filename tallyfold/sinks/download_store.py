@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.runtime.workspace import measure
+from tallyfold.runtime.lookups import measure
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
@@ -80,7 +80,7 @@ class DownloadStore:
             copies = self._loads.read("downloads", _DOWNLOAD_SCHEMA).select(*DOWNLOAD_KEY, "load")
             latest = F.max("load").over(Window.partitionBy(*DOWNLOAD_KEY))
             replaced = measure(copies.withColumn("latest", latest).where("load < latest"))
-            rows = rows.join(replaced.for_join(), copies.columns, "left_anti")
+            rows = replaced.join_to(rows, copies.columns, "left_anti", spread_by=["page_id"])
         return rows.drop("load")
 
     def _unsettled(self, landed: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class DownloadStore:
             .where("complete IS NULL OR (NOT complete AND pages_now > pages_landed)")
             .select(*DOWNLOAD_KEY)
         )
-        return landed.join(measure(wanted).for_join(), list(DOWNLOAD_KEY), "left_semi")
+        return measure(wanted).join_to(landed, DOWNLOAD_KEY, "left_semi", spread_by=["page_id"])
 
 
 def _tally(landed: DataFrame, kept: DataFrame) -> DataFrame:

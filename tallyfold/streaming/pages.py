@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.runtime.workspace import measure, new_folder
+from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.workspace import new_folder
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
@@ -47,7 +48,7 @@ class PageStore:
         fetches = valid.select(*PAGE_KEY, *RECENCY)
         place = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(*map(F.desc, RECENCY)))
         superseded = measure(fetches.withColumn("place", place).where("place > 1"))
-        return valid.join(superseded.for_join(), fetches.columns, "left_anti")
+        return superseded.join_to(valid, fetches.columns, "left_anti")
 
     def quarantine(self) -> DataFrame:
         """The rejected pages, with the reason and their body as it landed."""

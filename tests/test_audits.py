@@ -9,6 +9,7 @@ from tallyfold.census.families import is_grand_total
 from tallyfold.errors import InvalidInput
 from tallyfold.operators import area_audit, sanity
 from tallyfold.plans.quality.figures import cell_profile_approx
+from tallyfold.runtime.lookups import measure
 from tests.support import bag, duck, rows_of
 
 TOTALS = "area_code string, year smallint, amount bigint, area_name string"
@@ -48,7 +49,7 @@ def test_orphans_are_areas_whose_chain_misses_the_base_year(frame):
         *[("vanished", 2000, 3, "its name"), ("vanished", 2000, 4), ("vanished", 2025, 1)],
         *[("uncounted", 1995, 8, "an earlier name"), ("uncounted", 2000, None)],
     )
-    closure = frame(CLOSURE, ("merged", "present"), ("misled", "typo"))
+    closure = measure(frame(CLOSURE, ("merged", "present"), ("misled", "typo")))
     assert rows_of(area_audit.orphans(totals, closure, 2020)) == bag(
         ("vanished", "its name", 2000, 7, "vanished"),
         ("uncounted", None, 2000, None, "uncounted"),
@@ -58,7 +59,7 @@ def test_orphans_are_areas_whose_chain_misses_the_base_year(frame):
 
 def test_a_successor_dangles_only_if_it_leads_nowhere(frame):
     events = frame("merger_events", ("A", "between", 2001), ("between", "C", 2002), ("B", "c"))
-    found = area_audit.dangling_events(events, frame(KNOWN, ("C", 2020)))
+    found = area_audit.dangling_events(events, measure(frame(KNOWN, ("C", 2020))))
     assert rows_of(found) == bag(("B", "c", None, None))
 
 
@@ -68,8 +69,8 @@ def test_a_successor_is_stale_if_its_chain_ends_before_the_event(frame):
         *[("A", "gone", 2015), ("B", "via", 2015), ("C", "gone", 2005), ("D", "gone", None)],
         ("E", "unknown", 2015),
     )
-    known = frame(KNOWN, ("gone", 2005), ("via", 2020))
-    found = area_audit.stale_events(events, known, frame(CLOSURE, ("via", "gone")))
+    known = measure(frame(KNOWN, ("gone", 2005), ("via", 2020)))
+    found = area_audit.stale_events(events, known, measure(frame(CLOSURE, ("via", "gone"))))
     assert rows_of(found, "old_code", "terminal_code", "last_seen") == bag(
         ("A", "gone", 2005), ("B", "gone", 2005)
     )

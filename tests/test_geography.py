@@ -11,6 +11,7 @@ from tallyfold.operators import panel
 from tallyfold.operators.fold import crosswalk, fold, move_to_base
 from tallyfold.operators.leaves import find_leaves, mark_leaves
 from tallyfold.operators.rollup import roll_up
+from tallyfold.runtime.lookups import measure
 from tests.support import bag, rows_of
 
 FACTS = """area_code string, year smallint, households bigint, members bigint, area_name string,
@@ -72,7 +73,8 @@ def merging(facts, frame):
         ("A", 2010, None, 5, "a", None),
     )
     other_family = facts(("A", 2010, 1, 1, "0 not this name", 1), family="family_type")
-    return counted.unionByName(other_family), frame(CLOSURE, ("B", "A"), ("lost", "nowhere"))
+    closure = measure(frame(CLOSURE, ("B", "A"), ("lost", "nowhere")))
+    return counted.unionByName(other_family), closure
 
 
 def test_folding_joins_series_and_loses_nobody(merging):
@@ -84,7 +86,7 @@ def test_folding_joins_series_and_loses_nobody(merging):
     )
 
 
-def test_a_crosswalk_adds_up_to_the_fold(merging, as_if_large):
+def test_a_crosswalk_adds_up_to_the_fold(as_if_large, merging):
     walked = crosswalk(*merging, SPEC, 2010)
     assert walked.count() == merging[0].count()
     sums = walked.groupBy("family", "base_code", "base_name", "year").agg(*SPEC.sums())
@@ -93,7 +95,7 @@ def test_a_crosswalk_adds_up_to_the_fold(merging, as_if_large):
 
 
 def test_an_event_never_moves_a_prefecture(facts, frame):
-    moved = move_to_base(facts(("13000", 2005, 1)), frame(CLOSURE, ("13000", "13101")))
+    moved = move_to_base(facts(("13000", 2005, 1)), measure(frame(CLOSURE, ("13000", "13101"))))
     assert rows_of(moved, "area_code") == bag(("13000",))
 
 

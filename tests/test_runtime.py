@@ -6,12 +6,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
 from tallyfold.runtime.concurrency import run_together
-from tallyfold.runtime.workspace import checkpoint, collect_metadata, measure, shared_folder, stage
+from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.workspace import checkpoint, collect_metadata, shared_folder, stage
 from tallyfold.sources import tables
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -36,12 +38,23 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, settings):
         names = spark.range(10).selectExpr("id", f"repeat('x', {letters}) AS name")
         side = measure(names, "id < 4")
         assert side.matching == 4
-        return plan_of(spark.range(10**9).join(side.for_join(), "id", "left"))
+        return plan_of(side.join_to(spark.range(10**9), ["id"], "left"))
 
     assert "BroadcastHashJoin" in join_with(10)
     assert "SortMergeJoin" in join_with(2000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffled_lookup_spreads_hot_keys_and_changes_no_row(spark, as_if_large, how):
+    key = "CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN NULL ELSE 0 END AS key"
+    large = spark.range(3000).selectExpr("id", key)
+    side = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    joined = measure(side).join_to(large, ["key"], how, spread_by=["id", "absent"])
+    assert rows_of(joined) == rows_of(large.join(side, "key", how))
+    per_task = rows_of(joined.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 0.7 * per_task.total()
+
+
 def test_a_code_list_that_has_grown_is_not_broadcast(spark, census, as_if_large, monkeypatch):
     def join() -> str:
         labels = tables.Tables(spark, census).lookup("code_labels")
