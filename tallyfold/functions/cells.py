@@ -16,7 +16,7 @@ def parse_count(value: str = "value") -> Column:
     must be filtered out beforehand.
     """
     # Nearly all values are plain digits, and need no regular expression.
-    plain = F.ltrim(value, F.lit("0123456789")) == ""
+    plain = F.expr(f"trim(LEADING '0123456789' FROM {value}) = ''")
     stripped = F.when(plain, F.col(value)).otherwise(F.regexp_replace(value, "[^0-9-]", ""))
     return stripped.try_cast("bigint")
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import require_columns
@@ -32,13 +32,18 @@ class NegativePin:
     value: int
     reason: str
 
+    def accepts(self, value: str) -> Column:
+        """True on the pinned cell's row, if the column ``value`` holds the pinned figure."""
+        return matches({**self.cell, value: self.value})
 
-def _is_pinned(measure_name: Column, value: Column, pins: Sequence[NegativePin]) -> Column:
-    hits = (
-        matches(pin.cell) & (measure_name == pin.measure) & value.eqNullSafe(pin.value)
-        for pin in pins
-    )
-    return reduce(or_, hits, F.lit(False))
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _is_hit(pin: NegativePin) -> Column:
+    """:meth:`NegativePin.accepts` for the rows of :func:`negative_values`."""
+    return (F.col("measure") == pin.measure) & pin.accepts("amount")
 
 
 def negative_values(
@@ -52,7 +57,7 @@ def negative_values(
         facts.where(" OR ".join(f"{name} < 0" for name in measures))
         .unpivot(list(key), list(measures), "measure", "amount")
         .where("amount < 0")
-        .withColumn("pinned", _is_pinned(F.col("measure"), F.col("amount"), pins))
+        .withColumn("pinned", _any(map(_is_hit, pins)))
     )
 
 
@@ -64,7 +69,7 @@ def count_pin_hits(negatives: DataFrame, pins: Sequence[NegativePin]) -> DataFra
             F.lit(pin.measure).alias("measure"),
             F.lit(pin.value).alias("value"),
             F.lit(pin.reason).alias("reason"),
-            F.count_if(_is_pinned(F.col("measure"), F.col("amount"), [pin])).alias("hits"),
+            F.count_if(_is_hit(pin)).alias("hits"),
         )
         for pin in pins
     ]
@@ -76,12 +81,12 @@ def measure_summary(
     facts: DataFrame, by: Sequence[str], measures: Sequence[str], pins: Sequence[NegativePin]
 ) -> DataFrame:
     """Per group: its rows, those with a null measure, its negative values and the pinned ones."""
-    values = {name: F.col(name) for name in measures}
-    pinned = [(value < 0) & _is_pinned(F.lit(name), value, pins) for name, value in values.items()]
+    negative = [F.col(name) < 0 for name in measures]
+    pinned = [_any(pin.accepts(name) for pin in pins if pin.measure == name) for name in measures]
     return facts.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(reduce(or_, map(F.isnull, measures))).alias("null_rows"),
-        reduce(add, (F.count_if(value < 0) for value in values.values())).alias("negative_cells"),
+        F.count_if(_any(map(F.isnull, measures))).alias("null_rows"),
+        reduce(add, map(F.count_if, negative)).alias("negative_cells"),
         reduce(add, map(F.count_if, pinned)).alias("pinned_cells"),
     )
 
@@ -107,13 +112,15 @@ def broken_subtotals(facts: DataFrame, labels: DataFrame, grain: Sequence[str])
     Each row counts towards its parent class, and towards itself if it has children. One
     aggregation over the parents alone then holds both sides of every comparison.
     """
-    parents = F.collect_set("parent_code").over(Window.partitionBy("scheme"))
-    tree = labels.withColumn("is_parent", F.array_contains(parents, F.col("code")))
+    # A class is a parent by being named as one, even if the code list has no entry for it.
+    roles = "stack(2, code, parent_code, NULL, parent_code, NULL, parent_code) AS (code, up, own)"
+    tree = labels.selectExpr("scheme", roles).groupBy("scheme", "code")
+    tree = tree.agg(F.max("up").alias("up"), F.max("own").alias("own"))
     shares = """inline(array(
         named_struct('class_code', own_code, 'is_total', true),
         named_struct('class_code', parent_code, 'is_total', false)))"""
     return (
-        look_up_class(facts, tree, own_code="IF(is_parent, code, NULL)", parent_code="parent_code")
+        look_up_class(facts, tree, own_code="own", parent_code="up")
         .drop("class_code")
         .selectExpr("*", shares)
         .where("class_code IS NOT NULL")

@@ -42,7 +42,11 @@ def pin_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per family, its null and negative counts. It is ``ok`` if every negative is pinned."""
+    """Per family, its null and negative counts. It is ``ok`` if every negative is pinned.
+
+    This is the summary of :func:`sanity_gate` (``check-sanity``), which also lists the unpinned
+    negatives and the hits of each pin, and fails on the former.
+    """
     per_table = stack(
         [
             sanity.measure_summary(facts, ["family"], measures, NEGATIVE_FIGURES)

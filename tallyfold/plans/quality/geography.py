@@ -121,7 +121,11 @@ def area_gate(
 
 
 def area_check(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
-    """The number of findings of each check in :func:`area_gate`, and whether it blocks."""
+    """The number of findings of each check on the geography, and whether it blocks a release.
+
+    This is the summary of :func:`area_gate` (``check-areas``), which also lists the findings and
+    the accepted differences, and fails if a blocking check does.
+    """
     return area_gate(spark, data_dir, base_year=base_year).rows
 
 

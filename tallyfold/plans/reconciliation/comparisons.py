@@ -105,7 +105,11 @@ def crossfact_gate(
 def crossfact_check(
     spark: SparkSession, data_dir: str, dataset: str | None = None, base_year: int = BASE_YEAR
 ) -> DataFrame:
-    """The outcome of the reconciliation rules per rule, year and status."""
+    """The outcome of the reconciliation rules per rule, year and status.
+
+    This is the summary of :func:`crossfact_gate` (``check-crossfact``), which also lists the
+    failing keys and fails if there are any.
+    """
     return crossfact_gate(spark, data_dir, dataset, base_year).rows
 
 

@@ -67,7 +67,8 @@ def dashboard_release(
     extract = public_extract(Tables(spark, data_dir).facts(), closure, ReleasePolicy(allowed))
     releases = VersionedFolder(spark, f"{out_dir or new_folder(spark, 'release')}/dashboard")
     release = releases.begin()
-    written = write_table(extract, release.path, ["family", "tier"])
+    dataset = ["family", "tier"]
+    written = write_table(extract.hint("rebalance", *dataset), release.path, dataset)
     release_gate(spark, release.path, allowed).require()
     releases.commit(release)
     return written

@@ -12,7 +12,6 @@ WITH printed AS (
         coalesce(sum(amount), 0)::BIGINT AS amount)
     FROM printed p
     WHERE family IN ('population', 'age3class') AND tier = 'municipal' AND p.area_level = 2
-        AND data_status = 'confirmed'
         AND table_id NOT IN (SELECT table_id FROM printed WHERE area_code = '00000')
     GROUP BY ALL
 ), parts AS (

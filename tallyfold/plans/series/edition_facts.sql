@@ -5,5 +5,10 @@ FROM (
     FROM completed_editions SEMI JOIN edition_leaves USING (table_id, area_code)
     WHERE tier = 'municipal' AND area_code NOT LIKE '%000'
     UNION ALL
-    FROM completed_editions WHERE area_code LIKE '%000' AND (tier = 'long' OR family = 'daynight')
+    FROM completed_editions
+    WHERE area_code LIKE '%000' AND tier = CASE
+        WHEN family = 'daynight' THEN 'municipal'
+        WHEN family IN ('population', 'age3class') AND area_code = '00000' THEN 'municipal'
+        ELSE 'long'
+    END
 )

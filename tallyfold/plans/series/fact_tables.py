@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.census.families import FAMILIES
-from tallyfold.functions.areas import is_municipal
+from tallyfold.functions.areas import is_municipal, is_nation, is_prefecture
 from tallyfold.operators.panel import CONFIRMED, PRELIMINARY, stack
 from tallyfold.plans.geography.areas import read_event_table
-from tallyfold.plans.series.assembly import with_unknown
+from tallyfold.plans.series.assembly import with_nation, with_unknown
 from tallyfold.plans.series.editions import Editions, load_editions
 from tallyfold.runtime.concurrency import run_together
 from tallyfold.runtime.workspace import new_folder
@@ -56,14 +56,22 @@ def edition_facts(
 
 
 def _family_facts(editions: Editions, sources: list[SourceTable]) -> DataFrame:
-    """One family's leaf areas, and its nation and prefectures: from the long series, if any."""
+    """One family's leaf areas, with its prefectures and nation from the long series if it has one.
+
+    Where editions have their nation restored, that one is taken: the leaves must add up to it.
+    """
     name = sources[0].family
-    above_towns = [table for table in sources if table.tier == "long"] or sources
-    rows = editions.rows(sources).where(
-        F.when(is_municipal(), F.col("is_leaf")).otherwise(from_tables(above_towns))
+    family = FAMILIES[name]
+    municipal = [table for table in sources if table.tier == "municipal"]
+    prefectural = [table for table in sources if table.tier == "long"] or municipal
+    national = municipal if family.may_lack_nation and municipal else prefectural
+    below_nation = editions.rows(sources).where(
+        F.when(is_municipal(), F.col("is_leaf")).when(is_prefecture(), from_tables(prefectural))
     )
+    nation = with_nation(editions.rows(national), national, family).where(is_nation())
+    rows = stack([below_nation, nation])
     preliminary = from_tables([table for table in sources if table.data_status == PRELIMINARY])
-    return with_unknown(rows, sources, FAMILIES[name]).withColumns(
+    return with_unknown(rows, sources, family).withColumns(
         {
             "family": F.lit(name),
             "batch_id": F.lit(0).cast("bigint"),

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.runtime.workspace import checkpoint
 
+# Applies unless the session sets a limit. Spark's default is lower because it goes by estimates.
+BROADCAST_LIMIT = "64m"
+
 # Any key outside the 100 most frequent has less than one percent of the rows.
 SALTED_KEYS = 100
 
@@ -27,11 +30,19 @@ class Lookup:
     """Stored rows, and what was counted while they were written; see :func:`measure`."""
 
     rows: DataFrame
-    fits_broadcast: bool
-    matching: int = 0
+    max_rows: int
+    max_text_bytes: int
+    matching: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are certain to be within the session's limit for a broadcast."""
+        fields = self.max_rows * len(self.rows.columns)
+        size = fields * _BYTES_PER_FIELD + self.max_text_bytes
+        return size <= _broadcast_limit(self.rows.sparkSession)
 
     def narrowed(self, part: DataFrame) -> Lookup:
-        """A lookup of ``part``, which is derived from the rows and is no larger than them."""
+        """A lookup of ``part``, which has no more rows and no more text than these rows."""
         return replace(self, rows=part)
 
     def hinted(self) -> DataFrame:
@@ -66,22 +77,20 @@ def measure(
 ) -> Lookup:
     """Store ``rows``, taking their size and the number ``matching`` a condition in the same job."""
     texts = [f"octet_length(nvl(`{name}`, ''))" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
     observation = Observation()
     stored = store(
         rows.observe(
             observation,
+            F.expr("count(1) AS max_rows"),
+            F.expr(f"coalesce(sum({' + '.join(texts) or 0}), 0) AS max_text_bytes"),
             F.expr(f"count(CASE WHEN {matching} THEN 1 END) AS matching"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
         )
     )
-    seen = observation.get
-    return Lookup(stored, seen["bytes"] <= _broadcast_limit(rows.sparkSession), seen["matching"])
+    return Lookup(stored, **observation.get)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's own limit for broadcasting something whose size is known."""
     setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * _BYTE_UNITS[unit]

@@ -109,6 +109,21 @@ def test_statuses_must_be_spelled_exactly(frame):
         sanity.unknown_statuses(facts.drop("data_status"), [])
 
 
+def test_subtotals_are_compared_with_their_direct_children_only(frame):
+    parents = {"100": None, "110": "100", "120": "110", "290": "100", "180": "unlisted"}
+    labels = frame("code string, parent_code string", *parents.items())
+    labels = labels.withColumn("scheme", F.lit("f"))
+    facts = frame(
+        "area_code string, class_code string, amount bigint",
+        *[("A", "100", 10), ("A", "110", 6), ("A", "120", 5), ("A", "290", 4)],
+        *[("no children", "100", 3), ("no total", "290", 1)],
+        *[("null total", "unlisted", None), ("null total", "180", 2)],
+    ).withColumn("family", F.lit("f"))
+    assert rows_of(sanity.broken_subtotals(facts, labels, ["area_code", "class_code"])) == bag(
+        ("A", "110", 6, 5, 1), ("no children", "100", 3, 0, 3), ("null total", "unlisted", 0, 2, -2)
+    )
+
+
 def test_keys_with_equal_hashes_are_not_taken_for_repeats(frame):
     cells = frame(
         "a string, b string, time_code string, value string",

@@ -107,13 +107,14 @@ def test_an_earlier_base_year_leaves_later_mergers_out(spark, folders):
 def test_the_gates_run_on_facts_made_from_the_sources(spark, tmp_path):
     data_dir = census_of(
         tmp_path / "data",
-        population_edition("x", 2020, {A: 150}),
+        population_edition("x", 2020, {A: 150, NORTH: 150}),
         decoded_edition("y", "daynight", {A: 100, B: 49, NATION: 149}),
     )
     facts_dir = str(tmp_path / "facts")
     edition_facts(spark, data_dir, facts_dir=facts_dir)
     assert rows_of(crossfact_failures(spark, facts_dir, "daynight"), "diff") == bag((1,))
-    assert not area_gate(spark, facts_dir, "daynight").errors
+    for family in ("population", "daynight"):
+        assert not area_gate(spark, facts_dir, family).errors
 
 
 REFUSALS = {
