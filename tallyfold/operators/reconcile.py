@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_choice, require_columns
@@ -158,8 +158,8 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
     figure = " ".join(f"WHEN '{measure}' THEN nvl({measure}, 0)" for measure in measures)
     routing = F.broadcast(settings_table(facts.sparkSession, routes, ", ".join(schema)))
     return (
-        facts.where(F.col("family").isin(sorted({side.family for side in slices})))
-        .withColumn("tier", area_tier())
+        facts.withColumn("tier", area_tier())
+        .where(_covering(slices))
         .join(routing, ["family", "tier"])
         .where(" AND ".join(belongs) or "true")
         .selectExpr(
@@ -174,6 +174,20 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
     )
 
 
+def _covering(slices: Sequence[Slice]) -> Column:
+    """A filter for the scan: per family, the conditions that all its slices have in common."""
+    by_family: dict[str, list[dict]] = {}
+    for side in slices:
+        by_family.setdefault(side.family, []).append({"tier": [side.tier], **side.only})
+    wanted = F.lit(False)
+    for family, limits in by_family.items():
+        own = F.col("family") == family
+        for column in sorted(set.intersection(*map(set, limits))):
+            own &= F.col(column).isin(sorted({code for limit in limits for code in limit[column]}))
+        wanted |= own
+    return wanted
+
+
 def _terms(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How each rule judges a difference."""
     terms = [

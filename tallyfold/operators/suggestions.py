@@ -26,9 +26,8 @@ from tallyfold.runtime.workspace import checkpoint
 
 DRAFT_KIND = "suggested"
 
-# A gain is a jump if it exceeds this share of the town plus this many times its counting noise.
-JUMP_SHARE = 0.03
-JUMP_NOISE_FACTOR = 2
+# A gain is a jump if it exceeds this share of the town plus its square root, the counting noise.
+JUMP_SHARE = 0.01
 
 # What the score is made of: how well the jump fits the lost population, and the other evidence.
 FIT_WEIGHT, CODE_WEIGHT, NOTICE_WEIGHT = 0.6, 0.25, 0.15
@@ -81,7 +80,7 @@ def unexplained_gains(folded: DataFrame) -> DataFrame:
     area that appears for the first time are a gain.
     """
     area = Window.partitionBy("area_code")
-    threshold = f"{JUMP_SHARE} * before + {JUMP_NOISE_FACTOR} * sqrt(before)"
+    threshold = f"{JUMP_SHARE} * before + sqrt(before)"
     return (
         folded.where("amount > 0")
         .withColumn("before", F.lag("amount", default=0).over(area.orderBy("year")))

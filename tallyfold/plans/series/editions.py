@@ -18,12 +18,12 @@ from tallyfold.runtime import files
 from tallyfold.runtime.concurrency import run_together
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import Attribution, SourceTable, from_tables
-from tallyfold.sources.tables import Tables
+from tallyfold.sources.tables import Tables, read_folders
 
 _SCHEMA = """
     table_id string, area_code string, area_name string, area_level tinyint, sex_code string,
     nationality_code string, class_code string, year smallint, amount bigint, members bigint,
-    is_current boolean, is_leaf boolean, shelf string"""
+    is_current boolean, is_leaf boolean"""
 _CREDITS = "credits.json"
 
 
@@ -60,9 +60,10 @@ class Editions:
         """The conformed rows of these tables. Those of municipal tables have ``is_leaf``."""
         parts = []
         for folder, own in self.folders(sources).items():
-            load = self.spark.read.schema(_SCHEMA).parquet(f"{folder}/rows")
-            shelves = sorted(set(map(_shelf, own)))
-            parts.append(load.where(F.col("shelf").isin(shelves) & from_tables(own)).drop("shelf"))
+            # A shelf without any rows has no folder, so the pattern finds those that are there.
+            shelves = ",".join(sorted(set(map(_shelf, own))))
+            paths = files.glob(self.spark, folder, f"rows/shelf={{{shelves}}}")
+            parts.append(read_folders(self.spark, paths, _SCHEMA).where(from_tables(own)))
         return stack(parts)
 
     def credits(self, sources: Sequence[SourceTable]) -> list[Attribution]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.runtime import files
-from tallyfold.sources.tables import settings_table
+from tallyfold.sources.tables import read_folders
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -71,7 +71,5 @@ class VersionedFolder:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The Parquet subfolder ``table`` of all live versions; empty before the first commit."""
-        paths = [f"{version.path}/{table}" for version in self.live()]
-        if not paths:
-            return settings_table(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        folders = [f"{version.path}/{table}" for version in self.live()]
+        return read_folders(self.spark, folders, schema)

@@ -1,4 +1,4 @@
-"""Landed response pages: validating their envelope and choosing among repeated fetches.
+"""Landed response pages: choosing among repeated fetches, and decoding the chosen ones.
 
 A *download* is one table in one batch. It lands as pages, each starting at some cell position and
 each possibly fetched several times.
@@ -6,9 +6,12 @@ each possibly fetched several times.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfold.functions.json_text import object_list, once
+from tallyfold.sources.envelope import open_envelopes
+
 DOWNLOAD_KEY = ("table_id", "batch_id")
 PAGE_KEY = (*DOWNLOAD_KEY, "start_position")
 RECENCY = ("landed_at", "page_id")
@@ -29,37 +32,31 @@ DECODED_PAGE_SCHEMA = """
 # <table>/<batch>/<start position>.json, with any suffix after a dash for repeated fetches.
 _PAGE_FILE = r"/([^/]+)/([0-9]+)/([0-9]+)(?:-[^/]*)?\.json$"
 
-# Spark's JSON readers ignore whatever follows the first value. Inside this frame, trailing text
-# either breaks the syntax, adds a second document or hides the closing flag.
-_FRAMED_BODY = """concat('{"documents": [', body, '], "closed": true}')"""
-
-# Dictionaries and cells stay JSON text here, since either may be a list or one lone object.
-_ENVELOPE = """
-    documents array<struct<GET_STATS_DATA struct<
-        RESULT struct<STATUS variant>,
-        STATISTICAL_DATA struct<
-            RESULT_INF struct<NEXT_KEY variant>,
-            TABLE_INF map<string, string>,
-            CLASS_INF map<string, string>,
-            DATA_INF map<string, string>>>>>,
-    closed boolean,
-    misfit string"""
-_ANY_OBJECT = "struct<documents array<map<string, variant>>, closed boolean>"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
-
-_SOUND_SKELETON = r"""
-    fits AND status = 0
-    AND data.RESULT_INF IS NOT NULL AND data.TABLE_INF IS NOT NULL
-    AND map_contains_key(data.CLASS_INF, 'CLASS_OBJ') AND map_contains_key(data.DATA_INF, 'VALUE')
-    AND CASE nvl(schema_of_variant(data.RESULT_INF.NEXT_KEY), 'VOID')
-            WHEN 'VOID' THEN true
-            WHEN 'BIGINT' THEN true
-            WHEN 'STRING' THEN CAST(data.RESULT_INF.NEXT_KEY AS STRING) RLIKE r'\A[0-9]+\z'
-        END"""
+# Each axis with its entries sorted by code, and repeats of a code in the order they were listed.
+_SORTED_AXES = f"""
+    transform(nvl({object_list("axes_json")}, array()), axis -> named_struct(
+        'id', axis['@id'],
+        'name', nvl(axis['@name'], ''),
+        'items', sort_array(transform(nvl({object_list("axis['CLASS']")}, array()),
+            (entry, place) -> named_struct(
+                'code', entry['@code'],
+                'place', place,
+                'entry', named_struct(
+                    'code', entry['@code'],
+                    'name', nvl(entry['@name'], ''),
+                    'level', nvl(entry['@level'], ''),
+                    'parent_code', entry['@parentCode']))))))"""
+
+# Of those, the last axis with each id, and in it the last entry with each code.
+_WITHOUT_REPEATS = """
+    transform(
+        filter(sorted, (axis, place) ->
+            array_position(reverse(sorted.id), axis.id) = size(sorted) - place),
+        axis -> named_struct(
+            'axis_id', axis.id,
+            'axis_name', axis.name,
+            'entries', filter(axis.items, (item, place) -> item.code IS NOT NULL
+                AND item.code IS DISTINCT FROM get(axis.items, place + 1).code).entry))"""
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,58 +78,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
-    """Check each page's envelope and take it apart, in one pass over the text.
-
-    ``reason`` is null for a valid page, and otherwise ``not_json``, ``api_error`` (with
-    ``api_status``) or ``bad_skeleton``. A valid page comes with its parts, a rejected one with
-    its body as it landed.
-    """
-
-    def one_object(parsed: str) -> str:
-        documents = f"{parsed}.documents"
-        return f"{parsed}.closed AND size({documents}) = 1 AND get({documents}, 0) IS NOT NULL"
-
-    envelope = F.from_json(F.expr(_FRAMED_BODY), _ENVELOPE, _STRICT_JSON)
-    # Only a body that does not fit is parsed again, to tell bad syntax from a mistyped node.
-    return (
-        pages.withColumn("envelope", _once(envelope))
-        .selectExpr(
-            "*",
-            f"envelope.misfit IS NULL AND {one_object('envelope')} AS fits",
-            "get(envelope.documents, 0).GET_STATS_DATA AS response",
-        )
-        .selectExpr(
-            "*",
-            f"IF(fits, NULL, try_cast(try_parse_json({_FRAMED_BODY}) AS {_ANY_OBJECT})) AS loose",
-            "response.STATISTICAL_DATA AS data",
-        )
-        .selectExpr(
-            "*",
-            """IF(fits, response.RESULT.STATUS, try_variant_get(
-                   get(loose.documents, 0)['GET_STATS_DATA'], '$.RESULT.STATUS')) AS stated""",
-        )
-        .selectExpr(
-            "*", "IF(schema_of_variant(stated) = 'BIGINT', try_cast(stated AS BIGINT), NULL) status"
-        )
-        .selectExpr(
-            "*",
-            f"""CASE WHEN (fits OR {one_object("loose")}) IS NOT TRUE THEN 'not_json'
-                     WHEN status <> 0 THEN 'api_error'
-                     WHEN ({_SOUND_SKELETON}) IS NOT TRUE THEN 'bad_skeleton'
-                END AS reason""",
-        )
-        .selectExpr(
-            *PAGE_KEY,
-            *RECENCY,
-            "reason",
-            "IF(reason = 'api_error', status, NULL) AS api_status",
-            "IF(reason IS NULL, try_cast(data.RESULT_INF.NEXT_KEY AS BIGINT), NULL) AS next_key",
-            "IF(reason IS NULL, NULL, body) AS rejected_body",
-            "IF(reason IS NULL, data.TABLE_INF, NULL) AS table_info",
-            "IF(reason IS NULL, data.CLASS_INF['CLASS_OBJ'], NULL) AS axes_json",
-            "IF(reason IS NULL, data.DATA_INF['VALUE'], NULL) AS cells_json",
-        )
-    )
+    """Landed pages with a ``reason`` if they are invalid, and taken apart if they are not."""
+    return open_envelopes(pages.select(*PAGE_KEY, *RECENCY, "body"))
 
 
 def newest_pages(validated: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -156,7 +103,7 @@ def newest_pages(validated: DataFrame, stored: DataFrame | None = None) -> DataF
 def decode_cells(validated: DataFrame) -> DataFrame:
     """Turn the cell text of validated pages into ``cells``, each a map from attribute to text."""
     return (
-        validated.withColumn("cells", F.expr(_as_list("cells_json")))
+        validated.withColumn("cells", F.expr(object_list("cells_json")))
         .withColumn("n_cells", F.expr("nvl(array_size(cells), 0L)"))
         .drop("cells_json")
     )
@@ -174,35 +121,12 @@ def download_headers(validated: DataFrame) -> DataFrame:
     dictionaries. Entries are sorted by code. Of a repeated axis or code, the last one counts.
     """
     order = Window.partitionBy(*DOWNLOAD_KEY).orderBy("start_position", *map(F.desc, RECENCY))
-    entries = f"""sort_array(transform(nvl({_as_list("axis['CLASS']")}, array()), (entry, place) ->
-        named_struct('code', entry['@code'], 'place', place, 'entry', named_struct(
-            'code', entry['@code'], 'name', nvl(entry['@name'], ''),
-            'level', nvl(entry['@level'], ''), 'parent_code', entry['@parentCode']))))"""
-    listed = f"""transform(nvl({_as_list("axes_json")}, array()), axis -> named_struct(
-        'id', axis['@id'], 'name', nvl(axis['@name'], ''), 'sorted', {entries}))"""
-    last_axes = """filter(listed, (axis, place) ->
-        array_position(reverse(listed.id), axis.id) = size(listed) - place)"""
-    last_entries = """filter(axis.sorted, (item, place) -> item.code IS NOT NULL
-        AND item.code IS DISTINCT FROM get(axis.sorted, place + 1).code).entry"""
-    axes = f"""transform({last_axes}, axis -> named_struct(
-        'axis_id', axis.id, 'axis_name', axis.name, 'entries', {last_entries}))"""
     return (
         _first(validated.where("reason IS NULL"), order)
-        .select(*DOWNLOAD_KEY, "table_info", _once(F.expr(listed)).alias("listed"))
-        .select(*DOWNLOAD_KEY, "table_info", _once(F.expr(axes)).alias("axes"))
+        .select(*DOWNLOAD_KEY, "table_info", once(F.expr(_SORTED_AXES)).alias("sorted"))
+        .select(*DOWNLOAD_KEY, "table_info", once(F.expr(_WITHOUT_REPEATS)).alias("axes"))
     )
 
 
-def _once(costly: Column) -> Column:
-    """Evaluate behind a generator. As a plain column, each later filter would repeat the work."""
-    return F.explode_outer(F.array(costly))
-
-
-def _as_list(text: str) -> str:
-    """SQL that reads JSON text as a list of objects, taking a lone one for a list of one."""
-    listed = f"IF(startswith({text}, '{{'), concat('[', {text}, ']'), {text})"
-    return f"from_json({listed}, 'array<map<string, string>>')"
-
-
 def _first(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place")

@@ -25,10 +25,11 @@ class ReleasePolicy:
 def find_leaks(spark: SparkSession, folder: str, policy: ReleasePolicy) -> DataFrame:
     """Each municipal ``code`` below ``folder`` that is not allowed, and its ``first_dataset``.
 
-    Every entry of the folder is a dataset, whatever its schema. All Parquet files are read in one
-    scan of just the policy's columns, which are null where a file lacks them. Codes that appear
-    only in partition folder names are found too. A policy column that is not text fails the scan,
-    and a folder without Parquet files is refused: neither may pass for a clean release.
+    Every entry of the folder is a dataset, called ``name`` whether the entry is ``name``,
+    ``name.parquet`` or ``key=name``. All Parquet files are read in one scan of just the policy's
+    columns, which are null where a file lacks them. Codes that appear only in the names of
+    partition folders are found too. A policy column that is not text fails the scan, and a folder
+    without Parquet files is refused: neither may pass for a clean release.
     """
     reader = spark.read.schema(", ".join(f"{column} string" for column in policy.columns))
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -36,7 +37,7 @@ def find_leaks(spark: SparkSession, folder: str, policy: ReleasePolicy) -> DataF
         raise InvalidInput(f"no Parquet files below {folder}")
     in_path = [F.regexp_extract("path", f"/{column}=([^/]*)/", 1) for column in policy.columns]
     entry = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/([^/]+)"
-    dataset = F.regexp_replace(F.regexp_extract("path", entry, 1), r"\.parquet$", "")
+    dataset = F.regexp_replace(F.regexp_extract("path", entry, 1), r"^\w+=|\.parquet$", "")
     return (
         rows.select(F.col("_metadata.file_path").alias("uri"), *policy.columns)
         .distinct()

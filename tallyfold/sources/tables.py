@@ -137,6 +137,13 @@ class Tables:
         return reduce(DataFrame.unionByName, parts)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """All Parquet files below ``folders`` as one table, which is empty if there are none."""
+    if not folders:
+        return settings_table(spark, [], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
 def settings_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows of settings as a table that is part of the plan and needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})

@@ -76,7 +76,7 @@ def test_forgotten_mergers_are_suggested_again(spark, large_census, tmp_path):
     asked = {draft.old_code for draft in drafts} & truth.keys()
     right = [draft for draft in drafts if draft.successor_code == truth.get(draft.old_code, "")]
     assert len(asked) >= 0.9 * len(truth) > 40
-    assert sum(draft.choice == 1 for draft in right) >= 0.5 * len(asked)
+    assert sum(draft.choice == 1 for draft in right) >= 0.7 * len(asked)
 
 
 def test_each_kind_of_evidence_leads_to_a_draft(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from functools import reduce
 
 import pytest
@@ -75,12 +76,52 @@ def verdicts(frame):
 
 
 @pytest.mark.parametrize("case", BODIES)
-def test_an_envelope_is_judged(verdicts, case):
+def test_an_envelope_gets_its_verdict(verdicts, case):
     reason = BODIES[case][1]
     assert verdicts[case].reason == reason
     assert verdicts[case].api_status == (100 if reason == "api_error" else None)
 
 
+def plain_verdict(body: str) -> str | None:
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "not_json"
+
+    def node(*path):
+        found = document
+        for key in ("GET_STATS_DATA", *path):
+            found = found.get(key, ABSENT) if isinstance(found, dict) else ABSENT
+        return found
+
+    status, next_key = node("RESULT", "STATUS"), node("STATISTICAL_DATA", "RESULT_INF", "NEXT_KEY")
+    if type(status) is int and status != 0:
+        return "api_error"
+    sound = (
+        type(status) is int
+        and isinstance(node("STATISTICAL_DATA", "RESULT_INF"), dict)
+        and isinstance(node("STATISTICAL_DATA", "TABLE_INF"), dict)
+        and node("STATISTICAL_DATA", "CLASS_INF", "CLASS_OBJ") is not ABSENT
+        and node("STATISTICAL_DATA", "DATA_INF", "VALUE") is not ABSENT
+        and (next_key is ABSENT or type(next_key) is int)
+    )
+    return None if sound else "bad_skeleton"
+
+
+def test_randomly_damaged_bodies_get_the_verdict_of_a_plain_parser(frame):
+    text = json.dumps(response([{"$": "1"}], axis("tab", ("1", "人")), NEXT_KEY=120))
+    draw = random.Random(5)
+    bodies = []
+    for _ in range(4000):
+        at = draw.randrange(len(text) + 1)
+        stray = draw.choice(["", *'{}[]",:.-\\ \n07ex'])
+        bodies.append(text[:at] + stray + text[at + draw.randrange(3) :])
+    pages = frame("cube_pages", *[page(number, body) for number, body in enumerate(bodies)])
+    found = dict(validate_pages(pages).select("page_id", "reason").collect())
+    assert set(found.values()) == {None, "not_json", "api_error", "bad_skeleton"}
+    assert [body for n, body in enumerate(bodies) if found[n] != plain_verdict(body)] == []
+
+
 def values(*printed: str) -> list[dict]:
     return [{"$": value} for value in printed]
 
