@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
+# A scan takes the largest file first, which would scramble findings that are sorted by importance.
+WRITTEN_ORDER = ("_metadata.file_name", "_metadata.row_index")
+
 
 def run_job(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
     """Run any job by name, with its default arguments."""
@@ -120,7 +123,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     gate = (result if isinstance(result, Gate) else Gate(result)).save(report_dir)
     for title, rows in {command: gate.rows, **gate.blocking, **gate.advisory}.items():
         print(title)
-        rows.show(PREVIEW_ROWS)
+        rows.orderBy(*WRITTEN_ORDER).show(PREVIEW_ROWS)
     log.info("the whole report is in %s", report_dir)
     gate.report()
     return 1 if gate.errors else 0

@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.enabled": "false",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyfold.cli import COMMANDS, build_parser, main
@@ -56,6 +58,13 @@ def test_the_crossfact_gate_runs_one_dataset_s_rules(run, report, residents, sta
     assert report("blocking/failing_keys", "diff") == bag(*[(1,)] * status)
 
 
+def test_failing_keys_are_shown_largest_first(run, as_if_large, capsys):
+    facts = [fact(f"012{n:02d}", 2020, 7000 + n) for n in range(40)]
+    assert run("check-crossfact", "--dataset", "age3class", person_facts=facts) == 1
+    shown = re.findall(r"(7\d{3})\|mismatch", capsys.readouterr().out)
+    assert list(map(int, shown)) == list(range(7039, 7019, -1))
+
+
 @pytest.mark.parametrize(("persons", "status"), [(None, 0), (-1, 1)])
 def test_the_sanity_gate_blocks_negatives_but_not_nulls(run, report, persons, status):
     assert run("check-sanity", person_facts=[fact("01201", 2020, persons)]) == status
