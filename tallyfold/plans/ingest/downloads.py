@@ -68,7 +68,7 @@ def cube_to_tidy(
     """
     valid = _validated(spark, data_dir).where("reason IS NULL")
     current = stage(pages.decode_cells(pages.newest_pages(valid)))
-    return cubes.tidy_cells(current, stage(pages.download_headers(current)), axes)
+    return cubes.tidy_cells(current, checkpoint(pages.download_headers(current)), axes)
 
 
 def hierarchy_gate(spark: SparkSession, data_dir: str) -> Gate:

@@ -58,7 +58,7 @@ class PageDelivery(Delivery):
 
     def credits(self) -> dict[str, list[Attribution]]:
         """Each distinct description on a table's pages, or the catalog's if none has landed."""
-        described = cubes.describe_sources(self.headers.where(from_tables(self.sources)))
+        described = cubes.describe_sources(self.headers)
         distinct = described.select("table_id", "title", "provider", "citation").distinct()
         landed: dict[str, list[Attribution]] = {}
         for row in sorted(collect_metadata(distinct, "different table descriptions")):
@@ -94,5 +94,7 @@ def receive(
     if not lands_as_pages(sources[0]):
         return Delivery(tables, sources)
     downloads = DownloadStore(tables.spark, download_folder(out_dir))
-    downloads.ingest(tables.read("cube_pages").where(from_tables(sources)), refresh=refresh)
-    return PageDelivery(tables, sources, downloads.pages(), downloads.headers())
+    own = from_tables(sources)
+    downloads.ingest(tables.read("cube_pages").where(own), refresh=refresh)
+    pages, headers = downloads.pages().where(own), downloads.headers().where(own)
+    return PageDelivery(tables, sources, pages, headers)

@@ -36,7 +36,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the rows are certain to be within the session's limit for a broadcast."""
+        """Whether the rows, as measured, are within the session's limit for a broadcast."""
         fields = self.max_rows * len(self.rows.columns)
         size = fields * _BYTES_PER_FIELD + self.max_text_bytes
         return size <= _broadcast_limit(self.rows.sparkSession)
@@ -76,13 +76,16 @@ def measure(
     rows: DataFrame, matching: str = "true", store: Callable[[DataFrame], DataFrame] = checkpoint
 ) -> Lookup:
     """Store ``rows``, taking their size and the number ``matching`` a condition in the same job."""
-    texts = [f"octet_length(nvl(`{name}`, ''))" for name, kind in rows.dtypes if kind == "string"]
+    # A nested value takes about as much room in memory as its JSON does.
+    texts = [f"`{name}`" for name, kind in rows.dtypes if kind == "string"]
+    texts += [f"to_json(`{name}`)" for name, kind in rows.dtypes if "<" in kind]
+    text_bytes = " + ".join(f"nvl(octet_length({text}), 0L)" for text in texts) or "0L"
     observation = Observation()
     stored = store(
         rows.observe(
             observation,
             F.expr("count(1) AS max_rows"),
-            F.expr(f"coalesce(sum({' + '.join(texts) or 0}), 0) AS max_text_bytes"),
+            F.expr(f"coalesce(sum({text_bytes}), 0) AS max_text_bytes"),
             F.expr(f"count(CASE WHEN {matching} THEN 1 END) AS matching"),
         )
     )

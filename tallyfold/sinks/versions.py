@@ -8,6 +8,7 @@ their owner expires them.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.runtime import files
 from tallyfold.sources.tables import read_folders
 
+log = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -68,6 +71,7 @@ class VersionedFolder:
     def commit(self, version: Version) -> None:
         """Make a filled folder visible to readers."""
         files.write_text(self.spark, f"{version.path}/{COMMIT_MARKER}", "")
+        log.info("committed %s", version.path)
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The Parquet subfolder ``table`` of all live versions; empty before the first commit."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
+from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import collect_metadata
 from tallyfold.sources.pages import DOWNLOAD_KEY
 
@@ -59,7 +60,8 @@ def tidy_cells(
         *[f"{_dictionary(axis)} AS {axis}_dictionary" for axis in short],
     )
     cells = (
-        pages.join(dictionaries, list(DOWNLOAD_KEY), "left")
+        measure(dictionaries)
+        .join_to(pages, DOWNLOAD_KEY, "left", spread_by=["page_id"])
         .selectExpr("page_id", *dictionaries.columns, "posexplode(cells) AS (place, cell)")
         .selectExpr(
             "page_id",
@@ -75,7 +77,7 @@ def tidy_cells(
         areas = _area_entries(headers).selectExpr(
             *DOWNLOAD_KEY, "code AS area_code", "struct(name, level) AS area_entry"
         )
-        cells = cells.join(areas, [*DOWNLOAD_KEY, "area_code"], "left")
+        cells = measure(areas).join_to(cells, [*DOWNLOAD_KEY, "area_code"], "left", ["page_id"])
     columns = []
     for axis in axes:
         details = ("name", "level") if axis in named else ()
@@ -93,13 +95,15 @@ def without_area_axis(headers: DataFrame) -> DataFrame:
     return headers.where(~F.array_contains("axes.axis_id", AREA_AXIS)).select(*DOWNLOAD_KEY)
 
 
-def axis_signatures(headers: DataFrame) -> DataFrame:
+def axis_signatures(headers: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """One row per download and axis, with its name and sorted codes.
 
     Areas and periods change with every edition, so their codes are no part of the layout.
+    With ``keep_empty``, a download without any axis has one row of nulls.
     """
     is_category = ~F.col("axis_id").isin(AREA_AXIS, TIME_AXIS)
-    return headers.select(*DOWNLOAD_KEY, F.inline("axes")).select(
+    axes = F.inline_outer("axes") if keep_empty else F.inline("axes")
+    return headers.select(*DOWNLOAD_KEY, axes).select(
         *DOWNLOAD_KEY,
         "axis_id",
         "axis_name",
