@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_choice, require_columns
@@ -20,6 +20,9 @@ from tallyfold.sources.tables import settings_table
 
 MODES = ("equality", "bound", "conservation")
 
+# Stands for all the codes of a column that no slice mentions, since they are routed alike.
+_ANY_OTHER = "*"
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -30,6 +33,10 @@ class Slice:
     only: Mapping[str, Collection[str]] = field(default_factory=dict)
     without: Mapping[str, Collection[str]] = field(default_factory=dict)
 
+    def admits(self, column: str, code: str) -> bool:
+        """Whether a row may have ``code`` in ``column``."""
+        return code in self.only.get(column, [code]) and code not in self.without.get(column, ())
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,7 +99,7 @@ def reconcile(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     keys = list(dict.fromkeys(key for rule in rules for key in rule.keys))
     compared = (
         _sum_sides(facts, rules, keys)
-        .join(_terms(facts, rules), "rule")
+        .join(_terms(facts.sparkSession, rules), "rule")
         .selectExpr("*", "hub - other AS diff", "pins[string(year)] AS pin")
         .withColumn("status", F.expr(_STATUS))
         .drop("first_year", "out_of_scope", "known_years", "pins")
@@ -126,11 +133,42 @@ def failures(comparisons: DataFrame) -> DataFrame:
 def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
     """Route the facts to the sides of the rules and add them up."""
     slices = [side for rule in rules for side in rule.sides]
-    required = sorted({column for side in slices for column in side.only})
-    excluded = sorted({column for side in slices for column in side.without})
+    mentioned: dict[str, list[str]] = {}
+    for side in slices:
+        for column, codes in (*side.only.items(), *side.without.items()):
+            mentioned[column] = sorted({*mentioned.get(column, ()), *codes})
     measures = sorted({rule.measure for rule in rules})
-    require_columns(facts, [*keys, *required, *excluded, *measures], "the fact table")
-    routes = [
+    require_columns(facts, [*keys, *mentioned, *measures], "the fact table")
+    routed_as = {
+        f"{column}_route": F.when(F.col(column).isin(codes), F.col(column)).otherwise(_ANY_OTHER)
+        for column, codes in mentioned.items()
+    }
+    figure = " ".join(f"WHEN '{measure}' THEN nvl({measure}, 0)" for measure in measures)
+    return (
+        facts.withColumns({"tier": area_tier(), **routed_as})
+        .where(_covering(slices))
+        .join(_routes(facts.sparkSession, rules, keys, mentioned), ["family", "tier", *routed_as])
+        .where(" AND ".join(f"({key} IS NOT NULL OR NOT by_{key})" for key in keys) or "true")
+        .selectExpr(
+            "rule",
+            *[f"IF(by_{key}, {key}, NULL) AS {key}" for key in keys],
+            "year",
+            "is_hub",
+            f"CASE measure {figure} END AS figure",
+        )
+        .groupBy("rule", *keys, "year")
+        .agg(F.expr("sum(IF(is_hub, figure, 0)) hub"), F.expr("sum(IF(is_hub, 0, figure)) other"))
+    )
+
+
+def _routes(
+    spark: SparkSession,
+    rules: Sequence[Rule],
+    keys: Sequence[str],
+    mentioned: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """For each side of each rule, a row per combination of the ``mentioned`` codes it admits."""
+    sides = [
         {
             "family": side.family,
             "tier": side.tier,
@@ -138,8 +176,10 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
             "is_hub": is_hub,
             "measure": rule.measure,
             **{f"by_{key}": key in rule.keys for key in keys},
-            **{f"only_{column}": list(codes) for column, codes in side.only.items()},
-            **{f"without_{column}": list(codes) for column, codes in side.without.items()},
+            **{
+                f"{column}_route": [c for c in (*codes, _ANY_OTHER) if side.admits(column, c)]
+                for column, codes in mentioned.items()
+            },
         }
         for rule in rules
         for side, is_hub in zip(rule.sides, (True, False))
@@ -147,31 +187,13 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
     schema = [
         "family string, tier string, rule string, is_hub boolean, measure string",
         *[f"by_{key} boolean" for key in keys],
-        *[f"only_{column} array<string>" for column in required],
-        *[f"without_{column} array<string>" for column in excluded],
+        *[f"{column}_route array<string>" for column in mentioned],
     ]
-    belongs = [
-        *[f"array_contains(only_{column}, {column}) IS NOT FALSE" for column in required],
-        *[f"array_contains(without_{column}, {column}) IS NOT TRUE" for column in excluded],
-        *[f"({key} IS NOT NULL OR NOT by_{key})" for key in keys],
-    ]
-    figure = " ".join(f"WHEN '{measure}' THEN nvl({measure}, 0)" for measure in measures)
-    routing = F.broadcast(settings_table(facts.sparkSession, routes, ", ".join(schema)))
-    return (
-        facts.withColumn("tier", area_tier())
-        .where(_covering(slices))
-        .join(routing, ["family", "tier"])
-        .where(" AND ".join(belongs) or "true")
-        .selectExpr(
-            "rule",
-            *[f"IF(by_{key}, {key}, NULL) AS {key}" for key in keys],
-            "year",
-            "is_hub",
-            f"CASE measure {figure} END AS figure",
-        )
-        .groupBy("rule", *keys, "year")
-        .agg(F.expr("sum(IF(is_hub, figure, 0)) hub"), F.expr("sum(IF(is_hub, 0, figure)) other"))
-    )
+    routes = settings_table(spark, sides, ", ".join(schema))
+    for column in mentioned:
+        routes = routes.withColumn(f"{column}_route", F.explode(f"{column}_route"))
+    # Made from the rules alone, so its size does not depend on the facts.
+    return F.broadcast(routes)
 
 
 def _covering(slices: Sequence[Slice]) -> Column:
@@ -188,7 +210,7 @@ def _covering(slices: Sequence[Slice]) -> Column:
     return wanted
 
 
-def _terms(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _terms(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """How each rule judges a difference."""
     terms = [
         {
@@ -204,4 +226,4 @@ def _terms(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     schema = """
         rule string, mode string, first_year smallint, out_of_scope array<smallint>,
         known_years array<smallint>, pins map<string, bigint>"""
-    return F.broadcast(settings_table(facts.sparkSession, terms, schema))
+    return F.broadcast(settings_table(spark, terms, schema))

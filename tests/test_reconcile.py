@@ -77,6 +77,7 @@ def test_rules_with_different_keys_share_one_pass(frame):
         ("age", "A", 2000, 10, "100"),
         ("age", "A", 2000, 7, "110"),
         ("age", "B", 2000, 2, "999"),
+        ("age", "C", 2000, 100, None),
         ("age", "01000", 2000, 7, "110"),
     )
     total = {"class_code": ["100"]}
@@ -86,7 +87,7 @@ def test_rules_with_different_keys_share_one_pass(frame):
         Rule("tiers", ("class_code",), Slice("age", "prefecture"), towns),
     ]
     assert rows_of(reconcile(facts, rules), "rule", "class_code", "hub", "other") == bag(
-        ("parts", None, 10, 9), ("tiers", "110", 7, 7), ("tiers", "999", 0, 2)
+        ("parts", None, 10, 109), ("tiers", "110", 7, 7), ("tiers", "999", 0, 2)
     )
 
 
