@@ -84,6 +84,7 @@ OPTIONS = {
     "encoding": ("--encoding", {"help": "for example Shift_JIS; default UTF-8"}),
     "allowed": ("--allowed", {"nargs": "*", "help": "the municipalities that may be published"}),
     "columns": ("--columns", {"nargs": "+", "help": "the columns that hold area codes"}),
+    "compact": ("--compact", {"action": "store_true", "help": "first merge the stored batches"}),
     "interval": ("--interval", {"help": "keep running and look this often, as in '5 minutes'"}),
 }
 

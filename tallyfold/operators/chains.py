@@ -67,7 +67,8 @@ def _hop_along(
     """Select ``columns`` from each walk ``h0`` and the walks ``h1``, ``h2``... that continue it.
 
     A walk that has ended matches nothing. It joins on its own code, so that the many that end
-    early or at the same city do not pile up in one partition.
+    early or at the same city do not pile up in one partition. If ``ahead`` is too large to
+    broadcast, adaptive execution splits the partition of a code that many walks pass through.
     """
     joins = [
         f"LEFT JOIN {{ahead}} h{n} ON h{n - 1}.moving"

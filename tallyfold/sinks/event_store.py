@@ -27,11 +27,7 @@ class EventStore:
         if earlier is not None:
             events = events.unionByName(earlier.select(*EVENT_COLUMNS))
         intake = self.intakes.begin(appends=True, tag=tag)
-        tables = {"events": events.subtract(self.events()), "quarantine": undated_notices(notices)}
-        run_together(
-            self.intakes.spark,
-            [partial(rows.write.parquet, f"{intake.path}/{name}") for name, rows in tables.items()],
-        )
+        self._write(events.subtract(self.events()), undated_notices(notices), intake.path)
         self.intakes.commit(intake)
 
     def events(self) -> DataFrame:
@@ -41,3 +37,12 @@ class EventStore:
     def quarantine(self) -> DataFrame:
         """The distinct notices that were set aside for their unreadable date."""
         return self.intakes.read("quarantine", SCHEMAS["boundary_notices"]).distinct()
+
+    def compact(self) -> None:
+        """Rewrite the many small intakes as one."""
+        self.intakes.compact(partial(self._write, self.events(), self.quarantine()))
+
+    def _write(self, events: DataFrame, undated: DataFrame, folder: str) -> None:
+        tables = {"events": events, "quarantine": undated}
+        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+        run_together(self.intakes.spark, writes)

@@ -22,13 +22,21 @@ def follow_notices(
 
 
 def stream_notice_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Catch up with the notices that have arrived, and count the events per year and kind.
 
-    With an ``interval`` it keeps following them until the query is stopped.
+    With an ``interval`` it keeps following them until the query is stopped. With ``compact``, what
+    earlier runs stored is first rewritten as one table.
     """
     store = EventStore(spark, f"{out_dir or new_folder(spark, 'stream')}/notice_events")
+    if compact:
+        store.compact()
     notices = Tables(spark, data_dir).stream("boundary_notices", BYTES_PER_BATCH)
     follow_notices(notices, store, interval).awaitTermination()
     return (

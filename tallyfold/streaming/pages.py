@@ -54,18 +54,36 @@ class PageStore:
         """The rejected pages, with the reason and their body as it landed."""
         return self._stored("reason IS NOT NULL")
 
+    def compact(self) -> None:
+        """Rewrite the many small upserts as one table, without the superseded pages."""
+
+        def write(folder: str) -> None:
+            kept = self.current().unionByName(self.quarantine())
+            marked = kept.withColumn("quarantined", F.col("reason").isNotNull())
+            marked.write.parquet(f"{folder}/pages", partitionBy="quarantined")
+
+        self.upserts.compact(write)
+
     def _stored(self, condition: str) -> DataFrame:
         return self.upserts.read("pages", DECODED_PAGE_SCHEMA).where(condition)
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Catch up with the pages that have landed, and list the current ones.
 
-    With an ``interval`` it keeps following them until the query is stopped.
+    With an ``interval`` it keeps following them until the query is stopped. With ``compact``, what
+    earlier runs stored is first rewritten as one table.
     """
     store = PageStore(spark, f"{out_dir or new_folder(spark, 'stream')}/current_pages")
+    if compact:
+        store.compact()
     pages = Tables(spark, data_dir).stream("cube_pages", BYTES_PER_BATCH)
     store.follow(pages, interval).awaitTermination()
     return store.current().selectExpr(*PAGE_KEY, "page_id", "n_cells AS cells", "next_key")

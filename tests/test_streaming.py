@@ -53,6 +53,18 @@ def test_pages_survive_a_stop_and_late_arrivals(spark, tmp_path, monkeypatch, af
     assert rows_of(store.quarantine(), "page_id", "reason") == bag((3, "not_json"), (5, "not_json"))
 
 
+def test_compacting_drops_superseded_pages_and_changes_no_result(spark, frame, tmp_path):
+    store = PageStore(spark, str(tmp_path))
+    store.upsert(frame("cube_pages", page(1, response()), page(2, None)), "batch0")
+    store.upsert(frame("cube_pages", page(3, response(), minute=1)), "batch1")
+    store.compact()
+    (version,) = store.upserts.live()
+    assert version.tag == "batch1"
+    assert rows_of(spark.read.parquet(f"{version.path}/pages"), "page_id") == bag((2,), (3,))
+    assert rows_of(store.current(), "page_id") == bag((3,))
+    assert rows_of(store.quarantine(), "page_id") == bag((2,))
+
+
 def test_events_are_stored_once_across_repeats_and_a_stop(spark, tmp_path, monkeypatch):
     data, store = tmp_path / "data", EventStore(spark, str(tmp_path / "store"))
 
@@ -71,3 +83,7 @@ def test_events_are_stored_once_across_repeats_and_a_stop(spark, tmp_path, monke
     catch_up()
     assert rows_of(store.events(), "old_code", "year") == bag(("01301", 2024), ("01302", 1955))
     assert rows_of(store.quarantine(), "area_code") == bag(("01309",))
+    before = rows_of(store.events()), rows_of(store.quarantine())
+    store.compact()
+    assert len(store.intakes.live()) == 1
+    assert (rows_of(store.events()), rows_of(store.quarantine())) == before
