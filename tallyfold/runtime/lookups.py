@@ -67,9 +67,11 @@ class Lookup:
         partitions = large.sparkSession.conf.get("spark.sql.shuffle.partitions")
         salts = F.expr(f"IF({key} IN ({hot}), {partitions}, 1)")
         # The salt comes from the row's content, so a retried task sends it to the same place.
-        spread = large.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        # Its name is longer than any other column's, and so clashes with none.
+        salt = "salt".ljust(1 + max(map(len, [*large.columns, *self.rows.columns])), "_")
+        spread = large.withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+        copies = self.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def measure(

@@ -41,7 +41,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as read from it."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
