@@ -33,16 +33,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _hook_larger_neighbours(graph: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own least neighbour, and mark the finished stars."""
-    parents = measure(
-        graph.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("parents")),
+    ends = graph.selectExpr("stack(2, high, low, low, NULL) AS (node, parent)")
+    nodes = measure(
+        ends.groupBy("node")
+        .agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
+        .where("parent IS NOT NULL AND degree > 1"),
         store=stage,
     )
-    # A node is the centre of a star unless it has a parent, or shares a child with another node.
-    shared = parents.narrowed(parents.rows.where("parents > 1").select("high"))
+    # Those are neither the centre of a star nor a leaf, so the stars they touch are not finished.
+    inner = nodes.narrowed(nodes.rows.selectExpr("node AS high"))
     unfinished = (
-        shared.join_to(graph, ["high"], "left_semi", spread_by=["low"])
+        inner.join_to(graph, ["high"], "left_semi", spread_by=["low"])
         .select("low")
-        .unionByName(parents.rows.selectExpr("high AS low", "parent"), allowMissingColumns=True)
+        .unionByName(nodes.rows.selectExpr("node AS low", "parent"), allowMissingColumns=True)
         .groupBy("low")
         .agg(F.coalesce(F.min("parent"), "low").alias("parent"))
     )
