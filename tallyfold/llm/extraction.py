@@ -14,6 +14,7 @@ from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm.columns import unused_name
 from tallyfold.llm.page_layout import Layout
 from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.workspace import checkpoint
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -24,28 +25,30 @@ def host_of(url: str) -> Column:
 
 
 def winning_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` with the hashes of its winning ``paths``, the one with most votes first.
+    """Each ``host`` with the hashes of its winning ``paths``, the best first.
 
-    Every page votes for the path to its best container. A path wins with ``min_votes`` and
-    ``min_share`` of its host's votes, so a site can have a winner for each of its templates.
+    Every page votes for the path to its best container and names the runners-up. A path wins with
+    ``min_votes`` and ``min_share`` of its host's votes, so a site can have a winner for each of its
+    templates. Winners are ranked by how often they beat the others where they stood.
     """
     require_columns(pages, ["url", "html"], "the pages")
     if not 0 < min_share <= 1:
         raise InvalidInput("the share of votes that wins must be in (0, 1]")
 
-    @F.arrow_udf("long")
-    def vote(html: pa.Array) -> pa.Array:
-        return pa.array([Layout(page.as_py()).vote() for page in html], pa.int64())
+    @F.arrow_udf("array<long>")
+    def ballot(html: pa.Array) -> pa.Array:
+        return pa.array([Layout(page.as_py()).ballot() for page in html], pa.list_(pa.int64()))
 
-    votes = (
+    tally = checkpoint(
         pages.select(host_of("url").alias("host"), "html")
         .where("host IS NOT NULL")
-        .groupBy("host", vote("html").alias("path"))
-        .agg(F.count("*").alias("votes"))
+        .select("host", F.posexplode(ballot("html")).alias("place", "path"))
+        .groupBy("host", "path")
+        .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("ballots"))
     )
-    tally = measure(votes).rows.where("path IS NOT NULL")
     totals = measure(tally.groupBy("host").agg(F.sum("votes").alias("total")))
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    success = F.col("votes") / (F.col("ballots") + 1)
+    ranked = F.sort_array(F.collect_list(F.struct(success, "path")), asc=False)
     return (
         totals.join_to(tally, ["host"], "inner", spread_by=["path"])
         .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("total")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from hashlib import blake2b
 
 from tallyfold.llm.page_tree import Container, read_page
@@ -13,12 +14,14 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adslot advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies
+    copyright disclaimer discussion foot footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup recommended related replies reply respond
+    share sharing side sidebar signup social subscribe toolbar topbar widget""".split()
 )
 
 # Words in a class or id that mark an article, and those that make a class a mere remark on it.
@@ -32,92 +35,123 @@ _FLOW = frozenset(
 )
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NUMBER = re.compile("[0-9]+")
-_SERIAL = re.compile("[-_][a-f]*[0-9][0-9a-z]*|[0-9]{3,}")
-
-# What remains of a text's credit with each container it is passed up through, and inside furniture.
-_PASSED_UP = {"section": 0.9, "td": 0.8}
-_PASSED_UP_OTHERWISE = 0.6
-_IN_FURNITURE = 0.001
+_GENERATED_NAME = re.compile("[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
+_SERIAL = re.compile("(?<=[a-z]{4})[-_]?[0-9]+$")
+
+_BALLOT_LENGTH = 8
+
+
+@dataclass(slots=True)
+class _Content:
+    """What a container holds apart from its furniture. ``whole_size`` counts that too."""
+
+    whole_size: int = 0
+    size: int = 0
+    linked: int = 0
+    links: int = 0
+    blocks: int = 0
+    title_size: int = 0
+    title_claimed: bool = False
+    has_main: bool = False
+    flow_credit: float = 0.0
+    box_credit: float = 0.0
+    boxes: int = 0
+
+    @property
+    def credit(self) -> float:
+        """Text outside links counts in full, but for half if it is spread over several boxes."""
+        return self.flow_credit + self.box_credit * (0.9 if self.boxes == 1 else 0.5)
+
+    def take_in(self, child: _Content, tag: str) -> None:
+        """Add a child that is not furniture."""
+        self.size += child.size
+        self.linked += child.linked
+        self.links += child.links
+        self.blocks += child.blocks
+        self.title_size += child.size if tag == "h1" else child.title_size
+        self.title_claimed |= child.title_claimed
+        self.has_main |= child.has_main or tag == "main" or tag == "article" and child.title_size > 0
+        if tag in _FLOW:
+            self.flow_credit += child.credit
+        elif tag == "section" or child.blocks == 1 and tag not in ("article", "main"):
+            self.flow_credit += 0.8 * child.credit
+        elif child.blocks:
+            self.box_credit += child.credit
+            self.boxes += 1
 
 
 class Layout:
-    """A page whose containers each have a generalised ``path`` and a ``score`` as its article."""
+    """A page whose containers each have a generalised path and a score as its article."""
 
     def __init__(self, html: str | None) -> None:
-        self._page = read_page(html)
+        self._page = read_page(html, lambda inline: not _name_words(inline).isdisjoint(_ADVERT_WORDS))
         containers = self._page.containers
-        self._words = [_name_words(container) for container in containers]
-        self._furniture = self._find_furniture()
-        self.scores = self._score()
-        self.paths = [0] * len(containers)
+        self._paths = [0] * len(containers)
+        self._scores = [0.0] * len(containers)
+        self._furniture = [False] * len(containers)
+        self._judge_from_the_leaves_up()
+        outside = list(self._furniture)
         for n, container in enumerate(containers):
-            self.paths[n] = _extend(self.paths[container.parent], container)
+            self._paths[n] = _extend(self._paths[container.parent], container)
+            outside[n] |= outside[container.parent]
+            self._scores[n] *= not outside[n]
 
-    def vote(self) -> int | None:
-        """The path of the best container, if any has text."""
-        best = max(self.scores)
-        return self.paths[self.scores.index(best)] if best > 0 else None
+    def ballot(self) -> list[int]:
+        """The paths of the best few containers that have text, the page's own choice first."""
+        order = sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
+        return [*dict.fromkeys(self._paths[n] for n in order if self._scores[n])][:_BALLOT_LENGTH]
 
     def extract(self, winners: Sequence[int]) -> str:
-        """The text of all containers on a winning path, or on the page's own if none fits it."""
-        own = self.vote()
-        present = {path for path, score in zip(self.paths, self.scores) if score > 0}
-        chosen = next((path for path in winners if path in present), own)
-        # A page of the site's usual layout with nothing in its article has no article.
-        if chosen not in winners and winners and winners[0] in self.paths:
-            return ""
-        kept = [False] * len(self.paths)
+        """The text of all containers on the first winning path that the page has, or on its own."""
+        present = set(self._paths)
+        chosen = next((path for path in (*winners, *self.ballot()) if path in present), None)
+        kept = [False] * len(self._paths)
         for n, container in enumerate(self._page.containers):
-            kept[n] = self.paths[n] == chosen or kept[container.parent] and not self._furniture[n]
+            kept[n] = not self._furniture[n] and (self._paths[n] == chosen or kept[container.parent])
         return "\n".join(block.text for block in self._page.blocks if kept[block.owner])
 
-    def _find_furniture(self) -> list[bool]:
+    def _judge_from_the_leaves_up(self) -> None:
         containers = self._page.containers
-        size, linked, links = ([0] * len(containers) for _ in range(3))
-        titled = [container.tag == "h1" for container in containers]
+        contents = [_Content() for _ in containers]
         for block in self._page.blocks:
-            size[block.owner] += len(block.text)
-            linked[block.owner] += block.linked
-            links[block.owner] += block.links
-        for n in range(len(containers) - 1, 0, -1):
-            for total in (size, linked, links):
-                total[containers[n].parent] += total[n]
-            titled[containers[n].parent] |= titled[n]
-
-        furniture, in_article = [False] * len(containers), [False] * len(containers)
-        for n, container in enumerate(containers[1:], 1):
-            in_article[n] = container.tag == "article" or in_article[container.parent]
-            signs = self._words[n] & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
-            if in_article[n] and titled[n]:
-                signs -= {"header"}
-            is_menu = container.tag != "p" and links[n] >= 3 and linked[n] > 0.7 * size[n]
-            has_role = container.attributes.get("role") in _FURNITURE_ROLES
-            furniture[n] = bool(signs) or has_role or is_menu and not titled[n]
-        return furniture
-
-    def _score(self) -> list[float]:
-        """Text outside links counts for its container, and for less in each one further up."""
-        containers = self._page.containers
-        credit = [0.0] * len(containers)
-        for block in self._page.blocks:
-            credit[block.owner] += len(block.text) - 0.9 * block.linked
-        titled = [container.tag == "h1" for container in containers]
-        for n in range(len(containers) - 1, 0, -1):
-            tag, parent = containers[n].tag, containers[n].parent
-            if not self._furniture[n]:
-                kept = 1 if tag in _FLOW else _PASSED_UP.get(tag, _PASSED_UP_OTHERWISE)
-                credit[parent] += kept * credit[n]
-                titled[parent] |= titled[n]
-
-        scores, trust = [], [1.0] * len(containers)
-        for n, container in enumerate(containers):
-            trust[n] = trust[container.parent] * (_IN_FURNITURE if self._furniture[n] else 1)
-            promise = _promise(container, self._words[n]) * (1.5 if titled[n] else 1)
-            # Furniture can wrap a whole page, so an article inside it is doubted but not ruled out.
-            is_candidate = trust[n] == 1 or promise > 1 and not self._furniture[n]
-            scores.append(credit[n] * trust[n] * promise * is_candidate)
-        return scores
+            size = len(block.text)
+            text = _Content(0, size, block.linked, block.links, 1, flow_credit=size - 0.9 * block.linked)
+            contents[block.owner].take_in(text, "p")
+            contents[block.owner].whole_size += size
+        page_size = sum(content.size for content in contents)
+        for n in reversed(range(len(containers))):
+            container, content = containers[n], contents[n]
+            words = _name_words(container)
+            # The headline speaks for the smallest container that has a body of text to go with it.
+            titled = not content.title_claimed and 0 < 2 * content.title_size <= content.size
+            content.title_claimed |= titled
+            self._scores[n] = content.credit * _promise(container, words) * (2 if titled else 1)
+            if n:
+                self._furniture[n] = _is_furniture(container, words, content, page_size, containers)
+                contents[container.parent].whole_size += content.whole_size
+                if not self._furniture[n]:
+                    contents[container.parent].take_in(content, container.tag)
+
+
+def _is_furniture(
+    container: Container,
+    words: set[str],
+    content: _Content,
+    page_size: int,
+    containers: Sequence[Container],
+) -> bool:
+    """Whether the markup, or a text made of links, sets a container apart from any article."""
+    if content.has_main:
+        return False
+    signs = words & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
+    # An article has a header of its own, and some sites put the whole page in a form.
+    parent = containers[container.parent]
+    if content.title_size and (parent.tag == "article" or words & {"article", "entry", "post"}):
+        signs.discard("header")
+    if content.whole_size > 0.9 * page_size and content.whole_size > content.size:
+        signs.discard("form")
+    is_menu = content.links >= 3 and content.linked > 0.7 * content.size and container.tag != "p"
+    return bool(signs) or is_menu or container.attributes.get("role") in _FURNITURE_ROLES
 
 
 def _promise(container: Container, words: set[str]) -> float:
@@ -130,27 +164,21 @@ def _promise(container: Container, words: set[str]) -> float:
     return 1.5 if is_main or words & _ARTICLE_WORDS else 1
 
 
-def _names(container: Container) -> list[list[str]]:
-    """The words of each class and of the id, but for classes such as ``has-sidebar``."""
-    attributes = container.attributes
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split() if attributes else ()
-    spelt = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names if not _is_serial(name))
-    return [words for words in spelt if words and not _REMARKS.intersection(words[:-1])]
-
-
-def _is_serial(name: str) -> bool:
-    """Whether a name is a generated one, whose letters mean nothing."""
-    return name.isalnum() and bool(_NUMBER.search(name.rstrip("0123456789")))
-
-
 def _name_words(container: Container) -> set[str]:
-    return {word for words in _names(container) for word in words}
+    """The words of the classes and the id, but for generated names and remarks like ``has-menu``."""
+    found: set[str] = set()
+    for key in ("class", "id"):
+        for name in container.attributes.get(key, "").split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            if _REMARKS.isdisjoint(words[:-1]) and not _GENERATED_NAME.fullmatch(name):
+                found.update(words)
+    return found
 
 
 def _extend(path: int, container: Container) -> int:
     """The hash of a path, one step of tag and classes further down.
 
-    What changes from page to page is left out: numbers after a dash or of several digits, and
+    What changes from page to page is left out: the number after a word, as in ``post-17``, and
     remarks such as ``tag-travel``.
     """
     attributes = container.attributes

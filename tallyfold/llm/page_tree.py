@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,12 +35,11 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(slots=True)
 class Container:
-    """An element that holds blocks. Its descendants are the containers after it, up to ``stop``."""
+    """An element that holds blocks, with the number of its ``parent`` container."""
 
     tag: str
     attributes: dict[str, str]
     parent: int
-    stop: int = 0
 
 
 @dataclass(slots=True)
@@ -60,9 +60,12 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def read_page(html: str | None) -> Page:
-    """Read any text as a page. Stray end tags are ignored, and missing ones are supplied."""
-    reader = _Reader()
+def read_page(html: str | None, is_unwanted: Callable[[Container], bool]) -> Page:
+    """Read any text as a page. Stray end tags are ignored, and missing ones are supplied.
+
+    Hidden elements are left out, and so is each one within a block that ``is_unwanted``.
+    """
+    reader = _Reader(is_unwanted)
     # The standard parser refuses marked sections that it does not know. Browsers skip them.
     reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
@@ -71,9 +74,10 @@ def read_page(html: str | None) -> Page:
 
 
 class _Reader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_unwanted: Callable[[Container], bool]) -> None:
         super().__init__()
         self.page = Page()
+        self._is_unwanted = is_unwanted
         self._open = [0]
         self._depths_of: defaultdict[str, list[int]] = defaultdict(list, {"": [0]})
         self._unread_from: int | None = None
@@ -82,10 +86,11 @@ class _Reader(HTMLParser):
         self._linked = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        unread = tag in _UNREAD or _is_hidden(attributes)
+        element = Container(tag, {name: value or "" for name, value in attrs}, self._open[-1])
+        unread = tag in _UNREAD or _is_hidden(element.attributes)
+        unread = unread or tag in _INLINE and self._is_unwanted(element)
         if tag == "a":
-            self._in_link = "href" in attributes
+            self._in_link = "href" in element.attributes
             self._links += self._in_link
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag not in _INLINE:
@@ -100,7 +105,8 @@ class _Reader(HTMLParser):
         if unread and self._unread_from is None:
             self._unread_from = len(self._open)
         self._depths_of[tag].append(len(self._open))
-        self.page.containers.append(Container(tag, attributes, self._open[-1]))
+        element.parent = self._open[-1]
+        self.page.containers.append(element)
         self._open.append(len(self.page.containers) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,7 +126,6 @@ class _Reader(HTMLParser):
         while len(self._open) > depth:
             self._end_block()
             container = self.page.containers[self._open.pop()]
-            container.stop = len(self.page.containers)
             self._depths_of[container.tag].pop()
             self._in_link &= container.tag not in ("li", "nav", "ul")
             if self._unread_from == len(self._open):
