@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def object_list(text: str) -> str:
     """SQL that reads JSON text as a list of objects, taking a lone one for a list of one.
 
-    Each object becomes a map, in which nested values are JSON text again.
+    Each object becomes a map, in which nested values are JSON text again. An entry that is no
+    object becomes null and keeps its place. Only a list with such an entry is read twice.
     """
     listed = f"IF(startswith({text}, '{{'), concat('[', {text}, ']'), {text})"
-    return f"from_json({listed}, 'array<map<string, string>>')"
+    one_by_one = f"""transform(
+        from_json({listed}, 'array<string>'), listed -> from_json(listed, 'map<string, string>'))"""
+    return f"coalesce(from_json({listed}, 'array<map<string, string>>'), {one_by_one})"
 
 
 def once(costly: Column) -> Column:

@@ -66,9 +66,8 @@ def cube_to_tidy(
 
     ``axes`` fixes the columns; with ``None`` they follow the dictionaries that were landed.
     """
-    valid = _validated(spark, data_dir).where("reason IS NULL")
-    current = stage(pages.decode_cells(pages.newest_pages(valid)))
-    return cubes.tidy_cells(current, checkpoint(pages.download_headers(current)), axes)
+    valid = stage(pages.decode_cells(_validated(spark, data_dir).where("reason IS NULL")))
+    return cubes.tidy_cells(pages.without_superseded(valid), pages.download_headers(valid), axes)
 
 
 def hierarchy_gate(spark: SparkSession, data_dir: str) -> Gate:

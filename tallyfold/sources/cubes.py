@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
 from tallyfold.runtime.lookups import measure
-from tallyfold.runtime.workspace import collect_metadata
 from tallyfold.sources.pages import DOWNLOAD_KEY
 
 AREA_AXIS = "area"
@@ -27,10 +26,7 @@ METADATA_FIELDS = ("dataset_id", "stat_name", "title", "provider", "survey_date"
 def axis_ids(headers: DataFrame) -> list[str]:
     """The axes that any of the downloads has a dictionary for."""
     ids = headers.select(F.explode("axes.axis_id").alias("axis_id")).distinct()
-    found = sorted(row.axis_id for row in collect_metadata(ids, "different axes", limit=100))
-    if not all(axis.isascii() and axis.isidentifier() for axis in found):
-        raise InvalidInput(f"not every axis id can name a column: {found}")
-    return found
+    return sorted(row.axis_id for row in ids.collect())
 
 
 def tidy_cells(
@@ -44,8 +40,8 @@ def tidy_cells(
     An unlisted code keeps its row without name and level, and an axis that a download has no
     dictionary for is null throughout.
 
-    Category dictionaries are short, so they travel with each page and are searched in place. The
-    area dictionary grows with the download and is joined: at most one shuffle of the cells.
+    A download has some sixty municipalities and short code lists, so its dictionaries travel with
+    each page and are searched in place. The cells are never shuffled.
 
     Args:
         axes: The axes to give columns; by default those of the downloads' own dictionaries.
@@ -53,11 +49,12 @@ def tidy_cells(
     """
     axes = axis_ids(headers) if axes is None else axes
     named = axes if named is None else named
-    short = [axis for axis in named if axis != AREA_AXIS]
+    if not all(axis.isascii() and axis.isidentifier() for axis in axes):
+        raise InvalidInput(f"not every axis id can name a column: {axes}")
     dictionaries = headers.selectExpr(
         *DOWNLOAD_KEY,
         *[f"array_contains(axes.axis_id, '{axis}') AS has_{axis}" for axis in axes],
-        *[f"{_dictionary(axis)} AS {axis}_dictionary" for axis in short],
+        *[f"{_dictionary(axis)} AS {axis}_dictionary" for axis in named],
     )
     cells = (
         measure(dictionaries)
@@ -68,16 +65,11 @@ def tidy_cells(
             "place + 1 AS cell_no",
             *DOWNLOAD_KEY,
             *[f"IF(has_{axis}, cell['@{axis}'], NULL) AS {axis}_code" for axis in axes],
-            *[f"{axis}_dictionary[cell['@{axis}']] AS {axis}_entry" for axis in short],
+            *[f"{axis}_dictionary[cell['@{axis}']] AS {axis}_entry" for axis in named],
             "cell['@unit'] AS unit",
             "cell['$'] AS value",
         )
     )
-    if AREA_AXIS in named:
-        areas = _area_entries(headers).selectExpr(
-            *DOWNLOAD_KEY, "code AS area_code", "struct(name, level) AS area_entry"
-        )
-        cells = measure(areas).join_to(cells, [*DOWNLOAD_KEY, "area_code"], "left", ["page_id"])
     columns = []
     for axis in axes:
         details = ("name", "level") if axis in named else ()
@@ -87,7 +79,12 @@ def tidy_cells(
 
 def area_tree(headers: DataFrame) -> DataFrame:
     """Each download's areas as ``code, name, level, parent_code``; an unreadable level is 0."""
-    return _area_entries(headers).withColumn("level", F.expr("nvl(try_cast(level AS TINYINT), 0Y)"))
+    return (
+        headers.select(*DOWNLOAD_KEY, F.inline("axes"))
+        .where(F.col("axis_id") == AREA_AXIS)
+        .select(*DOWNLOAD_KEY, F.inline("entries"))
+        .withColumn("level", F.expr("nvl(try_cast(level AS TINYINT), 0Y)"))
+    )
 
 
 def without_area_axis(headers: DataFrame) -> DataFrame:
@@ -136,11 +133,3 @@ def _dictionary(axis: str) -> str:
     """SQL for the map from code to entry of one axis; null if the download lacks the axis."""
     entries = f"get(filter(axes, axis -> axis.axis_id = '{axis}'), 0).entries"
     return f"map_from_arrays({entries}.code, {entries})"
-
-
-def _area_entries(headers: DataFrame) -> DataFrame:
-    return (
-        headers.select(*DOWNLOAD_KEY, F.inline("axes"))
-        .where(F.col("axis_id") == AREA_AXIS)
-        .select(*DOWNLOAD_KEY, F.inline("entries"))
-    )

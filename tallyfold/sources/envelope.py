@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from tallyfold.functions.json_text import once
 
 # Spark's JSON readers ignore whatever follows the first value. Inside this frame, trailing text
-# either breaks the syntax, adds a second document or hides the closing flag.
-_FRAMED_BODY = """concat('{"documents": [', body, '], "closed": true}')"""
+# breaks the syntax or displaces the seal. A body cannot bring its own, which is a hash of that body.
+_FRAMED_BODY = """concat('{"documents": [', body, ', {"seal": ', xxhash64(body), '}]}')"""
 
 # Dictionaries and cells stay JSON text here, since either may be a list or one lone object.
 _ENVELOPE = """
-    documents array<struct<GET_STATS_DATA struct<
+    documents array<struct<seal variant, GET_STATS_DATA struct<
         RESULT struct<STATUS variant>,
         STATISTICAL_DATA struct<
             RESULT_INF struct<NEXT_KEY variant>,
             TABLE_INF map<string, string>,
             CLASS_INF map<string, string>,
             DATA_INF map<string, string>>>>>,
-    closed boolean,
     misfit string"""
-_ANY_OBJECT = "struct<documents array<map<string, variant>>, closed boolean>"
+_ANY_OBJECT = "struct<documents array<map<string, variant>>>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -75,7 +74,8 @@ def _parse(responses: DataFrame) -> DataFrame:
 
     def one_object(parsed: str) -> str:
         documents = f"{parsed}.documents"
-        return f"{parsed}.closed AND size({documents}) = 1 AND get({documents}, 0) IS NOT NULL"
+        sealed = f"try_cast(get({documents}, 1).seal AS BIGINT) = xxhash64(body)"
+        return f"size({documents}) = 2 AND {sealed} AND get({documents}, 0) IS NOT NULL"
 
     loose_status = "try_variant_get(get(loose.documents, 0)['GET_STATS_DATA'], '$.RESULT.STATUS')"
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold.functions.json_text import object_list, once
+from tallyfold.runtime.lookups import measure
 from tallyfold.sources.envelope import open_envelopes
 
 DOWNLOAD_KEY = ("table_id", "batch_id")
@@ -100,6 +101,18 @@ def newest_pages(validated: DataFrame, stored: DataFrame | None = None) -> DataF
     return winners.where("is_new").drop("is_new")
 
 
+def without_superseded(stored: DataFrame) -> DataFrame:
+    """The newest fetch of each of the valid pages in a Parquet table.
+
+    The few losers are picked by their keys alone, so the pages themselves need not be shuffled.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row_no")
+    fetches = Window.partitionBy(*PAGE_KEY).orderBy(*map(F.desc, RECENCY), "file", "row_no")
+    losers = placed.withColumn("place", F.row_number().over(fetches)).where("place > 1")
+    superseded = measure(losers.select("file", "row_no"))
+    return superseded.join_to(placed, ["file", "row_no"], "left_anti").drop("file", "row_no")
+
+
 def decode_cells(validated: DataFrame) -> DataFrame:
     """Turn the cell text of validated pages into ``cells``, each a map from attribute to text."""
     return (
