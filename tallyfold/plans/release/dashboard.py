@@ -15,7 +15,7 @@ from tallyfold.plans.geography.areas import base_codes
 from tallyfold.runtime.lookups import Lookup
 from tallyfold.runtime.workspace import new_folder, write_table
 from tallyfold.sinks.versions import VersionedFolder
-from tallyfold.sources.release_folder import ReleasePolicy, find_leaks
+from tallyfold.sources.release_folder import ReleasePolicy, search_release
 from tallyfold.sources.tables import ALL_FACTS, Tables
 
 
@@ -47,8 +47,7 @@ def release_gate(
     columns: Sequence[str] = AREA_CODE_COLUMNS,
 ) -> Gate:
     """Fail if any Parquet dataset in a folder names a municipality that is not allowed."""
-    leaks = find_leaks(spark, folder, ReleasePolicy(allowed, columns))
-    return Gate(leaks, {"leaks": leaks})
+    return search_release(spark, folder, ReleasePolicy(allowed, columns))
 
 
 def dashboard_release(
@@ -61,14 +60,19 @@ def dashboard_release(
 ) -> DataFrame:
     """Write the public extracts, one dataset per family and tier, and return them as read back.
 
-    The written files are searched for leaks before they are released, and any leak is refused.
+    They are first written as a draft outside ``out_dir`` and searched for leaks there, so a refused
+    release leaves nothing in the folder that is served. Earlier versions are never deleted; any
+    that a narrower allow-list has turned into a leak is logged as an error, to be expired.
     """
     closure = base_codes(spark, data_dir, base_year)
     extract = public_extract(Tables(spark, data_dir).facts(), closure, ReleasePolicy(allowed))
+    dataset, drafted = ["family", "tier"], new_folder(spark, "dashboard-draft")
+    draft = write_table(extract.hint("rebalance", *dataset), drafted, dataset)
+    release_gate(spark, drafted, allowed).require()
     releases = VersionedFolder(spark, f"{out_dir or new_folder(spark, 'release')}/dashboard")
+    if releases.latest():
+        release_gate(spark, releases.root, allowed).report()
     release = releases.begin()
-    dataset = ["family", "tier"]
-    written = write_table(extract.hint("rebalance", *dataset), release.path, dataset)
-    release_gate(spark, release.path, allowed).require()
+    written = write_table(draft, release.path, dataset)
     releases.commit(release)
     return written

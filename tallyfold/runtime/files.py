@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# An empty file of this name says that the folder it is in is complete.
+COMMIT_MARKER = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,10 +33,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many folders deep ``path`` lies below the root of its file system."""
+def walk(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file below ``folder``, also of those that Spark's readers pass over."""
+    file_system, location = _locate(spark, folder)
+    found, pending = {}, [location] if file_system.exists(location) else []
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                found[status.getPath().toString()] = status.getLen()
+    return found
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def escape_glob(path: str) -> str:

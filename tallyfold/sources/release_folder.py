@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NumericType, StructField
 
 from tallyfold.census.geography import AREA_CODE_COLUMNS, NATION_CODE, PUBLIC_MUNICIPALITIES
 from tallyfold.errors import InvalidInput
 from tallyfold.functions.areas import is_municipal
+from tallyfold.gates import Gate
 from tallyfold.runtime import files
+from tallyfold.runtime.concurrency import run_together
+from tallyfold.runtime.workspace import checkpoint
+from tallyfold.sources.tables import settings_table
+
+_PARQUET_MAGIC = b"PAR1"
 
 
 @dataclass(frozen=True)
@@ -22,29 +33,78 @@ class ReleasePolicy:
     columns: Sequence[str] = AREA_CODE_COLUMNS
 
 
-def find_leaks(spark: SparkSession, folder: str, policy: ReleasePolicy) -> DataFrame:
+def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Gate:
     """Each municipal ``code`` below ``folder`` that is not allowed, and its ``first_dataset``.
 
     Every entry of the folder is a dataset, called ``name`` whether the entry is ``name``,
-    ``name.parquet`` or ``key=name``. All Parquet files are read in one scan of just the policy's
-    columns, which are null where a file lacks them. Codes that appear only in the names of
-    partition folders are found too. A policy column that is not text fails the scan, and a folder
-    without Parquet files is refused: neither may pass for a clean release.
+    ``name.parquet`` or ``key=name``. A file is Parquet by its suffix or by its first bytes, and
+    hidden folders count too. The policy's columns are read as text whatever their type, and codes
+    that appear only in the names of partition folders are found as well.
+
+    Nothing that was not searched passes for clean. A Parquet file that cannot be read blocks the
+    gate by name, as do the leaks. Files of other formats are listed, and a folder without any
+    Parquet file is refused.
     """
-    reader = spark.read.schema(", ".join(f"{column} string" for column in policy.columns))
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    if not files.exists(spark, folder) or not (rows := reader.parquet(folder)).inputFiles():
+    folder = files.qualified(spark, folder)
+    datasets: dict[str, list[str]] = {}
+    others = []
+    for path, size in sorted(files.walk(spark, folder).items()):
+        if path.endswith(".parquet") or (size and files.first_bytes(spark, path, 4) == _PARQUET_MAGIC):
+            entry = path.removeprefix(f"{folder}/").split("/")[0]
+            datasets.setdefault(re.sub(r"^\w+=|\.parquet$", "", entry), []).append(path)
+        elif size:
+            others.append({"path": path})
+    if not datasets:
         raise InvalidInput(f"no Parquet files below {folder}")
-    in_path = [F.regexp_extract("path", f"/{column}=([^/]*)/", 1) for column in policy.columns]
-    entry = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/([^/]+)"
-    dataset = F.regexp_replace(F.regexp_extract("path", entry, 1), r"^\w+=|\.parquet$", "")
-    return (
-        rows.select(F.col("_metadata.file_path").alias("uri"), *policy.columns)
+
+    found = [settings_table(spark, [], "code string, dataset string")]
+    unreadable = []
+
+    def search(dataset: str, paths: Sequence[str]) -> None:
+        """Files that cannot be read together are halved, until those at fault stand alone."""
+        try:
+            found.append(_leaks_in(spark, paths, policy).withColumn("dataset", F.lit(dataset)))
+        except (InvalidInput, PySparkException, Py4JJavaError) as error:
+            if len(paths) == 1:
+                unreadable.append({"path": paths[0], "reason": str(error).partition("\n\tat ")[0]})
+            else:
+                search(dataset, paths[: len(paths) // 2])
+                search(dataset, paths[len(paths) // 2 :])
+
+    run_together(spark, [partial(search, *dataset) for dataset in datasets.items()])
+    leaks = reduce(DataFrame.unionByName, found).groupBy("code")
+    leaks = leaks.agg(F.min("dataset").alias("first_dataset"))
+    return Gate(
+        leaks,
+        {"leaks": leaks, "unreadable": settings_table(spark, unreadable, "path string, reason string")},
+        {"other_formats": settings_table(spark, others, "path string")},
+    )
+
+
+def _leaks_in(spark: SparkSession, paths: Sequence[str], policy: ReleasePolicy) -> DataFrame:
+    """The leaked codes in files whose schemas fit together, from a scan of the policy's columns."""
+    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    rows = reader.parquet(*map(files.escape_glob, paths))
+    if len(rows.inputFiles()) < len(paths):
+        raise InvalidInput("Spark does not open a file of this name")
+    wanted = {column.lower() for column in policy.columns}
+    codes = [_as_code(field) for field in rows.schema if field.name.lower() in wanted]
+    path = F.expr("url_decode(replace(uri, '+', '%2B'))")
+    in_path = [F.regexp_extract(path, f"/{column}=([^/]*)/", 1) for column in policy.columns]
+    return checkpoint(
+        rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*codes).alias("codes"))
         .distinct()
-        .withColumn("path", F.expr("url_decode(replace(uri, '+', '%2B'))"))
-        .select("path", F.explode(F.array(*policy.columns, *in_path)).alias("code"))
+        .select(F.explode(F.concat("codes", F.array(*in_path))).alias("code"))
         .where((F.length("code") == len(NATION_CODE)) & is_municipal("code"))
         .where(~F.col("code").isin(list(policy.allowed)))
-        .groupBy("code")
-        .agg(F.min(dataset).alias("first_dataset"))
     )
+
+
+def _as_code(field: StructField) -> Column:
+    """A column as text. As a number, the code of a town in the first prefectures has lost a zero."""
+    if not isinstance(field.dataType, AtomicType):
+        raise InvalidInput(f"{field.name} holds {field.dataType.simpleString()}, not codes")
+    if not isinstance(field.dataType, NumericType):
+        return F.col(field.name).cast("string")
+    digits = F.col(field.name).try_cast("bigint").cast("string")
+    return F.regexp_replace(digits, "^([0-9]{4})$", "0$1")

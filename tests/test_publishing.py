@@ -7,7 +7,6 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tallyfold.errors import CheckFailed, InvalidInput
 from tallyfold.gates import Gate
@@ -17,7 +16,7 @@ from tallyfold.sinks.event_store import EventStore
 from tallyfold.sinks.publish import open_dataset, publish
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import Attribution
-from tallyfold.sources.release_folder import ReleasePolicy, find_leaks
+from tallyfold.sources.release_folder import ReleasePolicy, search_release
 from tests.support import arrow_table, bag, rows_of, write_census
 
 ROWS = "area_code string, area_name string, population bigint, year smallint"
@@ -79,7 +78,7 @@ def test_leaks_are_found_in_datasets_of_any_shape(spark, tmp_path):
     put(folder, "a +人.parquet", "n int, pref_code string", (1, "13"), (2, "13101"), (3, " 1310"))
     put(folder, "c/area_code=1246m/0.parquet", "n int", (1,))
     put(folder, "d/0.parquet", "old_code string, population int", ("99999", 12345))
-    assert rows_of(find_leaks(spark, str(folder), ReleasePolicy())) == bag(
+    assert rows_of(search_release(spark, str(folder), ReleasePolicy()).rows) == bag(
         ("13101", "a +人"), (" 1310", "a +人"), ("1246m", "c")
     )
 
@@ -88,10 +87,31 @@ def test_what_cannot_be_searched_does_not_pass_as_clean(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("area_code\n13101\n")
     for folder in (tmp_path, tmp_path / "missing"):
         with pytest.raises(InvalidInput, match="no Parquet files"):
-            find_leaks(spark, str(folder), ReleasePolicy())
-    put(tmp_path, "numbers/0.parquet", "area_code int", (13101,))
-    with pytest.raises(Py4JJavaError, match="area_code"):
-        find_leaks(spark, str(tmp_path), ReleasePolicy()).collect()
+            search_release(spark, str(folder), ReleasePolicy())
+    put(tmp_path, "a/good.parquet", "area_code string", ("12231",))
+    assert not search_release(spark, str(tmp_path), ReleasePolicy()).errors
+    # A file that is cut off on purpose, one that Spark would pass over, and codes in a list.
+    (tmp_path / "a/cut.parquet").write_bytes((tmp_path / "a/good.parquet").read_bytes()[:40])
+    put(tmp_path, "a/_hidden.parquet", "area_code string", ("13101",))
+    put(tmp_path, "b/nested.parquet", "area_code array<string>", (["13101"],))
+    gate = search_release(spark, str(tmp_path), ReleasePolicy())
+    named = {row.path.rsplit("/", 1)[1] for row in gate.blocking["unreadable"].collect()}
+    assert named == {"cut.parquet", "_hidden.parquet", "nested.parquet"} and gate.errors
+    assert gate.advisory["other_formats"].first().path.endswith("notes.csv")
+
+
+def test_leaks_are_found_in_hidden_folders_unnamed_files_and_numbers(spark, tmp_path):
+    put(tmp_path, "_app/a.parquet", "area_code string", ("13101",))
+    put(tmp_path, ".data/[a].parquet", "AREA_CODE string", ("13102",))
+    put(tmp_path, "hive/000000_0", "area_code string", ("13103",))
+    put(tmp_path, "mixed/0.parquet", "area_code int, pref_code int", (13104, 13), (1101, 1), (1000, 1))
+    put(tmp_path, "mixed/1.parquet", "area_code string", ("13105",))
+    assert rows_of(search_release(spark, str(tmp_path), ReleasePolicy()).rows) == bag(
+        ("13101", "_app"),
+        ("13102", ".data"),
+        ("13103", "hive"),
+        *[(code, "mixed") for code in ("13104", "01101", "13105")],
+    )
 
 
 def population(code, year, persons, name=None):
@@ -105,7 +125,15 @@ def test_a_leak_in_the_written_files_blocks_the_dashboard(spark, tmp_path, monke
     monkeypatch.setattr(dashboard, "public_extract", lambda *args: extract(*args[:2], too_wide))
     with pytest.raises(CheckFailed, match="12232"):
         dashboard.dashboard_release(spark, data_dir, str(tmp_path))
-    assert VersionedFolder(spark, str(tmp_path / "dashboard")).latest() is None
+    assert not (tmp_path / "dashboard").exists()
+
+
+def test_an_earlier_release_is_reported_once_the_allow_list_no_longer_covers_it(spark, tmp_path, caplog):
+    facts = [population("12231", 2020, 5), population("12232", 2020, 6)]
+    data_dir = write_census(tmp_path / "data", person_facts=facts)
+    dashboard.dashboard_release(spark, data_dir, str(tmp_path), allowed=["12231", "12232"])
+    assert rows_of(dashboard.dashboard_release(spark, data_dir, str(tmp_path)), "amount") == bag([5])
+    assert "12232" in caplog.text and "000001-full" in caplog.text
 
 
 def test_a_rebase_keeps_the_earlier_release_and_can_be_repeated(spark, tmp_path):
