@@ -74,12 +74,10 @@ def known_areas(facts: DataFrame, base_year: int) -> Lookup:
 
 def dangling_events(events: DataFrame, known: Lookup) -> DataFrame:
     """The events whose successor is no known area and leads nowhere either: likely a typo."""
-    successors = known.narrowed(known.rows.selectExpr("area_code AS successor_code"))
-    return (
-        successors.join_to(events, ["successor_code"], "left_anti", ["old_code"])
-        .join(events.selectExpr("old_code AS successor_code"), "successor_code", "left_anti")
-        .select(*EVENT_COLUMNS)
-    )
+    valid = known.rows.select("area_code").union(events.select("old_code")).distinct()
+    successors = measure(valid.toDF("successor_code"))
+    dangling = successors.join_to(events, ["successor_code"], "left_anti", spread_by=["old_code"])
+    return dangling.select(*EVENT_COLUMNS)
 
 
 def stale_events(events: DataFrame, known: Lookup, full_closure: Lookup) -> DataFrame:

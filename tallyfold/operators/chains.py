@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint, stage
 
+# A power of two.
 HOPS = 8
 
 _UNSETTLED = "moving AND cycle IS NULL"
@@ -61,24 +62,37 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> Lookup:
     return measure(ended.unionByName(circling), store=stage)
 
 
-def _hop_along(
-    start: DataFrame, ahead: DataFrame, scope: Sequence[str], *columns: str
-) -> DataFrame:
-    """Select ``columns`` from each walk ``h0`` and the walks ``h1``, ``h2``... that continue it.
-
-    A walk that has ended matches nothing. It joins on its own code, so that the many that end
-    early or at the same city do not pile up in one partition. If ``ahead`` is too large to
-    broadcast, adaptive execution splits the partition of a code that many walks pass through.
-    """
+def _hop_along(walks: Lookup, scope: Sequence[str], *columns: str) -> DataFrame:
+    """Select ``columns`` from each walk ``h0`` and the walks ``h1``, ``h2``... that continue it."""
+    selected = [*[f"h0.{column}" for column in (*scope, "code")], *columns]
+    if not walks.fits_broadcast:
+        return _hops_by_doubling(walks.rows, scope).selectExpr(*selected)
     joins = [
-        f"LEFT JOIN {{ahead}} h{n} ON h{n - 1}.moving"
-        f" AND h{n}.code = IF(h{n - 1}.moving, h{n - 1}.tip, h0.code)"
+        f"LEFT JOIN {{ahead}} h{n} ON h{n - 1}.moving AND h{n}.code = h{n - 1}.tip"
         + "".join(f" AND h{n}.{column} = h0.{column}" for column in scope)
         for n in range(1, HOPS)
     ]
-    selected = ", ".join([*[f"h0.{column}" for column in (*scope, "code")], *columns])
-    statement = f"SELECT {selected} FROM {{start}} h0 {' '.join(joins)}"
-    return start.sparkSession.sql(statement, start=start, ahead=ahead)
+    statement = f"SELECT {', '.join(selected)} FROM {{start}} h0 {' '.join(joins)}"
+    return walks.rows.sparkSession.sql(statement, start=walks.rows, ahead=walks.hinted())
+
+
+def _hops_by_doubling(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The structs ``h0``, ``h1``... from three shuffles, each of which doubles what a walk has seen.
+
+    Only walks that are still moving are shuffled, and those that stand on one absorbing city are
+    spread over all tasks.
+    """
+    seen = walks.selectExpr(*scope, "code", "array(struct(*)) AS hops")
+    for doubling in range(HOPS.bit_length() - 1):
+        known = measure(seen, store=stage)
+        last = f"get(hops, {2**doubling - 1})"
+        ahead = known.narrowed(known.rows.selectExpr(*scope, "code AS tip", "hops AS further"))
+        moving = known.rows.where(f"{last}.moving").withColumn("tip", F.expr(f"{last}.tip"))
+        moved = ahead.join_to(moving, [*scope, "tip"], "left", spread_by=["code"])
+        seen = known.rows.where(f"{last}.moving IS NOT TRUE").unionByName(
+            moved.selectExpr(*scope, "code", "concat(hops, nvl(further, array())) AS hops")
+        )
+    return seen.selectExpr(*[f"get(hops, {n}) AS h{n}" for n in range(HOPS)])
 
 
 def _of_each_hop(column: str) -> list[str]:
@@ -94,7 +108,7 @@ def _first_steps(graph: Lookup, scope: Sequence[str]) -> DataFrame:
     steps = graph.rows.selectExpr("*", "successor AS tip", "successor IS NOT NULL AS moving")
     trail = f"array_compact(array(h0.code, {', '.join(_of_each_hop('tip'))})) AS trail"
     return (
-        _hop_along(steps, graph.narrowed(steps).hinted(), scope, trail)
+        _hop_along(graph.narrowed(steps), scope, trail)
         .selectExpr("*", "array_distinct(trail) AS visited")
         .selectExpr("*", f"{_STEPS_TO_CYCLE} AS lead_in")
         .selectExpr(
@@ -110,10 +124,9 @@ def _first_steps(graph: Lookup, scope: Sequence[str]) -> DataFrame:
 
 
 def _jump(walks: Lookup, scope: Sequence[str]) -> DataFrame:
-    """Carry the moving walks ``HOPS`` times as far."""
-    moved = _hop_along(
-        walks.rows.where("moving"),
-        walks.hinted(),
+    """Carry the moving walks ``HOPS`` times as far. The others have no next hop, and stay."""
+    return _hop_along(
+        walks,
         scope,
         f"coalesce({', '.join(reversed(_of_each_hop('tip')))}) AS tip",
         " + ".join(f"nvl({steps}, 0)" for steps in _of_each_hop("steps")) + " AS steps",
@@ -121,7 +134,6 @@ def _jump(walks: Lookup, scope: Sequence[str]) -> DataFrame:
         f"h{HOPS - 1}.moving IS TRUE AS moving",
         "h0.cycle",
     )
-    return walks.rows.where("NOT moving").unionByName(moved)
 
 
 def _outcomes(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -150,9 +162,6 @@ def _settle_cycles(links: DataFrame, circling: DataFrame, scope: Sequence[str])
     )
     lengths = members.groupBy(*scope, "cycle_code").agg(F.count("*").alias("cycle_length"))
     cut = nodes.selectExpr(*key, "IF(on_cycle, NULL, successor) AS successor")
-    return (
-        follow_chains(cut, scope)
-        .rows.selectExpr(*key, "base_code AS entrance", "steps")
-        .join(members.join(lengths, [*scope, "cycle_code"]), [*scope, "entrance"])
-        .drop("entrance")
-    )
+    entering = follow_chains(cut, scope).rows.selectExpr(*key, "base_code AS entrance", "steps")
+    cycles = measure(lengths).join_to(members, [*scope, "cycle_code"], "inner", ["entrance"])
+    return measure(cycles).join_to(entering, [*scope, "entrance"], "inner", ["code"]).drop("entrance")

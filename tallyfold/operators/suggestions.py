@@ -21,7 +21,7 @@ from tallyfold.functions.areas import prefecture_prefix
 from tallyfold.operators.fold import move_to_base
 from tallyfold.operators.notices import notice_lines
 from tallyfold.operators.ranking import number_rows
-from tallyfold.runtime.lookups import Lookup
+from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint
 
 DRAFT_KIND = "suggested"
@@ -46,13 +46,14 @@ def suggest_successors(
         folded: One ``amount`` per ``area_code`` and ``year``, folded with ``closure``.
     """
     gaps = checkpoint(_open_ends(orphans))
-    gains = checkpoint(unexplained_gains(folded))
-    evidence = _nearest_jumps(gaps, gains).unionByName(_named_together(gaps, notices, closure))
-    candidates = (
-        evidence.groupBy("old_code", "area_code", "year")
+    gains = measure(unexplained_gains(folded))
+    evidence = checkpoint(
+        _nearest_jumps(gaps, gains.rows)
+        .unionByName(_named_together(gaps, notices, closure))
+        .groupBy("old_code", "area_code", "year")
         .agg(F.array_join(F.array_sort(F.collect_set("evidence")), ", ").alias("evidence"))
-        .join(gains, ["area_code", "year"])
     )
+    candidates = gains.join_to(evidence, ["area_code", "year"], "inner", spread_by=["old_code"])
     fit = F.expr("greatest(try_divide(least(gain, lost), greatest(gain, lost, 0)), 0)")
     score = (
         FIT_WEIGHT * fit
@@ -92,9 +93,10 @@ def unexplained_gains(folded: DataFrame) -> DataFrame:
 
 def _open_ends(orphans: DataFrame) -> DataFrame:
     """The orphans that need an override, with the people ``lost`` by the census of ``year``."""
-    later = orphans.selectExpr("area_code AS end_code", "last_year AS end_year")
-    leads_on = F.expr("base_code = end_code AND last_year < end_year")
-    return orphans.join(later, leads_on, "left_anti").selectExpr(
+    known = measure(orphans)
+    ends = known.narrowed(known.rows.selectExpr("area_code AS base_code", "last_year AS end_year"))
+    ended = ends.join_to(known.rows, ["base_code"], "left", spread_by=["area_code"])
+    return ended.where("(last_year < end_year) IS NOT TRUE").selectExpr(
         "area_code AS old_code",
         "area_name",
         "nvl(last_population, 0) AS lost",
@@ -119,9 +121,9 @@ def _nearest_jumps(gaps: DataFrame, gains: DataFrame) -> DataFrame:
     beside = numbered.where("NOT is_jump").selectExpr(
         *line, "area_code AS old_code", "explode(array(jump_no, jump_no + 1)) AS jump_no"
     )
-    return beside.join(numbered.where("is_jump"), [*line, "jump_no"]).select(
-        "old_code", "area_code", "year", "evidence"
-    )
+    jumps = measure(numbered.where("is_jump").select(*line, "jump_no", "area_code"))
+    paired = jumps.join_to(beside, [*line, "jump_no"], "inner", spread_by=["old_code"])
+    return paired.select("old_code", "area_code", "year", "evidence")
 
 
 def _named_together(gaps: DataFrame, notices: DataFrame, closure: Lookup) -> DataFrame:
