@@ -12,9 +12,14 @@ from tallyfold.runtime.concurrency import run_together
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.tables import EVENT_SCHEMA, SCHEMAS
 
+_BUCKET = "nvl(year div 5, 0) AS bucket"
+
 
 class EventStore:
-    """Each intake appends its new events and its undated notices in one commit."""
+    """Each intake appends its new events and its undated notices in one commit.
+
+    Events are kept in a folder for each five years, and an intake reads only those it adds to.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.intakes = VersionedFolder(spark, root)
@@ -26,8 +31,9 @@ class EventStore:
         events = parse_notices(notices)
         if earlier is not None:
             events = events.unionByName(earlier.select(*EVENT_COLUMNS))
+        stored = self.intakes.read_buckets("events", EVENT_SCHEMA, events.selectExpr(_BUCKET))
         intake = self.intakes.begin(appends=True, tag=tag)
-        self._write(events.subtract(self.events()), undated_notices(notices), intake.path)
+        self._write(events.subtract(stored), undated_notices(notices), intake.path)
         self.intakes.commit(intake)
 
     def events(self) -> DataFrame:
@@ -43,6 +49,7 @@ class EventStore:
         self.intakes.compact(partial(self._write, self.events(), self.quarantine()))
 
     def _write(self, events: DataFrame, undated: DataFrame, folder: str) -> None:
-        tables = {"events": events, "quarantine": undated}
-        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
-        run_together(self.intakes.spark, writes)
+        bucketed = events.selectExpr("*", _BUCKET).write.partitionBy("bucket")
+        writes = {"events": bucketed.parquet, "quarantine": undated.write.parquet}
+        actions = [partial(write, f"{folder}/{name}") for name, write in writes.items()]
+        run_together(self.intakes.spark, actions)

@@ -20,8 +20,6 @@ from tallyfold.sources.tables import read_folders
 
 log = logging.getLogger(__name__)
 
-COMMIT_MARKER = "_COMMITTED"
-
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -48,7 +46,7 @@ class VersionedFolder:
 
     def live(self) -> list[Version]:
         """The last full version and those appended since, oldest first."""
-        markers = files.glob(self.spark, self.root, f"*/{COMMIT_MARKER}")
+        markers = files.glob(self.spark, self.root, f"*/{files.COMMIT_MARKER}")
         versions = sorted(Version.at(marker.rsplit("/", 1)[0]) for marker in markers)
         full = [place for place, version in enumerate(versions) if not version.appends]
         return versions[max(full, default=0) :]
@@ -71,7 +69,7 @@ class VersionedFolder:
 
     def commit(self, version: Version) -> None:
         """Make a filled folder visible to readers."""
-        files.write_text(self.spark, f"{version.path}/{COMMIT_MARKER}", "")
+        files.write_text(self.spark, f"{version.path}/{files.COMMIT_MARKER}", "")
         log.info("committed %s", version.path)
 
     def compact(self, write: Callable[[str], None]) -> None:
@@ -89,3 +87,18 @@ class VersionedFolder:
         """The Parquet subfolder ``table`` of all live versions; empty before the first commit."""
         folders = [f"{version.path}/{table}" for version in self.live()]
         return read_folders(self.spark, folders, schema)
+
+    def read_buckets(self, table: str, schema: str, buckets: DataFrame) -> DataFrame:
+        """Of a ``table`` that is partitioned by ``bucket``, only the partitions in ``buckets``.
+
+        The files of the others are not even listed.
+        """
+        live = self.live()
+        wanted = {f"bucket={row.bucket}" for row in buckets.distinct().collect()} if live else ()
+        folders = [
+            folder
+            for version in live
+            for folder in files.glob(self.spark, f"{version.path}/{table}", "bucket=*")
+            if folder.rsplit("/", 1)[1] in wanted
+        ]
+        return read_folders(self.spark, folders, schema)

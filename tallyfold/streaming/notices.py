@@ -17,7 +17,11 @@ def follow_notices(
 ) -> StreamingQuery:
     """Add the new events in a stream of notices, continuing where an earlier run stopped."""
     return start_committing(
-        notices, store.intakes, lambda batch, tag: store.take_in(batch, tag=tag), interval
+        notices,
+        store.intakes,
+        lambda batch, tag: store.take_in(batch, tag=tag),
+        store.compact,
+        interval,
     )
 
 

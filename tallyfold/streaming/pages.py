@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import new_folder
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
     PAGE_KEY,
-    RECENCY,
+    decode_cells,
     newest_pages,
     validate_pages,
-    write_pages,
+    without_superseded,
 )
 from tallyfold.sources.tables import Tables
 from tallyfold.streaming.batches import BYTES_PER_BATCH, start_committing
 
+# The census grows by tabulation batches, so a bucket of so many has a bounded size.
+BATCHES_PER_BUCKET = 256
+_BUCKET = f"nvl(batch_id div {BATCHES_PER_BUCKET}, 0) AS bucket"
+
 
 class PageStore:
     """A table of current pages that is updated without being rewritten.
 
-    An upsert appends only the pages that are newer than the stored ones, which it learns from
-    their key columns alone. Readers take the newest page of each key.
+    An upsert appends only the pages that are newer than the stored ones, which it learns from the
+    key columns of the buckets it touches. Readers take the newest page of each key.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -33,22 +37,21 @@ class PageStore:
 
     def follow(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert a stream of landed pages, continuing where an earlier run stopped."""
-        return start_committing(pages, self.upserts, self.upsert, interval)
+        return start_committing(pages, self.upserts, self.upsert, self.compact, interval)
 
     def upsert(self, landed: DataFrame, tag: str = "run") -> None:
         """Take in landed pages: newer valid ones become current, invalid ones are quarantined."""
-        kept = newest_pages(validate_pages(landed), self._stored("reason IS NULL"))
+        rivals = self.upserts.read_buckets(
+            "pages/quarantined=false", DECODED_PAGE_SCHEMA, landed.selectExpr(_BUCKET)
+        )
         version = self.upserts.begin(appends=True, tag=tag)
-        write_pages(kept, f"{version.path}/pages")
+        _write(decode_cells(newest_pages(validate_pages(landed), rivals)), version.path)
         self.upserts.commit(version)
 
     def current(self) -> DataFrame:
         """The newest valid page at each position of each download, decoded."""
         valid = self._stored("reason IS NULL")
-        fetches = valid.select(*PAGE_KEY, *RECENCY)
-        place = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(*map(F.desc, RECENCY)))
-        superseded = measure(fetches.withColumn("place", place).where("place > 1"))
-        return superseded.join_to(valid, fetches.columns, "left_anti")
+        return without_superseded(valid) if self.upserts.latest() else valid
 
     def quarantine(self) -> DataFrame:
         """The rejected pages, with the reason and their body as it landed."""
@@ -56,18 +59,17 @@ class PageStore:
 
     def compact(self) -> None:
         """Rewrite the many small upserts as one table, without the superseded pages."""
-
-        def write(folder: str) -> None:
-            kept = self.current().unionByName(self.quarantine())
-            marked = kept.withColumn("quarantined", F.col("reason").isNotNull())
-            marked.write.parquet(f"{folder}/pages", partitionBy="quarantined")
-
-        self.upserts.compact(write)
+        self.upserts.compact(partial(_write, self.current().unionByName(self.quarantine())))
 
     def _stored(self, condition: str) -> DataFrame:
         return self.upserts.read("pages", DECODED_PAGE_SCHEMA).where(condition)
 
 
+def _write(pages: DataFrame, folder: str) -> None:
+    placed = pages.drop("quarantined").selectExpr("*", "reason IS NOT NULL AS quarantined", _BUCKET)
+    placed.write.parquet(f"{folder}/pages", partitionBy=["quarantined", "bucket"])
+
+
 def stream_page_ingest(
     spark: SparkSession,
     data_dir: str,

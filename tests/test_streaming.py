@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyfold.sinks.event_store import EventStore
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.tables import Tables
+from tallyfold.streaming import batches
 from tallyfold.streaming.notices import follow_notices
 from tallyfold.streaming.pages import PageStore
 from tests.support import bag, page, response, rows_of, write_census
@@ -65,6 +66,37 @@ def test_compacting_drops_superseded_pages_and_changes_no_result(spark, frame, t
     assert rows_of(store.quarantine(), "page_id") == bag((2,))
 
 
+def test_a_batch_reads_only_the_buckets_that_it_touches(spark, frame, tmp_path):
+    pages, events = PageStore(spark, f"{tmp_path}/pages"), EventStore(spark, f"{tmp_path}/events")
+
+    def take_in(batch, year):
+        notice = (None, None, None, str(year), "甲町(01301)が丙市(01203)に編入")
+        pages.upsert(frame("cube_pages", page(batch, response(), batch=batch)))
+        events.take_in(frame("boundary_notices", notice))
+
+    take_in(1, 1955)
+    earlier = {path: path.read_bytes() for path in tmp_path.rglob("bucket=*/*.parquet")}
+    assert len(earlier) == 2
+    for path in earlier:
+        path.write_bytes(b"Damaged on purpose, so that reading it would fail.")
+    for _ in range(2):
+        take_in(100_000, 2024)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert rows_of(pages.current(), "batch_id") == bag([1], [100_000])
+    assert rows_of(events.events(), "year") == bag([1955], [2024])
+
+
+def test_a_running_stream_compacts_its_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_LIVE_VERSIONS", 2)
+    for n in range(3):
+        data_dir = write_census(tmp_path / "data", cube_pages=[page(n, response(), start=n % 2)])
+    store = PageStore(spark, str(tmp_path / "store"))
+    store.follow(Tables(spark, data_dir).stream("cube_pages", ONE_FILE_PER_BATCH)).awaitTermination()
+    assert [version.appends for version in store.upserts.live()] == [False, True]
+    assert rows_of(store.current(), "page_id") == bag([1], [2])
+
+
 def test_events_are_stored_once_across_repeats_and_a_stop(spark, tmp_path, monkeypatch):
     data, store = tmp_path / "data", EventStore(spark, str(tmp_path / "store"))
 
