@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from tallyfold.census.families import FAMILIES, Family
@@ -10,6 +11,8 @@ from tallyfold.errors import InvalidInput
 from tallyfold.operators.panel import CONFIRMED, PRELIMINARY
 from tallyfold.sources.catalog import SourceTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Series:
@@ -40,15 +43,34 @@ class Series:
         """The mode to build in. Long tables already span the years, and have only one."""
         return requested if requested and self.tier == "municipal" else self.mode
 
+    def parts(self) -> dict[tuple[str, str], list[str]]:
+        """For each family and scope, the words that tell its dataset from the series' others."""
+        return {
+            (family, scope): [family] * (len(self.families) > 1) + [scope] * (len(self.scopes) > 1)
+            for family in self.families
+            for scope in self.scopes
+        }
+
     def family(self, name: str) -> Family:
         """A family as this series has it."""
         family = FAMILIES[name]
         axes = {code: axis for code, axis in family.axes.items() if code not in self.without_axes}
         return replace(family, axes=axes)
 
+    def uses(self, table: SourceTable) -> bool:
+        """Whether a table is meant for this series, even if its status is in doubt."""
+        if table.family not in self.families:
+            return False
+        if self.preliminary:
+            return table.tier == self.tier or table.data_status == PRELIMINARY
+        return table.tier == self.tier and table.data_status == CONFIRMED
+
     def sources(self, catalog: list[SourceTable], family: str) -> list[SourceTable]:
         """The tables that one family of this series is made from, confirmed ones first."""
         own = [table for table in catalog if table.family == family]
+        for table in own:
+            if table.data_status not in (CONFIRMED, PRELIMINARY):
+                log.error("table %s is left out: its status is %r", table.table_id, table.data_status)
         confirmed = [t for t in own if t.tier == self.tier and t.data_status == CONFIRMED]
         if not confirmed:
             raise InvalidInput(f"the catalog has no source table for {self.tier} {family}")

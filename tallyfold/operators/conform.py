@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.census.geography import NATION_CODE, NATION_LEVEL, NATION_NAME
+from tallyfold.errors import InvalidInput
 from tallyfold.facts import FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_current
 from tallyfold.functions.cells import is_counted_period, parse_count, period_year
 
+# The axes that decoded cells have a column for. Response pages may bring further ones.
 CATEGORY_AXES = ("tab", "cat01", "cat02", "cat03", "cat04", "cat05")
 
 CONFORMED = FactSpec(
@@ -26,18 +28,17 @@ CONFORMED = FactSpec(
 )
 
 
-def conform(
-    cells: DataFrame,
-    source_tables: DataFrame,
-    code_maps: DataFrame,
-    axes: Sequence[str] = CATEGORY_AXES,
-) -> DataFrame:
+def conform(cells: DataFrame, source_tables: DataFrame, code_maps: DataFrame) -> DataFrame:
     """Turn decoded cells into one row per table, area, common codes and year.
 
     Cells with an unmapped code (subtotals, rates, cross-classifications) and imputed twins are
     dropped before anything is shuffled. Identical cells count once and batches are added up.
     ``amount`` and ``members`` come out side by side; a key with only members has no row.
+
+    The axes are those of the code map. A table that is mapped on an axis for which its cells have no
+    ``<axis>_code`` column is refused.
     """
+    axes = _readable_axes(cells, code_maps)
     listed = cells.join(source_tables.select("table_id", "has_area_axis"), "table_id")
     placed = listed.where("area_code IS NOT NULL OR NOT has_area_axis")
     # As one struct, a cell is hashed and compared in one go rather than column by column.
@@ -73,19 +74,28 @@ def conform(
     )
 
 
-def _mapped_axes(code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One row per table, whose ``<axis>_axis`` holds the axis id if the table maps that axis.
+def mapped_axes(code_maps: DataFrame) -> dict[str, list[str]]:
+    """Each axis that the code maps mention, with the tables that are mapped on it."""
+    tables: dict[str, set[str]] = {}
+    for axis, table_id in code_maps.select("axis_id", "table_id").dropna().collect():
+        tables.setdefault(axis, set()).add(table_id)
+    return {axis: sorted(tables[axis]) for axis in sorted(tables)}
 
-    A table mapped on an axis that the cells lack gets no row: none of its cells could match.
-    """
-    return (
-        code_maps.groupBy("table_id")
-        .agg(F.collect_set("axis_id").alias("mapped"))
-        .where(F.size(F.array_except("mapped", F.lit(list(axes)))) == 0)
-        .selectExpr(
-            "table_id",
-            *[f"IF(array_contains(mapped, '{axis}'), '{axis}', NULL) {axis}_axis" for axis in axes],
-        )
+
+def _readable_axes(cells: DataFrame, code_maps: DataFrame) -> list[str]:
+    readable = []
+    for axis, tables in mapped_axes(code_maps).items():
+        if f"{axis}_code" in cells.columns:
+            readable.append(axis)
+        elif cell := cells.where(F.col("table_id").isin(tables)).first():
+            raise InvalidInput(f"table {cell.table_id} is mapped on {axis}, which its cells lack")
+    return readable or [CATEGORY_AXES[0]]
+
+
+def _axis_columns(code_maps: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """One row per table, whose ``<axis>_axis`` holds the axis id if the table maps that axis."""
+    return code_maps.groupBy("table_id").agg(
+        *[F.expr(f"IF(bool_or(axis_id = '{axis}'), '{axis}', NULL) {axis}_axis") for axis in axes]
     )
 
 
@@ -95,7 +105,7 @@ def _wanted_cells(cells: DataFrame, code_maps: DataFrame, axes: Sequence[str]) -
     All axes probe the same unfiltered code map, so Spark builds its hash table once.
     """
     meaning = (*CONFORMED.categories, "is_members")
-    rows = cells.where(is_counted_period()).join(_mapped_axes(code_maps, axes), "table_id")
+    rows = cells.where(is_counted_period()).join(_axis_columns(code_maps, axes), "table_id")
     for axis in axes:
         entries = code_maps.selectExpr(
             "table_id",

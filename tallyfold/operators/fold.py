@@ -43,9 +43,18 @@ def fold(facts: DataFrame, closure: Lookup, spec: FactSpec, base_year: int) -> D
     )
 
 
-def crosswalk(facts: DataFrame, closure: Lookup, spec: FactSpec, base_year: int) -> DataFrame:
-    """Keep every row on its own boundaries and add its ``base_code`` and ``base_name``."""
-    names = areas_in_year(facts, spec, base_year).selectExpr(
+def crosswalk(
+    facts: DataFrame,
+    closure: Lookup,
+    spec: FactSpec,
+    base_year: int,
+    named_by: DataFrame | None = None,
+) -> DataFrame:
+    """Keep every row on its own boundaries and add its ``base_code`` and ``base_name``.
+
+    The names are those of the base year in the facts, or in ``named_by`` if that is given.
+    """
+    names = areas_in_year(facts if named_by is None else named_by, spec, base_year).selectExpr(
         *spec.scope, "area_code AS base_code", "area_name AS base_name"
     )
     named = measure(names).join_to(

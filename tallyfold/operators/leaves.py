@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.census import geography
+from tallyfold.runtime.lookups import measure
 
 
 def find_leaves(nodes: DataFrame, source_tables: DataFrame) -> DataFrame:
@@ -43,5 +44,5 @@ def find_leaves(nodes: DataFrame, source_tables: DataFrame) -> DataFrame:
 
 def mark_leaves(editions: DataFrame, leaves: DataFrame) -> DataFrame:
     """Add ``is_leaf``: whether the row's area is a leaf of the row's own table."""
-    marks = leaves.selectExpr("table_id", "area_code", "true AS is_leaf")
-    return editions.join(marks, ["table_id", "area_code"], "left").fillna({"is_leaf": False})
+    marks = measure(leaves.selectExpr("table_id", "area_code", "true AS is_leaf"))
+    return marks.join_to(editions, ["table_id", "area_code"], "left").fillna({"is_leaf": False})

@@ -13,6 +13,7 @@ from tallyfold.facts import WITHIN_AREA, FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_nation
 from tallyfold.gates import Gate
 from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.workspace import checkpoint
 
 CONFIRMED = "confirmed"
 PRELIMINARY = "preliminary"
@@ -28,16 +29,6 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return Gate(rows, {"overlapping keys": repeated_keys(rows, key)}).require()
 
 
-def may_overlap(editions: DataFrame, categories: Sequence[str]) -> bool:
-    """Whether two source tables count the same categories in the same year.
-
-    If none do, no area can have two rows for one key. Finding that out shuffles only the code
-    lists, where :func:`require_unique` shuffles a key per row.
-    """
-    covered = editions.select(*categories, "year", "table_id").distinct()
-    return not repeated_keys(covered, [*categories, "year"]).isEmpty()
-
-
 def stack(parts: Sequence[DataFrame], key: Sequence[str] | None = None) -> DataFrame:
     """Put years, or sets of areas, below each other. With ``key``, refuse parts that overlap."""
     layouts = {frozenset(part.columns) for part in parts}
@@ -55,6 +46,7 @@ def append_preliminary(
     A preliminary table mixes all levels of areas. Only those already in the view are taken, so it
     keeps its level. Nothing is replaced: with ``key``, a row that is already confirmed is refused.
     """
+    confirmed = checkpoint(confirmed)
     known = preliminary.join(confirmed.select("area_code").distinct(), "area_code", "left_semi")
     parts = {CONFIRMED: confirmed, PRELIMINARY: known}
     return stack([rows.withColumn("data_status", F.lit(tag)) for tag, rows in parts.items()], key)

@@ -19,6 +19,7 @@ from tallyfold.operators.fold import crosswalk, fold
 from tallyfold.operators.labels import look_up
 from tallyfold.operators.rollup import ROLLUP_LEVELS, roll_up
 from tallyfold.operators.totals import add_remainder, restore_nation
+from tallyfold.plans.series.editions import Editions
 from tallyfold.runtime.lookups import Lookup
 from tallyfold.sources.catalog import SourceTable, from_tables
 
@@ -37,14 +38,14 @@ class Boundaries:
 
 
 def assemble(
-    editions: DataFrame,
+    stored: Editions,
     sources: Sequence[SourceTable],
     series: Series,
     mode: str,
     labels: DataFrame,
     boundaries: Boundaries | None,
 ) -> Gate:
-    """Build one family of ``series`` from the conformed ``editions`` of its ``sources``.
+    """Build one family of ``series`` from the ``stored`` editions of its ``sources``.
 
     Editions that overlap each other, or the preliminary count, are refused. The modes are:
 
@@ -58,10 +59,8 @@ def assemble(
     name = sources[0].family
     family = series.family(name)
     spec = family.spec
-    editions = editions.where(~F.col("area_code").isin(list(series.without_areas)))
-    # A long series is small enough to check in any case, derived rows included.
-    in_doubt = series.tier == "long" or panel.may_overlap(editions, spec.categories)
-    key = spec.grain if in_doubt else None
+    editions = stored.rows(sources).where(~F.col("area_code").isin(list(series.without_areas)))
+    key = spec.grain if _may_overlap(stored, sources, family) else None
 
     def facts(rows: DataFrame) -> DataFrame:
         return rows.withColumn("family", F.lit(name)).select(*spec.columns, "is_current")
@@ -80,7 +79,7 @@ def assemble(
     if series.preliminary:
         rows = panel.append_preliminary(rows, facts(editions.where(~is_final)), key)
     if mode == "crosswalk":
-        rows = crosswalk(rows, boundaries.closure, spec, boundaries.year)
+        rows = crosswalk(rows, boundaries.closure, spec, boundaries.year, named_by=confirmed)
     return replace(view, rows=present(rows, family, series.class_scheme or name, labels))
 
 
@@ -116,6 +115,22 @@ def with_unknown(editions: DataFrame, sources: Sequence[SourceTable], family: Fa
     return editions
 
 
+def _may_overlap(stored: Editions, sources: Sequence[SourceTable], family: Family) -> bool:
+    """Whether the same codes and year are printed or derived more than once.
+
+    If not, no area can have two rows for one key, and the rows need not be shuffled to find out.
+    """
+    counted = []
+    for table in sources:
+        printed = stored.stored[table.table_id].coverage
+        counted += printed
+        if family.unknown and table.derive_unknown:
+            totals = (codes for codes in printed if codes["class_code"] == family.unknown.total)
+            counted += [codes | {"class_code": family.unknown.code} for codes in totals]
+    keys = {tuple(codes[column] for column in (*family.axes, "year")) for codes in counted}
+    return len(keys) < len(counted)
+
+
 def _in_mode(
     facts: DataFrame, spec: FactSpec, mode: str, labels: DataFrame, boundaries: Boundaries | None
 ) -> Gate:

@@ -92,6 +92,11 @@ def build_series(
     }
 
 
+def dataset_root(out_dir: str, *words: str) -> str:
+    """The folder of a dataset's versions, from its series' name and what sets it apart in that."""
+    return f"{out_dir}/datasets/{'-'.join(words)}"
+
+
 def list_datasets(built: Mapping[str, Gate]) -> Gate:
     """The size, span and checksum of each series in the result of :func:`build_series`."""
     figures = [
@@ -175,9 +180,9 @@ class _Build:
         if all(VersionedFolder(spark, root).ends_with(tag) for root in roots):
             whole = Gate(stack([open_dataset(spark, root).rows() for root in roots]))
         else:
-            rows, labels = self.editions.rows(target.sources), self.tables.lookup("code_labels")
+            labels = self.tables.lookup("code_labels")
             draft = assemble(
-                rows, target.sources, target.series, target.mode, labels, self.boundaries
+                self.editions, target.sources, target.series, target.mode, labels, self.boundaries
             )
             parts = [partial(self._publish, target, draft, scope) for scope in target.series.scopes]
             whole = _as_one(run_together(spark, parts))
@@ -194,21 +199,18 @@ class _Build:
             self._root(target, scope),
             Attribution.combine(self.editions.credits(target.sources), target.series.title),
             attributes=attributes,
+            credits=self.editions.descriptions(target.sources),
             tag=self._tag(target),
         )
 
     def _root(self, target: _Target, scope: str) -> str:
         """The dataset's folder. It spells out any unusual choice, so variants replace nothing."""
-        words = [target.name]
-        if len(target.series.families) > 1:
-            words.append(target.family)
-        if len(target.series.scopes) > 1:
-            words.append(scope)
+        words = [target.name, *target.series.parts()[target.family, scope]]
         if target.mode != target.series.mode:
             words.append(target.mode)
         if target.mode in MERGER_MODES and self.boundaries.year != BASE_YEAR:
             words.append(str(self.boundaries.year))
-        return f"{self.out_dir}/datasets/{'-'.join(words)}"
+        return dataset_root(self.out_dir, *words)
 
     def _tag(self, target: _Target) -> str:
         """Marks a version as made by this build from these very loads of its sources."""

@@ -8,13 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyfold.census.families import FAMILIES
-from tallyfold.operators.conform import CATEGORY_AXES, conform
+from tallyfold.operators.conform import CATEGORY_AXES, conform, mapped_axes
 from tallyfold.operators.leaves import find_leaves
 from tallyfold.plans.ingest.downloads import download_folder
-from tallyfold.runtime.workspace import collect_metadata
+from tallyfold.runtime.workspace import write_table
 from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sources import cubes
-from tallyfold.sources.catalog import Attribution, SourceTable, from_tables
+from tallyfold.sources.catalog import (
+    Attribution,
+    SourceTable,
+    distinct_credits,
+    from_tables,
+    table_attributions,
+)
 from tallyfold.sources.tables import Tables
 
 
@@ -30,7 +36,7 @@ class Delivery:
         return conform(
             self._cells().where(from_tables(self.sources)),
             self.tables.lookup("source_tables"),
-            self.tables.lookup("code_maps"),
+            self._code_maps(),
         )
 
     def leaves(self) -> DataFrame:
@@ -38,9 +44,12 @@ class Delivery:
         nodes = self._nodes().where(from_tables(self.sources))
         return find_leaves(nodes, self.tables.lookup("source_tables"))
 
-    def credits(self) -> dict[str, list[Attribution]]:
-        """Whom to credit for each table."""
-        return {table.table_id: [table.attribution] for table in self.sources}
+    def credits(self, folder: str | None = None) -> dict[str, Attribution]:
+        """Whom to credit for each table. Descriptions from landed pages are kept in ``folder``."""
+        return {table.table_id: table.attribution for table in self.sources}
+
+    def _code_maps(self) -> DataFrame:
+        return self.tables.lookup("code_maps").where(from_tables(self.sources))
 
     def _cells(self) -> DataFrame:
         return self.tables.read("cube_cells")
@@ -56,17 +65,14 @@ class PageDelivery(Delivery):
     pages: DataFrame
     headers: DataFrame
 
-    def credits(self) -> dict[str, list[Attribution]]:
+    def credits(self, folder: str | None = None) -> dict[str, Attribution]:
         """Each distinct description on a table's pages, or the catalog's if none has landed."""
-        described = cubes.describe_sources(self.headers)
-        distinct = described.select("table_id", "title", "provider", "citation").distinct()
-        landed: dict[str, list[Attribution]] = {}
-        for row in sorted(collect_metadata(distinct, "different table descriptions")):
-            landed.setdefault(row.table_id, []).append(Attribution(*row))
-        return super().credits() | landed
+        landed = distinct_credits(cubes.describe_sources(self.headers))
+        return super().credits() | table_attributions(write_table(landed, folder) if folder else landed)
 
     def _cells(self) -> DataFrame:
-        axes = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)
+        usual = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)
+        axes = list(dict.fromkeys([*usual, *mapped_axes(self._code_maps())]))
         cells = cubes.tidy_cells(self.pages, self.headers, axes, named=[cubes.AREA_AXIS])
         return cells.drop("page_id", "cell_no")
 

@@ -6,9 +6,10 @@ FROM (
     WHERE tier = 'municipal' AND area_code NOT LIKE '%000'
     UNION ALL
     FROM completed_editions
-    WHERE area_code LIKE '%000' AND tier = CASE
-        WHEN family = 'daynight' THEN 'municipal'
-        WHEN family IN ('population', 'age3class') AND area_code = '00000' THEN 'municipal'
-        ELSE 'long'
-    END
+    WHERE area_code LIKE '%000'
+    QUALIFY count(DISTINCT tier) OVER (PARTITION BY family, year, area_code = '00000') = 1
+        OR tier = CASE
+            WHEN family IN ('population', 'age3class') AND area_code = '00000' THEN 'municipal'
+            ELSE 'long'
+        END
 )

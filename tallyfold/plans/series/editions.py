@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.conform import conform
+from tallyfold.operators.conform import CONFORMED, conform
 from tallyfold.operators.leaves import mark_leaves
 from tallyfold.operators.panel import stack
-from tallyfold.plans.series.deliveries import Delivery, group_by_form, receive
+from tallyfold.plans.ingest.downloads import download_folder
+from tallyfold.plans.series.deliveries import Delivery, group_by_form, lands_as_pages, receive
 from tallyfold.runtime import files
 from tallyfold.runtime.concurrency import run_together
+from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.versions import VersionedFolder
-from tallyfold.sources.catalog import Attribution, SourceTable, from_tables
+from tallyfold.sources.catalog import CREDIT_SCHEMA, Attribution, SourceTable, from_tables
 from tallyfold.sources.tables import Tables, read_folders
 
 _SCHEMA = """
     table_id string, area_code string, area_name string, area_level tinyint, sex_code string,
     nationality_code string, class_code string, year smallint, amount bigint, members bigint,
     is_current boolean, is_leaf boolean"""
-_CREDITS = "credits.json"
+_MANIFEST = "editions.json"
 
 
 def conform_editions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +39,20 @@ def conform_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredEdition:
-    """Where a source table's conformed rows lie, and whom to credit for them."""
+    """A source table's conformed rows.
+
+    Attributes:
+        folder: The load that has them.
+        coverage: The combinations of common codes and year that occur, however many areas there are.
+        recipe: A hash of the table's rows in the catalog and the code maps when it was conformed.
+        download_load: The latest load of the download store at that time.
+    """
 
     folder: str
-    credits: list[Attribution]
+    attribution: Attribution
+    coverage: list[dict]
+    recipe: str
+    download_load: int
 
 
 @dataclass(frozen=True)
@@ -68,7 +81,15 @@ class Editions:
 
     def credits(self, sources: Sequence[SourceTable]) -> list[Attribution]:
         """The attributions of these tables, in their order."""
-        return [credit for table in sources for credit in self.stored[table.table_id].credits]
+        return [self.stored[table.table_id].attribution for table in sources]
+
+    def descriptions(self, sources: Sequence[SourceTable]) -> DataFrame | None:
+        """Every description of these tables on their landed pages, if any arrives as pages."""
+        parts = [
+            read_folders(self.spark, [f"{folder}/credits"], CREDIT_SCHEMA).where(from_tables(own))
+            for folder, own in self.folders(list(filter(lands_as_pages, sources))).items()
+        ]
+        return stack(parts) if parts else None
 
 
 def load_editions(
@@ -76,29 +97,72 @@ def load_editions(
 ) -> Editions:
     """Conform and store those of ``sources`` that ``out_dir`` lacks, or all on a ``refresh``.
 
-    However many tables are asked for, the cells are scanned once and the pages parsed once.
+    A stored table is also conformed again if its catalog row or its code map has changed, or if the
+    download store has taken in pages for it since. However many tables are asked for, the cells are
+    scanned once and the pages parsed once.
     """
     loads = VersionedFolder(tables.spark, f"{out_dir}/sources/editions")
-    present = {} if refresh else _stored_editions(loads)
-    missing = [table for table in sources if table.table_id not in present]
+    downloads = DownloadStore(tables.spark, download_folder(out_dir))
+    recipes = _recipes(tables)
+    stored = {} if refresh else _stored_editions(loads)
+    last_load = downloads.last_load()
+    behind = any(edition.download_load < last_load for edition in stored.values())
+    last_loads = downloads.last_loads() if behind else {}
+    current = {
+        table_id
+        for table_id, edition in stored.items()
+        if edition.recipe == recipes.get(table_id)
+        and edition.download_load >= last_loads.get(table_id, 0)
+    }
 
     def load(group: Sequence[SourceTable]) -> None:
-        _store(receive(tables, group, out_dir, refresh=refresh), loads)
+        delivery = receive(tables, group, out_dir, refresh=refresh)
+        _store(delivery, loads, recipes, downloads.last_load())
 
-    run_together(tables.spark, [partial(load, group) for group in group_by_form(missing)])
+    outdated = [table for table in sources if table.table_id not in current]
+    run_together(tables.spark, [partial(load, group) for group in group_by_form(outdated)])
     return Editions(tables.spark, _stored_editions(loads))
 
 
-def _store(delivery: Delivery, loads: VersionedFolder) -> None:
-    rows = delivery.conformed()
-    if any(table.tier == "municipal" for table in delivery.sources):
-        rows = mark_leaves(rows, delivery.leaves())
-    writer = rows.withColumn("shelf", _shelf_of_row(delivery.sources)).write.partitionBy("shelf")
-    load = loads.begin(appends=True)
-    write_rows = partial(writer.parquet, f"{load.path}/rows")
-    credits, _ = run_together(loads.spark, [delivery.credits, write_rows])
-    text = json.dumps(credits, default=asdict, ensure_ascii=False)
-    files.write_text(loads.spark, f"{load.path}/{_CREDITS}", text)
+def _recipes(tables: Tables) -> dict[str, str]:
+    """For each table, a hash of the settings by which it is read. They do not grow with the data."""
+    settings: dict[str, list[str]] = {}
+    for name in ("source_tables", "code_maps"):
+        for row in tables.read(name).collect():
+            settings.setdefault(row.table_id, []).append(json.dumps(row))
+    return {
+        table_id: hashlib.sha256("\n".join(sorted(rows)).encode()).hexdigest()
+        for table_id, rows in settings.items()
+    }
+
+
+def _store(
+    delivery: Delivery, loads: VersionedFolder, recipes: dict[str, str], download_load: int
+) -> None:
+    load, written = loads.begin(appends=True), Observation()
+
+    def write_rows() -> None:
+        rows = delivery.conformed()
+        if any(table.tier == "municipal" for table in delivery.sources):
+            rows = mark_leaves(rows, delivery.leaves())
+        codes = F.to_json(F.collect_set(F.struct(*CONFORMED.cell_key)))
+        rows = rows.observe(written, codes.alias("covered"))
+        shelved = rows.withColumn("shelf", _shelf_of_row(delivery.sources))
+        shelved.write.parquet(f"{load.path}/rows", partitionBy="shelf")
+
+    write_credits = partial(delivery.credits, f"{load.path}/credits")
+    credits, _ = run_together(loads.spark, [write_credits, write_rows])
+    covered = json.loads(written.get["covered"])
+    manifest = {
+        table_id: {
+            "attribution": asdict(attribution),
+            "coverage": [codes for codes in covered if codes["table_id"] == table_id],
+            "recipe": recipes[table_id],
+            "download_load": download_load,
+        }
+        for table_id, attribution in credits.items()
+    }
+    files.write_text(loads.spark, f"{load.path}/{_MANIFEST}", json.dumps(manifest))
     loads.commit(load)
 
 
@@ -106,9 +170,10 @@ def _stored_editions(loads: VersionedFolder) -> dict[str, StoredEdition]:
     """Each table as of the latest load that has it."""
     stored = {}
     for load in loads.live():
-        credits = json.loads(files.read_text(loads.spark, f"{load.path}/{_CREDITS}"))
-        for table_id, entries in credits.items():
-            stored[table_id] = StoredEdition(load.path, [Attribution(**entry) for entry in entries])
+        for manifest in files.glob(loads.spark, load.path, _MANIFEST):
+            for table_id, entry in json.loads(files.read_text(loads.spark, manifest)).items():
+                attribution = Attribution(**entry.pop("attribution"))
+                stored[table_id] = StoredEdition(load.path, attribution, **entry)
     return stored
 
 

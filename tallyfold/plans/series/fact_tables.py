@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.census.families import FAMILIES
-from tallyfold.functions.areas import is_municipal, is_nation, is_prefecture
-from tallyfold.operators.panel import CONFIRMED, PRELIMINARY, stack
+from tallyfold.functions.areas import is_municipal, is_nation
+from tallyfold.operators.panel import stack
 from tallyfold.plans.geography.areas import read_event_table
 from tallyfold.plans.series.assembly import with_nation, with_unknown
 from tallyfold.plans.series.editions import Editions, load_editions
 from tallyfold.runtime.concurrency import run_together
 from tallyfold.runtime.workspace import new_folder
+from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import SourceTable, from_tables, read_catalog
 from tallyfold.sources.tables import SCHEMAS, Tables, fact_table_of
 
@@ -28,15 +29,19 @@ def edition_facts(
     facts_dir: str | None = None,
     refresh: bool = False,
 ) -> DataFrame:
-    """Write the facts of all source tables to a new data folder, and return them as read back.
+    """Write the facts of all source tables to a data folder, and return them as read back.
 
-    The merger events and code lists are copied along, so ``facts_dir`` can be the ``data_dir`` of
-    any job on the fact tables. Batches are already added up, into batch 0. The conformed editions
-    in ``out_dir`` are reused.
+    The merger events, catalog and code lists are copied along, so ``facts_dir`` can be the
+    ``data_dir`` of any job on the fact tables. All tables are committed together as a new version
+    of it, so a stopped run changes nothing. Batches are already added up, into batch 0. The
+    conformed editions in ``out_dir`` are reused.
     """
     tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "build")
-    target = Tables(spark, facts_dir or new_folder(spark, "facts"))
-    catalog = [t for t in read_catalog(tables.read("source_tables")) if t.family in FAMILIES]
+    versions = VersionedFolder(spark, facts_dir or new_folder(spark, "facts"))
+    version = versions.begin()
+    target = Tables(spark, version.path)
+    listed = read_catalog(tables.read("source_tables"))
+    catalog = [t for t in listed if t.family in FAMILIES and t.tier in ("municipal", "long")]
     editions = load_editions(tables, out_dir, catalog, refresh=refresh)
     by_family: dict[str, list[SourceTable]] = {}
     for table in catalog:
@@ -44,7 +49,7 @@ def edition_facts(
     facts = stack([_family_facts(editions, sources) for sources in by_family.values()]).selectExpr(
         "*", "amount AS persons", "amount AS households", "members AS household_members"
     )
-    contents = {"code_labels": tables.read("code_labels")}
+    contents = {name: tables.read(name) for name in ("code_labels", "source_tables")}
     for name in ("merger_events", "event_overrides"):
         contents[name] = read_event_table(tables, name)
     for name in ("person_facts", "household_facts"):
@@ -52,29 +57,31 @@ def edition_facts(
         contents[name] = facts.where(own).select(StructType.fromDDL(SCHEMAS[name]).names)
     writes = [partial(rows.write.parquet, target.path(name)) for name, rows in contents.items()]
     run_together(spark, writes)
+    versions.commit(version)
     return target.facts()
 
 
 def _family_facts(editions: Editions, sources: list[SourceTable]) -> DataFrame:
-    """One family's leaf areas, with its prefectures and nation from the long series if it has one.
+    """One family's leaf areas, with the prefectures and the nation of every year that has them.
 
-    Where editions have their nation restored, that one is taken: the leaves must add up to it.
+    Where the long series and a municipal edition both have a year, the long series is taken. Only
+    editions that may have their nation restored keep that one: the leaves must add up to it. Rows
+    carry the status of their table, so that an unknown one shows in the provenance check.
     """
     name = sources[0].family
     family = FAMILIES[name]
     municipal = [table for table in sources if table.tier == "municipal"]
-    prefectural = [table for table in sources if table.tier == "long"] or municipal
-    national = municipal if family.may_lack_nation and municipal else prefectural
-    below_nation = editions.rows(sources).where(
-        F.when(is_municipal(), F.col("is_leaf")).when(is_prefecture(), from_tables(prefectural))
-    )
-    nation = with_nation(editions.rows(national), national, family).where(is_nation())
-    rows = stack([below_nation, nation])
-    preliminary = from_tables([table for table in sources if table.data_status == PRELIMINARY])
-    return with_unknown(rows, sources, family).withColumns(
+    long = [table for table in sources if table.tier == "long"]
+    rows = stack([with_nation(editions.rows(own), own, family) for own in (municipal, long) if own])
+    preferred = from_tables(municipal) == (is_nation() & F.lit(family.may_lack_nation))
+    is_best = preferred == F.bool_or(preferred).over(Window.partitionBy(is_nation(), "year"))
+    above_towns = rows.where(~is_municipal()).withColumn("best", is_best).where("best").drop("best")
+    towns = editions.rows(sources).where(is_municipal() & F.col("is_leaf"))
+    statuses = [F.when(from_tables([table]), table.data_status) for table in sources]
+    return with_unknown(stack([towns, above_towns]), sources, family).withColumns(
         {
             "family": F.lit(name),
             "batch_id": F.lit(0).cast("bigint"),
-            "data_status": F.when(preliminary, PRELIMINARY).otherwise(CONFIRMED),
+            "data_status": F.coalesce(*statuses).cast("string"),
         }
     )

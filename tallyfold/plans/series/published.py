@@ -7,11 +7,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.gates import Gate
 from tallyfold.plans.series.build import build_series
 
+# Jobs that build a series in another mode than its own.
+VARIANTS = {
+    "population_crosswalk_series": ("population_series_publish", "crosswalk"),
+    "population_grid_series": ("population_series_publish", "grid"),
+}
 
-def _publish(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    return build_series(spark, data_dir, [name], out_dir)[name].report()
+
+def series_gate(job: str, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Gate:
+    """The series that one of the jobs here publishes, with whatever held it back."""
+    name, mode = VARIANTS.get(job, (job, None))
+    return build_series(spark, data_dir, [name], out_dir, mode=mode)[name]
+
+
+def _publish(job: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    return series_gate(job, spark, data_dir, out_dir).report()
 
 
 def population_series_publish(
@@ -21,6 +34,20 @@ def population_series_publish(
     return _publish("population_series_publish", spark, data_dir, out_dir)
 
 
+def population_crosswalk_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each town's population as counted, with the present town that it belongs to."""
+    return _publish("population_crosswalk_series", spark, data_dir, out_dir)
+
+
+def population_grid_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Population for every area, confirmed year and sex, gaps as nulls, then the preliminary count."""
+    return _publish("population_grid_series", spark, data_dir, out_dir)
+
+
 def population_raw_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -51,6 +51,16 @@ class DownloadStore:
         downloads.withColumn("load", number).write.parquet(f"{load.path}/downloads")
         self._loads.commit(load)
 
+    def last_load(self) -> int:
+        """The number of the latest load, or 0 before the first."""
+        latest = self._loads.latest()
+        return latest.number if latest else 0
+
+    def last_loads(self) -> dict[str, int]:
+        """For each table, the latest load that brought or replaced one of its downloads."""
+        downloads = self._loads.read("downloads", _DOWNLOAD_SCHEMA)
+        return dict(downloads.groupBy("table_id").agg(F.max("load")).collect())
+
     def report(self) -> DataFrame:
         """Per download: pages landed, rejected and current, cells, and whether none is missing."""
         return self._downloads().select(*DOWNLOAD_KEY, *_COUNTS, "complete")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,11 +62,13 @@ def write_dataset(
     *,
     with_csv: bool = True,
     attributes: Mapping[str, object] | None = None,
+    credits: DataFrame | None = None,
 ) -> Dataset:
     """Write ``rows`` to a new folder, each file sorted by area and year, without auditing them.
 
     The CSV is made from the Parquet, so the rows are computed once and both formats agree.
-    ``attributes`` are extra entries for the sidecar.
+    ``attributes`` are extra entries for the sidecar, and ``credits`` is a table of the sources'
+    descriptions to keep beside it.
     """
     dataset = Dataset(rows.sparkSession, folder, rows.schema)
     footer = {_FOOTER_KEY: asdict(attribution)}
@@ -75,6 +77,8 @@ def write_dataset(
     ordered.withMetadata(rows.columns[0], footer).write.parquet(f"{folder}/parquet")
     if with_csv:
         dataset.rows().write.csv(f"{folder}/csv", **CSV_DIALECT)
+    if credits is not None:
+        credits.write.parquet(f"{folder}/credits")
     sidecar = {**asdict(attribution), **(attributes or {}), "schema": rows.schema.jsonValue()}
     text = json.dumps(sidecar, ensure_ascii=False, indent=2)
     files.write_text(dataset.spark, f"{folder}/{SIDECAR}", text)
@@ -87,6 +91,7 @@ def publish(
     attribution: Attribution,
     *,
     attributes: Mapping[str, object] | None = None,
+    credits: DataFrame | None = None,
     tag: str = "run",
 ) -> Gate:
     """Write a new version of the dataset at ``root``, audit the files, and only then release it.
@@ -99,23 +104,48 @@ def publish(
     """
     versions = VersionedFolder(draft.rows.sparkSession, root)
     version = versions.begin(tag=tag)
-    dataset = write_dataset(draft.rows, version.path, attribution, attributes=attributes)
-    uncited = [name for name in FORMATS if not is_cited(dataset.citation(name))]
-    if uncited:
-        raise CheckFailed(f"{root} is not published: no citation in its {' and '.join(uncited)}")
+    dataset = write_dataset(
+        draft.rows, version.path, attribution, attributes=attributes, credits=credits
+    )
+    _require_citations(dataset)
     written = replace(draft, rows=dataset.rows())
     if not written.errors:
         versions.commit(version)
     return written
 
 
+def copy_dataset(dataset: Dataset, folder: str) -> Dataset:
+    """Write a dataset again in a new folder, with all that describes it, and audit the copy."""
+    spark, credits = dataset.spark, f"{dataset.folder}/credits"
+    sidecar = _read_sidecar(spark, dataset.folder)
+    copy = write_dataset(
+        dataset.rows(),
+        folder,
+        Attribution(*(sidecar[field.name] for field in fields(Attribution))),
+        attributes=sidecar,
+        credits=spark.read.parquet(credits) if files.exists(spark, credits) else None,
+    )
+    _require_citations(copy)
+    return copy
+
+
 def open_dataset(spark: SparkSession, root: str) -> Dataset:
     """The released version of the dataset at ``root``."""
     version = VersionedFolder(spark, root).latest()
     if version is None:
         raise InvalidInput(f"nothing is published at {root}")
-    schema = StructType.fromJson(_read_sidecar(spark, version.path)["schema"])
-    return Dataset(spark, version.path, schema)
+    return dataset_at(spark, version.path)
+
+
+def dataset_at(spark: SparkSession, folder: str) -> Dataset:
+    """The dataset that was written to ``folder``."""
+    return Dataset(spark, folder, StructType.fromJson(_read_sidecar(spark, folder)["schema"]))
+
+
+def _require_citations(dataset: Dataset) -> None:
+    uncited = " and ".join(name for name in FORMATS if not is_cited(dataset.citation(name)))
+    if uncited:
+        raise CheckFailed(f"{dataset.folder} is not published: no citation in its {uncited}")
 
 
 def _read_sidecar(spark: SparkSession, folder: str) -> dict:

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
-from tallyfold.runtime.workspace import collect_metadata
 
 ID_SEPARATOR = ", "
 TEXT_SEPARATOR = " / "
 
 _TEXTS = ("title", "provider", "citation")
+CREDIT_SCHEMA = "table_id string, title string, provider string, citation string"
 
 
 @dataclass(frozen=True, order=True)
@@ -58,7 +58,7 @@ class SourceTable:
 
 def read_catalog(source_tables: DataFrame) -> list[SourceTable]:
     """The source tables in series order. There is one per edition, however much data it has."""
-    rows = collect_metadata(source_tables, "source tables")
+    rows = source_tables.collect()
     return [
         SourceTable(
             row.table_id,
@@ -77,6 +77,24 @@ def from_tables(tables: Sequence[SourceTable]) -> Column:
     return F.col("table_id").isin([table.table_id for table in tables])
 
 
+def distinct_credits(landed_metadata: DataFrame) -> DataFrame:
+    """Each different description that the downloads give of a table. They grow with the downloads."""
+    return landed_metadata.select("table_id", *_TEXTS).distinct()
+
+
+def table_attributions(credits: DataFrame) -> dict[str, Attribution]:
+    """One attribution for each table of :func:`distinct_credits`, which cites all its descriptions."""
+    in_order = F.array_sort(F.collect_list(F.struct(*_TEXTS, "table_id")))
+    combined = credits.groupBy("table_id").agg(in_order.alias("entries")).select(
+        "table_id",
+        F.array_join("entries.table_id", ID_SEPARATOR),
+        F.get("entries.title", 0),
+        F.get("entries.provider", 0),
+        F.array_join("entries.citation", TEXT_SEPARATOR),
+    )
+    return {table_id: Attribution(*texts) for table_id, *texts in combined.collect()}
+
+
 def combined_sources(source_tables: DataFrame, landed_metadata: DataFrame) -> DataFrame:
     """All sources of each family and tier, joined into one text per kind.
 

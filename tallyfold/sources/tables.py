@@ -98,8 +98,12 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies: in the folder itself, or else in its latest committed version."""
+        path = f"{self.folder}/{name}.parquet"
+        if files.exists(self.spark, path):
+            return path
+        markers = files.glob(self.spark, self.folder, f"*/{files.COMMIT_MARKER}")
+        return markers[-1].removesuffix(files.COMMIT_MARKER) + f"{name}.parquet" if markers else path
 
     def read(self, name: str) -> DataFrame:
         """A table as a batch."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.errors import InvalidInput
 from tallyfold.facts import FactSpec
 from tallyfold.operators.conform import conform
 from tallyfold.operators.labels import with_age_band
@@ -58,11 +60,15 @@ def test_only_mapped_and_counted_cells_are_kept(frame):
         cell("100", time_code=None),
         cell("100", area_code=None),
         cell("100", table_id="unmapped"),
-        cell("100", table_id="needs more"),
     )
     assert rows_of(result) == bag(("T", "01201", "town", 4, "0", "1", "110", 2020, 10, None, True))
 
 
+def test_a_table_mapped_on_an_axis_that_its_cells_lack_is_refused_by_name(frame):
+    with pytest.raises(InvalidInput, match="table needs more is mapped on cat09"):
+        conformed(frame, cell("100", table_id="needs more"))
+
+
 def test_copies_count_once_but_batches_revisions_and_merged_codes_add_up(frame):
     result = conformed(
         frame,

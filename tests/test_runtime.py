@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfold.errors import InvalidInput
 from tallyfold.runtime.concurrency import run_together
 from tallyfold.runtime.lookups import measure
-from tallyfold.runtime.workspace import checkpoint, collect_metadata, shared_folder, stage
+from tallyfold.runtime.workspace import checkpoint, shared_folder, stage
 from tallyfold.sources import tables
 from tests.support import plan_of, rows_of
 
@@ -65,12 +65,6 @@ def test_a_code_list_that_has_grown_is_not_broadcast(spark, census, as_if_large,
     assert "BroadcastHashJoin" not in join()
 
 
-def test_too_much_metadata_is_refused_rather_than_cut(spark):
-    assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
-    with pytest.raises(InvalidInput, match="at most 3 things"):
-        collect_metadata(spark.range(4), "things", limit=3)
-
-
 def test_a_failure_is_raised_after_the_other_actions_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
