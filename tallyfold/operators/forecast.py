@@ -24,13 +24,16 @@ PRIOR_WEIGHTS = (0.0, 0.0, 1.0, 0.0)
 PRIOR_STRENGTH = 0.01
 
 
-def estimate_next(series: DataFrame, last_year: int) -> DataFrame:
+def estimate_next(
+    series: DataFrame, last_year: int, max_growth: float = MAX_NATURAL_GROWTH
+) -> DataFrame:
     """The ``estimate`` one census after ``last_year``, for each area that had people then.
 
     ``series`` has one ``amount`` per ``area_code`` and ``year``, on constant boundaries. Years
-    after ``last_year`` are not looked at.
+    after ``last_year`` are not looked at. A period whose log growth, up or down, is beyond
+    ``max_growth`` is neither learnt from nor carried forward; pass infinity to use them all.
     """
-    examples = growth_features(series.where(F.col("year") <= last_year))
+    examples = growth_features(series.where(F.col("year") <= last_year), max_growth)
     weights = fit_weights(examples)
     growth = sum(F.col(feature) * weight for feature, weight in zip(FEATURES, weights))
     return examples.where(F.col("year") == last_year).select(
@@ -38,7 +41,7 @@ def estimate_next(series: DataFrame, last_year: int) -> DataFrame:
     )
 
 
-def growth_features(series: DataFrame) -> DataFrame:
+def growth_features(series: DataFrame, max_growth: float = MAX_NATURAL_GROWTH) -> DataFrame:
     """For each count, what was known of the area's growth by then, and the ``next_growth``."""
     past = Window.partitionBy("area_code").orderBy("year")
     periods = (F.col("year") - F.lag("year").over(past)) / CENSUS_INTERVAL
@@ -47,7 +50,7 @@ def growth_features(series: DataFrame) -> DataFrame:
     recent = F.coalesce(F.avg("growth").over(past.rowsBetween(1 - RECENT_PERIODS, 0)), lifelong)
     return (
         series.where("amount > 0")
-        .withColumn("growth", F.when(F.abs(observed) <= MAX_NATURAL_GROWTH, observed))
+        .withColumn("growth", F.when(F.abs(observed) <= max_growth, observed))
         .withColumns(
             {
                 "constant": F.lit(1.0),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.census.geography import BASE_YEAR, PREVIOUS_BASE_YEAR
+from tallyfold.errors import InvalidInput
 from tallyfold.operators import mergers
 from tallyfold.operators.leaves import find_leaves
 from tallyfold.runtime import files
@@ -22,11 +23,16 @@ def leaf_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_event_table(tables: Tables, name: str) -> DataFrame:
-    """``merger_events`` or ``event_overrides``; from ``<name>.csv`` if they are kept by hand."""
+    """``merger_events`` or ``event_overrides``; from ``<name>.csv`` if they are kept by hand.
+
+    A folder that has them in both forms is refused, since neither may silently hide the other.
+    """
     by_hand = f"{tables.folder}/{name}.csv"
-    if files.exists(tables.spark, by_hand):
-        return read_events(tables.spark, by_hand)
-    return tables.read(name)
+    if not files.exists(tables.spark, by_hand):
+        return tables.read(name)
+    if files.exists(tables.spark, tables.path(name)):
+        raise InvalidInput(f"keep either {by_hand} or {tables.path(name)}, not both")
+    return read_events(tables.spark, by_hand)
 
 
 def effective_events(spark: SparkSession, data_dir: str) -> DataFrame:

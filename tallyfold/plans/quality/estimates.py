@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.census.geography import BASE_YEAR, CENSUS_INTERVAL
-from tallyfold.operators.forecast import estimate_next
+from tallyfold.operators.forecast import MAX_NATURAL_GROWTH, estimate_next
 from tallyfold.operators.indicators import AREA_YEAR, totals
 from tallyfold.plans.indicators.inputs import towns
 from tallyfold.runtime.workspace import checkpoint
 
 
 def population_estimate(
-    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    base_year: int = BASE_YEAR,
+    max_growth: float = MAX_NATURAL_GROWTH,
 ) -> DataFrame:
     """Each town's population one census after ``base_year``, as estimated and as counted.
 
     The estimate is learned without that count, so a large gap marks a figure worth a second look.
+    Log growth beyond ``max_growth`` in one period is taken for a boundary change, not a trend.
     """
     next_year = base_year + CENSUS_INTERVAL
     series = checkpoint(totals(towns(spark, data_dir, base_year, "population"), AREA_YEAR))
     counted = series.where(F.col("year") == next_year).selectExpr("area_code", "amount AS counted")
     return (
-        estimate_next(series, base_year)
+        estimate_next(series, base_year, max_growth)
         .join(counted, "area_code", "left")
         .selectExpr(
             "area_code",

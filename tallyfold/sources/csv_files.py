@@ -9,6 +9,7 @@ from tallyfold.errors import require_columns
 from tallyfold.operators.mergers import EVENT_COLUMNS
 from tallyfold.operators.notices import NOTICE_COLUMNS
 from tallyfold.runtime import files
+from tallyfold.runtime.workspace import new_folder
 from tallyfold.sources.tables import EVENT_SCHEMA, settings_table
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space is kept.
@@ -36,15 +37,22 @@ def read_notices(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     """Read the notice list as text, refusing one that lacks the date or the reason.
 
     Reasons span lines, so each file is read by one task; give a long list as a folder of files.
-    An encoding such as Shift_JIS switches ``spark.sql.legacy.javaCharsets`` on for the session.
+    An encoding such as Shift_JIS needs a setting that the caller's session should not inherit, so
+    such a list is converted to Parquet by a session of its own.
     """
+    reader = spark
     if encoding.lower() not in _STANDARD_ENCODINGS:
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    notices = spark.read.csv(
+        reader = spark.newSession()
+        reader.conf.set("spark.sql.legacy.javaCharsets", "true")
+    notices = reader.read.csv(
         path, **CSV_DIALECT, multiLine=True, encoding=encoding, enforceSchema=False
     ).withColumnsRenamed(OFFICIAL_NOTICE_HEADERS)
     require_columns(notices, NOTICE_COLUMNS, path)
-    return notices
+    if reader is spark:
+        return notices
+    converted = new_folder(spark, "notice-list")
+    notices.write.parquet(converted)
+    return spark.read.parquet(converted)
 
 
 def write_events(events: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from tallyfold.operators.notices import parse_notices, undated_notices
 from tallyfold.plans.geography.areas import effective_events
 from tallyfold.plans.ingest.notices import ingest_notice_file
 from tallyfold.sources.csv_files import read_events
-from tests.support import bag, rows_of, write_census
+from tests.support import bag, rows_of
 
 NOTICES = "effective_date string, reason string"
 A, B, C = "01301", "0130b", "01203"
@@ -88,6 +88,7 @@ def test_the_official_list_is_ingested_in_its_own_encoding(spark, tmp_path, capl
         events = ingest_notice_file(spark, file.name, str(tmp_path), encoding="Shift_JIS")
     assert rows_of(events) == bag((A, C, 1975, "編入"))
     assert "'編入': 1" in caplog.text
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
     (quarantine,) = tmp_path.glob("parsed_events/*/quarantine")
     assert rows_of(spark.read.parquet(str(quarantine)), "area_code") == bag((B,))
 
@@ -98,11 +99,11 @@ def test_a_list_without_reasons_is_refused(spark, tmp_path):
         ingest_notice_file(spark, str(tmp_path / "list.csv"), str(tmp_path))
 
 
-def test_corrections_by_hand_may_have_comments_and_no_kind(spark, tmp_path):
+def test_corrections_by_hand_may_have_comments_and_no_kind(spark, frame, tmp_path):
     path = tmp_path / "event_overrides.csv"
     lines = ["# why", "old_code,successor_code,year", f"# {B},{C},2001", f"{A},{C},2005", f"{B},,"]
     path.write_text("\n".join(lines))
-    write_census(tmp_path, merger_events=[(A, "wrong", 2005), (B, "wrong", 2005)])
+    frame("merger_events", (A, "wrong", 2005), (B, "wrong", 2005)).write.parquet(f"{tmp_path}/merger_events.parquet")
     assert rows_of(effective_events(spark, str(tmp_path))) == bag((A, C, 2005, None, "override"))
     events = read_events(spark, str(path))
     assert rows_of(events) == bag((A, C, 2005, None), (B, None, None, None))
