@@ -11,6 +11,18 @@ from tallyfold.census.geography import PRELIMINARY_YEAR
 from tallyfold.errors import require_choice
 from tallyfold.operators.reconcile import Rule, Slice
 
+# Why two counts may differ in a year. A known or pinned year that names no cause has the usual one.
+USUAL_CAUSE = "separate_tabulations"
+CAUSES = {
+    USUAL_CAUSE: "the two sides were tabulated apart, and were published with a small gap",
+    "not_covered": "the tables under test do not cover that census, so they must be empty",
+    "unassigned_residents": "a few residents count for the nation but for no municipality",
+    "unknown_age": "the municipal age table leaves out the people whose age is not known",
+    "population_base": "the day and night table starts from fewer people than the full count",
+    "cross_prefecture_merger": "a town later joined another prefecture, and the sides place it apart",
+    "class_boundaries": "the two tables draw the lines between some occupations differently",
+}
+
 
 def _towns(family: str, **codes: str | tuple[str, ...]) -> Slice:
     only = {name: [code] if isinstance(code, str) else code for name, code in codes.items()}
@@ -32,6 +44,7 @@ def _prefectures_make_nation(family: str, **terms) -> Rule:
 _TOWN_AND_SEX = ("town_code", "sex_code")
 _POPULATION = _towns("population")
 _ALL_NATIONALS = {"nationality_code": classes.NATIONALS, "class_code": classes.TOTAL}
+_AGE_LEFT_OUT = {2005: "unknown_age"}
 
 # The age tables' totals equal the population table.
 AGE_TOTALS = (
@@ -42,6 +55,7 @@ AGE_TOTALS = (
         _towns("age5year", nationality_code=classes.ALL, class_code=classes.TOTAL),
         out_of_scope=[PRELIMINARY_YEAR],
         known_years=[2005],
+        causes=_AGE_LEFT_OUT,
     ),
     Rule(
         "C3",
@@ -61,6 +75,7 @@ AGE_CLASSES = (
         _towns("age5year", nationality_code=classes.ALL),
         out_of_scope=[PRELIMINARY_YEAR],
         known_years=[2005],
+        causes=_AGE_LEFT_OUT,
     ),
 )
 
@@ -74,6 +89,7 @@ AGE_BANDS = (
         mode="conservation",
         first_year=1980,
         pins=pins.AGE_BAND_DEVIATIONS,
+        causes=_AGE_LEFT_OUT,
     ),
 )
 
@@ -86,6 +102,7 @@ RESIDENTS = (
         _towns("daynight", class_code=classes.RESIDENT),
         out_of_scope=[1980, 1985, PRELIMINARY_YEAR],
         pins=pins.RESIDENT_DEVIATIONS,
+        causes=dict.fromkeys(pins.RESIDENT_DEVIATIONS, "population_base"),
     ),
 )
 
@@ -114,6 +131,7 @@ NATIONALS_SUMS = (
             without={"class_code": [classes.TOTAL]},
         ),
         known_years=[2005],
+        causes=_AGE_LEFT_OUT,
     ),
     Rule(
         "J3",
@@ -124,7 +142,13 @@ NATIONALS_SUMS = (
 )
 
 HOUSEHOLDS = (
-    _towns_make_prefectures("H1", "households", first_year=1981, pins=pins.HOUSEHOLD_DEVIATIONS),
+    _towns_make_prefectures(
+        "H1",
+        "households",
+        first_year=1981,
+        pins=pins.HOUSEHOLD_DEVIATIONS,
+        causes=dict.fromkeys(pins.HOUSEHOLD_DEVIATIONS, "cross_prefecture_merger"),
+    ),
     _towns_make_prefectures("H2", "households", "equality", measure="members", first_year=2011),
     _towns_make_prefectures("F1", "family_type", out_of_scope=[1995, 2000]),
     _towns_make_prefectures(
@@ -146,7 +170,10 @@ NATION = (
     _prefectures_make_nation("industry", out_of_scope=[1995, 2000]),
     _prefectures_make_nation("occupation_major12", out_of_scope=[1995, 2000]),
     _prefectures_make_nation(
-        "occupation_major10", out_of_scope=range(1950, 1976), known_years=range(1980, 1996)
+        "occupation_major10",
+        out_of_scope=range(1950, 1976),
+        known_years=range(1980, 1996),
+        causes=dict.fromkeys(range(1980, 1996), "class_boundaries"),
     ),
 )
 
@@ -162,8 +189,17 @@ ALL_RULES = (
     *NATION,
 )
 
+# The preliminary municipal figures lose nobody, or at least stay within their prefecture's.
+_PRELIMINARY = (("pref_code", "sex_code"), Slice("prefectures", None), Slice("towns", None))
+PRELIMINARY_RULES = (
+    Rule("P1", *_PRELIMINARY, by_year=False),
+    Rule("P2", *_PRELIMINARY, mode="bound", by_year=False),
+)
+
 
-def rules_checking(family: str) -> tuple[Rule, ...]:
-    """The rules that put a family to the test. One without any is refused, not waved through."""
+def rules_checking(family: str | None) -> tuple[Rule, ...]:
+    """All rules, or those that put a family to the test. One without any is refused."""
+    if family is None:
+        return ALL_RULES
     require_choice(family, sorted({rule.other.family for rule in ALL_RULES}), "dataset with rules")
     return tuple(rule for rule in ALL_RULES if rule.other.family == family)

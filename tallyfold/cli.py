@@ -10,18 +10,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.census.datasets import SERIES
 from tallyfold.errors import CheckFailed, InvalidInput, require_choice
 from tallyfold.gates import Gate
 from tallyfold.plans.geography import views
 from tallyfold.plans.ingest import downloads, layouts, notices
 from tallyfold.plans.quality import figures, geography
-from tallyfold.plans.reconciliation import comparisons
+from tallyfold.plans.reconciliation import comparisons, preliminary
 from tallyfold.plans.registry import all_jobs
-from tallyfold.plans.release import dashboard, exports, rebase
-from tallyfold.plans.series import assembly, build, fact_tables
+from tallyfold.plans.release import dashboard, exports, gated, rebase, refresh
+from tallyfold.plans.series import assembly, build, fact_tables, published
 from tallyfold.runtime.workspace import new_folder
 from tallyfold.session import build_session
 from tallyfold.streaming.notices import stream_notice_events
@@ -34,12 +36,33 @@ PREVIEW_ROWS = 20
 # A scan takes the largest file first, which would scramble findings that are sorted by importance.
 WRITTEN_ORDER = ("_metadata.file_name", "_metadata.row_index")
 
+# The gate behind each job that returns the rows of one.
+JOB_GATES = {
+    "area_check": geography.area_gate,
+    "area_hierarchy": downloads.hierarchy_gate,
+    "attribution_audit": exports.attribution_gate,
+    "build_all_datasets": build.build_gate,
+    "crossfact_check": comparisons.crossfact_gate,
+    "dataset_layout_approval": layouts.approval_gate,
+    "gated_release": gated.series_release_gate,
+    "provenance_check": figures.provenance_gate,
+    "reconcile_preliminary": preliminary.preliminary_gate,
+    "rollup_prefecture": views.prefecture_rollup_gate,
+    "rollup_region": views.region_rollup_gate,
+    "sanity_check": figures.sanity_gate,
+    "schema_drift_check": layouts.drift_gate,
+    "status_domain": figures.status_gate,
+    "age3_edition_export": partial(exports.editions_gate, family="age3class"),
+    "population_edition_export": partial(exports.editions_gate, family="population"),
+    **{job: partial(published.series_gate, job) for job in (*SERIES, *published.VARIANTS)},
+}
+
 
-def run_job(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
-    """Run any job by name, with its default arguments."""
+def run_job(spark: SparkSession, job: str, data_dir: str) -> DataFrame | Gate:
+    """Run any job by name, with its default arguments. A job that has a gate fails with it."""
     jobs = all_jobs()
     require_choice(job, sorted(jobs), "job")
-    return jobs[job](spark, data_dir)
+    return JOB_GATES.get(job, jobs[job])(spark, data_dir)
 
 
 COMMANDS = {
@@ -48,8 +71,11 @@ COMMANDS = {
     "follow-pages": stream_page_ingest,
     "follow-notices": stream_notice_events,
     "approve-layouts": layouts.schema_snapshot_update,
+    "approve-dataset": layouts.approval_gate,
     "build": build.build_gate,
     "build-facts": fact_tables.edition_facts,
+    "build-and-release": gated.series_release_gate,
+    "refresh": refresh.refresh_series,
     "export-editions": exports.editions_gate,
     "release": dashboard.dashboard_release,
     "rebase": rebase.new_edition_rebase,
@@ -60,6 +86,8 @@ COMMANDS = {
     "check-areas": geography.area_gate,
     "check-crossfact": comparisons.crossfact_gate,
     "check-sanity": figures.sanity_gate,
+    "check-provenance": figures.provenance_gate,
+    "check-preliminary": preliminary.preliminary_gate,
     "check-attribution": exports.attribution_gate,
     "check-release": dashboard.release_gate,
     "run": run_job,
@@ -70,12 +98,12 @@ OPTIONS = {
     "family": ("family", {"help": "for example age3class"}),
     "csv_path": ("csv_path", {"help": "the notice list: a CSV file or a folder of them"}),
     "folder": ("folder", {"help": "a folder of Parquet datasets"}),
-    "data_dir": ("--data-dir", {"required": True, "help": "the folder of the census tables"}),
+    "data_dir": ("--data-dir", {"help": "the folder of the census tables"}),
     "out_dir": ("--out-dir", {"help": "where stored sources and published datasets are kept"}),
-    "facts_dir": ("--facts-dir", {"required": True, "help": "a new folder for the fact tables"}),
+    "facts_dir": ("--facts-dir", {"required": True, "help": "the folder for the fact tables"}),
     "json_dir": ("--json-dir", {"help": "read response files from here instead of the table"}),
     "datasets": ("--datasets", {"nargs": "+", "help": "the series to build; default all"}),
-    "dataset": ("--dataset", {"help": "the family to check, for example age3class"}),
+    "dataset": ("--dataset", {"help": "a family; for layouts and refreshes, a series"}),
     "families": ("--families", {"nargs": "+", "help": "the families whose tables to export"}),
     "mode": ("--mode", {"choices": assembly.MODES, "help": "how to combine municipal editions"}),
     "base_year": ("--base-year", {"type": int, "help": "the year whose boundaries to use"}),
@@ -98,8 +126,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
-        for parameter in list(inspect.signature(function).parameters)[1:]:
-            flag, settings = OPTIONS[parameter]
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            flag, settings = OPTIONS[parameter.name]
+            if flag.startswith("--") and parameter.default is parameter.empty:
+                settings = {**settings, "required": True}
             command.add_argument(flag, **settings)
         command.add_argument("--report-dir", help="a new folder for the result and all findings")
     return parser

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_choice, require_columns
 from tallyfold.functions.areas import area_tier
-from tallyfold.runtime.workspace import checkpoint
 from tallyfold.sources.tables import settings_table
 
 MODES = ("equality", "bound", "conservation")
+TIERS = ("nation", "prefecture", "municipal")
 
 # Stands for all the codes of a column that no slice mentions, since they are routed alike.
 _ANY_OTHER = "*"
@@ -26,13 +26,21 @@ _ANY_OTHER = "*"
 
 @dataclass(frozen=True)
 class Slice:
-    """The rows of one family and tier whose codes are among ``only`` and not among ``without``."""
+    """The rows of one family whose codes are among ``only`` and not among ``without``.
+
+    They are those of one ``tier``, or of all if that is ``None``.
+    """
 
     family: str
-    tier: str
+    tier: str | None
     only: Mapping[str, Collection[str]] = field(default_factory=dict)
     without: Mapping[str, Collection[str]] = field(default_factory=dict)
 
+    @property
+    def tiers(self) -> Sequence[str]:
+        """The tiers whose rows count."""
+        return [self.tier] if self.tier else TIERS
+
     def admits(self, column: str, code: str) -> bool:
         """Whether a row may have ``code`` in ``column``."""
         return code in self.only.get(column, [code]) and code not in self.without.get(column, ())
@@ -51,6 +59,8 @@ class Rule:
         known_years: Years with an accepted difference.
         pins: Years accepted only if their absolute differences add up to exactly this much, so
             that a new error cannot hide behind an old one.
+        causes: For each known or pinned year, the name of the reason why it differs.
+        by_year: If false, the rows of all years are added up, and the facts need no year.
     """
 
     name: str
@@ -63,9 +73,14 @@ class Rule:
     out_of_scope: Collection[int] = ()
     known_years: Collection[int] = ()
     pins: Mapping[int, int] = field(default_factory=dict)
+    causes: Mapping[int, str] = field(default_factory=dict)
+    by_year: bool = True
 
     def __post_init__(self) -> None:
         require_choice(self.mode, MODES, "comparison mode")
+        exceptions = self.first_year or self.out_of_scope or self.known_years or self.pins
+        if exceptions and not self.by_year:
+            raise InvalidInput(f"rule {self.name} has no year to make exceptions for")
 
     @property
     def sides(self) -> tuple[Slice, Slice]:
@@ -84,7 +99,7 @@ _OK = """
     CASE status
         WHEN 'scope_out' THEN other = 0
         WHEN 'bound' THEN diff >= 0 AND (other > 0 OR hub = 0)
-        WHEN 'known_diff' THEN (diff >= 0 OR mode = 'conservation') AND deviation <=> pin
+        WHEN 'known_diff' THEN diff >= 0 OR mode = 'conservation'
         ELSE diff = 0
     END"""
 
@@ -92,42 +107,59 @@ _OK = """
 def reconcile(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and key on either side, with both sums, ``diff``, ``status`` and ``ok``.
 
-    Null or absent figures count as 0. Keys that belong only to other rules are null.
+    Null or absent figures count as 0. Keys that belong only to other rules are null, and so is the
+    year of a rule that has none.
+    """
+    compared = _compare(facts, rules)
+    columns = [column for column in compared.columns if column != "pin"]
+    pinned = [rule for rule in rules if rule.pins]
+    if pinned:
+        # At most one row per pin, from a second look at the slices of just these rules.
+        observed = summarise(facts, pinned).where("pin IS NOT NULL").select("rule", "year", "observed")
+        compared = compared.join(F.broadcast(observed), ["rule", "year"], "left").withColumn(
+            "ok", F.expr("ok AND (status <> 'known_diff' OR observed <=> pin)")
+        )
+    return compared.select(columns)
+
+
+def summarise(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The outcome of :func:`reconcile` per rule, year and status, without storing any key.
+
+    Besides ``n_keys``, ``n_failed`` and ``max_abs_diff``, it has the year's ``pin`` and the
+    ``observed`` sum of absolute differences. If those two differ, every key of the year fails.
     """
+    missed_pin = "status = 'known_diff' AND sum(abs(diff)) <> max(pin)"
+    return (
+        _compare(facts, rules)
+        .groupBy("rule", "year", "status")
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.expr(f"IF({missed_pin}, count(*), count_if(NOT ok)) AS n_failed"),
+            F.expr("max(abs(diff)) AS max_abs_diff"),
+            F.max("pin").alias("pin"),
+            F.expr("sum(abs(diff)) AS observed"),
+        )
+    )
+
+
+def failures(comparisons: DataFrame) -> DataFrame:
+    """The comparisons that fail, largest absolute difference first."""
+    failing = comparisons.where("NOT ok").drop("ok")
+    return failing.orderBy(F.abs("diff").desc(), *failing.columns)
+
+
+def _compare(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every key with its year's ``pin``, and whether it is ``ok`` but for that pin."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise InvalidInput("expected at least one rule, and no two with the same name")
     keys = list(dict.fromkeys(key for rule in rules for key in rule.keys))
-    compared = (
+    return (
         _sum_sides(facts, rules, keys)
         .join(_terms(facts.sparkSession, rules), "rule")
         .selectExpr("*", "hub - other AS diff", "pins[string(year)] AS pin")
         .withColumn("status", F.expr(_STATUS))
-        .drop("first_year", "out_of_scope", "known_years", "pins")
+        .selectExpr("rule", *keys, "year", "hub", "other", "diff", "status", f"{_OK} AS ok", "pin")
     )
-    if any(rule.pins for rule in rules):
-        compared = checkpoint(compared)
-        pinned = compared.where("pin IS NOT NULL").groupBy("rule", "year")
-        deviations = pinned.agg(F.expr("sum(abs(diff)) AS deviation"))
-        # At most one row per pin.
-        compared = compared.join(F.broadcast(deviations), ["rule", "year"], "left")
-    else:
-        compared = compared.withColumn("deviation", F.lit(None))
-    return compared.selectExpr("rule", *keys, "year", "hub", "other", "diff", "status", f"{_OK} ok")
-
-
-def summarise(comparisons: DataFrame) -> DataFrame:
-    """Per rule, year and status: the keys compared, those that fail, and the largest difference."""
-    return comparisons.groupBy("rule", "year", "status").agg(
-        F.count("*").alias("n_keys"),
-        F.expr("count_if(NOT ok) AS n_failed"),
-        F.expr("max(abs(diff)) AS max_abs_diff"),
-    )
-
-
-def failures(comparisons: DataFrame) -> DataFrame:
-    """The comparisons that fail, largest absolute difference first."""
-    failing = comparisons.where("NOT ok").drop("ok")
-    return failing.orderBy(F.abs("diff").desc(), *failing.columns)
 
 
 def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
@@ -143,6 +175,7 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
         f"{column}_route": F.when(F.col(column).isin(codes), F.col(column)).otherwise(_ANY_OTHER)
         for column, codes in mentioned.items()
     }
+    dated = any(rule.by_year for rule in rules)
     figure = " ".join(f"WHEN '{measure}' THEN nvl({measure}, 0)" for measure in measures)
     return (
         facts.withColumns({"tier": area_tier(), **routed_as})
@@ -152,7 +185,7 @@ def _sum_sides(facts: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
         .selectExpr(
             "rule",
             *[f"IF(by_{key}, {key}, NULL) AS {key}" for key in keys],
-            "year",
+            "IF(by_year, year, NULL) AS year" if dated else "CAST(NULL AS SMALLINT) AS year",
             "is_hub",
             f"CASE measure {figure} END AS figure",
         )
@@ -171,10 +204,11 @@ def _routes(
     sides = [
         {
             "family": side.family,
-            "tier": side.tier,
+            "tier": tier,
             "rule": rule.name,
             "is_hub": is_hub,
             "measure": rule.measure,
+            "by_year": rule.by_year,
             **{f"by_{key}": key in rule.keys for key in keys},
             **{
                 f"{column}_route": [c for c in (*codes, _ANY_OTHER) if side.admits(column, c)]
@@ -183,9 +217,10 @@ def _routes(
         }
         for rule in rules
         for side, is_hub in zip(rule.sides, (True, False))
+        for tier in side.tiers
     ]
     schema = [
-        "family string, tier string, rule string, is_hub boolean, measure string",
+        "family string, tier string, rule string, is_hub boolean, measure string, by_year boolean",
         *[f"by_{key} boolean" for key in keys],
         *[f"{column}_route array<string>" for column in mentioned],
     ]
@@ -200,7 +235,7 @@ def _covering(slices: Sequence[Slice]) -> Column:
     """A filter for the scan: per family, the conditions that all its slices have in common."""
     by_family: dict[str, list[dict]] = {}
     for side in slices:
-        by_family.setdefault(side.family, []).append({"tier": [side.tier], **side.only})
+        by_family.setdefault(side.family, []).append({"tier": side.tiers, **side.only})
     wanted = F.lit(False)
     for family, limits in by_family.items():
         own = F.col("family") == family

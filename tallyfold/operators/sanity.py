@@ -91,12 +91,33 @@ def measure_summary(
     )
 
 
+def has_unknown_status() -> Column:
+    """True where ``data_status`` is null or anything but the two words of the vocabulary."""
+    return F.col("data_status").isNull() | ~F.col("data_status").isin(CONFIRMED, PRELIMINARY)
+
+
+def provenance_by_cell(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Each cell's ``n_rows``, its ``bad_rows`` of unknown status, and whether it is ``mixed``.
+
+    That is a cell with a confirmed row in one batch and a preliminary row in another.
+    """
+    require_columns(facts, ["data_status"], "the fact table")
+    confirmed, preliminary = (
+        F.when(F.col("data_status") == status, F.col("batch_id")) for status in (CONFIRMED, PRELIMINARY)
+    )
+    apart = (F.min(confirmed) != F.max(preliminary)) | (F.max(confirmed) != F.min(preliminary))
+    return facts.groupBy(*grain).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(has_unknown_status()).alias("bad_rows"),
+        F.coalesce(apart, F.lit(False)).alias("mixed"),
+    )
+
+
 def unknown_statuses(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The values of ``data_status`` outside the vocabulary, null included, and where they occur."""
     require_columns(facts, ["data_status"], "the fact table")
-    status = F.col("data_status")
     return (
-        facts.where(status.isNull() | ~status.isin(CONFIRMED, PRELIMINARY))
+        facts.where(has_unknown_status())
         .groupBy(*by, "data_status")
         .agg(
             F.count("*").alias("n_rows"),

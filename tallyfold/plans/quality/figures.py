@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.census import classes
+from tallyfold.census.families import FAMILIES
 from tallyfold.census.pins import NEGATIVE_FIGURES
+from tallyfold.errors import require_choice, require_columns
 from tallyfold.gates import Gate
 from tallyfold.operators import sanity
 from tallyfold.operators.conform import CATEGORY_AXES
@@ -60,20 +62,69 @@ def sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sanity_gate(spark: SparkSession, data_dir: str) -> Gate:
-    """Fail on any negative count that is not pinned, and report how often each pin is hit."""
+def sanity_gate(spark: SparkSession, data_dir: str, dataset: str | None = None) -> Gate:
+    """Fail on any negative count that is not pinned, in all families or the one named ``dataset``.
+
+    It also reports how often each pin is hit.
+    """
+    own, pins = F.lit(True), NEGATIVE_FIGURES
+    if dataset is not None:
+        require_choice(dataset, FAMILIES, "dataset")
+        own, pins = F.col("family") == dataset, [p for p in pins if p.cell["family"] == dataset]
+    negatives = negative_cells(spark, data_dir).where(own)
     return Gate(
-        sanity_check(spark, data_dir),
-        blocking={"unpinned_negatives": negative_cells(spark, data_dir).where("NOT pinned")},
-        advisory={"pin_hits": pin_hits(spark, data_dir)},
+        sanity_check(spark, data_dir).where(own),
+        blocking={"unpinned_negatives": negatives.where("NOT pinned")},
+        advisory={"pin_hits": sanity.count_pin_hits(negatives, pins)},
     )
 
 
+def _with_status(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # With the declared schema a missing column would read as nulls instead of being refused.
+    as_stored = spark.read.parquet(Tables(spark, data_dir).path(name))
+    require_columns(as_stored, ["data_status"], name)
+    return as_stored
+
+
+def status_gate(spark: SparkSession, data_dir: str) -> Gate:
+    """Fail if any fact has a provenance outside the vocabulary."""
+    unknown = status_domain(spark, data_dir)
+    return Gate(unknown, {"unknown_statuses": unknown})
+
+
 def status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provenance values that are neither ``confirmed`` nor ``preliminary``."""
-    # With the declared schema a missing column would read as nulls instead of being refused.
-    as_stored = spark.read.parquet(Tables(spark, data_dir).path("person_facts"))
-    return sanity.unknown_statuses(as_stored, ["family"])
+    return sanity.unknown_statuses(_with_status(spark, data_dir, "person_facts"), ["family"])
+
+
+def provenance_gate(spark: SparkSession, data_dir: str) -> Gate:
+    """Fail on source tables and facts of unknown provenance, and on half-confirmed cells."""
+    catalog = _with_status(spark, data_dir, "source_tables")
+    facts = _with_status(spark, data_dir, "person_facts")
+    cells = sanity.provenance_by_cell(facts, PERSON_FACTS.grain)
+    is_bad = sanity.has_unknown_status()
+    counts = ("n_tables", "bad_tables", "n_rows", "bad_rows", "mixed_cells")
+    summary = (
+        catalog.select("family", F.lit(1).alias("n_tables"), is_bad.cast("int").alias("bad_tables"))
+        .unionByName(cells.selectExpr("*", "int(mixed) AS mixed_cells"), allowMissingColumns=True)
+        .groupBy("family")
+        .agg(*[F.expr(f"nvl(sum({count}), 0) AS {count}") for count in counts])
+        .withColumn("ok", F.expr("bad_tables + bad_rows + mixed_cells = 0"))
+    )
+    findings = {
+        "unknown_tables": catalog.where(is_bad).select("family", "table_id", "data_status"),
+        "unknown_statuses": sanity.unknown_statuses(facts, ["family"]),
+        "mixed_cells": cells.where("mixed").select(PERSON_FACTS.grain),
+    }
+    return Gate(summary, findings)
+
+
+def provenance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family, its source tables and facts of unknown provenance, and its half-confirmed cells.
+
+    This is the summary of :func:`provenance_gate` (``check-provenance``), which also names them.
+    """
+    return provenance_gate(spark, data_dir).rows
 
 
 def category_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:

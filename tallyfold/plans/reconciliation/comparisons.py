@@ -16,33 +16,48 @@ from tallyfold.operators.fold import with_base_code
 from tallyfold.operators.labels import with_age_band
 from tallyfold.operators.reconcile import Rule, failures, reconcile, summarise
 from tallyfold.plans.geography.areas import base_codes
+from tallyfold.plans.quality.geography import national_conservation
+from tallyfold.plans.reconciliation.exceptions import explain, national_exceptions, rule_exceptions
 from tallyfold.sources.tables import Tables
 
 
 def compare(
     spark: SparkSession, data_dir: str, chosen: Sequence[Rule], base_year: int = BASE_YEAR
 ) -> DataFrame:
-    """Run rules over the fact tables, deriving only the keys that they use.
+    """Run rules over the fact tables."""
+    facts = keyed_facts(spark, data_dir, chosen, base_year)
+    return reconcile(facts, chosen).withColumnRenamed("town_code", "area_code")
+
+
+def keyed_facts(
+    spark: SparkSession, data_dir: str, chosen: Sequence[Rule], base_year: int = BASE_YEAR
+) -> DataFrame:
+    """The stored facts that some rules compare, with only the keys that those use.
 
     Municipalities are compared on the boundaries of ``base_year``, because the families were not
     all tabulated on the same day and the long series use that year's prefecture borders.
     """
     tables = Tables(spark, data_dir)
-    keys = {key for rule in chosen for key in rule.keys}
     facts = tables.facts(*sorted({side.family for rule in chosen for side in rule.sides}))
-    if keys & {"town_code", "pref_code"}:
-        facts = with_base_code(facts, base_codes(spark, data_dir, base_year)).withColumns(
-            {"town_code": F.col("base_code"), "pref_code": prefecture_prefix("base_code")}
-        )
+    if any({"town_code", "pref_code"} & set(rule.keys) for rule in chosen):
+        facts = with_base_code(facts, base_codes(spark, data_dir, base_year))
+    return with_rule_keys(facts, chosen, tables.lookup("code_labels"))
+
+
+def with_rule_keys(facts: DataFrame, chosen: Sequence[Rule], labels: DataFrame) -> DataFrame:
+    """Derive the keys of the rules. Towns go by their ``base_code``, if the facts have one."""
+    keys = {key for rule in chosen for key in rule.keys}
+    town = "base_code" if "base_code" in facts.columns else "area_code"
+    facts = facts.withColumns({"town_code": F.col(town), "pref_code": prefecture_prefix(town)})
     if "age_band" in keys:
-        facts = with_age_band(facts, tables.lookup("code_labels"))
+        facts = with_age_band(facts, labels)
     if "age3_code" in keys:
         regrouped = recode("class_code", classes.AGE_CLASS_OF_BAND)
         in_bands = F.col("family") == "age5year"
         facts = facts.withColumn(
             "age3_code", F.when(in_bands, regrouped).otherwise(F.col("class_code"))
         )
-    return reconcile(facts, chosen).withColumnRenamed("town_code", "area_code")
+    return facts
 
 
 def reconcile_age_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +112,15 @@ def crossfact_gate(
     spark: SparkSession, data_dir: str, dataset: str | None = None, base_year: int = BASE_YEAR
 ) -> Gate:
     """Run all rules, or those on the family named by ``dataset``, and fail on any failing key."""
-    chosen = rules.ALL_RULES if dataset is None else rules.rules_checking(dataset)
-    comparisons = compare(spark, data_dir, chosen, base_year)
-    return Gate(summarise(comparisons), {"failing_keys": failures(comparisons)})
+    chosen = rules.rules_checking(dataset)
+    facts = keyed_facts(spark, data_dir, chosen, base_year)
+    summary = summarise(facts, chosen)
+    failing = failures(reconcile(facts, chosen).withColumnRenamed("town_code", "area_code"))
+    return Gate(
+        summary.drop("pin", "observed"),
+        {"failing_keys": failing},
+        {"accepted_differences": explain(rule_exceptions(summary, chosen))},
+    )
 
 
 def crossfact_check(
@@ -108,9 +129,10 @@ def crossfact_check(
     """The outcome of the reconciliation rules per rule, year and status.
 
     This is the summary of :func:`crossfact_gate` (``check-crossfact``), which also lists the
-    failing keys and fails if there are any.
+    failing keys and the reasons for the accepted differences, and fails if any key does.
     """
-    return crossfact_gate(spark, data_dir, dataset, base_year).rows
+    chosen = rules.rules_checking(dataset)
+    return summarise(keyed_facts(spark, data_dir, chosen, base_year), chosen).drop("pin", "observed")
 
 
 def crossfact_failures(
@@ -120,6 +142,16 @@ def crossfact_failures(
     return crossfact_gate(spark, data_dir, dataset, base_year).blocking["failing_keys"]
 
 
+def accepted_differences(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+    """Every exception that the gates allow: why, how large it is now, and whether it still holds.
+
+    The pinned gap between the nation and its towns is listed as rule ``N_<family>``.
+    """
+    summary = summarise(keyed_facts(spark, data_dir, rules.ALL_RULES, base_year), rules.ALL_RULES)
+    national = national_conservation(spark, data_dir, base_year=base_year)
+    return explain(rule_exceptions(summary, rules.ALL_RULES).unionByName(national_exceptions(national)))
+
+
 def rebin_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal and long-series age bands on one scale that ends at 85 and over."""
     tables = Tables(spark, data_dir)

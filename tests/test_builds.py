@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,13 +11,17 @@ import pytest
 from tallyfold.census.datasets import SERIES
 from tallyfold.errors import CheckFailed, InvalidInput
 from tallyfold.gates import Gate
+from tallyfold.plans.ingest.downloads import cube_ingest
 from tallyfold.plans.quality.geography import area_gate
 from tallyfold.plans.reconciliation.comparisons import crossfact_failures
+from tallyfold.plans.release.gated import series_release_gate
+from tallyfold.plans.release.refresh import refresh_series
 from tallyfold.plans.series import published
 from tallyfold.plans.series.build import build_series
 from tallyfold.plans.series.fact_tables import edition_facts
 from tallyfold.sinks.publish import open_dataset
 from tallyfold.sinks.versions import VersionedFolder
+from tallyfold.sources.tables import Tables
 from tests.support import axis, bag, page, response, rows_of, write_census
 
 POPULATION = "population_series_publish"
@@ -23,9 +29,9 @@ A, B, NORTH, NATION = "01201", "01301", "01000", "00000"
 LABELS = [("prefecture", NORTH, "north", 2, "R1"), ("region", "R1", "isle", 0)]
 
 
-def source(table_id, family, year, status="confirmed", tier="municipal", citation="cite me"):
+def source(table_id, family, year, status="confirmed", tier="municipal", citation="cite me", derive=False):
     texts = ("title", "office", citation)
-    return table_id, family, tier, year, status, year, None, True, False, *texts
+    return table_id, family, tier, year, status, year, None, True, derive, *texts
 
 
 def population_edition(table_id: str, year: int, counts: dict, status="confirmed") -> dict:
@@ -40,13 +46,13 @@ def population_edition(table_id: str, year: int, counts: dict, status="confirmed
     }
 
 
-def decoded_edition(table_id: str, family: str, counts: dict, batch=1, **listing) -> dict:
+def decoded_edition(table_id: str, family: str, counts: dict, batch=1, code="0", **listing) -> dict:
     codes = {"table_id": table_id, "batch_id": batch, "cat01_code": "t", "time_code": "2020000000"}
     return {
         "cube_cells": [{**codes, "area_code": a, "value": str(n)} for a, n in counts.items()],
         "area_nodes": [(table_id, code, "town", 4) for code in counts],
         "source_tables": [source(table_id, family, 2020, **listing)],
-        "code_maps": [(table_id, "cat01", "t", None, None, "0", False)],
+        "code_maps": [(table_id, "cat01", "t", None, None, code, False)],
     }
 
 
@@ -56,6 +62,17 @@ def census_of(folder: Path, *editions: dict) -> str:
     return write_census(folder, code_labels=LABELS, merger_events=[(B, A, 2017)])
 
 
+def stop_at_commit_of(patch: pytest.MonkeyPatch, folder: str) -> None:
+    """Make a run die just before it commits a version of the folder of this name."""
+
+    def stopping(self, version, commit=VersionedFolder.commit):
+        if self.root.endswith(f"/{folder}"):
+            raise RuntimeError("stopped")
+        commit(self, version)
+
+    patch.setattr(VersionedFolder, "commit", stopping)
+
+
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     """Town B joins town A between two censuses. The builds share their stored sources."""
@@ -117,7 +134,130 @@ def test_the_gates_run_on_facts_made_from_the_sources(spark, tmp_path):
         assert not area_gate(spark, facts_dir, family).errors
 
 
+def test_fresh_facts_fall_back_to_the_other_tier_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    def long_table(table_id, year, count):
+        edition = population_edition(table_id, year, {NATION: count, NORTH: count})
+        return edition | {"source_tables": [source(table_id, "population", year, tier="long")]}
+
+    data_dir = census_of(
+        tmp_path / "data",
+        long_table("old", 1920, 50),
+        long_table("new", 2020, 149),
+        population_edition("late", 2020, {NORTH: 150, A: 150}),
+        population_edition("next", 2025, {NORTH: 160}, "rumoured"),
+    )
+    build = partial(edition_facts, spark, data_dir, str(tmp_path), facts_dir=f"{tmp_path}/facts")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        stop_at_commit_of(patch, "facts")
+        build()
+    build()
+    facts = Tables(spark, f"{tmp_path}/facts").read("person_facts")
+    assert rows_of(facts, "area_code", "year", "persons") == bag(
+        *[(area, *count) for area in (NATION, NORTH) for count in ((1920, 50), (2025, 160))],
+        *[(NATION, 2020, 150), (NORTH, 2020, 149), (A, 2020, 150)],
+    )
+    assert rows_of(facts.where("year = 2025"), "data_status") == bag(["rumoured"], ["rumoured"])
+
+
+def test_a_build_follows_a_refreshed_store_and_a_corrected_code_map(spark, tmp_path):
+    def edition(count):
+        return population_edition("late", 2020, {A: count})
+
+    def build(data_dir):
+        built = build_series(spark, data_dir, [POPULATION], str(tmp_path))[POPULATION]
+        return rows_of(built.require(), "sex_code", "population")
+
+    assert build(census_of(tmp_path / "first", edition(150))) == bag(("0", 150))
+    revised = census_of(tmp_path / "revised", edition(999))
+    cube_ingest(spark, revised, str(tmp_path), refresh=True)
+    assert build(revised) == bag(("0", 999))
+    remapped = edition(999) | {"code_maps": [("late", "cat01", "t", "1", None, None, False)]}
+    assert build(census_of(tmp_path / "remapped", remapped)) == bag(("1", 999))
+
+
+def test_a_refresh_lists_what_changed_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
+    before = {A: 1, B: 2, "01401": "-", "01501": "-", "01601": 6}
+    after = {A: 1, B: 20, "01401": "-", "01501": 5, "01701": 7}
+    first, second = (
+        census_of(tmp_path / name, population_edition("late", 2020, counts))
+        for name, counts in (("first", before), ("second", after))
+    )
+    build_series(spark, first, [POPULATION], str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        stop_at_commit_of(patch, POPULATION)
+        refresh_series(spark, second, str(tmp_path))
+    changes = refresh_series(spark, second, str(tmp_path)).drop("sex_code", "year", "data_status")
+    assert rows_of(changes) == bag(
+        (A, 3, 21, 18, "revised"),
+        ("01501", None, 5, 5, "revised"),
+        ("01601", 6, None, -6, "removed"),
+        ("01701", None, 7, 7, "added"),
+    )
+
+
+def test_pages_are_read_on_a_seventh_axis_and_all_their_descriptions_are_credited(spark, tmp_path):
+    edition = population_edition("late", 2020, {A: 1})
+    cell = {"@cat01": "t", "@area": A, "@time": "2020000000"}
+    cells = [{**cell, "@cat09": "kept", "$": "5"}, {**cell, "@cat09": "other", "$": "70"}]
+    axes = [axis(name) for name in ("cat01", "cat09", "time")] + [axis("area", (A, "town", "4"))]
+    titles = [f"title {n:05d}" for n in range(10_001)]
+    edition["cube_pages"] = [
+        page(n, response(*(() if n else (cells, axes)), title=title), table="late", batch=n)
+        for n, title in enumerate(titles)
+    ]
+    edition["code_maps"].append(("late", "cat09", "kept", None, None, None, False))
+    build_series(spark, census_of(tmp_path / "data", edition), [POPULATION], str(tmp_path))
+    dataset = open_dataset(spark, f"{tmp_path}/datasets/{POPULATION}")
+    assert rows_of(dataset.rows(), "population") == bag([5])
+    assert re.findall(r"title \d+", dataset.citation()) == titles
+    assert spark.read.parquet(f"{dataset.folder}/credits").count() == len(titles)
+
+
+def test_only_series_that_pass_their_checks_replace_their_release(spark, tmp_path):
+    daynight = "daynight_municipal_series"
+
+    def attempt(name, population, residents):
+        editions = population_edition("x", 2020, population), decoded_edition("y", "daynight", residents)
+        data_dir = census_of(tmp_path / name, *editions)
+        gate = series_release_gate(spark, data_dir, str(tmp_path), [POPULATION, daynight], refresh=True)
+        released = [open_dataset(spark, f"{tmp_path}/released/{own}") for own in (POPULATION, daynight)]
+        assert all(dataset.citation("csv") for dataset in released)
+        return gate, [dataset.rows("csv").first().population for dataset in released]
+
+    gate, figures = attempt("sound", {NORTH: 150, A: 150}, {A: 100, B: 50})
+    assert not gate.errors and figures == [150, 150]
+    gate, figures = attempt("unsound", {NORTH: 160, A: 160}, {A: 100, "01401": -5})
+    assert figures == [160, 150]
+    assert rows_of(gate.rows) == bag(
+        *[(POPULATION, check, 0, True, True) for check in ("negatives", "provenance", "orphans")],
+        (POPULATION, "conservation", 0, True, True),
+        *[(daynight, check, 0, True, False) for check in ("provenance", "orphans")],
+        *[(daynight, check, 1, False, False) for check in ("negatives", "C5")],
+    )
+    assert rows_of(gate.blocking["failing_keys"], "hub", "other") == bag((160, 95))
+
+
+def printing_the_class_it_derives() -> dict:
+    edition = decoded_edition("x", "labor_force", {A: 10}, code="100", derive=True)
+    edition["code_maps"].append(("x", "cat01", "u", None, None, "999", False))
+    edition["cube_cells"].append({**edition["cube_cells"][0], "cat01_code": "u"})
+    return edition
+
+
 REFUSALS = {
+    "one table derives the class that another prints": (
+        "labor_municipal_series",
+        [
+            decoded_edition("x", "labor_force", {A: 10}, code="100", derive=True),
+            decoded_edition("y", "labor_force", {A: 10}, code="999"),
+        ],
+        "overlapping keys",
+    ),
+    "a table derives a class that it prints": (
+        "labor_municipal_series",
+        [printing_the_class_it_derives()],
+        "overlapping keys",
+    ),
     "editions overlap": (
         "daynight_municipal_series",
         [decoded_edition(table, "daynight", {A: 1}) for table in "xy"],
@@ -182,13 +322,8 @@ def test_a_stopped_build_resumes_and_only_a_refresh_rereads_sources(spark, tmp_p
         releases = [VersionedFolder(spark, f"{out_dir}/datasets/{name}").latest() for name in names]
         return [(row[-2], release.number) for (row,), release in zip(figures, releases)]
 
-    def stopping(self, version, commit=VersionedFolder.commit):
-        if industry in self.root:
-            raise RuntimeError("stopped")
-        commit(self, version)
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(VersionedFolder, "commit", stopping)
+        stop_at_commit_of(patch, industry)
         run()
     assert open_dataset(spark, f"{out_dir}/datasets/{daynight}").rows().count() == 1
     late_cells = decoded_edition("x", "daynight", {A: 100}, batch=2)["cube_cells"]
@@ -200,7 +335,7 @@ def test_a_stopped_build_resumes_and_only_a_refresh_rereads_sources(spark, tmp_p
 
 @pytest.mark.parametrize("name", SERIES)
 def test_every_series_has_a_job_of_its_name(monkeypatch, name):
-    def recording(spark, data_dir, datasets, out_dir):
+    def recording(spark, data_dir, datasets, out_dir, mode):
         return {dataset: Gate((dataset, data_dir, out_dir)) for dataset in datasets}
 
     monkeypatch.setattr(published, "build_series", recording)

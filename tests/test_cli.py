@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
 
-from tallyfold.cli import COMMANDS, build_parser, main
+from tallyfold.cli import COMMANDS, JOB_GATES, build_parser, main
+from tallyfold.plans.registry import all_jobs
 from tests.support import bag, page, response, rows_of, write_census
 
 
@@ -96,6 +98,50 @@ def test_any_job_runs_by_name(run, report):
     assert report("rows") == bag((2020, 5, 1))
 
 
+def test_every_job_that_reports_a_gate_is_run_with_it():
+    returns_a_gate = re.compile(r"return (\w+_gate\(.*\)\.(rows|report)|_publish\()|summary of :func:")
+    jobs = all_jobs().items()
+    reporting = {name for name, job in jobs if returns_a_gate.search(inspect.getsource(job))}
+    assert reporting <= JOB_GATES.keys() <= all_jobs().keys()
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["sanity_check", "schema_drift_check", "area_hierarchy", "rollup_prefecture", "status_domain"],
+)
+def test_a_job_run_by_name_fails_with_its_gate(run, job):
+    unsound = (*fact("99201", 2020, -1)[:-1], "guessed")
+    assert run("run", job, person_facts=[unsound], cube_pages=[page(1, response())]) == 1
+
+
+def test_the_sanity_of_one_dataset_ignores_the_others(run):
+    facts = [fact("01201", 2020, -1), fact("01201", 2020, 1, "daynight")]
+    assert run("check-sanity", "--dataset", "daynight", person_facts=facts) == 0
+
+
+def test_the_provenance_gate_names_tables_statuses_and_half_confirmed_cells(run, report):
+    def share(code, batch, status, family="population"):
+        return code, None, 4, batch, family, "0", "0", "0", 2025, 1, status
+
+    facts = [share("A", 1, "confirmed"), share("A", 2, "preliminary"), share("B", 1, "Confirmed")]
+    facts += [share("C", 1, status, "daynight") for status in ("confirmed", "preliminary")]
+    catalog = [("T", "industry", "long", None, None, 1)]
+    assert run("check-provenance", person_facts=facts, source_tables=catalog) == 1
+    assert report("rows") == bag(
+        ("population", 0, 0, 3, 1, 1, False),
+        ("daynight", 0, 0, 2, 0, 0, True),
+        ("industry", 1, 1, 0, 0, 0, False),
+    )
+    assert report("blocking/unknown_tables", "table_id") == bag("T")
+    assert report("blocking/unknown_statuses", "data_status") == bag(["Confirmed"])
+    assert report("blocking/mixed_cells", "area_code") == bag("A")
+
+
+def test_events_in_two_forms_are_refused(run, tmp_path):
+    (tmp_path / "merger_events.csv").write_text("old_code,successor_code,year\n")
+    assert run("run", "effective_events") == 2
+
+
 @pytest.mark.parametrize(
     "arguments",
     [("run", "weather"), ("build", "--datasets", "weather"), ("check-crossfact", "--dataset", "x")],

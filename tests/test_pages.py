@@ -9,12 +9,14 @@ from functools import reduce
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tallyfold.errors import InvalidInput
 from tallyfold.operators.drift import layout_drift
 from tallyfold.plans.ingest.downloads import cube_ingest, cube_to_tidy, hierarchy_gate, source_meta
 from tallyfold.plans.ingest.layouts import drift_gate, schema_snapshot_update
 from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import download_headers, read_page_files, validate_pages
+from tallyfold.streaming.pages import stream_page_ingest
 from tests.support import axis, bag, page, response, rows_of, write_census
 
 ABSENT = object()
@@ -35,6 +37,8 @@ def damaged(path: str, value, **options) -> dict:
 
 BODIES = {
     "plain": (GOOD, None),
+    "trailing text that reopens a list": (GOOD + '], "x": [1', "not_json"),
+    "trailing text with a seal of its own": (GOOD + ', {"seal": 1}], "x": [1', "not_json"),
     "indented, with unknown keys": (json.dumps({**response(), "x": [1]}, indent=2) + "\n", None),
     "next key as quoted digits": (response(NEXT_KEY="12"), None),
     "null next key": (response(NEXT_KEY=None), None),
@@ -223,6 +227,25 @@ def test_cells_are_resolved_with_the_dictionaries_of_the_first_page(spark, lande
     )
 
 
+def test_a_mistyped_list_entry_costs_only_itself(spark, tmp_path):
+    areas = axis("area", ("A", "town", "4"), ("B", "village", "4"))
+    areas["CLASS"].insert(1, "oops")
+    cells = [{"@area": "A", "$": "1"}, "x", {"@area": "B", "$": "3"}, 7, [], None]
+    data_dir = write_census(tmp_path, cube_pages=[page(1, response(cells, [5, areas]))])
+    assert rows_of(cube_to_tidy(spark, data_dir), "cell_no", "area_name", "value") == bag(
+        (1, "town", "1"), (3, "village", "3"), *[(place, None, None) for place in (2, 4, 5, 6)]
+    )
+    assert rows_of(hierarchy_gate(spark, data_dir).require(), "code") == bag("A", "B")
+    for ingest in (cube_ingest, stream_page_ingest):
+        assert rows_of(ingest(spark, data_dir), "cells") == bag([6])
+
+
+def test_any_number_of_axes_gets_its_columns(spark, tmp_path):
+    axes = [axis(f"a{n:03d}", ("c", f"name {n}")) for n in range(101)]
+    data_dir = write_census(tmp_path, cube_pages=[page(1, response({"@a100": "c"}, axes))])
+    assert rows_of(cube_to_tidy(spark, data_dir, None), "a000_name", "a100_name") == bag((None, "name 100"))
+
+
 def test_a_download_without_areas_has_no_hierarchy_and_is_an_error(spark, landed):
     gate = hierarchy_gate(spark, landed)
     assert rows_of(gate.rows) == bag(
@@ -280,3 +303,19 @@ def test_approving_layouts_clears_the_drift_and_can_be_repeated(spark, landed, t
     )
     assert rows_of(schema_snapshot_update(spark, landed, out_dir)) == approved
     assert not drift_gate(spark, landed, out_dir).errors
+
+
+def test_approving_one_dataset_leaves_the_others_unapproved(spark, tmp_path):
+    tiers = {"towns": "municipal", "long": "long"}
+    data_dir = write_census(
+        tmp_path,
+        cube_pages=[page(1, response(axes=axis("tab")), table=table) for table in tiers],
+        source_tables=[(name, "population", tier, None, "confirmed", 1) for name, tier in tiers.items()],
+    )
+    out_dir = str(tmp_path / "out")
+    updated = schema_snapshot_update(spark, data_dir, out_dir, "population_prefecture_series")
+    assert rows_of(updated, "table_id") == bag(["long"])
+    assert not drift_gate(spark, data_dir, out_dir, "long").errors
+    assert drift_gate(spark, data_dir, out_dir, "population_raw_series").errors
+    with pytest.raises(InvalidInput, match="unknown dataset"):
+        schema_snapshot_update(spark, data_dir, out_dir, "weather")

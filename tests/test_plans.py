@@ -7,8 +7,8 @@ import re
 from tallyfold.census import rules
 from tallyfold.plans.geography.views import attach_crosswalk, fold_to_base
 from tallyfold.plans.indicators.population import aging_rate
-from tallyfold.plans.ingest.downloads import cube_envelope_check, source_meta
-from tallyfold.plans.reconciliation.comparisons import compare
+from tallyfold.plans.ingest.downloads import cube_envelope_check, cube_to_tidy, source_meta
+from tallyfold.plans.reconciliation.comparisons import compare, crossfact_check
 from tallyfold.plans.series.deliveries import Delivery
 from tallyfold.sources.catalog import read_catalog
 from tallyfold.sources.tables import Tables
@@ -46,6 +46,17 @@ def test_any_number_of_rules_takes_one_scan_and_one_shuffle(spark, census):
     assert len(nodes(plan, "Exchange")) == 1
 
 
+def test_the_summary_of_all_rules_stores_no_comparison(spark, census):
+    plan = plan_of(crossfact_check(spark, census))
+    assert len(scans(plan, "person_facts")) == 1 and len(nodes(plan, "Exchange")) == 2
+
+
+def test_cells_are_exploded_once_and_never_shuffled(spark, census, as_if_large):
+    plan = plan_of(cube_to_tidy(spark, census))
+    assert plan.count("posexplode(cells") == 1
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_a_series_scans_its_own_tables_once_and_never_broadcasts_them(spark, census):
     tables = Tables(spark, census)
     sources = [t for t in read_catalog(tables.read("source_tables")) if t.family == "daynight"]

@@ -38,7 +38,7 @@ RULES = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(frame):
+def facts_and_rules(frame):
     facts = [
         (family, town, 2000, amount)
         for town, sides in FIGURES.items()
@@ -46,7 +46,12 @@ def comparisons(frame):
         for amount in amounts
     ]
     rules = [Rule(name, ("area_code",), HUB, OTHER, **terms) for name, (terms, *_) in RULES.items()]
-    return reconcile(frame(FACTS, *facts, ("hub", "01000", 2000, 999)), rules)
+    return frame(FACTS, *facts, ("hub", "01000", 2000, 999)), rules
+
+
+@pytest.fixture(scope="module")
+def comparisons(facts_and_rules):
+    return reconcile(*facts_and_rules)
 
 
 @pytest.fixture(scope="module")
@@ -63,14 +68,32 @@ def test_a_rule_judges_each_kind_of_difference(compared, rule):
     assert {town for town in FIGURES if compared[rule, town].ok is not True} == failing
 
 
-def test_failures_come_largest_first_and_are_summarised(comparisons):
+def test_failures_come_largest_first(comparisons):
     equality = comparisons.where("rule = 'equality'")
     assert [row.diff for row in failures(equality).collect()] == [300, 6, -6]
-    assert rows_of(summarise(equality).drop("rule", "year")) == bag(
-        ("match", 2, 0, 0), ("mismatch", 3, 3, 300)
+
+
+def test_the_summary_counts_the_same_failures_without_listing_keys(facts_and_rules):
+    summary = summarise(*facts_and_rules).collect()
+    for rule, (_, _, failing) in RULES.items():
+        assert sum(row.n_failed for row in summary if row.rule == rule) == len(failing)
+    assert bag(*(row[2:] for row in summary if row.rule in ("equality", "pin missed"))) == bag(
+        ("match", 2, 0, 0, None, 0),
+        ("mismatch", 3, 3, 300, None, 312),
+        ("known_diff", 5, 5, 300, 313, 312),
     )
 
 
+def test_a_rule_without_a_year_adds_all_years_up(frame):
+    facts = frame(FACTS, ("hub", "A", 2000, 3), ("hub", "A", 2005, 4), ("other", "A", 2010, 7))
+    timeless = Rule("timeless", ("area_code",), HUB, OTHER, by_year=False)
+    assert rows_of(reconcile(facts.drop("year"), [timeless]), "year", "diff") == bag((None, 0))
+    both = reconcile(facts, [timeless, Rule("dated", (), HUB, OTHER)])
+    assert rows_of(both, "year", "diff") == bag((None, 0), (2000, 3), (2005, 4), (2010, -7))
+    with pytest.raises(InvalidInput, match="no year"):
+        Rule("r", (), HUB, OTHER, by_year=False, known_years=[2000])
+
+
 def test_rules_with_different_keys_share_one_pass(frame):
     facts = frame(
         FACTS,
