@@ -46,14 +46,14 @@ class Policy:
     Every identifier found is a protected entity, and so is each of ``names``. A term co-occurs with
     an entity if it is among the ``context_words`` on either side. It is a risk if it discloses at
     least the share ``max_disclosure`` of the entity's information, and does so in ``min_texts``
-    different texts. A risky word is cut to its first ``stem_letters``, or removed if even these are
+    different texts; by default one is enough, as for a rare surname beside an address. A risky word is cut to its first ``stem_letters``, or removed if even these are
     a risk.
     """
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.8
-    min_texts: int = 2
-    context_words: int = 20
+    min_texts: int = 1
+    context_words: int = 8
     stem_letters: int = 3
 
 
