@@ -9,14 +9,17 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm.columns import unused_name
-from tallyfold.llm.page_layout import Layout
+from tallyfold.llm.page_layout import Layout, Mark
 from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import checkpoint
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_BALLOT = pa.list_(pa.struct(dict.fromkeys(Mark._fields, pa.int64()) | {"is_link": pa.bool_()}))
+_ARTICLES_PER_FIXED_TEXT = 4
 
 
 def host_of(url: str) -> Column:
@@ -30,30 +33,47 @@ def winning_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2)
     Every page votes for the path to its best container and names the runners-up. A path wins with
     ``min_votes`` and ``min_share`` of its host's votes, so a site can have a winner for each of its
     templates. Winners are ranked by how often they beat the others where they stood.
+
+    The host's ``fixtures`` are the paths of insets that are as common, and are no part of any one
+    article: their text is mostly a link, or is the same in many different articles.
     """
     require_columns(pages, ["url", "html"], "the pages")
     if not 0 < min_share <= 1:
         raise InvalidInput("the share of votes that wins must be in (0, 1]")
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(from_arrow_type(_BALLOT))
     def ballot(html: pa.Array) -> pa.Array:
-        return pa.array([Layout(page.as_py()).ballot() for page in html], pa.list_(pa.int64()))
+        return pa.array([Layout(page.as_py()).ballot() for page in html], _BALLOT)
 
     tally = checkpoint(
         pages.select(host_of("url").alias("host"), "html")
         .where("host IS NOT NULL")
-        .select("host", F.posexplode(ballot("html")).alias("place", "path"))
+        .select("host", F.inline(ballot("html")))
         .groupBy("host", "path")
-        .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("ballots"))
+        .agg(
+            F.count_if(F.col("place") == 0).alias("votes"),
+            F.count("place").alias("ballots"),
+            F.count("text").alias("insets"),
+            F.count_if("is_link").alias("links"),
+            F.count_distinct("text").alias("texts"),
+            F.count_distinct("article").alias("articles"),
+        )
     )
     totals = measure(tally.groupBy("host").agg(F.sum("votes").alias("total")))
-    success = F.col("votes") / (F.col("ballots") + 1)
-    ranked = F.sort_array(F.collect_list(F.struct(success, "path")), asc=False)
+    enough = F.greatest(F.lit(min_votes), min_share * F.col("total"))
+    wins = F.col("votes") >= enough
+    is_fixture = (F.col("insets") >= enough) & F.expr(
+        f"2 * links > insets OR articles >= {_ARTICLES_PER_FIXED_TEXT} * texts"
+    )
+    success = F.struct(F.col("votes") / (F.col("ballots") + 1), "path")
     return (
         totals.join_to(tally, ["host"], "inner", spread_by=["path"])
-        .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("total")))
+        .where(wins | is_fixture)
         .groupBy("host")
-        .agg(ranked.path.alias("paths"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(wins, success)), asc=False).path.alias("paths"),
+            F.collect_list(F.when(is_fixture, F.col("path"))).alias("fixtures"),
+        )
     )
 
 
@@ -72,15 +92,19 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_votes: int =
     """
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, winners: pa.Array) -> pa.Array:
-        pairs = zip(html, winners.to_pylist())
-        return pa.array([Layout(page.as_py()).extract(won or ()) for page, won in pairs], pa.string())
-
-    host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
-    winners = measure(winning_paths(pages, min_share, min_votes).toDF(host, paths))
+    def extract(html: pa.Array, winners: pa.Array, fixtures: pa.Array) -> pa.Array:
+        rows = zip(html, winners, fixtures)
+        texts = [
+            Layout(page.as_py()).extract(won.as_py() or (), set(fixed.as_py() or ()))
+            for page, won, fixed in rows
+        ]
+        return pa.array(texts, pa.string())
+
+    host, *agreed = (unused_name(pages, name) for name in ("host", "paths", "fixtures"))
+    consensus = measure(winning_paths(pages, min_share, min_votes).toDF(host, *agreed))
     hosted = pages.withColumn(host, host_of("url"))
     return (
-        winners.join_to(hosted, [host], "left", spread_by=["url", "html"])
-        .withColumn("text", extract("html", paths))
-        .drop(host, paths)
+        consensus.join_to(hosted, [host], "left", spread_by=["url", "html"])
+        .withColumn("text", extract("html", *agreed))
+        .drop(host, *agreed)
     )

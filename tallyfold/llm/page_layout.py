@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import NamedTuple
+from zlib import crc32
 
-from tallyfold.llm.page_tree import Container, read_page
+from tallyfold.llm.page_tree import Block, Container, read_page
 
 # Tags, ARIA roles, and words in a class or id that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -38,9 +40,25 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile("[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 _SERIAL = re.compile("(?<=[a-z]{4})[-_]?[0-9]+$")
 
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BALLOT_LENGTH = 8
 
 
+class Mark(NamedTuple):
+    """What a page says about a path.
+
+    A candidate for the article has its ``place``, from 0. An inset, which is a container with a class
+    or id inside the page's own choice, has hashes of its ``text`` and of that ``article``, and says
+    whether it ``is_link``.
+    """
+
+    path: int
+    place: int | None = None
+    text: int | None = None
+    article: int | None = None
+    is_link: bool | None = None
+
+
 @dataclass(slots=True)
 class _Content:
     """What a container holds apart from its furniture. ``whole_size`` counts that too."""
@@ -56,21 +74,34 @@ class _Content:
     flow_credit: float = 0.0
     box_credit: float = 0.0
     boxes: int = 0
+    checksum: int = 0
 
     @property
     def credit(self) -> float:
         """Text outside links counts in full, but for half if it is spread over several boxes."""
         return self.flow_credit + self.box_credit * (0.9 if self.boxes == 1 else 0.5)
 
+    def add(self, block: Block) -> None:
+        """Add a block of the container's own."""
+        self.whole_size += len(block.text)
+        self.size += len(block.text)
+        self.linked += block.linked
+        self.links += block.links
+        self.blocks += 1
+        self.checksum += crc32(block.text.encode(errors="replace"))
+        self.flow_credit += len(block.text) - 0.9 * block.linked
+
     def take_in(self, child: _Content, tag: str) -> None:
         """Add a child that is not furniture."""
         self.size += child.size
         self.linked += child.linked
         self.links += child.links
         self.blocks += child.blocks
+        self.checksum += child.checksum
         self.title_size += child.size if tag == "h1" else child.title_size
         self.title_claimed |= child.title_claimed
-        self.has_main |= child.has_main or tag == "main" or tag == "article" and child.title_size > 0
+        self.has_main |= child.has_main or tag == "main"
+        self.has_main |= tag == "article" and child.title_size > 0
         if tag in _FLOW:
             self.flow_credit += child.credit
         elif tag == "section" or child.blocks == 1 and tag not in ("article", "main"):
@@ -84,11 +115,12 @@ class Layout:
     """A page whose containers each have a generalised path and a score as its article."""
 
     def __init__(self, html: str | None) -> None:
-        self._page = read_page(html, lambda inline: not _name_words(inline).isdisjoint(_ADVERT_WORDS))
+        self._page = read_page(html, lambda inline: bool(_name_words(inline) & _ADVERT_WORDS))
         containers = self._page.containers
         self._paths = [0] * len(containers)
         self._scores = [0.0] * len(containers)
         self._furniture = [False] * len(containers)
+        self._contents = [_Content() for _ in containers]
         self._judge_from_the_leaves_up()
         outside = list(self._furniture)
         for n, container in enumerate(containers):
@@ -96,28 +128,45 @@ class Layout:
             outside[n] |= outside[container.parent]
             self._scores[n] *= not outside[n]
 
-    def ballot(self) -> list[int]:
-        """The paths of the best few containers that have text, the page's own choice first."""
-        order = sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
-        return [*dict.fromkeys(self._paths[n] for n in order if self._scores[n])][:_BALLOT_LENGTH]
-
-    def extract(self, winners: Sequence[int]) -> str:
-        """The text of all containers on the first winning path that the page has, or on its own."""
+    def ballot(self) -> list[Mark]:
+        """The paths of the best few containers that have text, and of the insets in the very best."""
+        ranked = [n for n in self._best_first() if self._scores[n]]
+        candidates = [*dict.fromkeys(self._paths[n] for n in ranked)][:_BALLOT_LENGTH]
+        marks = [Mark(path, place) for place, path in enumerate(candidates)]
+        for n in self._within(ranked[0])[1:] if ranked else ():
+            container, content = self._page.containers[n], self._contents[n]
+            if content.size and _names(container) and container.tag not in _HEADINGS:
+                article, is_link = self._contents[ranked[0]], 2 * content.linked > content.size
+                marks.append(Mark(self._paths[n], None, content.checksum, article.checksum, is_link))
+        return marks
+
+    def extract(self, winners: Sequence[int] = (), fixtures: Collection[int] = ()) -> str:
+        """The text of the best container on the first winning path that the page has, or else of all.
+
+        Containers on the paths of ``fixtures`` are left out like the furniture.
+        """
         present = set(self._paths)
-        chosen = next((path for path in (*winners, *self.ballot()) if path in present), None)
-        kept = [False] * len(self._paths)
-        for n, container in enumerate(self._page.containers):
-            kept[n] = not self._furniture[n] and (self._paths[n] == chosen or kept[container.parent])
-        return "\n".join(block.text for block in self._page.blocks if kept[block.owner])
+        chosen = next((path for path in winners if path in present), None)
+        best = next(n for n in self._best_first() if chosen in (None, self._paths[n]))
+        kept = set(self._within(best, fixtures))
+        return "\n".join(block.text for block in self._page.blocks if block.owner in kept)
+
+    def _best_first(self) -> list[int]:
+        return sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
+
+    def _within(self, top: int, fixtures: Collection[int] = ()) -> list[int]:
+        """A container and those inside it that are neither furniture nor ``fixtures``, in page order."""
+        found = {top: None}
+        for n in range(top + 1, len(self._paths)):
+            unwanted = self._furniture[n] or self._paths[n] in fixtures
+            if self._page.containers[n].parent in found and not unwanted:
+                found[n] = None
+        return list(found)
 
     def _judge_from_the_leaves_up(self) -> None:
-        containers = self._page.containers
-        contents = [_Content() for _ in containers]
+        containers, contents = self._page.containers, self._contents
         for block in self._page.blocks:
-            size = len(block.text)
-            text = _Content(0, size, block.linked, block.links, 1, flow_credit=size - 0.9 * block.linked)
-            contents[block.owner].take_in(text, "p")
-            contents[block.owner].whole_size += size
+            contents[block.owner].add(block)
         page_size = sum(content.size for content in contents)
         for n in reversed(range(len(containers))):
             container, content = containers[n], contents[n]
@@ -127,25 +176,21 @@ class Layout:
             content.title_claimed |= titled
             self._scores[n] = content.credit * _promise(container, words) * (2 if titled else 1)
             if n:
-                self._furniture[n] = _is_furniture(container, words, content, page_size, containers)
+                parent = containers[container.parent]
+                self._furniture[n] = _is_furniture(container, parent, words, content, page_size)
                 contents[container.parent].whole_size += content.whole_size
                 if not self._furniture[n]:
                     contents[container.parent].take_in(content, container.tag)
 
 
 def _is_furniture(
-    container: Container,
-    words: set[str],
-    content: _Content,
-    page_size: int,
-    containers: Sequence[Container],
+    container: Container, parent: Container, words: set[str], content: _Content, page_size: int
 ) -> bool:
     """Whether the markup, or a text made of links, sets a container apart from any article."""
     if content.has_main:
         return False
     signs = words & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
     # An article has a header of its own, and some sites put the whole page in a form.
-    parent = containers[container.parent]
     if content.title_size and (parent.tag == "article" or words & {"article", "entry", "post"}):
         signs.discard("header")
     if content.whole_size > 0.9 * page_size and content.whole_size > content.size:
@@ -175,14 +220,17 @@ def _name_words(container: Container) -> set[str]:
     return found
 
 
-def _extend(path: int, container: Container) -> int:
-    """The hash of a path, one step of tag and classes further down.
+def _names(container: Container) -> list[str]:
+    """The classes, or else the id, without what changes from page to page.
 
-    What changes from page to page is left out: the number after a word, as in ``post-17``, and
-    remarks such as ``tag-travel``.
+    That is the number after a word, as in ``post-17``, and remarks such as ``tag-travel``.
     """
     attributes = container.attributes
     names = (attributes.get("class") or attributes.get("id", "")).lower().split()
-    steady = {_SERIAL.sub("", name) for name in names if name.split("-")[0] not in _REMARKS}
-    step = ".".join([f"{path}/{container.tag}", *sorted(steady)])
+    return sorted({_SERIAL.sub("", name) for name in names if name.split("-")[0] not in _REMARKS})
+
+
+def _extend(path: int, container: Container) -> int:
+    """The hash of a path, one step of tag and names further down."""
+    step = ".".join([f"{path}/{container.tag}", *_names(container)])
     return int.from_bytes(blake2b(step.encode(), digest_size=8).digest(), signed=True)

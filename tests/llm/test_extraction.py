@@ -21,7 +21,7 @@ CHATTER = f"<p>{prose(1, 300)}</p>"
 
 
 def alone(page: str | None) -> str:
-    return Layout(page).extract(())
+    return Layout(page).extract()
 
 
 @pytest.mark.parametrize(
@@ -77,6 +77,21 @@ def test_the_host_outvotes_a_page_whose_remarks_are_longer_than_its_article(fram
     ]
 
 
+def test_notices_and_adverts_that_a_site_puts_into_every_article_are_left_out(frame):
+    def page(n: int) -> str:
+        return (
+            f"<div><div><h1>Title {n}</h1><h2 class=k1>Summary</h2><p class=k2>{prose(n, 40)}"
+            f"<div class=k3>Become a member</div><div class=k4><a href=/>Offer {n}</a></div>"
+            f"<p>The end</div><div><p>{prose(-n, 9)}<p>{prose(100 + n, 9)}</div></div>"
+        )
+
+    rows = [(n, "a.example", page(n)) for n in range(5)] + [(5, "b.example", page(5))] * 5
+    articles = [f"Title {n}\nSummary\n{prose(n, 40)}\nThe end" for n in range(5)]
+    # Copies of one page cannot show what is the same in different articles.
+    articles += [f"Title 5\nSummary\n{prose(5, 40)}\nBecome a member\nThe end"] * 5
+    assert rows_of(extract_main_text(frame(PAGES, *rows)), "text") == bag(*zip(articles))
+
+
 def test_hosts(frame):
     urls = ["https://user:pw@Www.A.example:8080/x?y@z", "a.example#top", "http://[::1]/", "/x", None]
     found = frame("url string", *[(url,) for url in urls]).select(host_of("url")).collect()
