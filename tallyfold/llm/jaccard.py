@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
@@ -19,6 +19,12 @@ from tallyfold.llm.prefix_tree import OrderedSets, similar_sets
 from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import stage
 
+# The blocks that a block is joined with: all that it is not connected to, or only itself and its
+# parent and children in a binary tree.
+_ALL_BLOCKS = "sequence(0, IF(connected, loose, blocks) - 1)"
+_ADJACENT_BLOCKS = """filter(
+    array_distinct(array(block, (block - 1) div 2, 2 * block + 1, 2 * block + 2)), b -> b < blocks)"""
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,7 +51,9 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = True
+) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``), with its links and its group.
 
     The columns are ``key``, ``doc_id``, ``n_shingles``, ``n_links`` (other rows that it links to),
@@ -61,6 +69,10 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
        it, never the pairs.
     5. The forests are merged into components.
 
+    Counting the links in a group of different near copies takes work that grows with its square.
+    Without ``count_links`` there is no ``n_links``, and sets that are known to be connected are not
+    compared: the groups are the same, and a large close-knit one costs no more than its size.
+
     Words are separated by ASCII white space, and A to Z count as lower case. Shingles and sets are
     known by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null text or one
     without words links to nothing, and long texts are used whole. A pair exactly at the threshold
@@ -88,17 +100,18 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
     hot = shingles.hot_shingles(summary, similarity.hot_sets)
     ordered = stage(shingles.ordered_sets(texts, sets, hot, similarity.width))
-    forests = stage(
-        _tiles(ordered, similarity)
-        .groupBy("leader", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, ratio), "set_id long, root long, links long")
-    )
-    groups = measure(_groups(sets, forests))
+    residents = _residents(ordered)
+    if count_links:
+        forests = _search(_in_blocks(residents, similarity), ordered, _ALL_BLOCKS, ratio)
+        components = _components(forests)
+    else:
+        forests, components = _connect(residents, ordered, similarity)
+    groups = measure(_groups(sets, forests, components))
     return groups.join_to(members, ["set_id"], "left", spread_by=["key"]).selectExpr(
         "key",
         "key.doc_id",
         "size AS n_shingles",
-        "nvl(n_links, 0) AS n_links",
+        *["nvl(n_links, 0) AS n_links"] * count_links,
         "nvl(first, key).doc_id AS component_id",
         "nvl(first, key) AS first",
     )
@@ -106,11 +119,12 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group that :func:`link_documents` finds, the one row with the least id."""
-    return fetch(docs, link_documents(docs, similarity).where("key = first").select("key").distinct())
+    linked = link_documents(docs, similarity, count_links=False)
+    return fetch(docs, linked.where("key = first").select("key").distinct())
 
 
-def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set, once for every pair of blocks (``low``, ``high``) of a neighbourhood that it is in."""
+def _residents(ordered: DataFrame) -> DataFrame:
+    """Each set under the ``leader`` of each of its neighbourhoods, with its ``entries`` to that."""
     prefixes = ordered.selectExpr(
         "set_id",
         "size(tokens) AS length",
@@ -122,34 +136,87 @@ def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
         .where("sets > 1")
         .drop("sets")
     )
-    residents = stage(
+    return stage(
         measure(leaders, store=stage)
         .join_to(prefixes, ["token"], "inner", spread_by=["set_id"])
         .groupBy("leader", "set_id", "length")
         .agg(F.collect_list("token").alias("entries"))
-    )
-    blocks = F.greatest(
-        F.ceil(F.count("*") / similarity.sets_per_tree),
-        F.ceil(F.sum("length") / similarity.tokens_per_tree),
-    )
+    ).withColumn("connected", F.lit(False))
+
+
+def _in_blocks(residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each resident a ``block`` of its neighbourhood's ``blocks``.
+
+    Those that are ``connected`` to each other already fill the blocks after the ``loose`` ones.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        by_sets = F.count_if(chosen) / similarity.sets_per_tree
+        by_tokens = F.sum(F.when(chosen, F.col("length"))) / similarity.tokens_per_tree
+        return F.ceil(F.greatest(by_sets, by_tokens))
+
+    loose, connected = blocks_for(~F.col("connected")), blocks_for(F.col("connected"))
+    counts = residents.groupBy("leader").agg(loose.alias("loose"), (loose + connected).alias("blocks"))
     return (
-        measure(residents.groupBy("leader").agg(blocks.alias("blocks")))
+        measure(counts.where("loose > 0"))
         .join_to(residents, ["leader"], "inner", spread_by=["set_id"])
-        .join(ordered.hint("merge"), "set_id")
-        .withColumn("block", F.pmod("set_id", "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn(
+            "block", F.expr("IF(connected, loose + pmod(set_id, blocks - loose), pmod(set_id, loose))")
+        )
+    )
+
+
+def _search(blocked: DataFrame, ordered: DataFrame, others: str, threshold: Fraction) -> DataFrame:
+    """Join each block with its ``others``, every two of them in a tile of their own."""
+    return stage(
+        blocked.join(ordered.hint("merge"), "set_id")
+        .withColumn("other", F.explode(F.expr(others)))
         .selectExpr(
             "leader",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
-            "block",
-            "set_id",
-            "size",
-            "copies",
-            "entries",
-            "tokens",
+            *("block", "set_id", "size", "copies", "entries", "tokens"),
+        )
+        .groupBy("leader", "low", "high")
+        .applyInArrow(lambda tile: _join_tile(tile, threshold), "set_id long, root long, links long")
+    )
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.selectExpr("set_id AS a", "root AS b")).toDF(
+        "set_id", "component"
+    )
+
+
+def _connect(
+    residents: DataFrame, ordered: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Forests and their components, without the comparisons that could connect nothing new.
+
+    Each block first meets only a few others, which is enough to gather most of a group of near
+    copies in one component. Whatever is left outside it is then compared with everything.
+    """
+    blocked = _in_blocks(residents, similarity)
+    forests = _search(blocked, ordered, _ADJACENT_BLOCKS, similarity.ratio)
+    components = _components(forests)
+    crowded = blocked.where("blocks > 2").select("leader", "set_id", "length", "entries")
+    if crowded.isEmpty():
+        return forests, components
+    placed = stage(
+        crowded.join(components, "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")
         )
     )
+    sizes = placed.groupBy("leader", "component").count()
+    largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, component)).component AS largest"))
+    marked = (
+        measure(largest)
+        .join_to(placed, ["leader"], "inner", spread_by=["set_id"])
+        .withColumn("connected", F.expr("component = largest"))
+    )
+    rest = _search(_in_blocks(marked, similarity), ordered, _ALL_BLOCKS, similarity.ratio)
+    known = components.selectExpr("set_id", "component AS root", "0L AS links")
+    return forests.unionByName(rest), _components(known.unionByName(rest))
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -171,12 +238,11 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids, "root": ids[root], "links": links}).filter(links > 0)
 
 
-def _groups(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """``n_links`` and the group's ``first`` document, for each set that has copies or links."""
-    components = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
+def _groups(sets: DataFrame, forests: DataFrame, components: DataFrame) -> DataFrame:
+    """The links found and the group's ``first`` document, for each set that has copies or links."""
     linked = (
         forests.select("set_id", "links")
-        .unionByName(components.withColumnRenamed("node", "set_id"), allowMissingColumns=True)
+        .unionByName(components, allowMissingColumns=True)
         .groupBy("set_id")
         .agg(F.sum("links").alias("links"), F.min("component").alias("component"))
     )
