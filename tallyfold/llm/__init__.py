@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need NumPy, pandas and PyArrow but not this package.
+# Task code travels with the tasks, so executors need only NumPy, pandas and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

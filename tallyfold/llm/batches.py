@@ -44,7 +44,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def text_frequencies(texts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``terms``, and for each how many different numbers of ``texts`` stand beside it."""
+    """The distinct ``terms``, each with the number of different ``texts`` beside it."""
     numbers, vocabulary = pd.factorize(terms)
     return vocabulary, np.bincount(distinct(numbers << 32 | texts) >> 32)
 

@@ -36,7 +36,10 @@ class ByteNetwork:
         pooled = len(widths) * filters
         return ByteNetwork(
             weights(256, dimensions, 0.3),
-            [weights(width * dimensions, filters, (width * dimensions) ** -0.5) for width in widths],
+            [
+                weights(width * dimensions, filters, (width * dimensions) ** -0.5)
+                for width in widths
+            ],
             np.zeros(pooled, np.float32),
             weights(pooled, classes, pooled**-0.5),
             np.zeros(classes, np.float32),

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _hook_larger_neighbours(graph: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to its own least neighbour, and mark the finished stars."""
+    """Move each edge's lower end on to its own least neighbour, and mark the finished stars."""
     ends = graph.selectExpr("stack(2, high, low, low, NULL) AS (node, parent)")
     nodes = measure(
         ends.groupBy("node")

@@ -40,7 +40,7 @@ class Syncmers:
             raise InvalidInput("a k-mer must be at least two symbols longer than its s-mers")
 
     def anchors(self, text: Column) -> Column:
-        """The text's anchors in order: each one's ``offset`` in symbols, from 0, and its ``hash``."""
+        """The text's anchors in order, each an ``offset`` in symbols, from 0, and a ``hash``."""
 
         def of_symbols(symbols: Column) -> Column:
             def anchor(at: Column) -> Column:
@@ -122,10 +122,11 @@ def shared_passages(
 ) -> DataFrame:
     """Locate what two texts share, given their anchors in the columns ``left`` and ``right``.
 
-    The n-th occurrence of an anchor in one text is matched with its n-th in the other, so repetitive
-    texts cost no more than others. Matches with the same shift that follow each other closely form
-    a passage. Returns the struct ``pair`` of the ``ids``, which identify a row, and each passage's
-    ``left_start``, ``right_start`` and ``length`` in symbols and its number of ``anchors``.
+    The n-th occurrence of an anchor in one text is matched with its n-th in the other, so
+    repetitive texts cost no more than others. Matches with the same shift that follow each other
+    closely form a passage. Returns the struct ``pair`` of the ``ids``, which identify a row, and
+    each passage's ``left_start``, ``right_start`` and ``length`` in symbols and its number of
+    ``anchors``.
     """
     pair = F.struct(*map(quoted, ids)).alias("pair")
 

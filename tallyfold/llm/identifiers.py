@@ -10,8 +10,9 @@ KINDS = ("email", "ip", "card", "phone")
 # Matches somewhere in every text that has an identifier, and in few others.
 HINT = "[@0-9]"
 
-# The address pattern also consumes runs that turn out to be no address, and the one for IP addresses
-# starts only where a number does. Otherwise a long run would be tried from each of its positions.
+# The address pattern also consumes runs that turn out to be no address, and the one for IP
+# addresses starts only where a number does. Otherwise a long run would be tried from each of its
+# positions.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")

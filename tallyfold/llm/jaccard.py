@@ -23,7 +23,8 @@ from tallyfold.runtime.workspace import stage
 # parent and children in a binary tree.
 _ALL_BLOCKS = "sequence(0, IF(connected, loose, blocks) - 1)"
 _ADJACENT_BLOCKS = """filter(
-    array_distinct(array(block, (block - 1) div 2, 2 * block + 1, 2 * block + 2)), b -> b < blocks)"""
+    array_distinct(array(block, (block - 1) div 2, 2 * block + 1, 2 * block + 2)),
+    b -> b < blocks)"""
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,9 @@ def link_documents(
        that no other set has cannot link, and goes no further.
     3. Linked sets share a token among their first few. The sets with such a token in common meet in
        the neighbourhood of the least of them, so a group of near copies meets once or a few times.
-    4. Each neighbourhood's sets are stored in a prefix tree and searched for each other. A large one
-       is cut into blocks, and every two blocks are a task. Only counts and a spanning forest leave
-       it, never the pairs.
+    4. Each neighbourhood's sets are stored in a prefix tree and searched for each other. A large
+       one is cut into blocks, and every two blocks are a task. Only counts and a spanning forest
+       leave it, never the pairs.
     5. The forests are merged into components.
 
     Counting the links in a group of different near copies takes work that grows with its square.
@@ -74,10 +75,11 @@ def link_documents(
     compared: the groups are the same, and a large close-knit one costs no more than its size.
 
     Words are separated by ASCII white space, and A to Z count as lower case. Shingles and sets are
-    known by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null text or one
-    without words links to nothing, and long texts are used whole. A pair exactly at the threshold
-    links. Repeated rows link to each other. Null ids come last, and an id that different texts share
-    does not connect them. An empty table gives no rows, and other columns are not returned.
+    known by 64-bit hashes. A text with fewer words than a shingle is one shingle. A null text or
+    one without words links to nothing, and long texts are used whole. A pair exactly at the
+    threshold links. Repeated rows link to each other. Null ids come last, and an id that different
+    texts share does not connect them. An empty table gives no rows, and other columns are not
+    returned.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     texts = docs.select("doc_id", row_hash(docs).alias("content"), "text")
@@ -156,13 +158,14 @@ def _in_blocks(residents: DataFrame, similarity: Similarity) -> DataFrame:
         return F.ceil(F.greatest(by_sets, by_tokens))
 
     loose, connected = blocks_for(~F.col("connected")), blocks_for(F.col("connected"))
-    counts = residents.groupBy("leader").agg(loose.alias("loose"), (loose + connected).alias("blocks"))
+    counts = residents.groupBy("leader").agg(
+        loose.alias("loose"), (loose + connected).alias("blocks")
+    )
+    block = "IF(connected, loose + pmod(set_id, blocks - loose), pmod(set_id, loose))"
     return (
         measure(counts.where("loose > 0"))
         .join_to(residents, ["leader"], "inner", spread_by=["set_id"])
-        .withColumn(
-            "block", F.expr("IF(connected, loose + pmod(set_id, blocks - loose), pmod(set_id, loose))")
-        )
+        .withColumn("block", F.expr(block))
     )
 
 
@@ -178,14 +181,15 @@ def _search(blocked: DataFrame, ordered: DataFrame, others: str, threshold: Frac
             *("block", "set_id", "size", "copies", "entries", "tokens"),
         )
         .groupBy("leader", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, threshold), "set_id long, root long, links long")
+        .applyInArrow(
+            lambda tile: _join_tile(tile, threshold), "set_id long, root long, links long"
+        )
     )
 
 
 def _components(forests: DataFrame) -> DataFrame:
-    return connected_components(forests.selectExpr("set_id AS a", "root AS b")).toDF(
-        "set_id", "component"
-    )
+    edges = forests.selectExpr("set_id AS a", "root AS b")
+    return connected_components(edges).withColumnRenamed("node", "set_id")
 
 
 def _connect(
@@ -208,7 +212,9 @@ def _connect(
         )
     )
     sizes = placed.groupBy("leader", "component").count()
-    largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, component)).component AS largest"))
+    largest = sizes.groupBy("leader").agg(
+        F.expr("max(struct(count, component)).component AS largest")
+    )
     marked = (
         measure(largest)
         .join_to(placed, ["leader"], "inner", spread_by=["set_id"])
@@ -220,14 +226,15 @@ def _connect(
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each set that links in a tile: the documents it links to, and the least set it reaches."""
+    """For each set that links in a tile: its number of links, and the least set it reaches."""
     tile = tile.sort_by("set_id")
     ids, block, copies = (tile[name].to_numpy() for name in ("set_id", "block", "copies"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     sets = OrderedSets([row.values.to_numpy() for row in tile["tokens"]], tile["size"].to_numpy())
     indexed, probes = np.flatnonzero(block == low), np.flatnonzero(block == high)
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for found, others in similar_sets(sets[indexed], sets[probes], threshold, flat(tile["entries"])):
+    entries = flat(tile["entries"])
+    for found, others in similar_sets(sets[indexed], sets[probes], threshold, entries):
         found, others = indexed[found], probes[others]
         others = others[others > found] if low == high else others
         links[found] += copies[others].sum()

@@ -81,7 +81,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, their digest, and all its spans as ``kind:start:end``."""
+    """Each document's identifiers by kind, their digest, and its spans as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -127,8 +127,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its record size and checksum.
 
-    The ``law`` of these shards is that their numbers of rows are equal. They are cut anew when their
-    number changes, so no ``grown_shard`` is promised.
+    The ``law`` of these shards is that their numbers of rows are equal. They are cut anew when
+    their number changes, so no ``grown_shard`` is promised.
     """
     docs = read_table(spark, data_dir, "documents")
     data = F.coalesce("text", F.lit("")).cast("binary")

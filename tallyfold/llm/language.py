@@ -71,7 +71,9 @@ class LanguageModel:
             lengths = np.minimum(packed.bounds[rows + 1] - starts, window)
             for first in range(0, len(rows), _WINDOWS_AT_ONCE):
                 part = slice(first, first + _WINDOWS_AT_ONCE)
-                chances = self.network.probabilities(_cut(packed, starts[part], lengths[part], window))
+                chances = self.network.probabilities(
+                    _cut(packed, starts[part], lengths[part], window)
+                )
                 np.add.at(sums[some], rows[part], chances * lengths[part, None])
         return sums / sums.sum(axis=1, keepdims=True)
 
@@ -146,7 +148,7 @@ def _cut(texts: Texts, starts: np.ndarray, lengths: np.ndarray, window: int) ->
 def _lessons(
     texts: Texts, classes: np.ndarray, settings: LanguageTraining, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches of random windows. Half are cut short, as short texts and last windows are."""
+    """Endless batches of random windows. Half are cut short, like short texts and last windows."""
     while True:
         rows = rng.integers(len(classes), size=settings.batch)
         sizes = texts.bounds[rows + 1] - texts.bounds[rows]

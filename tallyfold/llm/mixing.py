@@ -12,7 +12,7 @@ from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm.columns import fetch, quoted, row_key, uniform, unused_name, word_count
 from tallyfold.llm.ordering import with_running_total
 from tallyfold.llm.splitting_tree import split_quotas
-from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
@@ -115,7 +115,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     streams = with_running_total(
         sizes, "stream", F.col("size"), F.col("source"), order, [F.col("key")]
     ).select("*", F.col("stream.before").alias("start"), F.struct("source").alias("origin"))
-    epochs = "IF(size > 0 AND start < quota, sequence(0, (quota - start - 1) div source_size), NULL)"
+    last_epoch = "(quota - start - 1) div source_size"
+    epochs = f"IF(size > 0 AND start < quota, sequence(0, {last_epoch}), NULL)"
     visits = (
         sources.join_to(streams, ["origin"], "inner", spread_by=["key"])
         .withColumn("epoch", F.explode_outer(F.expr(epochs)))
@@ -126,7 +127,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
             F.expr(f"nvl2(epoch, offset div {mixture.block_words}, -1 - abs(bigint(hash(key))))"),
         )
     )
-    dealt = measure(_deal_blocks(sources.rows, mixture))
+    dealt = measure(_deal_blocks(sources, mixture))
     return dealt.join_to(visits, ["source_no", "block"], "left").select(
         "key",
         "key.doc_id",
@@ -146,8 +147,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) ->
     """The mix itself: a row of ``docs`` for each time it is drawn by :func:`plan_mixture`.
 
     Every shard lies in one partition, shuffled. No text is cut: the document in which a source's
-    quota ends is taken if at least half of it is inside. If ``draw`` is given, a struct of that name
-    holds each row's ``shard``, ``shuffle_key`` and ``epoch``.
+    quota ends is taken if at least half of it is inside. If ``draw`` is given, a struct of that
+    name holds each row's ``shard``, ``shuffle_key`` and ``epoch``.
     """
     name = draw or unused_name(docs, "draw")
     draws = plan_mixture(docs, mixture).where("shard IS NOT NULL AND 2 * taken >= size")
@@ -156,12 +157,13 @@ def mix_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) ->
     return shuffled if draw else shuffled.drop(name)
 
 
-def _deal_blocks(sources: DataFrame, mixture: Mixture) -> DataFrame:
+def _deal_blocks(sources: Lookup, mixture: Mixture) -> DataFrame:
     """The ``shard`` that draws each ``block`` of each ``source_no``."""
-    words = sources.agg(F.sum("quota")).first()[0] or 0
+    words = sources.rows.agg(F.sum("quota")).first()[0] or 0
     shards = max(mixture.min_shards, -(-words // mixture.shard_words))
-    quotas = sources.select("source_no", "blocks")
-    draws = split_quotas(quotas, shards, mixture.seed).join(quotas, "source_no").repartition("shard")
+    quotas = sources.rows.select("source_no", "blocks")
+    runs = split_quotas(quotas, shards, mixture.seed)
+    draws = sources.narrowed(quotas).join_to(runs, ["source_no"], "inner").repartition("shard")
     turn = f"xxhash64({mixture.seed}, source_no)"
     return draws.withColumn(
         "draw", F.expr("explode(sequence(first_draw, first_draw + draws - 1))")

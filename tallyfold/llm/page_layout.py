@@ -47,9 +47,9 @@ _BALLOT_LENGTH = 8
 class Mark(NamedTuple):
     """What a page says about a path.
 
-    A candidate for the article has its ``place``, from 0. An inset, which is a container with a class
-    or id inside the page's own choice, has hashes of its ``text`` and of that ``article``, and says
-    whether it ``is_link``.
+    A candidate for the article has its ``place``, from 0. An inset, which is a container with a
+    class or id inside the page's own choice, has hashes of its ``text`` and of that ``article``,
+    and says whether it ``is_link``.
     """
 
     path: int
@@ -129,7 +129,7 @@ class Layout:
             self._scores[n] *= not outside[n]
 
     def ballot(self) -> list[Mark]:
-        """The paths of the best few containers that have text, and of the insets in the very best."""
+        """The paths of the best few containers with text, and of the insets in the very best."""
         ranked = [n for n in self._best_first() if self._scores[n]]
         candidates = [*dict.fromkeys(self._paths[n] for n in ranked)][:_BALLOT_LENGTH]
         marks = [Mark(path, place) for place, path in enumerate(candidates)]
@@ -137,11 +137,13 @@ class Layout:
             container, content = self._page.containers[n], self._contents[n]
             if content.size and _names(container) and container.tag not in _HEADINGS:
                 article, is_link = self._contents[ranked[0]], 2 * content.linked > content.size
-                marks.append(Mark(self._paths[n], None, content.checksum, article.checksum, is_link))
+                marks.append(
+                    Mark(self._paths[n], None, content.checksum, article.checksum, is_link)
+                )
         return marks
 
     def extract(self, winners: Sequence[int] = (), fixtures: Collection[int] = ()) -> str:
-        """The text of the best container on the first winning path that the page has, or else of all.
+        """The text of the best container, on the first winning path that the page has if any.
 
         Containers on the paths of ``fixtures`` are left out like the furniture.
         """
@@ -155,7 +157,7 @@ class Layout:
         return sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
 
     def _within(self, top: int, fixtures: Collection[int] = ()) -> list[int]:
-        """A container and those inside it that are neither furniture nor ``fixtures``, in page order."""
+        """A container, then those inside it that are neither furniture nor ``fixtures``."""
         found = {top: None}
         for n in range(top + 1, len(self._paths)):
             unwanted = self._furniture[n] or self._paths[n] in fixtures
@@ -210,7 +212,7 @@ def _promise(container: Container, words: set[str]) -> float:
 
 
 def _name_words(container: Container) -> set[str]:
-    """The words of the classes and the id, but for generated names and remarks like ``has-menu``."""
+    """The words of classes and id, but for generated names and remarks like ``has-menu``."""
     found: set[str] = set()
     for key in ("class", "id"):
         for name in container.attributes.get(key, "").split():

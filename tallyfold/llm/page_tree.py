@@ -21,7 +21,7 @@ _UNREAD = frozenset(
     textarea title video""".split()
 )
 
-# An element that may lack its end tag: the open ones that it ends, and those it does not look beyond.
+# An element that may lack its end tag: the open ones that it ends, and those that fence it in.
 _ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
     "dt": (("dt", "dd"), ("dl",)),
@@ -44,7 +44,7 @@ class Container:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text in the container numbered ``owner``, of which ``linked`` characters are links."""
+    """A run of text in container number ``owner``, of which ``linked`` characters are links."""
 
     text: str
     owner: int

@@ -77,7 +77,7 @@ def build_tree(sets: OrderedSets) -> list[Node]:
 def similar_sets(
     indexed: OrderedSets, probes: OrderedSets, threshold: Fraction, entries: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Numbers of indexed sets, each with probes whose Jaccard similarity to it reaches ``threshold``.
+    """Numbers of indexed sets, each with the probes that reach the Jaccard ``threshold`` to it.
 
     Only pairs whose first common token is among ``entries`` count, so that searches with different
     entries never report the same pair.
@@ -85,7 +85,9 @@ def similar_sets(
     alphabet = distinct(np.concatenate([*indexed.tokens, *probes.tokens]))
 
     def numbered(sets: OrderedSets) -> OrderedSets:
-        return OrderedSets([np.searchsorted(alphabet, tokens) for tokens in sets.tokens], sets.sizes)
+        return OrderedSets(
+            [np.searchsorted(alphabet, tokens) for tokens in sets.tokens], sets.sizes
+        )
 
     tree, probes = build_tree(numbered(indexed)), numbered(probes)
     is_entry = np.zeros(len(alphabet), bool)

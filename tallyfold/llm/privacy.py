@@ -46,8 +46,8 @@ class Policy:
     Every identifier found is a protected entity, and so is each of ``names``. A term co-occurs with
     an entity if it is among the ``context_words`` on either side. It is a risk if it discloses at
     least the share ``max_disclosure`` of the entity's information, and does so in ``min_texts``
-    different texts; by default one is enough, as for a rare surname beside an address. A risky word is cut to its first ``stem_letters``, or removed if even these are
-    a risk.
+    different texts; by default one is enough, as for a rare surname beside an address. A risky word
+    is cut to its first ``stem_letters``, or removed if even these are a risk.
     """
 
     names: Sequence[str] = ()
@@ -94,10 +94,11 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows of :func:`find_personal_data` with ``text`` rewritten. ``spans`` refer to the old text.
+    """The rows of :func:`find_personal_data` with ``text`` rewritten.
 
     An entity becomes its kind, as in ``[email]``, a generalised word its stem and ``*``, and a
-    removed word ``[removed]``. Overlapping spans go together. A null text stays null.
+    removed word ``[removed]``. Overlapping spans go together. ``spans`` still refer to the old
+    text, and a null text stays null.
     """
 
     @F.arrow_udf("string")
@@ -227,7 +228,9 @@ def _entities(texts: pa.Array, names: Sequence[str]) -> list[list[tuple[str, int
         longest_first = sorted(filter(None, names), key=len, reverse=True)
         named = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, longest_first))})(?!\w)", re.I)
         for entities, text in zip(found, texts.fill_null("").to_pylist()):
-            entities += [("name", *match.span(), match[0].lower()) for match in named.finditer(text)]
+            entities += [
+                ("name", *match.span(), match[0].lower()) for match in named.finditer(text)
+            ]
     return found
 
 

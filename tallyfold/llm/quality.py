@@ -79,7 +79,7 @@ class View:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The content view and the page view, how they ``combine``, and how much each was ``taught``."""
+    """The content and page ``views``, how they ``combine``, and how much each was ``taught``."""
 
     metadata: Sequence[str]
     views: Sequence[View]
@@ -96,7 +96,7 @@ class QualityModel:
 def train_quality(
     docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> QualityModel:
-    """Co-train on ``docs`` (``doc_id``, ``text``, metadata) and ``labels`` (``doc_id``, ``quality``).
+    """Co-train on ``docs`` (doc_id, text, metadata) and their ``labels`` (doc_id, quality).
 
     Each view is calibrated, and the two are weighed, on real labels that they were not fitted to.
     A view that knows little is therefore never sure enough to teach, and has little say.
@@ -111,9 +111,10 @@ def train_quality(
     def describe(texts: pa.Array, categories: pa.Array) -> pa.Array:
         return batches.lists(np.full(len(texts), _FEATURES), _features(texts, categories).ravel())
 
+    content = row_hash(docs, ["doc_id", "text", *settings.metadata])
     described = docs.select(
         "doc_id",
-        uniform(settings.seed, row_hash(docs, ["doc_id", "text", *settings.metadata])).alias("draw"),
+        uniform(settings.seed, content).alias("draw"),
         describe("text", _categories(settings.metadata)).alias("features"),
     )
     corpus = stage(described.join(binary_labels(labels, "quality"), "doc_id", "left")).where(
@@ -184,7 +185,7 @@ def _fit_view(
     lessons: pa.Table,
     lesson_weight: float,
 ) -> tuple[View, np.ndarray]:
-    """A calibrated view, and its log-odds for each labelled document from a fit that left it out."""
+    """A calibrated view, and each labelled document's log-odds from a fit that left it out."""
     seen = features[:, measures].astype(float)
     scale = (measures, flags, seen.mean(axis=0), seen.std(axis=0) + 0.01)
     inputs = View(*scale).inputs(np.vstack([features, _matrix(lessons["features"])]))

@@ -1,4 +1,4 @@
-"""Two views of a document's quality: what its text says, and what an index records about the page."""
+"""Two views of a document's quality: its text, and what an index records about the page."""
 
 from __future__ import annotations
 
@@ -13,7 +13,14 @@ import pyarrow.compute as pc
 from tallyfold.llm.batches import NOT_SPACE, Texts, chunks, run_starts, scramble
 
 # Classes of bytes. All other ASCII is the class of symbols, and bytes beyond it count as letters.
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,", "!?")
+_CLASSES = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    string.whitespace,
+    ".,",
+    "!?",
+)
 _CLASS_OF = np.array(
     [
         next((n for n, members in enumerate(_CLASSES) if chr(byte) in members), len(_CLASSES))
@@ -32,7 +39,7 @@ CATEGORY_BUCKETS = 32
 
 
 def content_view(texts: pa.Array) -> np.ndarray:
-    """For each whole text: shares of kinds of characters, lengths of words, and their repetition."""
+    """For each whole text: the kinds of its characters, and its words' lengths and repeats."""
     return np.vstack([_content(Texts.of(texts[rows])) for rows in chunks(texts)])
 
 

@@ -24,7 +24,7 @@ from tallyfold.llm.ordering import shuffle_partitions
 # A task counts about this many shingles at a time.
 SHINGLES_PER_PART = 2_000_000
 
-# The most frequent shingles are spread over all parts. Any other is under a 100,000th of the corpus.
+# The most frequent shingles are spread over all parts. Any other is under a 100,000th of them all.
 MAX_HOT_SHINGLES = 100_000
 
 _BATCH_BYTES = 1 << 23
@@ -44,7 +44,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         words = packed.words(NOT_SPACE)
         # Zeros after each text keep its shingles from reaching into the next one.
         hashes = np.zeros(len(words.start) + width * (len(words.counts) + 1), np.int64)
-        hashes[np.arange(len(words.start)) + width * words.rows] = packed.hashes(words.start, words.end)
+        places = np.arange(len(words.start)) + width * words.rows
+        hashes[places] = packed.hashes(words.start, words.end)
         runs = scramble(sum(factor * hashes[n : n - width] for n, factor in enumerate(factors)))
         firsts = np.cumsum(words.counts + width) - words.counts - width
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
@@ -71,7 +72,7 @@ def hot_shingles(summary: DataFrame, min_sets: int) -> np.ndarray:
 
 
 def ordered_sets(texts: DataFrame, sets: DataFrame, hot: np.ndarray, width: int) -> DataFrame:
-    """``set_id``, ``size``, ``copies`` and ``tokens`` of the ``sets`` that share ``needed`` shingles.
+    """Those of the ``sets`` that share at least ``needed`` shingles, with their ``tokens``.
 
     The tokens stand for the shingles that some other set has too, counted over the whole corpus,
     and ascend with their frequency.
@@ -154,7 +155,7 @@ def _post_shingles(
 
 
 def _count_shingles(table: pa.Table, hot: np.ndarray, parts: int) -> pa.Table:
-    """Turn the shared shingles of one part into tokens, and address them to the parts of their sets."""
+    """Turn one part's shared shingles into tokens, addressed to the parts of their sets."""
     shingles = flat(table["values"])
     order = np.argsort(shingles)
     shingles, set_ids = shingles[order], flat(table["set_ids"])[order]

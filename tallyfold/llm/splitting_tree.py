@@ -47,7 +47,7 @@ def hypergeometric(good: Column, total: Column, draws: Column, key: Column) -> C
 def multivariate_hypergeometric(
     counts: Column, total: Column, draws: Column, key: Column
 ) -> Column:
-    """How many items of each kind a draw holds, as an array like ``counts``, whose sum is ``total``."""
+    """How many of each kind a draw holds, as an array like ``counts``, whose sum is ``total``."""
 
     def state(pool: Column, wanted: Column, drawn: Column) -> Column:
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), drawn.alias("drawn"))

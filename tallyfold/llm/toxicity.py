@@ -31,10 +31,10 @@ _STEM_BYTES = (5, 6, 7, 8)
 class PositiveUnlabelled:
     """Settings for training.
 
-    At most ``max_positives`` confirmed documents are sampled. Their ``max_candidates`` most frequent
-    words and stems are counted in the whole corpus, and the ``max_cues`` that lean most towards
-    them are kept. The risk on the corpus is estimated from ``max_unlabelled`` of its documents.
-    ``sparsity`` is the cost of a unit of weight, in units of one document's loss.
+    At most ``max_positives`` confirmed documents are sampled. Their ``max_candidates`` most
+    frequent words and stems are counted in the whole corpus, and the ``max_cues`` that lean most
+    towards them are kept. The risk on the corpus is estimated from ``max_unlabelled`` of its
+    documents. ``sparsity`` is the cost of a unit of weight, in units of one document's loss.
     """
 
     max_positives: int = 20_000
@@ -121,9 +121,9 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for documents that are given as lists of their cues' numbers.
 
-    The sigmoid loss of calling harmless documents toxic cannot be seen. It is that of all unlabelled
-    documents less ``prior`` times that of the toxic ones. A negative estimate means overfitting,
-    and the step is then taken to raise it again.
+    The sigmoid loss of calling harmless documents toxic cannot be seen. It is that of all
+    unlabelled documents less ``prior`` times that of the toxic ones. A negative estimate means
+    overfitting, and the step is then taken to raise it again.
     """
     documents = pa.chunked_array([*toxic.chunks, *unlabelled.chunks])
     found = batches.flat(documents)
@@ -175,7 +175,7 @@ def _count_all_cues(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_cues(
     positives: DataFrame, corpus: DataFrame, prior: float, settings: PositiveUnlabelled
 ) -> np.ndarray:
-    """The cues that clearly more confirmed documents have than their share of the corpus explains."""
+    """The cues that are clearly more common in the confirmed documents than in the corpus."""
     candidates = (
         positives.select("text")
         .mapInArrow(_count_all_cues, "cue long, texts long")

@@ -35,7 +35,9 @@ def test_shingle_sets_overlap_as_sets_of_words_do(texts):
     found = list(zip(shingle_sets(pa.array(texts, pa.string()), 3), texts, strict=True))
     for left, left_text in found:
         for right, right_text in found:
-            assert len(np.intersect1d(left, right)) == len(shingles(left_text) & shingles(right_text))
+            assert len(np.intersect1d(left, right)) == len(
+                shingles(left_text) & shingles(right_text)
+            )
 
 
 def test_long_words_differ_by_any_byte_and_by_order():

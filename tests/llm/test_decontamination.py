@@ -14,13 +14,25 @@ ITEMS = "item_id bigint, text string"
 
 @pytest.fixture(scope="module")
 def benchmark(frame):
-    items = [(1, "One two three four."), (2, "Été"), (3, "?!"), (4, None), (10, "two-three four five")]
+    items = [
+        (1, "One two three four."),
+        (2, "Été"),
+        (3, "?!"),
+        (4, None),
+        (10, "two-three four five"),
+    ]
     return frame(ITEMS, *items, items[0], (None, "no name"))
 
 
 @pytest.fixture(scope="module")
 def docs(frame):
-    texts = ["» Say ONE,two\nthree_four five! End.", "one two four", "été", "L'Été; no name", "one two"]
+    texts = [
+        "» Say ONE,two\nthree_four five! End.",
+        "one two four",
+        "été",
+        "L'Été; no name",
+        "one two",
+    ]
     return frame(DOCS, *enumerate(texts))
 
 

@@ -28,11 +28,20 @@ def alone(page: str | None) -> str:
     ("page", "expected"),
     [
         ("<article><p>a &amp;lt; &#x263A;&nbsp; b\n<i>c</i>d<p><b>e<br>f", "a &lt; ☺ b cd\ne\nf"),
-        ("<title>t</title><script>'<p>x</p>'</script><!-- <p>y --><p title='a>b'>z 1 < 2", "z 1 < 2"),
+        (
+            "<title>t</title><script>'<p>x</p>'</script><!-- <p>y --><p title='a>b'>z 1 < 2",
+            "z 1 < 2",
+        ),
         ("<main>a<script>x</script>b <span hidden><span>x</span>y</span>c</main>", "ab c"),
-        ("<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>f", "a\nb\nc\nd\ne\nf"),
+        (
+            "<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>f",
+            "a\nb\nc\nd\ne\nf",
+        ),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>a</article>", "T\na"),
-        ("<article>a<div class='top-ad'>x</div><form><p>y</form>b<footer>z</footer></article>", "a\nb"),
+        (
+            "<article>a<div class='top-ad'>x</div><form><p>y</form>b<footer>z</footer></article>",
+            "a\nb",
+        ),
         ("<article><p>a <span class=sponsored>x</span>b<p class=notice>y<p>c</article>", "a b\nc"),
         (f"<div class=post><p>a<ul>{MENU}</ul></div><div id=comments>{CHATTER}</div>", "a"),
         (f"<div class=post>a b</div><div id=comments><article>{CHATTER}</article></div>", "a b"),
@@ -93,7 +102,13 @@ def test_notices_and_adverts_that_a_site_puts_into_every_article_are_left_out(fr
 
 
 def test_hosts(frame):
-    urls = ["https://user:pw@Www.A.example:8080/x?y@z", "a.example#top", "http://[::1]/", "/x", None]
+    urls = [
+        "https://user:pw@Www.A.example:8080/x?y@z",
+        "a.example#top",
+        "http://[::1]/",
+        "/x",
+        None,
+    ]
     found = frame("url string", *[(url,) for url in urls]).select(host_of("url")).collect()
     assert [row[0] for row in found] == ["www.a.example", "a.example", "[::1]", None, None]
 

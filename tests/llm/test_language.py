@@ -25,14 +25,18 @@ def model(frame):
 
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
-    drawn = [array.astype(float) for array in ByteNetwork.untrained((1, 3), 4, 3, 3, rng).parameters]
+    drawn = [
+        array.astype(float) for array in ByteNetwork.untrained((1, 3), 4, 3, 3, rng).parameters
+    ]
     network = ByteNetwork(drawn[0], drawn[1:3], *drawn[3:])
     windows, classes = rng.integers(256, size=(5, 12), dtype=np.uint8), rng.integers(3, size=5)
 
     def loss() -> float:
         return -np.log(network.probabilities(windows)[np.arange(5), classes]).mean()
 
-    for array, gradient in zip(network.parameters, network.gradients(windows, classes), strict=True):
+    for array, gradient in zip(
+        network.parameters, network.gradients(windows, classes), strict=True
+    ):
         before, nudge = loss(), 1e-7 * rng.normal(size=array.shape)
         array += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)

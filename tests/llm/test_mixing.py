@@ -44,7 +44,8 @@ def test_draws_follow_the_hypergeometric_law(spark):
         return np.array(drawn.collect()).ravel()
 
     exact = [comb(7, k) * comb(13, 9 - k) / comb(20, 9) for k in range(8)]
-    assert np.bincount(sample(7, 20, 9, 20_000), minlength=8) / 20_000 == pytest.approx(exact, abs=0.01)
+    shares = np.bincount(sample(7, 20, 9, 20_000), minlength=8) / 20_000
+    assert shares == pytest.approx(exact, abs=0.01)
     large = sample(10**5, 10**10, 5 * 10**9, 300)
     assert large.mean() == pytest.approx(50_000, abs=40)
     assert large.std() == pytest.approx(158, rel=0.15)
@@ -55,7 +56,9 @@ def test_the_tree_deals_each_block_once_and_evenly(frame, shards):
     quotas = [5000, 0, 3, 1200]
     runs = split_quotas(frame("source_no int, blocks bigint", *enumerate(quotas)), shards).collect()
     dealt = [(r.source_no, r.first_draw + n) for r in runs for n in range(r.draws)]
-    assert sorted(dealt) == [(source, n) for source, quota in enumerate(quotas) for n in range(quota)]
+    assert sorted(dealt) == [
+        (source, n) for source, quota in enumerate(quotas) for n in range(quota)
+    ]
     totals = np.bincount([r.shard for r in runs], [r.draws for r in runs])
     assert len(totals) == shards and totals.max() - totals.min() <= 1
 

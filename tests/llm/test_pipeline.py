@@ -64,7 +64,9 @@ def test_the_mix_has_half_as_many_words_again_and_is_sharded_evenly(kept):
     assert len(sizes) == 24 and sizes.max() - sizes.min() <= 1
 
 
-@pytest.mark.parametrize(("rows", "ids"), [(ODD_ROWS, {4, 5, 6, 9}), ((), set())], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    ("rows", "ids"), [(ODD_ROWS, {4, 5, 6, 9}), ((), set())], ids=["odd", "none"]
+)
 def test_odd_and_empty_corpora_run_through(spark, tmp_path, rows, ids):
     tables = {
         "documents": arrow_table(DOCS, rows),

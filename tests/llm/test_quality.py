@@ -65,7 +65,9 @@ def test_null_and_tied_labels_are_no_labels(frame):
 def test_odd_rows_train_and_score(frame, odd_docs, collect_intact):
     model = train_quality(odd_docs, frame(LABELS, (1, 0), (4, 1), (5, 1), (6, 0), (None, 0)))
     rows = collect_intact(score_quality(odd_docs, model))
-    assert all(0 < row.quality < 1 if (row.text or "").strip() else row.quality == 0 for row in rows)
+    assert all(
+        0 < row.quality < 1 if (row.text or "").strip() else row.quality == 0 for row in rows
+    )
     assert len({row.quality for row in rows if row.doc_id == 5}) == 1
     kept = keep_good(odd_docs, model)
     assert kept.columns == odd_docs.columns

@@ -23,7 +23,9 @@ def model(frame):
     """A fifth of the documents is toxic, and only a quarter of those is confirmed."""
     rows = [(n, f"{prose(n, 30, 'abc')} {INSULT * (n % 5 == 0)}") for n in range(600)]
     confirmed = frame("doc_id bigint", *[(n,) for n in range(0, 600, 20)], (0,), (None,))
-    return train_toxicity(frame(DOCS, *rows), confirmed, 0.2, PositiveUnlabelled(max_unlabelled=500))
+    return train_toxicity(
+        frame(DOCS, *rows), confirmed, 0.2, PositiveUnlabelled(max_unlabelled=500)
+    )
 
 
 def test_unconfirmed_inflected_and_buried_insults_are_caught(frame, model):
@@ -47,7 +49,8 @@ def test_odd_rows_train_and_score(frame, odd_docs, collect_intact, model):
     assert all(0 < row.toxicity < 0.5 for row in rows)
     trained = train_toxicity(odd_docs, frame("doc_id bigint", (1,), (5,), (None,)), 0.25)
     # One confirmed text, however often it is repeated here, is too little evidence for any cue.
-    assert {round(row.toxicity, 9) for row in collect_intact(score_toxicity(odd_docs, trained))} == {0.25}
+    rows = collect_intact(score_toxicity(odd_docs, trained))
+    assert {round(row.toxicity, 9) for row in rows} == {0.25}
 
 
 def test_without_confirmed_documents_everything_scores_the_prior(no_docs, odd_docs, model):
