@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
