@@ -67,6 +67,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def expire_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this very run has made removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is an error and is never overwritten."""
     file_system, location = _locate(spark, path)

@@ -46,8 +46,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a bulky result that several steps read, each only the part it needs."""
-    return write_table(rows, new_folder(rows.sparkSession, "stage"), partition_by)
+    """Store a bulky result that several steps read, each only the part it needs.
+
+    It goes to a new folder of its own, which lasts until the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    stored = write_table(rows, folder, partition_by)
+    files.expire_at_exit(rows.sparkSession, folder)
+    return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
