@@ -70,7 +70,9 @@ class Series:
         own = [table for table in catalog if table.family == family]
         for table in own:
             if table.data_status not in (CONFIRMED, PRELIMINARY):
-                log.error("table %s is left out: its status is %r", table.table_id, table.data_status)
+                log.error(
+                    "table %s is left out: its status is %r", table.table_id, table.data_status
+                )
         confirmed = [t for t in own if t.tier == self.tier and t.data_status == CONFIRMED]
         if not confirmed:
             raise InvalidInput(f"the catalog has no source table for {self.tier} {family}")

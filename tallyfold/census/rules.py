@@ -19,7 +19,7 @@ CAUSES = {
     "unassigned_residents": "a few residents count for the nation but for no municipality",
     "unknown_age": "the municipal age table leaves out the people whose age is not known",
     "population_base": "the day and night table starts from fewer people than the full count",
-    "cross_prefecture_merger": "a town later joined another prefecture, and the sides place it apart",
+    "cross_prefecture_merger": "the sides count a town that changed prefecture in different ones",
     "class_boundaries": "the two tables draw the lines between some occupations differently",
 }
 

@@ -77,7 +77,7 @@ def _hop_along(walks: Lookup, scope: Sequence[str], *columns: str) -> DataFrame:
 
 
 def _hops_by_doubling(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The structs ``h0``, ``h1``... from three shuffles, each of which doubles what a walk has seen.
+    """The structs ``h0``, ``h1``... from three shuffles, each doubling what a walk has seen.
 
     Only walks that are still moving are shuffled, and those that stand on one absorbing city are
     spread over all tasks.
@@ -164,4 +164,5 @@ def _settle_cycles(links: DataFrame, circling: DataFrame, scope: Sequence[str])
     cut = nodes.selectExpr(*key, "IF(on_cycle, NULL, successor) AS successor")
     entering = follow_chains(cut, scope).rows.selectExpr(*key, "base_code AS entrance", "steps")
     cycles = measure(lengths).join_to(members, [*scope, "cycle_code"], "inner", ["entrance"])
-    return measure(cycles).join_to(entering, [*scope, "entrance"], "inner", ["code"]).drop("entrance")
+    entered = measure(cycles).join_to(entering, [*scope, "entrance"], "inner", ["code"])
+    return entered.drop("entrance")

@@ -35,8 +35,8 @@ def conform(cells: DataFrame, source_tables: DataFrame, code_maps: DataFrame) ->
     dropped before anything is shuffled. Identical cells count once and batches are added up.
     ``amount`` and ``members`` come out side by side; a key with only members has no row.
 
-    The axes are those of the code map. A table that is mapped on an axis for which its cells have no
-    ``<axis>_code`` column is refused.
+    The axes are those of the code map. A table that is mapped on an axis for which its cells have
+    no ``<axis>_code`` column is refused.
     """
     axes = _readable_axes(cells, code_maps)
     listed = cells.join(source_tables.select("table_id", "has_area_axis"), "table_id")

@@ -115,7 +115,8 @@ def reconcile(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     pinned = [rule for rule in rules if rule.pins]
     if pinned:
         # At most one row per pin, from a second look at the slices of just these rules.
-        observed = summarise(facts, pinned).where("pin IS NOT NULL").select("rule", "year", "observed")
+        summary = summarise(facts, pinned)
+        observed = summary.where("pin IS NOT NULL").select("rule", "year", "observed")
         compared = compared.join(F.broadcast(observed), ["rule", "year"], "left").withColumn(
             "ok", F.expr("ok AND (status <> 'known_diff' OR observed <=> pin)")
         )

@@ -103,7 +103,8 @@ def provenance_by_cell(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
     """
     require_columns(facts, ["data_status"], "the fact table")
     confirmed, preliminary = (
-        F.when(F.col("data_status") == status, F.col("batch_id")) for status in (CONFIRMED, PRELIMINARY)
+        F.when(F.col("data_status") == status, F.col("batch_id"))
+        for status in (CONFIRMED, PRELIMINARY)
     )
     apart = (F.min(confirmed) != F.max(preliminary)) | (F.max(confirmed) != F.min(preliminary))
     return facts.groupBy(*grain).agg(

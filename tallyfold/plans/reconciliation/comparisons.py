@@ -132,7 +132,8 @@ def crossfact_check(
     failing keys and the reasons for the accepted differences, and fails if any key does.
     """
     chosen = rules.rules_checking(dataset)
-    return summarise(keyed_facts(spark, data_dir, chosen, base_year), chosen).drop("pin", "observed")
+    facts = keyed_facts(spark, data_dir, chosen, base_year)
+    return summarise(facts, chosen).drop("pin", "observed")
 
 
 def crossfact_failures(
@@ -142,14 +143,18 @@ def crossfact_failures(
     return crossfact_gate(spark, data_dir, dataset, base_year).blocking["failing_keys"]
 
 
-def accepted_differences(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+def accepted_differences(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Every exception that the gates allow: why, how large it is now, and whether it still holds.
 
     The pinned gap between the nation and its towns is listed as rule ``N_<family>``.
     """
     summary = summarise(keyed_facts(spark, data_dir, rules.ALL_RULES, base_year), rules.ALL_RULES)
     national = national_conservation(spark, data_dir, base_year=base_year)
-    return explain(rule_exceptions(summary, rules.ALL_RULES).unionByName(national_exceptions(national)))
+    return explain(
+        rule_exceptions(summary, rules.ALL_RULES).unionByName(national_exceptions(national))
+    )
 
 
 def rebin_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def preliminary_gate(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Gate(compared, {"failing_keys": failures(compared)}, {"failures_per_rule": per_rule})
 
 
-def reconcile_preliminary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reconcile_preliminary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Per prefecture and sex, how many of the preliminary count the municipal series misses.
 
     :func:`preliminary_gate` (``check-preliminary``) also counts and lists the failing keys.

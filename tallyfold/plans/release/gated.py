@@ -59,7 +59,9 @@ def series_release_gate(
     facts = stack([_as_facts(name, draft.rows) for name, draft in built.items()])
 
     checks = _checks(facts, tables, datasets, rules)
-    findings = dict(zip(checks, run_together(spark, [partial(stage, rows) for rows in checks.values()])))
+    findings = dict(
+        zip(checks, run_together(spark, [partial(stage, rows) for rows in checks.values()]))
+    )
     named = stack([rows.select("dataset", "check_name") for rows in findings.values()])
     counts = {(name, check): n for name, check, n in named.groupBy(named.columns).count().collect()}
     failed = {name for name, _ in counts} | {name for name in datasets if built[name].errors}
@@ -120,7 +122,10 @@ def _as_facts(name: str, published: DataFrame) -> DataFrame:
         "area_code",
         *[f"{codes.get(code, repr(classes.ALL))} AS {code}" for code in ALL_FACTS.categories],
         "year",
-        *[f"bigint({family.measures.get(measure, 'NULL')}) AS {measure}" for measure in ALL_FACTS.measures],
+        *[
+            f"bigint({family.measures.get(measure, 'NULL')}) AS {measure}"
+            for measure in ALL_FACTS.measures
+        ],
     )
 
 
@@ -166,7 +171,9 @@ def _lost_people(facts: DataFrame) -> DataFrame:
     printed = F.col("dataset") == _PRINTED_POPULATION
     sign = F.when(~printed, -1).when(is_nation(), 1)
     everybody = F.when(F.col("sex_code") == classes.ALL, F.col("amount"))
-    pinned = [F.when(F.col("year") == year, diff) for year, diff in pins.NATIONAL_DIFFERENCES.items()]
+    pinned = [
+        F.when(F.col("year") == year, diff) for year, diff in pins.NATIONAL_DIFFERENCES.items()
+    ]
     return (
         facts.where(F.col("dataset").isin(_PRINTED_POPULATION, _FOLDED_POPULATION))
         .groupBy("year")

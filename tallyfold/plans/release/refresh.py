@@ -32,7 +32,9 @@ def refresh_series(
     return (
         figures(earlier, "before")
         .join(figures(newer, "after"), _KEY, "full")
-        .where("before IS NULL OR after IS NULL OR before.population IS DISTINCT FROM after.population")
+        .where(
+            "before IS NULL OR after IS NULL OR before.population IS DISTINCT FROM after.population"
+        )
         .selectExpr(
             *_KEY,
             "before.population AS population_before",

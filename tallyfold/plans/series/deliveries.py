@@ -68,7 +68,8 @@ class PageDelivery(Delivery):
     def credits(self, folder: str | None = None) -> dict[str, Attribution]:
         """Each distinct description on a table's pages, or the catalog's if none has landed."""
         landed = distinct_credits(cubes.describe_sources(self.headers))
-        return super().credits() | table_attributions(write_table(landed, folder) if folder else landed)
+        stored = write_table(landed, folder) if folder else landed
+        return super().credits() | table_attributions(stored)
 
     def _cells(self) -> DataFrame:
         usual = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)

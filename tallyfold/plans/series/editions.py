@@ -43,7 +43,7 @@ class StoredEdition:
 
     Attributes:
         folder: The load that has them.
-        coverage: The combinations of common codes and year that occur, however many areas there are.
+        coverage: The combinations of common codes and year that occur in any of its areas.
         recipe: A hash of the table's rows in the catalog and the code maps when it was conformed.
         download_load: The latest load of the download store at that time.
     """
@@ -125,7 +125,7 @@ def load_editions(
 
 
 def _recipes(tables: Tables) -> dict[str, str]:
-    """For each table, a hash of the settings by which it is read. They do not grow with the data."""
+    """For each table, a hash of its settings, which do not grow with the data."""
     settings: dict[str, list[str]] = {}
     for name in ("source_tables", "code_maps"):
         for row in tables.read(name).collect():

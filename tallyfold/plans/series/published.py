@@ -44,7 +44,7 @@ def population_crosswalk_series(
 def population_grid_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Population for every area, confirmed year and sex, gaps as nulls, then the preliminary count."""
+    """Population in a full grid of areas, confirmed years and sexes, then the preliminary count."""
     return _publish("population_grid_series", spark, data_dir, out_dir)
 
 

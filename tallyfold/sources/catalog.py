@@ -78,12 +78,12 @@ def from_tables(tables: Sequence[SourceTable]) -> Column:
 
 
 def distinct_credits(landed_metadata: DataFrame) -> DataFrame:
-    """Each different description that the downloads give of a table. They grow with the downloads."""
+    """Each different description that a download gives of its table, however many there are."""
     return landed_metadata.select("table_id", *_TEXTS).distinct()
 
 
 def table_attributions(credits: DataFrame) -> dict[str, Attribution]:
-    """One attribution for each table of :func:`distinct_credits`, which cites all its descriptions."""
+    """One attribution for each table of :func:`distinct_credits`, citing all its descriptions."""
     in_order = F.array_sort(F.collect_list(F.struct(*_TEXTS, "table_id")))
     combined = credits.groupBy("table_id").agg(in_order.alias("entries")).select(
         "table_id",

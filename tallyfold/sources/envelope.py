@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.json_text import once
 
 # Spark's JSON readers ignore whatever follows the first value. Inside this frame, trailing text
-# breaks the syntax or displaces the seal. A body cannot bring its own, which is a hash of that body.
+# breaks the syntax or displaces the seal. A body cannot bring its own, as that is a hash of itself.
 _FRAMED_BODY = """concat('{"documents": [', body, ', {"seal": ', xxhash64(body), '}]}')"""
 
 # Dictionaries and cells stay JSON text here, since either may be a list or one lone object.

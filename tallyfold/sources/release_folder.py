@@ -49,7 +49,8 @@ def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> G
     datasets: dict[str, list[str]] = {}
     others = []
     for path, size in sorted(files.walk(spark, folder).items()):
-        if path.endswith(".parquet") or (size and files.first_bytes(spark, path, 4) == _PARQUET_MAGIC):
+        named = path.endswith(".parquet")
+        if named or (size and files.first_bytes(spark, path, 4) == _PARQUET_MAGIC):
             entry = path.removeprefix(f"{folder}/").split("/")[0]
             datasets.setdefault(re.sub(r"^\w+=|\.parquet$", "", entry), []).append(path)
         elif size:
@@ -76,14 +77,19 @@ def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> G
     leaks = leaks.agg(F.min("dataset").alias("first_dataset"))
     return Gate(
         leaks,
-        {"leaks": leaks, "unreadable": settings_table(spark, unreadable, "path string, reason string")},
+        {
+            "leaks": leaks,
+            "unreadable": settings_table(spark, unreadable, "path string, reason string"),
+        },
         {"other_formats": settings_table(spark, others, "path string")},
     )
 
 
 def _leaks_in(spark: SparkSession, paths: Sequence[str], policy: ReleasePolicy) -> DataFrame:
     """The leaked codes in files whose schemas fit together, from a scan of the policy's columns."""
-    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    reader = spark.read.options(
+        mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
+    )
     rows = reader.parquet(*map(files.escape_glob, paths))
     if len(rows.inputFiles()) < len(paths):
         raise InvalidInput("Spark does not open a file of this name")
@@ -101,7 +107,7 @@ def _leaks_in(spark: SparkSession, paths: Sequence[str], policy: ReleasePolicy)
 
 
 def _as_code(field: StructField) -> Column:
-    """A column as text. As a number, the code of a town in the first prefectures has lost a zero."""
+    """A column as text. As a number, a town's code may have lost its leading zero."""
     if not isinstance(field.dataType, AtomicType):
         raise InvalidInput(f"{field.name} holds {field.dataType.simpleString()}, not codes")
     if not isinstance(field.dataType, NumericType):

@@ -103,7 +103,7 @@ class Tables:
         if files.exists(self.spark, path):
             return path
         markers = files.glob(self.spark, self.folder, f"*/{files.COMMIT_MARKER}")
-        return markers[-1].removesuffix(files.COMMIT_MARKER) + f"{name}.parquet" if markers else path
+        return f"{markers[-1].rpartition('/')[0]}/{name}.parquet" if markers else path
 
     def read(self, name: str) -> DataFrame:
         """A table as a batch."""

@@ -29,7 +29,9 @@ A, B, NORTH, NATION = "01201", "01301", "01000", "00000"
 LABELS = [("prefecture", NORTH, "north", 2, "R1"), ("region", "R1", "isle", 0)]
 
 
-def source(table_id, family, year, status="confirmed", tier="municipal", citation="cite me", derive=False):
+def source(
+    table_id, family, year, status="confirmed", tier="municipal", citation="cite me", derive=False
+):
     texts = ("title", "office", citation)
     return table_id, family, tier, year, status, year, None, True, derive, *texts
 
@@ -175,7 +177,9 @@ def test_a_build_follows_a_refreshed_store_and_a_corrected_code_map(spark, tmp_p
     assert build(census_of(tmp_path / "remapped", remapped)) == bag(("1", 999))
 
 
-def test_a_refresh_lists_what_changed_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_refresh_lists_what_changed_and_a_stopped_one_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
     before = {A: 1, B: 2, "01401": "-", "01501": "-", "01601": 6}
     after = {A: 1, B: 20, "01401": "-", "01501": 5, "01701": 7}
     first, second = (
@@ -217,10 +221,17 @@ def test_only_series_that_pass_their_checks_replace_their_release(spark, tmp_pat
     daynight = "daynight_municipal_series"
 
     def attempt(name, population, residents):
-        editions = population_edition("x", 2020, population), decoded_edition("y", "daynight", residents)
-        data_dir = census_of(tmp_path / name, *editions)
-        gate = series_release_gate(spark, data_dir, str(tmp_path), [POPULATION, daynight], refresh=True)
-        released = [open_dataset(spark, f"{tmp_path}/released/{own}") for own in (POPULATION, daynight)]
+        data_dir = census_of(
+            tmp_path / name,
+            population_edition("x", 2020, population),
+            decoded_edition("y", "daynight", residents),
+        )
+        gate = series_release_gate(
+            spark, data_dir, str(tmp_path), [POPULATION, daynight], refresh=True
+        )
+        released = [
+            open_dataset(spark, f"{tmp_path}/released/{own}") for own in (POPULATION, daynight)
+        ]
         assert all(dataset.citation("csv") for dataset in released)
         return gate, [dataset.rows("csv").first().population for dataset in released]
 

@@ -99,7 +99,9 @@ def test_any_job_runs_by_name(run, report):
 
 
 def test_every_job_that_reports_a_gate_is_run_with_it():
-    returns_a_gate = re.compile(r"return (\w+_gate\(.*\)\.(rows|report)|_publish\()|summary of :func:")
+    returns_a_gate = re.compile(
+        r"return (\w+_gate\(.*\)\.(rows|report)|_publish\()|summary of :func:"
+    )
     jobs = all_jobs().items()
     reporting = {name for name, job in jobs if returns_a_gate.search(inspect.getsource(job))}
     assert reporting <= JOB_GATES.keys() <= all_jobs().keys()

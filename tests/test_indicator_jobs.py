@@ -12,7 +12,10 @@ TOWN, VILLAGE, NORTH, NATION = "01201", "01301", "01000", "00000"
 
 
 def people(family, area, year, figures: dict, sex="0", nationality="0") -> list[tuple]:
-    return [(area, None, None, 1, family, sex, nationality, code, year, n) for code, n in figures.items()]
+    return [
+        (area, None, None, 1, family, sex, nationality, code, year, n)
+        for code, n in figures.items()
+    ]
 
 
 PERSON_FACTS = [
@@ -61,7 +64,10 @@ LABELS = [
 ]
 CATALOG = [
     (table, "population", "municipal", 2020, "confirmed", order, None, True, False, *texts)
-    for table, order, *texts in [("T", 2, "unused", "unused", "unused"), ("U", 1, "first", "office", None)]
+    for table, order, *texts in [
+        ("T", 2, "unused", "unused", "unused"),
+        ("U", 1, "first", "office", None),
+    ]
 ]
 CITATION = "出典：「Count {}」を加工して作成"
 

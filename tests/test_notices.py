@@ -103,7 +103,8 @@ def test_corrections_by_hand_may_have_comments_and_no_kind(spark, frame, tmp_pat
     path = tmp_path / "event_overrides.csv"
     lines = ["# why", "old_code,successor_code,year", f"# {B},{C},2001", f"{A},{C},2005", f"{B},,"]
     path.write_text("\n".join(lines))
-    frame("merger_events", (A, "wrong", 2005), (B, "wrong", 2005)).write.parquet(f"{tmp_path}/merger_events.parquet")
+    parsed = frame("merger_events", (A, "wrong", 2005), (B, "wrong", 2005))
+    parsed.write.parquet(f"{tmp_path}/merger_events.parquet")
     assert rows_of(effective_events(spark, str(tmp_path))) == bag((A, C, 2005, None, "override"))
     events = read_events(spark, str(path))
     assert rows_of(events) == bag((A, C, 2005, None), (B, None, None, None))

@@ -243,7 +243,8 @@ def test_a_mistyped_list_entry_costs_only_itself(spark, tmp_path):
 def test_any_number_of_axes_gets_its_columns(spark, tmp_path):
     axes = [axis(f"a{n:03d}", ("c", f"name {n}")) for n in range(101)]
     data_dir = write_census(tmp_path, cube_pages=[page(1, response({"@a100": "c"}, axes))])
-    assert rows_of(cube_to_tidy(spark, data_dir, None), "a000_name", "a100_name") == bag((None, "name 100"))
+    cells = cube_to_tidy(spark, data_dir, None)
+    assert rows_of(cells, "a000_name", "a100_name") == bag((None, "name 100"))
 
 
 def test_a_download_without_areas_has_no_hierarchy_and_is_an_error(spark, landed):
@@ -310,7 +311,9 @@ def test_approving_one_dataset_leaves_the_others_unapproved(spark, tmp_path):
     data_dir = write_census(
         tmp_path,
         cube_pages=[page(1, response(axes=axis("tab")), table=table) for table in tiers],
-        source_tables=[(name, "population", tier, None, "confirmed", 1) for name, tier in tiers.items()],
+        source_tables=[
+            (name, "population", tier, None, "confirmed", 1) for name, tier in tiers.items()
+        ],
     )
     out_dir = str(tmp_path / "out")
     updated = schema_snapshot_update(spark, data_dir, out_dir, "population_prefecture_series")

@@ -104,7 +104,14 @@ def test_leaks_are_found_in_hidden_folders_unnamed_files_and_numbers(spark, tmp_
     put(tmp_path, "_app/a.parquet", "area_code string", ("13101",))
     put(tmp_path, ".data/[a].parquet", "AREA_CODE string", ("13102",))
     put(tmp_path, "hive/000000_0", "area_code string", ("13103",))
-    put(tmp_path, "mixed/0.parquet", "area_code int, pref_code int", (13104, 13), (1101, 1), (1000, 1))
+    put(
+        tmp_path,
+        "mixed/0.parquet",
+        "area_code int, pref_code int",
+        (13104, 13),
+        (1101, 1),
+        (1000, 1),
+    )
     put(tmp_path, "mixed/1.parquet", "area_code string", ("13105",))
     assert rows_of(search_release(spark, str(tmp_path), ReleasePolicy()).rows) == bag(
         ("13101", "_app"),
@@ -128,11 +135,14 @@ def test_a_leak_in_the_written_files_blocks_the_dashboard(spark, tmp_path, monke
     assert not (tmp_path / "dashboard").exists()
 
 
-def test_an_earlier_release_is_reported_once_the_allow_list_no_longer_covers_it(spark, tmp_path, caplog):
+def test_an_earlier_release_is_reported_once_the_allow_list_no_longer_covers_it(
+    spark, tmp_path, caplog
+):
     facts = [population("12231", 2020, 5), population("12232", 2020, 6)]
     data_dir = write_census(tmp_path / "data", person_facts=facts)
     dashboard.dashboard_release(spark, data_dir, str(tmp_path), allowed=["12231", "12232"])
-    assert rows_of(dashboard.dashboard_release(spark, data_dir, str(tmp_path)), "amount") == bag([5])
+    narrower = dashboard.dashboard_release(spark, data_dir, str(tmp_path))
+    assert rows_of(narrower, "amount") == bag([5])
     assert "12232" in caplog.text and "000001-full" in caplog.text
 
 

@@ -37,7 +37,12 @@ LONG = {NATION: 1000, NORTH: 200, DENSE: 30}
 # Per series: its family, year and sizes of areas, and the figure of any class that it derives.
 EXPECTED = {
     "population_series_publish": ("population", 2015, FOLDED, {}),
-    "population_raw_series": ("population", 2015, {TOWN: 1, VILLAGE: 10, NORTH: 100, NATION: 100}, {}),
+    "population_raw_series": (
+        "population",
+        2015,
+        {TOWN: 1, VILLAGE: 10, NORTH: 100, NATION: 100},
+        {},
+    ),
     "age3_municipal_series": ("age3class", 2015, FOLDED, {"9": 2}),
     "age5_municipal_series": ("age5year", 2015, FOLDED, {}),
     "daynight_municipal_series": ("daynight", 2015, FOLDED, {}),
@@ -65,7 +70,9 @@ def source_table(family: str, tier: str) -> dict:
     listing = (table_id, family, tier, year, "confirmed", 1, None, True, derives, "t", "p", "c")
     rows = {
         "source_tables": [listing],
-        "code_maps": [(table_id, "tab", f"c{code}", None, None, code, False) for code in FIGURES[family]],
+        "code_maps": [
+            (table_id, "tab", f"c{code}", None, None, code, False) for code in FIGURES[family]
+        ],
     }
     cells = [
         (f"c{code}", area, level, f"{year}000000", str(size * figure))
@@ -86,11 +93,13 @@ def source_table(family: str, tier: str) -> dict:
 
 def cells_of(family: str, year: int, sizes: dict, derived: dict) -> list[tuple]:
     figures = FIGURES[family] | derived
-    return [(area, code, year, size * n) for area, size in sizes.items() for code, n in figures.items()]
+    return [
+        (area, code, year, size * n) for area, size in sizes.items() for code, n in figures.items()
+    ]
 
 
 def published_cells(rows):
-    """Area, last code, year and first measure. The population's only code is that for both sexes."""
+    """Area, last code, year and first measure. For the population, that code is the sex."""
     code = [column for column in rows.columns if column.endswith("_code")][-1]
     return rows_of(rows, "area_code", code, "year", FactSpec.of(rows).measures[0])
 
@@ -125,6 +134,8 @@ def test_a_series_has_its_own_areas_classes_and_years(built, name):
     ("job", "family", "derived"),
     [(age3_edition_export, "age3class", {"9": 2}), (population_edition_export, "population", {})],
 )
-def test_an_exported_edition_keeps_all_areas_and_gains_the_nation(spark, data_dir, job, family, derived):
+def test_an_exported_edition_keeps_all_areas_and_gains_the_nation(
+    spark, data_dir, job, family, derived
+):
     sizes = {TOWN: 1, VILLAGE: 10, NORTH: 100, NATION: 100}
     assert published_cells(job(spark, data_dir)) == bag(*cells_of(family, 2015, sizes, derived))

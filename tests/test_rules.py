@@ -36,7 +36,12 @@ PEOPLE = [
         for n, family in enumerate(
             ["industry", "occupation_major12", "labor_force", "occupation_major10"], 1
         )
-        for area, sex, size in ((VILLAGE, "0", 10), (TOWN, "1", 1), (NORTH, "1", 100), (NATION, "1", 1000))
+        for area, sex, size in (
+            (VILLAGE, "0", 10),
+            (TOWN, "1", 1),
+            (NORTH, "1", 100),
+            (NATION, "1", 1000),
+        )
     ],
 ]
 HOUSEHOLDS = [

@@ -92,7 +92,8 @@ def test_a_running_stream_compacts_its_store(spark, tmp_path, monkeypatch):
     for n in range(3):
         data_dir = write_census(tmp_path / "data", cube_pages=[page(n, response(), start=n % 2)])
     store = PageStore(spark, str(tmp_path / "store"))
-    store.follow(Tables(spark, data_dir).stream("cube_pages", ONE_FILE_PER_BATCH)).awaitTermination()
+    pages = Tables(spark, data_dir).stream("cube_pages", ONE_FILE_PER_BATCH)
+    store.follow(pages).awaitTermination()
     assert [version.appends for version in store.upserts.live()] == [False, True]
     assert rows_of(store.current(), "page_id") == bag([1], [2])
 
