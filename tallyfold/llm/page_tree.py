@@ -30,6 +30,7 @@ _ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -66,8 +67,9 @@ def read_page(html: str | None, is_unwanted: Callable[[Container], bool]) -> Pag
     Hidden elements are left out, and so is each one within a block that ``is_unwanted``.
     """
     reader = _Reader(is_unwanted)
-    # The standard parser refuses marked sections that it does not know. Browsers skip them.
-    reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    # The standard parser refuses unknown marked sections and endless numbers. Browsers go on.
+    markup = (html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", markup))
     reader.close()
     reader.close_from(0)
     return reader.page

@@ -49,6 +49,7 @@ def alone(page: str | None) -> str:
         (f"<form><nav>{MENU}</nav><div class=content><p>a</p></div><footer>x</footer></form>", "a"),
         (f"<nav>{MENU}</nav><article></article><footer><p>x</p></footer>", ""),
         ("plain </div> words <![endif]>", "plain words"),
+        (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
     ],
 )
 def test_one_page_on_its_own(page, expected):
