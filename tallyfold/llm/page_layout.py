@@ -69,6 +69,7 @@ class _Content:
     links: int = 0
     blocks: int = 0
     title_size: int = 0
+    title_in_flow: bool = False
     title_claimed: bool = False
     has_main: bool = False
     flow_credit: float = 0.0
@@ -104,12 +105,25 @@ class _Content:
         self.has_main |= tag == "article" and child.title_size > 0
         if tag in _FLOW:
             self.flow_credit += child.credit
+            self.title_in_flow |= child.title_in_flow or tag == "h1"
         elif tag == "section" or child.blocks == 1 and tag not in ("article", "main"):
             self.flow_credit += 0.8 * child.credit
         elif child.blocks:
             self.box_credit += child.credit
             self.boxes += 1
 
+    def claim_title(self, is_root: bool) -> float:
+        """How much a headline speaks for this container.
+
+        It belongs to the smallest one that has a body of text to go with it, and so speaks against
+        those around that. In a box of its own, beside several others, it is the site's name.
+        """
+        if self.title_claimed:
+            return 0.5
+        self.title_claimed = 0 < 2 * self.title_size <= self.size
+        heads_text = self.title_in_flow or self.boxes <= 1 and not is_root
+        return 3 if self.title_claimed and heads_text else 1
+
 
 class Layout:
     """A page whose containers each have a generalised path and a score as its article."""
@@ -173,27 +187,25 @@ class Layout:
         for n in reversed(range(len(containers))):
             container, content = containers[n], contents[n]
             words = _name_words(container)
-            # The headline speaks for the smallest container that has a body of text to go with it.
-            titled = not content.title_claimed and 0 < 2 * content.title_size <= content.size
-            content.title_claimed |= titled
-            self._scores[n] = content.credit * _promise(container, words) * (2 if titled else 1)
+            promise = _promise(container, words) * content.claim_title(is_root=not n)
+            self._scores[n] = content.credit * promise
             if n:
-                parent = containers[container.parent]
-                self._furniture[n] = _is_furniture(container, parent, words, content, page_size)
+                self._furniture[n] = _is_furniture(container, words, content, page_size)
                 contents[container.parent].whole_size += content.whole_size
                 if not self._furniture[n]:
                     contents[container.parent].take_in(content, container.tag)
 
 
-def _is_furniture(
-    container: Container, parent: Container, words: set[str], content: _Content, page_size: int
-) -> bool:
+def _is_furniture(container: Container, words: set[str], content: _Content, page_size: int) -> bool:
     """Whether the markup, or a text made of links, sets a container apart from any article."""
     if content.has_main:
         return False
+    # HTML defines an article within an article as a comment on it.
+    if container.tag == "article" and container.in_article and not content.title_size:
+        return True
     signs = words & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
     # An article has a header of its own, and some sites put the whole page in a form.
-    if content.title_size and (parent.tag == "article" or words & {"article", "entry", "post"}):
+    if content.title_size and (container.in_article or words & {"article", "entry", "post"}):
         signs.discard("header")
     if content.whole_size > 0.9 * page_size and content.whole_size > content.size:
         signs.discard("form")

@@ -40,7 +40,8 @@ class Container:
 
     tag: str
     attributes: dict[str, str]
-    parent: int
+    parent: int = 0
+    in_article: bool = False
 
 
 @dataclass(slots=True)
@@ -57,7 +58,7 @@ class Block:
 class Page:
     """The containers in page order, the whole page being the first, and the blocks likewise."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container("", {}, 0)])
+    containers: list[Container] = field(default_factory=lambda: [Container("", {})])
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -88,7 +89,7 @@ class _Reader(HTMLParser):
         self._linked = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = Container(tag, {name: value or "" for name, value in attrs}, self._open[-1])
+        element = Container(tag, {name: value or "" for name, value in attrs})
         unread = tag in _UNREAD or _is_hidden(element.attributes)
         unread = unread or tag in _INLINE and self._is_unwanted(element)
         if tag == "a":
@@ -106,8 +107,8 @@ class _Reader(HTMLParser):
             self._supply_end_tags(tag)
         if unread and self._unread_from is None:
             self._unread_from = len(self._open)
+        element.parent, element.in_article = self._open[-1], bool(self._depths_of["article"])
         self._depths_of[tag].append(len(self._open))
-        element.parent = self._open[-1]
         self.page.containers.append(element)
         self._open.append(len(self.page.containers) - 1)
 

@@ -48,6 +48,8 @@ def alone(page: str | None) -> str:
         (f"<div class='has-sidebar'><article class=tag-social>a</article><aside>{CHATTER}", "a"),
         (f"<form><nav>{MENU}</nav><div class=content><p>a</p></div><footer>x</footer></form>", "a"),
         (f"<nav>{MENU}</nav><article></article><footer><p>x</p></footer>", ""),
+        (f"<article><h1>T</h1>a<section><article>{CHATTER}</article></section>", "T\na"),
+        (f"<div><h1>Site</h1></div><div>{'<p>a b' * 3}</div><div><p>x<p>y</div>", "a b\na b\na b"),
         ("plain </div> words <![endif]>", "plain words"),
         (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
     ],
