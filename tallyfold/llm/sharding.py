@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
-from tallyfold.llm.columns import quoted, row_hash, uniform, unused_name
+from tallyfold.llm.columns import fetch, quoted, row_key, uniform
 from tallyfold.llm.ordering import with_running_total
+from tallyfold.runtime.workspace import checkpoint
 
 
 def interleave_shards(
-    rows: DataFrame, shards: int, stratum: str = "source", seed: int = 0
+    docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 without gaps.
 
@@ -19,27 +20,25 @@ def interleave_shards(
     ``(r + 1/2) / n``. Sorting all rows by that fraction interleaves the strata evenly, and the
     sequence is cut into runs whose lengths differ by one at most. Every shard, and every stretch of
     slots, therefore holds the strata in the proportions of the whole. The same rows and seed give
-    the same shards however the input is partitioned.
+    the same shards however the input is partitioned. Only keys are ranked, so the texts are
+    shuffled once.
 
     A null stratum is a stratum of its own; other nulls and the length of a text play no part. Equal
     fractions go by stratum, null last. A repeated row gets a slot for each occurrence. With fewer
     rows than shards some shards stay empty, and an empty table gives no rows.
     """
-    require_columns(rows, [stratum], "the table to shard")
+    require_columns(docs, ["doc_id", stratum], "the documents")
     if shards < 1:
         raise InvalidInput("there must be at least one shard")
-    rank, place = unused_name(rows, "rank"), unused_name(rows, "place")
-    content, one = row_hash(rows), F.lit(1)
-    ranked = with_running_total(rows, rank, one, quoted(stratum), uniform(seed, content), [content])
-    fraction = (F.col(rank).before + 0.5) / F.col(rank).total
-    placed = with_running_total(
-        ranked, place, one, F.lit(0), fraction, [quoted(stratum).asc_nulls_last()]
-    )
-    shard = f"({place}.before * {shards} div {place}.total)"
-    first_place = f"({shard} * {place}.total + {shards - 1}) div {shards}"
-    return placed.withColumns(
-        {"shard": F.expr(shard).cast("int"), "slot": F.col(place).before - F.expr(first_place)}
-    ).drop(rank, place)
+    keys = checkpoint(docs.select(row_key(docs).alias("key"), quoted(stratum).alias("stratum")))
+    one, own = F.lit(1), F.col("stratum")
+    ranked = with_running_total(keys, "rank", one, own, uniform(seed, "key"), [F.col("key")])
+    fraction = (F.col("rank.before") + 0.5) / F.col("rank.total")
+    placed = with_running_total(ranked, "place", one, F.lit(0), fraction, [own.asc_nulls_last()])
+    shard = f"(place.before * {shards} div place.total)"
+    first_place = f"({shard} * place.total + {shards - 1}) div {shards}"
+    slot = f"place.before - {first_place}"
+    return fetch(docs, placed.selectExpr("key", f"int({shard}) AS shard", f"{slot} AS slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
