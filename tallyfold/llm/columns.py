@@ -12,6 +12,9 @@ from tallyfold.runtime.lookups import measure
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
+# The most rows, of 64 bits each, that a broadcast bitmap of keys has.
+_BITMAP_WORDS = 1 << 21
+
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
@@ -66,18 +69,38 @@ def attach(
     key: Column,
     findings: DataFrame,
     outputs: Callable[[Column], Mapping[str, Column]],
+    *,
+    rare: bool = False,
 ) -> DataFrame:
     """``docs`` with the columns that ``outputs`` makes of each one's row of ``findings``.
 
     ``findings`` is unique on its column ``key``. A document without a row there gets a null one.
+    If findings are ``rare`` but too many to broadcast, ``docs`` are read twice, not shuffled.
     """
     on, found = unused_name(docs, "key"), unused_name(docs, "found")
     values = [column for column in findings.columns if column != "key"]
     lookup = measure(findings.select(F.col("key").alias(on), F.struct(*values).alias(found)))
-    joined = lookup.join_to(docs.withColumn(on, key), [on], "left")
+    keyed = docs.withColumn(on, key)
+    if rare and not lookup.fits_broadcast:
+        suspects, others = _split_by_bitmap(keyed, lookup.rows, on)
+        joined = lookup.join_to(suspects, [on], "left")
+        joined = joined.unionByName(others, allowMissingColumns=True)
+    else:
+        joined = lookup.join_to(keyed, [on], "left")
     return joined.withColumns(dict(outputs(F.col(found)))).drop(on, found)
 
 
+def _split_by_bitmap(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``on`` may be among the ``keys``, and those where it surely is not."""
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    word_of_key = F.expr(f"pmod(shiftright(xxhash64({on}), 6), {_BITMAP_WORDS})")
+    bit_of_key = F.expr(f"shiftleft(1L, int(xxhash64({on}) & 63))")
+    bitmap = keys.groupBy(word_of_key.alias(word)).agg(F.bit_or(bit_of_key).alias(bits))
+    probed = rows.withColumn(word, word_of_key).join(F.broadcast(bitmap), word, "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of_key) != 0
+    return probed.where(is_set).drop(word, bits), probed.where(~is_set).drop(word, bits)
+
+
 def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     """The document for each row of ``picks``, with that row's columns other than ``key``.
 

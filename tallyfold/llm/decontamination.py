@@ -79,13 +79,15 @@ def decontaminate(
     """
     require_choice(remove, ["documents", "spans"], "thing to remove")
     hits = _verified_hits(docs, benchmark, width, windows_per_scan)
-    key = row_key(docs, ["text"])
-    if remove == "spans":
-        spans = hits.drop("items")
-        return attach(docs, key, spans, lambda found: {"text": _without_words(found.hit_words)})
-    on = unused_name(docs, "key")
-    contaminated = measure(hits.select(F.col("key").alias(on)))
-    return contaminated.join_to(docs.withColumn(on, key), [on], "left_anti").drop(on)
+    clean = unused_name(docs, "clean")
+
+    def outcome(found: Column) -> dict[str, Column]:
+        if remove == "spans":
+            return {"text": _without_words(found.hit_words), clean: F.lit(True)}
+        return {clean: found.isNull()}
+
+    judged = attach(docs, row_key(docs, ["text"]), hits.drop("items"), outcome, rare=True)
+    return judged.where(clean).drop(clean)
 
 
 def _words(text: str) -> Column:

@@ -69,6 +69,29 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``min_texts``, and rows with null or repeated ids each get the spans of their own text. An empty
     table gives no rows.
     """
+    return _with_spans(docs, policy, keep_texts_in_place=False)
+
+
+def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The rows of :func:`find_personal_data` with ``text`` rewritten.
+
+    An entity becomes its kind, as in ``[email]``, a generalised word its stem and ``*``, and a
+    removed word ``[removed]``. Overlapping spans go together. ``spans`` still refer to the old
+    text, and a null text stays null.
+    """
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        marked = pc.greater(pc.list_value_length(spans), 0)
+        pairs = zip(texts.filter(marked).to_pylist(), spans.filter(marked).to_pylist())
+        rewritten = [_rewrite(*pair, policy.stem_letters) for pair in pairs]
+        return pc.replace_with_mask(texts, marked, pa.array(rewritten, texts.type))
+
+    marked = _with_spans(docs, policy, keep_texts_in_place=True)
+    return marked.withColumn("text", rewrite("text", "spans"))
+
+
+def _with_spans(docs: DataFrame, policy: Policy, *, keep_texts_in_place: bool) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "the documents")
     key = row_key(docs, ["text"])
 
@@ -90,25 +113,11 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     listed = spans.groupBy("key").agg(
         F.transform(ordered, lambda span: span.dropFields("place")).alias("spans")
     )
-    return attach(docs, key, listed, lambda found: {"spans": F.coalesce(found.spans, F.array())})
-
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows of :func:`find_personal_data` with ``text`` rewritten.
-
-    An entity becomes its kind, as in ``[email]``, a generalised word its stem and ``*``, and a
-    removed word ``[removed]``. Overlapping spans go together. ``spans`` still refer to the old
-    text, and a null text stays null.
-    """
-
-    @F.arrow_udf("string")
-    def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        marked = pc.greater(pc.list_value_length(spans), 0)
-        pairs = zip(texts.filter(marked).to_pylist(), spans.filter(marked).to_pylist())
-        rewritten = [_rewrite(*pair, policy.stem_letters) for pair in pairs]
-        return pc.replace_with_mask(texts, marked, pa.array(rewritten, texts.type))
+    def outputs(found: Column) -> dict[str, Column]:
+        return {"spans": F.coalesce(found.spans, F.array())}
 
-    return find_personal_data(docs, policy).withColumn("text", rewrite("text", "spans"))
+    return attach(docs, key, listed, outputs, rare=keep_texts_in_place)
 
 
 def _revealing_words(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:

@@ -55,7 +55,7 @@ def test_spans_or_whole_documents_are_removed(docs, benchmark, as_if_large):
     assert rows_of(decontaminate(docs, benchmark, "documents", 3), "doc_id") == bag([1], [2], [4])
 
 
-def test_odd_rows_are_judged_by_their_own_text(frame, odd_docs, collect_intact):
+def test_odd_rows_are_judged_by_their_own_text(frame, odd_docs, collect_intact, as_if_large):
     ending = " ".join(LONG_TEXT.split()[-10:])
     items = frame(ITEMS, (0, ending), *[(seed, prose(seed, 12)) for seed in (5, 7, 8)])
     rows = collect_intact(mark_contamination(odd_docs, items))
