@@ -42,9 +42,10 @@ class CoTraining:
     """Settings for training. ``metadata`` names the page's categorical columns.
 
     At most ``max_labelled`` labelled documents are sampled. In each of the ``exchanges``, each view
-    searches all unlabelled documents for those it is ``confidence`` sure of, and teaches the surest
-    ``lessons`` to the other view, in the labelled class proportions. Such a pseudo-label counts
-    ``lesson_weight`` as much as a real one.
+    searches all unlabelled documents for those it is ``confidence`` sure of. They are dealt at
+    random into as many heats as there are ``lessons``, in the labelled class proportions, and the
+    surest of each heat is taught to the other view. Such a pseudo-label counts ``lesson_weight`` as
+    much as a real one.
     """
 
     metadata: Sequence[str] = ("source", "lang")
@@ -218,14 +219,11 @@ def _exchange(
     taught = [table["draw"].to_numpy() for table in lessons]
     sure = unlabelled.select("draw", "features").mapInArrow(
         partial(_sure_documents, views=views, taught=taught, quotas=quotas, settings=settings),
-        "draw double, label int, features array<float>, pupil int, margin double",
+        "pupil int, label int, heat int, margin double, draw double, features array<float>",
     )
-    # The best of many small heats go to the final, so no task ranks what all tasks have found.
-    for contest in (["pupil", "label", F.pmod(F.hash("draw"), 256)], ["pupil", "label"]):
-        place = F.row_number().over(Window.partitionBy(*contest).orderBy(F.desc("margin"), "draw"))
-        sure = sure.withColumn("place", place).where(F.col("place") <= max(quotas))
-    chosen = sure.where(F.col("place") <= F.get(F.lit(list(quotas)), "label")).toArrow()
-    chosen = chosen.sort_by("draw")
+    heat = Window.partitionBy("pupil", "label", "heat").orderBy(F.desc("margin"), "draw")
+    winners = sure.withColumn("place", F.row_number().over(heat)).where("place = 1")
+    chosen = winners.toArrow().sort_by("draw")
     return [
         pa.concat_tables(
             [old, chosen.filter(chosen["pupil"].to_numpy() == pupil).select(old.column_names)]
@@ -248,13 +246,16 @@ def _sure_documents(
             new = ~np.isin(draws, taught[pupil])
             for label, margin in enumerate((-log_odds, log_odds)):
                 sure = np.flatnonzero(new & (sigmoid(margin) >= settings.confidence))
-                best = sure[np.lexsort((draws[sure], -margin[sure]))[: quotas[label]]]
+                heats = (draws * quotas[label]).astype(np.int32)
+                ranked = sure[np.lexsort((draws[sure], -margin[sure], heats[sure]))]
+                best = ranked[batches.run_starts(heats[ranked])]
                 yield pa.record_batch(
                     {
-                        "draw": draws[best],
-                        "label": np.full(len(best), label, np.int32),
-                        "features": batch["features"].take(best),
                         "pupil": np.full(len(best), pupil, np.int32),
+                        "label": np.full(len(best), label, np.int32),
+                        "heat": heats[best],
                         "margin": margin[best],
+                        "draw": draws[best],
+                        "features": batch["features"].take(best),
                     }
                 )
