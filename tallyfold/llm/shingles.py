@@ -166,14 +166,16 @@ def _count_shingles(table: pa.Table, hot: np.ndarray, parts: int) -> pa.Table:
     found = pd.DataFrame(
         {"shingle": shingles[repeated], "set_id": set_ids[repeated], "rank": hot_rank[repeated]}
     ).drop_duplicates(["shingle", "set_id"])
-    set_ids, hot_rank = found["set_id"].to_numpy(), found["rank"].to_numpy()
-    number = np.cumsum(run_starts(found["shingle"].to_numpy())) - 1
-    frequency = np.minimum(np.bincount(number)[number], _HOT_FREQUENCY - 1)
+    found["sets"] = found.groupby("shingle", sort=False)["set_id"].transform("size")
+    shared = found[(found["sets"] > 1) | (found["rank"] >= 0)]
+    shingles, set_ids, hot_rank, sets = shared.to_numpy(np.int64).T
+    frequency = np.minimum(sets, _HOT_FREQUENCY - 1)
+    # Numbered only now, tokens do not depend on how the texts were batched, even after a retry.
+    number = np.cumsum(run_starts(shingles))
     counted = ((frequency << _PART_BITS | table["part"][0].as_py()) << _NUMBER_BITS) | number
     tokens = np.where(hot_rank < 0, counted, _HOT_FREQUENCY << _PART_BITS + _NUMBER_BITS | hot_rank)
-    shared = np.flatnonzero((frequency > 1) | (hot_rank >= 0))
-    shared = shared[np.argsort(set_ids[shared], kind="stable")]
-    return _pack(set_ids[shared] % parts, tokens[shared], set_ids[shared])
+    by_set = np.argsort(set_ids, kind="stable")
+    return _pack(set_ids[by_set] % parts, tokens[by_set], set_ids[by_set])
 
 
 def _gather_tokens(table: pa.Table, sets: pa.Table) -> pa.Table:

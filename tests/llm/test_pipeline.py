@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tallyfold.llm.jobs import read_table
 from tallyfold.runtime.workspace import stage
-from tests.llm.support import DOCS, ODD_ROWS, prose, rows_of_statement, table
+from tests.llm.support import CLASHING, DOCS, ODD_ROWS, prose, rows_of_statement, table
 from tests.support import arrow_table
 
 
@@ -68,11 +68,16 @@ def test_the_mix_has_half_as_many_words_again_and_is_sharded_evenly(kept):
     ("rows", "ids"), [(ODD_ROWS, {4, 5, 6, 9}), ((), set())], ids=["odd", "none"]
 )
 def test_odd_and_empty_corpora_run_through(spark, tmp_path, rows, ids):
+    documents = arrow_table(DOCS, rows)
+    for name in (*CLASHING, "quality", "clean", "word", "bits", "shard"):
+        documents = documents.append_column(name, documents["lang"])
     tables = {
-        "documents": arrow_table(DOCS, rows),
+        "documents": documents,
         "labels": arrow_table("doc_id bigint, quality int", []),
         "benchmark": arrow_table("item_id bigint, text string", [(0, prose(8, 12))]),
     }
     for name, content in tables.items():
         pq.write_table(content, tmp_path / f"{name}.parquet")
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ids
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*documents.column_names, "slot"]
+    assert {row.doc_id for row in result.collect()} == ids
