@@ -1,11 +1,18 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Every stage takes the session, what the stage before it kept, and the data folder. Each operator's
-docstring says what becomes of nulls, empty texts and repeated rows.
+Every stage takes the session, what the stage before it kept, and the data folder. No stage changes
+a text, however long, and further columns pass through; only ``shard`` and ``slot`` are replaced.
+
+Null and wordless texts go with the poor ones, and repeated rows with the copies. A null id loses to
+any other in its group, and a null source is a source of its own. A document exactly at the quality
+threshold stays, and two exactly at the similarity threshold are copies. An empty table gives no
+rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.llm.decontamination import decontaminate
@@ -13,8 +20,9 @@ from tallyfold.llm.jaccard import drop_near_duplicates
 from tallyfold.llm.jobs import MIXTURE, SHARDS, read_table
 from tallyfold.llm.mixing import mix_documents
 from tallyfold.llm.quality import keep_good, train_quality
-from tallyfold.llm.sharding import interleave_shards
-from tallyfold.runtime.workspace import new_folder, write_table
+from tallyfold.llm.sharding import interleave_shards, write_shards
+from tallyfold.runtime.workspace import stage
+from tallyfold.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +61,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = write_table(apply(spark, docs, sf_dir), f"{folder}/{name}")
+    for _, apply in STAGES:
+        docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its shards to a new one."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("shard_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.shard_dir)
+
+
+if __name__ == "__main__":
+    main()
