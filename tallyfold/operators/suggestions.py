@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyfold.census.geography import CENSUS_INTERVAL
 from tallyfold.functions.areas import prefecture_prefix
 from tallyfold.operators.fold import move_to_base
-from tallyfold.operators.notices import notice_lines
+from tallyfold.operators.notices import notice_lines, parse_notices
 from tallyfold.operators.ranking import number_rows
 from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint
@@ -127,11 +127,17 @@ def _nearest_jumps(gaps: DataFrame, gains: DataFrame) -> DataFrame:
 
 
 def _named_together(gaps: DataFrame, notices: DataFrame, closure: Lookup) -> DataFrame:
-    """For each gap, the area named last on any notice line of its time that also names it."""
+    """For each gap, the areas that the notice lines of its time lead it to.
+
+    That is a line's successor wherever it stands, and the area named last even if the line states
+    no event.
+    """
+    stated = parse_notices(notices).select("year", "successor_code", "old_code")
     mentions = (
         notice_lines(notices)
         .selectExpr("year AS notice_year", "try_element_at(codes, -1) AS area_code", "codes")
         .selectExpr("notice_year", "area_code", "explode(array_remove(codes, area_code)) old_code")
+        .union(stated.where("old_code <> successor_code"))
     )
     return (
         move_to_base(mentions, closure)
