@@ -79,8 +79,9 @@ def measure(
 ) -> Lookup:
     """Store ``rows``, taking their size and the number ``matching`` a condition in the same job."""
     # A nested value takes about as much room in memory as its JSON does.
-    texts = [f"`{name}`" for name, kind in rows.dtypes if kind == "string"]
-    texts += [f"to_json(`{name}`)" for name, kind in rows.dtypes if "<" in kind]
+    columns = [(f"`{name.replace('`', '``')}`", kind) for name, kind in rows.dtypes]
+    texts = [name for name, kind in columns if kind in ("string", "binary")]
+    texts += [f"to_json({name})" for name, kind in columns if "<" in kind]
     text_bytes = " + ".join(f"nvl(octet_length({text}), 0L)" for text in texts) or "0L"
     observation = Observation()
     stored = store(
