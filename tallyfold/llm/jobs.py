@@ -63,13 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
     plan = plan_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
-    # A document has one row for its first epoch or for none. Empty ones can share all these keys.
-    return (
-        plan.groupBy("doc_id", "size", "source_size", "target", "source", "start")
-        .agg(F.sum("taken").alias("taken"), F.expr("count_if(nvl(epoch, 0) = 0) AS documents"))
-        .withColumn("document", F.explode(F.sequence(F.lit(1), "documents")))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
-    )
+    reported = ("doc_id", "size", "source_size", "target")
+    taken = plan.groupBy("key", "repeat", *reported, "source").agg(F.sum("taken").alias("taken"))
+    return taken.select(*reported, "taken", "source")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
-from tallyfold.llm.columns import fetch, quoted, row_key, uniform, unused_name, word_count
+from tallyfold.llm.columns import quoted, row_key, uniform, unused_name, word_count
 from tallyfold.llm.ordering import with_running_total
+from tallyfold.llm.repeats import fetch_repeats, number_repeats
 from tallyfold.llm.splitting_tree import split_quotas
 from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint
@@ -90,19 +91,18 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     document goes to the shard that drew the block it begins in.
 
     Returns a row for each time a document is drawn, and one with ``taken`` 0 and no shard for a
-    document that is not. The columns are ``key``, ``doc_id``, ``size`` (its words), ``source``,
-    ``source_size``, ``target``, ``start`` (in the stream), ``epoch``, ``shard``, ``shuffle_key``
-    (the order within the shard) and ``taken``. That is the size, except where the quota ends inside
-    the document, so every source meets its target to the word.
+    document that is not. The columns are ``key``, ``repeat``, ``doc_id``, ``size`` (its words),
+    ``source``, ``source_size``, ``target``, ``start`` (in the stream), ``epoch``, ``shard``,
+    ``shuffle_key`` (the order within the shard) and ``taken``. That is the size, except where the
+    quota ends inside the document, so every source meets its target to the word.
 
     A null source is a source. A null or empty text has size 0 and is never drawn. A text longer
     than a block stays in one piece. Null and repeated ids, and repeated rows, count as documents of
     their own. An empty table gives no rows, and other columns are not returned.
     """
     require_columns(docs, ["doc_id", "text", "source"], "the documents")
-    sizes = checkpoint(
-        docs.select(row_key(docs).alias("key"), "source", word_count("text").alias("size"))
-    )
+    sizes = docs.select(row_key(docs).alias("key"), "source", word_count("text").alias("size"))
+    sizes = checkpoint(number_repeats(sizes))
     quota = F.least(F.round("target"), F.floor(F.col("source_size") * float(mixture.max_epochs)))
     sources = measure(
         source_targets(sizes, mixture)
@@ -111,25 +111,24 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
         .withColumn("origin", F.struct("source"))
         .drop("source")
     )
-    order = uniform(mixture.seed, "key")
+    row = F.struct("key", "repeat")
     streams = with_running_total(
-        sizes, "stream", F.col("size"), F.col("source"), order, [F.col("key")]
+        sizes, "stream", F.col("size"), F.col("source"), uniform(mixture.seed, row), [row]
     ).select("*", F.col("stream.before").alias("start"), F.struct("source").alias("origin"))
     last_epoch = "(quota - start - 1) div source_size"
     epochs = f"IF(size > 0 AND start < quota, sequence(0, {last_epoch}), NULL)"
+    # Documents that are not drawn get a number that no block has, and that spreads them evenly.
+    no_block = "-1 - abs(bigint(hash(key, repeat)))"
     visits = (
-        sources.join_to(streams, ["origin"], "inner", spread_by=["key"])
+        sources.join_to(streams, ["origin"], "inner", spread_by=["key", "repeat"])
         .withColumn("epoch", F.explode_outer(F.expr(epochs)))
         .withColumn("offset", F.expr("nvl(epoch, 0) * source_size + start"))
-        # Documents that are not drawn get a number that no block has, and that spreads them evenly.
-        .withColumn(
-            "block",
-            F.expr(f"nvl2(epoch, offset div {mixture.block_words}, -1 - abs(bigint(hash(key))))"),
-        )
+        .withColumn("block", F.expr(f"nvl2(epoch, offset div {mixture.block_words}, {no_block})"))
     )
     dealt = measure(_deal_blocks(sources, mixture))
     return dealt.join_to(visits, ["source_no", "block"], "left").select(
         "key",
+        "repeat",
         "key.doc_id",
         "size",
         "source",
@@ -152,7 +151,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) ->
     """
     name = draw or unused_name(docs, "draw")
     draws = plan_mixture(docs, mixture).where("shard IS NOT NULL AND 2 * taken >= size")
-    drawn = fetch(docs, draws.select("key", F.struct("shard", "shuffle_key", "epoch").alias(name)))
+    place = F.struct("shard", "shuffle_key", "epoch").alias(name)
+    drawn = fetch_repeats(docs, draws.select("key", "repeat", place))
     shuffled = drawn.repartition(quoted(name).shard).sortWithinPartitions(quoted(name))
     return shuffled if draw else shuffled.drop(name)
 

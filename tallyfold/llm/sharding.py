@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
-from tallyfold.llm.columns import fetch, quoted, row_key, uniform
+from tallyfold.llm.columns import quoted, row_key, uniform
 from tallyfold.llm.ordering import with_running_total
+from tallyfold.llm.repeats import fetch_repeats, number_repeats
 from tallyfold.runtime.workspace import checkpoint
 
 
@@ -24,21 +25,23 @@ def interleave_shards(
     shuffled once.
 
     A null stratum is a stratum of its own; other nulls and the length of a text play no part. Equal
-    fractions go by stratum, null last. A repeated row gets a slot for each occurrence. With fewer
+    fractions go by stratum, null last. A row's repeats are shuffled like different rows. With fewer
     rows than shards some shards stay empty, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", stratum], "the documents")
     if shards < 1:
         raise InvalidInput("there must be at least one shard")
-    keys = checkpoint(docs.select(row_key(docs).alias("key"), quoted(stratum).alias("stratum")))
-    one, own = F.lit(1), F.col("stratum")
-    ranked = with_running_total(keys, "rank", one, own, uniform(seed, "key"), [F.col("key")])
+    keys = docs.select(row_key(docs).alias("key"), quoted(stratum).alias("stratum"))
+    keys = checkpoint(number_repeats(keys))
+    one, own, row = F.lit(1), F.col("stratum"), F.struct("key", "repeat")
+    ranked = with_running_total(keys, "rank", one, own, uniform(seed, row), [row])
     fraction = (F.col("rank.before") + 0.5) / F.col("rank.total")
     placed = with_running_total(ranked, "place", one, F.lit(0), fraction, [own.asc_nulls_last()])
     shard = f"(place.before * {shards} div place.total)"
     first_place = f"({shard} * place.total + {shards - 1}) div {shards}"
     slot = f"place.before - {first_place}"
-    return fetch(docs, placed.selectExpr("key", f"int({shard}) AS shard", f"{slot} AS slot"))
+    slots = placed.selectExpr("key", "repeat", f"int({shard}) AS shard", f"{slot} AS slot")
+    return fetch_repeats(docs, slots)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

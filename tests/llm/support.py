@@ -13,10 +13,8 @@ from tallyfold.plans.statements import load_statements
 DOCS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for their own intermediate columns, and two that need quoting.
-CLASHING = (
-    "key", "KEY_", "found", "piece", "sums", "rank", "place", "number", "size", "count", "label",
-    "draw", "words", "hash", "salt", "host", "paths", "fixtures", "content", "a.b", "back`tick",
-)
+CLASHING = """key KEY_ found piece sums rank place number size count label draw words hash salt host
+    paths fixtures content repeat origin a.b back`tick""".split()
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:

@@ -6,11 +6,13 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
+from tallyfold.llm import repeats
 from tallyfold.llm.jobs import shard_assignment
 from tallyfold.llm.sharding import interleave_shards, write_shards
-from tests.llm.support import DOCS, table
+from tests.llm.support import CLASHING, DOCS, table
 from tests.support import plan_of, rows_of
 
 SOURCES = {"hot": 700, "medium": 210, "rare": 14, None: 77}
@@ -39,6 +41,19 @@ def test_only_the_seed_changes_the_shards(docs, settings):
     assert rows_of(interleave_shards(docs.repartition(5), 5)) == first
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_shards_and_tasks(
+    frame, with_clashes, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(repeats, "REPEATS_PER_TASK", 20)
+    docs = with_clashes(frame(DOCS, *[(max(n, 0), "text", "aa", "web") for n in range(-399, 801)]))
+    sharded = interleave_shards(docs, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert {(row.shard, row.slot) for row in sharded} == {divmod(n, 300) for n in range(1200)}
+    copies = [row for row in sharded if row.doc_id == 0]
+    assert [row[:-3] for row in copies] == [(0, "text", "aa", "web", *CLASHING)] * 400
+    assert max(Counter(row.shard for row in copies).values()) < 130
+    assert max(Counter(row.task for row in copies).values()) < 300
+
+
 def test_written_shards_are_in_slot_order(docs, tmp_path):
     write_shards(interleave_shards(docs, 3), str(tmp_path / "shards"))
     parts = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
