@@ -147,9 +147,13 @@ def _post_shingles(
     rows: Iterator[pa.RecordBatch], width: int, hot: Broadcast, parts: int
 ) -> Iterator[pa.RecordBatch]:
     is_hot = pd.Index(hot.value)
+    posted: set[int] = set()
     for batch in rows:
         for some in chunks(batch["text"], _BATCH_BYTES):
-            shingles, set_ids = _postings(shingle_sets(batch["text"][some], width))
+            sets = shingle_sets(batch["text"][some], width)
+            ids = _set_ids(sets).tolist()
+            shingles, set_ids = _postings([s for s, n in zip(sets, ids) if n not in posted])
+            posted.update(ids)
             route = np.where(is_hot.get_indexer(shingles) < 0, shingles, set_ids)
             yield from _pack(route % parts, shingles, set_ids).to_batches()
 
@@ -162,7 +166,7 @@ def _count_shingles(table: pa.Table, hot: np.ndarray, parts: int) -> pa.Table:
     first = run_starts(shingles)
     hot_rank = pd.Index(hot).get_indexer(shingles)
     repeated = ~(first & np.roll(first, -1)) | (hot_rank >= 0)
-    # Copies of a text in different batches have posted the same set more than once.
+    # Copies of a text in different tasks have posted the same set more than once.
     found = pd.DataFrame(
         {"shingle": shingles[repeated], "set_id": set_ids[repeated], "rank": hot_rank[repeated]}
     ).drop_duplicates(["shingle", "set_id"])
