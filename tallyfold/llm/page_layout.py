@@ -136,11 +136,12 @@ class Layout:
         self._furniture = [False] * len(containers)
         self._contents = [_Content() for _ in containers]
         self._judge_from_the_leaves_up()
-        outside = list(self._furniture)
         for n, container in enumerate(containers):
-            self._paths[n] = _extend(self._paths[container.parent], container)
-            outside[n] |= outside[container.parent]
-            self._scores[n] *= not outside[n]
+            self._furniture[n] |= self._furniture[container.parent]
+            if self._furniture[n]:
+                self._scores[n] = 0
+            else:
+                self._paths[n] = _extend(self._paths[container.parent], container)
 
     def ballot(self) -> list[Mark]:
         """The paths of the best few containers with text, and of the insets in the very best."""

@@ -6,7 +6,8 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+from tallyfold.llm import markup
 
 # Elements that lie within a block of text, and those that never have content.
 _INLINE = frozenset(
@@ -17,8 +18,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 # Elements whose content is not text for the reader.
 _UNREAD = frozenset(
-    """audio button canvas iframe noembed noframes noscript object script select style svg template
-    textarea title video""".split()
+    "audio button canvas iframe noembed noframes noscript object select svg template video".split()
 )
 
 # An element that may lack its end tag: the open ones that it ends, and those that fence it in.
@@ -30,7 +30,6 @@ _ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -68,17 +67,19 @@ def read_page(html: str | None, is_unwanted: Callable[[Container], bool]) -> Pag
     Hidden elements are left out, and so is each one within a block that ``is_unwanted``.
     """
     reader = _Reader(is_unwanted)
-    # The standard parser refuses unknown marked sections and endless numbers. Browsers go on.
-    markup = (html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", markup))
-    reader.close()
+    for tag, is_end, inside, text in markup.tokens(html or ""):
+        if tag and not is_end:
+            reader.start(tag, markup.attributes(inside) if inside else {})
+        if is_end or tag in _UNREAD and inside.endswith("/"):
+            reader.end(tag)
+        if text:
+            reader.read(text)
     reader.close_from(0)
     return reader.page
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self, is_unwanted: Callable[[Container], bool]) -> None:
-        super().__init__()
         self.page = Page()
         self._is_unwanted = is_unwanted
         self._open = [0]
@@ -88,12 +89,14 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = self._links = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = Container(tag, {name: value or "" for name, value in attrs})
-        unread = tag in _UNREAD or _is_hidden(element.attributes)
-        unread = unread or tag in _INLINE and self._is_unwanted(element)
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        """Take a start tag."""
+        element = Container(tag, attributes)
+        unread = tag in _UNREAD
+        if attributes and not unread:
+            unread = _is_hidden(attributes) or tag in _INLINE and self._is_unwanted(element)
         if tag == "a":
-            self._in_link = "href" in element.attributes
+            self._in_link = "href" in attributes
             self._links += self._in_link
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag not in _INLINE:
@@ -112,17 +115,19 @@ class _Reader(HTMLParser):
         self.page.containers.append(element)
         self._open.append(len(self.page.containers) - 1)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
+        """Take an end tag."""
         self._in_link &= tag != "a"
         if self._depths_of[tag]:
             self.close_from(self._depths_of[tag][-1])
         elif tag in ("p", "br"):
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def read(self, text: str) -> None:
+        """Take the text between two tags."""
         if self._unread_from is None:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
+            self._pieces.append(text)
+            self._linked += len(text.strip()) if self._in_link else 0
 
     def close_from(self, depth: int) -> None:
         """End the open elements from this depth on."""
