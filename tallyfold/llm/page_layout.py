@@ -9,7 +9,7 @@ from hashlib import blake2b
 from typing import NamedTuple
 from zlib import crc32
 
-from tallyfold.llm.page_tree import Block, Container, read_page
+from tallyfold.llm.page_tree import Block, Container, Page, read_page
 
 # Tags, ARIA roles, and words in a class or id that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -26,9 +26,24 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     share sharing side sidebar signup social subscribe toolbar topbar widget""".split()
 )
 
-# Words in a class or id that mark an article, and those that make a class a mere remark on it.
+# Furniture after which the frame around a whole page is often named, as in "sidebar-right".
+_FRAME_WORDS = frozenset("aside footer header menu nav navbar navigation side sidebar".split())
+
+# The captions that open a box of comments, teasers or adverts in a few common languages.
+_CAPTION = re.compile(
+    r"""\W*+\d*+\s*+(?:
+        comments? | replies | leave\ a\ (?:comment|reply) | commentaires? | kommentare | comentarios
+        | related\ (?:articles|posts|stories)
+        | advertisement | sponsored | publicité | anzeige | publicidad
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
+# Words in a class or id that mark an article, and those that make a class a mere remark on it,
+# before its last word or as that.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _REMARKS = frozenset("category has no tag with without".split())
+_STATES = frozenset("closed disabled enabled open".split())
 
 # Elements that are part of an article's flow, and never the article itself.
 _FLOW = frozenset(
@@ -43,6 +58,9 @@ _SERIAL = re.compile("(?<=[a-z]{4})[-_]?[0-9]+$")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BALLOT_LENGTH = 8
 
+# With more characters than this under it, a headline is hardly a site's name above its motto.
+_LONGEST_MOTTO = 200
+
 
 class Mark(NamedTuple):
     """What a page says about a path.
@@ -68,10 +86,13 @@ class _Content:
     linked: int = 0
     links: int = 0
     blocks: int = 0
+    heading_size: int = 0
     title_size: int = 0
     title_in_flow: bool = False
     title_claimed: bool = False
     has_main: bool = False
+    is_promising: bool = False
+    has_promising: bool = False
     flow_credit: float = 0.0
     box_credit: float = 0.0
     boxes: int = 0
@@ -99,8 +120,10 @@ class _Content:
         self.links += child.links
         self.blocks += child.blocks
         self.checksum += child.checksum
+        self.heading_size += child.size if tag in _HEADINGS else child.heading_size
         self.title_size += child.size if tag == "h1" else child.title_size
         self.title_claimed |= child.title_claimed
+        self.has_promising |= child.has_promising or child.is_promising
         self.has_main |= child.has_main or tag == "main"
         self.has_main |= tag == "article" and child.title_size > 0
         if tag in _FLOW:
@@ -122,7 +145,9 @@ class _Content:
             return 0.5
         self.title_claimed = 0 < 2 * self.title_size <= self.size
         heads_text = self.title_in_flow or self.boxes <= 1 and not is_root
-        return 3 if self.title_claimed and heads_text else 1
+        if not (self.title_claimed and heads_text):
+            return 1
+        return 8 if self.title_in_flow and self.flow_credit > _LONGEST_MOTTO else 3
 
 
 class Layout:
@@ -134,8 +159,9 @@ class Layout:
         self._paths = [0] * len(containers)
         self._scores = [0.0] * len(containers)
         self._furniture = [False] * len(containers)
-        self._contents = [_Content() for _ in containers]
-        self._judge_from_the_leaves_up()
+        self._contents = self._judge_from_the_leaves_up(spare_frames=False)
+        if not self._contents[0].has_promising:
+            self._contents = self._judge_from_the_leaves_up(spare_frames=True)
         for n, container in enumerate(containers):
             self._furniture[n] |= self._furniture[container.parent]
             if self._furniture[n]:
@@ -148,7 +174,7 @@ class Layout:
         ranked = [n for n in self._best_first() if self._scores[n]]
         candidates = [*dict.fromkeys(self._paths[n] for n in ranked)][:_BALLOT_LENGTH]
         marks = [Mark(path, place) for place, path in enumerate(candidates)]
-        for n in self._within(ranked[0])[1:] if ranked else ():
+        for n in self._within(ranked[:1])[1:] if ranked else ():
             container, content = self._page.containers[n], self._contents[n]
             if content.size and _names(container) and container.tag not in _HEADINGS:
                 article, is_link = self._contents[ranked[0]], 2 * content.linked > content.size
@@ -160,28 +186,39 @@ class Layout:
     def extract(self, winners: Sequence[int] = (), fixtures: Collection[int] = ()) -> str:
         """The text of the best container, on the first winning path that the page has if any.
 
-        Containers on the paths of ``fixtures`` are left out like the furniture.
+        An article that goes on in further containers like it is put together again. Containers on
+        the paths of ``fixtures`` are left out like the furniture.
         """
         present = set(self._paths)
         chosen = next((path for path in winners if path in present), None)
         best = next(n for n in self._best_first() if chosen in (None, self._paths[n]))
-        kept = set(self._within(best, fixtures))
+        kept = set(self._within(self._parts(best), fixtures))
         return "\n".join(block.text for block in self._page.blocks if block.owner in kept)
 
     def _best_first(self) -> list[int]:
         return sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
 
-    def _within(self, top: int, fixtures: Collection[int] = ()) -> list[int]:
-        """A container, then those inside it that are neither furniture nor ``fixtures``."""
-        found = {top: None}
-        for n in range(top + 1, len(self._paths)):
+    def _parts(self, best: int) -> list[int]:
+        """``best``, among its siblings on the same path if that names the body of an article."""
+        containers = self._page.containers
+        if not _name_words(containers[best]) & {"body", "text"}:
+            return [best]
+        place = (containers[best].parent, self._paths[best])
+        return [n for n, other in enumerate(containers) if (other.parent, self._paths[n]) == place]
+
+    def _within(self, tops: Sequence[int], fixtures: Collection[int] = ()) -> list[int]:
+        """Some containers, then those inside them that are neither furniture nor ``fixtures``."""
+        found = dict.fromkeys(tops)
+        for n in range(tops[0] + 1, len(self._paths)):
             unwanted = self._furniture[n] or self._paths[n] in fixtures
             if self._page.containers[n].parent in found and not unwanted:
                 found[n] = None
         return list(found)
 
-    def _judge_from_the_leaves_up(self) -> None:
-        containers, contents = self._page.containers, self._contents
+    def _judge_from_the_leaves_up(self, spare_frames: bool) -> list[_Content]:
+        """Score every container, mark the furniture, and return what each one holds."""
+        containers = self._page.containers
+        contents, captioned = [_Content() for _ in containers], _captioned(self._page)
         for block in self._page.blocks:
             contents[block.owner].add(block)
         page_size = sum(content.size for content in contents)
@@ -190,11 +227,38 @@ class Layout:
             words = _name_words(container)
             promise = _promise(container, words) * content.claim_title(is_root=not n)
             self._scores[n] = content.credit * promise
+            content.is_promising = promise > 1 and content.size > 0
             if n:
-                self._furniture[n] = _is_furniture(container, words, content, page_size)
+                spared = spare_frames and _is_frame(container, words, content, page_size)
+                self._furniture[n] = not spared and (
+                    _is_furniture(container, words, content, page_size)
+                    or (n in captioned and not (content.is_promising or content.title_size))
+                )
                 contents[container.parent].whole_size += content.whole_size
                 if not self._furniture[n]:
                     contents[container.parent].take_in(content, container.tag)
+        return contents
+
+
+def _captioned(page: Page) -> set[int]:
+    """The boxes whose first block is a caption such as "3 comments"."""
+    found, begun = set(), {0}
+    for block in page.blocks:
+        n, owner = block.owner, page.containers[block.owner]
+        box = owner.parent if owner.tag in _HEADINGS else n
+        if box not in begun and owner.tag not in ("td", "th") and _CAPTION.fullmatch(block.text):
+            found.add(box)
+        while n not in begun:
+            begun.add(n)
+            n = page.containers[n].parent
+    return {box for box in found if page.containers[box].tag not in _FLOW}
+
+
+def _is_frame(container: Container, words: set[str], content: _Content, page_size: int) -> bool:
+    """Whether a form, or a box named after furniture, holds most of the page and its article."""
+    signs = words & _FURNITURE_WORDS - _FRAME_WORDS | {container.tag} & _FURNITURE_TAGS - {"form"}
+    is_marked = bool(signs) or container.attributes.get("role") in _FURNITURE_ROLES
+    return not is_marked and content.has_promising and 2 * content.whole_size > page_size
 
 
 def _is_furniture(container: Container, words: set[str], content: _Content, page_size: int) -> bool:
@@ -206,7 +270,9 @@ def _is_furniture(container: Container, words: set[str], content: _Content, page
         return True
     signs = words & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
     # An article has a header of its own, and some sites put the whole page in a form.
-    if content.title_size and (container.in_article or words & {"article", "entry", "post"}):
+    is_inside = container.in_article or container.in_main or words & {"article", "entry", "post"}
+    heads_text = content.title_size or container.in_article and content.heading_size == content.size
+    if is_inside and heads_text or container.tag in _HEADINGS and "site" not in words:
         signs.discard("header")
     if content.whole_size > 0.9 * page_size and content.whole_size > content.size:
         signs.discard("form")
@@ -225,12 +291,16 @@ def _promise(container: Container, words: set[str]) -> float:
 
 
 def _name_words(container: Container) -> set[str]:
-    """The words of classes and id, but for generated names and remarks like ``has-menu``."""
+    """The words that name a container, but for generated names and remarks like ``has-menu``.
+
+    The id of a heading only repeats its text.
+    """
     found: set[str] = set()
-    for key in ("class", "id"):
+    for key in ("class",) if container.tag in _HEADINGS else ("class", "id", "itemprop"):
         for name in container.attributes.get(key, "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if _REMARKS.isdisjoint(words[:-1]) and not _GENERATED_NAME.fullmatch(name):
+            is_remark = _REMARKS.intersection(words[:-1]) or _STATES.intersection(words[-1:])
+            if not is_remark and not _GENERATED_NAME.fullmatch(name):
                 found.update(words)
     return found
 

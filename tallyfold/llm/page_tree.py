@@ -41,6 +41,7 @@ class Container:
     attributes: dict[str, str]
     parent: int = 0
     in_article: bool = False
+    in_main: bool = False
 
 
 @dataclass(slots=True)
@@ -111,6 +112,7 @@ class _Reader:
         if unread and self._unread_from is None:
             self._unread_from = len(self._open)
         element.parent, element.in_article = self._open[-1], bool(self._depths_of["article"])
+        element.in_main = bool(self._depths_of["main"])
         self._depths_of[tag].append(len(self._open))
         self.page.containers.append(element)
         self._open.append(len(self.page.containers) - 1)

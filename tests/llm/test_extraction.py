@@ -18,6 +18,8 @@ from tests.support import bag, rows_of
 PAGES = "page_id bigint, url string, html string"
 MENU = "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(9))
 CHATTER = f"<p>{prose(1, 300)}</p>"
+OPENING, ENDING = prose(2, 40), prose(3, 30)
+STORY = f"<h1>Title</h1><p>{OPENING}</p><p>{ENDING}</p>"
 
 
 def alone(page: str | None) -> str:
@@ -58,6 +60,35 @@ def test_one_page_on_its_own(page, expected):
     assert alone(page) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='layout sidebar-right'><div class=post>{STORY}</div><div id=sidebar>x</div>",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><aside>x</aside></div><div>y</div>",
+        f"<div class=nav-open><article class='post comments-open'>{STORY}</article></div>",
+        f"<form><div>{STORY}</div></form>",
+        f"<main><header><h1>Title</h1></header><p>{OPENING}<p>{ENDING}</main>",
+        f"<div class=text><h1>Title</h1>{OPENING}</div><div>x</div><div class=text>{ENDING}</div>",
+        f"<div>{STORY}</div><div><div>{CHATTER}</div></div>",
+        f"<div>{STORY}</div><div><h3>3 Comments</h3>{CHATTER * 9}</div>",
+        f"<div>{STORY}</div><div class=sidebar><div class=text>{CHATTER * 9}</div></div>",
+        f"<article>{STORY}<section><h3>Kommentare (2)</h3><div>{CHATTER}</div></section></article>",
+        f"<article><div>Advertisement<p>x</div>{STORY}<div itemprop=comment>{CHATTER}</article>",
+    ],
+    ids=lambda page: page[:40],
+)
+def test_one_story_comes_out_of_many_layouts(page):
+    assert alone(page) == f"Title\n{OPENING}\n{ENDING}"
+
+
+def test_headings_and_cells_stay_whatever_they_are_called():
+    page = (
+        "<article><h2>Comments</h2><h2 id=social-history>a</h2><h2 class=section-header>b</h2>"
+        "<section><header><h3>c</h3></header><table><tr><th>Replies</table></section></article>"
+    )
+    assert alone(page) == "Comments\na\nb\nc\nReplies"
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(
     st.lists(
