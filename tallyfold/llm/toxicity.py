@@ -24,7 +24,7 @@ from tallyfold.llm.learning import Adam, bounded_sample, sigmoid
 from tallyfold.runtime.workspace import stage
 
 # Besides a word, its first few bytes are cues, so that its other forms are recognised.
-_STEM_BYTES = (5, 6, 7, 8)
+_STEM_BYTES = range(3, 11)
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class PositiveUnlabelled:
     max_unlabelled: int = 100_000
     max_candidates: int = 200_000
     max_cues: int = 4_096
-    sparsity: float = 0.02
+    sparsity: float = 0.005
     steps: int = 400
     seed: int = 0
 
@@ -50,7 +50,8 @@ class PositiveUnlabelled:
 class ToxicityModel:
     """The log-odds of toxicity are ``bias`` plus the ``weights`` of the ``cues`` that a text has.
 
-    No weight is negative, so no amount of harmless text can hide a toxic passage.
+    A cue counts once more each time that its occurrences double. No weight is negative, so no
+    amount of harmless text can hide a toxic passage.
     """
 
     cues: np.ndarray
@@ -77,13 +78,13 @@ def train_toxicity(
     ids = bounded_sample(ids, uniform(settings.seed, "doc_id"), settings.max_positives)
     corpus = docs.select("doc_id", "text")
     positives = stage(corpus.join(F.broadcast(ids), "doc_id", "left_semi"))
-    cues = _telling_cues(positives, corpus, prior, settings)
+    cues, trust = _telling_cues(positives, corpus, prior, settings)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(prior / (1 - prior))))
 
     @F.arrow_udf("array<int>")
     def cues_of(texts: pa.Array) -> pa.Array:
-        rows, found = _occurrences(texts, pd.Index(cues))
+        rows, found = _evidence(texts, pd.Index(cues))
         return batches.lists(np.bincount(rows, minlength=len(texts)), found.astype(np.int32))
 
     def sample(rows: DataFrame, limit: int) -> pa.ChunkedArray:
@@ -93,7 +94,7 @@ def train_toxicity(
 
     toxic = sample(positives, settings.max_positives)
     unlabelled = sample(corpus, settings.max_unlabelled)
-    return ToxicityModel(cues, *minimise_risk(toxic, unlabelled, len(cues), prior, settings))
+    return ToxicityModel(cues, *minimise_risk(toxic, unlabelled, len(cues), prior, settings, trust))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -106,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        rows, found = _occurrences(texts, pd.Index(model.cues))
+        rows, found = _evidence(texts, pd.Index(model.cues))
         return pa.array(sigmoid(model.bias + np.bincount(rows, model.weights[found], len(texts))))
 
     return docs.withColumn(name, score("text"))
@@ -118,12 +119,16 @@ def minimise_risk(
     cues: int,
     prior: float,
     settings: PositiveUnlabelled = PositiveUnlabelled(),
+    trust: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for documents that are given as lists of their cues' numbers.
 
     The sigmoid loss of calling harmless documents toxic cannot be seen. It is that of all
     unlabelled documents less ``prior`` times that of the toxic ones. A negative estimate means
     overfitting, and the step is then taken to raise it again.
+
+    A cue with less ``trust`` than 1 gains weight more slowly and pays more for it, so the documents
+    are explained by well attested cues first.
     """
     documents = pa.chunked_array([*toxic.chunks, *unlabelled.chunks])
     found = batches.flat(documents)
@@ -132,15 +137,16 @@ def minimise_risk(
     as_toxic = np.where(is_toxic, prior / len(toxic), 0)
     as_harmless = np.where(is_toxic, -prior / len(toxic), 1 / len(unlabelled))
     weights, bias = np.zeros(cues), np.log([prior / (1 - prior)])
+    weight_cost = settings.sparsity * prior / len(toxic)
     optimiser = Adam([weights, bias])
     for step in range(settings.steps):
-        chances = sigmoid(bias + np.bincount(rows, weights[found], len(documents)))
+        chances = sigmoid(bias + np.bincount(rows, (trust * weights)[found], len(documents)))
         costs = as_harmless - as_toxic if as_harmless @ chances >= 0 else -as_harmless
         slopes = costs * chances * (1 - chances)
-        gradient = np.bincount(found, slopes[rows], cues) + settings.sparsity * prior / len(toxic)
+        gradient = trust * np.bincount(found, slopes[rows], cues) + weight_cost
         optimiser.step([gradient, slopes.sum(keepdims=True)], 0.2 * (1 - step / settings.steps))
         np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+    return trust * weights, float(bias[0])
 
 
 def _cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -157,13 +163,21 @@ def _cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(rows), np.concatenate(hashes)
 
 
-def _occurrences(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of texts, ascending, beside the number of each of ``cues`` that they have."""
-    pairs = []
+def _occurrences(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of texts, ascending, with the number of each of ``cues`` they have, and how often."""
+    counted = []
     for rows, hashes in _cues(texts):
         found = cues.get_indexer(hashes)
-        pairs.append(batches.distinct(rows[found >= 0] << 32 | found[found >= 0]))
-    return np.divmod(np.concatenate(pairs), 1 << 32)
+        counted.append(np.unique(rows[found >= 0] << 32 | found[found >= 0], return_counts=True))
+    pairs, times = map(np.concatenate, zip(*counted))
+    return *np.divmod(pairs, 1 << 32), times
+
+
+def _evidence(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of :func:`_occurrences`, each repeated for every doubling of its count."""
+    rows, found, times = _occurrences(texts, cues)
+    repeats = 1 + np.log2(times).astype(int)
+    return np.repeat(rows, repeats), np.repeat(found, repeats)
 
 
 def _count_all_cues(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +188,11 @@ def _count_all_cues(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_cues(
     positives: DataFrame, corpus: DataFrame, prior: float, settings: PositiveUnlabelled
-) -> np.ndarray:
-    """The cues that are clearly more common in the confirmed documents than in the corpus."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that are clearly more common in the confirmed documents than in the corpus.
+
+    Each comes with the trust, up to 1, that this is no accident.
+    """
     candidates = (
         positives.select("text")
         .mapInArrow(_count_all_cues, "cue long, texts long")
@@ -188,7 +205,7 @@ def _telling_cues(
     )
     cues, seen = candidates["cue"].to_numpy(), candidates["texts"].to_numpy()
     if not len(cues):
-        return cues
+        return cues, np.empty(0)
     shared = corpus.sparkSession.sparkContext.broadcast(cues)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,5 +221,7 @@ def _telling_cues(
     # The Poisson log-likelihood ratio. The more candidates there are, the higher chance lifts some.
     surprise = seen * np.log(seen / expected) - seen + expected
     mostly_toxic = prior * seen / expected >= (1 + prior) / 2
-    telling = np.flatnonzero(mostly_toxic & (surprise >= np.log(len(cues)) / 3))
-    return cues[telling[np.argsort(-surprise[telling], kind="stable")[: settings.max_cues]]]
+    by_chance = np.log(len(cues) + 1)
+    telling = np.flatnonzero(mostly_toxic & (surprise >= by_chance / 3))
+    kept = telling[np.argsort(-surprise[telling], kind="stable")[: settings.max_cues]]
+    return cues[kept], np.minimum(surprise[kept] / (2 * by_chance), 1)

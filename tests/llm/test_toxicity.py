@@ -34,6 +34,19 @@ def test_unconfirmed_inflected_and_buried_insults_are_caught(frame, model):
     assert [row.toxicity >= 0.5 for row in scored] == [True, True, True, False, False]
 
 
+def test_a_repeated_insult_weighs_more_and_an_unseen_form_of_its_stem_counts(frame, model):
+    texts = ["abc", f"{INSULT[:4]}ling", INSULT, f"{INSULT} {INSULT}"]
+    scored = score_toxicity(frame(DOCS, *enumerate(texts)), model).orderBy("doc_id").collect()
+    assert all(milder.toxicity < worse.toxicity for milder, worse in zip(scored, scored[1:]))
+
+
+def test_of_two_cues_that_always_go_together_the_trusted_one_gets_the_weight():
+    toxic = pa.chunked_array([pa.array([[0, 1]] * 20, pa.list_(pa.int32()))])
+    unlabelled = pa.chunked_array([pa.array([[0, 1]] * 20 + [[]] * 80, pa.list_(pa.int32()))])
+    weights, bias = minimise_risk(toxic, unlabelled, 2, 0.2, trust=np.array([1, 0.2]))
+    assert bias + weights[0] > 0 > bias + weights[1]
+
+
 def test_the_estimated_risk_of_the_harmless_is_kept_from_going_negative():
     # Each confirmed document has a cue of its own, so learning them by heart would reach -0.3.
     toxic = pa.chunked_array([pa.array([[n] for n in range(20)], pa.list_(pa.int32()))])
