@@ -141,6 +141,7 @@ def _scan(docs: DataFrame, hashes: DataFrame) -> DataFrame:
         .select("key", "words", F.posexplode_outer("words").alias("at", "word"))
         .withColumn("opener", F.xxhash64("word"))
         .join(F.broadcast(hashes.select("opener", "length").distinct()), "opener")
+        .where("at + length <= size(words)")
         .withColumn("hash", F.xxhash64(run))
         .join(F.broadcast(hashes.select("hash")), "hash", "left_semi")
         .select("key", "at", "length", F.array_join(run, " ").alias("window"))

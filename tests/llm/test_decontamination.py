@@ -75,3 +75,9 @@ def test_the_job_matches_its_statement(spark, corpus):
     expected = rows_of_statement("benchmark_overlap", corpus)
     assert any(row[-1] for row in expected)
     assert rows_of(benchmark_overlap(spark, corpus)) == bag(*expected)
+
+
+def test_a_short_item_that_ends_a_text_is_not_taken_for_a_longer_one_that_begins_alike(frame):
+    items = frame("item_id string, text string", ("short", "a b c"), ("long", "a x y z v w"))
+    marked = mark_contamination(frame(DOCS, (1, "q a b c")), items).first()
+    assert (marked.hit_words, marked["items"]) == ([1, 2, 3], ["short"])
