@@ -33,7 +33,8 @@ class Similarity:
 
     The other settings divide the work and never change the result. A tree holds about
     ``sets_per_tree`` sets and ``tokens_per_tree`` tokens at most, and a shingle that ``hot_sets``
-    sets share is spread over all tasks.
+    sets share is spread over all tasks. A task sends shingles to ``max_fan_out`` places directly,
+    which is enough for about a terabyte of text; beyond that they are sorted in hubs on the way.
     """
 
     width: int = 5
@@ -41,6 +42,7 @@ class Similarity:
     sets_per_tree: int = 512
     tokens_per_tree: int = 1 << 19
     hot_sets: int = 256
+    max_fan_out: int = 1 << 16
 
     def __post_init__(self) -> None:
         if not 0 < self.ratio <= 1 or min(self.width, self.sets_per_tree, self.tokens_per_tree) < 1:
@@ -101,7 +103,9 @@ def link_documents(
         )
     )
     hot = shingles.hot_shingles(summary, similarity.hot_sets)
-    ordered = stage(shingles.ordered_sets(texts, sets, hot, similarity.width))
+    ordered = stage(
+        shingles.ordered_sets(texts, sets, hot, similarity.width, similarity.max_fan_out)
+    )
     residents = _residents(ordered)
     if count_links:
         forests = _search(_in_blocks(residents, similarity), ordered, _ALL_BLOCKS, ratio)

@@ -1,19 +1,21 @@
 """Word shingles of a corpus, put in one global order from the rarest to the most frequent.
 
 A corpus has about as many shingles as words. They are therefore shuffled as arrays, one for each
-batch and destination, and those that only one set has are dropped at the first opportunity.
+batch and destination, and those that only one set has are dropped at the first opportunity. Where
+there are so many destinations that a batch has hardly anything for each, they go by way of hubs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ MAX_HOT_SHINGLES = 100_000
 
 _BATCH_BYTES = 1 << 23
 _REPEATS_IN_BATCH = 4
+_PACKED = "part int, sender int, values array<long>, set_ids array<long>"
 
 # A token holds a shingle's frequency, its part and its number in that part, from the top bits down.
 _NUMBER_BITS, _PART_BITS = 24, 26
@@ -71,23 +74,44 @@ def hot_shingles(summary: DataFrame, min_sets: int) -> np.ndarray:
     return top.limit(MAX_HOT_SHINGLES).toArrow()["shingle"].to_numpy()[::-1].copy()
 
 
-def ordered_sets(texts: DataFrame, sets: DataFrame, hot: np.ndarray, width: int) -> DataFrame:
+def ordered_sets(
+    texts: DataFrame, sets: DataFrame, hot: np.ndarray, width: int, max_fan_out: int
+) -> DataFrame:
     """Those of the ``sets`` that share at least ``needed`` shingles, with their ``tokens``.
 
     The tokens stand for the shingles that some other set has too, counted over the whole corpus,
-    and ascend with their frequency.
+    and ascend with their frequency. If they are counted in more than ``max_fan_out`` parts, each
+    shuffle takes two hops, whose tasks address only the square root of that number.
     """
     spark = texts.sparkSession
     total = sets.agg(F.sum("size")).first()[0] or 0
     parts = max(shuffle_partitions(spark), -(-total // SHINGLES_PER_PART))
+    lanes = isqrt(parts) if parts > max_fan_out else 1
+    hubs = -(-parts // lanes)
+    parts = hubs * lanes
     shared_hot = spark.sparkContext.broadcast(hot)
-    packed = "part int, values array<long>, set_ids array<long>"
+
+    def sort_postings(table: pa.Table) -> pa.Table:
+        shingles, set_ids = flat(table["values"]), flat(table["set_ids"])
+        addresses = _addresses(shingles, set_ids, pd.Index(shared_hot.value))
+        return _pack(addresses % parts, shingles, set_ids)
+
+    def sort_tokens(table: pa.Table) -> pa.Table:
+        set_ids = flat(table["set_ids"])
+        return _pack(set_ids % parts, flat(table["values"]), set_ids)
+
+    # What a sender has for a hub is the same after a retry, however it is batched.
+    lane = ["part", F.pmod("sender", lanes)]
     postings = texts.select("text").mapInArrow(
-        partial(_post_shingles, width=width, hot=shared_hot, parts=parts), packed
+        partial(_post_shingles, width=width, hot=shared_hot, parts=hubs), _PACKED
     )
+    if lanes > 1:
+        postings = postings.groupBy(lane).applyInArrow(sort_postings, _PACKED)
     tokens = postings.groupBy("part").applyInArrow(
-        lambda table: _count_shingles(table, shared_hot.value, parts), packed
+        lambda table: _count_shingles(table, shared_hot.value, hubs), _PACKED
     )
+    if lanes > 1:
+        tokens = tokens.groupBy(lane).applyInArrow(sort_tokens, _PACKED)
     owners = sets.select(
         F.pmod("set_id", parts).cast("int").alias("part"), "set_id", "size", "copies", "needed"
     )
@@ -127,7 +151,12 @@ def _summarise(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             yield from pa.concat_tables(kinds, promote_options="default").to_batches()
 
 
-def _pack(part: np.ndarray, values: np.ndarray, set_ids: np.ndarray) -> pa.Table:
+def _addresses(shingles: np.ndarray, set_ids: np.ndarray, hot: pd.Index) -> np.ndarray:
+    """What decides a posting's part: its shingle, or its set if the shingle is ``hot``."""
+    return np.where(hot.get_indexer(shingles) < 0, shingles, set_ids)
+
+
+def _pack(part: np.ndarray, values: np.ndarray, set_ids: np.ndarray, sender: int = 0) -> pa.Table:
     """One row for each part, with the values and set ids that go to it."""
     # NumPy sorts narrow integers by radix.
     order = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
@@ -137,6 +166,7 @@ def _pack(part: np.ndarray, values: np.ndarray, set_ids: np.ndarray) -> pa.Table
     return pa.table(
         {
             "part": part[firsts].astype(np.int32),
+            "sender": np.full(len(firsts), sender, np.int32),
             "values": batches.lists(counts, values[order]),
             "set_ids": batches.lists(counts, set_ids[order]),
         }
@@ -146,7 +176,7 @@ def _pack(part: np.ndarray, values: np.ndarray, set_ids: np.ndarray) -> pa.Table
 def _post_shingles(
     rows: Iterator[pa.RecordBatch], width: int, hot: Broadcast, parts: int
 ) -> Iterator[pa.RecordBatch]:
-    is_hot = pd.Index(hot.value)
+    is_hot, sender = pd.Index(hot.value), TaskContext.get().partitionId()
     posted: set[int] = set()
     for batch in rows:
         for some in chunks(batch["text"], _BATCH_BYTES):
@@ -154,13 +184,13 @@ def _post_shingles(
             ids = _set_ids(sets).tolist()
             shingles, set_ids = _postings([s for s, n in zip(sets, ids) if n not in posted])
             posted.update(ids)
-            route = np.where(is_hot.get_indexer(shingles) < 0, shingles, set_ids)
-            yield from _pack(route % parts, shingles, set_ids).to_batches()
+            addresses = _addresses(shingles, set_ids, is_hot)
+            yield from _pack(addresses % parts, shingles, set_ids, sender).to_batches()
 
 
 def _count_shingles(table: pa.Table, hot: np.ndarray, parts: int) -> pa.Table:
     """Turn one part's shared shingles into tokens, addressed to the parts of their sets."""
-    shingles = flat(table["values"])
+    part, shingles = table["part"][0].as_py(), flat(table["values"])
     order = np.argsort(shingles)
     shingles, set_ids = shingles[order], flat(table["set_ids"])[order]
     first = run_starts(shingles)
@@ -176,10 +206,10 @@ def _count_shingles(table: pa.Table, hot: np.ndarray, parts: int) -> pa.Table:
     frequency = np.minimum(sets, _HOT_FREQUENCY - 1)
     # Numbered only now, tokens do not depend on how the texts were batched, even after a retry.
     number = np.cumsum(run_starts(shingles))
-    counted = ((frequency << _PART_BITS | table["part"][0].as_py()) << _NUMBER_BITS) | number
+    counted = ((frequency << _PART_BITS | part) << _NUMBER_BITS) | number
     tokens = np.where(hot_rank < 0, counted, _HOT_FREQUENCY << _PART_BITS + _NUMBER_BITS | hot_rank)
     by_set = np.argsort(set_ids, kind="stable")
-    return _pack(set_ids[by_set] % parts, tokens[by_set], set_ids[by_set])
+    return _pack(set_ids[by_set] % parts, tokens[by_set], set_ids[by_set], part)
 
 
 def _gather_tokens(table: pa.Table, sets: pa.Table) -> pa.Table:
