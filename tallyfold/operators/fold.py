@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.facts import WITHIN_AREA, FactSpec, least_area_attributes
 from tallyfold.functions.areas import is_current, is_municipal
 from tallyfold.runtime.lookups import Lookup, measure
+from tallyfold.runtime.workspace import checkpoint
 
 
 def with_base_code(facts: DataFrame, closure: Lookup) -> DataFrame:
@@ -52,15 +53,24 @@ def crosswalk(
 ) -> DataFrame:
     """Keep every row on its own boundaries and add its ``base_code`` and ``base_name``.
 
-    The names are those of the base year in the facts, or in ``named_by`` if that is given.
+    The names are those of the base year in the facts, or in ``named_by`` if that is given. The
+    facts are shuffled once at most: if neither the mergers nor the names can be broadcast, both are
+    looked up for the distinct areas first.
     """
     names = areas_in_year(facts if named_by is None else named_by, spec, base_year).selectExpr(
         *spec.scope, "area_code AS base_code", "area_name AS base_name"
     )
-    named = measure(names).join_to(
-        with_base_code(facts, closure),
-        [*spec.scope, "base_code"],
-        "left",
-        spread_by=["area_code", *WITHIN_AREA],
-    )
-    return named.select(*facts.columns, "base_code", "base_name")
+    named = measure(names)
+
+    def place(rows: DataFrame) -> DataFrame:
+        on, spread_by = [*spec.scope, "base_code"], ["area_code", *WITHIN_AREA]
+        return named.join_to(with_base_code(rows, closure), on, "left", spread_by)
+
+    if closure.fits_broadcast or named.fits_broadcast:
+        placed = place(facts)
+    else:
+        area = F.struct(*spec.area_key).alias("area_key")
+        areas = place(checkpoint(facts.select(spec.area_key).distinct()))
+        places = measure(areas.select(area, "base_code", "base_name"))
+        placed = places.join_to(facts.select("*", area), ["area_key"], "left", WITHIN_AREA)
+    return placed.select(*facts.columns, "base_code", "base_name")

@@ -12,7 +12,7 @@ from tallyfold.operators.fold import crosswalk, fold, move_to_base
 from tallyfold.operators.leaves import find_leaves, mark_leaves
 from tallyfold.operators.rollup import roll_up
 from tallyfold.runtime.lookups import measure
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 
 FACTS = """area_code string, year smallint, households bigint, members bigint, area_name string,
     area_level tinyint"""
@@ -94,6 +94,13 @@ def test_a_crosswalk_adds_up_to_the_fold(as_if_large, merging):
     assert rows_of(sums) == rows_of(fold(*merging, SPEC, 2010), *columns)
 
 
+def test_a_crosswalk_joins_the_facts_once_if_nothing_can_be_broadcast(as_if_large, merging):
+    counted, closure = merging
+    walked = crosswalk(counted.replace("family_type", None), closure, SPEC, 2010)
+    assert plan_of(walked).count(") SortMergeJoin") == 1
+    assert rows_of(walked.where("family IS NULL"), "base_code", "base_name") == bag(("A", None))
+
+
 def test_an_event_never_moves_a_prefecture(facts, frame):
     moved = move_to_base(facts(("13000", 2005, 1)), measure(frame(CLOSURE, ("13000", "13101"))))
     assert rows_of(moved, "area_code") == bag(("13000",))
