@@ -29,11 +29,9 @@ from tallyfold.runtime.workspace import stage
 
 SPAN_KINDS = (*KINDS, "name", "generalised", "removed")
 
-_MENTIONS = """array<struct<kind: string, start: int, end: int, value: string,
-    context: array<struct<start: int, end: int, word: long, stem: long>>>>"""
-_NEIGHBOUR = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "word": pa.int64(), "stem": pa.int64()}
-)
+_MENTIONS = "array<struct<kind: string, start: int, end: int, value: string>>"
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _MENTION = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()}
 )
@@ -44,16 +42,15 @@ class Policy:
     """What is protected, and how much may be disclosed of it.
 
     Every identifier found is a protected entity, and so is each of ``names``. A term co-occurs with
-    an entity if it is among the ``context_words`` on either side. It is a risk if it discloses at
-    least the share ``max_disclosure`` of the entity's information, and does so in ``min_texts``
-    different texts; by default one is enough, as for a rare surname beside an address. A risky word
+    an entity if it is anywhere in the same document. It is a risk if it discloses at least the
+    share ``max_disclosure`` of the entity's information, and does so in ``min_texts`` different
+    texts; by default one is enough, as for a rare surname in a text with an address. A risky word
     is cut to its first ``stem_letters``, or removed if even these are a risk.
     """
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.8
     min_texts: int = 1
-    context_words: int = 8
     stem_letters: int = 3
 
 
@@ -61,8 +58,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` to ``docs`` (``doc_id``, ``text``): a ``kind``, ``start`` and ``end`` for each.
 
     Positions are code points, the end excluded. Spans are listed in the order of
-    :data:`SPAN_KINDS` and then by position; those of different kinds of entity may overlap. Words
-    are judged only beside the entity they reveal, so a document without an entity has no spans.
+    :data:`SPAN_KINDS` and then by position; those of different kinds of entity may overlap. A
+    revealing word is marked wherever it stands in the documents that hold the entity it reveals, so
+    a document without an entity has no spans.
 
     Null and empty texts have none either, and long ones are read whole. A term exactly at the
     threshold is a risk. Repeated rows count in the probabilities but are one text for
@@ -97,21 +95,40 @@ def _with_spans(docs: DataFrame, policy: Policy, *, keep_texts_in_place: bool) -
 
     @F.arrow_udf(_MENTIONS)
     def mentions_in(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_mentions(texts[some], policy) for some in chunks(texts)])
+        return pa.array(_entities(texts, policy.names), pa.list_(_MENTION))
+
+    @F.arrow_udf(_SPANS)
+    def words_in(texts: pa.Array, mentions: pa.Array, risks: pa.Array) -> pa.Array:
+        return pa.concat_arrays(
+            [
+                _revealing_words(texts[some], mentions[some], risks[some], policy.stem_letters)
+                for some in chunks(texts)
+            ]
+        )
 
-    mentions = stage(
-        docs.select(key.alias("key"), mentions_in("text").alias("mentions"))
-        .select("key", F.inline("mentions"))
-        .withColumn("entity", F.xxhash64("kind", "value"))
-        .drop("value")
-    )
-    spans = mentions.select("key", "kind", "start", "end").unionByName(
-        _revealing_words(docs, mentions, policy)
+    def placed(span: Column) -> Column:
+        place = F.array_position(F.lit(list(SPAN_KINDS)), span.kind)
+        return F.struct(place.alias("place"), span.alias("span"))
+
+    holders = stage(
+        docs.select(key.alias("key"), "text", mentions_in("text").alias("found"))
+        .where(F.size("found") > 0)
+        .select(
+            "key",
+            "text",
+            F.transform("found", lambda one: one.dropFields("value")).alias("mentions"),
+            F.transform("found", lambda one: F.xxhash64(one.kind, one.value)).alias("entities"),
+        )
     )
-    place = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")).alias("place")
-    ordered = F.sort_array(F.collect_set(F.struct(place, "kind", "start", "end")))
-    listed = spans.groupBy("key").agg(
-        F.transform(ordered, lambda span: span.dropFields("place")).alias("spans")
+    risks = _risks(docs, holders, policy).groupBy("key").agg(F.collect_set("term").alias("risks"))
+    spans = F.concat("mentions", words_in("text", "mentions", "risks"))
+    ordered = F.sort_array(F.transform("spans", placed)).getField("span")
+    listed = (
+        measure(risks)
+        .join_to(holders, ["key"], "left")
+        .select("key", spans.alias("spans"))
+        .select("key", ordered.alias("spans"))
+        .dropDuplicates(["key"])
     )
 
     def outputs(found: Column) -> dict[str, Column]:
@@ -120,62 +137,63 @@ def _with_spans(docs: DataFrame, policy: Policy, *, keep_texts_in_place: bool) -
     return attach(docs, key, listed, outputs, rare=keep_texts_in_place)
 
 
-def _revealing_words(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``key``, ``kind``, ``start`` and ``end`` of the words that disclose too much of an entity."""
-    neighbours = mentions.select("key", "entity", F.inline("context")).selectExpr(
-        "key", "entity", "start", "end", "stack(2, true, word, false, stem) AS (whole, term)"
-    )
-    risks = measure(_risks(docs, mentions, policy))
-    too_short = F.col("end") - F.col("start") <= policy.stem_letters
-    return (
-        risks.join_to(neighbours, ["entity", "term"], "left_semi", spread_by=["key"])
-        .groupBy("key", "start", "end")
-        .agg(F.bool_or("whole").alias("word_tells"), F.bool_and("whole").alias("stem_is_safe"))
-        .where("word_tells")
-        .select(
-            "key",
-            F.when(F.col("stem_is_safe") & ~too_short, "generalised")
-            .otherwise("removed")
-            .alias("kind"),
-            "start",
-            "end",
-        )
-    )
+def _risks(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """The ``key`` of each holder with each ``term`` that discloses too much of an entity in it."""
+    total = docs.count()
+
+    def information(count: str) -> Column:
+        return -F.log2(F.col(count) / total)
 
+    @F.arrow_udf("array<long>")
+    def terms_in(texts: pa.Array) -> pa.Array:
+        letters = policy.stem_letters
+        return pa.concat_arrays([_distinct_terms(texts[some], letters) for some in chunks(texts)])
 
-def _risks(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose mutual information reaches the threshold."""
-    # Every repeat of a row mentions the entity at the same places once more.
-    per_text = mentions.groupBy("key", "entity").agg(
-        (F.count("*") / F.size(F.collect_set("start"))).alias("rows"),
-        F.array_distinct(F.flatten(F.collect_set(F.concat("context.word", "context.stem")))).alias(
-            "terms"
-        ),
-    )
-    entities = per_text.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
-    pairs = stage(
-        per_text.select("key.content", "entity", "rows", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count_distinct("content").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+    mutual = information("with_entity") + information("with_term") - information("with_both")
+    limit = policy.max_disclosure * information("with_entity")
+    holdings = measure(_holdings(holders))
+    lowest_limit = holdings.rows.agg(F.min(limit)).first()[0] or 0.0
+    # No term discloses more than its own information, so common ones need not be paired at all.
+    at_most = information("with_term") + 1e-6
     terms = (
         docs.select("text")
         .mapInArrow(partial(_count_terms, letters=policy.stem_letters), "term long, texts long")
         .groupBy("term")
         .agg(F.sum("texts").alias("with_term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
+        .where(at_most >= lowest_limit)
     )
-    counted = measure(terms).join_to(pairs, ["term"], "inner", spread_by=["entity"])
-    counted = measure(entities).join_to(counted, ["entity"], "inner", spread_by=["term"])
-    total = docs.count()
+    held = holders.select("key", F.explode_outer(terms_in("text")).alias("term"))
+    rare = measure(terms, store=stage).join_to(held, ["term"], "inner", spread_by=["key"])
+    pairs = stage(holdings.join_to(rare, ["key"], "inner").where(at_most >= limit))
+    risky = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("key.content").alias("texts"))
+        .where((F.col("texts") >= policy.min_texts) & (mutual > 1e-9) & (mutual >= limit - 1e-9))
+        .select("entity", "term")
+    )
+    found = measure(risky).join_to(pairs, ["entity", "term"], "left_semi", spread_by=["key"])
+    return found.select("key", "term")
 
-    def information(count: str) -> Column:
-        return -F.log2(F.col(count) / total)
 
-    mutual = information("with_entity") + information("with_term") - information("with_both")
-    limit = policy.max_disclosure * information("with_entity")
-    return counted.where((mutual > 1e-9) & (mutual >= limit - 1e-9)).select("entity", "term")
+def _holdings(holders: DataFrame) -> DataFrame:
+    """Each ``key`` with each ``entity`` in its text, and the number of rows ``with_entity``.
+
+    Entities that are in the very same documents have the same risks, so one stands for them all.
+    Otherwise a long list of addresses would pair each of them with each of its words.
+    """
+    held = stage(
+        holders.select("key", F.explode(F.array_distinct("entities")).alias("entity"))
+        .groupBy("key", "entity")
+        .count()
+    )
+    entities = (
+        held.groupBy("entity")
+        .agg(F.sum("count").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("documents"))
+        .groupBy("documents", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("documents")
+    )
+    return measure(entities).join_to(held.drop("count"), ["entity"], "inner", spread_by=["key"])
 
 
 def _terms(texts: pa.Array, letters: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -205,29 +223,34 @@ def _count_terms(rows: Iterator[pa.RecordBatch], letters: int) -> Iterator[pa.Re
         yield pa.record_batch({"term": sums.index.to_numpy(), "texts": sums.to_numpy()})
 
 
-def _mentions(texts: pa.Array, policy: Policy) -> pa.Array:
-    """For each text, the entities that it mentions, each with the words around it."""
-    found = _entities(texts, policy.names)
-    holders = [row for row, entities in enumerate(found) if entities]
-    counts, fields = _terms(texts.take(np.array(holders, int)), policy.stem_letters)
-    contexts = []
-    for row, first, stop in zip(holders, np.cumsum(counts) - counts, np.cumsum(counts)):
-        _, starts, ends, _ = zip(*found[row])
-        before = np.searchsorted(fields[1][first:stop], starts, "right")
-        after = np.searchsorted(fields[0][first:stop], ends, "left")
-        outside = np.ones(stop - first, bool)
+def _distinct_terms(texts: pa.Array, letters: int) -> pa.Array:
+    """For each text, the hashes of all its words and stems, each once."""
+    counts, (_, _, *hashes) = _terms(texts, letters)
+    numbers, vocabulary = pd.factorize(np.concatenate(hashes))
+    rows = np.tile(np.repeat(np.arange(len(texts)), counts), len(hashes))
+    rows, numbers = np.divmod(batches.distinct(rows << 32 | numbers), 1 << 32)
+    return batches.lists(np.bincount(rows, minlength=len(texts)), vocabulary[numbers])
+
+
+def _revealing_words(
+    texts: pa.Array, mentions: pa.Array, risks: pa.Array, letters: int
+) -> pa.Array:
+    """For each text, the spans of all words among its ``risks`` and outside its ``mentions``."""
+    counts, (start, end, word, stem) = _terms(texts, letters)
+    word_tells, stem_tells = np.zeros((2, len(word)), bool)
+    stops = np.cumsum(counts)
+    for own, entities, terms in zip(map(slice, stops - counts, stops), mentions, risks):
+        if not terms.is_valid:
+            continue
+        word_tells[own], stem_tells[own] = np.isin([word[own], stem[own]], terms.values.to_numpy())
+        before = np.searchsorted(end[own], entities.values.field("start"), "right")
+        after = np.searchsorted(start[own], entities.values.field("end"), "left")
         for a, b in zip(before, after):
-            outside[a:b] = False
-        for a, b in zip(np.maximum(before - policy.context_words, 0), after + policy.context_words):
-            contexts.append(first + a + np.flatnonzero(outside[a:b]))
-    near = np.concatenate([np.empty(0, int), *contexts])
-    neighbours = pa.StructArray.from_arrays([field[near] for field in fields], type=_NEIGHBOUR)
-    mentions = pa.array([entity for entities in found for entity in entities], _MENTION)
-    context = batches.lists([len(words) for words in contexts], neighbours)
-    return batches.lists(
-        [len(entities) for entities in found],
-        pa.StructArray.from_arrays([*mentions.flatten(), context], [*_MENTION.names, "context"]),
-    )
+            word_tells[own][a:b] = False
+    kinds = np.where((stem_tells | (end - start <= letters))[word_tells], "removed", "generalised")
+    spans = pa.StructArray.from_arrays([kinds, start[word_tells], end[word_tells]], type=_SPAN)
+    rows = np.repeat(np.arange(len(texts)), counts)[word_tells]
+    return batches.lists(np.bincount(rows, minlength=len(texts)), spans)
 
 
 def _entities(texts: pa.Array, names: Sequence[str]) -> list[list[tuple[str, int, int, str]]]:
