@@ -47,11 +47,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learnt without the held-out ones.
 
     The labels give the confirmed toxic documents and the class prior. All others are unlabelled.
+    Equal confirmed texts count once in the prior, as they do in training.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = binary_labels(read_table(spark, data_dir, "labels"), "toxic").where(~held_out())
-    prior = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
-    model = train_toxicity(docs.where(~held_out()), labels.where("label = 1"), prior)
+    confirmed = labels.where("label = 1")
+    contents = docs.select("doc_id", F.xxhash64("text").alias("content"))
+    toxic = contents.join(confirmed, "doc_id").select("content").distinct().count()
+    prior = (toxic + 0.5) / (toxic + labels.where("label = 0").count() + 2)
+    model = train_toxicity(docs.where(~held_out()), confirmed, prior)
     return score_toxicity(docs, model, "score").select(
         "doc_id",
         held_out().alias("held_out"),

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, starmap
 
 import numpy as np
 import pandas as pd
@@ -21,26 +23,31 @@ from tallyfold.llm import batches
 from tallyfold.llm.batches import ALPHANUMERIC, Texts, chunks
 from tallyfold.llm.columns import uniform
 from tallyfold.llm.learning import Adam, bounded_sample, sigmoid
+from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import stage
 
 # Besides a word, its first few bytes are cues, so that its other forms are recognised.
 _STEM_BYTES = range(3, 11)
 
+# The rows, of 64 bits each, of the bitmap that keeps most other words than candidates unshuffled.
+_SIEVE_ROWS = 1 << 18
+
+# A task adds up its counts after so many chunks, to keep its memory small.
+_CHUNKS_PER_SUM = 12
+
 
 @dataclass(frozen=True)
 class PositiveUnlabelled:
     """Settings for training.
 
-    At most ``max_positives`` confirmed documents are sampled. Their ``max_candidates`` most
-    frequent words and stems are counted in the whole corpus, and the ``max_cues`` that lean most
-    towards them are kept. The risk on the corpus is estimated from ``max_unlabelled`` of its
-    documents. ``sparsity`` is the cost of a unit of weight, in units of one document's loss.
+    At most ``max_positives`` confirmed documents are sampled. Their words and stems are counted in
+    the whole corpus, and all that clearly lean towards them are kept. The risk on the corpus is
+    estimated from ``max_unlabelled`` of its documents. ``sparsity`` is the cost of a unit of
+    weight, in units of one document's loss.
     """
 
     max_positives: int = 20_000
     max_unlabelled: int = 100_000
-    max_candidates: int = 200_000
-    max_cues: int = 4_096
     sparsity: float = 0.005
     steps: int = 400
     seed: int = 0
@@ -67,8 +74,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and the ``doc_id`` of some ``confirmed`` as toxic.
 
-    ``prior`` is the share of all ``docs`` that are toxic. Null and repeated confirmations change
-    nothing. Without a confirmed text, as with empty tables, every document scores the prior.
+    A confirmed text counts once, however many copies of it there are, and ``prior`` is the share of
+    all ``docs``, so counted, that are toxic. Null and repeated confirmations change nothing.
+    Without a confirmed text, as with empty tables, every document scores the prior.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     require_columns(confirmed, ["doc_id"], "the confirmed documents")
@@ -77,8 +85,11 @@ def train_toxicity(
     ids = confirmed.select("doc_id").dropna().distinct()
     ids = bounded_sample(ids, uniform(settings.seed, "doc_id"), settings.max_positives)
     corpus = docs.select("doc_id", "text")
-    positives = stage(corpus.join(F.broadcast(ids), "doc_id", "left_semi"))
-    cues, trust = _telling_cues(positives, corpus, prior, settings)
+    positives = stage(corpus.join(F.broadcast(ids), "doc_id", "left_semi").dropDuplicates(["text"]))
+    known = F.broadcast(positives.select(F.xxhash64("text").alias("content")))
+    others = corpus.join(known, F.xxhash64("text") == F.col("content"), "left_anti")
+    corpus = others.unionByName(positives)
+    cues, trust = _telling_cues(positives, corpus, prior)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(prior / (1 - prior))))
 
@@ -180,48 +191,66 @@ def _evidence(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(rows, repeats), np.repeat(found, repeats)
 
 
-def _count_all_cues(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(
+    rows: Iterator[pa.RecordBatch], sieve: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """For each batch, the number of its texts that have each cue which passes the ``sieve``."""
+
+    def count(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if sieve is not None:
+            passes = (sieve[(hashes >> 6) & (_SIEVE_ROWS - 1)] >> (hashes & 63)) & 1 == 1
+            texts, hashes = texts[passes], hashes[passes]
+        return batches.text_frequencies(texts, hashes)
+
     for batch in rows:
-        for texts, hashes in _cues(batch["text"]):
-            yield pa.record_batch([*batches.text_frequencies(texts, hashes)], ["cue", "texts"])
+        cues = counts = np.empty(0, np.int64)
+        for counted in batched(starmap(count, _cues(batch["text"])), _CHUNKS_PER_SUM):
+            cues, counts = map(np.concatenate, zip((cues, counts), *counted))
+            numbers, cues = pd.factorize(cues)
+            counts = np.bincount(numbers, counts).astype(np.int64)
+        yield pa.record_batch({"cue": cues, "texts": counts})
+
+
+def _cue_counts(docs: DataFrame, name: str, sieve: np.ndarray | None = None) -> DataFrame:
+    """Each ``cue`` with the number of ``docs`` that have it, as ``name``."""
+    count = partial(_count_cues, sieve=sieve)
+    counts = docs.select("text").mapInArrow(count, "cue long, texts long")
+    return counts.groupBy("cue").agg(F.sum("texts").alias(name))
+
+
+def _sieve(candidates: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that passes the ``cue`` of every candidate, and some others."""
+    filled = (
+        candidates.groupBy(F.expr(f"shiftright(cue, 6) & {_SIEVE_ROWS - 1}").alias("row"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(cue & 63)))").alias("bits"))
+        .toArrow()
+    )
+    sieve = np.zeros(_SIEVE_ROWS, np.int64)
+    sieve[filled["row"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
 
 
 def _telling_cues(
-    positives: DataFrame, corpus: DataFrame, prior: float, settings: PositiveUnlabelled
+    positives: DataFrame, corpus: DataFrame, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that are clearly more common in the confirmed documents than in the corpus.
+    """All cues that are clearly more common in the confirmed documents than in the corpus.
 
     Each comes with the trust, up to 1, that this is no accident.
     """
-    candidates = (
-        positives.select("text")
-        .mapInArrow(_count_all_cues, "cue long, texts long")
-        .groupBy("cue")
-        .agg(F.sum("texts").alias("texts"))
-        .where("texts > 1")
-        .orderBy(F.desc("texts"), "cue")
-        .limit(settings.max_candidates)
-        .toArrow()
-    )
-    cues, seen = candidates["cue"].to_numpy(), candidates["texts"].to_numpy()
-    if not len(cues):
-        return cues, np.empty(0)
-    shared = corpus.sparkSession.sparkContext.broadcast(cues)
-
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, texts = pd.Index(shared.value), np.zeros(len(shared.value), np.int64)
-        for batch in rows:
-            for some in chunks(batch["text"]):
-                np.add.at(texts, _occurrences(batch["text"][some], index)[1], 1)
-        yield pa.record_batch({"number": np.flatnonzero(texts), "texts": texts[texts > 0]})
-
-    counts = corpus.select("text").mapInArrow(count, "number long, texts long")
-    totals = counts.groupBy("number").agg(F.sum("texts").alias("texts")).toArrow().sort_by("number")
-    expected = totals["texts"].to_numpy() * positives.count() / corpus.count()
+    candidates = measure(_cue_counts(positives, "seen").where("seen > 1"), store=stage)
+    if not candidates.max_rows:
+        return np.empty(0, np.int64), np.empty(0)
+    totals = _cue_counts(corpus, "texts", _sieve(candidates.rows))
+    seen, expected = F.col("seen"), F.col("texts") * (positives.count() / corpus.count())
     # The Poisson log-likelihood ratio. The more candidates there are, the higher chance lifts some.
-    surprise = seen * np.log(seen / expected) - seen + expected
+    surprise = seen * F.log(seen / expected) - seen + expected
     mostly_toxic = prior * seen / expected >= (1 + prior) / 2
-    by_chance = np.log(len(cues) + 1)
-    telling = np.flatnonzero(mostly_toxic & (surprise >= by_chance / 3))
-    kept = telling[np.argsort(-surprise[telling], kind="stable")[: settings.max_cues]]
-    return cues[kept], np.minimum(surprise[kept] / (2 * by_chance), 1)
+    by_chance = float(np.log(candidates.max_rows + 1))
+    telling = (
+        candidates.join_to(totals, ["cue"], "inner")
+        .where(mostly_toxic & (surprise >= by_chance / 3))
+        .select("cue", F.least(surprise / (2 * by_chance), F.lit(1.0)).alias("trust"))
+        .toArrow()
+        .sort_by("cue")
+    )
+    return telling["cue"].to_numpy(), telling["trust"].to_numpy()

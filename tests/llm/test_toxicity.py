@@ -40,6 +40,25 @@ def test_a_repeated_insult_weighs_more_and_an_unseen_form_of_its_stem_counts(fra
     assert all(milder.toxicity < worse.toxicity for milder, worse in zip(scored, scored[1:]))
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(frame):
+    # These 700 insults are made up as well. With their stems they are some 6,000 cues.
+    insults = [prose(n, 6, "nopqrstuvwxyz").replace(" ", "") for n in range(700)]
+    rows = [(n, f"{n} {insults[n % 700] * (n < 4200)}") for n in range(21_000)]
+    trained = train_toxicity(frame(DOCS, *rows), frame(DOCS, *rows[:3500]), 0.2)
+    scored = score_toxicity(frame(DOCS, *enumerate(["abc", *insults])), trained).orderBy("doc_id")
+    assert [row.toxicity >= 0.5 for row in scored.collect()] == [False] + [True] * 700
+    assert len(trained.cues) > 5500
+
+
+def test_copies_of_a_long_confirmed_text_do_not_crowd_out_the_insults(frame):
+    harmless = prose(0, 800, "defghijk")
+    rows = [(n, f"{prose(n, 30, 'abc')} {INSULT * (n % 5 == 0)}") for n in range(600)]
+    rows += [(n, f"{harmless} {INSULT}") for n in range(600, 1000)]
+    trained = train_toxicity(frame(DOCS, *rows), frame(DOCS, *rows[:600:20], *rows[800:]), 0.2)
+    scored = score_toxicity(frame(DOCS, (0, harmless), (1, INSULT)), trained)
+    assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [False, True]
+
+
 def test_of_two_cues_that_always_go_together_the_trusted_one_gets_the_weight():
     toxic = pa.chunked_array([pa.array([[0, 1]] * 20, pa.list_(pa.int32()))])
     unlabelled = pa.chunked_array([pa.array([[0, 1]] * 20 + [[]] * 80, pa.list_(pa.int32()))])
