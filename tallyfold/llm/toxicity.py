@@ -6,7 +6,8 @@ Risk Estimator" (2017). No document has to be confirmed as harmless.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, starmap
@@ -15,7 +16,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
@@ -35,19 +37,22 @@ _SIEVE_ROWS = 1 << 18
 # A task adds up its counts after so many chunks, to keep its memory small.
 _CHUNKS_PER_SUM = 12
 
+_LISTS_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class PositiveUnlabelled:
     """Settings for training.
 
     At most ``max_positives`` confirmed documents are sampled. Their words and stems are counted in
-    the whole corpus, and all that clearly lean towards them are kept. The risk on the corpus is
-    estimated from ``max_unlabelled`` of its documents. ``sparsity`` is the cost of a unit of
-    weight, in units of one document's loss.
+    the whole corpus, and all that clearly lean towards them are kept. The risk is summed over all
+    documents: in this process if their different lists of cues have at most ``local_entries`` in
+    all, which saves a Spark job for each step, and otherwise on the executors. ``sparsity`` is the
+    cost of a unit of weight, in units of one document's loss.
     """
 
     max_positives: int = 20_000
-    max_unlabelled: int = 100_000
+    local_entries: int = 8_000_000
     sparsity: float = 0.005
     steps: int = 400
     seed: int = 0
@@ -98,13 +103,7 @@ def train_toxicity(
         rows, found = _evidence(texts, pd.Index(cues))
         return batches.lists(np.bincount(rows, minlength=len(texts)), found.astype(np.int32))
 
-    def sample(rows: DataFrame, limit: int) -> pa.ChunkedArray:
-        drawn = rows.withColumn("draw", uniform(settings.seed, "doc_id", "text"))
-        described = drawn.select("draw", cues_of("text").alias("cues"))
-        return bounded_sample(described, F.col("draw"), limit).toArrow()["cues"]
-
-    toxic = sample(positives, settings.max_positives)
-    unlabelled = sample(corpus, settings.max_unlabelled)
+    toxic, unlabelled = (rows.select(cues_of("text").alias("cues")) for rows in (positives, corpus))
     return ToxicityModel(cues, *minimise_risk(toxic, unlabelled, len(cues), prior, settings, trust))
 
 
@@ -125,14 +124,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
 
 def minimise_risk(
-    toxic: pa.ChunkedArray,
-    unlabelled: pa.ChunkedArray,
+    toxic: pa.ChunkedArray | DataFrame,
+    unlabelled: pa.ChunkedArray | DataFrame,
     cues: int,
     prior: float,
     settings: PositiveUnlabelled = PositiveUnlabelled(),
     trust: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for documents that are given as lists of their cues' numbers.
+    """Weights and bias for documents that are given as lists of the numbers of their ``cues``.
 
     The sigmoid loss of calling harmless documents toxic cannot be seen. It is that of all
     unlabelled documents less ``prior`` times that of the toxic ones. A negative estimate means
@@ -141,25 +140,76 @@ def minimise_risk(
     A cue with less ``trust`` than 1 gains weight more slowly and pays more for it, so the documents
     are explained by well attested cues first.
     """
-    documents = pa.chunked_array([*toxic.chunks, *unlabelled.chunks])
-    found = batches.flat(documents)
-    rows = np.repeat(np.arange(len(documents)), pc.list_value_length(documents).to_numpy())
-    is_toxic = np.arange(len(documents)) < len(toxic)
-    as_toxic = np.where(is_toxic, prior / len(toxic), 0)
-    as_harmless = np.where(is_toxic, -prior / len(toxic), 1 / len(unlabelled))
     weights, bias = np.zeros(cues), np.log([prior / (1 - prior)])
-    weight_cost = settings.sparsity * prior / len(toxic)
     optimiser = Adam([weights, bias])
-    for step in range(settings.steps):
-        chances = sigmoid(bias + np.bincount(rows, (trust * weights)[found], len(documents)))
-        costs = as_harmless - as_toxic if as_harmless @ chances >= 0 else -as_harmless
-        slopes = costs * chances * (1 - chances)
-        gradient = trust * np.bincount(found, slopes[rows], cues) + weight_cost
-        optimiser.step([gradient, slopes.sum(keepdims=True)], 0.2 * (1 - step / settings.steps))
-        np.maximum(weights, 0, out=weights)
+    with _summing(toxic, settings) as sum_toxic, _summing(unlabelled, settings) as sum_all:
+        for step in range(settings.steps):
+            of_toxic, of_all = sum_toxic(trust * weights, bias), sum_all(trust * weights, bias)
+            as_toxic = prior * of_toxic[1:] / of_toxic[0]
+            as_harmless = of_all[1:] / of_all[0] - as_toxic
+            slopes = (as_harmless - as_toxic if as_harmless[0] >= 0 else -as_harmless)[1:]
+            gradient = trust * slopes[1:] + settings.sparsity * prior / of_toxic[0]
+            optimiser.step([gradient, slopes[:1]], 0.2 * (1 - step / settings.steps))
+            np.maximum(weights, 0, out=weights)
     return trust * weights, float(bias[0])
 
 
+@dataclass(frozen=True)
+class _CueLists:
+    """The cues ``found`` in some lists, beside their ``rows``, and each list's number of texts."""
+
+    rows: np.ndarray
+    found: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(lists: pa.Array | pa.ChunkedArray, counts: np.ndarray) -> _CueLists:
+        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        return _CueLists(rows, batches.flat(lists), counts)
+
+    def sums(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """The number of texts, the sum of their chances, and its slopes by bias and by weights."""
+        chances = sigmoid(bias + np.bincount(self.rows, weights[self.found], len(self.counts)))
+        losses = self.counts * chances
+        slopes = losses * (1 - chances)
+        by_weight = np.bincount(self.found, slopes[self.rows], len(weights))
+        return np.r_[self.counts.sum(), losses.sum(), slopes.sum(), by_weight]
+
+
+def _blocks(rows: Iterator[Row]) -> Iterator[_CueLists]:
+    for some in batched(rows, _LISTS_PER_BLOCK):
+        lists, counts = zip(*some)
+        yield _CueLists.of(pa.array(lists, pa.list_(pa.int32())), np.array(counts))
+
+
+@contextmanager
+def _summing(
+    documents: pa.ChunkedArray | DataFrame, settings: PositiveUnlabelled
+) -> Iterator[Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Provide :meth:`_CueLists.sums` over all ``documents``. Equal lists are evaluated once."""
+    if not isinstance(documents, DataFrame):
+        yield _CueLists.of(documents, np.ones(len(documents))).sums
+        return
+    lists = stage(documents.groupBy("cues").count())
+    if lists.agg(F.sum(F.size("cues") + 1)).first()[0] <= settings.local_entries:
+        table = lists.orderBy("cues").toArrow()
+        yield _CueLists.of(table["cues"], table["count"].to_numpy()).sums
+        return
+    blocks = lists.rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def sums(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        shared = blocks.context.broadcast(weights)
+        try:
+            return blocks.map(lambda block: block.sums(shared.value, bias)).treeReduce(np.add)
+        finally:
+            shared.destroy()
+
+    try:
+        yield sums
+    finally:
+        blocks.unpersist()
+
+
 def _cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all words and stems, a chunk at a time, beside the numbers of their texts."""
     for some in chunks(texts):

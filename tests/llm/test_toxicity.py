@@ -23,9 +23,7 @@ def model(frame):
     """A fifth of the documents is toxic, and only a quarter of those is confirmed."""
     rows = [(n, f"{prose(n, 30, 'abc')} {INSULT * (n % 5 == 0)}") for n in range(600)]
     confirmed = frame("doc_id bigint", *[(n,) for n in range(0, 600, 20)], (0,), (None,))
-    return train_toxicity(
-        frame(DOCS, *rows), confirmed, 0.2, PositiveUnlabelled(max_unlabelled=500)
-    )
+    return train_toxicity(frame(DOCS, *rows), confirmed, 0.2)
 
 
 def test_unconfirmed_inflected_and_buried_insults_are_caught(frame, model):
@@ -59,6 +57,29 @@ def test_copies_of_a_long_confirmed_text_do_not_crowd_out_the_insults(frame):
     assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [False, True]
 
 
+def test_no_document_of_a_large_corpus_is_left_to_chance(spark):
+    docs = spark.range(150_000).selectExpr(
+        "id AS doc_id", f"concat(id, IF(id % 5 = 0, ' {INSULT}', '')) AS text"
+    )
+    one, other = (
+        train_toxicity(docs, docs.where("doc_id % 1000 = 0"), 0.2, PositiveUnlabelled(seed=seed))
+        for seed in (0, 1)
+    )
+    assert one.weights.any()
+    assert (one.bias, one.weights.tolist()) == (other.bias, other.weights.tolist())
+
+
+@pytest.mark.parametrize("local_entries", [0, 1000])
+def test_grouped_lists_give_the_risk_of_all_documents(frame, as_if_large, local_entries):
+    lists = [[0, 1]] * 12 + [[0, 0, 2]] * 8 + [[1]] * 5 + [[2]] + [[]] * 74
+    in_memory = pa.chunked_array([pa.array(lists, pa.list_(pa.int32()))])
+    in_spark = frame("cues array<int>", *[(cues,) for cues in lists])
+    settings = PositiveUnlabelled(local_entries=local_entries, steps=12)
+    found = minimise_risk(in_memory[:20], in_spark, 3, 0.2, settings)
+    expected = minimise_risk(in_memory[:20], in_memory, 3, 0.2, settings)
+    assert np.r_[found] == pytest.approx(np.r_[expected], abs=1e-9)
+
+
 def test_of_two_cues_that_always_go_together_the_trusted_one_gets_the_weight():
     toxic = pa.chunked_array([pa.array([[0, 1]] * 20, pa.list_(pa.int32()))])
     unlabelled = pa.chunked_array([pa.array([[0, 1]] * 20 + [[]] * 80, pa.list_(pa.int32()))])
