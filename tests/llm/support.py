@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,51 @@ def rows_of_statement(name: str, data_dir: str) -> list[tuple]:
     for view in ("documents", "benchmark"):
         connection.execute(f"CREATE VIEW {view} AS FROM '{data_dir}/{view}.parquet'")
     return connection.execute(load_statements()[name]).fetchall()
+
+
+def digest_of(*parts: str) -> str:
+    """The SHA-256 of the parts end to end."""
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row: tuple) -> str:
+    """A row's leaf in a manifest."""
+    return digest_of(*("-" if x is None else f"{len(str(x).encode())}:{x}" for x in row))
+
+
+class PlainManifest:
+    """A manifest as whole levels in memory. Rows start with their id and their source."""
+
+    def __init__(self, rows: list[tuple], fan_out: int = 16):
+        def order(row: tuple) -> tuple:
+            return row[1] is not None, row[1] or "", row[0] is not None, row[0] or 0, leaf_of(row)
+
+        self.rows, self.fan_out = sorted(rows, key=order), fan_out
+        sources = groupby(self.rows, lambda row: row[1])
+        self.trees = [self._levels(list(map(leaf_of, own))) for _, own in sources]
+        self.top = self._levels([levels[-1][0] for levels in self.trees])
+        (self.root,) = self.top[-1]
+
+    def report(self, copy: list[tuple]) -> list[tuple]:
+        """The rows of the manifest report, for a copy with the same unique ids."""
+        found, ids = {row[0]: leaf_of(row) for row in copy}, (row[0] for row in self.rows)
+        report = []
+        for source, levels in enumerate(self.trees):
+            for (place, leaf), doc_id in zip(enumerate(levels[0]), ids):
+                node, siblings = found[doc_id], []
+                for before, after in [*self._path(levels, place), *self._path(self.top, source)]:
+                    node, siblings = digest_of(*before, node, *after), siblings + before + after
+                proven = leaf, levels[-1][0], self.root, digest_of(*siblings)
+                report.append((doc_id, *proven, node, node == self.root))
+        return report
+
+    def _levels(self, nodes: list[str]) -> list[list[str]]:
+        starts = range(0, len(nodes), self.fan_out)
+        parents = [digest_of(*nodes[n : n + self.fan_out]) for n in starts]
+        return [nodes, *(self._levels(parents) if len(nodes) > 1 else ())]
+
+    def _path(self, levels: list[list[str]], place: int):
+        for nodes in levels[:-1]:
+            start = place - place % self.fan_out
+            yield nodes[start:place], nodes[place + 1 : start + self.fan_out]
+            place //= self.fan_out
