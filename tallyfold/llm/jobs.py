@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tallyfold.llm import identifiers
 from tallyfold.llm.decontamination import mark_contamination
 from tallyfold.llm.extraction import extract_main_text
+from tallyfold.llm.infilling import fill_in_middle, restore_texts
 from tallyfold.llm.jaccard import link_documents
 from tallyfold.llm.language import identify_languages, train_languages
 from tallyfold.llm.learning import binary_labels
+from tallyfold.llm.manifest import audit_copy, build_manifest
 from tallyfold.llm.mixing import Mixture, plan_mixture
 from tallyfold.llm.privacy import find_personal_data
 from tallyfold.llm.quality import score_quality, train_quality
 from tallyfold.llm.sharding import interleave_shards
+from tallyfold.llm.simhash import as_hex, group_near_copies
 from tallyfold.llm.toxicity import score_toxicity, train_toxicity
 
 MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -148,3 +151,34 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(NULL AS INT) AS grown_shard",
         "source",
     )
+
+
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of ``docs``, and whether ``copy`` has it unchanged."""
+    siblings = F.transform("proof", lambda level: F.concat(level.before, level.after))
+    return audit_copy(build_manifest(docs), copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        "verified",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id among its near copies."""
+    grouped = group_near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts and form, with digests of its rearranged text and of that restored."""
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "nvl(text, '') AS text")
+    rearranged = fill_in_middle(docs.withColumn("n", F.length("text").cast("long")))
+    restored = restore_texts(rearranged.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
