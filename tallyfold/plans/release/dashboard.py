@@ -15,7 +15,7 @@ from tallyfold.plans.geography.areas import base_codes
 from tallyfold.runtime.lookups import Lookup
 from tallyfold.runtime.workspace import new_folder, write_table
 from tallyfold.sinks.versions import VersionedFolder
-from tallyfold.sources.release_folder import ReleasePolicy, search_release
+from tallyfold.sources.release_folder import ReleasePolicy, audit_files, search_release
 from tallyfold.sources.tables import ALL_FACTS, Tables
 
 
@@ -50,6 +50,16 @@ def release_gate(
     return search_release(spark, folder, ReleasePolicy(allowed, columns))
 
 
+def site_gate(
+    spark: SparkSession,
+    folder: str,
+    allowed: Sequence[str] = PUBLIC_MUNICIPALITIES,
+    columns: Sequence[str] = AREA_CODE_COLUMNS,
+) -> Gate:
+    """Audit a site file by file before it is deployed, hidden files too, and fail on any leak."""
+    return audit_files(spark, folder, ReleasePolicy(allowed, columns))
+
+
 def dashboard_release(
     spark: SparkSession,
     data_dir: str,

@@ -5,24 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StructField
 
-from tallyfold.census.geography import AREA_CODE_COLUMNS, NATION_CODE, PUBLIC_MUNICIPALITIES
+from tallyfold.census.geography import (
+    AREA_CODE_COLUMNS,
+    NATION_CODE,
+    PREFECTURE_SUFFIX,
+    PUBLIC_MUNICIPALITIES,
+)
 from tallyfold.errors import InvalidInput
-from tallyfold.functions.areas import is_municipal
 from tallyfold.gates import Gate
-from tallyfold.runtime import files
-from tallyfold.runtime.concurrency import run_together
-from tallyfold.runtime.workspace import checkpoint
-from tallyfold.sources.tables import settings_table
-
-_PARQUET_MAGIC = b"PAR1"
+from tallyfold.sources import column_values
+from tallyfold.sources.file_tree import list_files
 
 
 @dataclass(frozen=True)
@@ -32,85 +28,109 @@ class ReleasePolicy:
     allowed: Sequence[str] = PUBLIC_MUNICIPALITIES
     columns: Sequence[str] = AREA_CODE_COLUMNS
 
+    def forbids(self, code: Column) -> Column:
+        """True for the code of a municipality that is not allowed. Nothing is trimmed."""
+        municipal = (F.length(code) == len(NATION_CODE)) & ~code.endswith(PREFECTURE_SUFFIX)
+        return municipal & ~code.isin(list(self.allowed))
+
+
+@dataclass(frozen=True)
+class ReleaseScan:
+    """What was found below ``root``. Each table has the ``path`` of a file from there.
+
+    Attributes:
+        leaks: A forbidden ``code`` and its ``n_values``, perhaps in several rows for a file.
+        short_numbers: The same for numbers that are such a code with its leading zero lost.
+        unreadable: Parquet files that could not be searched in full, with the ``reason``.
+        other_formats: Files that are not Parquet.
+    """
+
+    root: str
+    leaks: DataFrame
+    short_numbers: DataFrame
+    unreadable: DataFrame
+    other_formats: DataFrame
+
+    def gate(self, rows: DataFrame, leaks: DataFrame, **advisory: DataFrame) -> Gate:
+        """``rows``, blocked by the ``leaks`` and by whatever was not searched."""
+
+        def in_full(found: DataFrame) -> DataFrame:
+            return found.withColumn("path", F.concat(F.lit(f"{self.root}/"), "path"))
+
+        def by_code(found: DataFrame) -> DataFrame:
+            return in_full(found.groupBy("code").agg(F.min("path").alias("path")))
+
+        return Gate(
+            rows,
+            {"leaks": by_code(leaks), "unreadable": in_full(self.unreadable)},
+            {name: by_code(found) for name, found in advisory.items()}
+            | {"other_formats": in_full(self.other_formats)},
+        )
+
+
+def scan_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> ReleaseScan:
+    """List, open and search every file below ``folder``, all on the executors.
+
+    Hidden files and folders count like any other, and so does what a stopped write left behind.
+    The policy's columns are read as text whatever their type. A code in the name of a partition
+    folder counts for each row below it. A folder without any Parquet file is refused.
+    """
+    if not policy.columns:
+        raise InvalidInput("the policy names no column to examine")
+    tree, is_number = list_files(spark, folder), F.col("is_number")
+    code = F.when(is_number, F.substring_index("value", ".", 1)).otherwise(F.col("value"))
+    padded = F.when(is_number & code.rlike("^[0-9]+$"), F.concat(F.lit("0"), code))
+    suspect = policy.forbids(code) | policy.forbids(padded)
+    found = column_values.count_values(tree, policy.columns, suspect)
+
+    def in_state(*states: str) -> DataFrame:
+        return found.where(F.col("state").isin(*states))
+
+    def forbidden(state: str, codes: Column) -> DataFrame:
+        named = in_state(state).select("path", codes.alias("code"), "n_values")
+        return named.where(policy.forbids(F.col("code")))
+
+    if in_state(column_values.SEARCHED, column_values.UNREADABLE).isEmpty():
+        raise InvalidInput(f"no Parquet files below {tree.root}")
+    partition = f"(?i)/(?:{'|'.join(map(re.escape, policy.columns))})=([^/]*)(?=/)"
+    in_path = F.regexp_extract_all(F.concat(F.lit(f"{tree.root}/"), "path"), F.lit(partition))
+    in_columns = forbidden(column_values.COUNTED, code)
+    return ReleaseScan(
+        tree.root,
+        in_columns.unionByName(forbidden(column_values.SEARCHED, F.explode(in_path))),
+        forbidden(column_values.COUNTED, padded),
+        in_state(column_values.UNREADABLE).groupBy("path").agg(F.min("reason").alias("reason")),
+        in_state(column_values.OTHER_FORMAT).select("path"),
+    )
+
 
 def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Gate:
     """Each municipal ``code`` below ``folder`` that is not allowed, and its ``first_dataset``.
 
     Every entry of the folder is a dataset, called ``name`` whether the entry is ``name``,
-    ``name.parquet`` or ``key=name``. A file is Parquet by its suffix or by its first bytes, and
-    hidden folders count too. The policy's columns are read as text whatever their type, and codes
-    that appear only in the names of partition folders are found as well.
+    ``name.parquet`` or ``key=name``. A number of four digits counts as the code that has lost its
+    leading zero.
 
     Nothing that was not searched passes for clean. A Parquet file that cannot be read blocks the
-    gate by name, as do the leaks. Files of other formats are listed, and a folder without any
-    Parquet file is refused.
+    gate by name, as do the leaks. Files of other formats are listed.
     """
-    folder = files.qualified(spark, folder)
-    datasets: dict[str, list[str]] = {}
-    others = []
-    for path, size in sorted(files.walk(spark, folder).items()):
-        named = path.endswith(".parquet")
-        if named or (size and files.first_bytes(spark, path, 4) == _PARQUET_MAGIC):
-            entry = path.removeprefix(f"{folder}/").split("/")[0]
-            datasets.setdefault(re.sub(r"^\w+=|\.parquet$", "", entry), []).append(path)
-        elif size:
-            others.append({"path": path})
-    if not datasets:
-        raise InvalidInput(f"no Parquet files below {folder}")
-
-    found = [settings_table(spark, [], "code string, dataset string")]
-    unreadable = []
-
-    def search(dataset: str, paths: Sequence[str]) -> None:
-        """Files that cannot be read together are halved, until those at fault stand alone."""
-        try:
-            found.append(_leaks_in(spark, paths, policy).withColumn("dataset", F.lit(dataset)))
-        except (InvalidInput, PySparkException, Py4JJavaError) as error:
-            if len(paths) == 1:
-                unreadable.append({"path": paths[0], "reason": str(error).partition("\n\tat ")[0]})
-            else:
-                search(dataset, paths[: len(paths) // 2])
-                search(dataset, paths[len(paths) // 2 :])
-
-    run_together(spark, [partial(search, *dataset) for dataset in datasets.items()])
-    leaks = reduce(DataFrame.unionByName, found).groupBy("code")
-    leaks = leaks.agg(F.min("dataset").alias("first_dataset"))
-    return Gate(
-        leaks,
-        {
-            "leaks": leaks,
-            "unreadable": settings_table(spark, unreadable, "path string, reason string"),
-        },
-        {"other_formats": settings_table(spark, others, "path string")},
-    )
+    scan = scan_release(spark, folder, policy)
+    leaks = scan.leaks.unionByName(scan.short_numbers)
+    dataset = F.regexp_replace(F.substring_index("path", "/", 1), r"(?U)^\w+=|\.parquet$", "")
+    return scan.gate(leaks.groupBy("code").agg(F.min(dataset).alias("first_dataset")), leaks)
 
 
-def _leaks_in(spark: SparkSession, paths: Sequence[str], policy: ReleasePolicy) -> DataFrame:
-    """The leaked codes in files whose schemas fit together, from a scan of the policy's columns."""
-    reader = spark.read.options(
-        mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
-    )
-    rows = reader.parquet(*map(files.escape_glob, paths))
-    if len(rows.inputFiles()) < len(paths):
-        raise InvalidInput("Spark does not open a file of this name")
-    wanted = {column.lower() for column in policy.columns}
-    codes = [_as_code(field) for field in rows.schema if field.name.lower() in wanted]
-    path = F.expr("url_decode(replace(uri, '+', '%2B'))")
-    in_path = [F.regexp_extract(path, f"/{column}=([^/]*)/", 1) for column in policy.columns]
-    return checkpoint(
-        rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*codes).alias("codes"))
-        .distinct()
-        .select(F.explode(F.concat("codes", F.array(*in_path))).alias("code"))
-        .where((F.length("code") == len(NATION_CODE)) & is_municipal("code"))
-        .where(~F.col("code").isin(list(policy.allowed)))
-    )
+def audit_files(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Gate:
+    """How often each forbidden ``code`` occurs, by the files' own ``folder`` and ``hidden_file``.
 
-
-def _as_code(field: StructField) -> Column:
-    """A column as text. As a number, a town's code may have lost its leading zero."""
-    if not isinstance(field.dataType, AtomicType):
-        raise InvalidInput(f"{field.name} holds {field.dataType.simpleString()}, not codes")
-    if not isinstance(field.dataType, NumericType):
-        return F.col(field.name).cast("string")
-    digits = F.col(field.name).try_cast("bigint").cast("string")
-    return F.regexp_replace(digits, "^([0-9]{4})$", "0$1")
+    A file is hidden if its own name starts with ``_`` or ``.``: Spark would never show its rows,
+    but a web server hands it out. Values count as they are stored, so numbers that would be a code
+    with a leading zero are only listed. The gate blocks as that of :func:`search_release` does.
+    """
+    scan = scan_release(spark, folder, policy)
+    counts = scan.leaks.groupBy(
+        F.regexp_extract("path", "(?s)^(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).rlike("^[_.]").alias("hidden_file"),
+        "code",
+    ).agg(F.sum("n_values").alias("n_values"))
+    return scan.gate(counts, scan.leaks, short_numbers=scan.short_numbers)

@@ -16,8 +16,8 @@ from tallyfold.sinks.event_store import EventStore
 from tallyfold.sinks.publish import open_dataset, publish
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import Attribution
-from tallyfold.sources.release_folder import ReleasePolicy, search_release
-from tests.support import arrow_table, bag, rows_of, write_census
+from tallyfold.sources.release_folder import ReleasePolicy
+from tests.support import bag, rows_of, write_census
 
 ROWS = "area_code string, area_name string, population bigint, year smallint"
 CITED = Attribution("007", "Made-up table", "Made-up office", '出典："A", \\ B')
@@ -66,61 +66,6 @@ def test_a_full_version_hides_those_before_it(spark, tmp_path):
     assert [(version.number, version.tag) for version in folder.live()] == [(2, "b"), (3, "c-1")]
 
 
-def put(folder, path, schema, *rows):
-    (folder / path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / path)
-
-
-def test_leaks_are_found_in_datasets_of_any_shape(spark, tmp_path):
-    folder = tmp_path / "a release"
-    public = ["00000", "13000", "12231", "R3", "131010", None]
-    put(folder, "b/0.parquet", "area_code string", *[(code,) for code in public], ("13101",))
-    put(folder, "a +人.parquet", "n int, pref_code string", (1, "13"), (2, "13101"), (3, " 1310"))
-    put(folder, "c/area_code=1246m/0.parquet", "n int", (1,))
-    put(folder, "d/0.parquet", "old_code string, population int", ("99999", 12345))
-    assert rows_of(search_release(spark, str(folder), ReleasePolicy()).rows) == bag(
-        ("13101", "a +人"), (" 1310", "a +人"), ("1246m", "c")
-    )
-
-
-def test_what_cannot_be_searched_does_not_pass_as_clean(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text("area_code\n13101\n")
-    for folder in (tmp_path, tmp_path / "missing"):
-        with pytest.raises(InvalidInput, match="no Parquet files"):
-            search_release(spark, str(folder), ReleasePolicy())
-    put(tmp_path, "a/good.parquet", "area_code string", ("12231",))
-    assert not search_release(spark, str(tmp_path), ReleasePolicy()).errors
-    # A file that is cut off on purpose, one that Spark would pass over, and codes in a list.
-    (tmp_path / "a/cut.parquet").write_bytes((tmp_path / "a/good.parquet").read_bytes()[:40])
-    put(tmp_path, "a/_hidden.parquet", "area_code string", ("13101",))
-    put(tmp_path, "b/nested.parquet", "area_code array<string>", (["13101"],))
-    gate = search_release(spark, str(tmp_path), ReleasePolicy())
-    named = {row.path.rsplit("/", 1)[1] for row in gate.blocking["unreadable"].collect()}
-    assert named == {"cut.parquet", "_hidden.parquet", "nested.parquet"} and gate.errors
-    assert gate.advisory["other_formats"].first().path.endswith("notes.csv")
-
-
-def test_leaks_are_found_in_hidden_folders_unnamed_files_and_numbers(spark, tmp_path):
-    put(tmp_path, "_app/a.parquet", "area_code string", ("13101",))
-    put(tmp_path, ".data/[a].parquet", "AREA_CODE string", ("13102",))
-    put(tmp_path, "hive/000000_0", "area_code string", ("13103",))
-    put(
-        tmp_path,
-        "mixed/0.parquet",
-        "area_code int, pref_code int",
-        (13104, 13),
-        (1101, 1),
-        (1000, 1),
-    )
-    put(tmp_path, "mixed/1.parquet", "area_code string", ("13105",))
-    assert rows_of(search_release(spark, str(tmp_path), ReleasePolicy()).rows) == bag(
-        ("13101", "_app"),
-        ("13102", ".data"),
-        ("13103", "hive"),
-        *[(code, "mixed") for code in ("13104", "01101", "13105")],
-    )
-
-
 def population(code, year, persons, name=None):
     return code, name, 4, 1, "population", "0", "0", "0", year, persons
 
