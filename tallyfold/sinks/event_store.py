@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.operators.mergers import EVENT_COLUMNS
 from tallyfold.operators.notices import parse_notices, undated_notices
-from tallyfold.runtime.concurrency import run_together
-from tallyfold.sinks.versions import VersionedFolder
+from tallyfold.sinks.buckets import BucketedTable, Layout
 from tallyfold.sources.tables import EVENT_SCHEMA, SCHEMAS
 
-_BUCKET = "nvl(year div 5, 0) AS bucket"
+# Some megabytes of Parquet.
+EVENTS_PER_BUCKET = 1 << 18
+
+_NOTICE = f"struct<{SCHEMAS['boundary_notices']}>"
+
+# A row is an event or an undated notice, and is placed by a hash of whichever it is.
+_LAYOUT = Layout(
+    schema=f"{EVENT_SCHEMA}, notice {_NOTICE}",
+    position=f"xxhash64({', '.join(EVENT_COLUMNS)}, notice)",
+    rejected="notice IS NOT NULL",
+    max_rows=EVENTS_PER_BUCKET,
+)
 
 
 class EventStore:
-    """Each intake appends its new events and its undated notices in one commit.
+    """Each intake adds its new events and its undated notices in one commit.
 
-    Events are kept in a folder for each five years, and an intake reads only those it adds to.
+    An event is looked for only in the bucket of its hash, and buckets split as they fill. What a
+    notice costs therefore does not depend on the size of the store, nor on how many events share
+    its year or its successor.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.intakes = VersionedFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str, events_per_bucket: int = EVENTS_PER_BUCKET):
+        self.table = BucketedTable(spark, root, replace(_LAYOUT, max_rows=events_per_bucket))
 
     def take_in(
         self, notices: DataFrame, earlier: DataFrame | None = None, tag: str = "run"
@@ -31,25 +44,15 @@ class EventStore:
         events = parse_notices(notices)
         if earlier is not None:
             events = events.unionByName(earlier.select(*EVENT_COLUMNS))
-        stored = self.intakes.read_buckets("events", EVENT_SCHEMA, events.selectExpr(_BUCKET))
-        intake = self.intakes.begin(appends=True, tag=tag)
-        self._write(events.subtract(stored), undated_notices(notices), intake.path)
-        self.intakes.commit(intake)
+        stored = self.table.rivals(events.withColumn("notice", F.lit(None).cast(_NOTICE)))
+        new = events.subtract(stored.select(*EVENT_COLUMNS))
+        undated = undated_notices(notices).select(F.struct("*").alias("notice")).distinct()
+        self.table.append(new.unionByName(undated, allowMissingColumns=True), tag)
 
     def events(self) -> DataFrame:
         """All stored events."""
-        return self.intakes.read("events", EVENT_SCHEMA)
+        return self.table.rows().select(*EVENT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The distinct notices that were set aside for their unreadable date."""
-        return self.intakes.read("quarantine", SCHEMAS["boundary_notices"]).distinct()
-
-    def compact(self) -> None:
-        """Rewrite the many small intakes as one."""
-        self.intakes.compact(partial(self._write, self.events(), self.quarantine()))
-
-    def _write(self, events: DataFrame, undated: DataFrame, folder: str) -> None:
-        bucketed = events.selectExpr("*", _BUCKET).write.partitionBy("bucket")
-        writes = {"events": bucketed.parquet, "quarantine": undated.write.parquet}
-        actions = [partial(write, f"{folder}/{name}") for name, write in writes.items()]
-        run_together(self.intakes.spark, actions)
+        return self.table.quarantine().select("notice.*").distinct()

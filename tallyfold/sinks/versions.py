@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,33 +71,7 @@ class VersionedFolder:
         files.write_text(self.spark, f"{version.path}/{files.COMMIT_MARKER}", "")
         log.info("committed %s", version.path)
 
-    def compact(self, write: Callable[[str], None]) -> None:
-        """Put one full version, which ``write`` fills, in the place of several live ones.
-
-        It keeps the last tag, so a step that was done before still counts as done.
-        """
-        live = self.live()
-        if len(live) > 1:
-            version = self.begin(tag=live[-1].tag)
-            write(version.path)
-            self.commit(version)
-
     def read(self, table: str, schema: str) -> DataFrame:
         """The Parquet subfolder ``table`` of all live versions; empty before the first commit."""
         folders = [f"{version.path}/{table}" for version in self.live()]
         return read_folders(self.spark, folders, schema)
-
-    def read_buckets(self, table: str, schema: str, buckets: DataFrame) -> DataFrame:
-        """Of a ``table`` that is partitioned by ``bucket``, only the partitions in ``buckets``.
-
-        The files of the others are not even listed.
-        """
-        live = self.live()
-        wanted = {f"bucket={row.bucket}" for row in buckets.distinct().collect()} if live else ()
-        folders = [
-            folder
-            for version in live
-            for folder in files.glob(self.spark, f"{version.path}/{table}", "bucket=*")
-            if folder.rsplit("/", 1)[1] in wanted
-        ]
-        return read_folders(self.spark, folders, schema)

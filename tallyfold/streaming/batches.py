@@ -1,4 +1,4 @@
-"""Committing each micro-batch to a versioned folder exactly once."""
+"""Committing each micro-batch to a bucketed table exactly once."""
 
 from __future__ import annotations
 
@@ -7,43 +7,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.sinks.versions import VersionedFolder
+from tallyfold.sinks.buckets import BucketedTable
 
 # A backlog is worked off in batches of this much input, which bounds what a restart repeats.
 BYTES_PER_BATCH = 64 << 30
 
-# A store is compacted before it would have more live versions, each of which a batch must list.
-MAX_LIVE_VERSIONS = 64
-
 
 def start_committing(
     stream: DataFrame,
-    store: VersionedFolder,
+    table: BucketedTable,
     commit: Callable[[DataFrame, str], None],
-    compact: Callable[[], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``commit(batch, tag)``, which commits to ``store`` under that tag, for each batch.
+    """Call ``commit(batch, tag)``, which appends to ``table`` under that tag, for each batch.
 
     After a stop, Spark replays the batch that was in flight. Its tag shows whether it had already
-    been committed. The stream's progress lies inside the store, so the two cannot drift apart.
-    The stored table is the only state, and no watermark drops input for being late. Whenever many
-    versions have piled up, ``compact`` is called between two batches.
+    been committed. The stream's progress lies inside the table's folder, so the two cannot drift
+    apart. The stored table is the only state, and no watermark drops input for being late.
 
     Without an ``interval``, such as ``"5 minutes"``, the query ends once it has caught up.
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
-        if not store.ends_with(tag):
-            if len(store.live()) >= MAX_LIVE_VERSIONS:
-                compact()
+        if table.journal.last_tag() != tag:
             commit(batch, tag)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(once)
-        .option("checkpointLocation", f"{store.root}/progress")
+        .option("checkpointLocation", f"{table.root}/stream")
         .trigger(**trigger)
         .start()
     )

@@ -17,11 +17,7 @@ def follow_notices(
 ) -> StreamingQuery:
     """Add the new events in a stream of notices, continuing where an earlier run stopped."""
     return start_committing(
-        notices,
-        store.intakes,
-        lambda batch, tag: store.take_in(batch, tag=tag),
-        store.compact,
-        interval,
+        notices, store.table, lambda batch, tag: store.take_in(batch, tag=tag), interval
     )
 
 
@@ -35,12 +31,12 @@ def stream_notice_events(
 ) -> DataFrame:
     """Catch up with the notices that have arrived, and count the events per year and kind.
 
-    With an ``interval`` it keeps following them until the query is stopped. With ``compact``, what
-    earlier runs stored is first rewritten as one table.
+    With an ``interval`` it keeps following them until the query is stopped. The store merges small
+    writes as it goes; with ``compact``, each of its buckets is first merged in full.
     """
     store = EventStore(spark, f"{out_dir or new_folder(spark, 'stream')}/notice_events")
     if compact:
-        store.compact()
+        store.table.compact()
     notices = Tables(spark, data_dir).stream("boundary_notices", BYTES_PER_BATCH)
     follow_notices(notices, store, interval).awaitTermination()
     return (

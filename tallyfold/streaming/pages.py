@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.runtime.workspace import new_folder
-from tallyfold.sinks.versions import VersionedFolder
+from tallyfold.sinks.buckets import BucketedTable, Layout
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
     PAGE_KEY,
@@ -20,54 +20,50 @@ from tallyfold.sources.pages import (
 from tallyfold.sources.tables import Tables
 from tallyfold.streaming.batches import BYTES_PER_BATCH, start_committing
 
-# The census grows by tabulation batches, so a bucket of so many has a bounded size.
-BATCHES_PER_BUCKET = 256
-_BUCKET = f"nvl(batch_id div {BATCHES_PER_BUCKET}, 0) AS bucket"
+PAGES_PER_BUCKET = 1 << 15
+
+# The census grows by tabulation batches, and the pages of neighbouring ones land together. A bucket
+# therefore starts out with 256 of them. Below the batch come bits of a hash, by which even a single
+# batch can be split.
+_HASH_BITS, _BATCH_BITS = 20, 8
+_LAYOUT = Layout(
+    schema=DECODED_PAGE_SCHEMA,
+    position=f"""shiftleft(nvl(batch_id, 0L), {_HASH_BITS})
+        | shiftrightunsigned(xxhash64(table_id, start_position), {64 - _HASH_BITS})""",
+    rejected="reason IS NOT NULL",
+    max_rows=PAGES_PER_BUCKET,
+    free_bits=_HASH_BITS + _BATCH_BITS,
+    current=without_superseded,
+)
 
 
 class PageStore:
     """A table of current pages that is updated without being rewritten.
 
     An upsert appends only the pages that are newer than the stored ones, which it learns from the
-    key columns of the buckets it touches. Readers take the newest page of each key.
+    key columns of the buckets it touches. Readers take the newest page of each key, and superseded
+    ones go for good when the runs that hold both are merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.upserts = VersionedFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str, pages_per_bucket: int = PAGES_PER_BUCKET):
+        self.table = BucketedTable(spark, root, replace(_LAYOUT, max_rows=pages_per_bucket))
 
     def follow(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert a stream of landed pages, continuing where an earlier run stopped."""
-        return start_committing(pages, self.upserts, self.upsert, self.compact, interval)
+        return start_committing(pages, self.table, self.upsert, interval)
 
     def upsert(self, landed: DataFrame, tag: str = "run") -> None:
         """Take in landed pages: newer valid ones become current, invalid ones are quarantined."""
-        rivals = self.upserts.read_buckets(
-            "pages/quarantined=false", DECODED_PAGE_SCHEMA, landed.selectExpr(_BUCKET)
-        )
-        version = self.upserts.begin(appends=True, tag=tag)
-        _write(decode_cells(newest_pages(validate_pages(landed), rivals)), version.path)
-        self.upserts.commit(version)
+        newer = newest_pages(validate_pages(landed), self.table.rivals(landed))
+        self.table.append(decode_cells(newer).drop("quarantined"), tag)
 
     def current(self) -> DataFrame:
         """The newest valid page at each position of each download, decoded."""
-        valid = self._stored("reason IS NULL")
-        return without_superseded(valid) if self.upserts.latest() else valid
+        return self.table.rows()
 
     def quarantine(self) -> DataFrame:
         """The rejected pages, with the reason and their body as it landed."""
-        return self._stored("reason IS NOT NULL")
-
-    def compact(self) -> None:
-        """Rewrite the many small upserts as one table, without the superseded pages."""
-        self.upserts.compact(partial(_write, self.current().unionByName(self.quarantine())))
-
-    def _stored(self, condition: str) -> DataFrame:
-        return self.upserts.read("pages", DECODED_PAGE_SCHEMA).where(condition)
-
-
-def _write(pages: DataFrame, folder: str) -> None:
-    placed = pages.drop("quarantined").selectExpr("*", "reason IS NOT NULL AS quarantined", _BUCKET)
-    placed.write.parquet(f"{folder}/pages", partitionBy=["quarantined", "bucket"])
+        return self.table.quarantine()
 
 
 def stream_page_ingest(
@@ -80,12 +76,12 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Catch up with the pages that have landed, and list the current ones.
 
-    With an ``interval`` it keeps following them until the query is stopped. With ``compact``, what
-    earlier runs stored is first rewritten as one table.
+    With an ``interval`` it keeps following them until the query is stopped. The store merges small
+    writes as it goes; with ``compact``, each of its buckets is first merged in full.
     """
     store = PageStore(spark, f"{out_dir or new_folder(spark, 'stream')}/current_pages")
     if compact:
-        store.compact()
+        store.table.compact()
     pages = Tables(spark, data_dir).stream("cube_pages", BYTES_PER_BATCH)
     store.follow(pages, interval).awaitTermination()
     return store.current().selectExpr(*PAGE_KEY, "page_id", "n_cells AS cells", "next_key")

@@ -5,13 +5,16 @@ All responses and notices are made up for these tests.
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyfold.sinks.buckets import list_runs
 from tallyfold.sinks.event_store import EventStore
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.tables import Tables
-from tallyfold.streaming import batches
 from tallyfold.streaming.notices import follow_notices
 from tallyfold.streaming.pages import PageStore
 from tests.support import bag, page, response, rows_of, write_census
@@ -58,44 +61,75 @@ def test_compacting_drops_superseded_pages_and_changes_no_result(spark, frame, t
     store = PageStore(spark, str(tmp_path))
     store.upsert(frame("cube_pages", page(1, response()), page(2, None)), "batch0")
     store.upsert(frame("cube_pages", page(3, response(), minute=1)), "batch1")
-    store.compact()
-    (version,) = store.upserts.live()
-    assert version.tag == "batch1"
-    assert rows_of(spark.read.parquet(f"{version.path}/pages"), "page_id") == bag((2,), (3,))
+    store.table.compact()
+    assert store.table.journal.last_tag() == "batch1"
+    runs = list_runs(spark, str(tmp_path)).collect()
+    assert bag(*[(run.in_use, run.n_rows) for run in runs]) == {(True, 1): 2, (False, None): 2}
+    in_use = spark.read.parquet(*[run.run for run in runs if run.in_use], recursiveFileLookup=True)
+    assert rows_of(in_use, "page_id") == bag((2,), (3,))
     assert rows_of(store.current(), "page_id") == bag((3,))
     assert rows_of(store.quarantine(), "page_id") == bag((2,))
 
 
-def test_a_batch_reads_only_the_buckets_that_it_touches(spark, frame, tmp_path):
-    pages, events = PageStore(spark, f"{tmp_path}/pages"), EventStore(spark, f"{tmp_path}/events")
-
-    def take_in(batch, year):
-        notice = (None, None, None, str(year), "甲町(01301)が丙市(01203)に編入")
-        pages.upsert(frame("cube_pages", page(batch, response(), batch=batch)))
-        events.take_in(frame("boundary_notices", notice))
-
-    take_in(1, 1955)
+def test_batches_neither_read_nor_rewrite_a_bucket_that_they_do_not_touch(spark, frame, tmp_path):
+    store = PageStore(spark, str(tmp_path))
+    store.upsert(frame("cube_pages", page(1, response()), page(2, None)))
+    quiet = store.table.buckets()
     earlier = {path: path.read_bytes() for path in tmp_path.rglob("bucket=*/*.parquet")}
     assert len(earlier) == 2
     for path in earlier:
         path.write_bytes(b"Damaged on purpose, so that reading it would fail.")
-    for _ in range(2):
-        take_in(100_000, 2024)
+    for n in range(10, 15):
+        store.upsert(frame("cube_pages", page(n, response(), batch=100_000)))
+    store.table.compact()
     for path, content in earlier.items():
         path.write_bytes(content)
-    assert rows_of(pages.current(), "batch_id") == bag([1], [100_000])
-    assert rows_of(events.events(), "year") == bag([1955], [2024])
+    assert all(store.table.buckets()[bucket] == runs for bucket, runs in quiet.items())
+    assert rows_of(store.current(), "batch_id", "page_id") == bag((1, 1), (100_000, 14))
 
 
-def test_a_running_stream_compacts_its_store(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_LIVE_VERSIONS", 2)
-    for n in range(3):
+def test_a_running_stream_merges_its_small_writes(spark, tmp_path):
+    for n in range(5):
         data_dir = write_census(tmp_path / "data", cube_pages=[page(n, response(), start=n % 2)])
+        os.utime(f"{data_dir}/cube_pages.parquet/part-{n}.parquet", (n, time.time() - 99 + n))
     store = PageStore(spark, str(tmp_path / "store"))
     pages = Tables(spark, data_dir).stream("cube_pages", ONE_FILE_PER_BATCH)
     store.follow(pages).awaitTermination()
-    assert [version.appends for version in store.upserts.live()] == [False, True]
-    assert rows_of(store.current(), "page_id") == bag([1], [2])
+    (runs,) = store.table.buckets().values()
+    assert [run.rows for run in runs] == [2, 1]
+    assert rows_of(store.current(), "page_id") == bag([3], [4])
+
+
+def test_a_batch_with_most_of_the_pages_is_split(spark, frame, tmp_path):
+    store = PageStore(spark, str(tmp_path), pages_per_bucket=16)
+    pages = [page(n, response(), batch=n if n < 10 else 200, start=n) for n in range(100)]
+    store.upsert(frame("cube_pages", *pages))
+    revised = frame("cube_pages", page(500, response(), batch=200, start=50))
+    assert 0 < store.table.rivals(revised).count() <= 16
+    store.upsert(revised)
+    assert rows_of(store.current(), "page_id") == bag(*zip({*range(100), 500} - {50}))
+
+
+def test_a_notice_reads_no_more_of_a_store_ten_times_as_large(spark, frame, tmp_path):
+    """All events have one year and one successor, so neither could keep them apart."""
+    text = "甲町(00007)が丙市(01203)に編入\n乙町(9999a)が丙市(01203)に編入"
+    notice = frame("boundary_notices", (None, None, None, "2024", text))
+    event = ("'01203' AS successor_code", "2024S AS year", "'編入' AS kind")
+    read = []
+    for size in (1000, 10_000):
+        store = EventStore(spark, f"{tmp_path}/{size}", events_per_bucket=200)
+        events = spark.range(size).selectExpr("lpad(id, 5, '0') AS old_code", *event)
+        store.take_in(frame("boundary_notices"), events)
+
+        def recording(keys, rivals=store.table.rivals):
+            stored = rivals(keys)
+            read.append(stored.count())
+            return stored
+
+        store.table.rivals = recording
+        store.take_in(notice)
+        assert store.events().count() == store.events().distinct().count() == size + 1
+    assert len(read) == 2 and 0 < min(read) <= max(read) <= 2 * 200
 
 
 def test_events_are_stored_once_across_repeats_and_a_stop(spark, tmp_path, monkeypatch):
@@ -117,6 +151,6 @@ def test_events_are_stored_once_across_repeats_and_a_stop(spark, tmp_path, monke
     assert rows_of(store.events(), "old_code", "year") == bag(("01301", 2024), ("01302", 1955))
     assert rows_of(store.quarantine(), "area_code") == bag(("01309",))
     before = rows_of(store.events()), rows_of(store.quarantine())
-    store.compact()
-    assert len(store.intakes.live()) == 1
+    store.table.compact()
+    assert [len(runs) for runs in store.table.buckets().values()] == [1, 1]
     assert (rows_of(store.events()), rows_of(store.quarantine())) == before
