@@ -6,14 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.census.datasets import SERIES
 from tallyfold.errors import require_choice
+from tallyfold.plans.ingest.downloads import download_folder
 from tallyfold.plans.series.build import build_series, dataset_root
+from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.publish import open_dataset
+from tallyfold.sources.tables import Tables
 
 POPULATION = "population_series_publish"
 
 _KEY = ["area_code", "sex_code", "year"]
 
 
+def take_in_revisions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the downloads for which other pages have landed, and say which of them were revised.
+
+    Nothing is published. The next build conforms again the tables whose figures or dictionaries
+    this has changed, and no others.
+    """
+    store = DownloadStore(spark, download_folder(out_dir))
+    before = store.last_load()
+    store.ingest(Tables(spark, data_dir).read("cube_pages"), refresh=True)
+    return store.changes(since=before)
+
+
 def refresh_series(
     spark: SparkSession, data_dir: str, out_dir: str, dataset: str = POPULATION
 ) -> DataFrame:
@@ -21,6 +36,7 @@ def refresh_series(
 
     ``out_dir`` must hold a release of it, which stays readable until the new one is complete. A
     ``change`` is ``added``, ``removed`` or ``revised``; new names or levels alone are none.
+    Only the downloads with new pages are parsed, and only the tables they revise are conformed.
     """
     require_choice(dataset, [name for name in SERIES if SERIES[name].preliminary], "dataset")
     earlier = open_dataset(spark, dataset_root(out_dir, dataset)).rows()

@@ -52,7 +52,8 @@ def build_series(
     Args:
         mode: How to put municipal editions together instead of each series' own way; see
             :func:`~tallyfold.plans.series.assembly.assemble`. Long series ignore it.
-        refresh: Read the source tables again even if ``out_dir`` already holds them.
+        refresh: Look for changes in the source tables that ``out_dir`` already holds, and conform
+            again those that have any.
 
     Returns:
         For each series, its rows as read back and any findings that held it back.

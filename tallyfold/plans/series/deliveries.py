@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfold.census.families import FAMILIES
+from tallyfold.functions.digests import group_digest, row_digest
 from tallyfold.operators.conform import CATEGORY_AXES, conform, mapped_axes
 from tallyfold.operators.leaves import find_leaves
 from tallyfold.plans.ingest.downloads import download_folder
@@ -48,6 +51,22 @@ class Delivery:
         """Whom to credit for each table. Descriptions from landed pages are kept in ``folder``."""
         return {table.table_id: table.attribution for table in self.sources}
 
+    def contents(self) -> DataFrame:
+        """For each ``table_id`` that has rows, a ``content`` digest that changes whenever they do.
+
+        It is made of the names, sizes and times of the files that hold them, so only the table ids
+        are read.
+        """
+        scans = [scan.where(from_tables(self.sources)) for scan in (self._cells(), self._nodes())]
+        stamp = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+        cells, nodes = (scan.select("table_id", *stamp) for scan in scans)
+        digest = F.expr(group_digest(row_digest(*cells.columns))).alias("content")
+        return cells.union(nodes).distinct().groupBy("table_id").agg(digest)
+
+    def only(self, sources: Sequence[SourceTable]) -> Delivery:
+        """The same delivery without the other tables."""
+        return replace(self, sources=sources)
+
     def _code_maps(self) -> DataFrame:
         return self.tables.lookup("code_maps").where(from_tables(self.sources))
 
@@ -62,8 +81,16 @@ class Delivery:
 class PageDelivery(Delivery):
     """Source tables that land as response pages, with their own hierarchy and description."""
 
-    pages: DataFrame
-    headers: DataFrame
+    downloads: DownloadStore
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The table info and dictionaries of the tables' downloads."""
+        return self.downloads.headers().where(from_tables(self.sources))
+
+    def contents(self) -> DataFrame:
+        """For each ``table_id``, a digest of what its current pages say."""
+        return self.downloads.contents().where(from_tables(self.sources))
 
     def credits(self, folder: str | None = None) -> dict[str, Attribution]:
         """Each distinct description on a table's pages, or the catalog's if none has landed."""
@@ -74,7 +101,8 @@ class PageDelivery(Delivery):
     def _cells(self) -> DataFrame:
         usual = (*CATEGORY_AXES, cubes.AREA_AXIS, cubes.TIME_AXIS)
         axes = list(dict.fromkeys([*usual, *mapped_axes(self._code_maps())]))
-        cells = cubes.tidy_cells(self.pages, self.headers, axes, named=[cubes.AREA_AXIS])
+        pages = self.downloads.pages().where(from_tables(self.sources))
+        cells = cubes.tidy_cells(pages, self.headers, axes, named=[cubes.AREA_AXIS])
         return cells.drop("page_id", "cell_no")
 
     def _nodes(self) -> DataFrame:
@@ -101,7 +129,5 @@ def receive(
     if not lands_as_pages(sources[0]):
         return Delivery(tables, sources)
     downloads = DownloadStore(tables.spark, download_folder(out_dir))
-    own = from_tables(sources)
-    downloads.ingest(tables.read("cube_pages").where(own), refresh=refresh)
-    pages, headers = downloads.pages().where(own), downloads.headers().where(own)
-    return PageDelivery(tables, sources, pages, headers)
+    downloads.ingest(tables.read("cube_pages").where(from_tables(sources)), refresh=refresh)
+    return PageDelivery(tables, sources, downloads)

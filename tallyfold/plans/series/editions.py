@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import CREDIT_SCHEMA, Attribution, SourceTable, from_tables
 from tallyfold.sources.tables import Tables, read_folders
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = """
     table_id string, area_code string, area_name string, area_level tinyint, sex_code string,
     nationality_code string, class_code string, year smallint, amount bigint, members bigint,
@@ -45,14 +48,14 @@ class StoredEdition:
         folder: The load that has them.
         coverage: The combinations of common codes and year that occur in any of its areas.
         recipe: A hash of the table's rows in the catalog and the code maps when it was conformed.
-        download_load: The latest load of the download store at that time.
+        content: A digest of the cells and areas that it was conformed from.
     """
 
     folder: str
     attribution: Attribution
     coverage: list[dict]
     recipe: str
-    download_load: int
+    content: int | None
 
 
 @dataclass(frozen=True)
@@ -95,32 +98,42 @@ class Editions:
 def load_editions(
     tables: Tables, out_dir: str, sources: Sequence[SourceTable], *, refresh: bool = False
 ) -> Editions:
-    """Conform and store those of ``sources`` that ``out_dir`` lacks, or all on a ``refresh``.
+    """Conform and store those of ``sources`` that ``out_dir`` lacks, or that have changed.
 
-    A stored table is also conformed again if its catalog row or its code map has changed, or if the
-    download store has taken in pages for it since. However many tables are asked for, the cells are
-    scanned once and the pages parsed once.
+    A table has changed if its catalog row or its code map has, or what its pages in the download
+    store say. Only a ``refresh`` also looks at what has landed since. Tables that it finds the same
+    are kept as they are, so one revised page costs one table. However many tables are conformed,
+    the cells are scanned once and the pages parsed once.
     """
     loads = VersionedFolder(tables.spark, f"{out_dir}/sources/editions")
-    downloads = DownloadStore(tables.spark, download_folder(out_dir))
     recipes = _recipes(tables)
-    stored = {} if refresh else _stored_editions(loads)
-    last_load = downloads.last_load()
-    behind = any(edition.download_load < last_load for edition in stored.values())
-    last_loads = downloads.last_loads() if behind else {}
-    current = {
-        table_id
-        for table_id, edition in stored.items()
+    stored = {
+        table_id: edition.content
+        for table_id, edition in _stored_editions(loads).items()
         if edition.recipe == recipes.get(table_id)
-        and edition.download_load >= last_loads.get(table_id, 0)
     }
 
-    def load(group: Sequence[SourceTable]) -> None:
-        delivery = receive(tables, group, out_dir, refresh=refresh)
-        _store(delivery, loads, recipes, downloads.last_load())
+    def outdated(group: Sequence[SourceTable], contents: DataFrame) -> list[SourceTable]:
+        now = dict(contents.collect()) if any(table.table_id in stored for table in group) else {}
+        return [t for t in group if stored.get(t.table_id) != now.get(t.table_id, 0)]
 
-    outdated = [table for table in sources if table.table_id not in current]
-    run_together(tables.spark, [partial(load, group) for group in group_by_form(outdated)])
+    def suspects(group: Sequence[SourceTable]) -> Sequence[SourceTable]:
+        missing = [table for table in group if table.table_id not in stored]
+        if refresh or missing == group:
+            return group
+        if not lands_as_pages(group[0]):
+            return missing
+        return outdated(group, DownloadStore(tables.spark, download_folder(out_dir)).contents())
+
+    def load(group: Sequence[SourceTable]) -> None:
+        if group := suspects(group):
+            delivery = receive(tables, group, out_dir, refresh=refresh)
+            contents = delivery.contents()
+            if changed := outdated(group, contents):
+                log.info("conforming %s", ", ".join(table.table_id for table in changed))
+                _store(delivery.only(changed), loads, recipes, contents)
+
+    run_together(tables.spark, [partial(load, group) for group in group_by_form(sources)])
     return Editions(tables.spark, _stored_editions(loads))
 
 
@@ -137,8 +150,9 @@ def _recipes(tables: Tables) -> dict[str, str]:
 
 
 def _store(
-    delivery: Delivery, loads: VersionedFolder, recipes: dict[str, str], download_load: int
+    delivery: Delivery, loads: VersionedFolder, recipes: dict[str, str], contents: DataFrame
 ) -> None:
+    """``contents`` listed its files first, so one that lands meanwhile counts as a later change."""
     load, written = loads.begin(appends=True), Observation()
 
     def write_rows() -> None:
@@ -151,14 +165,14 @@ def _store(
         shelved.write.parquet(f"{load.path}/rows", partitionBy="shelf")
 
     write_credits = partial(delivery.credits, f"{load.path}/credits")
-    credits, _ = run_together(loads.spark, [write_credits, write_rows])
+    credits, _, digests = run_together(loads.spark, [write_credits, write_rows, contents.collect])
     covered = json.loads(written.get["covered"])
     manifest = {
         table_id: {
             "attribution": asdict(attribution),
             "coverage": [codes for codes in covered if codes["table_id"] == table_id],
             "recipe": recipes[table_id],
-            "download_load": download_load,
+            "content": dict(digests).get(table_id, 0),
         }
         for table_id, attribution in credits.items()
     }
@@ -172,8 +186,10 @@ def _stored_editions(loads: VersionedFolder) -> dict[str, StoredEdition]:
     for load in loads.live():
         for manifest in files.glob(loads.spark, load.path, _MANIFEST):
             for table_id, entry in json.loads(files.read_text(loads.spark, manifest)).items():
-                attribution = Attribution(**entry.pop("attribution"))
-                stored[table_id] = StoredEdition(load.path, attribution, **entry)
+                attribution = Attribution(**entry["attribution"])
+                made_from = entry["recipe"], entry.get("content")
+                edition = StoredEdition(load.path, attribution, entry["coverage"], *made_from)
+                stored[table_id] = edition
     return stored
 
 

@@ -7,24 +7,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.digests import group_digest, row_digest
 from tallyfold.runtime.lookups import measure
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import (
     DECODED_PAGE_SCHEMA,
     DOWNLOAD_KEY,
     HEADER_SCHEMA,
+    PAGE_KEY,
     download_headers,
     newest_pages,
     validate_pages,
     write_pages,
 )
 
-_PAGE_SCHEMA = f"{DECODED_PAGE_SCHEMA}, load int"
+_PAGE_SCHEMA = f"{DECODED_PAGE_SCHEMA}, content bigint, load int"
 _DOWNLOAD_SCHEMA = f"""
     table_id string, batch_id bigint, pages_landed bigint, pages_rejected bigint,
-    pages_current bigint, cells bigint, complete boolean, {HEADER_SCHEMA}, load int"""
+    pages_current bigint, cells bigint, complete boolean, landing bigint, content bigint,
+    {HEADER_SCHEMA}, load int"""
 _COUNTS = ("pages_landed", "pages_rejected", "pages_current", "cells")
 
+# A download has two digests: of all that landed for it, and of what its current pages say. A page
+# that is fetched again unchanged, or that is rejected, alters only the first.
+_LANDING = row_digest("page_id", "start_position", "landed_at", "body")
+_CONTENT = row_digest(*PAGE_KEY, "to_json(table_info)", "axes_json", "cells_json")
+
 
 class DownloadStore:
     """Downloads are added in loads, and each belongs to the latest load that has it."""
@@ -36,16 +44,19 @@ class DownloadStore:
         """Store the downloads in ``landed`` and quarantine their invalid pages.
 
         A download that is already stored is left alone, unless it is incomplete and further pages
-        have landed since. With ``refresh``, every download in ``landed`` is replaced.
+        have landed since. With ``refresh``, it is replaced if its pages in ``landed`` differ in any
+        way from those it was made of. The JSON of the others is not parsed again.
         """
-        if not refresh and self._loads.latest():
-            landed = self._unsettled(landed)
-            if landed.isEmpty():
+        if self._loads.latest():
+            wanted = measure(self._changed(landed) if refresh else self._unsettled(landed))
+            if not wanted.max_rows:
                 return
+            landed = wanted.join_to(landed, DOWNLOAD_KEY, "left_semi", spread_by=["page_id"])
         load = self._loads.begin(appends=True)
         number = F.lit(load.number)
         path = f"{load.path}/pages"
-        write_pages(newest_pages(validate_pages(landed)).withColumn("load", number), path)
+        newest = newest_pages(validate_pages(landed))
+        write_pages(newest.withColumns({"content": F.expr(_CONTENT), "load": number}), path)
         kept = landed.sparkSession.read.schema(_PAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
         downloads = _tally(landed, kept).join(download_headers(kept), list(DOWNLOAD_KEY), "left")
         downloads.withColumn("load", number).write.parquet(f"{load.path}/downloads")
@@ -56,10 +67,35 @@ class DownloadStore:
         latest = self._loads.latest()
         return latest.number if latest else 0
 
-    def last_loads(self) -> dict[str, int]:
-        """For each table, the latest load that brought or replaced one of its downloads."""
-        downloads = self._loads.read("downloads", _DOWNLOAD_SCHEMA)
-        return dict(downloads.groupBy("table_id").agg(F.max("load")).collect())
+    def changes(self, since: int) -> DataFrame:
+        """The downloads that loads after ``since`` took in, with their pages landed then and now.
+
+        A ``change`` is ``added``, ``revised`` if the current pages now say something else, or
+        ``refetched`` if they do not.
+        """
+        copies = self._loads.read("downloads", _DOWNLOAD_SCHEMA)
+        state = "struct(load, content, pages_landed)"
+        return (
+            copies.groupBy(*DOWNLOAD_KEY)
+            .agg(
+                F.expr(f"max({state}) FILTER (WHERE load <= {since}) AS before"),
+                F.expr(f"max({state}) AS after"),
+            )
+            .where(f"after.load > {since}")
+            .selectExpr(
+                *DOWNLOAD_KEY,
+                """CASE WHEN before IS NULL THEN 'added'
+                        WHEN before.content = after.content THEN 'refetched'
+                        ELSE 'revised' END AS change""",
+                "nvl(before.pages_landed, 0) AS pages_before",
+                "after.pages_landed AS pages_after",
+            )
+        )
+
+    def contents(self) -> DataFrame:
+        """For each ``table_id``, a digest of the ``content`` of all its current pages."""
+        digest = F.expr(group_digest("content")).alias("content")
+        return self._downloads().groupBy("table_id").agg(digest)
 
     def report(self) -> DataFrame:
         """Per download: pages landed, rejected and current, cells, and whether none is missing."""
@@ -94,32 +130,38 @@ class DownloadStore:
         return rows.drop("load")
 
     def _unsettled(self, landed: DataFrame) -> DataFrame:
-        wanted = (
+        return (
             landed.groupBy(*DOWNLOAD_KEY)
             .agg(F.count("*").alias("pages_now"))
             .join(self.report(), list(DOWNLOAD_KEY), "left")
             .where("complete IS NULL OR (NOT complete AND pages_now > pages_landed)")
             .select(*DOWNLOAD_KEY)
         )
-        return measure(wanted).join_to(landed, DOWNLOAD_KEY, "left_semi", spread_by=["page_id"])
+
+    def _changed(self, landed: DataFrame) -> DataFrame:
+        now = landed.groupBy(*DOWNLOAD_KEY).agg(
+            F.count("*").alias("pages_landed"), F.expr(group_digest(_LANDING)).alias("landing")
+        )
+        return now.join(self._downloads(), now.columns, "left_anti").select(*DOWNLOAD_KEY)
 
 
 def _tally(landed: DataFrame, kept: DataFrame) -> DataFrame:
-    """Count each download's pages and see whether they link up.
+    """Count each download's pages, take its digests and see whether the pages link up.
 
     A download needs a page at position 1 and wherever a current page says the next one starts.
     It is complete if every position that is mentioned also has a current page.
     """
     current = kept.where("reason IS NULL")
     mentions = [
-        landed.selectExpr(*DOWNLOAD_KEY, "1L AS position", "1 AS pages_landed"),
+        landed.selectExpr(*DOWNLOAD_KEY, "1L AS position", "1 pages_landed", f"{_LANDING} landing"),
         kept.selectExpr(*DOWNLOAD_KEY, "1L AS position", "int(reason IS NOT NULL) pages_rejected"),
         current.selectExpr(
-            *DOWNLOAD_KEY, "start_position AS position", "1 AS pages_current", "n_cells AS cells"
+            *DOWNLOAD_KEY, "start_position position", "1 pages_current", "n_cells cells", "content"
         ),
         current.where("next_key <> 0").selectExpr(*DOWNLOAD_KEY, "next_key AS position"),
     ]
     sums = [F.expr(f"nvl(sum({count}), 0) AS {count}") for count in _COUNTS]
+    sums += [F.expr(f"{group_digest(digest)} AS {digest}") for digest in ("landing", "content")]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
         .groupBy(*DOWNLOAD_KEY, "position")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from functools import partial
 from pathlib import Path
@@ -14,13 +15,16 @@ from tallyfold.gates import Gate
 from tallyfold.plans.ingest.downloads import cube_ingest
 from tallyfold.plans.quality.geography import area_gate
 from tallyfold.plans.reconciliation.comparisons import crossfact_failures
+from tallyfold.plans.reconciliation.preliminary import preliminary_gate
 from tallyfold.plans.release.gated import series_release_gate
 from tallyfold.plans.release.refresh import refresh_series
 from tallyfold.plans.series import published
 from tallyfold.plans.series.build import build_series
+from tallyfold.plans.series.editions import load_editions
 from tallyfold.plans.series.fact_tables import edition_facts
 from tallyfold.sinks.publish import open_dataset
 from tallyfold.sinks.versions import VersionedFolder
+from tallyfold.sources.catalog import read_catalog
 from tallyfold.sources.tables import Tables
 from tests.support import axis, bag, page, response, rows_of, write_census
 
@@ -199,6 +203,114 @@ def test_a_refresh_lists_what_changed_and_a_stopped_one_changes_nothing(
     )
 
 
+def conformed_tables(out_dir: Path) -> list[list[str]]:
+    """The tables of each load of conformed editions, oldest first."""
+    manifests = sorted(out_dir.glob("sources/editions/*/editions.json"))
+    return [sorted(json.loads(manifest.read_text())) for manifest in manifests]
+
+
+def test_a_revised_page_conforms_only_its_table_and_gives_the_full_build(spark, tmp_path):
+    early = population_edition("early", 2015, {A: 100, B: 40})
+    data_dir = census_of(tmp_path / "data", early, population_edition("late", 2020, {A: 150}))
+    build_series(spark, data_dir, [POPULATION], str(tmp_path))
+
+    def refetch(edition: dict, page_id: int, **spelling) -> tuple:
+        _, table, *_, body = edition["cube_pages"][0]
+        return page(page_id, json.dumps(json.loads(body), **spelling), table=table, minute=1)
+
+    unchanged = [refetch(early, 1, indent=2), page(2, "<html>", table="early", batch=9)]
+    revised = refetch(population_edition("late", 2020, {A: 151}), 3)
+    write_census(tmp_path / "data", cube_pages=[*unchanged, revised])
+    assert rows_of(refresh_series(spark, data_dir, str(tmp_path)), "year", "diff") == bag((2020, 1))
+    assert refresh_series(spark, data_dir, str(tmp_path)).isEmpty()
+    assert conformed_tables(tmp_path) == [["early", "late"], ["late"]]
+    build_series(spark, data_dir, [POPULATION], f"{tmp_path}/full")
+    refreshed, full = (
+        open_dataset(spark, f"{out}/datasets/{POPULATION}") for out in (tmp_path, tmp_path / "full")
+    )
+    assert rows_of(refreshed.rows()) == rows_of(full.rows())
+    assert refreshed.citation() == full.citation()
+
+
+def test_a_refresh_conforms_only_the_decoded_tables_that_got_cells_or_areas(spark, tmp_path):
+    editions = [decoded_edition(table, "daynight", {A: 1}) for table in "xyz"]
+    tables = Tables(spark, census_of(tmp_path / "data", *editions))
+    catalog = read_catalog(tables.read("source_tables"))
+    refresh = partial(load_editions, tables, str(tmp_path), catalog, refresh=True)
+    refresh()
+    late_cells = decoded_edition("x", "daynight", {A: 100}, batch=2)["cube_cells"]
+    write_census(tmp_path / "data", cube_cells=late_cells, area_nodes=[("y", B, "ward", 4, A)])
+    for _ in range(2):
+        rows = rows_of(refresh().rows(catalog), "table_id", "amount", "is_leaf")
+        assert rows == bag(("x", 101, True), ("y", 1, False), ("z", 1, True))
+    assert conformed_tables(tmp_path) == [["x", "y", "z"], ["x", "y"]]
+
+
+def test_preliminary_rows_of_a_crosswalk_and_a_grid(spark, tmp_path):
+    """Town B has merged but is counted again, C merges after the base year, and D is new."""
+    c, d = "01401", "01501"
+    data_dir = census_of(
+        tmp_path / "data",
+        population_edition("early", 2015, {A: 100, B: 40}),
+        population_edition("late", 2020, {A: 150, c: 9}),
+        population_edition("next", 2025, {B: 3, c: 8, d: 1}, "preliminary"),
+        {"merger_events": [(c, A, 2023)]},
+    )
+    crosswalk = published.population_crosswalk_series(spark, data_dir, str(tmp_path))
+    columns = ("area_code", "population", "base_code", "base_name", "data_status")
+    assert rows_of(crosswalk.where("year = 2025"), *columns) == bag(
+        (B, 3, A, f"{A} in 2020", "preliminary"), (c, 8, c, f"{c} in 2020", "preliminary")
+    )
+    grid = published.population_grid_series(spark, data_dir, str(tmp_path))
+    columns = ("area_code", "year", "area_name", "population", "data_status")
+    assert rows_of(grid.where(f"area_code <> '{A}'"), *columns) == bag(
+        (B, 2015, f"{B} in 2015", 40, "confirmed"),
+        (B, 2020, None, None, "confirmed"),
+        (B, 2025, f"{B} in 2025", 3, "preliminary"),
+        (c, 2015, None, None, "confirmed"),
+        (c, 2020, f"{c} in 2020", 9, "confirmed"),
+        (c, 2025, f"{c} in 2025", 8, "preliminary"),
+    )
+
+
+def test_the_preliminary_rules_tell_lost_people_from_surplus_and_absent_ones(spark, tmp_path):
+    """Prefecture 01 adds up, 02 has a new town, 03 has too many people and 04 only new towns."""
+    prefectures = {f"0{n}000": 100 for n in range(1, 5)}
+    towns = {"01201": 100, "02201": 93, "02999": 7, "03201": 101, "04999": 100}
+    long_table = population_edition("long", 1920, prefectures)
+    long_table["source_tables"] = [source("long", "population", 1920, tier="long")]
+    data_dir = census_of(
+        tmp_path,
+        long_table,
+        population_edition("late", 2020, {f"0{n}201": 1 for n in range(1, 5)}),
+        population_edition("next", 2025, prefectures | towns, "preliminary"),
+    )
+    gate = preliminary_gate(spark, data_dir)
+    assert rows_of(gate.rows, "rule", "pref_code", "hub", "diff", "status", "ok") == bag(
+        ("P1", "01", 100, 0, "match", True),
+        ("P1", "02", 100, 7, "mismatch", False),
+        ("P1", "03", 100, -1, "mismatch", False),
+        ("P1", "04", 100, 100, "mismatch", False),
+        ("P2", "01", 100, 0, "bound", True),
+        ("P2", "02", 100, 7, "bound", True),
+        ("P2", "03", 100, -1, "bound", False),
+        ("P2", "04", 100, 100, "bound", False),
+    )
+    assert rows_of(gate.advisory["failures_per_rule"]) == bag(("P1", 3), ("P2", 2))
+
+
+def test_an_unknown_prefix_fails_a_series_that_passes_all_its_checks(spark, tmp_path):
+    name = "daynight_prefecture_series"
+    data_dir = census_of(tmp_path / "data", decoded_edition("x", "daynight", {A: 5, "99201": 1}))
+    gate = series_release_gate(spark, data_dir, str(tmp_path), [name])
+    assert rows_of(gate.rows) == bag(
+        *[(name, check, 0, True, False) for check in ("negatives", "provenance")]
+    )
+    (error,) = gate.errors
+    assert "unknown_prefixes" in error and "'99" in error
+    assert not (tmp_path / "released").exists()
+
+
 def test_pages_are_read_on_a_seventh_axis_and_all_their_descriptions_are_credited(spark, tmp_path):
     edition = population_edition("late", 2020, {A: 1})
     cell = {"@cat01": "t", "@area": A, "@time": "2020000000"}
