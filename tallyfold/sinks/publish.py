@@ -5,54 +5,69 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.errors import CheckFailed, InvalidInput, require_choice
 from tallyfold.gates import Gate
 from tallyfold.runtime import files
+from tallyfold.runtime.concurrency import run_together
+from tallyfold.runtime.lookups import measure
+from tallyfold.sinks import area_order
+from tallyfold.sinks.citations import read_attribution, write_cited
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.catalog import Attribution, is_cited
-from tallyfold.sources.csv_files import CSV_DIALECT
+from tallyfold.sources.csv_files import CSV_DIALECT, has_line_break, read_options
 
 FORMATS = ("parquet", "csv")
 SIDECAR = "metadata.json"
 
-# Parquet files carry the attribution in their footer, as metadata of the first column.
-_FOOTER_KEY = "attribution"
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """A written dataset: one subfolder per format, and the JSON sidecar beside them."""
+    """A written dataset: one subfolder per format, and the JSON sidecar beside them.
+
+    Attributes:
+        line_breaks: Whether any value has one. If not, several tasks can read one CSV file.
+        parts: The range of areas in each file; None if the sidecar does not say.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    line_breaks: bool = True
+    parts: Sequence[area_order.Part] | None = None
 
     def rows(self, output_format: str = "parquet") -> DataFrame:
         """The rows as read from one of the formats."""
         return read_rows([self], output_format)
 
+    def areas(self, codes: Sequence[str], output_format: str = "parquet") -> DataFrame:
+        """The rows of some areas. Files whose range holds none of them are not opened."""
+        wanted = F.col("area_code").isin(list(codes))
+        if self.parts is None:
+            return self.rows(output_format).where(wanted)
+        names = [part.name for part in self.parts if any(map(part.may_hold, codes))]
+        folder = files.escape_glob(f"{self.folder}/{output_format}")
+        patterns = [f"{folder}/{{{','.join(names)}}}-*"] if names else []
+        return _scan([self], patterns, output_format).where(wanted)
+
     def citation(self, output_format: str = "parquet") -> str:
         """The citation as a user of that format would find it; empty if there is none."""
         require_choice(output_format, FORMATS, "format")
         if output_format == "csv":
-            stored = _read_sidecar(self.spark, self.folder)
-        else:
-            first_column = self.spark.read.parquet(f"{self.folder}/parquet").schema[0]
-            stored = first_column.metadata.get(_FOOTER_KEY, {})
-        return stored.get("citation", "")
+            return _read_sidecar(self.spark, self.folder).get("citation", "")
+        stored = read_attribution(self.spark, f"{self.folder}/parquet")
+        return stored.citation if stored else ""
 
 
 def read_rows(datasets: Sequence[Dataset], output_format: str = "parquet") -> DataFrame:
     """The rows of datasets that share a schema, in one scan."""
-    require_choice(output_format, FORMATS, "format")
-    reader = datasets[0].spark.read.schema(datasets[0].schema)
-    if output_format == "csv":
-        reader = reader.options(**CSV_DIALECT, multiLine=True)
-    return reader.load([f"{dataset.folder}/{output_format}" for dataset in datasets], output_format)
+    folders = [f"{dataset.folder}/{output_format}" for dataset in datasets]
+    return _scan(datasets, folders, output_format)
 
 
 def write_dataset(
@@ -63,26 +78,45 @@ def write_dataset(
     with_csv: bool = True,
     attributes: Mapping[str, object] | None = None,
     credits: DataFrame | None = None,
+    n_files: int | None = None,
 ) -> Dataset:
-    """Write ``rows`` to a new folder, each file sorted by area and year, without auditing them.
+    """Write ``rows`` to a new folder, sorted as a whole by area, year and codes.
+
+    The rows are sorted once and both formats are written from that, so they have the same order and
+    are cut at the same areas. The sidecar lists each file's range of areas as read back. Ranges
+    that overlap are refused before there is a sidecar.
 
-    The CSV is made from the Parquet, so the rows are computed once and both formats agree.
-    ``attributes`` are extra entries for the sidecar, and ``credits`` is a table of the sources'
-    descriptions to keep beside it.
+    Args:
+        attributes: Extra entries for the sidecar.
+        credits: A table of the sources' descriptions, to keep beside it.
+        n_files: The files to aim at in each format; by default their size decides.
     """
-    dataset = Dataset(rows.sparkSession, folder, rows.schema)
-    footer = {_FOOTER_KEY: asdict(attribution)}
-    codes = [name for name in rows.columns if name.endswith("_code")]
-    ordered = rows.sortWithinPartitions(*dict.fromkeys(["area_code", "year", *codes]))
-    ordered.withMetadata(rows.columns[0], footer).write.parquet(f"{folder}/parquet")
+    ordered = measure(area_order.in_area_order(rows, n_files), has_line_break(rows))
+    dataset = Dataset(rows.sparkSession, folder, rows.schema, ordered.matching > 0)
+
+    def write_parquet() -> list[area_order.Part]:
+        write_cited(ordered.rows, f"{folder}/parquet", attribution, **area_order.WHOLE_PARTITIONS)
+        return area_order.list_parts(dataset.rows())
+
+    writes = [write_parquet]
     if with_csv:
-        dataset.rows().write.csv(f"{folder}/csv", **CSV_DIALECT)
+        writer = ordered.rows.write.options(**CSV_DIALECT, **area_order.WHOLE_PARTITIONS)
+        writes.append(partial(writer.csv, f"{folder}/csv"))
     if credits is not None:
-        credits.write.parquet(f"{folder}/credits")
-    sidecar = {**asdict(attribution), **(attributes or {}), "schema": rows.schema.jsonValue()}
+        writes.append(partial(credits.write.parquet, f"{folder}/credits"))
+    parts = run_together(dataset.spark, writes)[0]
+    if not area_order.are_disjoint(parts):
+        raise CheckFailed(f"the files in {folder} do not hold the areas in their order")
+    sidecar = {
+        **asdict(attribution),
+        **(attributes or {}),
+        "line_breaks": dataset.line_breaks,
+        "schema": rows.schema.jsonValue(),
+        "parts": [part._asdict() for part in parts],
+    }
     text = json.dumps(sidecar, ensure_ascii=False, indent=2)
     files.write_text(dataset.spark, f"{folder}/{SIDECAR}", text)
-    return dataset
+    return replace(dataset, parts=parts)
 
 
 def publish(
@@ -92,6 +126,7 @@ def publish(
     *,
     attributes: Mapping[str, object] | None = None,
     credits: DataFrame | None = None,
+    n_files: int | None = None,
     tag: str = "run",
 ) -> Gate:
     """Write a new version of the dataset at ``root``, audit the files, and only then release it.
@@ -104,9 +139,8 @@ def publish(
     """
     versions = VersionedFolder(draft.rows.sparkSession, root)
     version = versions.begin(tag=tag)
-    dataset = write_dataset(
-        draft.rows, version.path, attribution, attributes=attributes, credits=credits
-    )
+    options = {"attributes": attributes, "credits": credits, "n_files": n_files}
+    dataset = write_dataset(draft.rows, version.path, attribution, **options)
     _require_citations(dataset)
     written = replace(draft, rows=dataset.rows())
     if not written.errors:
@@ -139,7 +173,18 @@ def open_dataset(spark: SparkSession, root: str) -> Dataset:
 
 def dataset_at(spark: SparkSession, folder: str) -> Dataset:
     """The dataset that was written to ``folder``."""
-    return Dataset(spark, folder, StructType.fromJson(_read_sidecar(spark, folder)["schema"]))
+    sidecar = _read_sidecar(spark, folder)
+    schema, line_breaks = StructType.fromJson(sidecar["schema"]), sidecar.get("line_breaks", True)
+    parts = [area_order.Part(**part) for part in sidecar["parts"]] if "parts" in sidecar else None
+    return Dataset(spark, folder, schema, line_breaks, parts)
+
+
+def _scan(datasets: Sequence[Dataset], paths: list[str], output_format: str) -> DataFrame:
+    require_choice(output_format, FORMATS, "format")
+    reader = datasets[0].spark.read.schema(datasets[0].schema)
+    if output_format == "csv":
+        reader = reader.options(**read_options(any(dataset.line_breaks for dataset in datasets)))
+    return reader.load(paths, output_format)
 
 
 def _require_citations(dataset: Dataset) -> None:

@@ -1,4 +1,4 @@
-"""The two CSV files of the geography: the official notice list and the merger events."""
+"""The CSV dialect, and the geography's two files in it: the notice list and the merger events."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Code points that Unicode sets aside as never occurring in text.
+_NO_TEXT = "\ufdd0\ufdd1"
+
 # The headers of the notice list as it is downloaded.
 OFFICIAL_NOTICE_HEADERS = {
     "標準地域コード": "area_code",
@@ -33,6 +36,24 @@ OFFICIAL_NOTICE_HEADERS = {
 _STANDARD_ENCODINGS = {"us-ascii", "iso-8859-1", "utf-8", "utf-16", "utf-16be", "utf-16le"}
 
 
+def has_line_break(rows: DataFrame) -> str:
+    """SQL that is true for a row that would take more than one line of a CSV file."""
+    texts = [f"`{name}`" for name, kind in rows.dtypes if kind == "string"]
+    tests = [f"contains({text}, '{end}')" for text in texts for end in (r"\n", r"\r")]
+    return " OR ".join(tests) or "false"
+
+
+def read_options(line_breaks: bool) -> dict[str, object]:
+    """How to read back exactly what was written in the dialect.
+
+    A task that starts in the middle of a file cannot tell whether it is inside quotes. A file with
+    ``line_breaks`` in its values is therefore read by one task, and any other by as many as its
+    size calls for. An empty field is null. By default ``""`` would be too, unless another text is
+    named for null.
+    """
+    return {**CSV_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST", "nullValue": _NO_TEXT}
+
+
 def read_notices(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read the notice list as text, refusing one that lacks the date or the reason.
 
