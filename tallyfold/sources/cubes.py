@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
+from tallyfold.functions.dictionaries import as_dictionary, entry_of
 from tallyfold.runtime.lookups import measure
 from tallyfold.sources.pages import DOWNLOAD_KEY
 
@@ -40,8 +41,8 @@ def tidy_cells(
     An unlisted code keeps its row without name and level, and an axis that a download has no
     dictionary for is null throughout.
 
-    A download has some sixty municipalities and short code lists, so its dictionaries travel with
-    each page and are searched in place. The cells are never shuffled.
+    A download's dictionaries travel with each of its pages, so the cells are never shuffled. They
+    are hashed once per download, and a cell costs the same however many areas they list.
 
     Args:
         axes: The axes to give columns; by default those of the downloads' own dictionaries.
@@ -65,7 +66,7 @@ def tidy_cells(
             "place + 1 AS cell_no",
             *DOWNLOAD_KEY,
             *[f"IF(has_{axis}, cell['@{axis}'], NULL) AS {axis}_code" for axis in axes],
-            *[f"{axis}_dictionary[cell['@{axis}']] AS {axis}_entry" for axis in named],
+            *[f"{_entry(axis)} AS {axis}_entry" for axis in named],
             "cell['@unit'] AS unit",
             "cell['$'] AS value",
         )
@@ -130,6 +131,10 @@ def metadata_pairs(described: DataFrame) -> DataFrame:
 
 
 def _dictionary(axis: str) -> str:
-    """SQL for the map from code to entry of one axis; null if the download lacks the axis."""
-    entries = f"get(filter(axes, axis -> axis.axis_id = '{axis}'), 0).entries"
-    return f"map_from_arrays({entries}.code, {entries})"
+    """SQL for the dictionary of one axis; null if the download lacks the axis."""
+    return as_dictionary(f"get(filter(axes, axis -> axis.axis_id = '{axis}'), 0).entries")
+
+
+def _entry(axis: str) -> str:
+    """SQL for the entry that a cell's code has in the dictionary of one axis."""
+    return entry_of(f"{axis}_dictionary", f"cell['@{axis}']")

@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyfold.errors import InvalidInput
+from tallyfold.functions.dictionaries import as_dictionary
 from tallyfold.operators.drift import layout_drift
 from tallyfold.plans.ingest.downloads import cube_ingest, cube_to_tidy, hierarchy_gate, source_meta
-from tallyfold.plans.ingest.layouts import drift_gate, schema_snapshot_update
+from tallyfold.plans.ingest.layouts import approval_gate, drift_gate, schema_snapshot_update
 from tallyfold.sinks.download_store import DownloadStore
 from tallyfold.sinks.versions import VersionedFolder
 from tallyfold.sources.pages import download_headers, read_page_files, validate_pages
@@ -181,6 +182,25 @@ def test_a_rerun_keeps_complete_downloads_and_a_refresh_replaces_them(spark, fra
     )
 
 
+def test_a_refresh_stores_only_the_downloads_whose_pages_differ(spark, frame, tmp_path):
+    store = DownloadStore(spark, str(tmp_path))
+    pages = [page(n, response(values("a")), batch=n) for n in range(1, 6)]
+    store.ingest(frame("cube_pages", *pages))
+    pages[1] = page(2, response(values("b")), batch=2)
+    pages += [page(13, response(values("a")), batch=3, minute=1), page(14, None, batch=4)]
+    pages += [page(15, response(values("a"), title="new"), batch=5), page(6, response(), batch=6)]
+    for _ in range(2):
+        store.ingest(frame("cube_pages", *pages), refresh=True)
+    assert store.last_load() == 2 and store.changes(since=2).isEmpty()
+    assert rows_of(store.changes(since=1).drop("table_id")) == bag(
+        (2, "revised", 1, 1),
+        (3, "refetched", 1, 2),
+        (4, "refetched", 1, 2),
+        (5, "revised", 1, 2),
+        (6, "added", 0, 1),
+    )
+
+
 def test_responses_can_be_ingested_from_files(spark, tmp_path):
     folder = tmp_path / "landed" / "0012" / "7"
     folder.mkdir(parents=True)
@@ -240,6 +260,25 @@ def test_a_mistyped_list_entry_costs_only_itself(spark, tmp_path):
         assert rows_of(ingest(spark, data_dir), "cells") == bag([6])
 
 
+def test_every_code_of_short_and_long_dictionaries_is_found(spark, tmp_path):
+    pages, expected = [], []
+    for size in (0, 1, 3, 4, 5, 60, 3278):
+        names = {f"{n:04X}{'mM町'[n % 3]}": f"name {n}" for n in range(size)}
+        codes = [*names, "", "0000M", "zzzzz", None]
+        cells = [{"@area": code} for code in codes]
+        pages.append(page(size, response(cells, axis("area", *names.items())), batch=size))
+        expected += [(size, code, names.get(code)) for code in codes]
+    cells = cube_to_tidy(spark, write_census(tmp_path, cube_pages=pages))
+    assert rows_of(cells, "batch_id", "area_code", "area_name") == bag(*expected)
+
+
+def test_a_lookup_searches_as_few_codes_in_a_long_dictionary_as_in_a_short_one(spark):
+    sizes = spark.range(1).selectExpr("explode(array(60, 3278)) AS size")
+    dictionary = as_dictionary("transform(sequence(1, size), n -> struct(string(n) AS code))")
+    for size, maps in sizes.selectExpr("size", f"transform({dictionary}, m -> size(m))").collect():
+        assert sum(maps) == size and sum(codes * codes for codes in maps) / size < 6
+
+
 def test_any_number_of_axes_gets_its_columns(spark, tmp_path):
     axes = [axis(f"a{n:03d}", ("c", f"name {n}")) for n in range(101)]
     data_dir = write_census(tmp_path, cube_pages=[page(1, response({"@a100": "c"}, axes))])
@@ -322,3 +361,28 @@ def test_approving_one_dataset_leaves_the_others_unapproved(spark, tmp_path):
     assert drift_gate(spark, data_dir, out_dir, "population_raw_series").errors
     with pytest.raises(InvalidInput, match="unknown dataset"):
         schema_snapshot_update(spark, data_dir, out_dir, "weather")
+
+
+def test_an_approved_table_is_cleared_for_every_dataset_that_shares_it(spark, tmp_path):
+    catalog = [
+        ("towns", "population", "municipal", None, "confirmed", 1),
+        ("shared", "population", "municipal", None, "preliminary", 2),
+        ("unlanded", "population", "long", None, "confirmed", 1),
+    ]
+    body = response(axes=axis("tab", ("1",), ("2",)))
+    downloads = [("towns", 1), ("shared", 1), ("shared", 2)]
+    data_dir = write_census(
+        tmp_path,
+        source_tables=catalog,
+        cube_pages=[page(n, body, table=t, batch=b) for n, (t, b) in enumerate(downloads)],
+        axis_snapshots=[(table, 1, "tab", "axis", ["1", "9"]) for table in ("towns", "shared")],
+    )
+    gate = approval_gate(spark, data_dir)
+    assert rows_of(gate.require()) == bag(
+        ("population_series_publish", "towns", 1, 2, 2, 1, False, False),
+        ("population_series_publish", "shared", 2, 3, 0, 2, True, False),
+        ("population_raw_series", "towns", 1, 2, 2, 1, False, False),
+        ("population_prefecture_series", "shared", 2, 3, 0, 2, True, True),
+        ("population_prefecture_series", "unlanded", 0, 0, 0, 0, True, True),
+    )
+    assert rows_of(gate.advisory["other_changes"], "table_id") == {("towns",): 2}
