@@ -30,25 +30,28 @@ def apply_overrides(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def merger_chains(events: DataFrame, base_years: Sequence[int]) -> Lookup:
+def merger_chains(
+    events: DataFrame, base_years: Sequence[int], scope: Sequence[str] = ()
+) -> Lookup:
     """Follow the events that have taken effect by each base year, all years in the same passes.
 
     A code keeps one successor: that of its latest event, the greatest code among equals. An event
     from a code to itself ends the chain, and an undated one never applies. The columns are
-    ``base_year`` and those of :func:`~tallyfold.operators.chains.follow_chains`.
+    ``base_year`` and those of :func:`~tallyfold.operators.chains.follow_chains`. Events that differ
+    in the ``scope`` columns belong to separate graphs.
     """
     latest = ", ".join(
         f"{year}S, max(IF(year <= {year}, struct(year, successor_code), NULL)).successor_code"
         for year in sorted(set(base_years))
     )
     links = (
-        events.groupBy("old_code")
+        events.groupBy(*scope, "old_code")
         .agg(F.expr(f"map({latest}) AS by_year"))
-        .selectExpr("old_code", "explode(by_year) AS (base_year, latest)")
+        .selectExpr(*scope, "old_code", "explode(by_year) AS (base_year, latest)")
         .where("latest IS NOT NULL")
-        .selectExpr("base_year", "old_code AS code", "nullif(latest, old_code) AS successor")
+        .selectExpr(*scope, "base_year", "old_code AS code", "nullif(latest, old_code) successor")
     )
-    return follow_chains(links, ["base_year"])
+    return follow_chains(links, [*scope, "base_year"])
 
 
 def closure_of(chains: Lookup, base_year: int) -> Lookup:
