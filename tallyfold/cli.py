@@ -19,13 +19,15 @@ from tallyfold.errors import CheckFailed, InvalidInput, require_choice
 from tallyfold.gates import Gate
 from tallyfold.plans.geography import views
 from tallyfold.plans.ingest import downloads, layouts, notices
-from tallyfold.plans.quality import figures, geography
+from tallyfold.plans.quality import corrections, figures, geography
 from tallyfold.plans.reconciliation import comparisons, preliminary
 from tallyfold.plans.registry import all_jobs
-from tallyfold.plans.release import dashboard, exports, gated, rebase, refresh
+from tallyfold.plans.release import dashboard, exports, gated, ordered, rebase, refresh
 from tallyfold.plans.series import assembly, build, fact_tables, published
 from tallyfold.runtime.workspace import new_folder
 from tallyfold.session import build_session
+from tallyfold.sinks.buckets import list_runs
+from tallyfold.sinks.publish import FORMATS
 from tallyfold.streaming.notices import stream_notice_events
 from tallyfold.streaming.pages import stream_page_ingest
 
@@ -45,6 +47,7 @@ JOB_GATES = {
     "crossfact_check": comparisons.crossfact_gate,
     "dataset_layout_approval": layouts.approval_gate,
     "gated_release": gated.series_release_gate,
+    "override_impact": corrections.correction_gate,
     "provenance_check": figures.provenance_gate,
     "reconcile_preliminary": preliminary.preliminary_gate,
     "rollup_prefecture": views.prefecture_rollup_gate,
@@ -67,9 +70,11 @@ def run_job(spark: SparkSession, job: str, data_dir: str) -> DataFrame | Gate:
 
 COMMANDS = {
     "ingest": downloads.cube_ingest,
+    "ingest-revisions": refresh.take_in_revisions,
     "ingest-notices": notices.ingest_notice_file,
     "follow-pages": stream_page_ingest,
     "follow-notices": stream_notice_events,
+    "list-runs": list_runs,
     "approve-layouts": layouts.schema_snapshot_update,
     "approve-dataset": layouts.approval_gate,
     "build": build.build_gate,
@@ -77,11 +82,14 @@ COMMANDS = {
     "build-and-release": gated.series_release_gate,
     "refresh": refresh.refresh_series,
     "export-editions": exports.editions_gate,
+    "publish-folded": ordered.ordered_series_publish,
+    "read-areas": ordered.read_areas,
     "release": dashboard.dashboard_release,
     "rebase": rebase.new_edition_rebase,
     "hierarchy": downloads.hierarchy_gate,
     "rollup-prefectures": views.prefecture_rollup_gate,
     "rollup-regions": views.region_rollup_gate,
+    "review-corrections": corrections.correction_gate,
     "check-layouts": layouts.drift_gate,
     "check-areas": geography.area_gate,
     "check-crossfact": comparisons.crossfact_gate,
@@ -90,6 +98,7 @@ COMMANDS = {
     "check-preliminary": preliminary.preliminary_gate,
     "check-attribution": exports.attribution_gate,
     "check-release": dashboard.release_gate,
+    "check-site": dashboard.site_gate,
     "run": run_job,
 }
 
@@ -97,7 +106,7 @@ OPTIONS = {
     "job": ("job", {"help": "for example aging_rate"}),
     "family": ("family", {"help": "for example age3class"}),
     "csv_path": ("csv_path", {"help": "the notice list: a CSV file or a folder of them"}),
-    "folder": ("folder", {"help": "a folder of Parquet datasets"}),
+    "folder": ("folder", {"help": "the folder of the release, dataset or store"}),
     "data_dir": ("--data-dir", {"help": "the folder of the census tables"}),
     "out_dir": ("--out-dir", {"help": "where stored sources and published datasets are kept"}),
     "facts_dir": ("--facts-dir", {"required": True, "help": "the folder for the fact tables"}),
@@ -108,10 +117,13 @@ OPTIONS = {
     "mode": ("--mode", {"choices": assembly.MODES, "help": "how to combine municipal editions"}),
     "base_year": ("--base-year", {"type": int, "help": "the year whose boundaries to use"}),
     "new_year": ("--new-year", {"type": int, "help": "the year of the new census"}),
-    "refresh": ("--refresh", {"action": "store_true", "help": "read stored sources again"}),
+    "refresh": ("--refresh", {"action": "store_true", "help": "take in changed sources"}),
     "encoding": ("--encoding", {"help": "for example Shift_JIS; default UTF-8"}),
     "allowed": ("--allowed", {"nargs": "*", "help": "the municipalities that may be published"}),
     "columns": ("--columns", {"nargs": "+", "help": "the columns that hold area codes"}),
+    "areas": ("--areas", {"nargs": "+", "help": "area codes"}),
+    "output_format": ("--output-format", {"choices": FORMATS, "help": "the files to read"}),
+    "rows_per_file": ("--rows-per-file", {"type": int, "help": "about how many rows a file holds"}),
     "compact": ("--compact", {"action": "store_true", "help": "first merge the stored batches"}),
     "interval": ("--interval", {"help": "keep running and look this often, as in '5 minutes'"}),
 }
