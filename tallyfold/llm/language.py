@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
-from tallyfold.llm.batches import Texts, chunks, ranks_within
+from tallyfold.llm.batches import Texts, chunks, ranks_within, scramble
 from tallyfold.llm.byte_network import ByteNetwork
 from tallyfold.llm.columns import uniform, unused_name
-from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.lookups import Lookup, measure
+from tallyfold.runtime.workspace import stage
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_WINDOWS = 4
 
 # So many windows' filter responses stay in the processor's cache.
 _WINDOWS_AT_ONCE = 64
@@ -30,8 +31,8 @@ _WINDOWS_AT_ONCE = 64
 class LanguageTraining:
     """The network's shape, and how it is trained.
 
-    At most ``max_labelled`` documents are sampled, with an equal allowance for each language. Every
-    step learns from ``batch`` windows of up to ``window`` bytes, cut at random from them.
+    At most ``max_labelled`` different texts are sampled, with an equal allowance for each language.
+    Every step learns from ``batch`` windows of up to ``window`` bytes, cut from anywhere in them.
     """
 
     widths: Sequence[int] = (2, 3, 5)
@@ -81,26 +82,25 @@ class LanguageModel:
 def train_languages(
     docs: DataFrame, settings: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
-    """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter."""
+    """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter.
+
+    Every such language is in the model. The executors cut as many windows as the steps will use,
+    an equal number from the whole of each sampled text, so a long text costs the driver no more
+    than a short one. Copies of a text count once for each language that they are labelled with.
+    Other columns play no part, and an empty table gives a model that knows no language.
+    """
     require_columns(docs, ["text", "lang"], "the labelled documents")
-    labelled = docs.select("text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-    )
-    sizes = measure(labelled.groupBy("lang").count())
-    length = _EXCERPT_WINDOWS * settings.window
-    start = uniform(settings.seed + 1, "text") * F.greatest(F.length("text") - length, F.lit(0))
+    content = F.xxhash64(F.lit(settings.seed), "text")
+    labelled = docs.select("text", F.col("lang").cast("string"), content.alias("content"))
+    picks = _pick_texts(labelled.dropna().where(F.col("text").rlike(_LETTER)), settings)
+    per_text = -(-settings.steps * settings.batch // max(picks.max_rows, 1))
+    cut = partial(_cut_windows, per_text=max(per_text, 1), window=settings.window)
     sample = (
-        sizes.join_to(labelled, ["lang"], "inner", spread_by=["text"])
-        .select(
-            "lang",
-            F.substring("text", start.cast("int") + 1, length).alias("text"),
-            (uniform(settings.seed, "text") * F.col("count")).alias("turn"),
-        )
-        .where(F.col("turn") < settings.max_labelled / max(sizes.max_rows, 1))
+        picks.join_to(labelled, ["lang", "content"], "left_semi")
+        .mapInArrow(cut, "lang string, draw long, text string")
         .distinct()
-        .orderBy("turn", "lang", "text")
-        .limit(settings.max_labelled)
         .toArrow()
+        .sort_by([("draw", "ascending"), ("lang", "ascending")])
     )
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     rng = np.random.default_rng(settings.seed)
@@ -108,8 +108,8 @@ def train_languages(
         settings.widths, settings.filters, settings.dimensions, len(languages), rng
     )
     if len(languages) > 1:
-        excerpts = Texts.of(pc.utf8_lower(sample["text"].combine_chunks()))
-        network.train(_lessons(excerpts, classes, settings, rng), settings.steps)
+        windows = Texts.of(pc.utf8_lower(sample["text"].combine_chunks()))
+        network.train(_lessons(windows, classes, settings, rng), settings.steps)
     return LanguageModel(network, languages.tolist(), settings.window)
 
 
@@ -119,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     All windows of a text are read, however long it is, and no other column is. A text that is null
     or has no letter is ``und`` with score 0, and so is every text for a model that was trained on
     nothing. A tie goes to the least language. Equal texts get the same result, and an empty table
-    gives no rows.
+    gives no rows. Columns with the added names are replaced, and all others pass through.
     """
     require_columns(docs, ["text"], "the documents")
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
@@ -139,6 +139,45 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _pick_texts(labelled: DataFrame, settings: LanguageTraining) -> Lookup:
+    """The ``lang`` and ``content`` of each language's allowance of texts, or of all it has."""
+    texts = stage(labelled.select("lang", "content").distinct())
+    draw = uniform(0, "content")
+    sizes = measure(texts.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")))
+    allowance = settings.max_labelled // max(sizes.max_rows, 1)
+    if not allowance:
+        raise InvalidInput(f"the sample has no room for {sizes.max_rows} languages")
+    # Texts without a real chance go first, so that no task ranks all those of a common language.
+    chance = F.greatest((allowance + 10 * allowance**0.5 + 10) / F.col("n"), "least")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return measure(
+        sizes.join_to(texts, ["lang"], "inner", spread_by=["content"])
+        .where(draw <= chance)
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= allowance)
+        .select("lang", "content")
+    )
+
+
+def _cut_windows(
+    batches: Iterator[pa.RecordBatch], per_text: int, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Runs of ``window`` characters, at places drawn from each text's hash. Copies give none."""
+    seen = set()
+    for batch in batches:
+        windows = []
+        keys = zip(batch["lang"].to_pylist(), batch["content"].to_pylist())
+        for (lang, content), whole in zip(keys, batch["text"]):
+            if (lang, content) not in seen:
+                seen.add((lang, content))
+                text = whole.as_py()
+                for draw in scramble(content + np.arange(per_text)).tolist():
+                    at = draw % max(len(text) - window + 1, 1)
+                    windows.append({"lang": lang, "draw": draw, "text": text[at : at + window]})
+        if windows:
+            yield pa.RecordBatch.from_pylist(windows)
+
+
 def _cut(texts: Texts, starts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
     """Spans of the texts as rows of ``window`` bytes, filled up with zeros."""
     offsets = np.arange(window)

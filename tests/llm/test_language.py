@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.llm.byte_network import ByteNetwork
 from tallyfold.llm.jobs import document_languages
-from tallyfold.llm.language import LanguageTraining, identify_languages, train_languages
+from tallyfold.llm.language import (
+    LanguageModel,
+    LanguageTraining,
+    identify_languages,
+    train_languages,
+)
 from tests.llm.support import DOCS, prose, table
 
 # The alphabets of three made-up languages.
@@ -42,6 +51,48 @@ def test_gradients_agree_with_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_a_text_s_shares_equal_plain_loops_over_its_windows_and_filters():
+    network = ByteNetwork.untrained((1, 3), 4, 2, 3, np.random.default_rng(1))
+
+    def chances(window: bytes) -> np.ndarray:
+        padded, pooled = list(window.ljust(8, b"\0")), []
+        for bank, width in zip(network.filters, (1, 3)):
+            grams = [network.embedding[padded[at : at + width]].ravel() for at in range(9 - width)]
+            pooled += [max(0, *(gram @ weights for gram in grams)) for weights in bank.T]
+        odds = np.exp(np.array(pooled) @ network.output)
+        return odds / odds.sum()
+
+    texts = ["", "abcdefg", "abcdefgh", "Élan 文字 " * 70]
+    found = LanguageModel(network, "xyz", 8).shares(pa.array(texts))
+    for text, shares in zip(texts, found):
+        data = f"{text.lower()}\n".encode()
+        windows = [data[at : at + 8] for at in range(0, max(len(data) - 2, 1), 6)]
+        expected = np.average([*map(chances, windows)], axis=0, weights=[*map(len, windows)])
+        assert shares == pytest.approx(expected, abs=1e-5)
+
+
+def test_training_windows_come_from_all_over_a_long_text(frame, monkeypatch):
+    shown = []
+
+    def recording(self, batches, steps):
+        shown.extend(bytes(window) for _ in range(steps) for window in next(batches)[0])
+
+    monkeypatch.setattr(ByteNetwork, "train", recording)
+    text = "".join(letter * 5000 for letter in ALPHABETS["aa"])
+    train_languages(frame(DOCS, (1, text, "aa"), (2, "z", "bb")), QUICK)
+    assert set(b"".join(shown)) >= set(ALPHABETS["aa"].encode())
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_a_language_made_of_copies_is_learnt(spark, frame, seed):
+    texts = F.lit([prose(n, 20, ALPHABETS["cc"]) for n in range(5)])
+    copies = spark.range(200_000).select(texts[F.expr("int(id % 5)")].alias("text"), F.lit("cc"))
+    others = frame("text string, lang string", *[(prose(n, 20), "aa") for n in range(200)])
+    model = train_languages(others.union(copies), replace(QUICK, seed=seed))
+    assert model.languages == ["aa", "cc"]
+    assert model.shares(pa.array([prose(9, 9, ALPHABETS["cc"])]))[0, 1] > 0.9
+
+
 def test_the_language_of_most_of_a_text_wins_wherever_it_starts(frame, model):
     texts = [prose(1000, 12, letters) for letters in ALPHABETS.values()]
     texts += [f"{prose(1, 2000)} {prose(2, 6000, ALPHABETS['cc'])}", texts[1].upper(), "12 345 !?"]
