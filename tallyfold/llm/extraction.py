@@ -18,7 +18,8 @@ from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import checkpoint
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_BALLOT = pa.list_(pa.struct(dict.fromkeys(Mark._fields, pa.int64()) | {"is_link": pa.bool_()}))
+_MARK = {name: pa.bool_() if name.startswith("is_") else pa.int64() for name in Mark._fields}
+_BALLOT = pa.list_(pa.struct(_MARK))
 _ARTICLES_PER_FIXED_TEXT = 4
 
 
@@ -34,6 +35,10 @@ def winning_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2)
     ``min_votes`` and ``min_share`` of its host's votes, so a site can have a winner for each of its
     templates. Winners are ranked by how often they beat the others where they stood.
 
+    The same vote is held on loose paths, which leave out ids and all classes but the first. They
+    decide where those names vary from page to page: one that mostly wins where it stands ranks
+    after the strict paths that do, and before all others.
+
     The host's ``fixtures`` are the paths of insets that are as common, and are no part of any one
     article: their text is mostly a link, or is the same in many different articles.
     """
@@ -49,7 +54,7 @@ def winning_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2)
         pages.select(host_of("url").alias("host"), "html")
         .where("host IS NOT NULL")
         .select("host", F.inline(ballot("html")))
-        .groupBy("host", "path")
+        .groupBy("host", "path", "is_loose")
         .agg(
             F.count_if(F.col("place") == 0).alias("votes"),
             F.count("place").alias("ballots"),
@@ -59,13 +64,13 @@ def winning_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2)
             F.count_distinct("article").alias("articles"),
         )
     )
-    totals = measure(tally.groupBy("host").agg(F.sum("votes").alias("total")))
+    totals = measure(tally.where("NOT is_loose").groupBy("host").agg(F.sum("votes").alias("total")))
     enough = F.greatest(F.lit(min_votes), min_share * F.col("total"))
     wins = F.col("votes") >= enough
     is_fixture = (F.col("insets") >= enough) & F.expr(
         f"2 * links > insets OR articles >= {_ARTICLES_PER_FIXED_TEXT} * texts"
     )
-    success = F.struct(F.col("votes") / (F.col("ballots") + 1), "path")
+    success = F.expr("struct(2 * votes > ballots, NOT is_loose, votes / (ballots + 1), path)")
     return (
         totals.join_to(tally, ["host"], "inner", spread_by=["path"])
         .where(wins | is_fixture)

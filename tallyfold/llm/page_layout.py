@@ -1,30 +1,21 @@
-"""Telling a page's article from its furniture, and naming containers alike across pages."""
+"""Telling a page's article from its furniture."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from hashlib import blake2b
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from zlib import crc32
 
+from tallyfold.llm.page_names import ARTICLE_WORDS, HEADINGS, Names, extend, path_names
 from tallyfold.llm.page_tree import Block, Container, Page, read_page
 
-# Tags, ARIA roles, and words in a class or id that mark what surrounds an article.
+# Tags and ARIA roles that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_ADVERT_WORDS = frozenset(
-    "ad ads adslot advert advertisement advertising adverts promo sponsor sponsored".split()
-)
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies
-    copyright disclaimer discussion foot footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup recommended related replies reply respond
-    share sharing side sidebar signup social subscribe toolbar topbar widget""".split()
-)
 
 # Furniture after which the frame around a whole page is often named, as in "sidebar-right".
 _FRAME_WORDS = frozenset("aside footer header menu nav navbar navigation side sidebar".split())
@@ -39,35 +30,26 @@ _CAPTION = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 
-# Words in a class or id that mark an article, and those that make a class a mere remark on it,
-# before its last word or as that.
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_REMARKS = frozenset("category has no tag with without".split())
-_STATES = frozenset("closed disabled enabled open".split())
-
 # Elements that are part of an article's flow, and never the article itself.
 _FLOW = frozenset(
     """address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup
     li ol p pre summary table tbody tfoot thead tr ul""".split()
 )
 
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile("[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
-_SERIAL = re.compile("(?<=[a-z]{4})[-_]?[0-9]+$")
-
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_BALLOT_LENGTH = 8
-
 # With more characters than this under it, a headline is hardly a site's name above its motto.
 _LONGEST_MOTTO = 200
 
+# What is left of the score of a headline and its text, in a container that is named as furniture.
+_NAME_PENALTY = 0.05
+
 
 class Mark(NamedTuple):
     """What a page says about a path.
 
-    A candidate for the article has its ``place``, from 0. An inset, which is a container with a
-    class or id inside the page's own choice, has hashes of its ``text`` and of that ``article``,
-    and says whether it ``is_link``.
+    A candidate for the article has its ``place``, from 0, among the strict paths or among those
+    for which ``is_loose`` holds. An inset, which is a container with a class or id inside the
+    page's own choice, has hashes of its ``text`` and of that ``article``, and says whether it
+    ``is_link``.
     """
 
     path: int
@@ -75,6 +57,7 @@ class Mark(NamedTuple):
     text: int | None = None
     article: int | None = None
     is_link: bool | None = None
+    is_loose: bool = False
 
 
 @dataclass(slots=True)
@@ -103,12 +86,17 @@ class _Content:
         """Text outside links counts in full, but for half if it is spread over several boxes."""
         return self.flow_credit + self.box_credit * (0.9 if self.boxes == 1 else 0.5)
 
-    def add(self, block: Block) -> None:
-        """Add a block of the container's own."""
+    @property
+    def is_story(self) -> bool:
+        """Whether a headline stands right above a body of text."""
+        return self.title_in_flow and self.flow_credit > _LONGEST_MOTTO
+
+    def add(self, block: Block, is_data: bool) -> None:
+        """Add a block of the container's own. A link or two in a cell of data make no menu."""
         self.whole_size += len(block.text)
         self.size += len(block.text)
         self.linked += block.linked
-        self.links += block.links
+        self.links += 0 if is_data and block.links <= 2 else block.links
         self.blocks += 1
         self.checksum += crc32(block.text.encode(errors="replace"))
         self.flow_credit += len(block.text) - 0.9 * block.linked
@@ -120,7 +108,7 @@ class _Content:
         self.links += child.links
         self.blocks += child.blocks
         self.checksum += child.checksum
-        self.heading_size += child.size if tag in _HEADINGS else child.heading_size
+        self.heading_size += child.size if tag in HEADINGS else child.heading_size
         self.title_size += child.size if tag == "h1" else child.title_size
         self.title_claimed |= child.title_claimed
         self.has_promising |= child.has_promising or child.is_promising
@@ -147,40 +135,48 @@ class _Content:
         heads_text = self.title_in_flow or self.boxes <= 1 and not is_root
         if not (self.title_claimed and heads_text):
             return 1
-        return 8 if self.title_in_flow and self.flow_credit > _LONGEST_MOTTO else 3
+        return 8 if self.is_story else 3
 
 
 class Layout:
-    """A page whose containers each have a generalised path and a score as its article."""
+    """A page whose containers each have two generalised paths and a score as its article.
+
+    Markup that declares a container furniture rules it out. Its names only count against it, and
+    the host's other pages can outvote them.
+    """
 
     def __init__(self, html: str | None) -> None:
-        self._page = read_page(html, lambda inline: bool(_name_words(inline) & _ADVERT_WORDS))
+        self._page = read_page(html, lambda inline: Names(inline).is_inline_furniture())
         containers = self._page.containers
-        self._paths = [0] * len(containers)
+        self._names = list(map(Names, containers))
+        self._paths = [(0, 0)] * len(containers)
         self._scores = [0.0] * len(containers)
-        self._furniture = [False] * len(containers)
+        self._declared, self._named = [False] * len(containers), [False] * len(containers)
         self._contents = self._judge_from_the_leaves_up(spare_frames=False)
         if not self._contents[0].has_promising:
             self._contents = self._judge_from_the_leaves_up(spare_frames=True)
+        self._ruled_out, self._doubted = list(self._declared), list(self._named)
         for n, container in enumerate(containers):
-            self._furniture[n] |= self._furniture[container.parent]
-            if self._furniture[n]:
+            self._paths[n] = extend(self._paths[container.parent], container)
+            self._ruled_out[n] |= self._ruled_out[container.parent]
+            self._doubted[n] |= self._doubted[container.parent]
+            if self._ruled_out[n]:
                 self._scores[n] = 0
-            else:
-                self._paths[n] = _extend(self._paths[container.parent], container)
+            elif self._doubted[n]:
+                self._scores[n] *= _NAME_PENALTY * self._contents[n].is_story
 
     def ballot(self) -> list[Mark]:
-        """The paths of the best few containers with text, and of the insets in the very best."""
-        ranked = [n for n in self._best_first() if self._scores[n]]
-        candidates = [*dict.fromkeys(self._paths[n] for n in ranked)][:_BALLOT_LENGTH]
-        marks = [Mark(path, place) for place, path in enumerate(candidates)]
+        """The paths of all containers that score, and of the insets in the very best."""
+        ranked, marks = [n for n in self._best_first() if self._scores[n]], []
+        for is_loose in (False, True):
+            candidates = dict.fromkeys(self._paths[n][is_loose] for n in ranked)
+            marks += [Mark(path, place, is_loose=is_loose) for place, path in enumerate(candidates)]
         for n in self._within(ranked[:1])[1:] if ranked else ():
             container, content = self._page.containers[n], self._contents[n]
-            if content.size and _names(container) and container.tag not in _HEADINGS:
-                article, is_link = self._contents[ranked[0]], 2 * content.linked > content.size
-                marks.append(
-                    Mark(self._paths[n], None, content.checksum, article.checksum, is_link)
-                )
+            if content.size and path_names(container) and container.tag not in HEADINGS:
+                article = self._contents[ranked[0]].checksum
+                is_link = content.links > 0 and 2 * content.linked > content.size
+                marks.append(Mark(self._paths[n][0], None, content.checksum, article, is_link))
         return marks
 
     def extract(self, winners: Sequence[int] = (), fixtures: Collection[int] = ()) -> str:
@@ -189,133 +185,136 @@ class Layout:
         An article that goes on in further containers like it is put together again. Containers on
         the paths of ``fixtures`` are left out like the furniture.
         """
-        present = set(self._paths)
-        chosen = next((path for path in winners if path in present), None)
-        best = next(n for n in self._best_first() if chosen in (None, self._paths[n]))
-        kept = set(self._within(self._parts(best), fixtures))
+        ranked = self._best_first()
+        elected = (n for path in winners for n in ranked if self._stands_on(n, path))
+        kept = set(self._within(self._parts(next(elected, ranked[0])), fixtures))
         return "\n".join(block.text for block in self._page.blocks if block.owner in kept)
 
     def _best_first(self) -> list[int]:
-        return sorted(range(len(self._scores)), key=lambda n: -self._scores[n])
+        return sorted(range(len(self._scores)), key=lambda n: (-self._scores[n], self._doubted[n]))
+
+    def _stands_on(self, n: int, path: int) -> bool:
+        """A loose path fits many containers, so it counts only for one that could be an article."""
+        (strict, loose), has_class = self._paths[n], "class" in self._page.containers[n].attributes
+        is_likely = self._contents[n].is_promising or has_class and self._scores[n] > 0
+        return not self._ruled_out[n] and (path == strict or path == loose and is_likely)
 
     def _parts(self, best: int) -> list[int]:
         """``best``, among its siblings on the same path if that names the body of an article."""
         containers = self._page.containers
-        if not _name_words(containers[best]) & {"body", "text"}:
+        if not self._names[best].words & {"body", "content", "text"}:
             return [best]
-        place = (containers[best].parent, self._paths[best])
-        return [n for n, other in enumerate(containers) if (other.parent, self._paths[n]) == place]
+        return [
+            n
+            for n, other in enumerate(containers)
+            if (other.parent, self._paths[n]) == (containers[best].parent, self._paths[best])
+            and (n == best or not self._is_furniture(n))
+        ]
 
     def _within(self, tops: Sequence[int], fixtures: Collection[int] = ()) -> list[int]:
         """Some containers, then those inside them that are neither furniture nor ``fixtures``."""
         found = dict.fromkeys(tops)
         for n in range(tops[0] + 1, len(self._paths)):
-            unwanted = self._furniture[n] or self._paths[n] in fixtures
+            unwanted = self._is_furniture(n) or self._paths[n][0] in fixtures
             if self._page.containers[n].parent in found and not unwanted:
                 found[n] = None
         return list(found)
 
-    def _judge_from_the_leaves_up(self, spare_frames: bool) -> list[_Content]:
-        """Score every container, mark the furniture, and return what each one holds."""
+    def _is_furniture(self, n: int) -> bool:
+        return self._declared[n] or self._named[n]
+
+    def _own_contents(self) -> list[_Content]:
+        """Each container's own blocks. The cells of a table inside an article hold data."""
         containers = self._page.containers
-        contents, captioned = [_Content() for _ in containers], _captioned(self._page)
+        contents, inside = [_Content() for _ in containers], [False] * len(containers)
+        for n, container in enumerate(containers):
+            inside[n] = inside[container.parent] or _promise(container, self._names[n].words) > 1
         for block in self._page.blocks:
-            contents[block.owner].add(block)
-        page_size = sum(content.size for content in contents)
+            is_cell = containers[block.owner].tag in ("td", "th")
+            contents[block.owner].add(block, is_data=is_cell and inside[block.owner])
+        return contents
+
+    def _judge_from_the_leaves_up(self, spare_frames: bool) -> list[_Content]:
+        """Score every container, mark the furniture, and return what each one holds."""
+        containers, contents = self._page.containers, self._own_contents()
+        openings, page_size = _openings(self._page), sum(content.size for content in contents)
         for n in reversed(range(len(containers))):
-            container, content = containers[n], contents[n]
-            words = _name_words(container)
-            promise = _promise(container, words) * content.claim_title(is_root=not n)
+            container, content, names = containers[n], contents[n], self._names[n]
+            if _is_entry(container, content):
+                container = replace(container, tag="section")
+            promise = _promise(container, names.words) * content.claim_title(is_root=not n)
             self._scores[n] = content.credit * promise
             content.is_promising = promise > 1 and content.size > 0
-            if n:
-                spared = spare_frames and _is_frame(container, words, content, page_size)
-                self._furniture[n] = not spared and (
-                    _is_furniture(container, words, content, page_size)
-                    or (n in captioned and not (content.is_promising or content.title_size))
-                )
-                contents[container.parent].whole_size += content.whole_size
-                if not self._furniture[n]:
-                    contents[container.parent].take_in(content, container.tag)
+            if not n:
+                break
+            opening = openings.get(n, "")
+            words = names.furniture_words(opening, content.title_size > 0)
+            excused = _excused(container, names.words, content, page_size)
+            spared = spare_frames and _is_frame(container, words, content, page_size)
+            judged = not spared and not content.has_main
+            self._named[n] = judged and bool(words - excused)
+            self._declared[n] = judged and _is_declared(container, content, opening, excused)
+            contents[container.parent].whole_size += content.whole_size
+            if not self._is_furniture(n):
+                contents[container.parent].take_in(content, container.tag)
         return contents
 
 
-def _captioned(page: Page) -> set[int]:
-    """The boxes whose first block is a caption such as "3 comments"."""
-    found, begun = set(), {0}
+def _openings(page: Page) -> dict[int, str]:
+    """For each box that opens with a heading or with text of its own, that block."""
+    found, begun = {}, {0}
     for block in page.blocks:
         n, owner = block.owner, page.containers[block.owner]
-        box = owner.parent if owner.tag in _HEADINGS else n
-        if box not in begun and owner.tag not in ("td", "th") and _CAPTION.fullmatch(block.text):
-            found.add(box)
+        box = owner.parent if owner.tag in HEADINGS else n
+        if box not in begun and owner.tag not in ("td", "th"):
+            found[box] = block.text
         while n not in begun:
             begun.add(n)
             n = page.containers[n].parent
-    return {box for box in found if page.containers[box].tag not in _FLOW}
+    return {box: text for box, text in found.items() if page.containers[box].tag not in _FLOW}
+
+
+def _is_entry(container: Container, content: _Content) -> bool:
+    """Whether an article within an article is a part of it, with a heading as in a live report."""
+    is_nested = container.tag == "article" and container.in_article
+    return is_nested and content.heading_size > 0 and not content.title_size
 
 
 def _is_frame(container: Container, words: set[str], content: _Content, page_size: int) -> bool:
     """Whether a form, or a box named after furniture, holds most of the page and its article."""
-    signs = words & _FURNITURE_WORDS - _FRAME_WORDS | {container.tag} & _FURNITURE_TAGS - {"form"}
+    signs = words - _FRAME_WORDS | {container.tag} & _FURNITURE_TAGS - {"form"}
     is_marked = bool(signs) or container.attributes.get("role") in _FURNITURE_ROLES
     return not is_marked and content.has_promising and 2 * content.whole_size > page_size
 
 
-def _is_furniture(container: Container, words: set[str], content: _Content, page_size: int) -> bool:
-    """Whether the markup, or a text made of links, sets a container apart from any article."""
-    if content.has_main:
-        return False
-    # HTML defines an article within an article as a comment on it.
-    if container.tag == "article" and container.in_article and not content.title_size:
-        return True
-    signs = words & _FURNITURE_WORDS | {container.tag} & _FURNITURE_TAGS
-    # An article has a header of its own, and some sites put the whole page in a form.
+def _excused(container: Container, words: set[str], content: _Content, page_size: int) -> set[str]:
+    """An article has a header of its own, and some sites put the whole page in a form."""
+    excused = set()
     is_inside = container.in_article or container.in_main or words & {"article", "entry", "post"}
     heads_text = content.title_size or container.in_article and content.heading_size == content.size
-    if is_inside and heads_text or container.tag in _HEADINGS and "site" not in words:
-        signs.discard("header")
+    if is_inside and heads_text or container.tag in HEADINGS and "site" not in words:
+        excused.add("header")
     if content.whole_size > 0.9 * page_size and content.whole_size > content.size:
-        signs.discard("form")
+        excused.add("form")
+    return excused
+
+
+def _is_declared(container: Container, content: _Content, opening: str, excused: set[str]) -> bool:
+    """Whether its tag, role or caption, or a text made of links, makes a container furniture."""
+    # HTML defines an article within an article as a comment on it.
+    is_comment = container.tag == "article" and container.in_article and not content.title_size
+    is_captioned = _CAPTION.fullmatch(opening) and not (content.is_promising or content.title_size)
     is_menu = content.links >= 3 and content.linked > 0.7 * content.size and container.tag != "p"
-    return bool(signs) or is_menu or container.attributes.get("role") in _FURNITURE_ROLES
+    by_tag = container.tag in _FURNITURE_TAGS and container.tag not in excused
+    by_role = container.attributes.get("role") in _FURNITURE_ROLES
+    return any((is_comment, is_captioned, is_menu, by_tag, by_role))
 
 
 def _promise(container: Container, words: set[str]) -> float:
     """How much the markup speaks for a container being the article."""
-    if container.tag in _FLOW:
+    if container.tag in _FLOW or container.tag == "section" and container.in_article:
         return 0
     if container.tag == "article" or container.attributes.get("itemprop") == "articleBody":
         return 4
     is_main = container.tag == "main" or container.attributes.get("role") == "main"
-    return 1.5 if is_main or words & _ARTICLE_WORDS else 1
-
-
-def _name_words(container: Container) -> set[str]:
-    """The words that name a container, but for generated names and remarks like ``has-menu``.
-
-    The id of a heading only repeats its text.
-    """
-    found: set[str] = set()
-    for key in ("class",) if container.tag in _HEADINGS else ("class", "id", "itemprop"):
-        for name in container.attributes.get(key, "").split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            is_remark = _REMARKS.intersection(words[:-1]) or _STATES.intersection(words[-1:])
-            if not is_remark and not _GENERATED_NAME.fullmatch(name):
-                found.update(words)
-    return found
-
-
-def _names(container: Container) -> list[str]:
-    """The classes, or else the id, without what changes from page to page.
-
-    That is the number after a word, as in ``post-17``, and remarks such as ``tag-travel``.
-    """
-    attributes = container.attributes
-    names = (attributes.get("class") or attributes.get("id", "")).lower().split()
-    return sorted({_SERIAL.sub("", name) for name in names if name.split("-")[0] not in _REMARKS})
-
-
-def _extend(path: int, container: Container) -> int:
-    """The hash of a path, one step of tag and names further down."""
-    step = ".".join([f"{path}/{container.tag}", *_names(container)])
-    return int.from_bytes(blake2b(step.encode(), digest_size=8).digest(), signed=True)
+    return 1.5 if is_main or words & ARTICLE_WORDS else 1

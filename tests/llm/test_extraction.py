@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfold.llm.extraction import extract_main_text, host_of
+from tallyfold.llm.extraction import extract_main_text, host_of, winning_paths
 from tallyfold.llm.jobs import main_texts
 from tallyfold.llm.page_layout import Layout
 from tests.llm.support import CLASHING, LONG_TEXT, prose, table
@@ -81,6 +83,72 @@ def test_one_story_comes_out_of_many_layouts(page):
     assert alone(page) == f"Title\n{OPENING}\n{ENDING}"
 
 
+def cases(n: int) -> list[tuple[str, list[str]]]:
+    """Articles with words of furniture in their names, or parts that resemble furniture."""
+    a, b = prose(n, 40), prose(-n, 30)
+    slugs = ["chocolate-chip-cookies", "side-dishes", "christmas-menu", "cookies"]
+    titled = [f"<article class=post id={slug}>" for slug in slugs] + ["<div class='post menu'>"]
+    untitled = ["<article class='post topic-social-media'>", "<div class='content tone-comment'>"]
+    sections = [f"<section id={x}>" for x in ("side-effects", "social-history", "related-work")]
+    cells = "".join(f"<td><a href=/{cell}>{cell}</a>" for cell in f"xy{n}")
+    entries = f"<article><h2>One</h2><p>{a}</article><article class=post><h2>Two</h2>{n}</article>"
+    box = "<div class=entry-content><p>{}<p>end</div>".format
+    inline = "<a class=share href=/>Share</a> <span class=cookie-notice>We use cookies</span>"
+    return [
+        *[(f"{tag}<h1>T</h1><p>{a}<p>{b}", ["T", a, b]) for tag in [*titled, "<div class=social>"]],
+        *[(f"{tag}<p>{a}<p>{b}", [a, b]) for tag in untitled],
+        *[(f"<article><p>{b}</p>{tag}<p>{a}", [b, a]) for tag in sections],
+        (f"<article><p>{a}<div id=a-menu><h2>A menu</h2>{b}", [a, "A menu", b]),
+        (f"<article><p>{a}<table class=data><tr>{cells}</table>", [a, *f"xy{n}"]),
+        (f"<article>{entries}", ["One", a, "Two", str(n)]),
+        (f"{box(a)}<div class=ad>x</div>{box(b)}", [a, "end", b, "end"]),
+        (f"<article><p>{a} {inline}<p><span class=comment>{b}</span>", [a, b]),
+        (f"<article>{a}<div id=disqus-comments>{b}</div><div class=comment-by-bo>{b}", [a]),
+    ]
+
+
+@pytest.mark.parametrize(("page", "blocks"), cases(1), ids=range(len(cases(1))))
+def test_a_subject_is_not_taken_for_furniture(page, blocks):
+    assert alone(f"<nav>{MENU}</nav>{page}") == "\n".join(blocks)
+
+
+def test_nor_is_it_among_the_pages_of_its_host(frame):
+    hosted = [(f"{host}.example", *case) for n in range(1, 7) for host, case in enumerate(cases(n))]
+    found = extract_main_text(frame(PAGES, *[(n, *row[:2]) for n, row in enumerate(hosted)]))
+    expected = [(n, "\n".join(row[2])) for n, row in enumerate(hosted)]
+    assert rows_of(found, "page_id", "text") == bag(*expected)
+
+
+def test_the_host_outvotes_names_that_vary_from_page_to_page(frame):
+    def page(n: int, subject: str, words: int) -> tuple:
+        article = f"<div class='post {subject}'><p>{prose(n, words)}<p>end</div>"
+        return n, "a.example", f"<div id={subject}x>{article}</div><div><p>{prose(0, 30)}<p>x</div>"
+
+    rows = [page(n, prose(n, 1), 90) for n in range(1, 9)]
+    rows += [page(9, "cookies", 90), page(10, "brief", 3)]
+    assert all(alone(row[2]).startswith(prose(0, 30)) for row in rows[-2:])
+    assert rows_of(extract_main_text(frame(PAGES, *rows)), "text") == bag(
+        *[[f"{prose(n, 90 if n < 10 else 3)}\nend"] for n in range(1, 11)]
+    )
+
+
+def test_the_winners_are_those_of_a_plain_count_of_whole_ballots(frame):
+    rng, votes, stood = random.Random(4), Counter(), Counter()
+    pages, boxes = [], [f"k{n}" for n in range(14)]
+    for _ in range(60):
+        best, *others = dict.fromkeys([rng.choice(boxes[:5]), *rng.sample(boxes, 12)])
+        votes.update([best])
+        stood.update([best, *others])
+        sizes = [*((box, 2) for box in others), (best, 400)]
+        pages.append("".join(f"<div class={box}><p>{prose(0, n)}<p>x</div>" for box, n in sizes))
+    paths = {box: Layout(f"<div class={box}><p>a<p>b").ballot()[0].path for box in boxes}
+    expected = sorted((n / (stood[box] + 1), paths[box]) for box, n in votes.items() if n >= 12)
+    (won,) = winning_paths(frame(PAGES, *[(0, "a.example", page) for page in pages]), 0.2).collect()
+    assert 1 < len(expected) < 5 and len(won.paths) == 2 * len(expected)
+    assert won.paths[: len(expected)] == [path for _, path in reversed(expected)]
+    assert sum(not mark.is_loose for mark in Layout(pages[0]).ballot()) > 12
+
+
 def test_headings_and_cells_stay_whatever_they_are_called():
     page = (
         "<article><h2>Comments</h2><h2 id=social-history>a</h2><h2 class=section-header>b</h2>"
