@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ import pyarrow.compute as pc
 # The arrays made from a chunk take some tens of times its size.
 CHUNK_BYTES = 1 << 19
 
-# Which bytes belong to a word: all but ASCII white space, or only letters, digits and non-ASCII.
+# Which bytes may belong to a word: all but ASCII white space, or letters, digits and non-ASCII.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-ALPHANUMERIC = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
+_ALPHANUMERIC = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -101,9 +102,22 @@ class Texts:
 
     def words(self, in_word: np.ndarray) -> Words:
         """The longest runs of the bytes that ``in_word`` marks."""
-        edges = np.flatnonzero(np.diff(in_word.take(self.data), prepend=False))
-        start, end = edges[0::2].copy(), edges[1::2].copy()
-        return Words(start, end, np.diff(np.searchsorted(start, self.bounds)))
+        return self._runs(in_word.take(self.data))
+
+    def unicode_words(self) -> Words:
+        """The longest runs of letters, marks and numbers, in any script.
+
+        Each different character beyond ASCII is looked up once.
+        """
+        marked, leads = _ALPHANUMERIC.take(self.data), np.flatnonzero(self.data >= 0xC0)
+        sizes = 2 + (self.data[leads] >= 0xE0) + (self.data[leads] >= 0xF0)
+        spelt = self.data.take(leads[:, None] + np.arange(4), mode="clip").view("<u4").ravel()
+        numbers, characters = pd.factorize(spelt & _LOW_BYTES.take(sizes))
+        decoded = (n.to_bytes(4, "little").decode(errors="replace") for n in characters.tolist())
+        parting = np.array([unicodedata.category(x[0])[0] not in "LMN" for x in decoded], bool)
+        leads, sizes = leads[parting[numbers]], sizes[parting[numbers]]
+        marked.put(np.repeat(leads, sizes) + ranks_within(sizes), False, mode="clip")
+        return self._runs(marked)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all the bytes of each span, read eight at a time."""
@@ -119,3 +133,8 @@ class Texts:
         span, number = np.repeat(long, more), ranks_within(more) + 1
         np.add.at(sums, span, scramble(piece(start[span] + 8 * number, end[span]) + number))
         return scramble(sums)
+
+    def _runs(self, marked: np.ndarray) -> Words:
+        edges = np.flatnonzero(np.diff(marked, prepend=False))
+        start, end = edges[0::2].copy(), edges[1::2].copy()
+        return Words(start, end, np.diff(np.searchsorted(start, self.bounds)))

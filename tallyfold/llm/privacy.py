@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import require_columns
 from tallyfold.llm import batches
-from tallyfold.llm.batches import ALPHANUMERIC, Texts, chunks
+from tallyfold.llm.batches import Texts, chunks
 from tallyfold.llm.columns import attach, row_key
+from tallyfold.llm.disclosure import Threshold, revealing_terms
 from tallyfold.llm.identifiers import HINT, KINDS, find_identifiers
 from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import stage
@@ -60,12 +61,12 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Positions are code points, the end excluded. Spans are listed in the order of
     :data:`SPAN_KINDS` and then by position; those of different kinds of entity may overlap. A
     revealing word is marked wherever it stands in the documents that hold the entity it reveals, so
-    a document without an entity has no spans.
+    a document without an entity has no spans. Words are runs of letters, marks and numbers.
 
     Null and empty texts have none either, and long ones are read whole. A term exactly at the
     threshold is a risk. Repeated rows count in the probabilities but are one text for
     ``min_texts``, and rows with null or repeated ids each get the spans of their own text. An empty
-    table gives no rows.
+    table gives no rows. A column called ``spans`` is replaced, and all others pass through.
     """
     return _with_spans(docs, policy, keep_texts_in_place=False)
 
@@ -115,17 +116,19 @@ def _with_spans(docs: DataFrame, policy: Policy, *, keep_texts_in_place: bool) -
         .where(F.size("found") > 0)
         .select(
             "key",
+            "key.content",
             "text",
             F.transform("found", lambda one: one.dropFields("value")).alias("mentions"),
             F.transform("found", lambda one: F.xxhash64(one.kind, one.value)).alias("entities"),
         )
     )
-    risks = _risks(docs, holders, policy).groupBy("key").agg(F.collect_set("term").alias("risks"))
+    by_text = _risks(docs, holders, policy).groupBy("content")
+    risks = by_text.agg(F.collect_set("term").alias("risks"))
     spans = F.concat("mentions", words_in("text", "mentions", "risks"))
     ordered = F.sort_array(F.transform("spans", placed)).getField("span")
     listed = (
         measure(risks)
-        .join_to(holders, ["key"], "left")
+        .join_to(holders, ["content"], "left", spread_by=["key"])
         .select("key", spans.alias("spans"))
         .select("key", ordered.alias("spans"))
         .dropDuplicates(["key"])
@@ -138,69 +141,32 @@ def _with_spans(docs: DataFrame, policy: Policy, *, keep_texts_in_place: bool) -
 
 
 def _risks(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """The ``key`` of each holder with each ``term`` that discloses too much of an entity in it."""
-    total = docs.count()
-
-    def information(count: str) -> Column:
-        return -F.log2(F.col(count) / total)
+    """The ``content`` of each holder with each ``term`` that tells too much of an entity in it."""
 
     @F.arrow_udf("array<long>")
     def terms_in(texts: pa.Array) -> pa.Array:
         letters = policy.stem_letters
         return pa.concat_arrays([_distinct_terms(texts[some], letters) for some in chunks(texts)])
 
-    mutual = information("with_entity") + information("with_term") - information("with_both")
-    limit = policy.max_disclosure * information("with_entity")
-    holdings = measure(_holdings(holders))
-    lowest_limit = holdings.rows.agg(F.min(limit)).first()[0] or 0.0
-    # No term discloses more than its own information, so common ones need not be paired at all.
-    at_most = information("with_term") + 1e-6
-    terms = (
+    frequencies = (
         docs.select("text")
         .mapInArrow(partial(_count_terms, letters=policy.stem_letters), "term long, texts long")
         .groupBy("term")
         .agg(F.sum("texts").alias("with_term"))
-        .where(at_most >= lowest_limit)
-    )
-    held = holders.select("key", F.explode_outer(terms_in("text")).alias("term"))
-    rare = measure(terms, store=stage).join_to(held, ["term"], "inner", spread_by=["key"])
-    pairs = stage(holdings.join_to(rare, ["key"], "inner").where(at_most >= limit))
-    risky = (
-        pairs.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("key.content").alias("texts"))
-        .where((F.col("texts") >= policy.min_texts) & (mutual > 1e-9) & (mutual >= limit - 1e-9))
-        .select("entity", "term")
-    )
-    found = measure(risky).join_to(pairs, ["entity", "term"], "left_semi", spread_by=["key"])
-    return found.select("key", "term")
-
-
-def _holdings(holders: DataFrame) -> DataFrame:
-    """Each ``key`` with each ``entity`` in its text, and the number of rows ``with_entity``.
-
-    Entities that are in the very same documents have the same risks, so one stands for them all.
-    Otherwise a long list of addresses would pair each of them with each of its words.
-    """
-    held = stage(
-        holders.select("key", F.explode(F.array_distinct("entities")).alias("entity"))
-        .groupBy("key", "entity")
-        .count()
     )
-    entities = (
-        held.groupBy("entity")
-        .agg(F.sum("count").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("documents"))
-        .groupBy("documents", "with_entity")
-        .agg(F.min("entity").alias("entity"))
-        .drop("documents")
+    return revealing_terms(
+        holders.select("content", F.explode(F.array_distinct("entities")).alias("entity")),
+        holders.select("content", F.explode_outer(terms_in("text")).alias("term")),
+        frequencies,
+        Threshold(docs.count(), policy.max_disclosure, policy.min_texts),
     )
-    return measure(entities).join_to(held.drop("count"), ["entity"], "inner", spread_by=["key"])
 
 
 def _terms(texts: pa.Array, letters: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The number of words in each text, and each word's start, end, hash and hash of its stem."""
     # Arrow maps case one character at a time, so positions in code points stay the same.
     packed = Texts.of(pc.utf8_lower(texts))
-    words = packed.words(ALPHANUMERIC)
+    words = packed.unicode_words()
     opens_character = packed.data & 0xC0 != 0x80
     character = np.cumsum(opens_character, dtype=np.int32) - 1
     start, end = character[words.start], character[words.end]

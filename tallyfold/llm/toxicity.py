@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm import batches
-from tallyfold.llm.batches import ALPHANUMERIC, Texts, chunks
+from tallyfold.llm.batches import Texts, chunks
 from tallyfold.llm.columns import uniform
 from tallyfold.llm.learning import Adam, bounded_sample, sigmoid
 from tallyfold.runtime.lookups import measure
@@ -44,7 +44,7 @@ _LISTS_PER_BLOCK = 10_000
 class PositiveUnlabelled:
     """Settings for training.
 
-    At most ``max_positives`` confirmed documents are sampled. Their words and stems are counted in
+    At most ``max_positives`` different toxic texts are drawn. Their words and stems are counted in
     the whole corpus, and all that clearly lean towards them are kept. The risk is summed over all
     documents: in this process if their different lists of cues have at most ``local_entries`` in
     all, which saves a Spark job for each step, and otherwise on the executors. ``sparsity`` is the
@@ -87,12 +87,13 @@ def train_toxicity(
     require_columns(confirmed, ["doc_id"], "the confirmed documents")
     if not 0 < prior < 1:
         raise InvalidInput("the share of toxic documents must lie between 0 and 1")
-    ids = confirmed.select("doc_id").dropna().distinct()
-    ids = bounded_sample(ids, uniform(settings.seed, "doc_id"), settings.max_positives)
-    corpus = docs.select("doc_id", "text")
-    positives = stage(corpus.join(F.broadcast(ids), "doc_id", "left_semi").dropDuplicates(["text"]))
-    known = F.broadcast(positives.select(F.xxhash64("text").alias("content")))
-    others = corpus.join(known, F.xxhash64("text") == F.col("content"), "left_anti")
+    ids = measure(confirmed.select("doc_id").dropna().distinct())
+    corpus = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    texts = ids.join_to(corpus.drop("text"), ["doc_id"], "inner", spread_by=["content"])
+    texts = stage(texts.select("content").distinct())
+    drawn = bounded_sample(texts, uniform(settings.seed, "content"), settings.max_positives)
+    copies, others = (corpus.join(F.broadcast(drawn), "content", how) for how in ("semi", "anti"))
+    positives = stage(copies.dropDuplicates(["content"]))
     corpus = others.unionByName(positives)
     cues, trust = _telling_cues(positives, corpus, prior)
     if not len(cues):
@@ -110,8 +111,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add the chance, from 0 to 1, that each ``text`` is toxic. Nothing is shuffled.
 
-    Texts of any length are read whole, and no other column is read at all. Null and empty texts get
-    the lowest score, equal texts score alike, and an empty table gives no rows.
+    Words are runs of letters, marks and numbers, so no punctuation hides one. Texts of any length
+    are read whole. No other column is read, and one called ``name`` is replaced. Null and empty
+    texts get the lowest score, equal texts score alike, and an empty table gives no rows.
     """
     require_columns(docs, ["text"], "the documents")
 
@@ -214,7 +216,7 @@ def _cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all words and stems, a chunk at a time, beside the numbers of their texts."""
     for some in chunks(texts):
         packed = Texts.of(pc.utf8_lower(texts[some]))
-        words = packed.words(ALPHANUMERIC)
+        words = packed.unicode_words()
         row = words.rows + some.start
         rows, hashes = [row], [packed.hashes(words.start, words.end)]
         for length in _STEM_BYTES:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -40,6 +43,19 @@ def test_shingle_sets_overlap_as_sets_of_words_do(texts):
             )
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text() | st.text("a“é”—\xa0नि😀𠮷’²_"), max_size=6))
+def test_unicode_words_are_runs_of_letters_marks_and_numbers(texts):
+    def plain(text: str) -> list[str]:
+        runs = groupby(text, lambda character: unicodedata.category(character)[0] in "LMN")
+        return ["".join(run) for is_word, run in runs if is_word]
+
+    packed = Texts.of(pa.array(texts, pa.string()))
+    words = packed.unicode_words()
+    found = [bytes(packed.data[a:b]).decode() for a, b in zip(words.start, words.end)]
+    assert [*zip(words.rows, found)] == [(n, x) for n, t in enumerate(texts) for x in plain(t)]
+
+
 def test_long_words_differ_by_any_byte_and_by_order():
     words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "x" * 999 + "y", "x" * 999 + "z", "x" * 1000]
     packed = Texts.of(pa.array(words))

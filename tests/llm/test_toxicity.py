@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from tallyfold.errors import InvalidInput
 from tallyfold.llm.jobs import toxicity_scores
-from tallyfold.llm.learning import sigmoid
+from tallyfold.llm.learning import Adam, sigmoid
 from tallyfold.llm.toxicity import PositiveUnlabelled, minimise_risk, score_toxicity, train_toxicity
 from tests.llm.support import DOCS, LONG_TEXT, prose, table
 
@@ -32,6 +33,48 @@ def test_unconfirmed_inflected_and_buried_insults_are_caught(frame, model):
     assert [row.toxicity >= 0.5 for row in scored] == [True, True, True, False, False]
 
 
+def test_no_punctuation_hides_an_insult(frame, model):
+    spellings = ["{}", 'you "{}"', "you “{}”", "«{}»", "¡{}!", "you—{}", "you\xa0{}", "😀{}"]
+    scored = score_toxicity(frame(DOCS, *[(0, x.format(INSULT)) for x in spellings]), model)
+    (score,) = {row.toxicity for row in scored.collect()}
+    assert score > 0.5
+
+
+def test_copies_of_one_text_do_not_use_up_the_sample(frame):
+    rows = [(n, f"{prose(n, 30, 'abc')} {INSULT * (n % 5 == 0)}") for n in range(600)]
+    copies = [(n, f"abc {INSULT}") for n in range(600, 9000)]
+    confirmed, few = frame(DOCS, *rows[::20], *copies), PositiveUnlabelled(max_positives=31)
+    trained = train_toxicity(frame(DOCS, *rows, *copies[:1]), confirmed, 0.2, few)
+    crowded = train_toxicity(frame(DOCS, *rows, *copies), confirmed, 0.2, few)
+    assert crowded.cues.tolist() == trained.cues.tolist() != []
+
+
+def test_each_step_follows_the_slope_of_the_non_negative_risk(monkeypatch):
+    toxic, unlabelled = [[0], [0, 1], [1, 1]], [[0], [2], *[[]] * 18]
+    settings, prior, steps = PositiveUnlabelled(steps=30, sparsity=0), 0.3, []
+
+    def risks(point: np.ndarray) -> tuple[float, float]:
+        """The loss of missing toxic texts, and the estimate for flagging harmless ones."""
+        flagged = [
+            sum(1 / (1 + math.exp(-point[-1] - sum(point[cues]))) for cues in lists) / len(lists)
+            for lists in (toxic, unlabelled)
+        ]
+        return prior * (1 - flagged[0]), flagged[1] - prior * flagged[0]
+
+    def recording(self, gradients, rate, step=Adam.step):
+        steps.append((np.hstack([state[0] for state in self._state]), np.hstack(gradients)))
+        step(self, gradients, rate)
+
+    monkeypatch.setattr(Adam, "step", recording)
+    lists = (pa.chunked_array([own], pa.list_(pa.int32())) for own in (toxic, unlabelled))
+    minimise_risk(*lists, 3, prior, settings)
+    for point, gradient in steps:
+        slopes = (np.array([*map(risks, point + 1e-7 * np.eye(4))]) - risks(point)) / 1e-7
+        expected = slopes.sum(axis=1) if risks(point)[1] >= 0 else -slopes[:, 1]
+        assert gradient == pytest.approx(expected, abs=1e-6)
+    assert {risks(point)[1] >= 0 for point, _ in steps} == {True, False}
+
+
 def test_a_repeated_insult_weighs_more_and_an_unseen_form_of_its_stem_counts(frame, model):
     texts = ["abc", f"{INSULT[:4]}ling", INSULT, f"{INSULT} {INSULT}"]
     scored = score_toxicity(frame(DOCS, *enumerate(texts)), model).orderBy("doc_id").collect()
