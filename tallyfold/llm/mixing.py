@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import fsum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput, require_columns
@@ -13,6 +14,7 @@ from tallyfold.llm.columns import quoted, row_key, uniform, unused_name, word_co
 from tallyfold.llm.ordering import with_running_total
 from tallyfold.llm.repeats import fetch_repeats, number_repeats
 from tallyfold.llm.splitting_tree import split_quotas
+from tallyfold.operators.ranking import number_rows
 from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import checkpoint
 
@@ -57,29 +59,30 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per ``source`` of ``sizes``, with ``source_no``, ``source_size`` and ``target``.
 
     The words are shared by weight. A source stops at its limit of epochs, and what it cannot take
-    is shared among the others in the same way.
+    is shared among the others in the same way, until no further source fills up. Each such pass
+    sums the sources by weight, so they are never gathered.
     """
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn(
-            "source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        )
+    summed = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = checkpoint(
+        number_rows(summed, [], [F.asc_nulls_last("source")], "number")
+        .withColumn("source_no", F.expr("int(number - 1)"))
         .withColumn("weight", mixture.weight(F.col("source"), F.col("source_no")))
         .withColumn("limit", F.col("source_size") * float(mixture.max_epochs))
     )
-    # Sources fill up in this order. Supposing that all before one are full gives a number of words
-    # per unit of weight that is never too high, and is exact for the first that is not full.
-    filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_no")
-    everything = Window.partitionBy()
-    spent = F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("limit")
-    weight_spent = F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, 0))
-    weight_left = F.sum("weight").over(everything) - weight_spent + F.col("weight")
-    words_left = F.sum("source_size").over(everything) * float(mixture.volume) - spent
-    rated = sources.withColumn("rate", F.when(F.col("weight") > 0, words_left / weight_left))
-    rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
+    # The words per unit of weight. They rise with each pass, and never beyond the right number.
+    rate = 0.0
+    while True:
+        is_full = (F.col("weight") > 0) & (F.col("limit") < F.col("weight") * rate)
+        kinds = sources.groupBy("weight", is_full.alias("is_full"))
+        sums = kinds.agg(F.expr("count(1) sources"), F.expr("sum(source_size) words")).collect()
+        words = sum(row.words for row in sums) * mixture.volume
+        spent = sum(row.words for row in sums if row.is_full) * mixture.max_epochs
+        weight = fsum(row.weight * row.sources for row in sums if not row.is_full)
+        if not weight or (words - spent) / weight <= rate:
+            break
+        rate = (words - spent) / weight
     target = F.least("limit", F.col("weight") * rate)
-    return rated.select("source", "source_no", "source_size", target.alias("target"))
+    return sources.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -142,17 +145,24 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each time it is drawn by :func:`plan_mixture`.
+def draw_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) -> DataFrame:
+    """A row of ``docs`` for each time it is drawn by :func:`plan_mixture`, in no special order.
 
-    Every shard lies in one partition, shuffled. No text is cut: the document in which a source's
-    quota ends is taken if at least half of it is inside. If ``draw`` is given, a struct of that
-    name holds each row's ``shard``, ``shuffle_key`` and ``epoch``.
+    No text is cut: the document in which a source's quota ends is taken if at least half of it is
+    inside. If ``draw`` is given, a struct of that name holds each row's ``shard``, ``shuffle_key``
+    and ``epoch``. All other columns pass through, whatever their names.
     """
     name = draw or unused_name(docs, "draw")
     draws = plan_mixture(docs, mixture).where("shard IS NOT NULL AND 2 * taken >= size")
     place = F.struct("shard", "shuffle_key", "epoch").alias(name)
     drawn = fetch_repeats(docs, draws.select("key", "repeat", place))
+    return drawn if draw else drawn.drop(name)
+
+
+def mix_documents(docs: DataFrame, mixture: Mixture, draw: str | None = None) -> DataFrame:
+    """The rows of :func:`draw_documents`, with every shard in one partition and shuffled there."""
+    name = draw or unused_name(docs, "draw")
+    drawn = draw_documents(docs, mixture, name)
     shuffled = drawn.repartition(quoted(name).shard).sortWithinPartitions(quoted(name))
     return shuffled if draw else shuffled.drop(name)
 
@@ -163,8 +173,8 @@ def _deal_blocks(sources: Lookup, mixture: Mixture) -> DataFrame:
     shards = max(mixture.min_shards, -(-words // mixture.shard_words))
     quotas = sources.rows.select("source_no", "blocks")
     runs = split_quotas(quotas, shards, mixture.seed)
-    draws = sources.narrowed(quotas).join_to(runs, ["source_no"], "inner").repartition("shard")
-    turn = f"xxhash64({mixture.seed}, source_no)"
+    sized = sources.narrowed(quotas).join_to(runs, ["source_no"], "inner", spread_by=["shard"])
+    draws, turn = sized.repartition("shard"), f"xxhash64({mixture.seed}, source_no)"
     return draws.withColumn(
         "draw", F.expr("explode(sequence(first_draw, first_draw + draws - 1))")
     ).selectExpr(

@@ -1,8 +1,10 @@
 """Dealing the sources' blocks to shards as a uniform shuffle would, without shuffling them.
 
-A node of the tree is a run of shards with the number of blocks it owes to each source. Its left
-half takes a fixed number of those blocks at random, so the counts per source that go left follow
-the multivariate hypergeometric law. The work grows with shards times sources, not with blocks.
+A node of the tree is a run of shards with the number of blocks it owes to each source. Its children
+have fixed room, and a source's blocks take places in that at random, so their counts per child
+follow the multivariate hypergeometric law. The sources are halved in a second tree: one half draws
+its places and the other has those that are left. No row therefore holds all sources or all shards.
+The work grows with the pairs of shard and source that have a block, and not with the blocks.
 """
 
 from __future__ import annotations
@@ -11,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import let, uniform
+from tallyfold.llm.ordering import shuffle_partitions
+from tallyfold.runtime.workspace import stage
 
 # Outcomes further than this many standard deviations, and as many steps, from the mean are less
 # likely than a double can express.
 _REACH = 12
 
-# The nodes are spread over the cluster again whenever they have multiplied by 2 to this power.
-_LEVELS_PER_STAGE = 8
+# A node has so many children, and a row holds so many sources or groups of them.
+FAN_OUT = 64
 
 
 def hypergeometric(good: Column, total: Column, draws: Column, key: Column) -> Column:
@@ -53,58 +57,99 @@ def multivariate_hypergeometric(
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), drawn.alias("drawn"))
 
     def step(at: Column, count: Column) -> Column:
+        drawn = hypergeometric(count, at.pool, at.wanted, F.xxhash64(key, F.size(at.drawn)))
         return let(
-            hypergeometric(count, at.pool, at.wanted, F.xxhash64(key, F.size(at.drawn))),
+            F.when((count > 0) & (at.wanted > 0), drawn).otherwise(0),
             lambda k: state(at.pool - count, at.wanted - k, F.array_append(at.drawn, k)),
         )
 
     return F.aggregate(counts, state(total, draws, F.array().cast("array<bigint>")), step).drawn
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Share out ``quotas`` (``source_no`` from 0 without gaps, ``blocks``) among ``shards``.
+def split_quotas(
+    quotas: DataFrame, shards: int, seed: int = 0, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Share out ``quotas`` (``source_no`` from 0, ``blocks``) among ``shards``.
 
     Returns ``shard``, ``source_no``, ``first_draw`` and ``draws``: the shard's run of that source's
     draws, where it has any. A source's runs cover its quota exactly once, and the shards' totals
-    differ by one block at most. A node holds two numbers per source.
+    differ by one block at most.
     """
-    blocks = F.array_sort(F.collect_list(F.struct("source_no", "blocks"))).blocks
-    nodes = quotas.agg(blocks.alias("counts"), F.sum("blocks").alias("total")).select(
-        F.lit(0).alias("shard"),
-        F.lit(shards).alias("width"),
-        "total",
-        "counts",
-        F.transform("counts", lambda count: count * 0).alias("firsts"),
-    )
-    nodes = nodes.where("total > 0")
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _halve(nodes, seed)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
-    runs = nodes.select("shard", F.posexplode(F.arrays_zip("firsts", "counts")))
-    return runs.selectExpr(
-        "shard", "pos AS source_no", "col.firsts AS first_draw", "col.counts AS draws"
-    ).where("draws > 0")
-
-
-def _halve(nodes: DataFrame, seed: int) -> DataFrame:
-    """The next level of the tree. A single shard has an empty left half, and so stays as it is."""
-    sized = nodes.selectExpr(
-        "*", "int(width div 2) AS half", "total div width * half + total % width div 2 AS share"
-    )
-    key = F.xxhash64(F.lit(seed), "shard", "width")
-    drawn = multivariate_hypergeometric(F.col("counts"), F.col("total"), F.col("share"), key)
-    return (
-        sized.withColumn("drawn", drawn)
-        .selectExpr(
-            """inline(array(
-                named_struct(
-                    'shard', shard, 'width', half, 'total', share,
-                    'counts', drawn, 'firsts', firsts),
-                named_struct(
-                    'shard', shard + half, 'width', width - half, 'total', total - share,
-                    'counts', zip_with(counts, drawn, (owed, gone) -> owed - gone),
-                    'firsts', zip_with(firsts, drawn, (start, gone) -> start + gone))))"""
+    total, last = (n or 0 for n in quotas.agg(F.sum("blocks"), F.max("source_no")).first())
+    runs = quotas.selectExpr("0 AS shard", "source_no", "0L AS first_draw", "blocks AS draws")
+    runs = runs.where("draws > 0")
+
+    def blocks_before(shard: str) -> str:
+        return f"({total // shards}L * {shard} + {total % shards}L * {shard} div {shards})"
+
+    for span in _powers_below(shards, fan_out):
+        children = f"sequence(shard, least(shard + {span * fan_out}L, {shards}) - 1, {span})"
+        room = f"{blocks_before(f'least(child + {span}, {shards})')} - {blocks_before('child')}"
+        rooms = F.expr(f"transform({children}, child -> {room})")
+        runs = (
+            _take_places(runs, rooms, last + 1, fan_out, F.xxhash64(F.lit(seed), F.lit(span)))
+            .selectExpr("*", "posexplode(rooms) AS (child, taken)")
+            .where("taken > 0")
+            .selectExpr(
+                f"shard + child * {span} AS shard",
+                "member AS source_no",
+                "aggregate(slice(rooms, 1, child), first_draw, (sum, n) -> sum + n) AS first_draw",
+                "taken AS draws",
+            )
+        )
+        runs = stage(runs) if span > 1 else runs
+    return runs
+
+
+def _powers_below(count: int, base: int) -> list[int]:
+    """The powers of ``base`` that are less than ``count``, the greatest first."""
+    return [base**n for n in reversed(range(count.bit_length())) if base**n < count]
+
+
+def _take_places(
+    runs: DataFrame, rooms: Column, sources: int, fan_out: int, key: Column
+) -> DataFrame:
+    """For each node and each source, now called ``member``: its blocks in each of the ``rooms``.
+
+    Large groups of sources draw first, then the smaller groups within each of them.
+    """
+    placed, tasks = None, shuffle_partitions(runs.sparkSession)
+    for reach in _powers_below(sources, fan_out) or [1]:
+        groups = (
+            runs.groupBy("shard", F.expr(f"source_no div {reach} AS member"))
+            .agg(F.sum("draws").alias("draws"), F.min("first_draw").alias("first_draw"))
+            .groupBy("shard", F.expr(f"member div {fan_out} AS group"))
+            .agg(F.expr("sort_array(collect_list(struct(member, draws, first_draw))) AS members"))
         )
-        .where("width > 0")
+        if placed is None:
+            groups = groups.withColumn("rooms", rooms)
+        else:
+            shares = placed.selectExpr("shard", "member AS group", "rooms")
+            groups = groups.join(shares.hint("merge"), ["shard", "group"])
+        halvings = (min(fan_out, -(-sources // reach)) - 1).bit_length()
+        spread = groups.repartition(tasks, "shard", "group")
+        single = _halve(spread, halvings, F.xxhash64(key, F.lit(reach)))
+        placed = single.select("shard", "rooms", F.inline("members"))
+    return placed
+
+
+def _halve(groups: DataFrame, times: int, key: Column) -> DataFrame:
+    """Part each row's ``members`` and their ``rooms``. A lone member stays as it is."""
+    total, share = (
+        F.expr(f"aggregate({members}.draws, 0L, (sum, n) -> sum + n)")
+        for members in ("members", "slice(members, 1, half)")
     )
+    node = F.xxhash64(key, "shard", F.expr("members[0].member"), "half")
+    drawn = multivariate_hypergeometric(F.col("rooms"), total, share, node)
+    halves = """inline(IF(half = 0, array(struct(members, rooms)), array(
+        named_struct('members', slice(members, 1, half), 'rooms', drawn),
+        named_struct(
+            'members', slice(members, half + 1, size(members)),
+            'rooms', zip_with(rooms, drawn, (room, taken) -> room - taken)))))"""
+    for _ in range(times):
+        groups = (
+            groups.withColumn("half", F.expr("int(size(members) div 2)"))
+            .withColumn("drawn", F.when(F.col("half") > 0, drawn))
+            .selectExpr("shard", halves)
+        )
+    return groups

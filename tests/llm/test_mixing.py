@@ -51,9 +51,9 @@ def test_draws_follow_the_hypergeometric_law(spark):
     assert large.std() == pytest.approx(158, rel=0.15)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 300])
-def test_the_tree_deals_each_block_once_and_evenly(frame, shards):
-    quotas = [5000, 0, 3, 1200]
+@pytest.mark.parametrize(("shards", "small_sources"), [(1, 0), (7, 0), (300, 0), (64, 5000)])
+def test_the_tree_deals_each_block_once_and_evenly(frame, shards, small_sources):
+    quotas = [5000, 0, 3, 1200, *(n % 3 for n in range(small_sources))]
     runs = split_quotas(frame("source_no int, blocks bigint", *enumerate(quotas)), shards).collect()
     dealt = [(r.source_no, r.first_draw + n) for r in runs for n in range(r.draws)]
     assert sorted(dealt) == [
@@ -63,6 +63,16 @@ def test_the_tree_deals_each_block_once_and_evenly(frame, shards):
     assert len(totals) == shards and totals.max() - totals.min() <= 1
 
 
+def test_counts_vary_among_shards_as_in_a_uniform_shuffle_through_several_tiers(frame):
+    quotas = frame("source_no int, blocks bigint", *[(n, 600) for n in range(20)])
+    runs = split_quotas(quotas, 30, fan_out=6).collect()
+    counts = np.zeros((20, 30))
+    for run in runs:
+        counts[run.source_no, run.shard] = run.draws
+    assert set(counts.sum(axis=0)) == {400} and set(counts.sum(axis=1)) == {600}
+    assert counts.var() == pytest.approx(400 * (1 / 20) * (19 / 20) * (11_600 / 11_999), rel=0.15)
+
+
 def test_the_mix_repeats_whole_documents_and_shuffles_sources_into_every_shard(frame, settings):
     rows = [(n, prose(n, 10), "aa", "big" if n % 4 else "small") for n in range(400)]
     mixture = Mixture({"big": 1, "small": 1}, 0.9, 3, block_words=10, min_shards=4)
