@@ -8,28 +8,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import require_columns
 from tallyfold.llm import batches
-from tallyfold.llm.columns import quoted, row_hash, uniform, unused_name
+from tallyfold.llm.columns import SPACED_WORD, quoted, row_hash, uniform, unused_name
 from tallyfold.llm.learning import binary_labels, bounded_sample, fit_logistic, log_odds_of, sigmoid
 from tallyfold.llm.quality_features import (
     CATEGORY_BUCKETS,
     CONTENT_MEASURES,
     PAGE_MEASURES,
+    SPELLING_BUCKETS,
     content_view,
     page_view,
 )
 from tallyfold.runtime.workspace import stage
 
 # A document's features are one vector. Each view has a slice of measures and a slice of flags.
-_MEASURES = CONTENT_MEASURES + PAGE_MEASURES
-_FEATURES = _MEASURES + CATEGORY_BUCKETS
+# The last feature is in neither, and says whether the text has a word.
+_PAGE = CONTENT_MEASURES + SPELLING_BUCKETS
+_HAS_WORDS = _PAGE + PAGE_MEASURES + CATEGORY_BUCKETS
+_FEATURES = _HAS_WORDS + 1
 _VIEWS = (
-    (slice(0, CONTENT_MEASURES), slice(0, 0)),
-    (slice(CONTENT_MEASURES, _MEASURES), slice(_MEASURES, _FEATURES)),
+    (slice(0, CONTENT_MEASURES), slice(CONTENT_MEASURES, _PAGE)),
+    (slice(_PAGE, _PAGE + PAGE_MEASURES), slice(_PAGE + PAGE_MEASURES, _HAS_WORDS)),
 )
 
 # A measure's effect may bend at these numbers of standard deviations from its mean.
@@ -90,7 +94,7 @@ class QualityModel:
     def probability(self, features: np.ndarray) -> np.ndarray:
         """The chance that each document is good, which is 0 for one without words."""
         opinions = np.reshape([view.log_odds(features) for view in self.views], (-1, len(features)))
-        has_words = features[:, CONTENT_MEASURES - 1] > 0
+        has_words = features[:, _HAS_WORDS] > 0
         return sigmoid(log_odds_of(opinions.T, self.combine)) * has_words
 
 
@@ -119,7 +123,7 @@ def train_quality(
         describe("text", _categories(settings.metadata)).alias("features"),
     )
     corpus = stage(described.join(binary_labels(labels, "quality"), "doc_id", "left")).where(
-        F.col("features")[CONTENT_MEASURES - 1] > 0
+        F.col("features")[_HAS_WORDS] > 0
     )
     labelled = corpus.where("label IS NOT NULL")
     sample = bounded_sample(labelled, F.col("draw"), settings.max_labelled).toArrow()
@@ -147,7 +151,8 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality") -
     """Add the chance, from 0 to 1, that each document is good. Nothing is shuffled.
 
     Texts of any length are read whole. A null text, or one without words, scores 0. Null metadata
-    is a category of its own, repeated rows score alike, and an empty table gives no rows.
+    is a category of its own, repeated rows score alike, and an empty table gives no rows. A column
+    called ``name`` is replaced, and all others pass through.
     """
     require_columns(docs, ["text", *model.metadata], "the documents")
 
@@ -171,7 +176,10 @@ def _categories(metadata: Sequence[str]) -> Column:
 
 def _features(texts: pa.Array, categories: pa.Array) -> np.ndarray:
     hashes = batches.flat(categories).reshape(len(texts), -1).T
-    return np.hstack([content_view(texts), page_view(texts, hashes)], dtype=np.float32)
+    texts = texts.fill_null("")
+    page = page_view(np.c_[pc.binary_length(texts), pc.count_substring(texts, "\n")], hashes)
+    has_words = pc.match_substring_regex(texts, SPACED_WORD).to_numpy(zero_copy_only=False)
+    return np.hstack([content_view(texts), page, has_words[:, None]], dtype=np.float32)
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

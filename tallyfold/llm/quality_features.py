@@ -34,34 +34,54 @@ _CLASS_OF = np.array(
 _EXTRA_BYTES, _EXTRA_WORDS = 24, 4
 
 CONTENT_MEASURES = 14
-PAGE_MEASURES = 4
+SPELLING_BUCKETS = 128
+PAGE_MEASURES = 2
 CATEGORY_BUCKETS = 32
 
+_PAIR_BUCKET = (scramble(np.arange(1 << 16)) % SPELLING_BUCKETS).astype(np.uint8)
 
-def content_view(texts: pa.Array) -> np.ndarray:
-    """For each whole text: the kinds of its characters, and its words' lengths and repeats."""
-    return np.vstack([_content(Texts.of(texts[rows])) for rows in chunks(texts)])
+# Gives the spelling about the spread of the other, standardised measures.
+_SPELLING_SCALE = 4
 
 
-def page_view(texts: pa.Array, categories: Sequence[np.ndarray]) -> np.ndarray:
-    """For each page: its size, stored size and number of lines, then its hashed ``categories``.
+def content_view(texts: pa.Array) -> np.ndarray:
+    """The measures of each whole text, then its spelling as hashed pairs of bytes.
 
-    No word or character of the text is looked at.
+    The measures are the kinds of its characters, its words' lengths and repeats, and how far it
+    compresses. All are shares, and none is a size.
     """
     pages = texts.fill_null("")
-    size = pc.binary_length(pages).to_numpy() + 1.0
-    lines = pc.count_substring(pages, "\n").to_numpy() + 1.0
     stored = np.array([len(zlib.compress(page.as_buffer(), 1)) for page in pages], float)
-    flags = np.zeros((len(pages), CATEGORY_BUCKETS))
+    parts = [pages[rows] for rows in chunks(pages)]
+    return np.c_[
+        np.vstack([_shape(Texts.of(part)) for part in parts]),
+        stored / (pc.binary_length(pages).to_numpy() + _EXTRA_BYTES),
+        np.vstack([_spelling(Texts.of(pc.ascii_lower(part))) for part in parts]),
+    ]
+
+
+def page_view(sizes: np.ndarray, categories: Sequence[np.ndarray]) -> np.ndarray:
+    """For each page: its ``sizes`` in bytes and in lines, then its hashed ``categories``."""
+    flags = np.zeros((len(sizes), CATEGORY_BUCKETS))
     for hashes in categories:
-        flags[np.arange(len(pages)), hashes % CATEGORY_BUCKETS] += 1
-    return np.c_[np.log(size), np.log(lines), np.log(stored), stored / (size + _EXTRA_BYTES), flags]
+        flags[np.arange(len(sizes)), hashes % CATEGORY_BUCKETS] += 1
+    return np.c_[np.log1p(sizes), flags]
+
+
+def _spelling(texts: Texts) -> np.ndarray:
+    """The root of each bucket's share of the pairs. A first byte pairs with a line feed."""
+    sizes = np.diff(texts.bounds)
+    buckets = _PAIR_BUCKET.take(np.roll(texts.data, 1).astype(np.uint16) << 8 | texts.data)
+    cells = np.repeat(np.arange(len(sizes)) * SPELLING_BUCKETS, sizes) + buckets
+    counts = np.bincount(cells, minlength=len(sizes) * SPELLING_BUCKETS)
+    shares = counts.reshape(-1, SPELLING_BUCKETS) / (sizes + _EXTRA_BYTES)[:, None]
+    return _SPELLING_SCALE * np.sqrt(shares)
 
 
-def _content(texts: Texts) -> np.ndarray:
+def _shape(texts: Texts) -> np.ndarray:
     sizes, firsts = np.diff(texts.bounds), texts.bounds[:-1]
     if not len(sizes):
-        return np.empty((0, CONTENT_MEASURES))
+        return np.empty((0, CONTENT_MEASURES - 1))
     classes = _CLASS_OF.take(texts.data)
     doubled = ~run_starts(texts.data)
     doubled[firsts] = False
@@ -94,5 +114,4 @@ def _content(texts: Texts) -> np.ndarray:
     return np.c_[
         np.transpose(bytes_with) / (sizes + _EXTRA_BYTES)[:, None],
         np.transpose(words_with) / (words.counts + _EXTRA_WORDS)[:, None],
-        np.log1p(words.counts),
     ]

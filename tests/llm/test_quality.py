@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import random
+from dataclasses import replace
+from string import ascii_letters, ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyfold.llm import quality
 from tallyfold.llm.jobs import quality_scores, read_table
 from tallyfold.llm.learning import binary_labels
 from tallyfold.llm.quality import CoTraining, keep_good, score_quality, train_quality
 from tallyfold.llm.quality_features import content_view
 from tests.llm.support import DOCS, prose, table
-from tests.support import bag, rows_of
+from tests.support import arrow_table, bag, rows_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -51,6 +57,39 @@ def test_the_page_view_teaches_the_text_view_a_kind_of_junk_that_no_label_shows(
     assert (text_view_opinion(1) < 0).all()
 
 
+def test_the_text_view_rejects_gibberish_that_is_shaped_like_prose(frame, corpus):
+    def ciphered(text: str, seed: int) -> str:
+        key = "".join(random.Random(seed).sample(ascii_lowercase, 26))
+        return text.translate(str.maketrans(ascii_letters, key + key.upper()))
+
+    labelled = table(corpus, "documents").merge(table(corpus, "labels"))
+    good = labelled.query("quality == 1 and n_chars > 300").text
+    texts = [own for n, text in enumerate(good) for own in (ciphered(text, n), text)]
+    labels = frame(LABELS, *[(n, n % 2) for n in range(300)])
+    model = train_quality(frame(DOCS, *enumerate(texts[:300])), labels, CoTraining(exchanges=0))
+    accepted = model.views[0].log_odds(content_view(pa.array(texts[300:]))) > 0
+    assert len(accepted) > 100 and accepted[::2].mean() < 0.05 and accepted[1::2].mean() > 0.95
+
+
+def test_an_exchange_teaches_each_view_the_other_s_surest_of_every_heat(frame, model):
+    rng, quotas = np.random.default_rng(0), [3, 5]
+    views = [replace(v, coefficients=rng.normal(size=len(v.coefficients))) for v in model.views]
+    features = rng.normal(0, 9, (400, quality._FEATURES)).astype(np.float32)
+    rows = list(zip(rng.random(400), features.tolist()))
+    unlabelled = frame("draw double, features array<float>", *rows).repartition(4)
+    lessons = [arrow_table("draw double, label int, features array<float>", [])] * 2
+    expected = [{}, {}]
+    for _ in range(2):
+        lessons = quality._exchange(unlabelled, views, lessons, quotas, CoTraining())
+        for known, teacher, taught in zip(expected, reversed(views), lessons):
+            heats, opinions = {}, zip(teacher.log_odds(features), rows)
+            for odds, (draw, _) in sorted(opinions, key=lambda opinion: abs(opinion[0])):
+                if abs(odds) >= math.log(19) and draw not in known:
+                    heats[odds > 0, int(draw * quotas[int(odds > 0)])] = draw, int(odds > 0)
+            known.update(heats.values())
+            assert {row["draw"]: row["label"] for row in taught.to_pylist()} == known != {}
+
+
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = ["la la la", "la", None, "la la !!", "!", prose(1, 30)]
     alone = np.vstack([content_view(pa.array([text], pa.string())) for text in texts])
