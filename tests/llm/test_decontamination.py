@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tallyfold.llm.decontamination import decontaminate, mark_contamination
@@ -66,6 +68,25 @@ def test_odd_rows_are_judged_by_their_own_text(frame, odd_docs, collect_intact,
     assert kept.columns == odd_docs.columns and rows_of(kept) == bag(*clean)
 
 
+def test_hits_are_those_of_a_plain_search_for_every_window(frame):
+    rng = random.Random(6)
+    texts = [rng.choices("abcd", k=rng.randrange(40)) for _ in range(60)]
+    items = [rng.choices("abcd", k=rng.randrange(3, 9)) for _ in range(12)]
+    windows = [(n, x[at : at + 5]) for n, x in enumerate(items) for at in range(len(x[4:]) or 1)]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        spans = [(n, at, own) for n, own in windows for at in range(len(words))]
+        hits = [(n, at, own) for n, at, own in spans if words[at : at + len(own)] == own]
+        covered = {at + step for _, at, own in hits for step in range(len(own))}
+        expected.append((doc_id, sorted(covered), sorted({hit[0] for hit in hits})))
+    docs, benchmark = (
+        frame(schema, *enumerate(map(" ".join, rows)))
+        for schema, rows in ((DOCS, texts), (ITEMS, items))
+    )
+    marked = mark_contamination(docs, benchmark, 5)
+    assert rows_of(marked, "doc_id", "hit_words", "items") == bag(*expected)
+
+
 def test_empty_tables(frame, docs, no_docs, benchmark):
     assert mark_contamination(no_docs, benchmark).collect() == []
     assert rows_of(decontaminate(docs, frame(ITEMS))) == rows_of(docs)
