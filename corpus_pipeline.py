@@ -2,11 +2,7 @@
 
 Every stage takes the session, what the stage before it kept, and the data folder. No stage changes
 a text, however long, and further columns pass through; only ``shard`` and ``slot`` are replaced.
-
-Null and wordless texts go with the poor ones, and repeated rows with the copies. A null id loses to
-any other in its group, and a null source is a source of its own. A document exactly at the quality
-threshold stays, and two exactly at the similarity threshold are copies. An empty table gives no
-rows.
+Every stage gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -18,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.llm.decontamination import decontaminate
 from tallyfold.llm.jaccard import drop_near_duplicates
 from tallyfold.llm.jobs import MIXTURE, SHARDS, read_table
-from tallyfold.llm.mixing import mix_documents
+from tallyfold.llm.mixing import draw_documents
 from tallyfold.llm.quality import keep_good, train_quality
 from tallyfold.llm.sharding import interleave_shards, write_shards
 from tallyfold.runtime.workspace import stage
@@ -26,27 +22,47 @@ from tallyfold.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, co-trained on them and their labels, rejects."""
+    """Drop the documents that a classifier, co-trained on them and their labels, rejects.
+
+    Null and wordless texts go too. Null metadata is a category, a null id has no label, and a row's
+    repeats share its fate. A document exactly at the threshold stays.
+    """
     return keep_good(docs, train_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Repeated rows are copies, and so are two texts exactly at the threshold. A null id loses to any
+    other. Null and wordless texts link to nothing, so each different row with one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, whatever its id, so repeats go or stay together. Null and
+    empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its share of the words."""
-    return mix_documents(docs, MIXTURE)
+    """Repeat or leave out whole documents until each source has its share of the words.
+
+    A null source is a source. Null and wordless texts are never drawn, and rows with null or equal
+    ids, repeats too, are documents of their own. Their order is left to the next stage.
+    """
+    return draw_documents(docs, MIXTURE)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot``, so that each shard mirrors the mixture."""
+    """Give every row a ``shard`` and a ``slot``, so that each shard mirrors the mixture.
+
+    All rows stay, with any nulls and empty texts. A null source is a source, each repeat gets its
+    own slot, and rows at the same place in their sources go by source.
+    """
     return interleave_shards(docs, SHARDS)
 
 

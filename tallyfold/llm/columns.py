@@ -115,3 +115,20 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
         .drop(number, *(column for column in picks.columns if column != "key"))
     )
     return distinct.join(picks.withColumnRenamed("key", on).hint("merge"), on).drop(on)
+
+
+def keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group. ``groups`` has each row's :func:`row_key` and its group's ``first``.
+
+    The others are dropped by key where the texts are read. Of those that stay, only rows that
+    ``docs`` repeats are shuffled, to keep one of each.
+    """
+    counts = groups.groupBy("key", F.expr("key = first AS stays")).count()
+    surplus = measure(counts.where("count > 1 OR NOT stays").drop("count"), "stays")
+    stays = unused_name(docs, "stays")
+    marked = attach(docs, row_key(docs), surplus.rows, lambda own: {stays: own.stays}, rare=True)
+    single = marked.where(F.col(stays).isNull()).drop(stays)
+    if not surplus.matching:
+        return single
+    repeated = marked.where(F.col(stays)).drop(stays)
+    return single.unionByName(fetch(repeated, surplus.rows.where("stays").select("key")))

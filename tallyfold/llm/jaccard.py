@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm import shingles
 from tallyfold.llm.batches import flat
-from tallyfold.llm.columns import fetch, row_hash
+from tallyfold.llm.columns import keep_firsts, row_hash
 from tallyfold.llm.components import connected_components
 from tallyfold.llm.prefix_tree import OrderedSets, similar_sets
 from tallyfold.runtime.lookups import measure
@@ -124,9 +124,11 @@ def link_documents(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group that :func:`link_documents` finds, the one row with the least id."""
-    linked = link_documents(docs, similarity, count_links=False)
-    return fetch(docs, linked.where("key = first").select("key").distinct())
+    """Of each group that :func:`link_documents` finds, the one row with the least id.
+
+    All its columns pass through, whatever their names.
+    """
+    return keep_firsts(docs, link_documents(docs, similarity, count_links=False))
 
 
 def _residents(ordered: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm import hamming
 from tallyfold.llm.batches import run_starts
-from tallyfold.llm.columns import fetch, row_key
+from tallyfold.llm.columns import keep_firsts, row_key
 from tallyfold.llm.components import connected_components
 from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import stage
@@ -108,8 +108,7 @@ def group_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
 
 def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Of each group that :func:`group_near_copies` finds, the one row with the least id."""
-    grouped = group_near_copies(docs, simhash)
-    return fetch(docs, grouped.where("key = first").select("key").distinct())
+    return keep_firsts(docs, group_near_copies(docs, simhash))
 
 
 def link_fingerprints(nodes: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

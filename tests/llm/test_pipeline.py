@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +11,7 @@ import corpus_pipeline
 from tallyfold.llm.jobs import read_table
 from tallyfold.runtime.workspace import stage
 from tests.llm.support import CLASHING, DOCS, ODD_ROWS, prose, rows_of_statement, table
-from tests.support import arrow_table
+from tests.support import arrow_table, bag
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,25 @@ def test_odd_and_empty_corpora_run_through(spark, tmp_path, rows, ids):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*documents.column_names, "slot"]
     assert {row.doc_id for row in result.collect()} == ids
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality", [3, 4, 5, 6, 7, 8, 10]),
+        ("near_duplicates", [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]),
+        ("decontamination", [0, 1, 2, 3, 4, 5, 6, 7, 9, 10]),
+        ("mixing", [3, 4, 5, 6, 7, 8, 10] * 2),
+        ("sharding", range(11)),
+    ],
+)
+def test_each_stage_takes_the_odd_rows_itself(
+    spark, tmp_path, odd_docs, monkeypatch, name, staying
+):
+    monkeypatch.setattr(corpus_pipeline, "MIXTURE", replace(corpus_pipeline.MIXTURE, volume=2))
+    items = arrow_table("item_id bigint, text string", [(0, prose(8, 12))])
+    pq.write_table(items, tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table("doc_id bigint, quality int", []), tmp_path / "labels.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, str(tmp_path))
+    found = result.drop("shard", "slot").collect()
+    assert bag(*found) == bag(*[(*ODD_ROWS[n], *CLASHING) for n in staying])
