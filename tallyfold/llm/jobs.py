@@ -116,9 +116,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and the number of documents it links to."""
-    linked = link_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's number of shingles, and the least id in its group of near copies."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return link_documents(docs, count_links=False).select("doc_id", "n_shingles", "component_id")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
