@@ -14,9 +14,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallyfold.errors import InvalidInput
+from tallyfold.errors import InvalidInput, require_columns
 from tallyfold.llm.columns import let, quoted
+from tallyfold.llm.ordering import with_next
 
 # Thai, Lao, Chinese and Japanese are written without spaces, so each character counts as a word.
 WORDS = r"[^\x00-\x20\u0E00-\u0EFF\u2E80-\u9FFF]+|[^\x00-\x20]"
@@ -112,6 +114,29 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
+def with_neighbour(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
+    """Each document's ``doc_id``, ``text``, ``fingerprint`` and ``marks``, beside the next one's.
+
+    The marks are its :func:`landmarks`. ``next_text`` and ``next_marks`` are those of the next id,
+    and after the last come the first. A null text is empty and null ids come last. Equal ids go by
+    their texts' CRC-32, which also spreads them over the tasks. An empty table gives no rows.
+    """
+    require_columns(docs, ["doc_id", "text"], "the documents")
+    spelt = F.col("doc_id").cast("string")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        spelt = F.expr("lpad(hex(bigint(doc_id) ^ shiftleft(1L, 63)), 16, '0')")
+    checksum = F.lpad(F.hex(F.crc32("text")), 8, "0")
+    key = F.concat_ws("\0", F.isnull("doc_id").cast("string"), spelt, checksum)
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        anchors = F.col("anchors")
+        outputs = {"fingerprint": digest(anchors), "marks": landmarks(anchors)}
+        return with_fingerprint(rows, scheme=scheme).withColumns(outputs).drop("anchors")
+
+    texts = docs.selectExpr("doc_id", "nvl(text, '') AS text")
+    return with_next(texts, key, {"next_text": "text", "next_marks": "marks"}, fingerprinted)
+
+
 def shared_passages(
     pairs: DataFrame,
     ids: Sequence[str],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm import identifiers
 from tallyfold.llm.decontamination import mark_contamination
 from tallyfold.llm.extraction import extract_main_text
+from tallyfold.llm.fingerprints import digest, landmarks, likeness, with_fingerprint
 from tallyfold.llm.infilling import fill_in_middle, restore_texts
 from tallyfold.llm.jaccard import link_documents
 from tallyfold.llm.language import identify_languages, train_languages
@@ -121,6 +122,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(docs, count_links=False).select("doc_id", "n_shingles", "component_id")
 
 
+def likeness_report(edits: DataFrame) -> DataFrame:
+    """How like each document is to an ``edited`` text of it, and how like to the next document.
+
+    ``edits`` has that column beside those of :func:`~tallyfold.llm.fingerprints.with_neighbour`.
+    """
+    anchors, marks = F.col("anchors"), F.col("marks")
+    return (
+        with_fingerprint(edits, "edited")
+        .withColumn("edited_marks", landmarks(anchors))
+        .select(
+            "doc_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            "fingerprint",
+            digest(anchors).alias("edited_fingerprint"),
+            likeness(marks, F.col("edited_marks")).alias("near_edited"),
+            likeness(marks, F.col("next_marks")).alias("near_next"),
+        )
+    )
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))

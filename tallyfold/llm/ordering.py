@@ -1,13 +1,14 @@
-"""Running totals within groups that are too large for one task."""
+"""Running totals and neighbours, in orders that are too long for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import unused_name
+from tallyfold.llm.columns import uniform, unused_name
 from tallyfold.runtime.lookups import measure
 
 # Several slices hash to each partition, which evens out the partitions' sizes.
@@ -57,3 +58,43 @@ def with_running_total(
     totals = F.struct((F.col(sums).before + in_slice).alias("before"), F.col(f"{sums}.total"))
     joined = measure(shifts).join_to(sliced, [piece], "inner")
     return joined.withColumn(name, totals).drop(piece, sums)
+
+
+def with_next(
+    rows: DataFrame,
+    key: Column,
+    following: Mapping[str, str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add columns of the next row by the text ``key``. After the last row comes the first.
+
+    The rows are shuffled once, into ranges of keys, and the first of each range is also a guest in
+    the range before. Only rows with one and the same key must share a range.
+
+    Args:
+        following: For each new column, the column of the next row that it takes.
+        prepare: Adds columns after the shuffle, which then need not carry them.
+    """
+    place, home, guest, own = (unused_name(rows, n) for n in ("place", "home", "guest", "range"))
+    keyed = rows.withColumn(place, key)
+    # Random cuts give uneven ranges, so each partition gets more of them than of equal slices.
+    ranges = 4 * SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_cut = uniform(0, place) * rows.count() < ranges
+    least, cuts = keyed.agg(F.min(place), F.collect_set(F.when(is_cut, F.col(place)))).first()
+    starts = sorted({least or "", *cuts})
+    listed = F.from_json(F.lit(json.dumps(starts)), "array<string>")
+    strides = F.lit([1 << n for n in reversed(range(len(starts).bit_length()))])
+
+    def search(at: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, at + stride) <= F.col(place), at + stride).otherwise(at)
+
+    roles = F.when(F.get(listed, home) == F.col(place), F.lit([0, 1])).otherwise(F.lit([0]))
+    ranged = (
+        keyed.withColumn(home, F.aggregate(strides, F.lit(0), search))
+        .withColumn(guest, F.explode(roles))
+        .withColumn(own, F.pmod(F.col(home) - F.col(guest), len(starts)))
+        .repartition(own)
+    )
+    in_order = Window.partitionBy(own).orderBy(guest, place)
+    leads = {name: F.lead(column).over(in_order) for name, column in following.items()}
+    return prepare(ranged).withColumns(leads).where(F.col(guest) == 0).drop(place, home, guest, own)
