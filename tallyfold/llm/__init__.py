@@ -9,5 +9,9 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need only NumPy, pandas and PyArrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyfold import errors
+
+# Task code travels with the tasks, so executors need only NumPy, pandas, PyArrow and xxhash. The
+# errors go along because the settings' classes refer to them.
+for module in (sys.modules[__name__], errors):
+    cloudpickle.register_pickle_by_value(module)
