@@ -155,14 +155,15 @@ class Layout:
         self._contents = self._judge_from_the_leaves_up(spare_frames=False)
         if not self._contents[0].has_promising:
             self._contents = self._judge_from_the_leaves_up(spare_frames=True)
-        self._ruled_out, self._doubted = list(self._declared), list(self._named)
+        ruled_out, self._doubted = list(self._declared), list(self._named)
         for n, container in enumerate(containers):
-            self._paths[n] = extend(self._paths[container.parent], container)
-            self._ruled_out[n] |= self._ruled_out[container.parent]
+            ruled_out[n] |= ruled_out[container.parent]
             self._doubted[n] |= self._doubted[container.parent]
-            if self._ruled_out[n]:
+            if ruled_out[n]:
                 self._scores[n] = 0
-            elif self._doubted[n]:
+                continue
+            self._paths[n] = extend(self._paths[container.parent], container)
+            if self._doubted[n]:
                 self._scores[n] *= _NAME_PENALTY * self._contents[n].is_story
 
     def ballot(self) -> list[Mark]:
@@ -197,7 +198,7 @@ class Layout:
         """A loose path fits many containers, so it counts only for one that could be an article."""
         (strict, loose), has_class = self._paths[n], "class" in self._page.containers[n].attributes
         is_likely = self._contents[n].is_promising or has_class and self._scores[n] > 0
-        return not self._ruled_out[n] and (path == strict or path == loose and is_likely)
+        return path == strict or path == loose and is_likely
 
     def _parts(self, best: int) -> list[int]:
         """``best``, among its siblings on the same path if that names the body of an article."""
