@@ -67,14 +67,13 @@ def revealing_terms(
         F.min("with_entity").alias("with_entity"), F.min(threshold.limit).alias("lowest_limit")
     )
     rare = measure(frequencies.where(threshold.reach >= lowest_limit), store=stage)
-    held = rare.join_to(terms, ["term"], "inner", spread_by=["content"])
+    held = stage(rare.join_to(terms, ["term"], "inner", spread_by=["content"]).distinct())
     is_settled = threshold.is_met(F.col("copies"), F.lit(1))
     judged = stage(
         measure(texts)
         .join_to(held, ["content"], "inner", spread_by=["term"])
         .where(threshold.reach >= F.col("lowest_limit"))
         .select("content", "term", "with_term", is_settled.alias("settled"))
-        .distinct()
     )
     doubts = judged.groupBy("term").agg(F.expr("count(1) > 1 AND NOT bool_and(settled) AS open"))
     unsettled = measure(doubts.where("open").select("term"))
