@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
 from tallyfold.functions.dictionaries import as_dictionary, entry_of
+from tallyfold.functions.json_text import once
 from tallyfold.runtime.lookups import measure
 from tallyfold.sources.pages import DOWNLOAD_KEY
 
@@ -52,10 +53,10 @@ def tidy_cells(
     named = axes if named is None else named
     if not all(axis.isascii() and axis.isidentifier() for axis in axes):
         raise InvalidInput(f"not every axis id can name a column: {axes}")
-    dictionaries = headers.selectExpr(
+    dictionaries = headers.withColumn("by_axis", once(_dictionaries(named))).selectExpr(
         *DOWNLOAD_KEY,
         *[f"array_contains(axes.axis_id, '{axis}') AS has_{axis}" for axis in axes],
-        *[f"{_dictionary(axis)} AS {axis}_dictionary" for axis in named],
+        *[f"by_axis['{axis}'] AS {axis}_dictionary" for axis in named],
     )
     cells = (
         measure(dictionaries)
@@ -130,9 +131,12 @@ def metadata_pairs(described: DataFrame) -> DataFrame:
     return described.unpivot(list(DOWNLOAD_KEY), list(METADATA_FIELDS), "key", "value")
 
 
-def _dictionary(axis: str) -> str:
-    """SQL for the dictionary of one axis; null if the download lacks the axis."""
-    return as_dictionary(f"get(filter(axes, axis -> axis.axis_id = '{axis}'), 0).entries")
+def _dictionaries(wanted: Sequence[str]) -> Column:
+    """A map from each of the ``wanted`` axes that a download has to its dictionary."""
+    ids = ", ".join(f"'{axis}'" for axis in wanted)
+    own = f"filter(axes, axis -> array_contains(array({ids}), axis.axis_id))"
+    dictionaries = f"transform({own}, axis -> {as_dictionary('axis.entries')})"
+    return F.expr(f"map_from_arrays({own}.axis_id, {dictionaries})")
 
 
 def _entry(axis: str) -> str:
