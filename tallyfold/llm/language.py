@@ -96,7 +96,7 @@ def train_languages(
     per_text = -(-settings.steps * settings.batch // max(picks.max_rows, 1))
     cut = partial(_cut_windows, per_text=max(per_text, 1), window=settings.window)
     sample = (
-        picks.join_to(labelled, ["lang", "content"], "left_semi")
+        labelled.join(F.broadcast(picks.rows), ["lang", "content"], "left_semi")
         .mapInArrow(cut, "lang string, draw long, text string")
         .distinct()
         .toArrow()
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _pick_texts(labelled: DataFrame, settings: LanguageTraining) -> Lookup:
-    """The ``lang`` and ``content`` of each language's allowance of texts, or of all it has."""
+    """The ``lang`` and ``content`` of each language's allowance: ``max_labelled`` rows at most."""
     texts = stage(labelled.select("lang", "content").distinct())
     draw = uniform(0, "content")
     sizes = measure(texts.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")))
