@@ -87,7 +87,7 @@ def with_fingerprint(
 
 
 def digest(anchors: Column) -> Column:
-    """A fingerprint as 32 hexadecimal digits, for storing it or testing it for equality."""
+    """A fingerprint as 32 hexadecimal digits, which only tell whether two are equal."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), anchors)), 16, "0") for seed in (0, 1))
     return F.lower(F.concat(*halves))
 
@@ -96,12 +96,13 @@ def landmarks(anchors: Column) -> Column:
     """The distinct anchors, each combined with its distance from the one before.
 
     Two texts share a landmark where an anchor lies in the same position relative to its neighbour,
-    however far the passage has moved.
+    however far the passage has moved. A landmark has 32 bits, which is enough to compare two texts:
+    if each has a million, they share some 230 by chance.
     """
 
     def landmark(anchor: Column, n: Column) -> Column:
         gap = F.coalesce(anchor.offset - F.get(anchors, n - 1).offset, F.lit(0))
-        return anchor.hash.bitwiseXOR(gap.cast("long"))
+        return anchor.hash.bitwiseXOR(gap.cast("long")).bitwiseAND(0xFFFFFFFF)
 
     return F.array_distinct(F.transform(anchors, landmark))
 
@@ -114,12 +115,23 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
+def as_text(marks: Column) -> Column:
+    """A fingerprint to store: all of a text's :func:`landmarks`, in hexadecimal between spaces."""
+    return F.array_join(F.transform(marks, lambda mark: F.hex(mark)), " ")
+
+
+def stored_likeness(left: Column, right: Column) -> Column:
+    """The :func:`likeness` of two texts from their stored fingerprints alone; null if one is."""
+    return likeness(F.split(left, " "), F.split(right, " "))
+
+
 def with_neighbour(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
     """Each document's ``doc_id``, ``text``, ``fingerprint`` and ``marks``, beside the next one's.
 
-    The marks are its :func:`landmarks`. ``next_text`` and ``next_marks`` are those of the next id,
-    and after the last come the first. A null text is empty and null ids come last. Equal ids go by
-    their texts' CRC-32, which also spreads them over the tasks. An empty table gives no rows.
+    The marks are its :func:`landmarks`, and the fingerprint is those :func:`as_text`. ``next_text``
+    and ``next_marks`` are those of the next id, and after the last come the first. A null text is
+    empty and null ids come last. Equal ids go by their texts' CRC-32, which also spreads them over
+    the tasks. Other columns are not returned, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     spelt = F.col("doc_id").cast("string")
@@ -129,12 +141,12 @@ def with_neighbour(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
     key = F.concat_ws("\0", F.isnull("doc_id").cast("string"), spelt, checksum)
 
     def fingerprinted(rows: DataFrame) -> DataFrame:
-        anchors = F.col("anchors")
-        outputs = {"fingerprint": digest(anchors), "marks": landmarks(anchors)}
-        return with_fingerprint(rows, scheme=scheme).withColumns(outputs).drop("anchors")
+        anchored = with_fingerprint(rows, scheme=scheme)
+        return anchored.withColumn("marks", landmarks(F.col("anchors"))).drop("anchors")
 
     texts = docs.selectExpr("doc_id", "nvl(text, '') AS text")
-    return with_next(texts, key, {"next_text": "text", "next_marks": "marks"}, fingerprinted)
+    ring = with_next(texts, key, {"next_text": "text", "next_marks": "marks"}, fingerprinted)
+    return ring.withColumn("fingerprint", as_text(F.col("marks")))
 
 
 def shared_passages(

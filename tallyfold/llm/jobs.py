@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm import identifiers
 from tallyfold.llm.decontamination import mark_contamination
 from tallyfold.llm.extraction import extract_main_text
-from tallyfold.llm.fingerprints import digest, landmarks, likeness, with_fingerprint
+from tallyfold.llm.fingerprints import as_text, landmarks, likeness, with_fingerprint
 from tallyfold.llm.infilling import fill_in_middle, restore_texts
 from tallyfold.llm.jaccard import link_documents
 from tallyfold.llm.language import identify_languages, train_languages
@@ -126,6 +126,7 @@ def likeness_report(edits: DataFrame) -> DataFrame:
     """How like each document is to an ``edited`` text of it, and how like to the next document.
 
     ``edits`` has that column beside those of :func:`~tallyfold.llm.fingerprints.with_neighbour`.
+    Any two of the returned fingerprints can be compared later, without their texts.
     """
     anchors, marks = F.col("anchors"), F.col("marks")
     return (
@@ -136,7 +137,7 @@ def likeness_report(edits: DataFrame) -> DataFrame:
             F.length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
             "fingerprint",
-            digest(anchors).alias("edited_fingerprint"),
+            as_text(F.col("edited_marks")).alias("edited_fingerprint"),
             likeness(marks, F.col("edited_marks")).alias("near_edited"),
             likeness(marks, F.col("next_marks")).alias("near_next"),
         )
