@@ -6,6 +6,7 @@ Risk Estimator" (2017). No document has to be confirmed as harmless.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,9 +26,11 @@ from tallyfold.llm import batches
 from tallyfold.llm.batches import Texts, chunks
 from tallyfold.llm.columns import uniform
 from tallyfold.llm.learning import Adam, bounded_sample, sigmoid
-from tallyfold.runtime.lookups import measure
+from tallyfold.runtime.lookups import Lookup, measure
 from tallyfold.runtime.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Besides a word, its first few bytes are cues, so that its other forms are recognised.
 _STEM_BYTES = range(3, 11)
 
@@ -49,6 +52,9 @@ class PositiveUnlabelled:
     documents: in this process if their different lists of cues have at most ``local_entries`` in
     all, which saves a Spark job for each step, and otherwise on the executors. ``sparsity`` is the
     cost of a unit of weight, in units of one document's loss.
+
+    Every task gets the model, at 16 bytes a cue. Its size is measured before it is fetched, and if
+    the drawn texts give more than ``max_cues``, half as many texts are drawn. No cue is cut.
     """
 
     max_positives: int = 20_000
@@ -56,6 +62,11 @@ class PositiveUnlabelled:
     sparsity: float = 0.005
     steps: int = 400
     seed: int = 0
+    max_cues: int = 4_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.max_positives, self.max_cues) < 1:
+            raise InvalidInput("there must be room for a confirmed text and for a cue")
 
 
 @dataclass(frozen=True)
@@ -91,11 +102,8 @@ def train_toxicity(
     corpus = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     texts = ids.join_to(corpus.drop("text"), ["doc_id"], "inner", spread_by=["content"])
     texts = stage(texts.select("content").distinct())
-    drawn = bounded_sample(texts, uniform(settings.seed, "content"), settings.max_positives)
-    copies, others = (corpus.join(F.broadcast(drawn), "content", how) for how in ("semi", "anti"))
-    positives = stage(copies.dropDuplicates(["content"]))
-    corpus = others.unionByName(positives)
-    cues, trust = _telling_cues(positives, corpus, prior)
+    positives, corpus, telling = _draw_positives(texts, corpus, prior, settings)
+    cues, trust = (column.to_numpy() for column in telling.toArrow().sort_by("cue").columns)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(prior / (1 - prior))))
 
@@ -282,27 +290,40 @@ def _sieve(candidates: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _telling_cues(
-    positives: DataFrame, corpus: DataFrame, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _draw_positives(
+    texts: DataFrame, corpus: DataFrame, prior: float, settings: PositiveUnlabelled
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A sample of the confirmed ``texts``, the corpus with one copy of each, and their cues."""
+    limit = settings.max_positives
+    while True:
+        drawn = F.broadcast(bounded_sample(texts, uniform(settings.seed, "content"), limit))
+        positives = stage(corpus.join(drawn, "content", "semi").dropDuplicates(["content"]))
+        counted = corpus.join(drawn, "content", "anti").unionByName(positives)
+        telling = _telling_cues(positives, counted, prior)
+        if telling.max_rows <= settings.max_cues:
+            return positives, counted, telling.rows
+        # A cue needs two texts, so this ends at one text at the latest.
+        limit = positives.count() // 2
+        log.warning("%d cues are too many; drawing %d confirmed texts", telling.max_rows, limit)
+
+
+def _telling_cues(positives: DataFrame, corpus: DataFrame, prior: float) -> Lookup:
     """All cues that are clearly more common in the confirmed documents than in the corpus.
 
     Each comes with the trust, up to 1, that this is no accident.
     """
     candidates = measure(_cue_counts(positives, "seen").where("seen > 1"), store=stage)
     if not candidates.max_rows:
-        return np.empty(0, np.int64), np.empty(0)
+        return candidates.narrowed(candidates.rows.selectExpr("cue", "1D AS trust"))
     totals = _cue_counts(corpus, "texts", _sieve(candidates.rows))
     seen, expected = F.col("seen"), F.col("texts") * (positives.count() / corpus.count())
     # The Poisson log-likelihood ratio. The more candidates there are, the higher chance lifts some.
     surprise = seen * F.log(seen / expected) - seen + expected
     mostly_toxic = prior * seen / expected >= (1 + prior) / 2
     by_chance = float(np.log(candidates.max_rows + 1))
-    telling = (
+    return measure(
         candidates.join_to(totals, ["cue"], "inner")
         .where(mostly_toxic & (surprise >= by_chance / 3))
-        .select("cue", F.least(surprise / (2 * by_chance), F.lit(1.0)).alias("trust"))
-        .toArrow()
-        .sort_by("cue")
+        .select("cue", F.least(surprise / (2 * by_chance), F.lit(1.0)).alias("trust")),
+        store=stage,
     )
-    return telling["cue"].to_numpy(), telling["trust"].to_numpy()

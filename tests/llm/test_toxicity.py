@@ -91,6 +91,18 @@ def test_every_word_of_a_large_toxic_vocabulary_counts(frame):
     assert len(trained.cues) > 5500
 
 
+def test_a_model_that_would_be_too_large_is_learnt_from_fewer_texts(frame, caplog):
+    # Beside the common insult, each toxic text has one of 20 more that are made up.
+    rare = [prose(n, 6, "nopqrstuvwxyz").replace(" ", "") for n in range(20)]
+    rows = [(n, f"{n} {f'{INSULT} {rare[n % 20]}' * (n < 80)}") for n in range(400)]
+    docs, confirmed = frame(DOCS, *rows), frame(DOCS, *rows[:80])
+    bounded = train_toxicity(docs, confirmed, 0.2, PositiveUnlabelled(max_cues=150))
+    halved = train_toxicity(docs, confirmed, 0.2, PositiveUnlabelled(max_positives=40))
+    assert "drawing 40 confirmed texts" in caplog.text
+    assert bounded.cues.tolist() == halved.cues.tolist() and len(bounded.cues) <= 150
+    assert score_toxicity(frame(DOCS, (0, INSULT)), bounded).first().toxicity > 0.5
+
+
 def test_copies_of_a_long_confirmed_text_do_not_crowd_out_the_insults(frame):
     harmless = prose(0, 800, "defghijk")
     rows = [(n, f"{prose(n, 30, 'abc')} {INSULT * (n % 5 == 0)}") for n in range(600)]
