@@ -121,6 +121,7 @@ OPTIONS = {
     "encoding": ("--encoding", {"help": "for example Shift_JIS; default UTF-8"}),
     "allowed": ("--allowed", {"nargs": "*", "help": "the municipalities that may be published"}),
     "columns": ("--columns", {"nargs": "+", "help": "the columns that hold area codes"}),
+    "with_csv": ("--with-csv", {"action": "store_true", "help": "search CSV and TSV files too"}),
     "areas": ("--areas", {"nargs": "+", "help": "area codes"}),
     "output_format": ("--output-format", {"choices": FORMATS, "help": "the files to read"}),
     "rows_per_file": ("--rows-per-file", {"type": int, "help": "about how many rows a file holds"}),

@@ -45,9 +45,10 @@ def release_gate(
     folder: str,
     allowed: Sequence[str] = PUBLIC_MUNICIPALITIES,
     columns: Sequence[str] = AREA_CODE_COLUMNS,
+    with_csv: bool = False,
 ) -> Gate:
-    """Fail if any Parquet dataset in a folder names a municipality that is not allowed."""
-    return search_release(spark, folder, ReleasePolicy(allowed, columns))
+    """Fail if any dataset in a folder names a municipality that is not allowed."""
+    return search_release(spark, folder, ReleasePolicy(allowed, columns, with_csv))
 
 
 def site_gate(
@@ -55,9 +56,10 @@ def site_gate(
     folder: str,
     allowed: Sequence[str] = PUBLIC_MUNICIPALITIES,
     columns: Sequence[str] = AREA_CODE_COLUMNS,
+    with_csv: bool = False,
 ) -> Gate:
     """Audit a site file by file before it is deployed, hidden files too, and fail on any leak."""
-    return audit_files(spark, folder, ReleasePolicy(allowed, columns))
+    return audit_files(spark, folder, ReleasePolicy(allowed, columns, with_csv))
 
 
 def dashboard_release(

@@ -1,16 +1,22 @@
 """Counting the values of some columns in files whose formats and schemas are not known.
 
 Each task opens its own files, so they need not fit together, and one that is damaged costs only
-itself. Of a Parquet file only the footer and the wanted columns are read.
+itself. Of a Parquet file only the footer and the wanted columns are read. A CSV file is streamed a
+block at a time, by one task, as nothing tells whether its values have line breaks.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -35,6 +41,16 @@ _PENDING = "pending"
 # The first bytes of a Parquet file, and of the checksums that Hadoop keeps beside local files.
 _PARQUET_MAGIC, _CHECKSUM_MAGIC = b"PAR1", b"crc\0"
 
+_CSV_NAME = re.compile(r"\.[ct]sv(\.gz|\.bz2|\.zst)?\Z")
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_DELIMITERS = ",\t;"
+
+# No row of a CSV file may be longer than a block.
+CSV_BLOCK_BYTES = 1 << 22
+
+# A code as a spreadsheet or a data frame writes it after taking it for a number.
+_NUMBER = r"^[1-9][0-9]*(\.0+)?$"
+
 _FINDING = pa.schema(
     {
         "path": pa.string(),
@@ -48,19 +64,23 @@ _FINDING = pa.schema(
 )
 
 
-def count_values(tree: FileTree, columns: Sequence[str], keep: Column) -> DataFrame:
+def count_values(
+    tree: FileTree, columns: Sequence[str], keep: Column, with_csv: bool = False
+) -> DataFrame:
     """Search the ``columns`` of every Parquet file, in any case of letters, and store the result.
 
-    A file is Parquet by its suffix or by its first bytes. Each row has a ``path`` and a ``state``:
+    A file is Parquet by its suffix or by its first bytes. ``with_csv`` adds the files named as CSV
+    or TSV, compressed or not. Each row has a ``path`` and a ``state``:
 
     - ``counted``: a ``value`` as text, whether it ``is_number``, and ``n_values``. A value may have
       several rows for one file. Only those for which ``keep`` is true are stored.
-    - ``searched``: the file is Parquet, with ``n_values`` rows.
+    - ``searched``: the file is in such a format, with ``n_values`` rows.
     - ``unreadable``: not all of it could be searched, for the given ``reason``.
-    - ``other_format``: it is neither Parquet, nor empty, nor another file's checksums.
+    - ``other_format``: it is in none of them, nor empty, nor another file's checksums.
     """
     wanted = {column.lower() for column in columns}
-    task = partial(_search_files, opener=tree.opener, wanted=wanted, piece_rows=ROWS_PER_PIECE)
+    sizes = {"piece_rows": ROWS_PER_PIECE, "block_bytes": CSV_BLOCK_BYTES}
+    task = partial(_search_files, opener=tree.opener, wanted=wanted, with_csv=with_csv, **sizes)
 
     def search(work: DataFrame) -> DataFrame:
         found = work.mapInArrow(task, from_arrow_schema(_FINDING))
@@ -77,7 +97,12 @@ def count_values(tree: FileTree, columns: Sequence[str], keep: Column) -> DataFr
 
 
 def _search_files(
-    batches: Iterator[pa.RecordBatch], opener: Callable, wanted: set[str], piece_rows: int
+    batches: Iterator[pa.RecordBatch],
+    opener: Callable,
+    wanted: set[str],
+    with_csv: bool,
+    piece_rows: int,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Search the first piece of each file, or the piece that a row names by its row groups."""
     for file in (row for batch in batches for row in batch.to_pylist()):
@@ -86,7 +111,10 @@ def _search_files(
             with opener(file) as source:
                 magic = source.read(len(_PARQUET_MAGIC))
                 if magic != _PARQUET_MAGIC and not path.endswith(".parquet"):
-                    if magic not in (b"", _CHECKSUM_MAGIC):
+                    if magic and with_csv and (named := _CSV_NAME.search(path.lower())):
+                        reopen = partial(_open_text, opener, file, _CODECS.get(named[1]))
+                        yield from _count_csv(reopen, wanted, path, block_bytes)
+                    elif magic not in (b"", _CHECKSUM_MAGIC):
                         yield _notes(path, OTHER_FORMAT)
                     continue
                 parquet = pq.ParquetFile(source)
@@ -95,7 +123,7 @@ def _search_files(
                     yield _notes(path, SEARCHED, n_values=[parquet.metadata.num_rows])
                     yield _notes(path, _PENDING, row_groups=others)
                 yield from _count(parquet, own, wanted, path)
-        except (pa.ArrowException, OSError, TypeError, ValueError) as error:
+        except (pa.ArrowException, csv.Error, OSError, TypeError, ValueError) as error:
             yield _notes(path, UNREADABLE, reason=[str(error)])
 
 
@@ -126,6 +154,51 @@ def _count(
             raise TypeError(f"{field.name} holds {field.type}, not single values")
 
 
+def _open_text(opener: Callable, file: dict, codec: str | None) -> pa.NativeFile:
+    """Text has no footer whose absence would show that only its beginning can be had."""
+    source = opener(file)
+    if source.size() < file["size"]:
+        source.close()
+        raise OSError("only a part of the file can be read")
+    return pa.CompressedInputStream(source, codec) if codec else source
+
+
+def _count_csv(
+    reopen: Callable[[], pa.NativeFile], wanted: set[str], path: str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Columns go by their places, as a header may repeat a name, and values stay bytes."""
+    with reopen() as text:
+        delimiter, names = _header(text.read(block_bytes), wanted)
+    places = list(map(str, range(len(names))))
+    chosen = [place for place, name in zip(places, names) if name in wanted]
+    reading = arrow_csv.ReadOptions(column_names=places, block_size=block_bytes, use_threads=False)
+    parsing = arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True)
+    as_bytes = arrow_csv.ConvertOptions(
+        include_columns=chosen or places[:1], column_types=dict.fromkeys(places, pa.binary())
+    )
+    lines = 0
+    with reopen() as text:
+        for block in arrow_csv.open_csv(text, reading, parsing, as_bytes):
+            rows = block if lines else block[1:]
+            lines += len(block)
+            for place in chosen:
+                values, counts = rows[place].value_counts().flatten()
+                flags = pc.match_substring_regex(values, _NUMBER)
+                yield _notes(path, COUNTED, value=values, is_number=flags, n_values=counts)
+    yield _notes(path, SEARCHED, n_values=[max(lines - 1, 0)])
+
+
+def _header(head: bytes, wanted: set[str]) -> tuple[str, list[str]]:
+    """The delimiter that gives a wanted column, or else the most columns, and their names."""
+    if b"\0" in head:
+        raise ValueError("the file is not text in an encoding that extends ASCII")
+    text, readings = head.decode("utf-8-sig", "replace").lower(), {}
+    for delimiter in _DELIMITERS:
+        rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
+        readings[delimiter] = [name.strip() for name in next(rows, [""])]
+    return max(readings.items(), key=lambda own: (not wanted.isdisjoint(own[1]), len(own[1])))
+
+
 def _as_text(values: pa.Array) -> tuple[pa.Array, bool]:
     """Values as bytes, which need not be valid UTF-8, and whether they were numbers."""
     if pa.types.is_dictionary(values.type):

@@ -23,10 +23,14 @@ from tallyfold.sources.file_tree import list_files
 
 @dataclass(frozen=True)
 class ReleasePolicy:
-    """The municipalities that may be published, and the columns in which to look for others."""
+    """The municipalities that may be published, and the columns in which to look for others.
+
+    Parquet files are always searched, and ``with_csv`` also CSV and TSV files, by their headers.
+    """
 
     allowed: Sequence[str] = PUBLIC_MUNICIPALITIES
     columns: Sequence[str] = AREA_CODE_COLUMNS
+    with_csv: bool = False
 
     def forbids(self, code: Column) -> Column:
         """True for the code of a municipality that is not allowed. Nothing is trimmed."""
@@ -41,8 +45,8 @@ class ReleaseScan:
     Attributes:
         leaks: A forbidden ``code`` and its ``n_values``, perhaps in several rows for a file.
         short_numbers: The same for numbers that are such a code with its leading zero lost.
-        unreadable: Parquet files that could not be searched in full, with the ``reason``.
-        other_formats: Files that are not Parquet.
+        unreadable: Files that could not be searched in full, with the ``reason``.
+        other_formats: Files in a format that the policy does not have searched.
     """
 
     root: str
@@ -73,7 +77,7 @@ def scan_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Rel
 
     Hidden files and folders count like any other, and so does what a stopped write left behind.
     The policy's columns are read as text whatever their type. A code in the name of a partition
-    folder counts for each row below it. A folder without any Parquet file is refused.
+    folder counts for each row below it. A folder without any file to search is refused.
     """
     if not policy.columns:
         raise InvalidInput("the policy names no column to examine")
@@ -81,7 +85,7 @@ def scan_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Rel
     code = F.when(is_number, F.substring_index("value", ".", 1)).otherwise(F.col("value"))
     padded = F.when(is_number & code.rlike("^[0-9]+$"), F.concat(F.lit("0"), code))
     suspect = policy.forbids(code) | policy.forbids(padded)
-    found = column_values.count_values(tree, policy.columns, suspect)
+    found = column_values.count_values(tree, policy.columns, suspect, policy.with_csv)
 
     def in_state(*states: str) -> DataFrame:
         return found.where(F.col("state").isin(*states))
@@ -91,7 +95,8 @@ def scan_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Rel
         return named.where(policy.forbids(F.col("code")))
 
     if in_state(column_values.SEARCHED, column_values.UNREADABLE).isEmpty():
-        raise InvalidInput(f"no Parquet files below {tree.root}")
+        formats = "Parquet or CSV" if policy.with_csv else "Parquet"
+        raise InvalidInput(f"no {formats} files below {tree.root}")
     partition = f"(?i)/(?:{'|'.join(map(re.escape, policy.columns))})=([^/]*)(?=/)"
     in_path = F.regexp_extract_all(F.concat(F.lit(f"{tree.root}/"), "path"), F.lit(partition))
     in_columns = forbidden(column_values.COUNTED, code)
@@ -111,7 +116,7 @@ def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> G
     ``name.parquet`` or ``key=name``. A number of four digits counts as the code that has lost its
     leading zero.
 
-    Nothing that was not searched passes for clean. A Parquet file that cannot be read blocks the
+    Nothing that was not searched passes for clean. A file that cannot be read to its end blocks the
     gate by name, as do the leaks. Files of other formats are listed.
     """
     scan = scan_release(spark, folder, policy)

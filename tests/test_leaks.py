@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import random
 from collections import Counter
 from decimal import Decimal
@@ -150,3 +152,64 @@ def test_the_site_command_takes_columns_and_an_allow_list(spark, tmp_path):
     command = ["check-site", str(tmp_path), "--columns", "town"]
     assert main(command, spark) == 1
     assert main([*command, "--allowed", "13101"], spark) == 0
+
+
+def test_leaks_are_found_in_csv_files_of_any_dialect(spark, tmp_path):
+    contents = {
+        "marked/_a.csv": "﻿Area_Code,n\r\n13101,1\r\n12231,2\r\n13101,3\r\n".encode(),
+        "quoted/a.csv": b'note,area_code\n"one,\n99999,""two""",01101\n',
+        "tabs/A.TSV.GZ": gzip.compress(b"n\tpref_code\n1,5\t1246m\n"),
+        "legacy/a.csv": "名前;area_code\n表町;13102.0\n表町;1102\n".encode("shift_jis"),
+        "twice/a.csv": b"\narea_code,area_code\n13000,13103",
+        "area_code=13104/a.csv": b"n\n1\n2\n",
+        "clean/header.csv": b"area_code\n",
+        "clean/empty.csv": b"",
+        "clean/page.html": b"<p>area_code</p>",
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    gate = audit_files(spark, str(tmp_path), ReleasePolicy(with_csv=True))
+    assert rows_of(gate.rows) == bag(
+        ("marked", True, "13101", 2),
+        ("quoted", False, "01101", 1),
+        ("tabs", False, "1246m", 1),
+        ("legacy", False, "13102", 1),
+        ("twice", False, "13103", 1),
+        ("area_code=13104", False, "13104", 2),
+    )
+    assert rows_of(gate.advisory["short_numbers"], "code") == bag(("01102",))
+    assert [row.path[-9:] for row in gate.advisory["other_formats"].collect()] == ["page.html"]
+    assert gate.blocking["unreadable"].isEmpty()
+
+
+def test_a_csv_file_of_many_blocks_is_counted_like_a_plain_reading(spark, tmp_path, monkeypatch):
+    draw = random.Random(5)
+    codes, notes = ["13101", "01101", "12231", "13000", ""], ["", "a,b", 'x\n"13999"', "\r\n"]
+    rows = [(draw.choice(notes), draw.choice(codes)) for _ in range(3000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("note", "area_code"), *rows])
+    monkeypatch.setattr(column_values, "CSV_BLOCK_BYTES", 512)
+    found = audit_files(spark, str(tmp_path), ReleasePolicy(with_csv=True)).rows
+    expected = Counter(code for _, code in rows if code in codes[:2])
+    assert rows_of(found, "code", "n_values") == bag(*expected.items())
+
+
+def test_a_csv_file_that_cannot_be_read_to_its_end_blocks(spark, tmp_path):
+    # These files are damaged, or in an encoding that cannot be searched, on purpose.
+    contents = {
+        "ragged.csv": b"n,area_code\n1,12231\n2,x,13101\n",
+        "cut.csv.gz": gzip.compress(b"area_code\n" + b"12231\n" * 1000)[:-12],
+        "wide.csv": "area_code\n13101\n".encode("utf-16"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    gate = search_release(spark, str(tmp_path), ReleasePolicy(with_csv=True))
+    named = {row.path.rsplit("/", 1)[1] for row in gate.blocking["unreadable"].collect()}
+    assert named == set(contents) and gate.errors
+
+
+def test_the_command_finds_a_leak_that_only_a_csv_file_has(spark, tmp_path):
+    put(tmp_path, "towns/parquet/0.parquet", "area_code string", ("12231",))
+    (tmp_path / "towns/0.csv").write_text("area_code\n12231\n13101\n")
+    assert main(["check-site", str(tmp_path), "--with-csv"], spark) == 1
