@@ -174,18 +174,24 @@ def _count_csv(
     reading = arrow_csv.ReadOptions(column_names=places, block_size=block_bytes, use_threads=False)
     parsing = arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True)
     as_bytes = arrow_csv.ConvertOptions(
-        include_columns=chosen or places[:1], column_types=dict.fromkeys(places, pa.binary())
+        include_columns=sorted({*chosen, places[-1]}),
+        column_types=dict.fromkeys(places, pa.binary()),
     )
-    lines = 0
+    lines, last = 0, b""
     with reopen() as text:
-        for block in arrow_csv.open_csv(text, reading, parsing, as_bytes):
+        for block in filter(len, arrow_csv.open_csv(text, reading, parsing, as_bytes)):
             rows = block if lines else block[1:]
-            lines += len(block)
+            lines, last = lines + len(block), block[places[-1]][-1].as_py()
             for place in chosen:
                 values, counts = rows[place].value_counts().flatten()
                 flags = pc.match_substring_regex(values, _NUMBER)
                 yield _notes(path, COUNTED, value=values, is_number=flags, n_values=counts)
     yield _notes(path, SEARCHED, n_values=[max(lines - 1, 0)])
+    # A quote that is never closed makes all further lines a part of the last value.
+    if len(last.splitlines()) > 1:
+        with reopen() as text:
+            if sum(data.count(b'"') for data in iter(partial(text.read, block_bytes), b"")) % 2:
+                raise ValueError("a quote is never closed")
 
 
 def _header(head: bytes, wanted: set[str]) -> tuple[str, list[str]]:

@@ -163,6 +163,7 @@ def test_leaks_are_found_in_csv_files_of_any_dialect(spark, tmp_path):
         "twice/a.csv": b"\narea_code,area_code\n13000,13103",
         "area_code=13104/a.csv": b"n\n1\n2\n",
         "clean/header.csv": b"area_code\n",
+        "clean/lines.csv": b'area_code,note\n12231,"x\n13101,y"\n',
         "clean/empty.csv": b"",
         "clean/page.html": b"<p>area_code</p>",
     }
@@ -199,6 +200,7 @@ def test_a_csv_file_that_cannot_be_read_to_its_end_blocks(spark, tmp_path):
     # These files are damaged, or in an encoding that cannot be searched, on purpose.
     contents = {
         "ragged.csv": b"n,area_code\n1,12231\n2,x,13101\n",
+        "unclosed.csv": b'area_code,note\n12231,"x\n13101,y\n',
         "cut.csv.gz": gzip.compress(b"area_code\n" + b"12231\n" * 1000)[:-12],
         "wide.csv": "area_code\n13101\n".encode("utf-16"),
     }
