@@ -2,7 +2,7 @@
 
 Each task opens its own files, so they need not fit together, and one that is damaged costs only
 itself. Of a Parquet file only the footer and the wanted columns are read. A CSV file is streamed a
-block at a time, by one task, as nothing tells whether its values have line breaks.
+block at a time. Large files of either kind are shared among tasks, unless compressed as a whole.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import io
 import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfold.runtime.lookups import measure
 from tallyfold.runtime.workspace import stage
+from tallyfold.sources.csv_pieces import LINE_END, cut_at_rows, trace
 from tallyfold.sources.file_tree import FileTree, spread
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,6 +50,9 @@ _DELIMITERS = ",\t;"
 # No row of a CSV file may be longer than a block.
 CSV_BLOCK_BYTES = 1 << 22
 
+# A larger CSV file is shared among tasks, in pieces of whole rows.
+CSV_PIECE_BYTES = 1 << 27
+
 # A code as a spreadsheet or a data frame writes it after taking it for a number.
 _NUMBER = r"^[1-9][0-9]*(\.0+)?$"
 
@@ -60,6 +65,8 @@ _FINDING = pa.schema(
         "n_values": pa.int64(),
         "reason": pa.string(),
         "row_groups": pa.list_(pa.int32()),
+        "delimiter": pa.string(),
+        "offset": pa.int64(),
     }
 )
 
@@ -74,13 +81,20 @@ def count_values(
 
     - ``counted``: a ``value`` as text, whether it ``is_number``, and ``n_values``. A value may have
       several rows for one file. Only those for which ``keep`` is true are stored.
-    - ``searched``: the file is in such a format, with ``n_values`` rows.
+    - ``searched``: the file is in such a format, and it or a piece of it has ``n_values`` rows.
     - ``unreadable``: not all of it could be searched, for the given ``reason``.
     - ``other_format``: it is in none of them, nor empty, nor another file's checksums.
     """
     wanted = {column.lower() for column in columns}
-    sizes = {"piece_rows": ROWS_PER_PIECE, "block_bytes": CSV_BLOCK_BYTES}
-    task = partial(_search_files, opener=tree.opener, wanted=wanted, with_csv=with_csv, **sizes)
+    task = partial(
+        _search_files,
+        opener=tree.opener,
+        wanted=wanted,
+        with_csv=with_csv,
+        piece_rows=ROWS_PER_PIECE,
+        piece_bytes=CSV_PIECE_BYTES,
+        block_bytes=CSV_BLOCK_BYTES,
+    )
 
     def search(work: DataFrame) -> DataFrame:
         found = work.mapInArrow(task, from_arrow_schema(_FINDING))
@@ -91,9 +105,23 @@ def count_values(
     first = measure(search(spread(tree.files, tree.count, FILES_PER_TASK)), is_pending, stage)
     found = first.rows.where(f"NOT {is_pending}")
     if first.matching:
-        pieces = first.rows.where(is_pending).select("path", "row_groups").join(tree.files, "path")
-        found = found.unionByName(stage(search(spread(pieces, first.matching, 1))))
-    return found.drop("row_groups")
+        pieces = _further_pieces(tree, first.rows.where(is_pending), first.matching, with_csv)
+        found = found.unionByName(stage(search(pieces)))
+    return found.drop("row_groups", "delimiter", "offset")
+
+
+def _further_pieces(tree: FileTree, pending: DataFrame, count: int, with_csv: bool) -> DataFrame:
+    """The rows of large files, once for each piece that is left, with about one to a task."""
+
+    def dealt(work: DataFrame) -> DataFrame:
+        return spread(work.join(tree.files, "path"), count, 1)
+
+    pieces = pending.select("path", "row_groups").dropna()
+    if with_csv:
+        ranges = dealt(pending.select("path", "delimiter", "offset").dropna())
+        cut = cut_at_rows(ranges, tree.opener, CSV_PIECE_BYTES, CSV_BLOCK_BYTES)
+        pieces = pieces.unionByName(cut, allowMissingColumns=True)
+    return dealt(pieces)
 
 
 def _search_files(
@@ -102,9 +130,10 @@ def _search_files(
     wanted: set[str],
     with_csv: bool,
     piece_rows: int,
+    piece_bytes: int,
     block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Search the first piece of each file, or the piece that a row names by its row groups."""
+    """Search each file or the piece that its row names. Of a large one, work is left pending."""
     for file in (row for batch in batches for row in batch.to_pylist()):
         path, own = file["path"], file.get("row_groups")
         try:
@@ -112,8 +141,8 @@ def _search_files(
                 magic = source.read(len(_PARQUET_MAGIC))
                 if magic != _PARQUET_MAGIC and not path.endswith(".parquet"):
                     if magic and with_csv and (named := _CSV_NAME.search(path.lower())):
-                        reopen = partial(_open_text, opener, file, _CODECS.get(named[1]))
-                        yield from _count_csv(reopen, wanted, path, block_bytes)
+                        codec = _CODECS.get(named[1])
+                        yield from _count_csv(opener, file, codec, wanted, piece_bytes, block_bytes)
                     elif magic not in (b"", _CHECKSUM_MAGIC):
                         yield _notes(path, OTHER_FORMAT)
                     continue
@@ -154,21 +183,35 @@ def _count(
             raise TypeError(f"{field.name} holds {field.type}, not single values")
 
 
-def _open_text(opener: Callable, file: dict, codec: str | None) -> pa.NativeFile:
-    """Text has no footer whose absence would show that only its beginning can be had."""
-    source = opener(file)
-    if source.size() < file["size"]:
-        source.close()
-        raise OSError("only a part of the file can be read")
-    return pa.CompressedInputStream(source, codec) if codec else source
+@contextmanager
+def _open_text(opener: Callable, file: dict, codec: str | None) -> Iterator[pa.NativeFile]:
+    """The text of a file, or of its piece from ``start`` to ``stop`` if the row names one."""
+    with opener(file) as source:
+        # Text has no footer whose absence would show that only its beginning can be had.
+        if source.size() < file["size"]:
+            raise OSError("only a part of the file can be read")
+        if file.get("stop"):
+            yield source.get_stream(file["start"], file["stop"] - file["start"])
+        else:
+            yield pa.CompressedInputStream(source, codec) if codec else source
 
 
 def _count_csv(
-    reopen: Callable[[], pa.NativeFile], wanted: set[str], path: str, block_bytes: int
+    opener: Callable,
+    file: dict,
+    codec: str | None,
+    wanted: set[str],
+    piece_bytes: int,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Columns go by their places, as a header may repeat a name, and values stay bytes."""
-    with reopen() as text:
+    path, has_header = file["path"], not file.get("start")
+    with _open_text(opener, file | {"stop": None}, codec) as text:
         delimiter, names = _header(text.read(block_bytes), wanted)
+    if file["size"] > piece_bytes and not (codec or file.get("stop")):
+        offsets = range(0, file["size"], piece_bytes)
+        yield _notes(path, _PENDING, offset=offsets, delimiter=[delimiter] * len(offsets))
+        return
     places = list(map(str, range(len(names))))
     chosen = [place for place, name in zip(places, names) if name in wanted]
     reading = arrow_csv.ReadOptions(column_names=places, block_size=block_bytes, use_threads=False)
@@ -178,19 +221,19 @@ def _count_csv(
         column_types=dict.fromkeys(places, pa.binary()),
     )
     lines, last = 0, b""
-    with reopen() as text:
+    with _open_text(opener, file, codec) as text:
         for block in filter(len, arrow_csv.open_csv(text, reading, parsing, as_bytes)):
-            rows = block if lines else block[1:]
+            rows = block[1:] if has_header and not lines else block
             lines, last = lines + len(block), block[places[-1]][-1].as_py()
             for place in chosen:
                 values, counts = rows[place].value_counts().flatten()
                 flags = pc.match_substring_regex(values, _NUMBER)
                 yield _notes(path, COUNTED, value=values, is_number=flags, n_values=counts)
-    yield _notes(path, SEARCHED, n_values=[max(lines - 1, 0)])
+    yield _notes(path, SEARCHED, n_values=[max(lines - has_header, 0)])
     # A quote that is never closed makes all further lines a part of the last value.
-    if len(last.splitlines()) > 1:
-        with reopen() as text:
-            if sum(data.count(b'"') for data in iter(partial(text.read, block_bytes), b"")) % 2:
+    if LINE_END.search(last):
+        with _open_text(opener, file, codec) as text:
+            if trace(text, delimiter, block_bytes).ends_quoted:
                 raise ValueError("a quote is never closed")
 
 

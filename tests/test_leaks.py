@@ -201,6 +201,8 @@ def test_a_csv_file_that_cannot_be_read_to_its_end_blocks(spark, tmp_path):
     contents = {
         "ragged.csv": b"n,area_code\n1,12231\n2,x,13101\n",
         "unclosed.csv": b'area_code,note\n12231,"x\n13101,y\n',
+        "stray and unclosed.csv": b'area_code,note\n12231,5" disk\n12231,"x\n13101,y\n',
+        "unclosed code.csv": b'area_code\n"13101\n',
         "cut.csv.gz": gzip.compress(b"area_code\n" + b"12231\n" * 1000)[:-12],
         "wide.csv": "area_code\n13101\n".encode("utf-16"),
     }
