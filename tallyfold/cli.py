@@ -26,10 +26,10 @@ from tallyfold.plans.release import dashboard, exports, gated, ordered, rebase,
 from tallyfold.plans.series import assembly, build, fact_tables, published
 from tallyfold.runtime.workspace import new_folder
 from tallyfold.session import build_session
-from tallyfold.sinks.buckets import list_runs
+from tallyfold.sinks.buckets import list_runs, store_gate
 from tallyfold.sinks.publish import FORMATS
-from tallyfold.streaming.notices import stream_notice_events
-from tallyfold.streaming.pages import stream_page_ingest
+from tallyfold.streaming.notices import event_changes, stream_notice_events
+from tallyfold.streaming.pages import page_changes, stream_page_ingest
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,8 @@ COMMANDS = {
     "ingest-notices": notices.ingest_notice_file,
     "follow-pages": stream_page_ingest,
     "follow-notices": stream_notice_events,
+    "page-changes": page_changes,
+    "event-changes": event_changes,
     "list-runs": list_runs,
     "approve-layouts": layouts.schema_snapshot_update,
     "approve-dataset": layouts.approval_gate,
@@ -99,6 +101,7 @@ COMMANDS = {
     "check-attribution": exports.attribution_gate,
     "check-release": dashboard.release_gate,
     "check-site": dashboard.site_gate,
+    "check-store": store_gate,
     "run": run_job,
 }
 
@@ -126,6 +129,8 @@ OPTIONS = {
     "output_format": ("--output-format", {"choices": FORMATS, "help": "the files to read"}),
     "rows_per_file": ("--rows-per-file", {"type": int, "help": "about how many rows a file holds"}),
     "compact": ("--compact", {"action": "store_true", "help": "first merge the stored batches"}),
+    "since": ("--since", {"type": int, "help": "the last commit that a consumer has seen"}),
+    "until": ("--until", {"type": int, "help": "the commit to stop at; default the last"}),
     "interval": ("--interval", {"help": "keep running and look this often, as in '5 minutes'"}),
 }
 

@@ -16,11 +16,15 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.errors import InvalidInput
+from tallyfold.gates import Gate
+from tallyfold.runtime.workspace import stage
 from tallyfold.sinks.journal import Journal
+from tallyfold.sources.column_values import SEARCHED, count_values
 from tallyfold.sources.file_tree import list_files
 from tallyfold.sources.tables import read_folders, settings_table
 
@@ -41,6 +45,14 @@ class Run(NamedTuple):
 Runs = Mapping[int, Sequence[Run]]
 
 
+class Revision(NamedTuple):
+    """The current rows of some buckets ``before`` and ``after`` the commits up to ``commit``."""
+
+    before: DataFrame
+    after: DataFrame
+    commit: int
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are divided.
@@ -95,12 +107,23 @@ class BucketedTable:
         """The runs in use, by bucket."""
         return _in_use(self.journal)
 
-    def rows(self) -> DataFrame:
-        """The current rows. Only buckets with several runs can hold superseded ones."""
-        accepted = self._section(rejected=False)
-        several = {bucket: runs for bucket, runs in accepted.items() if len(runs) > 1}
-        rows = self._read({b: runs for b, runs in accepted.items() if b not in several})
-        return rows.unionByName(self.layout.current(self._read(several))) if several else rows
+    def rows(self, commit: int | None = None) -> DataFrame:
+        """The rows that are current, or that were so after an earlier ``commit``."""
+        return self._current(self._section(rejected=False, commit=commit))
+
+    def revision(self, since: int, until: int | None = None) -> Revision:
+        """The buckets that were written after commit ``since``, up to ``until`` or the last one.
+
+        No other bucket is read, so a consumer that keeps the number of the commit it has seen pays
+        for the batches since then and not for the table. The runs of that commit must still exist.
+        """
+        until = _journal_of(self.spark, self.root).last_commit() if until is None else until
+        if since > until:
+            raise InvalidInput(f"commit {since} is later than commit {until}")
+        old, new = (self._section(rejected=False, commit=commit) for commit in (since, until))
+        written = {bucket for bucket in {*old, *new} if old.get(bucket) != new.get(bucket)}
+        sides = ({bucket: side[bucket] for bucket in written & {*side}} for side in (old, new))
+        return Revision(*map(self._current, sides), until)
 
     def quarantine(self) -> DataFrame:
         """The rejected rows."""
@@ -177,25 +200,37 @@ class BucketedTable:
         tests = [f"int(shiftright(address, {n}) IN ({', '.join(split[n])}))" for n in split]
         return F.expr(f"shiftright(address, {' - '.join([str(widest), *tests])})")
 
-    def _section(self, rejected: bool) -> Runs:
-        return {b: runs for b, runs in self.buckets().items() if _is_rejected(b) == rejected}
+    def _section(self, rejected: bool, commit: int | None = None) -> Runs:
+        buckets = _in_use(self.journal, commit)
+        return {b: runs for b, runs in buckets.items() if _is_rejected(b) == rejected}
+
+    def _current(self, accepted: Runs) -> DataFrame:
+        """Only buckets with several runs can hold superseded rows."""
+        several = {bucket: runs for bucket, runs in accepted.items() if len(runs) > 1}
+        rows = self._read({b: runs for b, runs in accepted.items() if b not in several})
+        return rows.unionByName(self.layout.current(self._read(several))) if several else rows
 
     def _read(self, runs: Runs) -> DataFrame:
         folders = [f"{self.root}/runs/{folder}" for folder in _folders(runs)]
-        return read_folders(self.spark, folders, self.layout.schema)
+        try:
+            return read_folders(self.spark, folders, self.layout.schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise InvalidInput(f"a run has expired or is lost: {error.getMessage()}") from error
 
 
-def list_runs(spark: SparkSession, folder: str) -> DataFrame:
+def list_runs(spark: SparkSession, folder: str, since: int = 0) -> DataFrame:
     """List the folders of a stream's store with their sizes, and say which are still in use.
 
     The others were merged into newer ones, or left by a write that stopped. Their owner may expire
-    them while no writer runs and no query from before the merge is still reading.
+    them while no writer runs and no query from before the merge is still reading. The runs of
+    commit ``since`` count as in use too, for a consumer that will ask for the changes after it.
     """
-    journal = Journal(spark, f"{folder}/journal")
-    if journal.last_tag() is None:
-        raise InvalidInput(f"no store at {folder}")
+    journal = _journal_of(spark, folder)
     tree = list_files(spark, f"{folder}/runs")
-    used = [{"run": run, "n_rows": n} for run, n in _folders(_in_use(journal)).items()]
+    needed = _folders(_in_use(journal, since)) | _folders(_in_use(journal))
+    used = [{"run": run, "n_rows": n} for run, n in needed.items()]
     return (
         tree.files.where(F.col("path").endswith(".parquet"))
         .groupBy(F.substring_index("path", "/", 2).alias("run"))
@@ -206,8 +241,45 @@ def list_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _in_use(journal: Journal) -> dict[int, list[Run]]:
-    return {int(bucket): list(map(Run._make, runs)) for bucket, runs in journal.entries().items()}
+def store_gate(spark: SparkSession, folder: str) -> Gate:
+    """Check that the runs in use in a stream's store still have the rows that were committed.
+
+    A scan would not notice a run that has lost one of its files, or gained one in a careless copy.
+    The executors read each file's footer and nothing else. A run is ``sound``, or blocks the gate
+    as ``unreadable``, ``missing`` or ``miscounted``.
+    """
+    committed = _folders(_in_use(_journal_of(spark, folder)))
+    used = [{"run": run, "n_committed": n} for run, n in committed.items()]
+    found = (
+        count_values(list_files(spark, f"{folder}/runs"), (), F.lit(False))
+        .where(~F.col("path").rlike("/[_.]"))
+        .groupBy(F.substring_index("path", "/", 2).alias("run"))
+        .agg(
+            F.sum("n_values").alias("n_found"),
+            F.min(F.when(F.col("state") != SEARCHED, F.col("path"))).alias("damaged_file"),
+        )
+    )
+    status = (
+        F.when(F.isnotnull("damaged_file"), "unreadable")
+        .when(F.isnull("n_found"), "missing")
+        .when(F.col("n_found") != F.col("n_committed"), "miscounted")
+        .otherwise("sound")
+    )
+    runs = settings_table(spark, used, "run string, n_committed bigint").join(found, "run", "left")
+    runs = stage(runs.withColumn("status", status))
+    return Gate(runs, {"damaged_runs": runs.where("status != 'sound'")})
+
+
+def _journal_of(spark: SparkSession, folder: str) -> Journal:
+    journal = Journal(spark, f"{folder}/journal")
+    if journal.last_tag() is None:
+        raise InvalidInput(f"no store at {folder}")
+    return journal
+
+
+def _in_use(journal: Journal, commit: int | None = None) -> dict[int, list[Run]]:
+    entries = journal.entries() if commit is None else journal.entries_at(commit)
+    return {int(bucket): list(map(Run._make, runs)) for bucket, runs in entries.items()}
 
 
 def _folders(runs: Runs) -> dict[str, int]:

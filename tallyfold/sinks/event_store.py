@@ -53,6 +53,12 @@ class EventStore:
         """All stored events."""
         return self.table.rows().select(*EVENT_COLUMNS)
 
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The events that were added after commit ``since``, up to the one given as ``as_of``."""
+        before, after, commit = self.table.revision(since, until)
+        added = after.select(*EVENT_COLUMNS).subtract(before.select(*EVENT_COLUMNS))
+        return added.withColumn("as_of", F.lit(commit).cast("bigint"))
+
     def quarantine(self) -> DataFrame:
         """The distinct notices that were set aside for their unreadable date."""
         return self.table.quarantine().select("notice.*").distinct()

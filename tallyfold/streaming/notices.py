@@ -48,3 +48,14 @@ def stream_notice_events(
             F.count_distinct("successor_code").alias("n_successors"),
         )
     )
+
+
+def event_changes(
+    spark: SparkSession, out_dir: str, since: int = 0, until: int | None = None
+) -> DataFrame:
+    """List the merger events that the stream has added since one of its commits.
+
+    Give the result's ``as_of`` as the next ``since`` to see every event once. The stream may keep
+    running meanwhile.
+    """
+    return EventStore(spark, f"{out_dir}/notice_events").changes(since, until)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.runtime.workspace import new_folder
@@ -61,6 +62,31 @@ class PageStore:
         """The newest valid page at each position of each download, decoded."""
         return self.table.rows()
 
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The positions whose page was ``added`` or ``replaced`` after commit ``since``.
+
+        Each has its page's id and number of cells then and at the commit ``as_of``. Pages that were
+        only moved by a merge or a split are not listed, and no page's cells are read.
+        """
+        before, after, commit = self.table.revision(since, until)
+        fetch = F.struct("page_id", "landed_at", "n_cells")
+        return (
+            before.select(*PAGE_KEY, fetch.alias("old"))
+            .unionByName(after.select(*PAGE_KEY, fetch.alias("new")), allowMissingColumns=True)
+            .groupBy(*PAGE_KEY)
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .where("old IS DISTINCT FROM new")
+            .selectExpr(
+                *PAGE_KEY,
+                "IF(old IS NULL, 'added', 'replaced') AS change",
+                "old.page_id AS old_page_id",
+                "new.page_id AS page_id",
+                "old.n_cells AS old_cells",
+                "new.n_cells AS cells",
+                f"{commit}L AS as_of",
+            )
+        )
+
     def quarantine(self) -> DataFrame:
         """The rejected pages, with the reason and their body as it landed."""
         return self.table.quarantine()
@@ -85,3 +111,14 @@ def stream_page_ingest(
     pages = Tables(spark, data_dir).stream("cube_pages", BYTES_PER_BATCH)
     store.follow(pages, interval).awaitTermination()
     return store.current().selectExpr(*PAGE_KEY, "page_id", "n_cells AS cells", "next_key")
+
+
+def page_changes(
+    spark: SparkSession, out_dir: str, since: int = 0, until: int | None = None
+) -> DataFrame:
+    """List the pages that the stream has added or replaced since one of its commits.
+
+    Give the result's ``as_of`` as the next ``since`` to see every change once. The stream may keep
+    running meanwhile.
+    """
+    return PageStore(spark, f"{out_dir}/current_pages").changes(since, until)
