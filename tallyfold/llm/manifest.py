@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -186,6 +186,107 @@ def audit_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
     return audited.withColumn("verified", F.col("version_root") == F.col("root"))
 
 
+def amend_manifest(manifest: Manifest, changes: DataFrame) -> Manifest:
+    """The next version of a manifest, in which all of ``changes`` are made at once.
+
+    They are the accepted rows of :func:`differences`, as after a redaction. Only the blocks that
+    hold one are opened, and only their ancestors are hashed again. The given version stays valid.
+
+    Every leaf keeps its place, so a row that is gone leaves ``NO_ROW`` behind, and one that was
+    added or is not listed changes nothing. A change applies to each repeat of its row, and of
+    several for one row the least digest counts. Null ids match each other, other columns are
+    ignored, and without any change the result is the manifest itself.
+    """
+    require_columns(changes, ["doc_id", "leaf", "found"], "the changes")
+    row, key = F.struct("doc_id", "leaf").alias("row"), F.struct(*_BLOCK).alias("key")
+    found = F.coalesce(F.min("found"), F.lit(NO_ROW)).alias("found")
+    edits = measure(changes.groupBy(row).agg(found))
+    marked = edits.join_to(manifest.leaves.select("*", row, key), ["row"], "left", ["position"])
+    touched = measure(marked.where("found != leaf").select("key").distinct())
+    if not touched.max_rows:
+        return manifest
+    roots = _amended_blocks(touched.join_to(marked, ["key"], "left_semi"), manifest.shape)
+    above = manifest.blocks.select(key, "tree", "subroot", "proof")
+    copied = _copy_ancestors(stage(roots.select(key, "old", "new").join(above, "key").drop("key")))
+    leaves = marked.withColumn("leaf", F.coalesce("found", "leaf")).select(manifest.leaves.columns)
+    return Manifest(manifest.shape, leaves, stage(_reproven(manifest.blocks, copied)))
+
+
+def _amended_blocks(members: DataFrame, shape: TreeShape) -> DataFrame:
+    """Each block's ``old`` root, and its ``new`` one after a path copy for every digest found."""
+
+    def amend(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        old = new = _tree_of(block, shape)
+        for (route, _), found in zip(hash_tree.leaves(old, (), ()), block["found"].to_pylist()):
+            if found:
+                new = hash_tree.copy_path(new, route, found)[-1]
+        named = block.select(_BLOCK)[:1]
+        return named.append_column("old", [[old.digest]]).append_column("new", [[new.digest]])
+
+    by_block = members.select(*_BLOCK, "position", "leaf", "found").groupBy(*_BLOCK)
+    return by_block.applyInArrow(amend, "tree string, block long, old string, new string")
+
+
+def _copy_ancestors(nodes: DataFrame) -> DataFrame:
+    """Changed ``nodes`` and a copy of each ancestor, which has its ``children`` end to end.
+
+    Siblings have the same proof beyond its first level, and meet on that. Sources differ in depth,
+    so the deepest nodes go first.
+    """
+    nodes = nodes.withColumn("children", F.lit(None).cast("string"))
+    copied, parents = [nodes], nodes.limit(0)
+    family = "struct(concat(proof[0].before, old, proof[0].after) AS children, tree, subroot)"
+    overwrite = "(digests, edit) -> overlay(digests PLACING edit.new FROM edit.start)"
+    for depth in range(nodes.agg(F.max(F.size("proof"))).first()[0], 0, -1):
+        parents = stage(
+            parents.unionByName(nodes.where(F.size("proof") == depth))
+            .groupBy(F.slice("proof", 2, depth).alias("beyond"))
+            .agg(
+                F.expr(f"min({family}) AS family"),
+                F.expr("collect_list(struct(length(proof[0].before) + 1 AS start, new)) AS edits"),
+            )
+            .withColumn("children", F.expr(f"aggregate(edits, family.children, {overwrite})"))
+            .selectExpr(
+                "family.tree",
+                "family.subroot",
+                "sha2(family.children, 256) AS old",
+                "sha2(children, 256) AS new",
+                "beyond AS proof",
+                "children",
+            )
+        )
+        copied.append(parents)
+    return reduce(DataFrame.unionByName, copied)
+
+
+def _reproven(blocks: DataFrame, copied: DataFrame) -> DataFrame:
+    """``blocks`` with the ``copied`` nodes in their proofs. All other levels stay as they were."""
+
+    def route(proof: Column | str) -> Column:
+        return F.transform(proof, lambda level: F.length(level.before)).alias("route")
+
+    source = F.struct("tree").alias("source")
+    parents = measure(copied.where("children IS NOT NULL").select(route("proof"), "children"))
+    subroots = measure(copied.where("old = subroot").select(source, "new"))
+    beyond = F.expr("slice(proof, height + 2, size(proof))")
+    levels = blocks.selectExpr("*", "posexplode_outer(proof) AS (height, level)")
+    levels = levels.select(*_BLOCK, "subroot", "height", "level.*", route(beyond))
+    level = """struct(
+        nvl(left(children, length(before)), before) AS before,
+        nvl(right(children, length(after)), after) AS after)"""
+    gathered = f"collect_list(struct(height, {level} AS level)) FILTER (WHERE height IS NOT NULL)"
+    proven = (
+        parents.join_to(levels, ["route"], "left", spread_by=_BLOCK)
+        .groupBy(*_BLOCK, "subroot")
+        .agg(F.expr(f"sort_array({gathered}).level AS proof"))
+    )
+    root = F.lit(copied.where("size(proof) = 0").first().new).alias("root")
+    return subroots.join_to(proven.select("*", source), ["source"], "left", ["block"]).select(
+        *_BLOCK, F.coalesce("new", "subroot").alias("subroot"), root, "proof"
+    )
+
+
 def _placed(numbered: DataFrame, shape: TreeShape) -> DataFrame:
     """Turn ``number``, from 1, into a ``position`` and its ``block``."""
     block = shape.block_of("number - 1")

@@ -14,12 +14,13 @@ from tallyfold.llm.manifest import (
     NO_ROW,
     Manifest,
     TreeShape,
+    amend_manifest,
     audit_copy,
     build_manifest,
     differences,
     fold_proof,
 )
-from tests.llm.support import ODD_ROWS, PlainManifest, leaf_of
+from tests.llm.support import ODD_ROWS, PlainManifest, digest_of, leaf_of
 from tests.support import bag, rows_of
 
 ROWS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -108,3 +109,30 @@ def test_odd_rows_each_have_a_leaf(odd_docs, no_docs):
     assert empty.root() is None and audit_copy(empty, docs).isEmpty()
     with pytest.raises(InvalidInput, match="n_chars"):
         build_manifest(no_docs)
+
+
+def test_an_amended_manifest_equals_a_rebuilt_one(frame, as_if_large):
+    rows = corpus_of({"hot": 28, None: 9, "c": 1, "d": 3, "e": 4})
+    changed = [(*row[:4], "New") if row[1] == "c" else row for row in lowered(rows)]
+    first = build_manifest(frame(ROWS, *rows), TreeShape(fan_out=3, block_levels=1))
+    second = amend_manifest(first, differences(first, frame(ROWS, *changed)))
+    siblings = "sha2(concat_ws('', transform(proof, level -> level.before || level.after)), 256)"
+    report = audit_copy(second, frame(ROWS, *rows)).selectExpr(
+        "doc_id", "leaf", "subroot", "root", siblings, "version_root", "verified"
+    )
+    assert rows_of(report) == bag(*PlainManifest(changed, 3).report(rows))
+    assert first.root() == PlainManifest(rows, 3).root != second.root()
+
+
+def test_odd_changes_are_amended_version_by_version(spark, frame, tmp_path):
+    unnamed, twin = (None, None, None, None, None), (1, None, "aa", 0, "")
+    old, schema = leaf_of(unnamed), "doc_id bigint, leaf string, found string, row int"
+    first = build_manifest(frame(ROWS, unnamed, twin, twin))
+    assert amend_manifest(first, frame(schema)) is first
+    assert amend_manifest(first, frame(schema, (2, None, old), (2, old, None))) is first
+    rivals = [(None, old, digit * 64) for digit in "baa"]
+    amend_manifest(first, frame(schema, *rivals)).write(f"{tmp_path}/second")
+    second = Manifest.read(spark, f"{tmp_path}/second")
+    third = amend_manifest(second, frame(schema, (1, leaf_of(twin), None)))
+    assert second.root() == digest_of("a" * 64, leaf_of(twin) * 2)
+    assert third.root() == third.blocks.first().subroot == digest_of("a" * 64, NO_ROW * 2)
