@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import require_columns
 from tallyfold.functions.cells import parse_count
 from tallyfold.functions.codes import matches
 from tallyfold.operators.labels import look_up_class
-from tallyfold.operators.panel import CONFIRMED, PRELIMINARY, repeated_keys
-from tallyfold.runtime.lookups import measure
+from tallyfold.operators.panel import CONFIRMED, PRELIMINARY
+from tallyfold.runtime.partitions import gather, partitions_for
 
 # 2^14 buckets keep a distinct count within about 1 percent, and a quantile is off by at most one
 # thousandth of the rows.
@@ -156,24 +156,34 @@ def broken_subtotals(facts: DataFrame, labels: DataFrame, grain: Sequence[str])
     )
 
 
-def repeated_cells(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+def repeated_cells(
+    cells: DataFrame, key: Sequence[str], together: Sequence[str] | None = None
+) -> DataFrame:
     """The cell keys that occur more than once, with how many time codes and values they have.
 
-    Counting distinct values multiplies the rows, and few keys repeat. A first pass over 8-byte
-    hashes therefore picks the suspects; only their cells are grouped by the full key, which also
-    sorts out any hashes that collide. If there are too many suspects to broadcast, all cells are
-    grouped: that shuffles them no more often than a join would, and collapses copies first.
+    The cells are shuffled once, however many of them repeat: by their key, or by the part of it
+    named in ``together``. Sorting on 8-byte hashes then picks the suspects. Only those are grouped
+    by the full key, which also sorts out any hashes that collide.
     """
-    hashed = cells.withColumn("key_hash", F.xxhash64(*key))
-    suspects = measure(repeated_keys(hashed, ["key_hash"]).select("key_hash"))
-    if suspects.fits_broadcast:
-        cells = suspects.join_to(hashed, ["key_hash"], "left_semi")
+    together = list(together or key)
+    needed = cells.select(*dict.fromkeys([*key, "time_code", "value"]))
+    gathered = gather(needed, together, partitions_for(cells))
+    alike = F.count("*").over(Window.partitionBy("key_hash", *together))
+    suspects = gathered.withColumn("key_hash", F.xxhash64(*key)).withColumn("alike", alike)
+
+    # Two distinct counts in one aggregation would multiply the rows and shuffle them again.
+    def is_new(column: str) -> Column:
+        before = F.lag(column).over(Window.partitionBy("key_hash", *key).orderBy(column))
+        return F.col(column).isNotNull() & ~before.eqNullSafe(F.col(column))
+
     return (
-        cells.groupBy(*key)
+        suspects.where("alike > 1")
+        .withColumns({"new_time_code": is_new("time_code"), "new_value": is_new("value")})
+        .groupBy(*key)
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct("time_code").alias("n_time_codes"),
-            F.count_distinct("value").alias("n_values"),
+            F.count_if("new_time_code").alias("n_time_codes"),
+            F.count_if("new_value").alias("n_values"),
         )
         .where("n_rows > 1")
     )

@@ -140,6 +140,7 @@ def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanity.repeated_cells(
         cells.withColumn("year_text", F.substring("time_code", 1, 4)),
         ["table_id", "batch_id", *codes, "area_code", "year_text"],
+        together=["table_id", "batch_id", "area_code", "year_text"],
     )
 
 
