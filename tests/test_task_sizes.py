@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyfold.operators import sanity
+from tallyfold.operators.conform import conform
 from tests.support import bag, plan_of, rows_of
 from tests.test_plans import nodes
 
@@ -24,3 +27,15 @@ def test_repeated_cells_are_shuffled_once_and_never_multiplied(frame, as_if_larg
     plan = plan_of(repeated)
     assert len(nodes(plan, "Exchange")) == 1 and not nodes(plan, "Expand")
     assert rows_of(repeated) == bag((1, None, 6, 2, 2), (1, "01201", 2, 0, 0))
+
+
+def test_conforming_takes_one_shuffle_of_the_cells_and_one_sort(frame):
+    catalog = frame("source_tables", {"table_id": "T", "has_area_axis": False})
+    code_maps = frame("code_maps", ("T", "cat01", "all", None, None, "0", False))
+    others = [cell(area_code=None), cell(unit="people"), cell(batch_id=2), cell(value="01")]
+    cells = frame("cube_cells", cell(), *others, cell(), *others)
+    rows = conform(cells, F.broadcast(catalog), F.broadcast(code_maps))
+    plan = plan_of(rows)
+    assert len([shuffle for shuffle in nodes(plan, "Exchange") if "area_code" in shuffle]) == 1
+    assert len([sort for sort in nodes(plan, "Sort") if "area_code" in sort]) == 1
+    assert rows_of(rows, "area_code", "amount") == bag(("00000", 5))
