@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import sanity
 from tallyfold.operators.conform import conform
+from tallyfold.operators.leaves import mark_leaves
 from tests.support import bag, plan_of, rows_of
 from tests.test_plans import nodes
 
+TOWNS = [f"01{n}" for n in range(201, 261)]
+
 
 def cell(**changes):
     usual = {"table_id": "T", "batch_id": 1, "cat01_code": "all", "area_code": "01201"}
@@ -39,3 +42,15 @@ def test_conforming_takes_one_shuffle_of_the_cells_and_one_sort(frame):
     assert len([shuffle for shuffle in nodes(plan, "Exchange") if "area_code" in shuffle]) == 1
     assert len([sort for sort in nodes(plan, "Sort") if "area_code" in sort]) == 1
     assert rows_of(rows, "area_code", "amount") == bag(("00000", 5))
+
+
+def test_leaves_of_many_tables_are_marked_without_a_shuffle(frame, settings):
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "16k"})
+    key = "table_id string, area_code string"
+    pairs = [(f"T{n}", town) for n in range(70) for town in TOWNS]
+    leaves = set(pairs[::7] + pairs[::3])
+    others = [("unlisted", "01201"), ("T0", None), (None, "01201")]
+    marked = mark_leaves(frame(key, *pairs, *others), frame(key, *leaves, ("T0", None)))
+    assert not nodes(plan_of(marked), "Exchange")
+    assert rows_of(marked) == bag(*[(*pair, pair in leaves) for pair in pairs + others])
+    assert not mark_leaves(frame(key, *pairs), frame(key)).where("is_leaf").count()
