@@ -14,6 +14,7 @@ from tallyfold.operators.labels import look_up_class
 from tallyfold.operators.panel import balance, complete_grid
 from tallyfold.operators.rollup import roll_up
 from tallyfold.plans.geography.areas import base_codes
+from tallyfold.runtime.partitions import partitions_for
 from tallyfold.sources.tables import HOUSEHOLD_FACTS, PERSON_FACTS, Tables
 
 _STORED_ROW = (
@@ -33,7 +34,8 @@ def _municipal(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def fold_to_base(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
     """All municipal counts of people on one year's boundaries: one unbroken series per town."""
     persons = _municipal(spark, data_dir, "person_facts")
-    return fold(persons, base_codes(spark, data_dir, base_year), PERSON_FACTS, base_year)
+    closure = base_codes(spark, data_dir, base_year)
+    return fold(persons, closure, PERSON_FACTS, base_year, partitions_for(persons))
 
 
 def fold_households_past_base(
@@ -41,7 +43,8 @@ def fold_households_past_base(
 ) -> DataFrame:
     """Households and their members on an earlier release's boundaries, before later mergers."""
     spec, households = HOUSEHOLD_FACTS, _municipal(spark, data_dir, "household_facts")
-    folded = fold(households, base_codes(spark, data_dir, base_year), spec, base_year)
+    closure = base_codes(spark, data_dir, base_year)
+    folded = fold(households, closure, spec, base_year, partitions_for(households))
     labels = Tables(spark, data_dir).lookup("code_labels")
     return look_up_class(folded, labels, class_level="level").select(
         *spec.area_key, *AREA_ATTRIBUTES, "class_code", "class_level", "year", *spec.measures

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tallyfold.facts import FactSpec
 from tallyfold.operators import sanity
 from tallyfold.operators.conform import conform
+from tallyfold.operators.fold import fold
 from tallyfold.operators.leaves import mark_leaves
+from tallyfold.runtime import partitions
+from tallyfold.runtime.lookups import measure
 from tests.support import bag, plan_of, rows_of
 from tests.test_plans import nodes
 
@@ -54,3 +58,15 @@ def test_leaves_of_many_tables_are_marked_without_a_shuffle(frame, settings):
     assert not nodes(plan_of(marked), "Exchange")
     assert rows_of(marked) == bag(*[(*pair, pair in leaves) for pair in pairs + others])
     assert not mark_leaves(frame(key, *pairs), frame(key)).where("is_leaf").count()
+
+
+def test_a_large_fold_shuffles_its_facts_once_for_sums_and_names(frame, as_if_large):
+    schema = "family string, area_code string, area_name string, area_level tinyint, year smallint"
+    counts = [("f", town, f"town {town}", 4, year, 1) for town in TOWNS for year in (2015, 2020)]
+    facts = frame(f"{schema}, amount bigint", *counts, ("f", None, "nowhere", 4, 2020, None))
+    moves = frame("code string, base_code string", ("01201", "01202"), ("01203", "01999"))
+    arguments = facts, measure(moves), FactSpec((), ("amount",)), 2020
+    folded = fold(*arguments, partitions=7)
+    assert not [shuffle for shuffle in nodes(plan_of(folded), "Exchange") if "sum#" in shuffle]
+    assert folded.rdd.getNumPartitions() == 7
+    assert rows_of(folded) == rows_of(fold(*arguments))
