@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.facts import FactSpec
@@ -9,19 +10,39 @@ from tallyfold.operators import sanity
 from tallyfold.operators.conform import conform
 from tallyfold.operators.fold import fold
 from tallyfold.operators.leaves import mark_leaves
+from tallyfold.plans.series.build import build_series, dataset_root
 from tallyfold.runtime import partitions
 from tallyfold.runtime.lookups import measure
-from tests.support import bag, plan_of, rows_of
+from tallyfold.sinks.publish import open_dataset
+from tests.support import bag, plan_of, rows_of, write_census
 from tests.test_plans import nodes
 
 TOWNS = [f"01{n}" for n in range(201, 261)]
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+
+
 def cell(**changes):
     usual = {"table_id": "T", "batch_id": 1, "cat01_code": "all", "area_code": "01201"}
     return usual | {"area_level": "4", "time_code": "2020000000", "value": "1"} | changes
 
 
+def edition(folder, family, tier, cells):
+    table = {"table_id": "T", "family": family, "tier": tier, "survey_year": 2020}
+    table |= {"data_status": "confirmed", "series_order": 1, "has_area_axis": True}
+    table |= {"derive_unknown": False, "title": "t", "provider": "p", "citation": "Made up"}
+    return write_census(
+        folder,
+        source_tables=[table],
+        code_maps=[("T", "cat01", "all", None, None, "0", False)],
+        area_nodes=[("T", town, "town", 4, "01000") for town in TOWNS],
+        cube_cells=cells,
+    )
+
+
 def test_repeated_cells_are_shuffled_once_and_never_multiplied(frame, as_if_large):
     cells = frame(
         "cube_cells",
@@ -70,3 +91,11 @@ def test_a_large_fold_shuffles_its_facts_once_for_sums_and_names(frame, as_if_la
     assert not [shuffle for shuffle in nodes(plan_of(folded), "Exchange") if "sum#" in shuffle]
     assert folded.rdd.getNumPartitions() == 7
     assert rows_of(folded) == rows_of(fold(*arguments))
+
+
+def test_a_series_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    name, out_dir = "daynight_municipal_series", str(tmp_path / "out")
+    cells = [cell(area_code=town) for town in TOWNS]
+    build_series(spark, edition(tmp_path / "in", "daynight", "municipal", cells), [name], out_dir)
+    sizes = [part.n_rows for part in open_dataset(spark, dataset_root(out_dir, name)).parts]
+    assert sum(sizes) == len(TOWNS) and max(sizes) <= 20
