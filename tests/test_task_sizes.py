@@ -13,11 +13,13 @@ from tallyfold.operators.leaves import mark_leaves
 from tallyfold.plans.series.build import build_series, dataset_root
 from tallyfold.runtime import partitions
 from tallyfold.runtime.lookups import measure
-from tallyfold.sinks.publish import open_dataset
+from tallyfold.sinks.publish import copy_dataset, open_dataset, write_dataset
+from tallyfold.sources.catalog import Attribution
 from tests.support import bag, plan_of, rows_of, write_census
 from tests.test_plans import nodes
 
 TOWNS = [f"01{n}" for n in range(201, 261)]
+CITED = Attribution("T", "Made-up table", "Made-up office", "Made-up citation")
 
 
 @pytest.fixture
@@ -99,3 +101,10 @@ def test_a_series_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, small_task
     build_series(spark, edition(tmp_path / "in", "daynight", "municipal", cells), [name], out_dir)
     sizes = [part.n_rows for part in open_dataset(spark, dataset_root(out_dir, name)).parts]
     assert sum(sizes) == len(TOWNS) and max(sizes) <= 20
+
+
+def test_a_release_is_copied_in_tasks_of_bounded_size(frame, tmp_path, small_tasks):
+    rows = frame("area_code string, year smallint", *[(town, 2020) for town in TOWNS])
+    copy = copy_dataset(write_dataset(rows, str(tmp_path / "draft"), CITED), str(tmp_path / "copy"))
+    assert max(part.n_rows for part in copy.parts) <= 20
+    assert rows_of(copy.rows()) == rows_of(rows)
