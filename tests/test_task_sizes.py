@@ -11,10 +11,12 @@ from tallyfold.operators.conform import conform
 from tallyfold.operators.fold import fold
 from tallyfold.operators.leaves import mark_leaves
 from tallyfold.plans.series.build import build_series, dataset_root
+from tallyfold.plans.series.deliveries import Delivery
 from tallyfold.runtime import partitions
 from tallyfold.runtime.lookups import measure
 from tallyfold.sinks.publish import copy_dataset, open_dataset, write_dataset
-from tallyfold.sources.catalog import Attribution
+from tallyfold.sources.catalog import Attribution, read_catalog
+from tallyfold.sources.tables import Tables
 from tests.support import bag, plan_of, rows_of, write_census
 from tests.test_plans import nodes
 
@@ -45,6 +47,16 @@ def edition(folder, family, tier, cells):
     )
 
 
+def conformed(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    return Delivery(tables, read_catalog(tables.read("source_tables"))).conformed()
+
+
+def largest_task(rows):
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    return max(size for _, size, _ in sizes.collect())
+
+
 def test_repeated_cells_are_shuffled_once_and_never_multiplied(frame, as_if_large):
     cells = frame(
         "cube_cells",
@@ -108,3 +120,10 @@ def test_a_release_is_copied_in_tasks_of_bounded_size(frame, tmp_path, small_tas
     copy = copy_dataset(write_dataset(rows, str(tmp_path / "draft"), CITED), str(tmp_path / "copy"))
     assert max(part.n_rows for part in copy.parts) <= 20
     assert rows_of(copy.rows()) == rows_of(rows)
+
+
+def test_an_edition_in_one_file_is_conformed_in_many_tasks(spark, tmp_path, small_tasks):
+    cells = [cell(area_code=town) for town in TOWNS] * 2
+    rows = conformed(spark, edition(tmp_path, "age3class", "municipal", cells))
+    assert largest_task(rows) <= 20
+    assert rows_of(rows, "area_code", "amount") == bag(*[(town, 1) for town in TOWNS])
