@@ -107,7 +107,10 @@ def provenance_by_cell(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
         for status in (CONFIRMED, PRELIMINARY)
     )
     apart = (F.min(confirmed) != F.max(preliminary)) | (F.max(confirmed) != F.min(preliminary))
-    return facts.groupBy(*grain).agg(
+    # Few cells have several rows, so adding up before the shuffle would only fill the memory.
+    together = [name for name in grain if name != "class_code"] or grain
+    gathered = gather(facts, together, partitions_for(facts))
+    return gathered.groupBy(*grain).agg(
         F.count("*").alias("n_rows"),
         F.count_if(has_unknown_status()).alias("bad_rows"),
         F.coalesce(apart, F.lit(False)).alias("mixed"),

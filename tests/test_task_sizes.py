@@ -57,6 +57,11 @@ def largest_task(rows):
     return max(size for _, size, _ in sizes.collect())
 
 
+def before_the_shuffle(rows):
+    tree = plan_of(rows).partition("\n\n")[0]
+    return tree[tree.index("Exchange") :]
+
+
 def test_repeated_cells_are_shuffled_once_and_never_multiplied(frame, as_if_large):
     cells = frame(
         "cube_cells",
@@ -127,3 +132,14 @@ def test_an_edition_in_one_file_is_conformed_in_many_tasks(spark, tmp_path, smal
     rows = conformed(spark, edition(tmp_path, "age3class", "municipal", cells))
     assert largest_task(rows) <= 20
     assert rows_of(rows, "area_code", "amount") == bag(*[(town, 1) for town in TOWNS])
+
+
+def test_provenance_holds_no_cells_in_memory_before_the_shuffle(frame, small_tasks):
+    schema = "area_code string, class_code string, batch_id bigint, data_status string"
+    counts = [(town, "0", 1, "confirmed") for town in TOWNS]
+    facts = frame(schema, *counts, ("01201", "0", 2, "preliminary"), ("01201", "1", 2, None))
+    cells = sanity.provenance_by_cell(facts, ["area_code", "class_code"])
+    assert "Aggregate" not in before_the_shuffle(cells)
+    assert largest_task(cells) <= 20
+    odd = bag(("01201", "0", 2, 0, True), ("01201", "1", 1, 1, False))
+    assert rows_of(cells.where("mixed OR bad_rows > 0")) == odd
