@@ -10,6 +10,7 @@ from tallyfold.operators import sanity
 from tallyfold.operators.conform import conform
 from tallyfold.operators.fold import fold
 from tallyfold.operators.leaves import mark_leaves
+from tallyfold.plans.release.exports import export_editions
 from tallyfold.plans.series.build import build_series, dataset_root
 from tallyfold.plans.series.deliveries import Delivery
 from tallyfold.runtime import partitions
@@ -127,6 +128,14 @@ def test_a_release_is_copied_in_tasks_of_bounded_size(frame, tmp_path, small_tas
     assert rows_of(copy.rows()) == rows_of(rows)
 
 
+def test_an_edition_is_exported_in_tasks_of_bounded_size(frame, tmp_path, small_tasks):
+    schema = "table_id string, area_code string, year smallint"
+    rows = frame(schema, *[("T", town, 2020) for town in TOWNS])
+    (dataset,) = export_editions(rows, {"T": CITED}, str(tmp_path), ["parquet"]).datasets
+    assert max(part.n_rows for part in dataset.parts) <= 20
+    assert rows_of(dataset.rows()) == rows_of(rows)
+
+
 def test_an_edition_in_one_file_is_conformed_in_many_tasks(spark, tmp_path, small_tasks):
     cells = [cell(area_code=town) for town in TOWNS] * 2
     rows = conformed(spark, edition(tmp_path, "age3class", "municipal", cells))
