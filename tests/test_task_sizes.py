@@ -143,6 +143,18 @@ def test_an_edition_in_one_file_is_conformed_in_many_tasks(spark, tmp_path, smal
     assert rows_of(rows, "area_code", "amount") == bag(*[(town, 1) for town in TOWNS])
 
 
+def test_an_area_that_spans_every_batch_is_shared_among_tasks(spark, tmp_path, small_tasks):
+    years = range(1920, 2025, 5)
+    cells = [
+        cell(area_code="00000", batch_id=batch, time_code=f"{year}000000")
+        for batch in range(5)
+        for year in years
+    ]
+    rows = conformed(spark, edition(tmp_path, "age5year", "long", cells))
+    assert largest_task(rows) <= 7
+    assert rows_of(rows, "year", "amount") == bag(*[(year, 5) for year in years])
+
+
 def test_provenance_holds_no_cells_in_memory_before_the_shuffle(frame, small_tasks):
     schema = "area_code string, class_code string, batch_id bigint, data_status string"
     counts = [(town, "0", 1, "confirmed") for town in TOWNS]
