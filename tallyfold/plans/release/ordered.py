@@ -14,6 +14,7 @@ from tallyfold.errors import InvalidInput
 from tallyfold.gates import Gate
 from tallyfold.plans.geography.views import fold_to_base
 from tallyfold.runtime.concurrency import run_together
+from tallyfold.runtime.partitions import gather, partitions_for
 from tallyfold.runtime.workspace import new_folder, stage
 from tallyfold.sinks.area_order import number_as_stored
 from tallyfold.sinks.publish import Dataset, open_dataset, publish, read_rows
@@ -35,7 +36,7 @@ def ordered_series_publish(
 
     The rows are returned as read back. ``row_no`` and ``csv_row_no`` say where a reader who takes a
     family's Parquet or CSV files by name meets the row, and ``file_no`` in which Parquet file.
-    Files have about ``rows_per_file`` rows, or else the size that Spark aims at for a task.
+    Files have about ``rows_per_file`` rows, or else as many as a task can sort in memory.
     """
     if rows_per_file is not None and rows_per_file < 1:
         raise InvalidInput("a file must have room for a row")
@@ -49,7 +50,7 @@ def ordered_series_publish(
         root = f"{folder}/family-{quote(family, safe='')}"
         title = f"{family} on the boundaries of {base_year}"
         attribution = Attribution("person_facts", title, "", f"Census counts: {title}")
-        n_files = rows_per_file and -(-n_rows // rows_per_file)
+        n_files = -(-n_rows // rows_per_file) if rows_per_file else partitions_for(rows)
         publish(Gate(rows.drop("shelf")), root, attribution, n_files=n_files)
         return open_dataset(spark, root)
 
@@ -57,7 +58,7 @@ def ordered_series_publish(
     datasets = run_together(spark, [partial(publish_family, *family) for family in families])
     if not datasets:
         return folded.limit(0).selectExpr("*", "0L AS row_no", "0L AS csv_row_no", "0 AS file_no")
-    return _as_read_back(datasets)
+    return _as_read_back(datasets, partitions_for(shelved))
 
 
 def read_areas(
@@ -67,11 +68,13 @@ def read_areas(
     return open_dataset(spark, folder).areas(areas, output_format)
 
 
-def _as_read_back(datasets: Sequence[Dataset]) -> DataFrame:
+def _as_read_back(datasets: Sequence[Dataset], partitions: int | None) -> DataFrame:
     parquet, csv = run_together(
         datasets[0].spark,
         [partial(number_as_stored, read_rows(datasets, name), name) for name in ("parquet", "csv")],
     )
     lines = csv.select(*_KEY, F.col("row_no").alias("csv_row_no"))
-    joined = parquet.join(lines.hint("merge"), list(_KEY), "left")
+    # A task's share of the lines fits in a hash table, which spares both sides their sort.
+    parquet, lines = (gather(rows, _KEY, partitions) for rows in (parquet, lines))
+    joined = parquet.join(lines.hint("shuffle_hash" if partitions else "merge"), list(_KEY), "left")
     return joined.select(*_KEY, "persons", "row_no", "csv_row_no", "file_no")

@@ -11,6 +11,7 @@ from tallyfold.operators.conform import conform
 from tallyfold.operators.fold import fold
 from tallyfold.operators.leaves import mark_leaves
 from tallyfold.plans.release.exports import export_editions
+from tallyfold.plans.release.ordered import ordered_series_publish
 from tallyfold.plans.series.build import build_series, dataset_root
 from tallyfold.plans.series.deliveries import Delivery
 from tallyfold.runtime import partitions
@@ -164,3 +165,12 @@ def test_provenance_holds_no_cells_in_memory_before_the_shuffle(frame, small_tas
     assert largest_task(cells) <= 20
     odd = bag(("01201", "0", 2, 0, True), ("01201", "1", 1, 1, False))
     assert rows_of(cells.where("mixed OR bad_rows > 0")) == odd
+
+
+def test_a_large_ordered_series_is_read_back_without_sorting(spark, tmp_path, small_tasks):
+    counts = [(town, "town", 4, 1, "population", "0", "0", "0", 2020, 1) for town in TOWNS]
+    rows = ordered_series_publish(spark, write_census(tmp_path, person_facts=counts))
+    assert not nodes(plan_of(rows), "SortMergeJoin")
+    numbered = bag(*[(town, n, n) for n, town in enumerate(TOWNS, 1)])
+    assert rows_of(rows, "area_code", "row_no", "csv_row_no") == numbered
+    assert max(rows_of(rows, "file_no").values()) <= 20
