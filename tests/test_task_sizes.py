@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,22 @@ def test_conforming_takes_one_shuffle_of_the_cells_and_one_sort(frame):
     assert rows_of(rows, "area_code", "amount") == bag(("00000", 5))
 
 
+def test_conforming_sorts_each_cell_once_and_buffers_none_of_its_copies(frame):
+    catalog = frame("source_tables", {"table_id": "T", "has_area_axis": True})
+    code_maps = frame("code_maps", ("T", "cat01", "all", None, None, "0", False))
+    cells = frame("cube_cells", *[cell(), cell(unit=""), cell(value=None), cell(batch_id=2)] * 50)
+    rows = conform(cells, F.broadcast(catalog), F.broadcast(code_maps))
+    plan = plan_of(rows)
+
+    def columns_in(operator):
+        (node,) = [node for node in nodes(plan, operator) if "area_code" in node]
+        return set(re.findall(r"(\w+)#", re.search("Input .*", node)[0]))
+
+    assert columns_in("Sort") == columns_in("Exchange") | {"place"}
+    assert nodes(plan, "WindowGroupLimit")
+    assert rows_of(rows, "area_code", "amount") == bag(("01201", 3))
+
+
 def test_leaves_of_many_tables_are_marked_without_a_shuffle(frame, settings):
     settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "16k"})
     key = "table_id string, area_code string"
