@@ -17,6 +17,7 @@ from tallyfold.census.geography import (
 )
 from tallyfold.errors import InvalidInput
 from tallyfold.gates import Gate
+from tallyfold.runtime.partitions import gather, partitions_for
 from tallyfold.sources import column_values
 from tallyfold.sources.file_tree import list_files
 
@@ -47,6 +48,7 @@ class ReleaseScan:
         short_numbers: The same for numbers that are such a code with its leading zero lost.
         unreadable: Files that could not be searched in full, with the ``reason``.
         other_formats: Files in a format that the policy does not have searched.
+        partitions: The tasks among which to share the codes, if they are too many for one.
     """
 
     root: str
@@ -54,6 +56,17 @@ class ReleaseScan:
     short_numbers: DataFrame
     unreadable: DataFrame
     other_formats: DataFrame
+    partitions: int | None = None
+
+    def least_by_code(self, found: DataFrame, **names: Column) -> DataFrame:
+        """Each ``code`` that was ``found``, with the least of its values for each of ``names``.
+
+        The least text is found by sorting, so the rows first go to tasks of bounded size.
+        Otherwise a task would sort its whole split of them, which grows with the release.
+        """
+        named = found.select("code", *[text.alias(name) for name, text in names.items()])
+        by_code = gather(named, ["code"], self.partitions).groupBy("code")
+        return by_code.agg(*[F.min(name).alias(name) for name in names])
 
     def gate(self, rows: DataFrame, leaks: DataFrame, **advisory: DataFrame) -> Gate:
         """``rows``, blocked by the ``leaks`` and by whatever was not searched."""
@@ -62,7 +75,7 @@ class ReleaseScan:
             return found.withColumn("path", F.concat(F.lit(f"{self.root}/"), "path"))
 
         def by_code(found: DataFrame) -> DataFrame:
-            return in_full(found.groupBy("code").agg(F.min("path").alias("path")))
+            return in_full(self.least_by_code(found, path=F.col("path")))
 
         return Gate(
             rows,
@@ -106,6 +119,7 @@ def scan_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Rel
         forbidden(column_values.COUNTED, padded),
         in_state(column_values.UNREADABLE).groupBy("path").agg(F.min("reason").alias("reason")),
         in_state(column_values.OTHER_FORMAT).select("path"),
+        partitions_for(found),
     )
 
 
@@ -122,7 +136,7 @@ def search_release(spark: SparkSession, folder: str, policy: ReleasePolicy) -> G
     scan = scan_release(spark, folder, policy)
     leaks = scan.leaks.unionByName(scan.short_numbers)
     dataset = F.regexp_replace(F.substring_index("path", "/", 1), r"(?U)^\w+=|\.parquet$", "")
-    return scan.gate(leaks.groupBy("code").agg(F.min(dataset).alias("first_dataset")), leaks)
+    return scan.gate(scan.least_by_code(leaks, first_dataset=dataset), leaks)
 
 
 def audit_files(spark: SparkSession, folder: str, policy: ReleasePolicy) -> Gate:

@@ -20,8 +20,10 @@ from tallyfold.runtime import partitions
 from tallyfold.runtime.lookups import measure
 from tallyfold.sinks.publish import copy_dataset, open_dataset, write_dataset
 from tallyfold.sources.catalog import Attribution, read_catalog
+from tallyfold.sources.release_folder import ReleasePolicy, search_release
 from tallyfold.sources.tables import Tables
 from tests.support import bag, plan_of, rows_of, write_census
+from tests.test_leaks import put
 from tests.test_plans import nodes
 
 TOWNS = [f"01{n}" for n in range(201, 261)]
@@ -192,3 +194,16 @@ def test_a_large_ordered_series_is_read_back_without_sorting(spark, tmp_path, sm
     numbered = bag(*[(town, n, n) for n, town in enumerate(TOWNS, 1)])
     assert rows_of(rows, "area_code", "row_no", "csv_row_no") == numbered
     assert max(rows_of(rows, "file_no").values()) <= 20
+
+
+def test_leaks_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    put(tmp_path, "b/0.parquet", "area_code string", *[(town,) for town in TOWNS])
+    put(tmp_path, "a/0.parquet", "area_code int", *[(int(town),) for town in TOWNS[:5]])
+    gate = search_release(spark, str(tmp_path), ReleasePolicy())
+    for rows in (gate.rows, gate.blocking["leaks"]):
+        assert "Sort" not in before_the_shuffle(rows)
+        assert largest_task(rows) <= 20
+    first = {town: "a" if town in TOWNS[:5] else "b" for town in TOWNS}
+    assert rows_of(gate.rows) == bag(*first.items())
+    paths = [(town, f"file:{tmp_path}/{name}/0.parquet") for town, name in first.items()]
+    assert rows_of(gate.blocking["leaks"]) == bag(*paths)
