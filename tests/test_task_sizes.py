@@ -176,6 +176,21 @@ def test_an_area_that_spans_every_batch_is_shared_among_tasks(spark, tmp_path, s
     assert rows_of(rows, "year", "amount") == bag(*[(year, 5) for year in years])
 
 
+def test_the_classes_of_the_nation_are_shared_among_tasks(frame):
+    classes = [str(code) for code in range(100, 140)]
+    catalog = frame("source_tables", {"table_id": "T", "has_area_axis": True})
+    entries = [("T", "cat01", code, None, None, code, False) for code in classes]
+    cells = [
+        cell(area_code="00000", batch_id=batch, cat01_code=code)
+        for batch in range(5)
+        for code in classes
+    ]
+    lookups = F.broadcast(catalog), F.broadcast(frame("code_maps", *entries))
+    rows = conform(frame("cube_cells", *cells, *cells), *lookups, partitions=20)
+    assert largest_task(rows) <= 8
+    assert rows_of(rows, "class_code", "amount") == bag(*[(code, 5) for code in classes])
+
+
 def test_provenance_holds_no_cells_in_memory_before_the_shuffle(frame, small_tasks):
     schema = "area_code string, class_code string, batch_id bigint, data_status string"
     counts = [(town, "0", 1, "confirmed") for town in TOWNS]
